@@ -1,0 +1,3 @@
+-- The draw behind the first holdout.
+-- uses: warm_holdout
+SELECT user_id, movie_id, rating, ts, stratum, status <> 'kept' AS drawn FROM warm_holdout
