@@ -15,7 +15,7 @@ MAX_GENRE_DEPTH = 5
 
 
 def release_year(title: Column | str = "title") -> Column:
-    """The first four-digit number in round brackets, or null."""
+    """The first four-digit number in parentheses, or null."""
     return F.regexp_extract(title, r"\(([0-9]{4})\)", 1).try_cast("int")
 
 

@@ -236,7 +236,8 @@ class BlockSolver(NamedTuple):
             block = _Block(packed)
             messages = sorted(received.to_pylist(), key=lambda message: message["source"])
             for index, model in enumerate(self.models):
-                inbox = self._open(block, [each for each in messages if each["model"] == index], model)
+                own = [message for message in messages if message["model"] == index]
+                inbox = self._open(block, own, model)
                 yield block, index, inbox, block.solve(inbox, model)
 
     def _open(self, block: _Block, messages: list[dict], model: Model) -> _Inbox:

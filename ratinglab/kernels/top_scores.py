@@ -96,7 +96,7 @@ class ShardSearch(NamedTuple):
     def _admit(
         self, leaders: np.ndarray, rows: np.ndarray, scores: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Merge a cell's scores into `leaders`, whose column 0 is the floor; return the entrants."""
+        """Merge a cell's scores into `leaders` (column 0 is the floor) and return the entrants."""
         contending = scores.max(axis=1) >= leaders[rows, 0] - SLACK
         rows, scores = rows[contending], scores[contending]
         merged = np.partition(np.hstack([leaders[rows], scores]), -self.k, axis=1)
@@ -130,7 +130,9 @@ def _enclose(groups: list[np.ndarray]) -> Regions:
     return Regions(*map(np.array, zip(*described, strict=True)))
 
 
-def _barred_by_cell(excluded: pa.Array, ids: np.ndarray, cells: list[np.ndarray]) -> list[np.ndarray]:
+def _barred_by_cell(
+    excluded: pa.Array, ids: np.ndarray, cells: list[np.ndarray]
+) -> list[np.ndarray]:
     """For each cell, the queries and the slots in it of the excluded pairs, as two rows."""
     lengths = excluded.value_lengths().fill_null(0).to_numpy()
     query = np.repeat(np.arange(len(excluded)), lengths)

@@ -8,7 +8,7 @@ the sums of pairs with enough common users. Every user counts, and no key overlo
 * A very popular movie gets a block to itself, so its tiles are no larger than the other block.
   The tile of two such movies is split by user.
 * A few bulk accounts, whose histories alone would make the product dense, stay out of the tiles.
-  The tiles then ask for that many fewer common users, and the accounts are added to the pairs found.
+  The tiles ask for that many fewer common users, and the accounts are added to the pairs found.
 """
 
 from __future__ import annotations
@@ -102,8 +102,8 @@ def correct_by_neighbours(
     activity = cells.groupBy("user_id").agg(F.sum("n").alias("n"))
     regulars = dimension(activity.where(F.col("n") > max_history).drop("n"), "user_id")
     rows = regulars.not_matching(test.withColumnRenamed("prediction", "base"))
-    own_cells = regulars.not_matching(cells).selectExpr("user_id", "movie_id AS neighbour_id", "value")
-    history = dimension(own_cells, "user_id")
+    as_neighbours = cells.selectExpr("user_id", "movie_id AS neighbour_id", "value")
+    history = dimension(regulars.not_matching(as_neighbours), "user_id")
 
     sums = co_rating_sums(cells.drop("n"), min_common).where("xy > 0")
     alike = _both_ways(sums.withColumn("weight", F.expr("xy / sqrt(xx * yy)")), "weight")
@@ -116,8 +116,8 @@ def correct_by_neighbours(
             F.expr("sum(weight * value) / (1 + sum(weight)) AS correction"),
         )
     )
-    corrected = lookup(rows, dimension(corrections, *PAIR)).fillna(0, ["n_neighbours", "correction"])
-    return corrected.withColumn("prediction", F.expr("base + correction")).drop("correction")
+    rows = lookup(rows, dimension(corrections, *PAIR)).fillna(0, ["n_neighbours", "correction"])
+    return rows.withColumn("prediction", F.expr("base + correction")).drop("correction")
 
 
 def _bulk_accounts(users: Dimension, at_most: int) -> list[int]:
@@ -163,5 +163,5 @@ def _add_bulk_accounts(sums: DataFrame, bulk_cells: DataFrame) -> DataFrame:
 
 
 def _both_ways(pairs: DataFrame, *columns: str) -> DataFrame:
-    mirrored = "stack(2, movie_id, neighbour_id, neighbour_id, movie_id) AS (movie_id, neighbour_id)"
-    return pairs.selectExpr(mirrored, *columns)
+    mirrored = F.expr("stack(2, movie_id, neighbour_id, neighbour_id, movie_id)")
+    return pairs.select(mirrored.alias("movie_id", "neighbour_id"), *columns)

@@ -17,7 +17,6 @@ from ratinglab.functions.utc import utc_date_text, utc_time_text
 from ratinglab.operators.lookup import Dimension, dimension, lookup
 
 GENRE_COLUMNS = tuple(f"genre{number}" for number in range(1, MAX_GENRE_DEPTH + 1))
-MODEL_FEATURES = ("genre_key", "age")
 
 
 def with_movie_features(movies: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:

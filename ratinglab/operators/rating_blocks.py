@@ -3,10 +3,10 @@
 Users are hashed into blocks, and so are movies. A step groups each block with the messages
 addressed to it and yields the messages for the other side, so it costs one shuffle.
 
-MLlib's ALS is not used because it puts all of a movie's ratings in one task, takes only 32-bit
-ids, cannot start from given vectors and fits one model per pass. Here a user or movie that would
-unbalance its block is *hot*: its ratings stay in its partners' blocks, which each send it their
-part of its normal equations instead of their vectors. No block grows with the hottest key.
+This covers what MLlib's ALS cannot do: start from given vectors, solve one side only, fit many
+models in one pass, and cope with a hot key. A user or movie that would unbalance its block leaves
+its ratings in its partners' blocks, which each send it their part of its normal equations instead
+of their vectors. So no block grows with the hottest key.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ratinglab.functions.ratings import PAIR
@@ -143,7 +143,7 @@ class RatingBlocks:
         hot = self.cells.groupBy(key).count().where(F.col("count") > hot_cells)
         return dimension(hot.select(key, F.lit(True).alias(f"{side}_hot")), key)
 
-    def _pack(self, hot: dict[str, Dimension], side: str) -> DataFrame:
+    def _pack(self, hot: dict[str, Dimension], side: str) -> GroupedData:
         (other,) = set(SIDES) - {side}
         flags = dict.fromkeys((f"{each}_hot" for each in SIDES), False)
         kept = lookup(self.cells, *hot.values()).where(f"{side}_hot IS NULL OR {other}_hot")
@@ -164,7 +164,8 @@ class RatingBlocks:
             "mean",
             "deviation",
         )
-        return checkpoint(self._by_task(placed).applyInArrow(pack_block, BLOCK_SCHEMA))
+        packed = self._by_task(placed).applyInArrow(pack_block, BLOCK_SCHEMA)
+        return self._by_task(checkpoint(packed))
 
     def _per_fold(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("fold", F.expr(f"explode(sequence(0, {self.folds - 1}))"))
@@ -173,7 +174,7 @@ class RatingBlocks:
         blocks = self.blocks_per_side
         return F.expr(f"int(fold * {blocks} + pmod(xxhash64(bigint({side}_id)), {blocks}))")
 
-    def _by_task(self, rows: DataFrame):
+    def _by_task(self, rows: DataFrame) -> GroupedData:
         return rows.repartitionById(self.folds * self.blocks_per_side, "task").groupBy("task")
 
     def _apply(
@@ -183,7 +184,7 @@ class RatingBlocks:
         kernel: Callable[[pa.Table, pa.Table], pa.Table],
         schema: str,
     ) -> DataFrame:
-        grouped = self._by_task(self.blocks[side]).cogroup(self._by_task(rows))
+        grouped = self.blocks[side].cogroup(self._by_task(rows))
         return grouped.applyInArrow(lambda block, received: kernel(block, received), schema)
 
 

@@ -3,7 +3,7 @@
 A draw takes the first share of each rating stratum in the order of a seeded digest of the pair.
 The counts are exact and do not depend on how the input is ordered or partitioned. Nothing is
 sorted in full: a histogram of the digests' first byte tells which bucket holds each stratum's last
-drawn row, and only that bucket is ranked. Rows in later buckets are never shuffled or rewritten.
+drawn row, and only that bucket is ranked. Undrawn rows are never shuffled.
 """
 
 from __future__ import annotations
@@ -13,25 +13,26 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from fractions import Fraction
-from functools import partial, reduce
+from functools import reduce
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratinglab.functions.ratings import PAIR, digest_number, pair_digest
-from ratinglab.operators.lookup import Dimension, dimension, lookup
+from ratinglab.operators.lookup import dimension, lookup
 from ratinglab.operators.ordering import number_rows
 from ratinglab.operators.quantiles import summarise
-from ratinglab.runtime import literal_array, run_together, spread
+from ratinglab.runtime import literal_array, spread
 from ratinglab.sources.storage import scratch_table
 
 HOLDOUT_SHARE = 0.2
 BUCKET_DIGITS = 2
 
-# Up to this many rows, the boundary buckets are ranked by one task per stratum.
-MAX_WINDOW_ROWS = 1_000_000
+# Up to this many sort keys, the boundary buckets are ranked without a distributed sort.
+MAX_LOCAL_KEYS = 50_000
+_SORT_KEY = "STRUCT<digest: STRING, undated: BOOLEAN, ts: BIGINT, rating: DOUBLE, copy: BIGINT>"
 
 
 class Level(NamedTuple):
@@ -91,8 +92,8 @@ class Splits:
 
 def stratified_sample(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = 1) -> DataFrame:
     """Add `stratum`, cut at the rating quartiles, and `drawn`: `share` of each, rounded up."""
-    early, late = _draw(_with_buckets(ratings, [seed]), share, seed)
-    return early.unionByName(late).select(*ratings.columns, "stratum", "drawn")
+    marked = _draw(_prepare(ratings, seed), share, seed)
+    return marked.select(*ratings.columns, "stratum", "drawn")
 
 
 def warm_holdout(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = 1) -> DataFrame:
@@ -100,8 +101,8 @@ def warm_holdout(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = 1
 
     A drawn row is returned to the training side if no kept row has its user, or none its movie.
     """
-    early, late = _hold_out(_with_buckets(ratings, [seed]), share, seed)
-    return early.unionByName(late).select(*ratings.columns, "stratum", "status")
+    marked = _hold_out(_prepare(ratings, seed), share, seed)
+    return marked.select(*ratings.columns, "stratum", "status")
 
 
 def nested_splits(ratings: DataFrame, until: str = "tune", share: float = HOLDOUT_SHARE) -> Splits:
@@ -111,20 +112,18 @@ def nested_splits(ratings: DataFrame, until: str = "tune", share: float = HOLDOU
         raise ValueError(f"until must be one of {names}, not {until!r}")
     levels = LEVELS[: names.index(until) + 1]
 
-    rest = _with_buckets(ratings, [level.seed for level in levels])
-    parts, returned = {}, {}
-    for level in levels:
-        early, late = _hold_out(rest, share, level.seed)
-        early = scratch_table(early)
-        parts[level.held] = early.where("status = 'held'")
-        returned[level.held] = early.where("status = 'returned'").select(*ratings.columns)
-        rest = late.unionByName(early.where("status != 'held'")).drop("stratum", "status")
-    parts[levels[-1].rest] = rest
-
-    labelled = (
-        part.select(*ratings.columns, F.lit(name).alias("split")) for name, part in parts.items()
-    )
-    return Splits(reduce(DataFrame.unionByName, labelled), returned)
+    rest = _prepare(ratings, levels[0].seed)
+    parts, returned = [], {}
+    for level, following in zip(levels, [*levels[1:], None], strict=True):
+        marked = _hold_out(rest, share, level.seed)
+        for_following = ["_copy", _bucket(following.seed)] if following else []
+        stored = scratch_table(marked.select(*ratings.columns, *for_following, "status"))
+        returned[level.held] = stored.where("status = 'returned'").select(*ratings.columns)
+        held = stored.where("status = 'held'")
+        rest = stored.where("status != 'held'").drop("status")
+        parts.append(held.select(*ratings.columns, F.lit(level.held).alias("split")))
+    parts.append(rest.withColumn("split", F.lit(levels[-1].rest)))
+    return Splits(reduce(DataFrame.union, parts), returned)
 
 
 def user_is_sampled(share: float, seed: int) -> Column:
@@ -141,16 +140,14 @@ class _Boundary(NamedTuple):
     drawn: int = 0
 
 
-def _bucket(seed: int) -> str:
-    return f"_bucket_{seed}"
+def _bucket(seed: int) -> Column:
+    return digest_number(pair_digest(seed), BUCKET_DIGITS).cast("int").alias("_bucket")
 
 
-def _with_buckets(ratings: DataFrame, seeds: Sequence[int]) -> DataFrame:
-    """Store the rows with their bucket for each seed, so that the digests are computed once."""
-    buckets = {
-        _bucket(seed): digest_number(pair_digest(seed), BUCKET_DIGITS).cast("int") for seed in seeds
-    }
-    return scratch_table(spread(ratings).withColumns(buckets))
+def _prepare(ratings: DataFrame, seed: int) -> DataFrame:
+    """Store each row with its bucket, which is costly, and a number that tells copies apart."""
+    copy = F.monotonically_increasing_id().alias("_copy")
+    return scratch_table(spread(ratings).select("*", copy, _bucket(seed)))
 
 
 def _stratum_cuts(rows: DataFrame) -> list[float]:
@@ -168,56 +165,62 @@ def _find_boundary(bucket_sizes: dict[int, int], share: float) -> _Boundary:
     return _Boundary()
 
 
-def _draw(rows: DataFrame, share: float, seed: int) -> tuple[DataFrame, DataFrame]:
-    """Add `stratum` and `drawn`. Returns the rows up to the boundary buckets, and those after."""
+def _draw(rows: DataFrame, share: float, seed: int) -> DataFrame:
+    """Add `stratum` and `drawn`, both as plain expressions of a row."""
     if not 0 < share < 1:
         raise ValueError(f"share must lie between 0 and 1, not {share}")
     cuts = _stratum_cuts(rows)
-    stratum = sum(((F.col("rating") > cut).cast("int") for cut in cuts), F.lit(0))
-    rows = rows.withColumn("stratum", stratum)
+    stratum = " + ".join(["0", *(f"int(rating > {cut!r}D)" for cut in cuts)])
+    rows = rows.withColumn("stratum", F.expr(stratum))
 
     sizes: dict[int, dict[int, int]] = defaultdict(dict)
-    for index, bucket, size in rows.groupBy("stratum", _bucket(seed)).count().collect():
+    for index, bucket, size in rows.groupBy("stratum", "_bucket").count().collect():
         sizes[index][bucket] = size
     boundaries = [_find_boundary(sizes[index], share) for index in range(len(cuts) + 1)]
 
-    past_boundary = F.col(_bucket(seed)) - _by_stratum([each.bucket for each in boundaries])
-    before = rows.where(past_boundary < 0).withColumn("drawn", F.lit(True))
-    within = _draw_within_boundary(rows.where(past_boundary == 0), boundaries, seed)
-    after = rows.where(past_boundary > 0).withColumn("drawn", F.lit(False))
-    return before.unionByName(within), after
-
-
-def _draw_within_boundary(rows: DataFrame, boundaries: list[_Boundary], seed: int) -> DataFrame:
-    order = [pair_digest(seed), F.asc_nulls_last("ts"), F.col("rating")]
-    *rows_before, n_rows = accumulate((each.size for each in boundaries), initial=0)
-    if n_rows <= MAX_WINDOW_ROWS:
-        rank = F.row_number().over(Window.partitionBy("stratum").orderBy(*order))
+    last_bucket = F.get(literal_array((each.bucket for each in boundaries), "INT"), "stratum")
+    on_boundary = F.col("_bucket") == last_bucket
+    key = F.struct(pair_digest(seed), F.isnull("ts"), "ts", "rating", "_copy").cast(_SORT_KEY)
+    keys = rows.where(on_boundary).select("stratum", key.alias("key"))
+    last_key = F.get(literal_array(_last_drawn_keys(keys, boundaries), _SORT_KEY), "stratum")
+    drawn = F.when(on_boundary, key <= last_key).otherwise(F.col("_bucket") < last_bucket)
+    return rows.withColumn("drawn", drawn)
+
+
+def _last_drawn_keys(keys: DataFrame, boundaries: Sequence[_Boundary]) -> list[dict | None]:
+    """Per stratum, the sort key of its last drawn row, from the keys in the boundary buckets."""
+    *starts, n_keys = accumulate((each.size for each in boundaries), initial=0)
+    ranks = [starts[index] + each.drawn for index, each in enumerate(boundaries) if each.size]
+    if n_keys <= MAX_LOCAL_KEYS:
+        ordered = sorted(keys.collect())
+        found = dict(ordered[rank - 1] for rank in ranks)
     else:
-        rows = number_rows(rows, ["stratum", *order], "_number")
-        rank = F.col("_number") - _by_stratum(rows_before)
-    drawn = rank <= _by_stratum([each.drawn for each in boundaries])
-    return rows.withColumn("drawn", drawn).drop("_number")
-
-
-def _by_stratum(values: Sequence[int]) -> Column:
-    return F.get(literal_array(values, "BIGINT"), "stratum")
-
-
-def _hold_out(rows: DataFrame, share: float, seed: int) -> tuple[DataFrame, DataFrame]:
-    """Like `_draw`, with `status` in place of `drawn`."""
-    early, late = _draw(rows, share, seed)
-    marked = early.unionByName(late)
-    exhausted = run_together(rows.sparkSession, *(partial(_exhausted, marked, key) for key in PAIR))
-    flags = [f"_all_drawn_{key}" for key in PAIR]
-    status = F.when(~F.col("drawn"), "kept").when(F.coalesce(*flags), "returned").otherwise("held")
-    return (
-        lookup(early, *exhausted).withColumn("status", status).drop("drawn", *flags),
-        late.withColumn("status", F.lit("kept")).drop("drawn"),
+        ranked = number_rows(keys, keys.columns, "rank")
+        found = dict(ranked.where(F.col("rank").isin(ranks)).drop("rank").collect())
+    return [found[index].asDict() if index in found else None for index in range(len(boundaries))]
+
+
+def _hold_out(rows: DataFrame, share: float, seed: int) -> DataFrame:
+    """Like `_draw`, with `status` as well."""
+    marked = _draw(rows, share, seed)
+    # The users and movies whose rows were all drawn are far fewer than those with a row left.
+    either_id = F.expr("stack(2, user_id, NULL, NULL, movie_id)").alias(*PAIR)
+    per_side = marked.select(either_id, "drawn")
+    all_drawn = per_side.groupBy(*PAIR).agg(F.bool_and("drawn").alias("all_drawn"))
+    exhausted = dimension(all_drawn.where("all_drawn"))
+    users, movies = (
+        exhausted.keyed_by(key).select(F.col("all_drawn").alias(f"_lost_{key}")) for key in PAIR
+    )
+    status = F.expr(
+        """CASE WHEN NOT drawn THEN 'kept'
+                WHEN _lost_user_id OR _lost_movie_id THEN 'returned'
+                ELSE 'held' END"""
     )
 
+    def with_status(part: DataFrame) -> DataFrame:
+        return lookup(part, users, movies).select(*marked.columns, status.alias("status"))
 
-def _exhausted(marked: DataFrame, key: str) -> Dimension:
-    """The users or movies whose rows were all drawn; far fewer than those with a row left."""
-    flag = f"_all_drawn_{key}"
-    return dimension(marked.groupBy(key).agg(F.bool_and("drawn").alias(flag)).where(flag), key)
+    if exhausted.is_small:
+        return with_status(marked)
+    kept = marked.where("NOT drawn").select(*marked.columns, F.lit("kept"))
+    return with_status(marked.where("drawn")).union(kept)

@@ -29,7 +29,7 @@ class RatingMatrix:
 def with_support(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Add the number of rows with the same user, movie and title: `n_user`, `n_movie`, `n_title`.
 
-    The counts are aggregated and looked up, where a window would gather a popular movie in one task.
+    The counts are aggregated and looked up; a window would gather a popular movie in one task.
     """
 
     def sizes(side: str) -> DataFrame:

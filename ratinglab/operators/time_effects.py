@@ -34,7 +34,9 @@ def predict_from_the_past(ratings: DataFrame, penalty: float = MOVIE_PENALTY) ->
     overall = past().selectExpr("ts", "try_divide(total_before, n_before) AS mu")
     own = past("movie_id").drop("n", "total")
     tables = run_together(
-        rows.sparkSession, lambda: dimension(overall, "ts"), lambda: dimension(own, "movie_id", "ts")
+        rows.sparkSession,
+        lambda: dimension(overall, "ts"),
+        lambda: dimension(own, "movie_id", "ts"),
     )
     prediction = F.try_divide(
         F.col("total_before") + penalty * F.col("mu"), F.col("n_before") + penalty
@@ -48,12 +50,9 @@ def month_effect(train: DataFrame, test: DataFrame, penalty: float = MONTH_PENAL
 
     Both tables have the model's `prediction`. Undated rows form a month of their own.
     """
-    train_rows, test_rows = (
-        part.select(utc_month_text().alias("month"), residual().alias("miss")) for part in (train, test)
-    )
-    rows = train_rows.withColumn("is_test", F.lit(False)).union(
-        test_rows.withColumn("is_test", F.lit(True))
-    )
+    columns = (utc_month_text().alias("month"), residual().alias("miss"))
+    train_rows = train.select(*columns, F.lit(False).alias("is_test"))
+    rows = train_rows.union(test.select(*columns, F.lit(True)))
     bias = training_bias(penalty)
     return (
         moments_by(rows, ["month"], "miss", F.col("is_test"))

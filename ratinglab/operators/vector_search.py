@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ratinglab.functions.vectors import DEFAULT_RANK
@@ -154,8 +154,8 @@ class _Shards:
         first_task = _by_region(np.cumsum(tasks) - tasks)
         task = (first_task + F.col("shard") * _by_region(lanes) + F.col("lane")).cast("int")
 
-        def by_task(rows: DataFrame, *columns: str):
-            placed = rows.select(task.alias("task"), *columns)
+        def by_task(rows: DataFrame, *columns: str) -> GroupedData:
+            placed = rows.select(task, *columns).toDF("task", *columns)
             return placed.repartitionById(max(int(tasks.sum()), 1), "task").groupBy("task")
 
         asking = (
@@ -163,7 +163,8 @@ class _Shards:
             .join(exclusions, ["query_id", "region", "shard"], "left")
             .withColumn("lane", F.pmod(F.xxhash64("query_id"), _by_region(lanes)))
         )
-        offered = self.items.frame.where(_by_region(lanes) > 0).withColumn("lane", _each_below(lanes))
+        in_demand = self.items.frame.where(_by_region(lanes) > 0)
+        offered = in_demand.withColumn("lane", _each_below(lanes))
         tiles = by_task(asking, "query_id", "vector", "floor", "excluded").cogroup(
             by_task(offered, "item_id", "vector")
         )

@@ -6,6 +6,8 @@ and any number of copies costs one shuffled row per partition.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,17 @@ def merge_rating_versions(rows: DataFrame) -> DataFrame:
     return pairs.select(*PAIR, "latest.rating", "latest.ts", status.alias("status"))
 
 
+def most_counted(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """The merge rule for running results: of a key's versions, that with the greatest `n` wins."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        others = [name for name in rows.columns if name not in keys]
+        newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), "n").alias("newest"))
+        return newest.select(*keys, "newest.*").select(*rows.columns)
+
+    return merge
+
+
 def latest_movies(entries: DataFrame) -> DataFrame:
     """A catalogue from parsed lines: of the lines with one `movie_id`, the last `line_id` wins."""
     last = F.max(F.struct("line_id", "title", "genres")).alias("last")

@@ -23,7 +23,11 @@ def movie_effect(
     """Give each movie's distance from the overall mean: `bias` plain, and `bias_reg` shrunk."""
     totals = checkpoint(rating_totals(usable_ratings(spark, data_dir), "movie_id"))
     return with_shrunk_bias(totals, penalty).selectExpr(
-        "movie_id", "n", "total / n AS mean_rating", "(total - n * mu) / n AS bias", "bias AS bias_reg"
+        "movie_id",
+        "n",
+        "total / n AS mean_rating",
+        "(total - n * mu) / n AS bias",
+        "bias AS bias_reg",
     )
 
 
@@ -57,8 +61,8 @@ def predict_additive(
 ) -> DataFrame:
     """Answer the scoring requests with a stored additive model.
 
-    `prediction` is null if the model lacks one of the request's effects, while `fallback` uses those
-    it has. Without `model_dir`, a `model` is first fitted on all ratings. Stores the `predictions`.
+    `prediction` is null if the model lacks one of the request's effects; `fallback` uses those it
+    has. Without `model_dir`, a `model` is first fitted on all ratings. Stores the `predictions`.
     """
     outputs = Outputs.of_job(spark, "predict_additive", out_dir)
     movies, requests = (read_table(spark, data_dir, name) for name in ("movies", "score_pairs"))

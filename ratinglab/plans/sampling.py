@@ -40,7 +40,7 @@ def warm_holdout(
 
 
 def nested_splits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Label each rating `validation`, `test`, `tune` or `fit`. Stores the `splits`, a folder each."""
+    """Label each rating `validation`, `test`, `tune` or `fit`. Stores `splits`, a folder each."""
     outputs = Outputs.of_job(spark, "nested_splits", out_dir)
     return outputs.write("splits", split_ratings(spark, data_dir, "tune").rows, ["split"])
 

@@ -10,7 +10,8 @@ WITH pairs AS (
        AND min(other.rating) < max(other.rating) AND similarity > 1e-9)
 SELECT movie_id,
        (row_number() OVER (
-           PARTITION BY movie_id ORDER BY round(similarity, 9) DESC, neighbour_id))::INT AS position,
+           PARTITION BY movie_id
+           ORDER BY round(similarity, 9) DESC, neighbour_id))::INT AS position,
        neighbour_id, n_common, similarity
 FROM pairs
 QUALIFY position <= 20

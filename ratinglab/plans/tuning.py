@@ -24,7 +24,7 @@ def penalty_curves(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def penalty_curves_leak_free(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tune the four penalties with no tuning row in any fit, so that the curves' levels are honest."""
+    """Tune the four penalties with no tuning row in any fit, so that the curves are honest."""
     splits, movies = split_ratings(spark, data_dir, "tune"), read_table(spark, data_dir, "movies")
     return tune_effects(splits.fit, splits.tune, movies, refit=False).curves
 
@@ -44,7 +44,7 @@ def bias_cross_validation(spark: SparkSession, data_dir: str, *, folds: int = 5)
 
 
 def effect_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the test error of all sixteen subsets of the four effects, to see which earn their keep."""
+    """Give the test error of every subset of the four effects, to see which are worth keeping."""
     splits = split_ratings(spark, data_dir)
     return ablate(splits.train, splits.test, read_table(spark, data_dir, "movies"))
 

@@ -7,17 +7,24 @@ from pyspark.sql import functions as F
 
 from ratinglab.functions.metrics import shrunk_bias
 from ratinglab.functions.ratings import RATING_COLUMNS
-from ratinglab.operators.totals import MOVIE_PENALTY, TOTALS_SCHEMA, add_up, rating_totals
-from ratinglab.operators.versions import latest_movies, merge_catalogues, merge_rating_versions
-from ratinglab.runtime import run_together, spread, verify
-from ratinglab.sources.change_log import ChangeLog, MergedTable
+from ratinglab.operators.totals import MOVIE_PENALTY, add_up, rating_totals
+from ratinglab.operators.versions import (
+    latest_movies,
+    merge_catalogues,
+    merge_rating_versions,
+    most_counted,
+)
+from ratinglab.runtime import run_together, spread
+from ratinglab.sources.change_log import MergedTable
 from ratinglab.sources.lines import parse_movie_lines, parse_rating_lines
-from ratinglab.sources.storage import Outputs, scratch_table
+from ratinglab.sources.storage import Outputs, checkpoint, scratch_table
 from ratinglab.sources.tables import SCHEMAS, read_table, usable_ratings
 
 START = "start"
 TARGET_SCHEMA = f"{SCHEMAS['ratings']}, status STRING"
-REFRESH_SCHEMA = "delivery INT, movie_id BIGINT, n_new BIGINT, n BIGINT, mu DOUBLE, bias DOUBLE"
+STATE_SCHEMA = (
+    "delivery INT, movie_id BIGINT, n_new BIGINT, n BIGINT, total DOUBLE, mu DOUBLE, bias DOUBLE"
+)
 
 
 def upsert_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -38,8 +45,9 @@ def upsert_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         lambda: outputs.write("rejected", parsed.rejected),
     )
     for (delivery,) in sorted(delivered.select("delivery").distinct().collect()):
-        rows = delivered.where(F.col("delivery") == delivery).withColumn("status", F.lit("inserted"))
-        target.apply(_label(delivery), merge_rating_versions(rows))
+        rows = delivered.where(F.col("delivery") == delivery)
+        changes = merge_rating_versions(rows.withColumn("status", F.lit("inserted")))
+        target.apply(_label(delivery), changes)
     target.compact()
     return target.read()
 
@@ -64,49 +72,49 @@ def upsert_movies(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def refresh_movie_effects(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, penalty: float = MOVIE_PENALTY
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    penalty: float = MOVIE_PENALTY,
 ) -> DataFrame:
     """Bring the shrunk movie effects up to date after each delivery, without refitting.
 
     `state` holds a count and a sum per movie, which give exactly what a fresh fit would, so earlier
-    ratings are never read again. `effects` lists each delivery's movies as they stood after it.
+    ratings are never read again. Returns each delivery's movies as they stood just after it.
     """
     outputs = Outputs.of_job(spark, "refresh_movie_effects", out_dir)
-    state = MergedTable(outputs.within("state"), TOTALS_SCHEMA, lambda rows: add_up(rows, "movie_id"))
-    effects = ChangeLog(outputs.within("effects"), REFRESH_SCHEMA)
+    state = MergedTable(outputs.within("state"), STATE_SCHEMA, most_counted("movie_id"))
     accepted = parse_rating_lines(spread(read_table(spark, data_dir, "rating_lines"))).accepted
+    history = rating_totals(usable_ratings(spark, data_dir), "movie_id")
     delivered, _ = run_together(
         spark,
-        lambda: scratch_table(rating_totals(accepted, "delivery", "movie_id"), ["delivery"]),
-        lambda: state.apply(START, rating_totals(usable_ratings(spark, data_dir), "movie_id")),
+        lambda: checkpoint(rating_totals(accepted, "delivery", "movie_id")),
+        lambda: state.apply(START, history),
     )
 
     applied = state.labels()
-    history_n, history_total = add_up(state.read()).fillna(0).first()
+    overall_n, overall_total = add_up(state.read()).fillna(0).first()
     for delivery, n, total in sorted(add_up(delivered, "delivery").collect()):
-        if _label(delivery) in applied:
-            continue
-        history_n, history_total = history_n + n, history_total + total
-        new = delivered.where(F.col("delivery") == delivery)
-        # The effects go first: a stop between the two writes leaves the state they were made from.
-        after = _effects_after(state.read(), new, history_total / history_n, penalty)
-        effects.apply(_label(delivery), after)
-        state.apply(_label(delivery), new)
-    verify(state.labels()[1:] == effects.labels(), "The state and the effects are out of step")
-    return effects.read()
+        if _label(delivery) not in applied:
+            overall_n, overall_total = overall_n + n, overall_total + total
+            after = _totals_after(state.read(), delivered.where(F.col("delivery") == delivery))
+            mu = F.lit(overall_total / overall_n)
+            bias = shrunk_bias(F.col("total"), F.col("n"), mu, penalty)
+            state.apply(_label(delivery), after.withColumns({"mu": mu, "bias": bias}))
+    return state.history().where("delivery IS NOT NULL").drop("total")
 
 
 def _label(delivery: int) -> str:
     return f"delivery-{delivery}"
 
 
-def _effects_after(state: DataFrame, new: DataFrame, mu: float, penalty: float) -> DataFrame:
-    both = new.join(state.toDF("movie_id", "old_n", "old_total"), "movie_id", "left").selectExpr(
+def _totals_after(state: DataFrame, new: DataFrame) -> DataFrame:
+    before = state.selectExpr("movie_id", "n AS old_n", "total AS old_total")
+    return new.join(before, "movie_id", "left").selectExpr(
         "delivery",
         "movie_id",
         "n AS n_new",
         "n + coalesce(old_n, 0) AS n",
         "total + coalesce(old_total, 0) AS total",
     )
-    bias = shrunk_bias(F.col("total"), F.col("n"), mu, penalty)
-    return both.withColumns({"mu": F.lit(mu), "bias": bias})

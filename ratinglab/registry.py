@@ -70,9 +70,9 @@ def result_sql(name: str) -> str:
     steps: dict[str, str] = {}
 
     def include(file: str, alias: str | None = None) -> None:
-        declared = re.search(r"^-- uses: (.+)$", definitions[file], re.MULTILINE)
-        for use in declared[1].split(", ") if declared else []:
-            include(*use.split(" as "))
+        for line in re.findall(r"^-- uses: (.+)$", definitions[file], re.MULTILINE):
+            for use in line.split(", "):
+                include(*use.split(" as "))
         steps.setdefault(alias or file, definitions[file])
 
     include(name)

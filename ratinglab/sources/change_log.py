@@ -34,16 +34,23 @@ class ChangeLog:
         return [name.partition("-")[2] for name in self._changes.finished()]
 
     def apply(self, label: str, rows: DataFrame) -> bool:
-        """Store `rows` as the change set `label`. Returns false if that was done before."""
+        """Store `rows` as the change set `label`. Returns false if that was done before.
+
+        Columns outside the schema are dropped, and those that `rows` lack read as null.
+        """
         applied = self.labels()
         if label in applied:
             return False
-        columns = StructType.fromDDL(self.schema).names
+        columns = [name for name in StructType.fromDDL(self.schema).names if name in rows.columns]
         self._changes.write(f"{_serial(len(applied) + 1)}-{label}", rows.select(*columns))
         return True
 
     def read(self) -> DataFrame:
         """The table as it stands."""
+        return self.history()
+
+    def history(self) -> DataFrame:
+        """The rows of all change sets."""
         return self._read(self._change_folders())
 
     def _change_folders(self) -> list[str]:
