@@ -27,8 +27,9 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def stated_rows(data_dir: str, name: str, query: str = "SELECT * FROM result") -> list[tuple]:
-    """The rows of `query`, in which `result` is what the SQL file `name` states."""
-    return connect(data_dir).sql(f"WITH result AS ({result_sql(name)}) {query}").fetchall()
+    """The rows of `query`, which may read the SQL file `name` as `result`, and those it uses."""
+    steps = result_sql(name).removesuffix(f"SELECT * FROM {name}")
+    return connect(data_dir).sql(f"{steps}, result AS (FROM {name}) {query}").fetchall()
 
 
 def assert_matches_sql(frame: DataFrame, data_dir: str, name: str) -> None:

@@ -48,7 +48,9 @@ def test_a_count_at_the_cutoff_is_on_neither_side(spark):
     assert_same_rows(rmse_around_cutoff(error_totals(scored, "movie_id")), [(19, 20, 0, 2.0, None)])
 
 
-@pytest.mark.parametrize("xs", [[*range(1, 25), 40, 90, 12_000], [1, 2, 4, 8, 9, 11], [1, 2, 3], [5]])
+@pytest.mark.parametrize(
+    "xs", [[*range(1, 25), 40, 90, 12_000], [1, 2, 4, 8, 9, 11], [1, 2, 3], [5]]
+)
 def test_local_trend_is_exact_even_beside_a_far_point(spark, xs):
     chance = random.Random(0)
     points = [(x, chance.random()) for x in xs]

@@ -62,8 +62,9 @@ def squared_errors(rows, users, movies):
 
 
 def mean_cost(users, movies, reg_user=0.1, reg_movie=0.1):
-    lengths = [reg_user * users[u] @ users[u] + reg_movie * movies[m] @ movies[m] for u, m, _ in ROWS]
-    return np.mean(squared_errors(ROWS, users, movies)) + np.mean(lengths)
+    vectors = [(users[user], movies[movie]) for user, movie, _ in ROWS]
+    penalties = [reg_user * p @ p + reg_movie * q @ q for p, q in vectors]
+    return np.mean(squared_errors(ROWS, users, movies)) + np.mean(penalties)
 
 
 def vectors_of(table):
@@ -112,8 +113,8 @@ def test_every_model_and_fold_of_a_search_is_exact(ratings, start):
     to_users = blocks.iterate(blocks.from_vectors("movie", start), 1)
     errors = blocks.held_errors("movie", blocks.step("user", to_users))
 
-    folded = ratings.selectExpr("*", "pmod(xxhash64(4, user_id, movie_id), 3) + 1 AS fold").collect()
-    expected = []
+    fold_of_pair = F.expr("pmod(xxhash64(4, user_id, movie_id), 3) + 1")
+    folded, expected = ratings.withColumn("fold", fold_of_pair).collect(), []
     for index, model in enumerate(models):
         for fold in (1, 2, 3):
             training = [row[:3] for row in folded if row.fold != fold]
