@@ -12,7 +12,7 @@ from typing import Any
 
 from ratinglab.registry import JOBS
 from ratinglab.session import build_session
-from ratinglab.sources.storage import Outputs
+from ratinglab.sources.outputs import Outputs
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -82,6 +82,8 @@ def _run(command: argparse.Namespace, options: dict[str, Any]) -> None:
     spark, job = build_session(command.master), JOBS[command.job]
     if "out_dir" in inspect.signature(job).parameters:
         options = {**options, "out_dir": command.out}
+    elif command.out is not None:
+        Outputs.of_job(spark, command.job, command.out)
     result = job(spark, command.data, **options)
     if command.out is not None:
         result = Outputs(spark, command.out).write("result", result)

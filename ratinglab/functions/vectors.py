@@ -22,6 +22,16 @@ def vector_fault(vector: str = "factors", rank: int = DEFAULT_RANK) -> Column:
     )
 
 
+def unit_vector(vector: str) -> Column:
+    """A non-zero vector scaled to length 1, in double precision."""
+    return F.aggregate(
+        vector,
+        F.lit(0.0),
+        lambda squares, x: squares + x.cast("double") * x,
+        lambda squares: F.transform(vector, lambda x: x / F.sqrt(squares)),
+    )
+
+
 def dot(left: str, right: str, rank: int = DEFAULT_RANK) -> Column:
     """The dot product in double precision; null if either vector is.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from ratinglab.kernels.arrays import concatenated_ranges, runs
 
@@ -19,15 +20,18 @@ COUNTER_SLOTS = 1 << 20
 def tile_sums(tile: pa.Table) -> pa.Table:
     """The sums of each pair of movies that has at least the tile's `min_common` users.
 
-    Pairs join a row with `is_left` to a row of the same user with `is_right`. On the diagonal every
-    row is both, and each pair appears once. Products are formed for a few left movies at a time
-    and summed on the spot, so they neither pile up in memory nor leave the task.
+    Pairs join a rating from a parcel with `is_left` to one of the same user with `is_right`. On the
+    diagonal every parcel is both, and each pair appears once. Products are formed for a few left
+    movies at a time and summed on the spot, so they neither pile up in memory nor leave the task.
     """
-    tile = tile.sort_by([(name, "ascending") for name in ("user_id", "is_right", "movie_id")])
-    user, value = tile["user_id"].to_numpy(), tile["value"].to_numpy()
-    is_left, is_right = tile["is_left"].to_numpy(), tile["is_right"].to_numpy()
-    movie_ids, movie = np.unique(tile["movie_id"].to_numpy(), return_inverse=True)
     min_common = tile["min_common"][0].as_py()
+    sizes = pc.list_value_length(tile["value"]).to_numpy()
+    is_left, is_right = (tile[side].to_numpy().repeat(sizes) for side in ("is_left", "is_right"))
+    value = pc.list_flatten(tile["value"]).to_numpy()
+    (_, user), (movie_ids, movie) = (_number(tile[key]) for key in ("user_id", "movie_id"))
+    order = np.argsort((user * 2 + is_right) * len(movie_ids) + movie)
+    user, movie, value = user[order], movie[order], value[order]
+    is_left, is_right = is_left[order], is_right[order]
 
     # A left row's partners are the right rows after it, up to the end of its user's rows.
     lefts = np.flatnonzero(is_left)
@@ -56,3 +60,10 @@ def tile_sums(tile: pa.Table) -> pa.Table:
         parts.append([column[n_common >= min_common] for column in columns])
     merged = [np.concatenate(column) for column in zip(*parts, strict=True)]
     return pa.table(merged, names=["movie_id", "neighbour_id", "n_common", *SUMS])
+
+
+def _number(id_lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct ids, and the place among them of every id in the lists."""
+    ids = pc.list_flatten(id_lists)
+    distinct = pc.unique(ids).sort()
+    return distinct.to_numpy(), pc.index_in(ids, distinct).to_numpy().astype(np.int64)

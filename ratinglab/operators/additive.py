@@ -21,7 +21,7 @@ from ratinglab.operators.staged_fit import (
     training_bias,
 )
 from ratinglab.runtime import literal_table, run_together
-from ratinglab.sources.storage import Outputs
+from ratinglab.sources.outputs import Outputs
 
 _SETTINGS_SCHEMA = (
     "mu DOUBLE, n BIGINT, stages ARRAY<STRUCT<name: STRING, key: STRING, penalty: DOUBLE>>"

@@ -14,6 +14,7 @@ the sums of pairs with enough common users. Every user counts, and no key overlo
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -26,12 +27,13 @@ from ratinglab.operators.evaluation import SUPPORT_CUTOFF
 from ratinglab.operators.lookup import Dimension, dimension, lookup
 from ratinglab.operators.ordering import top_per_group
 from ratinglab.runtime import shuffle_partitions, task_slots
-from ratinglab.sources.storage import scratch_table
+from ratinglab.sources.storage import checkpoint, scratch_table
 
 MIN_COMMON = SUPPORT_CUTOFF + 1
 MIN_CORRELATION = 1e-9
 BLOCK_RATINGS = 1_000_000
 BULK_HISTORY = 5_000
+PARCELS_PER_PART = 4
 
 # A spread this small against the sum of squares is rounding: the values do not vary.
 FLAT_SHARE = 1e-13
@@ -45,8 +47,8 @@ def co_rating_sums(cells: DataFrame, min_common: int = MIN_COMMON) -> DataFrame:
     """
     spark = cells.sparkSession
     audiences = cells.groupBy("movie_id").count().where(F.col("count") >= min_common)
-    movies = dimension(audiences, "movie_id")
-    n_cells = movies.frame.agg(F.sum("count")).first()[0] or 0
+    movies = dimension(audiences, "movie_id", n_cells=F.sum("count"))
+    n_cells = movies.measures["n_cells"] or 0
     n_blocks = max(math.ceil(n_cells / BLOCK_RATINGS), math.isqrt(4 * task_slots(spark)))
     is_popular = f"count > {n_cells / n_blocks / 2}D"
     block = (
@@ -56,7 +58,7 @@ def co_rating_sums(cells: DataFrame, min_common: int = MIN_COMMON) -> DataFrame:
     cells = lookup(cells, movies.select(F.expr(block)), how="inner")
 
     histories = cells.groupBy("user_id").agg(
-        F.count("*").alias("length"), F.collect_set("block").alias("blocks")
+        F.count("*").alias("length"), F.sort_array(F.collect_set("block")).alias("blocks")
     )
     users = dimension(histories.where("length > 1"), "user_id")
     bulk = _bulk_accounts(users, at_most=min_common // 2)
@@ -65,7 +67,7 @@ def co_rating_sums(cells: DataFrame, min_common: int = MIN_COMMON) -> DataFrame:
     routed = lookup(cells, users.where(~is_bulk).select("blocks"), how="inner")
     sums = _sum_in_tiles(routed, n_blocks, min_common - len(bulk))
     if bulk:
-        sums = _add_bulk_accounts(sums, cells.where(is_bulk))
+        sums = _add_bulk_accounts(checkpoint(sums), cells, bulk)
     return sums.where(F.col("n_common") >= min_common)
 
 
@@ -107,14 +109,11 @@ def correct_by_neighbours(
 
     sums = co_rating_sums(cells.drop("n"), min_common).where("xy > 0")
     alike = _both_ways(sums.withColumn("weight", F.expr("xy / sqrt(xx * yy)")), "weight")
-    corrections = (
-        lookup(rows.select(*PAIR).distinct(), history, how="inner")
-        .join(alike, ["movie_id", "neighbour_id"])
-        .groupBy(*PAIR)
-        .agg(
-            F.expr("int(count(*)) AS n_neighbours"),
-            F.expr("sum(weight * value) / (1 + sum(weight)) AS correction"),
-        )
+    candidates = lookup(rows.select(*PAIR).distinct(), history, how="inner")
+    neighbours = lookup(candidates, dimension(alike, "movie_id", "neighbour_id"), how="inner")
+    corrections = neighbours.groupBy(*PAIR).agg(
+        F.expr("int(count(*)) AS n_neighbours"),
+        F.expr("sum(weight * value) / (1 + sum(weight)) AS correction"),
     )
     rows = lookup(rows, dimension(corrections, *PAIR)).fillna(0, ["n_neighbours", "correction"])
     return rows.withColumn("prediction", F.expr("base + correction")).drop("correction")
@@ -127,39 +126,44 @@ def _bulk_accounts(users: Dimension, at_most: int) -> list[int]:
 
 def _sum_in_tiles(cells: DataFrame, n_blocks: int, min_common: int) -> DataFrame:
     """`cells` have their movie's `block` and all `blocks` in which their user has ratings."""
+    # Ratings bound for the same tiles travel as one parcel of arrays, cut by user to stay small.
+    user_part = F.pmod(F.xxhash64("user_id"), F.lit(n_blocks * PARCELS_PER_PART)).alias("user_part")
+    entries = F.collect_list(F.struct(*PAIR, "value")).alias("entries")
+    parcels = cells.groupBy("block", "blocks", user_part).agg(entries)
     is_split = f"least(block, other) >= {n_blocks}"
-    tiles = cells.withColumn("other", F.explode("blocks")).selectExpr(
+    tiles = parcels.withColumn("other", F.explode("blocks")).selectExpr(
         "least(block, other) AS left_block",
         "greatest(block, other) AS right_block",
-        f"if({is_split}, pmod(xxhash64(user_id), {n_blocks}), 0) AS part",
+        f"if({is_split}, user_part % {n_blocks}, 0) AS part",
         f"if({is_split}, 1, {min_common}) AS min_common",
         "block <= other AS is_left",
         "block >= other AS is_right",
-        *PAIR,
-        "value",
+        *(f"entries.{name}" for name in (*PAIR, "value")),
     )
     tile = ("left_block", "right_block", "part")
-    n_tasks = max(shuffle_partitions(cells.sparkSession), 2 * task_slots(cells.sparkSession))
+    n_tasks = max(shuffle_partitions(cells.sparkSession), 3 * task_slots(cells.sparkSession))
     sums = tiles.repartition(n_tasks, *tile).groupBy(*tile).applyInArrow(tile_sums, SUMS_SCHEMA)
     return sums.groupBy("movie_id", "neighbour_id").agg(
         *(F.sum(name).alias(name) for name in ("n_common", *SUMS))
     )
 
 
-def _add_bulk_accounts(sums: DataFrame, bulk_cells: DataFrame) -> DataFrame:
-    by_account = F.map_from_entries(F.collect_list(F.struct("user_id", "value")))
-    first = dimension(bulk_cells.groupBy("movie_id").agg(by_account.alias("xs")), "movie_id")
-    second = replace(first, frame=first.frame.toDF("neighbour_id", "ys"), keys=("neighbour_id",))
-    shared = "coalesce(array_intersect(map_keys(xs), map_keys(ys)), array())"
-    terms = {"n_common": "1", **{name: " * ".join(f"{side}s[u]" for side in name) for name in SUMS}}
-    return lookup(sums, first, second).selectExpr(
-        "movie_id",
-        "neighbour_id",
-        *(
-            f"aggregate({shared}, {name}, (total, u) -> total + {term}) AS {name}"
-            for name, term in terms.items()
-        ),
-    )
+def _add_bulk_accounts(sums: DataFrame, cells: DataFrame, accounts: Sequence[int]) -> DataFrame:
+    """Give each movie one slot per account, and add the slots that both movies of a pair fill."""
+    slots = F.array(*(F.max(F.when(F.col("user_id") == each, F.col("value"))) for each in accounts))
+    theirs = cells.where(F.col("user_id").isin(accounts)).groupBy("movie_id")
+    first = dimension(theirs.agg(slots.alias("x_of")), "movie_id")
+    second = replace(first, frame=first.frame.toDF("neighbour_id", "y_of"), keys=("neighbour_id",))
+
+    def increased(name: str, factors: str) -> str:
+        terms = []
+        for slot in range(len(accounts)):
+            product = " * ".join(["1", *(f"{factor}_of[{slot}]" for factor in factors)])
+            terms.append(f"if(x_of[{slot}] + y_of[{slot}] IS NULL, 0, {product})")
+        return f"{name} + {' + '.join(terms)} AS {name}"
+
+    columns = [increased("n_common", ""), *(increased(name, name) for name in SUMS)]
+    return lookup(sums, first, second).selectExpr("movie_id", "neighbour_id", *columns)
 
 
 def _both_ways(pairs: DataFrame, *columns: str) -> DataFrame:

@@ -22,9 +22,11 @@ from ratinglab.functions.vectors import DEFAULT_RANK, dot, vector_fault
 from ratinglab.kernels.least_squares import Model
 from ratinglab.operators.lookup import Dimension, dimension, lookup
 from ratinglab.operators.ordering import number_rows
-from ratinglab.operators.rating_blocks import SIDES, RatingBlocks
+from ratinglab.operators.rating_blocks import RatingBlocks
+from ratinglab.operators.sides import SIDES, stack_sides
 from ratinglab.runtime import literal_table, run_together, task_slots, verify
-from ratinglab.sources.storage import Outputs, measured_checkpoint
+from ratinglab.sources.outputs import Outputs
+from ratinglab.sources.storage import measured_checkpoint
 
 SETTINGS_SCHEMA = "n_factors INT, reg_user DOUBLE, reg_movie DOUBLE, iterations INT, seed INT"
 TUNING_ITERATIONS = 20
@@ -149,15 +151,6 @@ def unusable_vectors(users: DataFrame, movies: DataFrame, rank: int = DEFAULT_RA
     return faults.where("fault IS NOT NULL").drop("factors")
 
 
-def stack_sides(users: DataFrame, movies: DataFrame, *columns: str) -> DataFrame:
-    """A per-user and a per-movie table as one, keyed by `side` and `id`."""
-    user_rows, movie_rows = (
-        table.select(F.lit(side).alias("side"), F.col(f"{side}_id").alias("id"), *columns)
-        for side, table in zip(SIDES, (users, movies), strict=True)
-    )
-    return user_rows.union(movie_rows)
-
-
 def fit_factors(ratings: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS) -> FactorModel:
     """Learn a vector for every user and movie of `ratings`. Repeated rows count.
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ratinglab.functions.ratings import PAIR
 from ratinglab.operators.lookup import Dimension, dimension, lookup
+from ratinglab.operators.sides import stack_sides
 from ratinglab.operators.staged_fit import MOVIE, USER
 from ratinglab.operators.totals import rating_totals
 from ratinglab.runtime import VerificationError
@@ -56,9 +57,7 @@ def fit_joint_effects(
         if error_bound <= tolerance:
             break
         state = _with_trial(cells, movies, movie_penalty, user_penalty)
-        progress, curvature = state.frame.selectExpr(
-            "sum(residual * trial)", "sum(trial_image * trial)"
-        ).first()
+        progress, curvature = state.measures["progress"], state.measures["curvature"]
         carry = 0.0
         if last_progress is not None:
             carry = progress / last_progress
@@ -69,12 +68,8 @@ def fit_joint_effects(
         raise VerificationError(f"The joint effects did not settle in {max_steps} steps")
 
     left_over = lookup(cells, movies.select("bias")).withColumn("total", F.expr("total - n * bias"))
-    sides = {"movie": movies.frame, "user": _user_biases(left_over, user_penalty)}
-    movie_rows, user_rows = (
-        table.select(F.lit(side).alias("side"), F.col(f"{side}_id").alias("id"), "n", "bias")
-        for side, table in sides.items()
-    )
-    return movie_rows.union(user_rows).withColumn("adjusted_mean", mu + F.col("bias"))
+    both = stack_sides(_user_biases(left_over, user_penalty), movies.frame, "n", "bias")
+    return both.withColumn("adjusted_mean", mu + F.col("bias"))
 
 
 def _user_biases(cells: DataFrame, penalty: float) -> DataFrame:
@@ -108,15 +103,17 @@ def _with_trial(
     moved = lookup(cells, movies.select(trial)).withColumn("total", F.expr("n * trial"))
     users = dimension(_user_biases(moved, user_penalty).drop("n"), "user_id")
     absorbed = lookup(cells, users).selectExpr("movie_id", "n * bias AS absorbed")
+    # The state rides along in the aggregation. A join would square the optimizer's size estimate
+    # at every step, until merely holding that number stalled the planning.
     state = (
-        absorbed.groupBy("movie_id")
-        .agg(F.sum("absorbed").alias("absorbed"))
-        .join(movies.frame, "movie_id")
-        .select("movie_id", *_STATE, trial, "absorbed")
+        absorbed.unionByName(movies.frame, allowMissingColumns=True)
+        .groupBy("movie_id")
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in (*_STATE, "absorbed")))
+        .select("*", trial)
+        .withColumn("trial_image", F.expr(f"(n + {movie_penalty}D) * trial - absorbed"))
     )
-    trial_image = (F.col("n") + movie_penalty) * F.col("trial") - F.col("absorbed")
-    # A written table, unlike a checkpoint, also resets the size estimate that each join inflates.
-    return dimension(scratch_table(state.withColumn("trial_image", trial_image)), "movie_id")
+    progress, curvature = F.expr("sum(residual * trial)"), F.expr("sum(trial_image * trial)")
+    return dimension(state, "movie_id", progress=progress, curvature=curvature)
 
 
 def _advance(state: Dimension, carry: float, step_size: float) -> Dimension:

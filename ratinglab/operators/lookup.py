@@ -7,13 +7,13 @@ tasks, each of which gets its own copy of those keys' entries.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
-from functools import reduce
-from operator import add
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField
+from pyspark.sql import types as T
 
 from ratinglab.runtime import shuffle_partitions
 from ratinglab.sources.storage import measured_checkpoint
@@ -22,6 +22,7 @@ BROADCAST_SETTING = "spark.ratinglab.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 HOT_KEY_SAMPLE = 0.01
 MAX_HOT_KEYS = 4096
+MIN_SALTS = 64
 WORD_BYTES = 8
 
 
@@ -29,7 +30,8 @@ WORD_BYTES = 8
 class Dimension:
     """A stored table of known size with one row, or a handful, for each value of `keys`.
 
-    A null key matches nothing unless `null_is_key` is set.
+    A null key matches nothing unless `null_is_key` is set. `measures` holds whatever else was
+    aggregated while the table was stored.
     """
 
     frame: DataFrame
@@ -37,6 +39,7 @@ class Dimension:
     n_rows: int
     n_bytes: int
     null_is_key: bool = False
+    measures: Mapping[str, Any] = field(default_factory=dict)
 
     @property
     def is_small(self) -> bool:
@@ -69,12 +72,14 @@ class Dimension:
         return lookup(rows, self.select(), how="left_anti")
 
 
-def dimension(frame: DataFrame, *keys: str, null_is_key: bool = False) -> Dimension:
-    """Compute and measure `frame`, to be looked up by `keys`."""
-    row_bytes = reduce(add, _content_bytes(frame.schema.fields), F.lit(0).cast("bigint"))
-    stored, size = measured_checkpoint(frame, rows=F.count("*"), content=F.sum(row_bytes))
-    fixed_bytes = size["rows"] * WORD_BYTES * (len(frame.columns) + 1)
-    return Dimension(stored, keys, size["rows"], fixed_bytes + (size["content"] or 0), null_is_key)
+def dimension(
+    frame: DataFrame, *keys: str, null_is_key: bool = False, **measures: Column
+) -> Dimension:
+    """Compute `frame`, its size and any further aggregate `measures`, for lookups by `keys`."""
+    row_bytes = " + ".join([f"{WORD_BYTES}L", *map(_bytes_sql, frame.schema.fields)])
+    size = {"n_rows": F.count("*"), "n_bytes": F.expr(f"coalesce(sum({row_bytes}), 0)")}
+    stored, found = measured_checkpoint(frame, **size, **measures)
+    return Dimension(stored, keys, found.pop("n_rows"), found.pop("n_bytes"), null_is_key, found)
 
 
 def lookup(rows: DataFrame, *dimensions: Dimension, how: str = "left") -> DataFrame:
@@ -91,17 +96,16 @@ def lookup(rows: DataFrame, *dimensions: Dimension, how: str = "left") -> DataFr
     return joined
 
 
-def _content_bytes(fields: list[StructField]) -> list[Column]:
-    """What each variable-length field takes beyond its fixed word."""
-    sizes = []
-    for field in fields:
-        if isinstance(field.dataType, StringType):
-            sizes.append(F.octet_length(field.name))
-        elif isinstance(field.dataType, ArrayType):
-            sizes.append(WORD_BYTES * (F.size(field.name) + 2))
-        elif isinstance(field.dataType, MapType):
-            sizes.append(2 * WORD_BYTES * (F.size(field.name) + 2))
-    return [F.coalesce(size, F.lit(0)) for size in sizes]
+def _bytes_sql(column: T.StructField) -> str:
+    """What a value takes in a stored row: one word, plus its content if that varies in length."""
+    kind, value = column.dataType, f"`{column.name}`"
+    if isinstance(kind, T.StringType | T.BinaryType):
+        return f"{WORD_BYTES} + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+        return f"{WORD_BYTES} * (3 + coalesce(array_size({value}), 0))"
+    if isinstance(kind, T.ArrayType | T.MapType | T.StructType):
+        raise TypeError(f"The size of {column.simpleString()} cannot be measured")
+    return str(WORD_BYTES)
 
 
 def _is_hot(rows: DataFrame, keys: tuple[str, ...]) -> Column:
@@ -121,10 +125,12 @@ def _is_hot(rows: DataFrame, keys: tuple[str, ...]) -> Column:
 
 
 def _salted_join(rows: DataFrame, table: Dimension, is_hot: Column, how: str) -> DataFrame:
-    # The salt is the number of the partition that a row comes from. Unlike a hash of the row it
-    # separates exact copies, and unlike a random number it is the same when a task runs again.
-    salts = shuffle_partitions(rows.sparkSession)
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    # The salt hashes a row's ids and the partition that it comes from. The latter separates exact
+    # copies, and unlike a random number both are the same when a task has to run again.
+    salts = max(shuffle_partitions(rows.sparkSession), MIN_SALTS)
+    ids = [name for name in rows.columns if name.endswith("_id")]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *ids), F.lit(salts))
+    salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     copies = table.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return _join(salted, copies, (*table.keys, "_salt"), table.null_is_key, how).drop("_salt")

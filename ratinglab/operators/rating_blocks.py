@@ -31,11 +31,10 @@ from ratinglab.kernels.least_squares import (
     pack_block,
 )
 from ratinglab.operators.lookup import Dimension, dimension, lookup
+from ratinglab.operators.sides import SIDES
 from ratinglab.runtime import run_together, task_slots
 from ratinglab.sources.storage import checkpoint, measured_checkpoint
 
-SIDES = ("user", "movie")
-
 # A block holds about this many numbers: its cells times the summed ranks of the models.
 BLOCK_NUMBERS = 30_000_000
 

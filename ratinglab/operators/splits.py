@@ -20,7 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratinglab.functions.ratings import PAIR, digest_number, pair_digest
+from ratinglab.functions.ratings import PAIR, pair_digest
 from ratinglab.operators.lookup import dimension, lookup
 from ratinglab.operators.ordering import number_rows
 from ratinglab.operators.quantiles import summarise
@@ -28,7 +28,6 @@ from ratinglab.runtime import literal_array, spread
 from ratinglab.sources.storage import scratch_table
 
 HOLDOUT_SHARE = 0.2
-BUCKET_DIGITS = 2
 
 # Up to this many sort keys, the boundary buckets are ranked without a distributed sort.
 MAX_LOCAL_KEYS = 50_000
@@ -102,7 +101,8 @@ def warm_holdout(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = 1
     A drawn row is returned to the training side if no kept row has its user, or none its movie.
     """
     marked = _hold_out(_prepare(ratings, seed), share, seed)
-    return marked.select(*ratings.columns, "stratum", "status")
+    status = F.expr("CASE WHEN held THEN 'held' WHEN drawn THEN 'returned' ELSE 'kept' END")
+    return marked.select(*ratings.columns, "stratum", status.alias("status"))
 
 
 def nested_splits(ratings: DataFrame, until: str = "tune", share: float = HOLDOUT_SHARE) -> Splits:
@@ -117,10 +117,9 @@ def nested_splits(ratings: DataFrame, until: str = "tune", share: float = HOLDOU
     for level, following in zip(levels, [*levels[1:], None], strict=True):
         marked = _hold_out(rest, share, level.seed)
         for_following = ["_copy", _bucket(following.seed)] if following else []
-        stored = scratch_table(marked.select(*ratings.columns, *for_following, "status"))
-        returned[level.held] = stored.where("status = 'returned'").select(*ratings.columns)
-        held = stored.where("status = 'held'")
-        rest = stored.where("status != 'held'").drop("status")
+        stored = scratch_table(marked.select(*ratings.columns, *for_following, "drawn", "held"))
+        returned[level.held] = stored.where("drawn AND NOT held").select(*ratings.columns)
+        held, rest = stored.where("held"), stored.where("NOT held").drop("drawn", "held")
         parts.append(held.select(*ratings.columns, F.lit(level.held).alias("split")))
     parts.append(rest.withColumn("split", F.lit(levels[-1].rest)))
     return Splits(reduce(DataFrame.union, parts), returned)
@@ -141,7 +140,9 @@ class _Boundary(NamedTuple):
 
 
 def _bucket(seed: int) -> Column:
-    return digest_number(pair_digest(seed), BUCKET_DIGITS).cast("int").alias("_bucket")
+    """One of 256 numbers that sort as the digests do. Character codes are cheaper than `conv`."""
+    digest = pair_digest(seed)
+    return (F.ascii(digest) * 128 + F.ascii(F.substring(digest, 2, 1))).alias("_bucket")
 
 
 def _prepare(ratings: DataFrame, seed: int) -> DataFrame:
@@ -201,7 +202,7 @@ def _last_drawn_keys(keys: DataFrame, boundaries: Sequence[_Boundary]) -> list[d
 
 
 def _hold_out(rows: DataFrame, share: float, seed: int) -> DataFrame:
-    """Like `_draw`, with `status` as well."""
+    """Like `_draw`, and add `held`: drawn, with a user and a movie that undrawn rows have too."""
     marked = _draw(rows, share, seed)
     # The users and movies whose rows were all drawn are far fewer than those with a row left.
     either_id = F.expr("stack(2, user_id, NULL, NULL, movie_id)").alias(*PAIR)
@@ -211,16 +212,12 @@ def _hold_out(rows: DataFrame, share: float, seed: int) -> DataFrame:
     users, movies = (
         exhausted.keyed_by(key).select(F.col("all_drawn").alias(f"_lost_{key}")) for key in PAIR
     )
-    status = F.expr(
-        """CASE WHEN NOT drawn THEN 'kept'
-                WHEN _lost_user_id OR _lost_movie_id THEN 'returned'
-                ELSE 'held' END"""
-    )
 
-    def with_status(part: DataFrame) -> DataFrame:
-        return lookup(part, users, movies).select(*marked.columns, status.alias("status"))
+    def with_held(part: DataFrame) -> DataFrame:
+        held = "drawn AND _lost_user_id IS NULL AND _lost_movie_id IS NULL AS held"
+        return lookup(part, users, movies).selectExpr(*marked.columns, held)
 
     if exhausted.is_small:
-        return with_status(marked)
-    kept = marked.where("NOT drawn").select(*marked.columns, F.lit("kept"))
-    return with_status(marked.where("drawn")).union(kept)
+        return with_held(marked)
+    undrawn = marked.where("NOT drawn").selectExpr("*", "false AS held")
+    return with_held(marked.where("drawn")).union(undrawn)

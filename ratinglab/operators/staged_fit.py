@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -122,14 +123,17 @@ class StagedFit:
             if catalogue is None:
                 raise ValueError(f"Effects on {list(features)} need the movie catalogue")
             table = describe_movies(table, catalogue, *features)
-        movies = dimension(table, "movie_id")
-
-        means: dict[int, float | None] = dict.fromkeys(variants)
-        sizes = dict.fromkeys(variants, 0)
-        amounts = ("n + held_n", "total + held_total") if pool_mean else ("n", "total")
-        sums = movies.frame.groupBy("variant").agg(*(F.sum(F.expr(each)) for each in amounts))
-        for number, n, total in sums.collect():
-            means[number], sizes[number] = (total / n if n else None), n
+
+        def overall(amount: str, number: int) -> Column:
+            counted = f"{amount} + held_{amount}" if pool_mean else amount
+            return F.expr(f"coalesce(sum(if(variant = {number}, {counted}, 0)), 0)")
+
+        wanted = product(("n", "total"), variants)
+        measures = {f"{amount} {number}": overall(amount, number) for amount, number in wanted}
+        movies = dimension(table, "movie_id", **measures)
+        sizes = {number: movies.measures[f"n {number}"] for number in variants}
+        totals = {number: movies.measures[f"total {number}"] for number in variants}
+        means = {number: totals[number] / n if n else None for number, n in sizes.items()}
         mean_of = F.map_from_arrays(numbers, literal_array(means.values(), "DOUBLE"))
         level = mean_of[F.col("variant")].alias("level")
         others = [name for name in table.columns if name != "movie_id"]

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratinglab.functions.metrics import residual
 from ratinglab.functions.utc import utc_month_text
-from ratinglab.operators.lookup import dimension, lookup
+from ratinglab.operators.lookup import Dimension, dimension, lookup
 from ratinglab.operators.ordering import totals_before
 from ratinglab.operators.staged_fit import held_rmse, moments_by, training_bias
 from ratinglab.operators.totals import MOVIE_PENALTY, rating_totals
@@ -15,6 +15,9 @@ from ratinglab.runtime import run_together
 
 MONTH_PENALTY = 40.0
 
+# A movie with more ratings than this is summed in time slices instead of in one window.
+MAX_WINDOW_ROWS = 50_000
+
 # About twelve days. Ten-digit times span fewer than 10,000 such slices.
 SLICE_SECONDS = 1 << 20
 
@@ -27,21 +30,27 @@ def predict_from_the_past(ratings: DataFrame, penalty: float = MOVIE_PENALTY) ->
     """
     rows = ratings.where("ts IS NOT NULL")
 
-    def past(*group: str) -> DataFrame:
-        per_second = rating_totals(rows, *group, "ts")
+    def seconds(part: DataFrame, *group: str) -> DataFrame:
+        per_second = rating_totals(part, *group, "ts")
         return totals_before(per_second, group, "ts", ["n", "total"], SLICE_SECONDS)
 
-    overall = past().selectExpr("ts", "try_divide(total_before, n_before) AS mu")
-    own = past("movie_id").drop("n", "total")
-    tables = run_together(
-        rows.sparkSession,
-        lambda: dimension(overall, "ts"),
-        lambda: dimension(own, "movie_id", "ts"),
-    )
-    prediction = F.try_divide(
-        F.col("total_before") + penalty * F.col("mu"), F.col("n_before") + penalty
-    )
-    known = lookup(rows, *tables)
+    def overall_past() -> Dimension:
+        means = seconds(rows).selectExpr("ts", "try_divide(total_before, n_before) AS mu")
+        return dimension(means, "ts")
+
+    def with_own_past() -> DataFrame:
+        sizes = rows.groupBy("movie_id").count()
+        popular = dimension(sizes.where(F.col("count") > MAX_WINDOW_ROWS), "movie_id")
+        by_time = Window.partitionBy("movie_id").orderBy("ts")
+        past = by_time.rangeBetween(Window.unboundedPreceding, -1)
+        totals = {"n_before": F.count("*").over(past), "total_before": F.sum("rating").over(past)}
+        ordinary, crowded = popular.not_matching(rows).withColumns(totals), popular.matching(rows)
+        by_second = dimension(seconds(crowded, "movie_id").drop("n", "total"), "movie_id", "ts")
+        return ordinary.unionByName(lookup(crowded, by_second))
+
+    known = lookup(*run_together(rows.sparkSession, with_own_past, overall_past))
+    shrunk_total = F.coalesce("total_before", F.lit(0)) + penalty * F.col("mu")
+    prediction = F.try_divide(shrunk_total, F.col("n_before") + penalty)
     return known.select(*ratings.columns, "n_before", "mu", prediction.alias("prediction"))
 
 

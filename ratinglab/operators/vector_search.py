@@ -140,8 +140,8 @@ class _Shards:
     def exclusions(self, excluded: DataFrame) -> DataFrame:
         """Each query's excluded items, as one list per shard and so no longer than a shard."""
         placed = lookup(excluded, self.items.select("region", "shard"), how="inner")
-        lists = F.collect_list("item_id").alias("excluded")
-        return placed.distinct().groupBy("query_id", "region", "shard").agg(lists)
+        lists = F.collect_set("item_id").alias("excluded")
+        return placed.groupBy("query_id", "region", "shard").agg(lists)
 
     def search(self, probes: DataFrame, exclusions: DataFrame, search: ShardSearch) -> DataFrame:
         """Search each probe's `region`. A region in demand gets more lanes, not a longer one."""

@@ -13,7 +13,8 @@ from ratinglab.operators.time_effects import MONTH_PENALTY, month_effect, predic
 from ratinglab.operators.totals import MOVIE_PENALTY, rating_totals, with_shrunk_bias
 from ratinglab.plans.common import additive_trial, split_ratings
 from ratinglab.runtime import run_together
-from ratinglab.sources.storage import Outputs, checkpoint
+from ratinglab.sources.outputs import Outputs
+from ratinglab.sources.storage import checkpoint
 from ratinglab.sources.tables import read_table, usable_ratings
 
 

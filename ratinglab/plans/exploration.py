@@ -17,7 +17,7 @@ from ratinglab.operators.exploration import (
 )
 from ratinglab.operators.smoothing import local_trend
 from ratinglab.plans.common import split_ratings
-from ratinglab.sources.storage import Outputs
+from ratinglab.sources.outputs import Outputs
 from ratinglab.sources.tables import read_table, usable_ratings
 
 

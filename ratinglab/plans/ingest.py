@@ -14,9 +14,8 @@ from ratinglab.sources.lines import (
     parse_movie_lines,
     parse_rating_lines,
     parse_triplet_lines,
-    write_lines,
 )
-from ratinglab.sources.storage import Outputs
+from ratinglab.sources.outputs import Outputs
 from ratinglab.sources.tables import read_table
 
 
@@ -70,6 +69,6 @@ def validate_deliveries(
 def _through_files(
     lines: DataFrame, parse: Callable[[DataFrame], ParsedLines], outputs: Outputs
 ) -> DataFrame:
-    parsed = parse(write_lines(lines, outputs.path("files")))
+    parsed = parse(outputs.write_text("files", lines))
     outputs.write("rejected", parsed.rejected)
     return parsed.accepted

@@ -10,7 +10,7 @@ from ratinglab.functions.vectors import is_finite
 from ratinglab.operators.audits import audit_ratings, profile_columns, whole_number_check
 from ratinglab.operators.features import describe_movies
 from ratinglab.sources.lines import DECIMAL, DELIMITER, has_form
-from ratinglab.sources.storage import Outputs
+from ratinglab.sources.outputs import Outputs
 from ratinglab.sources.tables import read_table
 
 

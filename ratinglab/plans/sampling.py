@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratinglab.operators import splits
 from ratinglab.operators.audits import audit_splits
 from ratinglab.plans.common import split_ratings
-from ratinglab.sources.storage import Outputs
+from ratinglab.sources.outputs import Outputs
 from ratinglab.sources.tables import read_table, usable_ratings
 
 
@@ -60,10 +60,10 @@ def trial_sample(
 ) -> DataFrame:
     """Pick a share of the users with their whole histories, to try a job on before the full run.
 
-    Stores their rows as `ratings.parquet`, so that `out_dir` can serve as a `data_dir`. Returns
+    Stores their rows in `sample`, a folder that can serve as another job's `data_dir`. Returns
     every user with their number of rows and whether they were `sampled`.
     """
     outputs = Outputs.of_job(spark, "trial_sample", out_dir)
     ratings, sampled = read_table(spark, data_dir, "ratings"), splits.user_is_sampled(share, seed)
-    outputs.write("ratings.parquet", ratings.where(sampled))
+    outputs.within("sample").write("ratings.parquet", ratings.where(sampled))
     return ratings.groupBy("user_id").agg(F.count("*").alias("n")).withColumn("sampled", sampled)

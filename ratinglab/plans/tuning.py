@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratinglab.operators.experiments import ablate, backtest_by_year, cross_validate
 from ratinglab.operators.penalties import narrow_movie_penalty, tune_effects
 from ratinglab.plans.common import split_ratings
-from ratinglab.sources.storage import Outputs
+from ratinglab.sources.outputs import Outputs
 from ratinglab.sources.tables import read_table, usable_ratings
 
 

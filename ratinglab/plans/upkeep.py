@@ -17,7 +17,8 @@ from ratinglab.operators.versions import (
 from ratinglab.runtime import run_together, spread
 from ratinglab.sources.change_log import MergedTable
 from ratinglab.sources.lines import parse_movie_lines, parse_rating_lines
-from ratinglab.sources.storage import Outputs, checkpoint, scratch_table
+from ratinglab.sources.outputs import Outputs
+from ratinglab.sources.storage import checkpoint, scratch_table
 from ratinglab.sources.tables import SCHEMAS, read_table, usable_ratings
 
 START = "start"
@@ -83,7 +84,7 @@ def refresh_movie_effects(
     `state` holds a count and a sum per movie, which give exactly what a fresh fit would, so earlier
     ratings are never read again. Returns each delivery's movies as they stood just after it.
     """
-    outputs = Outputs.of_job(spark, "refresh_movie_effects", out_dir)
+    outputs = Outputs.of_job(spark, "refresh_movie_effects", out_dir, penalty)
     state = MergedTable(outputs.within("state"), STATE_SCHEMA, most_counted("movie_id"))
     accepted = parse_rating_lines(spread(read_table(spark, data_dir, "rating_lines"))).accepted
     history = rating_totals(usable_ratings(spark, data_dir), "movie_id")

@@ -41,7 +41,7 @@ def spread(rows: DataFrame) -> DataFrame:
     slots = task_slots(rows.sparkSession)
     if 2 * rows.rdd.getNumPartitions() > slots:
         return rows
-    return rows.repartition(slots, *rows.columns)
+    return rows.repartition(slots)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from ratinglab.runtime import literal_table
-from ratinglab.sources.storage import Outputs
+from ratinglab.sources.outputs import Outputs
 
 COMPACT_EVERY = 16
 SERIAL_DIGITS = 10

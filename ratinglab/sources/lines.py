@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglab.functions.ratings import HIGHEST_RATING, LOWEST_RATING
-from ratinglab.sources.storage import WRITE_OPTIONS
 
 # The forms of the fields. Eighteen digits always fit a 64-bit id.
 ID = "[0-9]{1,18}"
@@ -46,12 +45,6 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("raw_line STRING").text(path)
 
 
-def write_lines(lines: DataFrame, folder: str) -> DataFrame:
-    """Write the column `raw_line` as text files in `folder` and return them as read back."""
-    lines.select("raw_line").write.options(**WRITE_OPTIONS).mode("overwrite").text(folder)
-    return read_lines(lines.sparkSession, folder)
-
-
 def has_form(text: Column, form: str) -> Column:
     """Whether all of `text` matches. Unlike `$`, `\\z` does not forgive a final line separator."""
     return text.rlike(rf"\A{form}\z")
@@ -68,8 +61,8 @@ def parse_rating_lines(lines: DataFrame) -> ParsedLines:
     fault = (
         F.when(well_formed, _scale_fault(stars))
         .when(F.array_size(parts) != 4, "field_count")
-        .when(~(has_form(user, ID) & has_form(movie, ID)), "bad_id")
-        .when(~has_form(rating, DECIMAL), "bad_rating")
+        .when(~(has_form(parts[0], ID) & has_form(parts[1], ID)), "bad_id")
+        .when(~has_form(parts[2], DECIMAL), "bad_rating")
         .otherwise("bad_ts")
     )
     fields = {
@@ -100,7 +93,7 @@ def parse_movie_lines(lines: DataFrame) -> ParsedLines:
 def parse_triplet_lines(lines: DataFrame) -> ParsedLines:
     """Parse `user movie rating` (kind `train`) and `user movie` (kind `score`), ids from 1."""
     user, movie = (_field(" ", position).try_cast("bigint") for position in (1, 2))
-    stars = _field(" ", 3).try_cast("double")
+    stars = F.get(F.split("raw_line", " "), 2).try_cast("double")
     well_formed = has_form(F.col("raw_line"), f"{ID} {ID}(?: {DECIMAL})?")
     value_fault = F.when(F.least(user, movie) < 1, "bad_id").otherwise(_scale_fault(stars))
     fields = {
@@ -113,7 +106,8 @@ def parse_triplet_lines(lines: DataFrame) -> ParsedLines:
 
 
 def _field(delimiter: str, position: int) -> Column:
-    return F.split_part("raw_line", F.lit(delimiter), F.lit(position))
+    """A field of a well-formed line. Unlike `split`, this compiles no pattern for each row."""
+    return F.substring_index(F.substring_index("raw_line", delimiter, position), delimiter, -1)
 
 
 def _scale_fault(stars: Column) -> Column:

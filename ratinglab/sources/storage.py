@@ -1,30 +1,22 @@
-"""Where jobs keep their intermediate results and outputs.
+"""Where intermediate results are kept.
 
-Everything goes to storage that all machines share, so a lost executor costs only its running
-tasks. Paths may be on any file system that Spark can reach.
+They go to storage that all machines share, so a lost executor costs only its running tasks. Paths
+may be on any file system that Spark can reach.
 """
 
 from __future__ import annotations
 
-import logging
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from ratinglab.runtime import run_together
-
-logger = logging.getLogger(__name__)
-
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Jobs resume by looking for this marker, so they ask for it even where a cluster turns it off.
-SUCCESS_MARKER = "_SUCCESS"
-WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# Scratch tables are mostly ids, for which delta encoding is smaller and faster than a dictionary.
+_SCRATCH_OPTIONS = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
 
 
 def child(folder: str, *names: str) -> str:
@@ -32,6 +24,12 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
+    """The Hadoop file system of `location`, and its path there."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
 
@@ -67,86 +65,13 @@ def measured_checkpoint(frame: DataFrame, **measures: Column) -> tuple[DataFrame
 
 
 def scratch_table(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute `frame` once into a new Parquet table that lasts until the application ends.
+    """Compute `frame` once into a new Parquet table, which is removed when the application ends.
 
     Suits tables as large as the ratings, where later steps gain from reading single columns.
     """
     spark = frame.sparkSession
     folder = new_folder(spark, "scratch")
-    stored = write_table(frame, folder, partition_by)
-    file_system, path = _locate(spark, folder)
-    file_system.deleteOnExit(path)
-    return stored
-
-
-def write_table(frame: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write `frame` as the Parquet table at `folder` and return it as read back."""
-    writer = frame.write.options(**WRITE_OPTIONS, partitionOverwriteMode="static")
-    writer.parquet(folder, mode="overwrite", partitionBy=list(partition_by))
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
-
-
-def _locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
-
-
-@dataclass(frozen=True)
-class Outputs:
-    """The output folder of one job. Every output is a named table below it."""
-
-    spark: SparkSession
-    folder: str
-
-    @classmethod
-    def of_job(cls, spark: SparkSession, job: str, out_dir: str | None) -> Outputs:
-        """Use `out_dir`, or a new folder in the shared folder if the caller names none."""
-        folder = new_folder(spark, job) if out_dir is None else str(out_dir)
-        logger.info("%s writes to %s", job, folder)
-        return cls(spark, folder)
-
-    def path(self, name: str) -> str:
-        """Where the output `name` lies."""
-        return child(self.folder, name)
-
-    def within(self, name: str) -> Outputs:
-        """A group of outputs in the subfolder `name`."""
-        return Outputs(self.spark, self.path(name))
-
-    def has(self, name: str) -> bool:
-        """Whether this or an earlier run finished writing `name`."""
-        file_system, marker = _locate(self.spark, child(self.folder, name, SUCCESS_MARKER))
-        return file_system.exists(marker)
-
-    def finished(self) -> list[str]:
-        """The names of all outputs for which `has` holds, sorted."""
-        file_system, pattern = _locate(self.spark, child(self.folder, "*", SUCCESS_MARKER))
-        markers = file_system.globStatus(pattern) or []
-        return sorted(marker.getPath().getParent().getName() for marker in markers)
-
-    def read(self, name: str, schema: str | None = None) -> DataFrame:
-        """Read an output; without `schema`, the files supply it."""
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.path(name))
-
-    def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write an output in place of an earlier one and return it as read back."""
-        return write_table(frame, self.path(name), partition_by)
-
-    def write_all(self, **frames: DataFrame) -> list[DataFrame]:
-        """Write independent outputs at the same time and return them as read back."""
-        writes = (partial(self.write, name, frame) for name, frame in frames.items())
-        return run_together(self.spark, *writes)
-
-    def once(
-        self,
-        name: str,
-        build: Callable[[], DataFrame],
-        schema: str | None = None,
-        partition_by: Sequence[str] = (),
-    ) -> DataFrame:
-        """Build and write `name` unless an earlier run did. This is how a stopped job resumes."""
-        if self.has(name):
-            logger.info("%s is finished already", self.path(name))
-            return self.read(name, schema)
-        return self.write(name, build(), partition_by)
+    frame.write.options(**_SCRATCH_OPTIONS).parquet(folder, partitionBy=list(partition_by))
+    file_system, made_here = locate(spark, folder)
+    file_system.deleteOnExit(made_here)
+    return spark.read.schema(frame.schema).parquet(folder)

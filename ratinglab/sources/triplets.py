@@ -12,28 +12,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglab.functions.ratings import PAIR, rating_text
-from ratinglab.sources.lines import write_lines
 
 PAIR_SCHEMA = "user_id BIGINT, movie_id BIGINT"
 TRIPLET_SCHEMA = f"{PAIR_SCHEMA}, rating DOUBLE"
 
 
-def export_triplets(ratings: DataFrame, folder: str, ids: Sequence[str] = PAIR) -> DataFrame:
-    """Write a line `user movie rating` for each row and return the lines as read back."""
-    line = F.concat_ws(" ", *ids, rating_text())
-    return write_lines(ratings.select(line.alias("raw_line")), folder)
+def triplet_lines(ratings: DataFrame, ids: Sequence[str] = PAIR) -> DataFrame:
+    """A `raw_line` of the form `user movie rating` for each row."""
+    return ratings.select(F.concat_ws(" ", *ids, rating_text()).alias("raw_line"))
 
 
-def export_pairs(pairs: DataFrame, folder: str) -> DataFrame:
-    """Write a line `user movie` for each row, hiding any rating, and return the lines."""
-    return write_lines(pairs.select(F.concat_ws(" ", *PAIR).alias("raw_line")), folder)
+def pair_lines(pairs: DataFrame) -> DataFrame:
+    """A `raw_line` of the form `user movie` for each row, which hides any rating."""
+    return pairs.select(F.concat_ws(" ", *PAIR).alias("raw_line"))
 
 
 def import_triplets(spark: SparkSession, folder: str) -> DataFrame:
-    """Read what `export_triplets` wrote."""
+    """Read files of `triplet_lines`."""
     return spark.read.csv(folder, schema=TRIPLET_SCHEMA, sep=" ", mode="FAILFAST")
 
 
 def import_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Read what `export_pairs` wrote."""
+    """Read files of `pair_lines`."""
     return spark.read.csv(folder, schema=PAIR_SCHEMA, sep=" ", mode="FAILFAST")

@@ -7,8 +7,14 @@ from pathlib import Path
 
 import pytest
 
-from ratinglab.operators import co_ratings, factorization, splits, vector_search
-from ratinglab.operators.lookup import BROADCAST_SETTING
+from ratinglab.operators import (
+    co_ratings,
+    factorization,
+    lookup,
+    splits,
+    time_effects,
+    vector_search,
+)
 from ratinglab.plans import common
 from ratinglab.session import build_session
 from tests.samples import awkward_tables, write_tables
@@ -55,10 +61,11 @@ def large_data_paths(spark, monkeypatch):
     monkeypatch.setattr(factorization, "MLLIB_MAX_KEYS", 0)
     monkeypatch.setattr(co_ratings, "BULK_HISTORY", 15)
     monkeypatch.setattr(vector_search, "SHARD_ITEMS", 12)
-    monkeypatch.setattr("ratinglab.operators.lookup.HOT_KEY_SAMPLE", 0.5)
-    spark.conf.set(BROADCAST_SETTING, "0")
+    monkeypatch.setattr(time_effects, "MAX_WINDOW_ROWS", 50)
+    monkeypatch.setattr(lookup, "HOT_KEY_SAMPLE", 0.5)
+    spark.conf.set(lookup.BROADCAST_SETTING, "0")
     yield
-    spark.conf.unset(BROADCAST_SETTING)
+    spark.conf.unset(lookup.BROADCAST_SETTING)
 
 
 @pytest.fixture(params=["small", "large"])

@@ -14,7 +14,7 @@ from ratinglab.operators.penalties import tune_effects
 from ratinglab.operators.staged_fit import MOVIE, STAGES, USER
 from ratinglab.plans import effects
 from ratinglab.runtime import VerificationError, literal_table
-from ratinglab.sources.storage import Outputs
+from ratinglab.sources.outputs import Outputs
 from ratinglab.sources.tables import SCHEMAS
 from tests.comparison import assert_same_rows
 from tests.samples import HARD_IDS, ratings_frame, tasteful_ratings, write_tables

@@ -5,7 +5,7 @@ import pytest
 from ratinglab.cli import main
 from ratinglab.operators.factorization import FactorSettings
 from ratinglab.registry import JOBS
-from ratinglab.sources.storage import Outputs
+from ratinglab.sources.outputs import Outputs
 
 
 def test_every_job_is_listed_with_a_description(capsys):

@@ -19,7 +19,7 @@ from ratinglab.operators.factorization import (
 from ratinglab.operators.rating_blocks import RatingBlocks
 from ratinglab.plans import factors
 from ratinglab.runtime import literal_table
-from ratinglab.sources.storage import Outputs
+from ratinglab.sources.outputs import Outputs
 from ratinglab.sources.tables import SCHEMAS, read_table
 from tests.comparison import assert_same_rows, stated_rows
 from tests.samples import HARD_IDS, random_vector, ratings_frame, tasteful_ratings

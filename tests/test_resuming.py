@@ -7,7 +7,7 @@ import pytest
 from ratinglab.operators.factorization import FactorSettings
 from ratinglab.plans import study, upkeep
 from ratinglab.registry import JOBS
-from ratinglab.sources.storage import Outputs
+from ratinglab.sources.outputs import Outputs
 from tests.comparison import assert_matches_sql, assert_same_rows, stated_rows
 from tests.samples import awkward_tables, write_tables
 

@@ -10,9 +10,10 @@ from ratinglab.plans import ingest
 from ratinglab.runtime import literal_table
 from ratinglab.sources.change_log import ChangeLog, MergedTable
 from ratinglab.sources.lines import parse_movie_lines, parse_rating_lines
-from ratinglab.sources.storage import Outputs, scratch_table, shared_folder
+from ratinglab.sources.outputs import Outputs
+from ratinglab.sources.storage import scratch_table, shared_folder
 from ratinglab.sources.tables import read_table
-from ratinglab.sources.triplets import export_pairs, export_triplets, import_pairs, import_triplets
+from ratinglab.sources.triplets import import_pairs, import_triplets, pair_lines, triplet_lines
 from tests.comparison import assert_same_rows
 from tests.samples import HARD_IDS, ratings_frame
 
@@ -61,12 +62,12 @@ def test_every_line_is_accepted_or_quarantined_unchanged(spark, awkward_dir, tmp
 
 def test_triplets_survive_export_and_import(spark, tmp_path):
     rows = [(each, each, stars) for each in HARD_IDS for stars in (4.0, 0.5, 10 / 3)]
-    triplets, pairs = str(tmp_path / "triplets"), str(tmp_path / "pairs")
-    export_triplets(ratings_frame(spark, [(1, 1, 1.0)]), triplets)
-    export_triplets(ratings_frame(spark, rows), triplets)
-    export_pairs(ratings_frame(spark, rows), pairs)
-    assert_same_rows(import_triplets(spark, triplets), rows, tolerance=0)
-    assert_same_rows(import_pairs(spark, pairs), [row[:2] for row in rows])
+    outputs = Outputs(spark, str(tmp_path))
+    outputs.write_text("triplets", triplet_lines(ratings_frame(spark, [(1, 1, 1.0)])))
+    outputs.write_text("triplets", triplet_lines(ratings_frame(spark, rows)))
+    outputs.write_text("pairs", pair_lines(ratings_frame(spark, rows)))
+    assert_same_rows(import_triplets(spark, outputs.path("triplets")), rows, tolerance=0)
+    assert_same_rows(import_pairs(spark, outputs.path("pairs")), [row[:2] for row in rows])
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
@@ -80,6 +81,17 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_job_takes_only_an_empty_folder_or_its_own(spark, tmp_path):
+    own = str(tmp_path / "own")
+    Outputs.of_job(spark, "study", own, "january").write("numbers", spark.range(1))
+    assert Outputs.of_job(spark, "study", own, "january").finished() == ["numbers"]
+    for job, folder, source in [("study", own, "march"), ("audit", own, "january")]:
+        with pytest.raises(FileExistsError):
+            Outputs.of_job(spark, job, folder, source)
+    with pytest.raises(FileExistsError):
+        Outputs.of_job(spark, "study", str(tmp_path), "january")
+
+
 def test_once_rebuilds_only_what_is_unfinished(spark, tmp_path):
     outputs = Outputs(spark, str(tmp_path))
     half_written = Path(outputs.path("numbers"))

@@ -77,5 +77,5 @@ def test_a_trial_sample_holds_whole_histories(spark, small_dir, tmp_path):
     users = sampling.trial_sample(spark, small_dir, str(tmp_path)).collect()
     sampled = {row.user_id: row.n for row in users if row.sampled}
     assert abs(len(sampled) - len(users) / 10) <= 1.5 * math.sqrt(len(users)) + 1
-    written = read_table(spark, str(tmp_path), "ratings")
+    written = read_table(spark, str(tmp_path / "sample"), "ratings")
     assert dict(written.groupBy("user_id").count().collect()) == sampled
