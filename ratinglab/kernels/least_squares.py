@@ -131,8 +131,8 @@ class _Block:
         vectors = np.full((len(self.ids), model.rank, 1), np.nan)
         for owners, cells, weight in self.training_batches:
             x = inbox.vectors.take(self.partner[cells], axis=0)
-            x *= weight
-            y = self.mean[cells][..., None] * weight
+            x *= weight.astype(x.dtype)
+            y = (self.mean[cells][..., None] * weight).astype(x.dtype)
             ridge = model.ridge(np.square(weight).sum(axis=(1, 2)))
             if cells.shape[1] < model.rank:
                 # With fewer cells than factors, the dual system is the smaller one.
@@ -152,7 +152,8 @@ class _Block:
         usable = self.partner_hot[self.partner] & np.isfinite(vectors[:, 0])[self.owner]
         for slots, cells, weight in self.batches(usable, slot):
             tail = (self.mean[cells], np.ones(cells.shape), self.deviation[cells])
-            z = np.dstack([vectors[self.owner[cells]], *tail]) * weight
+            z = np.concatenate([vectors.take(self.owner[cells], axis=0), np.dstack(tail)], axis=2)
+            z *= weight
             moments[slots] = z.mT @ z
         return moments.reshape(-1, 2, width, width)
 
@@ -242,7 +243,7 @@ class BlockSolver(NamedTuple):
 
     def _open(self, block: _Block, messages: list[dict], model: Model) -> _Inbox:
         hot_ids = block.ids[block.hot]
-        vectors = np.zeros((len(block.partner_ids), model.rank))
+        vectors = np.zeros((len(block.partner_ids), model.rank), self.vector_type)
         moments = np.zeros((len(hot_ids), 2, model.rank + 3, model.rank + 3))
         for message in messages:
             ids = np.frombuffer(message["ids"], np.int64)

@@ -27,7 +27,7 @@ from ratinglab.operators.evaluation import SUPPORT_CUTOFF
 from ratinglab.operators.lookup import Dimension, dimension, lookup
 from ratinglab.operators.ordering import top_per_group
 from ratinglab.runtime import shuffle_partitions, task_slots
-from ratinglab.sources.storage import checkpoint, scratch_table
+from ratinglab.sources.storage import scratch_table
 
 MIN_COMMON = SUPPORT_CUTOFF + 1
 MIN_CORRELATION = 1e-9
@@ -67,7 +67,7 @@ def co_rating_sums(cells: DataFrame, min_common: int = MIN_COMMON) -> DataFrame:
     routed = lookup(cells, users.where(~is_bulk).select("blocks"), how="inner")
     sums = _sum_in_tiles(routed, n_blocks, min_common - len(bulk))
     if bulk:
-        sums = _add_bulk_accounts(checkpoint(sums), cells, bulk)
+        sums = _add_bulk_accounts(sums, cells, bulk)
     return sums.where(F.col("n_common") >= min_common)
 
 
@@ -163,7 +163,9 @@ def _add_bulk_accounts(sums: DataFrame, cells: DataFrame, accounts: Sequence[int
         return f"{name} + {' + '.join(terms)} AS {name}"
 
     columns = [increased("n_common", ""), *(increased(name, name) for name in SUMS)]
-    return lookup(sums, first, second).selectExpr("movie_id", "neighbour_id", *columns)
+    with_slots = lookup(scratch_table(sums), first, second)
+    # Stored, because the optimizer would copy these long sums into every later filter.
+    return scratch_table(with_slots.selectExpr("movie_id", "neighbour_id", *columns))
 
 
 def _both_ways(pairs: DataFrame, *columns: str) -> DataFrame:

@@ -8,6 +8,7 @@ count-weighted penalties (Zhou, Wilkinson, Schreiber and Pan, 2008).
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from functools import partial
@@ -185,21 +186,23 @@ def tune_factors(
 ) -> FactorSearch:
     """Choose among `search` by cross-validation; of equal errors, the earlier setting wins.
 
-    All settings and folds advance in the same stages, so the search has as many shuffles as one
-    fit, and settings that balance to the same model are fitted once.
+    The ratings are laid out once. All folds advance in the same stages, and on data that would
+    leave task slots idle so do all settings. Those that balance to the same model are fitted once.
     """
     if folds < 2:
         raise ValueError("Cross-validation needs two or more folds")
     spark = ratings.sparkSession
     models = list(dict.fromkeys(setting.balanced for setting in search))
-    blocks = RatingBlocks(ratings, models, folds, seed)
-    to_movies = blocks.step("user", blocks.iterate(blocks.from_seed(), iterations - 1))
-    errors = sorted(blocks.held_errors("movie", to_movies).collect())
+    errors = defaultdict(list)
+    for blocks in RatingBlocks(ratings, models, folds, seed).passes():
+        to_movies = blocks.step("user", blocks.iterate(blocks.from_seed(), iterations - 1))
+        for row in sorted(blocks.held_errors("movie", to_movies).collect()):
+            errors[blocks.solver.models[row.model]].append(row)
     verify(bool(errors), "No held-out rating has a user and a movie in the other folds")
 
     fold_rows, means = [], {}
     for setting in search:
-        own = [row for row in errors if models[row.model] == setting.balanced]
+        own = errors[setting.balanced]
         fold_rows += [(*_searched(setting), row.fold, row.n, row.rmse) for row in own]
         means[setting] = math.fsum(row.rmse for row in own) / len(own)
     best = min(means, key=means.get)

@@ -12,7 +12,8 @@ of their vectors. So no block grows with the hottest key.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from copy import copy
 from functools import partial
 
 import numpy as np
@@ -38,6 +39,10 @@ from ratinglab.sources.storage import checkpoint, measured_checkpoint
 # A block holds about this many numbers: its cells times the summed ranks of the models.
 BLOCK_NUMBERS = 30_000_000
 
+# Models share their stages while those take at most this many waves of tasks. Beyond that, starting
+# a stage no longer matters, and sharing would only multiply the shuffle data that is live at once.
+SHARED_PASS_WAVES = 2
+
 # A key is hot if it would fill more than this share of a block.
 HOT_BLOCK_SHARE = 0.125
 ITERATIONS_PER_CHECKPOINT = 5
@@ -47,8 +52,8 @@ START_NOISE = 0.5
 class RatingBlocks:
     """Ratings packed for fitting `models`.
 
-    With `folds`, every model is fitted once per fold, on the other folds. Vectors travel between
-    blocks in single precision unless `exact` is set; the arithmetic is always double.
+    With `folds`, every model is fitted once per fold, on the other folds. Vectors are sent and
+    multiplied in single precision unless `exact` is set.
     """
 
     def __init__(
@@ -70,9 +75,11 @@ class RatingBlocks:
         self.cells, totals = measured_checkpoint(cells, cells=F.count("*"), mean=F.avg("mean"))
         self.typical_rating = totals["mean"] or 0.0
 
-        ranks = [model.rank for model in models]
-        needed = max(math.ceil(totals["cells"] * sum(ranks) / BLOCK_NUMBERS), 1)
-        slots = task_slots(spark)
+        rank, slots = max(model.rank for model in models), task_slots(spark)
+        blocks_per_model = max(totals["cells"], 1) * rank / BLOCK_NUMBERS
+        affordable = int(SHARED_PASS_WAVES * slots / (folds * blocks_per_model))
+        self.models_per_pass = min(max(affordable, 1), len(models))
+        needed = math.ceil(self.models_per_pass * blocks_per_model)
         self.blocks_per_side = _filling_whole_waves(needed, folds, slots)
         vector_type = np.float64 if exact else np.float32
         self.solver = BlockSolver(tuple(models), self.blocks_per_side, vector_type)
@@ -80,11 +87,19 @@ class RatingBlocks:
         # Below the second bound, a key's normal equations would outweigh its partners' vectors.
         hot_cells = max(
             HOT_BLOCK_SHARE * totals["cells"] / self.blocks_per_side,
-            self.blocks_per_side * max(ranks),
+            self.blocks_per_side * rank,
         )
         hot = self._for_both_sides(partial(self._hot_keys, hot_cells))
         self.blocks = self._for_both_sides(partial(self._pack, hot))
 
+    def passes(self) -> Iterator[RatingBlocks]:
+        """The same blocks for each group of models that is best fitted together."""
+        for first in range(0, len(self.solver.models), self.models_per_pass):
+            group = copy(self)
+            models = self.solver.models[first : first + self.models_per_pass]
+            group.solver = self.solver._replace(models=models)
+            yield group
+
     def from_vectors(self, side: str, vectors: DataFrame) -> DataFrame:
         """The messages that `side` sends when it has the given `<side>_id` and `factors`."""
         given = self._per_fold(vectors).select(

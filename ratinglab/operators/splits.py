@@ -1,38 +1,23 @@
-"""Repeatable stratified samples, and holdouts that contain no unseen user or movie.
+"""Stratified holdouts that contain no unseen user or movie.
 
-A draw takes the first share of each rating stratum in the order of a seeded digest of the pair.
-The counts are exact and do not depend on how the input is ordered or partitioned. Nothing is
-sorted in full: a histogram of the digests' first byte tells which bucket holds each stratum's last
-drawn row, and only that bucket is ranked. Undrawn rows are never shuffled.
+Rows are drawn in the order of an MD5 digest of their user and movie, which other tools can repeat.
 """
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
-from collections.abc import Sequence
 from dataclasses import dataclass, field
-from fractions import Fraction
 from functools import reduce
-from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratinglab.functions.ratings import PAIR, pair_digest
 from ratinglab.operators.lookup import dimension, lookup
-from ratinglab.operators.ordering import number_rows
-from ratinglab.operators.quantiles import summarise
-from ratinglab.runtime import literal_array, spread
+from ratinglab.operators.sampling import DEFAULT_SHARE, digest_bucket, draw, prepare_draw
+from ratinglab.runtime import spread
 from ratinglab.sources.storage import scratch_table
 
-HOLDOUT_SHARE = 0.2
-
-# Up to this many sort keys, the boundary buckets are ranked without a distributed sort.
-MAX_LOCAL_KEYS = 50_000
-_SORT_KEY = "STRUCT<digest: STRING, undated: BOOLEAN, ts: BIGINT, rating: DOUBLE, copy: BIGINT>"
-
 
 class Level(NamedTuple):
     """One step of the nested splits: its seed, what it holds out and what it leaves."""
@@ -89,35 +74,30 @@ class Splits:
         return self._part("fit")
 
 
-def stratified_sample(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = 1) -> DataFrame:
-    """Add `stratum`, cut at the rating quartiles, and `drawn`: `share` of each, rounded up."""
-    marked = _draw(_prepare(ratings, seed), share, seed)
-    return marked.select(*ratings.columns, "stratum", "drawn")
-
-
-def warm_holdout(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = 1) -> DataFrame:
+def warm_holdout(ratings: DataFrame, share: float = DEFAULT_SHARE, seed: int = 1) -> DataFrame:
     """Add `stratum` and `status`: `kept` if not drawn, else `held` or `returned`.
 
     A drawn row is returned to the training side if no kept row has its user, or none its movie.
     """
-    marked = _hold_out(_prepare(ratings, seed), share, seed)
+    marked = _hold_out(prepare_draw(spread(ratings), pair_digest(seed)), share, seed)
     status = F.expr("CASE WHEN held THEN 'held' WHEN drawn THEN 'returned' ELSE 'kept' END")
     return marked.select(*ratings.columns, "stratum", status.alias("status"))
 
 
-def nested_splits(ratings: DataFrame, until: str = "tune", share: float = HOLDOUT_SHARE) -> Splits:
+def nested_splits(ratings: DataFrame, until: str = "tune", share: float = DEFAULT_SHARE) -> Splits:
     """Hold out validation, then test from the rest, then tune, stopping after `until`."""
     names = [level.held for level in LEVELS]
     if until not in names:
         raise ValueError(f"until must be one of {names}, not {until!r}")
     levels = LEVELS[: names.index(until) + 1]
 
-    rest = _prepare(ratings, levels[0].seed)
+    rest = prepare_draw(spread(ratings), pair_digest(levels[0].seed))
     parts, returned = [], {}
     for level, following in zip(levels, [*levels[1:], None], strict=True):
         marked = _hold_out(rest, share, level.seed)
-        for_following = ["_copy", _bucket(following.seed)] if following else []
-        stored = scratch_table(marked.select(*ratings.columns, *for_following, "drawn", "held"))
+        # The table that records this level also prepares the following draw.
+        extras = ["_serial", digest_bucket(pair_digest(following.seed))] if following else []
+        stored = scratch_table(marked.select(*ratings.columns, *extras, "drawn", "held"))
         returned[level.held] = stored.where("drawn AND NOT held").select(*ratings.columns)
         held, rest = stored.where("held"), stored.where("NOT held").drop("drawn", "held")
         parts.append(held.select(*ratings.columns, F.lit(level.held).alias("split")))
@@ -125,85 +105,9 @@ def nested_splits(ratings: DataFrame, until: str = "tune", share: float = HOLDOU
     return Splits(reduce(DataFrame.union, parts), returned)
 
 
-def user_is_sampled(share: float, seed: int) -> Column:
-    """True for all rows of about `share` of the users, whatever their ids and activity."""
-    resolution = 1 << 32
-    return F.pmod(F.xxhash64(F.lit(seed), "user_id"), F.lit(resolution)) < int(share * resolution)
-
-
-class _Boundary(NamedTuple):
-    """The bucket in which a stratum's draw ends, its size, and how many of its rows are drawn."""
-
-    bucket: int = -1
-    size: int = 0
-    drawn: int = 0
-
-
-def _bucket(seed: int) -> Column:
-    """One of 256 numbers that sort as the digests do. Character codes are cheaper than `conv`."""
-    digest = pair_digest(seed)
-    return (F.ascii(digest) * 128 + F.ascii(F.substring(digest, 2, 1))).alias("_bucket")
-
-
-def _prepare(ratings: DataFrame, seed: int) -> DataFrame:
-    """Store each row with its bucket, which is costly, and a number that tells copies apart."""
-    copy = F.monotonically_increasing_id().alias("_copy")
-    return scratch_table(spread(ratings).select("*", copy, _bucket(seed)))
-
-
-def _stratum_cuts(rows: DataFrame) -> list[float]:
-    """The distinct quartiles above the least rating. A stratum includes its upper cut."""
-    summary = summarise(rows, "rating")
-    return sorted({summary.q1, summary.median, summary.q3} - {summary.min})
-
-
-def _find_boundary(bucket_sizes: dict[int, int], share: float) -> _Boundary:
-    wanted = math.ceil(sum(bucket_sizes.values()) * Fraction(str(share)))
-    for bucket, size in sorted(bucket_sizes.items()):
-        if wanted <= size:
-            return _Boundary(bucket, size, wanted)
-        wanted -= size
-    return _Boundary()
-
-
-def _draw(rows: DataFrame, share: float, seed: int) -> DataFrame:
-    """Add `stratum` and `drawn`, both as plain expressions of a row."""
-    if not 0 < share < 1:
-        raise ValueError(f"share must lie between 0 and 1, not {share}")
-    cuts = _stratum_cuts(rows)
-    stratum = " + ".join(["0", *(f"int(rating > {cut!r}D)" for cut in cuts)])
-    rows = rows.withColumn("stratum", F.expr(stratum))
-
-    sizes: dict[int, dict[int, int]] = defaultdict(dict)
-    for index, bucket, size in rows.groupBy("stratum", "_bucket").count().collect():
-        sizes[index][bucket] = size
-    boundaries = [_find_boundary(sizes[index], share) for index in range(len(cuts) + 1)]
-
-    last_bucket = F.get(literal_array((each.bucket for each in boundaries), "INT"), "stratum")
-    on_boundary = F.col("_bucket") == last_bucket
-    key = F.struct(pair_digest(seed), F.isnull("ts"), "ts", "rating", "_copy").cast(_SORT_KEY)
-    keys = rows.where(on_boundary).select("stratum", key.alias("key"))
-    last_key = F.get(literal_array(_last_drawn_keys(keys, boundaries), _SORT_KEY), "stratum")
-    drawn = F.when(on_boundary, key <= last_key).otherwise(F.col("_bucket") < last_bucket)
-    return rows.withColumn("drawn", drawn)
-
-
-def _last_drawn_keys(keys: DataFrame, boundaries: Sequence[_Boundary]) -> list[dict | None]:
-    """Per stratum, the sort key of its last drawn row, from the keys in the boundary buckets."""
-    *starts, n_keys = accumulate((each.size for each in boundaries), initial=0)
-    ranks = [starts[index] + each.drawn for index, each in enumerate(boundaries) if each.size]
-    if n_keys <= MAX_LOCAL_KEYS:
-        ordered = sorted(keys.collect())
-        found = dict(ordered[rank - 1] for rank in ranks)
-    else:
-        ranked = number_rows(keys, keys.columns, "rank")
-        found = dict(ranked.where(F.col("rank").isin(ranks)).drop("rank").collect())
-    return [found[index].asDict() if index in found else None for index in range(len(boundaries))]
-
-
-def _hold_out(rows: DataFrame, share: float, seed: int) -> DataFrame:
-    """Like `_draw`, and add `held`: drawn, with a user and a movie that undrawn rows have too."""
-    marked = _draw(rows, share, seed)
+def _hold_out(prepared: DataFrame, share: float, seed: int) -> DataFrame:
+    """Like `draw`, and add `held`: drawn, with a user and a movie that undrawn rows have too."""
+    marked = draw(prepared, pair_digest(seed), share)
     # The users and movies whose rows were all drawn are far fewer than those with a row left.
     either_id = F.expr("stack(2, user_id, NULL, NULL, movie_id)").alias(*PAIR)
     per_side = marked.select(either_id, "drawn")
@@ -219,5 +123,6 @@ def _hold_out(rows: DataFrame, share: float, seed: int) -> DataFrame:
 
     if exhausted.is_small:
         return with_held(marked)
+    # Without a broadcast, only the drawn rows are worth shuffling.
     undrawn = marked.where("NOT drawn").selectExpr("*", "false AS held")
     return with_held(marked.where("drawn")).union(undrawn)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratinglab.operators import splits
+from ratinglab.operators import sampling, splits
 from ratinglab.operators.audits import audit_splits
 from ratinglab.plans.common import split_ratings
 from ratinglab.sources.outputs import Outputs
@@ -13,10 +13,10 @@ from ratinglab.sources.tables import read_table, usable_ratings
 
 
 def stratified_sample(
-    spark: SparkSession, data_dir: str, *, share: float = splits.HOLDOUT_SHARE, seed: int = 1
+    spark: SparkSession, data_dir: str, *, share: float = sampling.DEFAULT_SHARE, seed: int = 1
 ) -> DataFrame:
     """Mark an exact share of the ratings as `drawn`, equally from low and from high ratings."""
-    return splits.stratified_sample(usable_ratings(spark, data_dir), share, seed)
+    return sampling.stratified_sample(usable_ratings(spark, data_dir), share, seed)
 
 
 def warm_holdout(
@@ -24,7 +24,7 @@ def warm_holdout(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    share: float = splits.HOLDOUT_SHARE,
+    share: float = sampling.DEFAULT_SHARE,
     seed: int = 1,
 ) -> DataFrame:
     """Hold out a stratified share of the ratings, but only rows that a model could predict.
@@ -64,6 +64,6 @@ def trial_sample(
     every user with their number of rows and whether they were `sampled`.
     """
     outputs = Outputs.of_job(spark, "trial_sample", out_dir)
-    ratings, sampled = read_table(spark, data_dir, "ratings"), splits.user_is_sampled(share, seed)
+    ratings, sampled = read_table(spark, data_dir, "ratings"), sampling.user_is_sampled(share, seed)
     outputs.within("sample").write("ratings.parquet", ratings.where(sampled))
     return ratings.groupBy("user_id").agg(F.count("*").alias("n")).withColumn("sampled", sampled)

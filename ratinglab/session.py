@@ -12,8 +12,9 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Iterative fits cut their lineage often, so Spark should drop checkpoints nobody holds.
+    # Iterative fits cut their lineage often, so Spark should soon drop what they leave behind.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.cleaner.periodicGC.interval": "5min",
     # Recording the Python call site of every expression makes building a plan ten times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One study runs several hundred distinct stages, more than the default cache holds.

@@ -11,6 +11,7 @@ from ratinglab.operators import (
     co_ratings,
     factorization,
     lookup,
+    sampling,
     splits,
     time_effects,
     vector_search,
@@ -57,7 +58,7 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def large_data_paths(spark, monkeypatch):
     """Lower every size limit, so that small tables take the routes meant for huge ones."""
-    monkeypatch.setattr(splits, "MAX_LOCAL_KEYS", 0)
+    monkeypatch.setattr(sampling, "MAX_LOCAL_KEYS", 0)
     monkeypatch.setattr(factorization, "MLLIB_MAX_KEYS", 0)
     monkeypatch.setattr(co_ratings, "BULK_HISTORY", 15)
     monkeypatch.setattr(vector_search, "SHARD_ITEMS", 12)

@@ -142,7 +142,9 @@ def test_the_same_seed_gives_the_same_model_and_it_reloads(spark, ratings, tmp_p
     assert_same_rows(reloaded.predict(ratings), again.predict(ratings), tolerance=1e-4)
 
 
-def test_the_search_marks_one_winner(ratings):
+@pytest.mark.parametrize("shared_pass_waves", [0, 2])
+def test_the_search_marks_one_winner(ratings, monkeypatch, shared_pass_waves):
+    monkeypatch.setattr("ratinglab.operators.rating_blocks.SHARED_PASS_WAVES", shared_pass_waves)
     one_way = FactorSettings(2, reg_user=0.05, reg_movie=0.2)
     mirrored = replace(one_way, reg_user=0.2, reg_movie=0.05)
     stifled = replace(one_way, reg_user=50.0, reg_movie=50.0)

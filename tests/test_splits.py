@@ -8,11 +8,12 @@ from collections import Counter
 import pytest
 
 from ratinglab.operators.audits import cold_rows
-from ratinglab.operators.splits import Splits, nested_splits, stratified_sample, warm_holdout
+from ratinglab.operators.sampling import stratified_sample
+from ratinglab.operators.splits import Splits, nested_splits, warm_holdout
 from ratinglab.plans import sampling
 from ratinglab.runtime import literal_table
 from ratinglab.sources.tables import read_table, usable_ratings
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, stated_rows
 from tests.samples import ratings_frame, write_tables
 
 
@@ -45,6 +46,19 @@ def test_each_stratum_gives_its_share_of_continuous_ratings(spark):
     assert drawn == {stratum: math.ceil(size * 3 / 10) for stratum, size in sizes.items()}
 
 
+def test_a_sample_is_fair_to_copies_and_ignores_the_layout(spark, awkward_dir, monkeypatch):
+    sample = sampling.stratified_sample(spark, awkward_dir).collect()
+    strata = stated_rows(awkward_dir, "warm_holdout", "SELECT * EXCLUDE (status) FROM result")
+    assert_same_rows([row[:-1] for row in sample], strata)
+    for key in ("user_id", "movie_id"):
+        drawn = Counter(row[key] for row in sample if row.drawn)
+        for value, n in Counter(row[key] for row in sample).items():
+            assert abs(drawn[value] - n / 5) <= 1.5 * math.sqrt(n) + 1
+
+    monkeypatch.setattr("ratinglab.operators.sampling.COPIES_PER_RUN", 100)
+    assert_same_rows(stratified_sample(usable_ratings(spark, awkward_dir).repartition(7)), sample)
+
+
 def test_rows_of_otherwise_unseen_users_go_back(spark):
     marked = warm_holdout(ratings_frame(spark, [(user, 1, 4.0) for user in range(10)]))
     assert Counter(row.status for row in marked.collect()) == {"kept": 8, "returned": 2}
