@@ -29,7 +29,7 @@ from ratinglab.sources.storage import checkpoint
 
 SHARD_ITEMS = 100_000
 LANE_QUERIES = 50_000
-MAX_REGIONS = 4096
+MAX_REGIONS = 1024
 TRAINING_ITEMS_PER_REGION = 256
 NO_FLOOR = float("-inf")
 

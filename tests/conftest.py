@@ -24,6 +24,21 @@ from tests.samples import awkward_tables, write_tables
 SESSION_ZONE = "Pacific/Apia"
 
 
+def pytest_addoption(parser):
+    parser.addoption(
+        "--tables",
+        action="append",
+        metavar="NAME",
+        help="check the jobs on this folder of TEST_DATA_DIR instead of on the built-in tables",
+    )
+
+
+def pytest_generate_tests(metafunc):
+    names = metafunc.config.getoption("--tables", default=None)
+    if names and "data_dir" in metafunc.fixturenames:
+        metafunc.parametrize("data_dir", names, indirect=True, scope="session")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -55,6 +70,13 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def data_dir(request, awkward_dir) -> str:
+    """The tables on which whole jobs are checked: the awkward ones, or those of `--tables`."""
+    name = getattr(request, "param", None)
+    return awkward_dir if name is None else str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture
 def large_data_paths(spark, monkeypatch):
     """Lower every size limit, so that small tables take the routes meant for huge ones."""

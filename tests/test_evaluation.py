@@ -63,15 +63,15 @@ def test_a_trend_without_data_is_blank(spark):
     assert_same_rows(trend, [(point, None, None) for point in range(1, 81)])
 
 
-def test_error_trend_runs_through_the_error_table(spark, awkward_dir):
-    points = stated_rows(awkward_dir, "error_by_title_count", "SELECT n, mean_error FROM result")
-    assert_same_rows(diagnostics.error_trend(spark, awkward_dir), exact_trend(points))
+def test_error_trend_runs_through_the_error_table(spark, data_dir):
+    points = stated_rows(data_dir, "error_by_title_count", "SELECT n, mean_error FROM result")
+    assert_same_rows(diagnostics.error_trend(spark, data_dir), exact_trend(points))
 
 
-def test_age_trend_runs_through_the_supported_ages(spark, awkward_dir):
+def test_age_trend_runs_through_the_supported_ages(spark, data_dir):
     query = "SELECT age, mean_rating FROM result WHERE n > 20 AND age IS NOT NULL"
-    points = stated_rows(awkward_dir, "age_profile", query)
-    assert_same_rows(exploration.age_trend(spark, awkward_dir, min_ratings=20), exact_trend(points))
+    points = stated_rows(data_dir, "age_profile", query)
+    assert_same_rows(exploration.age_trend(spark, data_dir, min_ratings=20), exact_trend(points))
 
 
 def test_genre_losses_are_labelled(spark):
@@ -81,9 +81,7 @@ def test_genre_losses_are_labelled(spark):
     assert labels == ["genre groups lost: 82%", "spread of means lost: n/a"]
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
-def test_gain_intervals_agree_with_resampling_users(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_gain_intervals_agree_with_resampling_users(spark, data_dir):
     terms = ["mu", "movie_bias", "user_bias", "genre_bias", "age_bias"]
     squares = ", ".join(f"sum((rating - {' - '.join(terms[:n])}) ^ 2)" for n in range(1, 6))
     query = f"SELECT count(*), {squares} FROM additive_scores WHERE NOT trains GROUP BY user_id"
@@ -101,28 +99,28 @@ def test_gain_intervals_agree_with_resampling_users(spark, request, tables):
     assert all(row.high - row.low == pytest.approx(2 * 1.96 * row.std_error) for row in rows)
 
 
-def test_audience_estimates_are_close(spark, small_dir):
+def test_audience_estimates_are_close(spark, data_dir):
     query = """
         SELECT coalesce(genre_key, ''), period, count(*), count(DISTINCT user_id),
                count(DISTINCT movie_id)
         FROM (SELECT *, unnest(['all', year(make_timestamp(ts * 1000000))::TEXT]) AS period
               FROM ratings WHERE rating BETWEEN 0.5 AND 5)
         LEFT JOIN result USING (movie_id) WHERE period IS NOT NULL GROUP BY ALL"""
-    exact = sorted(stated_rows(small_dir, "movie_features", query))
-    estimated = sorted(exploration.approx_audience(spark, small_dir).collect())
+    exact = sorted(stated_rows(data_dir, "movie_features", query))
+    estimated = sorted(exploration.approx_audience(spark, data_dir).collect())
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
     for estimate, truth in zip(estimated, exact, strict=True):
         assert estimate[3:] == pytest.approx(truth[3:], rel=0.05, abs=2)
 
 
-def test_error_quantiles_are_close(spark, awkward_dir):
+def test_error_quantiles_are_close(spark, data_dir):
     query = """
         SELECT coalesce(array_to_string(string_split(genres, '|')[1:2], '-'), ''), error
         FROM result LEFT JOIN movies USING (movie_id) WHERE error IS NOT NULL ORDER BY error"""
     errors = defaultdict(list)
-    for key, error in stated_rows(awkward_dir, "stored_model_errors", query):
+    for key, error in stated_rows(data_dir, "stored_model_errors", query):
         errors[key].append(error)
-    rows = diagnostics.approx_error_quantiles(spark, awkward_dir).collect()
+    rows = diagnostics.approx_error_quantiles(spark, data_dir).collect()
     assert {row.genre_key: row.n for row in rows} == {key: len(own) for key, own in errors.items()}
     for key, n, *estimates in rows:
         for level, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):

@@ -161,19 +161,19 @@ def test_settings_must_be_positive():
         FactorSettings(reg_user=0)
 
 
-def test_new_users_get_the_least_cost_vector(spark, awkward_dir, tmp_path):
-    stored = stated_rows(awkward_dir, "usable_vectors")
+def test_new_users_get_the_least_cost_vector(spark, data_dir, tmp_path):
+    stored = stated_rows(data_dir, "usable_vectors")
     known = {key for side, key, _ in stored if side == "user"}
     movies = {key: vector for side, key, vector in stored if side == "movie"}
-    usable = stated_rows(awkward_dir, "usable_ratings")
+    usable = stated_rows(data_dir, "usable_ratings")
     rows = [row[:3] for row in usable if row[0] not in known and row[1] in movies]
     users, expected = solve_side(rows, 0, movies, 0.1, rank=20), []
     for user, vector in users.items():
         squares = squared_errors(rows, {user: vector}, movies)
         expected.append((user, len(squares), vector.tolist(), np.sqrt(np.mean(squares))))
-    assert_same_rows(factors.mf_fold_in_users(spark, awkward_dir, str(tmp_path)), expected)
+    assert_same_rows(factors.mf_fold_in_users(spark, data_dir, str(tmp_path)), expected)
 
-    before = dict(read_table(spark, awkward_dir, "user_factors").collect())
+    before = dict(read_table(spark, data_dir, "user_factors").collect())
     after = before | {user: vector.tolist() for user, vector in users.items()}
     upserted = spark.read.parquet(str(tmp_path / "user_factors"))
     assert_same_rows(upserted, after.items(), tolerance=1e-6)

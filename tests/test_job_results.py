@@ -1,4 +1,4 @@
-"""Every job whose result SQL can state gives exactly that result on awkward tables."""
+"""Every job whose result SQL can state gives exactly that result."""
 
 import pytest
 
@@ -21,9 +21,9 @@ JOIN_HEAVY_JOBS = [
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_result_is_as_stated(spark, awkward_dir, name, capsys):
-    result = JOBS[name](spark, awkward_dir)
-    assert_matches_sql(result, awkward_dir, name)
+def test_result_is_as_stated(spark, data_dir, name, capsys):
+    result = JOBS[name](spark, data_dir)
+    assert_matches_sql(result, data_dir, name)
 
     result.explain()
     plan = capsys.readouterr().out
@@ -32,5 +32,5 @@ def test_result_is_as_stated(spark, awkward_dir, name, capsys):
 
 
 @pytest.mark.parametrize("name", JOIN_HEAVY_JOBS)
-def test_result_is_the_same_when_nothing_is_small(spark, awkward_dir, large_data_paths, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, name)
+def test_result_is_the_same_when_nothing_is_small(spark, data_dir, large_data_paths, name):
+    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, name)
