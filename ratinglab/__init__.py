@@ -1,3 +1,35 @@
-"""Rating prediction and analysis on Apache Spark."""
+"""Rating prediction and analysis on Apache Spark.
+
+The names here are the usual path from ratings to a scored model. Whole jobs are in `plans` and
+`streaming`, and everything that they are built from is in `operators`.
+"""
+
+from ratinglab.operators.additive import AdditiveModel, fit_effects
+from ratinglab.operators.evaluation import accuracy
+from ratinglab.operators.factorization import FactorModel, FactorSettings, fit_factors, tune_factors
+from ratinglab.operators.hybrid import HybridModel, fit_hybrid
+from ratinglab.operators.penalties import tune_effects
+from ratinglab.operators.splits import Splits, nested_splits
+from ratinglab.operators.staged_fit import Stage
+from ratinglab.session import build_session
+from ratinglab.sources.outputs import Outputs
 
 __version__ = "0.1.0"
+
+__all__ = [
+    "AdditiveModel",
+    "FactorModel",
+    "FactorSettings",
+    "HybridModel",
+    "Outputs",
+    "Splits",
+    "Stage",
+    "accuracy",
+    "build_session",
+    "fit_effects",
+    "fit_factors",
+    "fit_hybrid",
+    "nested_splits",
+    "tune_effects",
+    "tune_factors",
+]

@@ -49,6 +49,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument(
         "--set", action="append", default=[], metavar="NAME=VALUE", help="an option of the job"
     )
+    run.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     return parser
 
 
@@ -79,7 +82,8 @@ def _like(default: Any, value: Any) -> Any:
 def _run(command: argparse.Namespace, options: dict[str, Any]) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("ratinglab").setLevel(logging.INFO)
-    spark, job = build_session(command.master), JOBS[command.job]
+    settings = dict(setting.partition("=")[::2] for setting in command.conf)
+    spark, job = build_session(command.master, settings), JOBS[command.job]
     if "out_dir" in inspect.signature(job).parameters:
         options = {**options, "out_dir": command.out}
     elif command.out is not None:

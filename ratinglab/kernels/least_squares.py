@@ -17,19 +17,23 @@ from ratinglab.kernels.arrays import runs, to_lists, to_matrix
 
 BATCH_CELLS = 16_384
 
-# A block is one row of arrays: per owner, per partner, per rated cell and per vector to send.
+# A block is one row of these arrays.
 BLOCK_ARRAYS = {
+    # Per owner, by ascending id.
     "ids": np.int64,
     "hot": np.bool_,
+    # Per partner, by ascending id, with the task that owns it.
     "partner_ids": np.int64,
     "partner_task": np.int32,
     "partner_hot": np.bool_,
+    # Per cell: its places in the arrays above, and the ratings that it stands for.
     "owner": np.int32,
     "partner": np.int32,
     "held": np.bool_,
     "n": np.float64,
     "mean": np.float64,
     "deviation": np.float64,
+    # Per vector that has to be sent: to which task, and whose.
     "route_task": np.int32,
     "route_owner": np.int32,
 }

@@ -130,11 +130,10 @@ def fit_effects(
     fit = StagedFit.start(ratings, F.lit(False), catalogue, feature_keys(stages))
     effects = {}
     for stage in stages:
-        bias = training_bias(stage.penalty).alias("bias")
-        effect = fit.residuals(stage.key).select("variant", "n", bias)
-        effects[stage] = effect.select("n", "bias")
+        residuals, bias = fit.residuals(stage.key), training_bias(stage.penalty)
+        effects[stage] = residuals.select("n", bias.alias("bias"))
         if stage is not stages[-1]:
-            fit = fit.plus(effect)
+            fit = fit.plus(residuals, bias)
     return AdditiveModel(fit.means[0], fit.sizes[0], effects)
 
 

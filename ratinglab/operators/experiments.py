@@ -31,7 +31,7 @@ def cross_validate(
     held = F.col("fold") == F.col("variant")
     start = StagedFit.start(rows, held, catalogue, feature_keys(stages), range(1, folds + 1))
     scores = reduce(StagedFit.plus_stage, stages, start).scores()
-    return scores.where("n > 0").select(F.col("variant").alias("fold"), "n", "n_cold", "rmse")
+    return scores.where("n > 0").selectExpr("variant AS fold", "n", "n_cold", "rmse").sort("fold")
 
 
 def backtest_by_year(
@@ -47,7 +47,7 @@ def backtest_by_year(
     start = StagedFit.start(rows, held, catalogue, feature_keys(stages), years[1:])
     baseline = start.scores().select("variant", F.col("rmse").alias("baseline_rmse"))
     scores = reduce(StagedFit.plus_stage, stages, start).scores()
-    return scores.join(baseline, "variant").withColumnRenamed("variant", "year")
+    return scores.join(baseline, "variant").withColumnRenamed("variant", "year").sort("year")
 
 
 def ablate(

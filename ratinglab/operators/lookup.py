@@ -20,6 +20,7 @@ from ratinglab.sources.storage import measured_checkpoint
 
 BROADCAST_SETTING = "spark.ratinglab.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+MAX_HASHED_BYTES = 64 * 1024 * 1024
 HOT_KEY_SAMPLE = 0.01
 MAX_HOT_KEYS = 4096
 MIN_SALTS = 64
@@ -55,6 +56,11 @@ class Dimension:
         growth = len(frame.columns) - len(self.frame.columns)
         return replace(self, frame=frame, n_bytes=self.n_bytes + growth * WORD_BYTES * self.n_rows)
 
+    def with_column(self, name: str, number: Column) -> Dimension:
+        """The same entries with one more numeric column."""
+        kept = (column for column in self.frame.columns if column not in self.keys)
+        return self.select(*kept, number.alias(name))
+
     def keyed_by(self, *keys: str) -> Dimension:
         """The same entries, looked up by other columns."""
         return replace(self, keys=keys)
@@ -92,7 +98,7 @@ def lookup(rows: DataFrame, *dimensions: Dimension, how: str = "left") -> DataFr
         if table.is_small:
             joined = _join(joined, F.broadcast(table.frame), table.keys, table.null_is_key, how)
         else:
-            joined = _salted_join(joined, table, _is_hot(rows, table.keys), how)
+            joined = _salted_join(joined, table, _is_hot(rows, table), how)
     return joined
 
 
@@ -108,9 +114,12 @@ def _bytes_sql(column: T.StructField) -> str:
     return str(WORD_BYTES)
 
 
-def _is_hot(rows: DataFrame, keys: tuple[str, ...]) -> Column:
+def _is_hot(rows: DataFrame, table: Dimension) -> Column:
     """Whether a key is among the most frequent. The sample steers only where rows go."""
-    fingerprint = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    # Both sides must hash a key alike, even if one of them holds it in a narrower type.
+    types = dict(table.frame.dtypes)
+    keys = ", ".join(f"try_cast(`{key}` AS {types[key]})" for key in table.keys)
+    fingerprint = f"xxhash64({keys})"
     most_frequent = (
         rows.selectExpr(f"{fingerprint} AS fingerprint")
         .sample(HOT_KEY_SAMPLE, seed=0)
@@ -127,12 +136,16 @@ def _is_hot(rows: DataFrame, keys: tuple[str, ...]) -> Column:
 def _salted_join(rows: DataFrame, table: Dimension, is_hot: Column, how: str) -> DataFrame:
     # The salt hashes a row's ids and the partition that it comes from. The latter separates exact
     # copies, and unlike a random number both are the same when a task has to run again.
-    salts = max(shuffle_partitions(rows.sparkSession), MIN_SALTS)
+    partitions = shuffle_partitions(rows.sparkSession)
+    salts = max(partitions, MIN_SALTS)
     ids = [name for name in rows.columns if name.endswith("_id")]
     salt = F.pmod(F.hash(F.spark_partition_id(), *ids), F.lit(salts))
     salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     copies = table.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    if table.n_bytes / partitions <= MAX_HASHED_BYTES:
+        # Each task's share of the table fits in memory, so the rows need no sorting.
+        copies = copies.hint("shuffle_hash")
     return _join(salted, copies, (*table.keys, "_salt"), table.null_is_key, how).drop("_salt")
 
 

@@ -34,7 +34,8 @@ LEVELS = (Level(1, "validation", "dev"), Level(2, "test", "train"), Level(3, "tu
 class Splits:
     """Ratings labelled in a column `split`. Train is fit plus tune, and dev is train plus test.
 
-    `returned` has, for each holdout that was drawn here, the rows that it sent back.
+    A part beyond the last holdout taken is empty. `returned` has, for each holdout that was drawn
+    here, the rows that it sent back.
     """
 
     rows: DataFrame

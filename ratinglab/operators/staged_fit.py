@@ -54,6 +54,8 @@ _MOMENTS = {
 
 def feature_keys(stages: Sequence[Stage]) -> list[str]:
     """The keys of `stages` that come from the catalogue."""
+    if not stages or len({stage.key for stage in stages}) < len(stages):
+        raise ValueError("A model needs one or more stages, each with a key of its own")
     return [stage.key for stage in stages if stage.key not in (MOVIE.key, USER.key)]
 
 
@@ -74,12 +76,12 @@ def training_bias(penalty: Column | float) -> Column:
     return F.coalesce(F.try_divide("total", F.col("n") + penalty), F.lit(0.0))
 
 
-def held_squares_after(shift: Column) -> Column:
+def held_squares_after(shift: Column | float) -> Column:
     """The held-out sum of squares once `shift` is taken off every value."""
     return F.col("held_squares") - shift * (2 * F.col("held_total") - shift * F.col("held_n"))
 
 
-def held_rmse(shift: Column) -> Column:
+def held_rmse(shift: Column | float = 0.0) -> Column:
     """Aggregates moments to the held-out root mean squared error; null without held-out rows."""
     squares = F.greatest(F.sum(held_squares_after(shift)), F.lit(0.0))
     return F.sqrt(F.try_divide(squares, F.sum("held_n")))
@@ -89,9 +91,9 @@ def held_rmse(shift: Column) -> Column:
 class StagedFit:
     """The state of a fit after some stages.
 
-    `movies` has, per variant and movie, the moments of rating minus user bias, and `level`: the
-    mean plus the biases that belong to the movie. `means` has each variant's mean, and
-    `sizes` the number of rows behind it.
+    `movies` has, per variant and movie, the moments of the residuals, and `level`: the mean plus
+    the biases that belong to the movie. `means` has each variant's mean, and `sizes` the number of
+    rows behind it.
     """
 
     ratings: DataFrame
@@ -135,41 +137,33 @@ class StagedFit:
         totals = {number: movies.measures[f"total {number}"] for number in variants}
         means = {number: totals[number] / n if n else None for number, n in sizes.items()}
         mean_of = F.map_from_arrays(numbers, literal_array(means.values(), "DOUBLE"))
-        level = mean_of[F.col("variant")].alias("level")
-        others = [name for name in table.columns if name != "movie_id"]
-        return cls(ratings, held, movies.select(*others, level), means, sizes)
+        fit = cls(ratings, held, movies.with_column("level", F.lit(0.0)), means, sizes)
+        return fit._raised(fit.movies.frame, mean_of[F.col("variant")])
 
     def residuals(self, key: str) -> Dimension:
         """The moments of what the model leaves so far, per variant and value of `key`."""
+        if key == MOVIE.key:
+            return self.movies
         if key == USER.key:
             rows = lookup(self.ratings, self.movies.select("variant", "level"), how="inner")
             return dimension(moments_by(rows, ["variant", key], "rating - level", self.held), key)
+        sums = (F.expr(f"sum({name}) AS {name}") for name in _MOMENTS)
+        per_key = self.movies.frame.groupBy("variant", key).agg(*sums)
+        return dimension(per_key, key, null_is_key=True)
 
-        level = F.col("level")
-        per_movie = self.movies.frame.withColumns(
-            {
-                "held_squares": held_squares_after(level),
-                "held_total": F.expr("held_total - held_n * level"),
-                "total": F.expr("total - n * level"),
-            }
-        )
+    def plus(self, residuals: Dimension, bias: Column) -> StagedFit:
+        """Add the effect that `bias` computes from the moments that `residuals` returned."""
+        (key,) = residuals.keys
         if key == MOVIE.key:
-            return replace(self.movies, frame=per_movie).select("variant", *_MOMENTS)
-        sums = (F.sum(name).alias(name) for name in _MOMENTS)
-        return dimension(per_movie.groupBy("variant", key).agg(*sums), key, null_is_key=True)
-
-    def plus(self, effect: Dimension) -> StagedFit:
-        """Add an effect, which has `variant`, `n` and `bias` for every key of `residuals`."""
-        if effect.keys == (USER.key,):
-            return self._plus_user_effect(effect)
-        biases = effect.select("variant", "bias").keyed_by(*effect.keys, "variant")
-        raised = lookup(self.movies.frame, biases).withColumn("level", F.expr("level + bias"))
-        return replace(self, movies=replace(self.movies, frame=raised.drop("bias")))
+            return self._raised(self.movies.frame, bias)
+        if key == USER.key:
+            return self._plus_user_effect(residuals, bias)
+        effect = residuals.select("variant", bias.alias("bias")).keyed_by(key, "variant")
+        return self._raised(lookup(self.movies.frame, effect), F.col("bias"))
 
     def plus_stage(self, stage: Stage) -> StagedFit:
         """Fit `stage` on the training rows and add it."""
-        bias = training_bias(stage.penalty).alias("bias")
-        return self.plus(self.residuals(stage.key).select("variant", "n", bias))
+        return self.plus(self.residuals(stage.key), training_bias(stage.penalty))
 
     def beside(self, other: StagedFit, renumber_by: int) -> StagedFit:
         """Continue with both this fit's variants and those of a branch of it, renumbered."""
@@ -190,14 +184,29 @@ class StagedFit:
             F.sum("n").alias("n_train"),
             F.sum("held_n").alias("n"),
             F.expr("sum(if(n = 0, held_n, held_cold))").alias("n_cold"),
-            held_rmse(F.col("level")).alias("rmse"),
+            held_rmse().alias("rmse"),
         )
 
-    def _plus_user_effect(self, effect: Dimension) -> StagedFit:
-        users = effect.select("variant", "bias", (F.col("n") == 0).alias("is_new"))
+    def _raised(self, movies: DataFrame, bias: Column) -> StagedFit:
+        return replace(self, movies=replace(self.movies, frame=_move_into_level(movies, bias)))
+
+    def _plus_user_effect(self, residuals: Dimension, bias: Column) -> StagedFit:
+        users = residuals.select("variant", bias.alias("bias"), F.expr("n = 0 AS is_new"))
         rows = lookup(self.ratings, users, how="inner")
         cold = "count_if(held AND is_new)"
         fresh = moments_by(rows, _PER_MOVIE, "rating - bias", self.held, held_cold=cold)
-        kept = self.movies.frame.drop(*_MOMENTS, "held_cold")
-        movies = dimension(fresh.join(kept, _PER_MOVIE), "movie_id")
-        return replace(self, movies=movies)
+        # The fresh moments come straight from the ratings, so the level has yet to come off them.
+        earlier = self.movies.frame.drop(*_MOMENTS, "held_cold").withColumnRenamed("level", "bias")
+        movies = fresh.join(earlier, _PER_MOVIE).withColumn("level", F.lit(0.0))
+        return replace(self, movies=dimension(_move_into_level(movies, F.col("bias")), "movie_id"))
+
+
+def _move_into_level(movies: DataFrame, bias: Column) -> DataFrame:
+    """Raise each movie's level by `bias` and take as much off the residuals behind its moments."""
+    moved = {
+        "level": F.expr("level + bias"),
+        "total": F.expr("total - n * bias"),
+        "held_total": F.expr("held_total - held_n * bias"),
+        "held_squares": held_squares_after(F.col("bias")),
+    }
+    return movies.withColumn("bias", bias).withColumns(moved).drop("bias")

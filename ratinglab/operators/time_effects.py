@@ -70,7 +70,7 @@ def month_effect(train: DataFrame, test: DataFrame, penalty: float = MONTH_PENAL
             F.sum("n").alias("n_train"),
             F.sum("held_n").alias("n_test"),
             F.sum(bias).alias("bias"),
-            held_rmse(F.lit(0.0)).alias("rmse_before"),
+            held_rmse().alias("rmse_before"),
             held_rmse(bias).alias("rmse_after"),
         )
     )

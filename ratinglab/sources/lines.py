@@ -40,9 +40,9 @@ class ParsedLines:
         return self.lines.where(self.fault.isNotNull()).withColumn("fault", self.fault)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read UTF-8 text files as one column, `raw_line`."""
-    return spark.read.schema("raw_line STRING").text(path)
+def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """Read UTF-8 text files as one column, `raw_line`. By default, any usual line end counts."""
+    return spark.read.schema("raw_line STRING").text(path, lineSep=line_end)
 
 
 def has_form(text: Column, form: str) -> Column:

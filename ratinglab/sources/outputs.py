@@ -46,7 +46,7 @@ class Outputs:
         if not file_system.exists(claim):
             home = claim.getParent()
             if file_system.exists(home) and len(file_system.listStatus(home)):
-                raise FileExistsError(f"{folder} is not empty, nor from this run of {job}")
+                raise FileExistsError(f"{folder} holds files, but not of {job} with these inputs")
             file_system.create(claim).close()
         logger.info("%s writes to %s", job, folder)
         return cls(spark, folder)
@@ -85,7 +85,7 @@ class Outputs:
     def write_text(self, name: str, lines: DataFrame) -> DataFrame:
         """Like `write`, for the column `raw_line` as headerless UTF-8 text files."""
         _writer(lines.select("raw_line")).text(self.path(name))
-        return read_lines(self.spark, self.path(name))
+        return read_lines(self.spark, self.path(name), line_end="\n")
 
     def write_all(self, **frames: DataFrame) -> list[DataFrame]:
         """Write independent outputs at the same time and return them as read back."""

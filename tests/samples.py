@@ -34,7 +34,7 @@ ODD_MOVIES = [
     ("twin (1999)", "|A"),
     (" Twin (1999) ", "a| A"),
     ("Café (2022)", "A|A|A"),
-    ("Café (2022)", "A|B|C|D|E|F|G|H"),
+    ("Cafe\u0301 (2022)", "A|B|C|D|E|F|G|H"),
     ("Wide (１９９０)", "A|B|C|D|E|X"),
     ("Span (1990-1994) (19901)", "|"),
 ]
@@ -49,7 +49,8 @@ ODD_RATING_LINES = [
     "1:::2::4::5",
     " 1::2::4::5",
     "1::2::4::5 ",
-    "1::2::4::5 ",
+    "1::2::4::5\u2028",
+    "1::2::4::5\r",
     "-1::2::4::5",
     "１::2::4::5",
     "1::2::4.::5",
@@ -76,7 +77,7 @@ ODD_MOVIE_LINES = [
     "104::Short",
     "105",
     "106:::Colon::A",
-    "107::Line break (1980)::A",
+    "107::Line\u2028break (1980)::A",
     "900::First (1990)::A",
     "900::Second (1991)::B",
 ]

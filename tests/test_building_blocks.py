@@ -37,6 +37,12 @@ def test_lookup_treats_null_keys_as_asked(spark, both_paths):
     assert_same_rows(plain.not_matching(rows), [[None]] * 40 + [[2]])
 
 
+def test_hot_keys_match_across_integer_types(spark, large_data_paths):
+    rows = spark.range(100).selectExpr("int(id % 2) AS key")
+    table = dimension(spark.range(2).selectExpr("id AS key"), "key")
+    assert table.matching(rows).count() == 100
+
+
 def test_long_text_counts_against_a_broadcast(spark):
     spark.conf.set(BROADCAST_SETTING, "100000")
     try:

@@ -1,5 +1,8 @@
 """The command line."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from ratinglab.cli import main
@@ -14,6 +17,11 @@ def test_every_job_is_listed_with_a_description(capsys):
     assert [name for name, _ in lines] == list(JOBS)
 
 
+def test_the_documentation_lists_every_job():
+    text = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", text, re.MULTILINE) == list(JOBS)
+
+
 def test_describe_shows_the_options(capsys):
     main(["describe", "movie_effect"])
     assert "--set penalty=" in capsys.readouterr().out

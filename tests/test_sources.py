@@ -29,7 +29,7 @@ def test_a_rating_line_gets_its_first_fault(spark):
         "x::2::y::z": "bad_id",
         "1::2::y::z": "bad_rating",
         "1::2::9::z": "bad_ts",
-        "1::2::4::5 ": "bad_ts",
+        "1::2::4::5\u2028": "bad_ts",
         "1::2::9::5": "off_scale",
     }
     parsed = parse_rating_lines(lines_frame(spark, [*faults, "01::2::4.50::5"]))
