@@ -12,7 +12,7 @@ from ratinglab.functions.ratings import PAIR, pair_fold
 from ratinglab.functions.utc import utc_year
 from ratinglab.operators.penalties import labelled_holdout
 from ratinglab.operators.staged_fit import MOVIE, STAGES, USER, Stage, StagedFit, feature_keys
-from ratinglab.runtime import literal_array, spread
+from ratinglab.runtime import literal_array
 from ratinglab.sources.storage import scratch_table
 
 FOLD_SEED = 4
@@ -27,7 +27,7 @@ def cross_validate(
 ) -> DataFrame:
     """Score each `fold` with the model fitted on the others: `n`, `n_cold` and `rmse`."""
     fold = pair_fold(folds, seed).alias("fold")
-    rows = scratch_table(spread(ratings.select(*PAIR, "rating")).select("*", fold))
+    rows = scratch_table(ratings.select(*PAIR, "rating", fold))
     held = F.col("fold") == F.col("variant")
     start = StagedFit.start(rows, held, catalogue, feature_keys(stages), range(1, folds + 1))
     scores = reduce(StagedFit.plus_stage, stages, start).scores()

@@ -56,10 +56,10 @@ def digest_bucket(digest: Column) -> Column:
     return (F.ascii(digest) * 128 + F.ascii(F.substring(digest, 2, 1))).alias("_bucket")
 
 
-def prepare_draw(ratings: DataFrame, digest: Column) -> DataFrame:
+def prepare_draw(ratings: DataFrame, digest: Column, *extras: Column) -> DataFrame:
     """Store each row with its `_bucket`, which is costly, and a `_serial` that breaks all ties."""
     serial = F.monotonically_increasing_id().alias("_serial")
-    return scratch_table(ratings.select("*", serial, digest_bucket(digest)))
+    return scratch_table(ratings.select("*", serial, digest_bucket(digest), *extras))
 
 
 def draw(prepared: DataFrame, digest: Column, share: float) -> DataFrame:

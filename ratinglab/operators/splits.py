@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from ratinglab.functions.ratings import PAIR, pair_digest
 from ratinglab.operators.lookup import dimension, lookup
 from ratinglab.operators.sampling import DEFAULT_SHARE, digest_bucket, draw, prepare_draw
-from ratinglab.runtime import spread
 from ratinglab.sources.storage import scratch_table
 
 
@@ -80,7 +79,7 @@ def warm_holdout(ratings: DataFrame, share: float = DEFAULT_SHARE, seed: int = 1
 
     A drawn row is returned to the training side if no kept row has its user, or none its movie.
     """
-    marked = _hold_out(prepare_draw(spread(ratings), pair_digest(seed)), share, seed)
+    marked = _hold_out(prepare_draw(ratings, pair_digest(seed)), share, seed)
     status = F.expr("CASE WHEN held THEN 'held' WHEN drawn THEN 'returned' ELSE 'kept' END")
     return marked.select(*ratings.columns, "stratum", status.alias("status"))
 
@@ -92,17 +91,21 @@ def nested_splits(ratings: DataFrame, until: str = "tune", share: float = DEFAUL
         raise ValueError(f"until must be one of {names}, not {until!r}")
     levels = LEVELS[: names.index(until) + 1]
 
-    rest = prepare_draw(spread(ratings), pair_digest(levels[0].seed))
+    def remainder(table: DataFrame) -> DataFrame:
+        return table.where("NOT held").drop("drawn", "held")
+
+    # Starting from a table like the later ones lets all levels share their compiled code.
+    stored = prepare_draw(ratings, pair_digest(levels[0].seed), F.lit(False).alias("held"))
     parts, returned = [], {}
     for level, following in zip(levels, [*levels[1:], None], strict=True):
-        marked = _hold_out(rest, share, level.seed)
+        marked = _hold_out(remainder(stored), share, level.seed)
         # The table that records this level also prepares the following draw.
         extras = ["_serial", digest_bucket(pair_digest(following.seed))] if following else []
         stored = scratch_table(marked.select(*ratings.columns, *extras, "drawn", "held"))
         returned[level.held] = stored.where("drawn AND NOT held").select(*ratings.columns)
-        held, rest = stored.where("held"), stored.where("NOT held").drop("drawn", "held")
-        parts.append(held.select(*ratings.columns, F.lit(level.held).alias("split")))
-    parts.append(rest.withColumn("split", F.lit(levels[-1].rest)))
+        held = stored.where("held").select(*ratings.columns)
+        parts.append(held.withColumn("split", F.lit(level.held)))
+    parts.append(remainder(stored).withColumn("split", F.lit(levels[-1].rest)))
     return Splits(reduce(DataFrame.union, parts), returned)
 
 

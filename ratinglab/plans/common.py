@@ -34,7 +34,7 @@ class Trial:
 
 def split_ratings(spark: SparkSession, data_dir: str, until: str = "test") -> Splits:
     """The usable stored ratings, split as far as a job needs."""
-    return nested_splits(usable_ratings(spark, data_dir), until)
+    return nested_splits(usable_ratings(spark, data_dir, spread=True), until)
 
 
 def additive_trial(spark: SparkSession, data_dir: str) -> Trial:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglab.operators.audits import judge_rating_lines
-from ratinglab.runtime import spread
 from ratinglab.sources.lines import (
     ParsedLines,
     parse_movie_lines,
@@ -56,7 +55,7 @@ def validate_deliveries(
     """
     outputs = Outputs.of_job(spark, "validate_deliveries", out_dir)
     lines = judge_rating_lines(
-        parse_rating_lines(spread(read_table(spark, data_dir, "rating_lines"))),
+        parse_rating_lines(read_table(spark, data_dir, "rating_lines", spread=True)),
         parse_movie_lines(read_table(spark, data_dir, "movie_lines")).accepted,
     )
     counts = lines.groupBy("delivery", "verdict").agg(

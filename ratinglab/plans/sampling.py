@@ -32,7 +32,7 @@ def warm_holdout(
     Stores the `holdout`, and the `training` side, which includes the rows sent back.
     """
     outputs = Outputs.of_job(spark, "warm_holdout", out_dir)
-    rows = splits.warm_holdout(usable_ratings(spark, data_dir), share, seed)
+    rows = splits.warm_holdout(usable_ratings(spark, data_dir, spread=True), share, seed)
     holdout, training = outputs.write_all(
         holdout=rows.where("status = 'held'"), training=rows.where("status != 'held'")
     )

@@ -40,7 +40,7 @@ def coarse_to_fine_tuning(
 def bias_cross_validation(spark: SparkSession, data_dir: str, *, folds: int = 5) -> DataFrame:
     """Cross-validate the additive model, to see how much its error depends on the holdout."""
     movies = read_table(spark, data_dir, "movies")
-    return cross_validate(usable_ratings(spark, data_dir), movies, folds=folds)
+    return cross_validate(usable_ratings(spark, data_dir, spread=True), movies, folds=folds)
 
 
 def effect_ablation(spark: SparkSession, data_dir: str) -> DataFrame:

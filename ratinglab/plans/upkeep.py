@@ -14,7 +14,7 @@ from ratinglab.operators.versions import (
     merge_rating_versions,
     most_counted,
 )
-from ratinglab.runtime import run_together, spread
+from ratinglab.runtime import run_together
 from ratinglab.sources.change_log import MergedTable
 from ratinglab.sources.lines import parse_movie_lines, parse_rating_lines
 from ratinglab.sources.outputs import Outputs
@@ -86,7 +86,7 @@ def refresh_movie_effects(
     """
     outputs = Outputs.of_job(spark, "refresh_movie_effects", out_dir, penalty)
     state = MergedTable(outputs.within("state"), STATE_SCHEMA, most_counted("movie_id"))
-    accepted = parse_rating_lines(spread(read_table(spark, data_dir, "rating_lines"))).accepted
+    accepted = parse_rating_lines(read_table(spark, data_dir, "rating_lines", spread=True)).accepted
     history = rating_totals(usable_ratings(spark, data_dir), "movie_id")
     delivered, _ = run_together(
         spark,

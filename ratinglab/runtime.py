@@ -33,17 +33,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every task slot a share of a small scan before costly per-row work.
-
-    A scan that already has enough partitions, as any large table does, is not shuffled.
-    """
-    slots = task_slots(rows.sparkSession)
-    if 2 * rows.rdd.getNumPartitions() > slots:
-        return rows
-    return rows.repartition(slots)
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

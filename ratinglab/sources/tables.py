@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratinglab.functions.ratings import on_scale
+from ratinglab.runtime import task_slots
 from ratinglab.sources.storage import child
 
 SCHEMAS = {
@@ -24,11 +25,18 @@ def table_path(data_dir: str, name: str) -> str:
     return child(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read a table with its declared schema.
 
+    `spread` prepares for costly work per row, by giving every task slot a share of a table that has
+    too few partitions. A large table has enough and is not shuffled.
+    """
+    rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    if spread and 2 * rows.rdd.getNumPartitions() <= task_slots(spark):
+        return rows.repartition(task_slots(spark), "_metadata.row_index")
+    return rows
 
-def usable_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def usable_ratings(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """The stored ratings that lie on the star scale, repeats included."""
-    return read_table(spark, data_dir, "ratings").where(on_scale())
+    return read_table(spark, data_dir, "ratings", spread).where(on_scale())
