@@ -65,6 +65,11 @@ class Dimension:
         """The same entries, looked up by other columns."""
         return replace(self, keys=keys)
 
+    def renamed(self, **names: str) -> Dimension:
+        """The same entries with new names for some columns, which may be keys."""
+        keys = tuple(names.get(key, key) for key in self.keys)
+        return replace(self, frame=self.frame.withColumnsRenamed(names), keys=keys)
+
     def where(self, condition: Column | str) -> Dimension:
         """Some of the entries. The measured size stays, as an upper bound."""
         return replace(self, frame=self.frame.where(condition))
