@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -19,6 +20,20 @@ def to_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, values)
 
 
+def to_bytes(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    """Cut `values` into byte strings that hold the given numbers of them."""
+    offsets = (np.concatenate([[0], np.cumsum(lengths)]) * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+
+
+def from_bytes(strings: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The values in all byte strings, one string after another; a null holds none."""
+    present = strings.drop_null().combine_chunks().cast(pa.binary())
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(present)], present), b"")
+    return np.frombuffer(joined[0].as_buffer(), kind)
+
+
 def runs(keys: np.ndarray) -> list[slice]:
     """The stretches of equal values in sorted `keys`."""
     ends = [*(np.flatnonzero(np.diff(keys)) + 1), len(keys)] if len(keys) else []

@@ -1,7 +1,7 @@
 """One block's share of an alternating-least-squares step.
 
-A block owns some users or some movies. It receives messages about their partners on the other
-side, solves a small ridge regression per owner, and writes the messages for the next step.
+A block owns some users or some movies. It receives the vectors of their partners on the other
+side, solves a small ridge regression per owner, and sends the results on for the next step.
 `operators.rating_blocks` explains which block holds what.
 """
 
@@ -12,90 +12,72 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from ratinglab.kernels.arrays import runs, to_lists, to_matrix
+from ratinglab.kernels.arrays import from_bytes, runs, to_bytes, to_lists, to_matrix
 
 BATCH_CELLS = 16_384
 
 # A block is one row of these arrays.
 BLOCK_ARRAYS = {
-    # Per owner, by ascending id.
+    # Per owner, by ascending id: over how many blocks it is spread, and its own flat penalty.
     "ids": np.int64,
-    "hot": np.bool_,
-    # Per partner, by ascending id, with the task that owns it.
+    "spread": np.int32,
+    "prior": np.float64,
+    # Per partner, by ascending id.
     "partner_ids": np.int64,
-    "partner_task": np.int32,
-    "partner_hot": np.bool_,
-    # Per cell: its places in the arrays above, and the ratings that it stands for.
+    # Per cell, by owner: its places in the arrays above, and the ratings that it stands for.
     "owner": np.int32,
     "partner": np.int32,
     "held": np.bool_,
     "n": np.float64,
     "mean": np.float64,
     "deviation": np.float64,
-    # Per vector that has to be sent: to which task, and whose.
+    # Per task that needs vectors from here: how many, and, one task after another, whose.
     "route_task": np.int32,
+    "route_length": np.int64,
     "route_owner": np.int32,
 }
 BLOCK_SCHEMA = ", ".join(["task INT", *(f"{name} BINARY" for name in BLOCK_ARRAYS)])
-MESSAGE_SCHEMA = "task INT, source INT, model INT, is_moment BOOLEAN, ids BINARY, payload BINARY"
+MESSAGE_SCHEMA = "task INT, model INT, ids BINARY, vectors BINARY"
+MOMENT_SCHEMA = "task INT, model INT, id BIGINT, spread INT, moments ARRAY<DOUBLE>"
 FACTOR_SCHEMA = "id BIGINT, n BIGINT, factors ARRAY<DOUBLE>, squares DOUBLE, cost DOUBLE"
 ERROR_SCHEMA = "task BIGINT, model BIGINT, n DOUBLE, squares DOUBLE"
 
-_MESSAGE_TYPES = pa.schema(
-    {
-        **dict.fromkeys(("task", "source", "model"), pa.int32()),
-        "is_moment": pa.bool_(),
-        **dict.fromkeys(("ids", "payload"), pa.binary()),
-    }
+_ADDRESS = {"task": pa.int32(), "model": pa.int32()}
+_MESSAGES = pa.schema(_ADDRESS | {"ids": pa.binary(), "vectors": pa.binary()})
+_MOMENTS = pa.schema(
+    _ADDRESS | {"id": pa.int64(), "spread": pa.int32(), "moments": pa.list_(pa.float64())}
 )
 
 # A moment matrix sums z z' over rows, where z is the partner's vector followed by these entries.
-_RATING, _ONE, _DEVIATION = -3, -2, -1
+_RATING, _ONE = -2, -1
 
 
 class Model(NamedTuple):
-    """The size of the vectors, and the penalty on a vector's squared length: per row, and once."""
+    """The size of the vectors, and the penalty that each row puts on their squared lengths."""
 
     rank: int
     penalty: float
-    flat_penalty: float = 0.0
-
-    def ridge(self, n_rows: np.ndarray) -> np.ndarray:
-        """The whole penalty of vectors with so many rows."""
-        return self.penalty * n_rows + self.flat_penalty
-
-
-class _Inbox(NamedTuple):
-    """The partners' vectors, and each hot owner's moments over training and held-out rows."""
-
-    vectors: np.ndarray
-    moments: np.ndarray
 
 
 def pack_block(rows: pa.Table) -> pa.Table:
-    """Index a block's cells once, so that no step sorts. A row with n = 0 only names an owner."""
-    all_owners, all_hot = rows["owner"].to_numpy(), rows["hot"].to_numpy()
-    ids, first_row = np.unique(all_owners, return_index=True)
-    cells = rows.filter(rows["n"].to_numpy() > 0)
-    cells = cells.sort_by([("owner", "ascending"), ("partner", "ascending")])
+    """Index a block's cells once, so that no step sorts them."""
+    cells = rows.sort_by([(name, "ascending") for name in ("owner", "partner", "mean", "n")])
     arrays = {name: cells[name].to_numpy() for name in cells.column_names}
-
-    owner = np.searchsorted(ids, arrays["owner"])
-    partner_ids, first_cell, partner = np.unique(
-        arrays["partner"], return_index=True, return_inverse=True
-    )
-    plain = ~(arrays["hot"] | arrays["partner_hot"])
-    routes = np.unique(arrays["partner_task"][plain].astype(np.int64) * len(ids) + owner[plain])
+    ids, first_cell, owner = np.unique(arrays["owner"], return_index=True, return_inverse=True)
+    partner_ids, partner = np.unique(arrays["partner"], return_inverse=True)
+    routes = np.unique(arrays["partner_task"].astype(np.int64) * len(ids) + owner)
+    route_task, route_length = np.unique(routes // len(ids), return_counts=True)
     arrays |= {
         "ids": ids,
-        "hot": all_hot[first_row],
+        "spread": arrays["spread"][first_cell],
+        "prior": arrays["prior"][first_cell],
         "partner_ids": partner_ids,
-        "partner_task": arrays["partner_task"][first_cell],
-        "partner_hot": arrays["partner_hot"][first_cell],
         "owner": owner,
         "partner": partner,
-        "route_task": routes // len(ids),
+        "route_task": route_task,
+        "route_length": route_length,
         "route_owner": routes % len(ids),
     }
     packed = {name: [arrays[name].astype(kind).tobytes()] for name, kind in BLOCK_ARRAYS.items()}
@@ -109,14 +91,13 @@ class _Block:
         self.task = packed["task"][0].as_py()
         for name, kind in BLOCK_ARRAYS.items():
             setattr(self, name, np.frombuffer(packed[name][0].as_buffer(), kind))
-        self.solved_here = ~self.hot[self.owner]
-        self.training_batches = list(self.batches(self.solved_here & ~self.held, self.owner))
-
-    def batches(self, chosen: np.ndarray, group: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Stack groups of similar size as (groups, their cells, root weights that are 0 to pad)."""
-        cells = np.flatnonzero(chosen)
-        cells = cells[np.argsort(group[cells], kind="stable")]
-        sizes = np.bincount(group[cells])
+        self.is_split = self.spread > 1
+        self.whole_batches = list(self.batches(~self.is_split))
+
+    def batches(self, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Stack chosen owners of similar size: owners, training cells, root weights (0 pads)."""
+        cells = np.flatnonzero(chosen[self.owner] & ~self.held)
+        sizes = np.bincount(self.owner[cells])
         starts = np.cumsum(sizes) - sizes
         present = np.flatnonzero(sizes)
         size_class = np.ceil(3 * np.log2(sizes[present])).astype(np.int16)
@@ -125,58 +106,49 @@ class _Block:
             alike = present[by_class[run]]
             slots = np.arange(sizes[alike].max())
             step = max(BATCH_CELLS // len(slots), 1)
-            for groups in np.split(alike, range(step, len(alike), step)):
-                filled = slots < sizes[groups, None]
-                stack = cells[starts[groups, None] + slots * filled]
-                yield groups, stack, (np.sqrt(self.n[stack]) * filled)[..., None]
+            for owners in np.split(alike, range(step, len(alike), step)):
+                filled = slots < sizes[owners, None]
+                stack = cells[starts[owners, None] + slots * filled]
+                yield owners, stack, (np.sqrt(self.n[stack]) * filled)[..., None]
+
+    def split_moments(self, partners: np.ndarray) -> np.ndarray:
+        """This block's part of the moments of each owner that it shares with other blocks."""
+        width, place = partners.shape[1] + 2, np.cumsum(self.is_split) - 1
+        moments = np.zeros((self.is_split.sum(), width, width))
+        for owners, cells, weight in self.batches(self.is_split):
+            z = np.dstack([partners[self.partner[cells]], self.mean[cells], np.ones(cells.shape)])
+            z *= weight
+            moments[place[owners]] = z.mT @ z
+        return moments
 
-    def solve(self, inbox: _Inbox, model: Model) -> np.ndarray:
-        """Each owner's best vector; NaN for an owner without training rows."""
+    def solve(self, partners: np.ndarray, moments: np.ndarray, model: Model) -> np.ndarray:
+        """Each owner's best vector, NaN without training rows. Split ones have `moments`."""
         vectors = np.full((len(self.ids), model.rank, 1), np.nan)
-        for owners, cells, weight in self.training_batches:
-            x = inbox.vectors.take(self.partner[cells], axis=0)
+        for owners, cells, weight in self.whole_batches:
+            x = partners.take(self.partner[cells], axis=0)
             x *= weight.astype(x.dtype)
             y = (self.mean[cells][..., None] * weight).astype(x.dtype)
-            ridge = model.ridge(np.square(weight).sum(axis=(1, 2)))
+            ridge = model.penalty * np.square(weight).sum(axis=(1, 2)) + self.prior[owners]
             if cells.shape[1] < model.rank:
                 # With fewer cells than factors, the dual system is the smaller one.
                 vectors[owners] = x.mT @ _solve_ridge(x @ x.mT, ridge, y)
             else:
                 vectors[owners] = _solve_ridge(x.mT @ x, ridge, x.mT @ y)
-        sums = inbox.moments[:, 0]
+        has_rows = moments[:, _ONE, _ONE] > 0
+        owners, sums = np.flatnonzero(self.is_split)[has_rows], moments[has_rows]
+        ridge = model.penalty * sums[:, _ONE, _ONE] + self.prior[owners]
         gram, target = sums[:, :_RATING, :_RATING], sums[:, :_RATING, _RATING, None]
-        vectors[self.hot] = _solve_ridge(gram.copy(), model.ridge(sums[:, _ONE, _ONE]), target)
+        vectors[owners] = _solve_ridge(gram, ridge, target)
         return vectors[..., 0]
 
-    def hot_partner_moments(self, vectors: np.ndarray) -> np.ndarray:
-        """This block's part of each hot partner's moments, for training and for held-out rows."""
-        width = vectors.shape[1] + 3
-        moments = np.zeros((2 * self.partner_hot.sum(), width, width))
-        slot = 2 * (np.cumsum(self.partner_hot) - 1)[self.partner] + self.held
-        usable = self.partner_hot[self.partner] & np.isfinite(vectors[:, 0])[self.owner]
-        for slots, cells, weight in self.batches(usable, slot):
-            tail = (self.mean[cells], np.ones(cells.shape), self.deviation[cells])
-            z = np.concatenate([vectors.take(self.owner[cells], axis=0), np.dstack(tail)], axis=2)
-            z *= weight
-            moments[slots] = z.mT @ z
-        return moments.reshape(-1, 2, width, width)
-
-    def errors(self, inbox: _Inbox, vectors: np.ndarray, held: bool) -> np.ndarray:
+    def errors(self, partners: np.ndarray, vectors: np.ndarray, held: bool) -> np.ndarray:
         """Per owner, over its scorable rows: their count, squared error and partners' lengths."""
-        cells = np.flatnonzero(self.solved_here & (self.held == held))
-        owner, partners = self.owner[cells], inbox.vectors[self.partner[cells]]
+        cells = np.flatnonzero(self.held == held)
+        owner, partners = self.owner[cells], partners[self.partner[cells]]
         miss = self.mean[cells] - np.vecdot(vectors[owner], partners)
         per_cell = (1, miss**2 + self.deviation[cells] ** 2, np.vecdot(partners, partners))
         weighted = (np.where(np.isfinite(miss), self.n[cells] * each, 0) for each in per_cell)
-        totals = np.array([np.bincount(owner, each, len(self.ids)) for each in weighted], float)
-
-        sums = inbox.moments[:, int(held)]
-        v = np.column_stack([vectors[self.hot], -np.ones(len(sums))])
-        squares = np.einsum("hi,hij,hj->h", v, sums[:, :_ONE, :_ONE], v)
-        lengths = np.trace(sums[:, :_RATING, :_RATING], axis1=1, axis2=2)
-        per_hot = [sums[:, _ONE, _ONE], squares + sums[:, _DEVIATION, _DEVIATION], lengths]
-        totals[:, self.hot] = np.where(np.isfinite(squares), per_hot, 0)
-        return totals
+        return np.array([np.bincount(owner, each, len(self.ids)) for each in weighted], float)
 
 
 def _solve_ridge(gram: np.ndarray, ridge: np.ndarray, target: np.ndarray) -> np.ndarray:
@@ -188,7 +160,6 @@ class BlockSolver(NamedTuple):
     """What a task does with a packed block and the rows that Spark grouped with it."""
 
     models: tuple[Model, ...]
-    blocks_per_side: int
     vector_type: type
 
     def send(self, packed: pa.Table, given: pa.Table) -> pa.Table:
@@ -200,22 +171,32 @@ class BlockSolver(NamedTuple):
             _, here, there = np.intersect1d(block.ids, ids, return_indices=True)
             vectors[here] = to_matrix(given["factors"], vectors.shape[1])[there]
             for index, model in enumerate(self.models):
-                messages += self._messages(block, index, vectors[:, : model.rank])
-        return pa.Table.from_pylist(messages, _MESSAGE_TYPES)
+                messages.append(self._messages(block, index, vectors[:, : model.rank]))
+        return pa.Table.from_batches(messages, _MESSAGES)
 
     def relay(self, packed: pa.Table, received: pa.Table) -> pa.Table:
         """Solve the block and write the messages for the other side."""
-        messages = []
-        for block, index, _, vectors in self._solve(packed, received):
-            messages += self._messages(block, index, vectors)
-        return pa.Table.from_pylist(messages, _MESSAGE_TYPES)
+        solved = self._solve(packed, received)
+        messages = [self._messages(block, index, vectors) for block, index, _, vectors in solved]
+        return pa.Table.from_batches(messages, _MESSAGES)
+
+    def moments(self, packed: pa.Table, received: pa.Table) -> pa.Table:
+        """The block's part of the normal equations of each split owner."""
+        parts = []
+        for block, index, _, partners in self._open(packed, received):
+            moments, split = block.split_moments(partners), block.is_split
+            address = np.full((len(moments), 2), [block.task, index], np.int32).T
+            lists = to_lists(moments.ravel(), np.full(len(moments), moments.shape[1] ** 2))
+            columns = [*address, block.ids[split], block.spread[split], lists]
+            parts.append(pa.record_batch(columns, schema=_MOMENTS))
+        return pa.Table.from_batches(parts, _MOMENTS)
 
     def factors(self, packed: pa.Table, received: pa.Table) -> pa.Table:
         """Solve a single model: each owner's vector, with its rows' squared error and cost."""
         (model,) = self.models
         ids, vectors, totals = np.zeros(0, np.int64), np.zeros((0, model.rank)), np.zeros((3, 0))
-        for block, _, inbox, vectors in self._solve(packed, received):
-            ids, totals = block.ids, block.errors(inbox, vectors, held=False)
+        for block, _, partners, vectors in self._solve(packed, received):
+            ids, totals = block.ids, block.errors(partners, vectors, held=False)
         n, squares, partner_lengths = totals
         columns = {
             "id": ids,
@@ -229,55 +210,41 @@ class BlockSolver(NamedTuple):
     def held_errors(self, packed: pa.Table, received: pa.Table) -> pa.Table:
         """Solve the block and total each model's error on the held-out rows."""
         keys, totals = np.zeros((2, len(self.models)), np.int64), np.zeros((2, len(self.models)))
-        for block, index, inbox, vectors in self._solve(packed, received):
+        for block, index, partners, vectors in self._solve(packed, received):
             keys[:, index] = block.task, index
-            totals[:, index] = block.errors(inbox, vectors, held=True)[:2].sum(axis=1)
+            totals[:, index] = block.errors(partners, vectors, held=True)[:2].sum(axis=1)
         return pa.table([*keys, *totals], names=["task", "model", "n", "squares"])
 
-    def _solve(
+    def _open(
         self, packed: pa.Table, received: pa.Table
-    ) -> Iterator[tuple[_Block, int, _Inbox, np.ndarray]]:
+    ) -> Iterator[tuple[_Block, int, pa.Table, np.ndarray]]:
+        """For each model: the block, the model's number, its rows, and the partners' vectors."""
         if packed.num_rows:
             block = _Block(packed)
-            messages = sorted(received.to_pylist(), key=lambda message: message["source"])
             for index, model in enumerate(self.models):
-                own = [message for message in messages if message["model"] == index]
-                inbox = self._open(block, own, model)
-                yield block, index, inbox, block.solve(inbox, model)
-
-    def _open(self, block: _Block, messages: list[dict], model: Model) -> _Inbox:
-        hot_ids = block.ids[block.hot]
-        vectors = np.zeros((len(block.partner_ids), model.rank), self.vector_type)
-        moments = np.zeros((len(hot_ids), 2, model.rank + 3, model.rank + 3))
-        for message in messages:
-            ids = np.frombuffer(message["ids"], np.int64)
-            if message["is_moment"]:
-                sums = np.frombuffer(message["payload"]).reshape(-1, *moments.shape[1:])
-                moments[np.searchsorted(hot_ids, ids)] += sums
-            elif len(block.partner_ids):
-                sent = np.frombuffer(message["payload"], self.vector_type).reshape(-1, model.rank)
-                at = np.searchsorted(block.partner_ids, ids)
-                wanted = block.partner_ids.take(at, mode="clip") == ids
-                vectors[at[wanted]] = sent[wanted]
-        return _Inbox(vectors, moments)
-
-    def _messages(self, block: _Block, model: int, vectors: np.ndarray) -> Iterator[dict]:
-        def message(task: int, is_moment: bool, ids: np.ndarray, payload: np.ndarray) -> dict:
-            fields = (task, block.task, model, is_moment, ids.tobytes(), payload.tobytes())
-            return dict(zip(_MESSAGE_TYPES.names, fields, strict=True))
-
-        hot_owners, sent = np.flatnonzero(block.hot), vectors.astype(self.vector_type)
-        first_task = block.task - block.task % self.blocks_per_side
-        tasks = range(first_task, first_task + self.blocks_per_side)
-        routes = np.split(block.route_owner, np.searchsorted(block.route_task, tasks[1:]))
-        for task, route in zip(tasks, routes, strict=True):
-            owners = np.concatenate([route, hot_owners])
-            if len(owners):
-                yield message(task, False, block.ids[owners], sent.take(owners, axis=0))
-
-        moments = block.hot_partner_moments(vectors)
-        hot_ids, homes = block.partner_ids[block.partner_hot], block.partner_task[block.partner_hot]
-        by_home = np.argsort(homes, kind="stable")
-        for run in runs(homes[by_home]):
-            chosen = by_home[run]
-            yield message(int(homes[chosen[0]]), True, hot_ids[chosen], moments[chosen])
+                own = received.filter(pc.equal(received["model"], index))
+                sent = from_bytes(own["vectors"], self.vector_type).reshape(-1, model.rank)
+                partners = np.zeros((len(block.partner_ids), model.rank), self.vector_type)
+                partners[block.partner_ids.searchsorted(from_bytes(own["ids"], np.int64))] = sent
+                yield block, index, own, partners
+
+    def _solve(
+        self, packed: pa.Table, received: pa.Table
+    ) -> Iterator[tuple[_Block, int, np.ndarray, np.ndarray]]:
+        for block, index, own, partners in self._open(packed, received):
+            width = self.models[index].rank + 2
+            moments = np.zeros((0, width, width))
+            if block.is_split.any():
+                rows = pc.index_in(block.ids[block.is_split], own["id"].combine_chunks())
+                moments = to_matrix(own["moments"].take(rows), width).reshape(-1, width, width)
+            yield block, index, partners, block.solve(partners, moments, self.models[index])
+
+    def _messages(self, block: _Block, model: int, vectors: np.ndarray) -> pa.RecordBatch:
+        sent = vectors.astype(self.vector_type).take(block.route_owner, axis=0)
+        columns = [
+            block.route_task,
+            np.full(len(block.route_task), model, np.int32),
+            to_bytes(block.ids[block.route_owner], block.route_length),
+            to_bytes(sent, block.route_length * vectors.shape[1]),
+        ]
+        return pa.record_batch(columns, schema=_MESSAGES)

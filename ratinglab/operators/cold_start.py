@@ -15,8 +15,8 @@ from ratinglab.runtime import verify
 # Each age that a movie has passed is one trait, so neighbouring ages share most of their effect.
 AGE_STEPS = (2, 5, 10, 15, 20, 30, 40, 50, 60, 70, 80)
 
-# The most traits for which MLlib solves the regression exactly, in one pass.
-MAX_TRAITS = 4096
+# MLlib wants a size for the vocabulary; this is the largest, so no trait is left out.
+EVERY_TRAIT = 2**31 - 1
 
 # The ridge penalty, as a number of made-up movies on which a trait has no effect.
 PRIOR_MOVIES = 15.0
@@ -48,16 +48,16 @@ def movie_examples(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 def fit_cold_start(examples: DataFrame) -> PipelineModel:
-    """Fit a weighted ridge regression of `mean_rating` on the `traits` of rated movies."""
+    """Fit a weighted ridge regression of `mean_rating` on all `traits` of rated movies."""
     size, spread = examples.agg(F.sum("weight"), F.stddev_pop("mean_rating")).first()
     verify(bool(size), "There is no rated movie to learn from")
-    traits = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS)
+    traits = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=EVERY_TRAIT)
     # MLlib averages the loss and divides the penalty by the label's spread; both are undone here.
     regression = LinearRegression(
         labelCol="mean_rating",
         weightCol="weight",
         regParam=PRIOR_MOVIES * spread / size,
         standardization=False,
-        solver="normal",
+        solver="l-bfgs",
     )
     return Pipeline(stages=[traits, regression]).fit(examples)

@@ -13,32 +13,22 @@ from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from functools import partial
 from itertools import product
-from typing import NamedTuple
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratinglab.functions.vectors import DEFAULT_RANK, dot, vector_fault
 from ratinglab.kernels.least_squares import Model
 from ratinglab.operators.lookup import Dimension, dimension, lookup
-from ratinglab.operators.ordering import number_rows
 from ratinglab.operators.rating_blocks import RatingBlocks
 from ratinglab.operators.sides import SIDES, stack_sides
-from ratinglab.runtime import literal_table, run_together, task_slots, verify
+from ratinglab.runtime import literal_table, run_together, verify
 from ratinglab.sources.outputs import Outputs
-from ratinglab.sources.storage import measured_checkpoint
 
 SETTINGS_SCHEMA = "n_factors INT, reg_user DOUBLE, reg_movie DOUBLE, iterations INT, seed INT"
 TUNING_ITERATIONS = 20
 TUNING_SEED = 4
 
-MLLIB_BLOCK_ROWS = 4_000_000
-MLLIB_MAX_KEYS = 2**31
-
-# A key with no more rows than this, or than an average block has, may stay in one task.
-HARMLESS_KEY_ROWS = 100_000
-
 
 @dataclass(frozen=True)
 class FactorSettings:
@@ -114,6 +104,14 @@ class FactorModel:
         }
         return rows.withColumns(scores).drop("_user_vector", "_movie_vector")
 
+    def answer(self, requests: DataFrame) -> DataFrame:
+        """Add `prediction` and `status`: `ok`, or which of the two vectors the model lacks."""
+        status = """CASE WHEN has_user AND has_movie THEN 'ok'
+                         WHEN has_movie THEN 'no_user'
+                         WHEN has_user THEN 'no_movie'
+                         ELSE 'neither' END AS status"""
+        return self.predict(requests).select(*requests.columns, F.expr(status), "prediction")
+
     def save(self, outputs: Outputs) -> None:
         """Store both tables, and then the settings, whose presence marks a whole model."""
         outputs.write_all(user_factors=self.users.frame, movie_factors=self.movies.frame)
@@ -139,6 +137,11 @@ class FactorSearch:
     fold_scores: DataFrame
     scores: DataFrame
 
+    def save(self, outputs: Outputs, winner: str) -> None:
+        """Store both tables, and then the best settings as `winner`, which marks a whole search."""
+        outputs.write_all(fold_scores=self.fold_scores, scores=self.scores)
+        self.best.save(outputs, winner)
+
 
 def usable_vectors(table: DataFrame, rank: int = DEFAULT_RANK) -> DataFrame:
     """The rows whose `factors` are exactly `rank` finite numbers."""
@@ -155,18 +158,13 @@ def unusable_vectors(users: DataFrame, movies: DataFrame, rank: int = DEFAULT_RA
 def fit_factors(ratings: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS) -> FactorModel:
     """Learn a vector for every user and movie of `ratings`. Repeated rows count.
 
-    MLlib's ALS does the work where it can. It keeps all of a key's ratings in one task and numbers
-    keys in 32 bits, so data with a key too hot, or with too many keys, goes to `RatingBlocks`.
+    Up to rounding, the model depends only on the rows and the settings, not on how the input or
+    the work is divided.
     """
-    spark = ratings.sparkSession
-    censuses = run_together(spark, *(partial(_Census.of, ratings, side) for side in SIDES))
-    n_rows = censuses[0].n_rows
-    n_blocks = max(math.ceil(n_rows / MLLIB_BLOCK_ROWS), task_slots(spark))
-    harmless_rows = max(n_rows / n_blocks, HARMLESS_KEY_ROWS)
-    if all(0 < each.n_keys < MLLIB_MAX_KEYS and each.largest <= harmless_rows for each in censuses):
-        users, movies = _fit_with_mllib(ratings, censuses, settings, n_blocks)
-    else:
-        users, movies = _fit_in_blocks(ratings, settings)
+    blocks = RatingBlocks(ratings, [settings.balanced], seed=settings.seed)
+    to_users = blocks.iterate(blocks.from_seed(), settings.iterations - 1)
+    users = blocks.factors("user", to_users)
+    movies = blocks.factors("movie", blocks.step("user", to_users))
 
     def scaled(table: DataFrame, side: str, scale: float) -> DataFrame:
         factors = f"transform(factors, x -> float(x * {scale!r}D)) AS factors"
@@ -229,53 +227,3 @@ def fold_in_users(model: FactorModel, ratings: DataFrame) -> DataFrame:
 
 def _searched(setting: FactorSettings) -> tuple[int, float, float]:
     return setting.n_factors, setting.reg_user, setting.reg_movie
-
-
-class _Census(NamedTuple):
-    """The row count `n` of each user or movie, with the number of keys and rows and the largest."""
-
-    side: str
-    counts: DataFrame
-    n_keys: int
-    n_rows: int
-    largest: int
-
-    @classmethod
-    def of(cls, ratings: DataFrame, side: str) -> _Census:
-        per_key = ratings.groupBy(f"{side}_id").agg(F.count("*").alias("n"))
-        counts, found = measured_checkpoint(
-            per_key, n_keys=F.count("*"), n_rows=F.sum("n"), largest=F.max("n")
-        )
-        return cls(side, counts, **{name: value or 0 for name, value in found.items()})
-
-    def numbered(self) -> Dimension:
-        key = f"{self.side}_id"
-        return dimension(number_rows(self.counts, [key], f"{self.side}_index"), key)
-
-
-def _fit_with_mllib(
-    ratings: DataFrame, censuses: Sequence[_Census], settings: FactorSettings, n_blocks: int
-) -> list[DataFrame]:
-    users, movies = run_together(ratings.sparkSession, *(each.numbered for each in censuses))
-    als = ALS(
-        rank=settings.n_factors,
-        regParam=settings.balanced.penalty,
-        maxIter=settings.iterations,
-        seed=settings.seed,
-        userCol="user_index",
-        itemCol="movie_index",
-        numUserBlocks=n_blocks,
-        numItemBlocks=n_blocks,
-    )
-    fitted = als.fit(lookup(ratings, users.select("user_index"), movies.select("movie_index")))
-    return [
-        fitted.userFactors.toDF("user_index", "factors").join(users.frame, "user_index"),
-        fitted.itemFactors.toDF("movie_index", "factors").join(movies.frame, "movie_index"),
-    ]
-
-
-def _fit_in_blocks(ratings: DataFrame, settings: FactorSettings) -> list[DataFrame]:
-    blocks = RatingBlocks(ratings, [settings.balanced], seed=settings.seed)
-    to_users = blocks.iterate(blocks.from_seed(), settings.iterations - 1)
-    to_movies = blocks.step("user", to_users)
-    return [blocks.factors("user", to_users), blocks.factors("movie", to_movies)]

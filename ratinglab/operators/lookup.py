@@ -7,7 +7,7 @@ tasks, each of which gets its own copy of those keys' entries.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any
 
@@ -98,12 +98,12 @@ def lookup(rows: DataFrame, *dimensions: Dimension, how: str = "left") -> DataFr
 
     `how` is `left`, `inner`, `left_semi` or `left_anti`.
     """
-    joined = rows
+    joined, hot = rows, iter(_hot_keys(rows, [each for each in dimensions if not each.is_small]))
     for table in dimensions:
         if table.is_small:
             joined = _join(joined, F.broadcast(table.frame), table.keys, table.null_is_key, how)
         else:
-            joined = _salted_join(joined, table, _is_hot(rows, table), how)
+            joined = _salted_join(joined, table, next(hot), how)
     return joined
 
 
@@ -119,23 +119,35 @@ def _bytes_sql(column: T.StructField) -> str:
     return str(WORD_BYTES)
 
 
-def _is_hot(rows: DataFrame, table: Dimension) -> Column:
-    """Whether a key is among the most frequent. The sample steers only where rows go."""
-    # Both sides must hash a key alike, even if one of them holds it in a narrower type.
-    types = dict(table.frame.dtypes)
-    keys = ", ".join(f"try_cast(`{key}` AS {types[key]})" for key in table.keys)
-    fingerprint = f"xxhash64({keys})"
+def _hot_keys(rows: DataFrame, tables: Sequence[Dimension]) -> list[Column]:
+    """For each table, whether a key is among the most frequent in one sample of `rows`.
+
+    The sample steers only where rows go.
+    """
+    if not tables:
+        return []
+
+    def fingerprint(table: Dimension) -> str:
+        # Both sides must hash a key alike, even if one of them holds it in a narrower type.
+        types = dict(table.frame.dtypes)
+        keys = ", ".join(f"try_cast(`{key}` AS {types[key]})" for key in table.keys)
+        return f"xxhash64({keys})"
+
+    fingerprints = [fingerprint(table) for table in tables]
     most_frequent = (
-        rows.selectExpr(f"{fingerprint} AS fingerprint")
-        .sample(HOT_KEY_SAMPLE, seed=0)
-        .groupBy("fingerprint")
+        rows.sample(HOT_KEY_SAMPLE, seed=0)
+        .selectExpr(f"posexplode(array({', '.join(fingerprints)})) AS (number, fingerprint)")
+        .groupBy("number", "fingerprint")
         .count()
         .where("count > 1")
         .orderBy(F.desc("count"), "fingerprint")
-        .take(min(4 * shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS))
+        .take(len(tables) * min(4 * shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS))
     )
-    hot = ", ".join(f"{row.fingerprint}L" for row in most_frequent)
-    return F.expr(f"{fingerprint} IN ({hot})") if hot else F.lit(False)
+    tests = []
+    for number, hashed in enumerate(fingerprints):
+        hot = ", ".join(f"{row.fingerprint}L" for row in most_frequent if row.number == number)
+        tests.append(F.expr(f"{hashed} IN ({hot})") if hot else F.lit(False))
+    return tests
 
 
 def _salted_join(rows: DataFrame, table: Dimension, is_hot: Column, how: str) -> DataFrame:

@@ -3,10 +3,13 @@
 Users are hashed into blocks, and so are movies. A step groups each block with the messages
 addressed to it and yields the messages for the other side, so it costs one shuffle.
 
-This covers what MLlib's ALS cannot do: start from given vectors, solve one side only, fit many
-models in one pass, and cope with a hot key. A user or movie that would unbalance its block leaves
-its ratings in its partners' blocks, which each send it their part of its normal equations instead
-of their vectors. So no block grows with the hottest key.
+The same steps start from a seed or from given vectors, solve one side only, or fit many models in
+one pass. A vector depends on its own ratings and not on the block that holds them, so the model is
+the same for any amount of data and any cluster.
+
+A user or movie with more than a fixed share of a block's cells is split over several blocks. Each
+of them works out its part of the normal equations, Spark adds the parts up, and all solve the same
+total. So no block grows with the hottest key or with the number of blocks.
 """
 
 from __future__ import annotations
@@ -27,11 +30,13 @@ from ratinglab.kernels.least_squares import (
     ERROR_SCHEMA,
     FACTOR_SCHEMA,
     MESSAGE_SCHEMA,
+    MOMENT_SCHEMA,
     BlockSolver,
     Model,
     pack_block,
 )
 from ratinglab.operators.lookup import Dimension, dimension, lookup
+from ratinglab.operators.sampling import random_folds
 from ratinglab.operators.sides import SIDES
 from ratinglab.runtime import run_together, task_slots
 from ratinglab.sources.storage import checkpoint, measured_checkpoint
@@ -43,17 +48,20 @@ BLOCK_NUMBERS = 30_000_000
 # a stage no longer matters, and sharing would only multiply the shuffle data that is live at once.
 SHARED_PASS_WAVES = 2
 
-# A key is hot if it would fill more than this share of a block.
+# A key is split if it would fill more than this share of a full block.
 HOT_BLOCK_SHARE = 0.125
 ITERATIONS_PER_CHECKPOINT = 5
 START_NOISE = 0.5
 
+Kernel = Callable[[pa.Table, pa.Table], pa.Table]
+
 
 class RatingBlocks:
     """Ratings packed for fitting `models`.
 
-    With `folds`, every model is fitted once per fold, on the other folds. Vectors are sent and
-    multiplied in single precision unless `exact` is set.
+    With `folds`, every model is fitted once per random fold of the rows, on the other folds.
+    Vectors are sent and multiplied in single precision unless `exact` is set. Ratings may bring a
+    `user_prior` and a `movie_prior`: a penalty that the key's squared length bears once.
     """
 
     def __init__(
@@ -66,11 +74,15 @@ class RatingBlocks:
     ) -> None:
         spark = ratings.sparkSession
         self.folds, self.seed = folds, seed
+        priors = [f"{side}_prior" for side in SIDES]
+        given = [name for name in priors if name in ratings.columns]
+        rows = random_folds(ratings.select(*PAIR, "rating", *given), folds, seed)
         # Repeats of a pair become one weighted cell, so that no number of copies is a hot spot.
-        cells = ratings.groupBy(*PAIR).agg(
+        cells = rows.groupBy(*PAIR, F.col("fold").alias("own_fold")).agg(
             F.count("*").alias("n"),
             F.avg("rating").alias("mean"),
             F.stddev_pop("rating").alias("deviation"),
+            *((F.max(name) if name in given else F.lit(0.0)).alias(name) for name in priors),
         )
         self.cells, totals = measured_checkpoint(cells, cells=F.count("*"), mean=F.avg("mean"))
         self.typical_rating = totals["mean"] or 0.0
@@ -81,16 +93,11 @@ class RatingBlocks:
         self.models_per_pass = min(max(affordable, 1), len(models))
         needed = math.ceil(self.models_per_pass * blocks_per_model)
         self.blocks_per_side = _filling_whole_waves(needed, folds, slots)
-        vector_type = np.float64 if exact else np.float32
-        self.solver = BlockSolver(tuple(models), self.blocks_per_side, vector_type)
+        self.solver = BlockSolver(tuple(models), np.float64 if exact else np.float32)
 
-        # Below the second bound, a key's normal equations would outweigh its partners' vectors.
-        hot_cells = max(
-            HOT_BLOCK_SHARE * totals["cells"] / self.blocks_per_side,
-            self.blocks_per_side * rank,
-        )
-        hot = self._for_both_sides(partial(self._hot_keys, hot_cells))
-        self.blocks = self._for_both_sides(partial(self._pack, hot))
+        part_cells = max(int(HOT_BLOCK_SHARE * BLOCK_NUMBERS / rank), 1)
+        self.split_keys = self._for_both_sides(partial(self._split_keys, part_cells))
+        self.blocks = self._for_both_sides(self._pack)
 
     def passes(self) -> Iterator[RatingBlocks]:
         """The same blocks for each group of models that is best fitted together."""
@@ -102,9 +109,9 @@ class RatingBlocks:
 
     def from_vectors(self, side: str, vectors: DataFrame) -> DataFrame:
         """The messages that `side` sends when it has the given `<side>_id` and `factors`."""
-        given = self._per_fold(vectors).select(
-            self._task(side).alias("task"), F.col(f"{side}_id").alias("id"), "factors"
-        )
+        spread = lookup(vectors.select(f"{side}_id", "factors"), self.split_keys[side])
+        keyed = spread.toDF("id", "factors", "spread").fillna({"spread": 1})
+        given = self._to_all_parts(self._per_fold(keyed)).select("task", "id", "factors")
         return self._apply(side, given, self.solver.send, MESSAGE_SCHEMA)
 
     def from_seed(self) -> DataFrame:
@@ -122,7 +129,7 @@ class RatingBlocks:
 
     def step(self, side: str, messages: DataFrame) -> DataFrame:
         """Solve `side` given the other side's messages, and return its own."""
-        return self._apply(side, messages, self.solver.relay, MESSAGE_SCHEMA)
+        return self._solve(side, messages, self.solver.relay, MESSAGE_SCHEMA)
 
     def iterate(self, movie_messages: DataFrame, iterations: int) -> DataFrame:
         """Solve users and then movies so many times. Returns the movies' messages, stored."""
@@ -134,7 +141,10 @@ class RatingBlocks:
 
     def factors(self, side: str, messages: DataFrame) -> DataFrame:
         """Solve `side`: `<side>_id`, `n`, `factors`, and its rows' error `squares` and `cost`."""
-        solved = self._apply(side, messages, self.solver.factors, FACTOR_SCHEMA)
+        solved = self._solve(side, messages, self.solver.factors, FACTOR_SCHEMA)
+        if self.split_keys[side].n_rows:
+            totals = F.sum("n"), F.first("factors"), F.sum("squares"), F.sum("cost")
+            solved = solved.groupBy("id").agg(*totals).toDF(*solved.columns)
         return solved.withColumnRenamed("id", f"{side}_id")
 
     def held_errors(self, side: str, messages: DataFrame) -> DataFrame:
@@ -142,7 +152,7 @@ class RatingBlocks:
 
         Rows whose user or movie the other folds lack cannot be scored and do not count.
         """
-        errors = self._apply(side, messages, self.solver.held_errors, ERROR_SCHEMA).where("n > 0")
+        errors = self._solve(side, messages, self.solver.held_errors, ERROR_SCHEMA).where("n > 0")
         fold = F.expr(f"int(task DIV {self.blocks_per_side} + 1) AS fold")
         return errors.groupBy("model", fold).agg(
             F.expr("bigint(round(sum(n))) AS n"), F.expr("sqrt(sum(squares) / sum(n)) AS rmse")
@@ -152,28 +162,28 @@ class RatingBlocks:
         built = run_together(self.cells.sparkSession, *(partial(build, side) for side in SIDES))
         return dict(zip(SIDES, built, strict=True))
 
-    def _hot_keys(self, hot_cells: float, side: str) -> Dimension:
+    def _split_keys(self, part_cells: int, side: str) -> Dimension:
         key = f"{side}_id"
-        hot = self.cells.groupBy(key).count().where(F.col("count") > hot_cells)
-        return dimension(hot.select(key, F.lit(True).alias(f"{side}_hot")), key)
+        spread = F.least(F.ceil(F.count("*") / part_cells), F.lit(self.blocks_per_side))
+        keys = self.cells.groupBy(key).agg(spread.cast("int").alias(f"{side}_spread"))
+        return dimension(keys.where(f"{side}_spread > 1"), key)
 
-    def _pack(self, hot: dict[str, Dimension], side: str) -> GroupedData:
+    def _pack(self, side: str) -> GroupedData:
         (other,) = set(SIDES) - {side}
-        flags = dict.fromkeys((f"{each}_hot" for each in SIDES), False)
-        kept = lookup(self.cells, *hot.values()).where(f"{side}_hot IS NULL OR {other}_hot")
-        blanks = dict.fromkeys((f"{other}_id", "n", "mean", "deviation"), 0)
-        rows = kept.unionByName(hot[side].frame, allowMissingColumns=True).fillna(flags | blanks)
-
-        own_fold = F.pmod(F.xxhash64(F.lit(self.seed), *PAIR), F.lit(self.folds))
-        held = own_fold == F.col("fold") if self.folds > 1 else F.lit(False)
-        placed = self._per_fold(rows).select(
-            self._task(side).alias("task"),
+        spreads = dict.fromkeys((f"{each}_spread" for each in SIDES), 1)
+        cells = lookup(self.cells, *self.split_keys.values()).fillna(spreads)
+
+        def task(owner: str, partner: str) -> Column:
+            return self._task(f"{owner}_id", f"pmod(hash(bigint({partner}_id)), {owner}_spread)")
+
+        placed = self._per_fold(cells).select(
+            task(side, other).alias("task"),
             F.col(f"{side}_id").alias("owner"),
-            F.col(f"{side}_hot").alias("hot"),
-            self._task(other).alias("partner_task"),
+            F.col(f"{side}_spread").alias("spread"),
+            F.col(f"{side}_prior").alias("prior"),
+            task(other, side).alias("partner_task"),
             F.col(f"{other}_id").alias("partner"),
-            F.col(f"{other}_hot").alias("partner_hot"),
-            held.alias("held"),
+            F.expr(f"own_fold = fold AND {self.folds} > 1 AS held"),
             "n",
             "mean",
             "deviation",
@@ -184,20 +194,40 @@ class RatingBlocks:
     def _per_fold(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("fold", F.expr(f"explode(sequence(0, {self.folds - 1}))"))
 
-    def _task(self, side: str) -> Column:
+    def _task(self, key: str, part: str) -> Column:
+        """The parts of a split key lie in consecutive blocks."""
         blocks = self.blocks_per_side
-        return F.expr(f"int(fold * {blocks} + pmod(xxhash64(bigint({side}_id)), {blocks}))")
+        home = f"pmod(xxhash64(bigint({key})), {blocks})"
+        return F.expr(f"int(fold * {blocks} + ({home} + {part}) % {blocks})")
+
+    def _to_all_parts(self, rows: DataFrame) -> DataFrame:
+        parts = rows.withColumn("part", F.expr("explode(sequence(0, spread - 1))"))
+        return parts.withColumn("task", self._task("id", "part"))
+
+    def _solve(self, side: str, messages: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
+        if self.split_keys[side].n_rows:
+            messages = checkpoint(messages)
+            messages = messages.unionByName(self._total_moments(side, messages), True)
+        return self._apply(side, messages, kernel, schema)
+
+    def _total_moments(self, side: str, messages: DataFrame) -> DataFrame:
+        """The normal equations of each split key, summed entry by entry, for each of its blocks."""
+        key = ("fold", "model", "id", "spread")
+        totals = (
+            self._apply(side, messages, self.solver.moments, MOMENT_SCHEMA)
+            .withColumn("fold", F.expr(f"task DIV {self.blocks_per_side}"))
+            .select(*key, F.posexplode("moments").alias("entry", "value"))
+            .groupBy(*key, "entry")
+            .agg(F.sum("value").alias("value"))
+            .groupBy(*key)
+            .agg(F.expr("sort_array(collect_list(struct(entry, value))).value AS moments"))
+        )
+        return self._to_all_parts(totals).select("task", "model", "id", "moments")
 
     def _by_task(self, rows: DataFrame) -> GroupedData:
         return rows.repartitionById(self.folds * self.blocks_per_side, "task").groupBy("task")
 
-    def _apply(
-        self,
-        side: str,
-        rows: DataFrame,
-        kernel: Callable[[pa.Table, pa.Table], pa.Table],
-        schema: str,
-    ) -> DataFrame:
+    def _apply(self, side: str, rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
         grouped = self.blocks[side].cogroup(self._by_task(rows))
         return grouped.applyInArrow(lambda block, received: kernel(block, received), schema)
 

@@ -41,8 +41,17 @@ def stratified_sample(ratings: DataFrame, share: float = DEFAULT_SHARE, seed: in
     # A hash skips nulls, so without the flag a missing time could pass for the copy number.
     draw_order = F.xxhash64(F.lit(seed), *ratings.columns, F.isnull("ts"), "_copy")
     digest = F.lpad(F.hex(draw_order), 16, "0")
-    marked = draw(prepare_draw(_number_copies(ratings), digest), digest, share)
-    return marked.select(*ratings.columns, "stratum", "drawn")
+    prepared = prepare_draw(_number_copies(ratings), _bucket=digest)
+    chosen = plan_draw(prepared, digest, "_bucket", share)
+    return prepared.select(*ratings.columns, chosen.stratum, chosen.drawn)
+
+
+def random_folds(rows: DataFrame, folds: int, seed: int) -> DataFrame:
+    """Add `fold`, from 0. Every row draws its own, so even many copies leave the folds even."""
+    if folds == 1:
+        return rows.withColumn("fold", F.lit(0))
+    fold = F.pmod(F.xxhash64(F.lit(seed), *rows.columns, "_copy"), F.lit(folds))
+    return _number_copies(rows).select(*rows.columns, fold.cast("int").alias("fold"))
 
 
 def user_is_sampled(share: float, seed: int) -> Column:
@@ -51,40 +60,53 @@ def user_is_sampled(share: float, seed: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), "user_id"), F.lit(resolution)) < int(share * resolution)
 
 
-def digest_bucket(digest: Column) -> Column:
-    """One of 256 numbers that sort as hex digests do. Character codes are cheaper than `conv`."""
-    return (F.ascii(digest) * 128 + F.ascii(F.substring(digest, 2, 1))).alias("_bucket")
+class Draw(NamedTuple):
+    """A draw as plain expressions of a row, so that applying it shuffles nothing.
+
+    `is_near` holds for the drawn rows and few others, and is much cheaper to tell than `drawn`.
+    """
 
+    stratum: Column
+    drawn: Column
+    is_near: Column
 
-def prepare_draw(ratings: DataFrame, digest: Column, *extras: Column) -> DataFrame:
-    """Store each row with its `_bucket`, which is costly, and a `_serial` that breaks all ties."""
-    serial = F.monotonically_increasing_id().alias("_serial")
-    return scratch_table(ratings.select("*", serial, digest_bucket(digest), *extras))
+
+def prepare_draw(ratings: DataFrame, **digests: Column) -> DataFrame:
+    """Store each row with the bucket of every named digest, and a `_serial` that breaks all ties.
+
+    A bucket is one of 256 numbers that sort as the costly hex digests do.
+    """
+    buckets = {
+        name: F.ascii(digest) * 128 + F.ascii(F.substring(digest, 2, 1))
+        for name, digest in digests.items()
+    }
+    numbered = ratings.withColumn("_serial", F.monotonically_increasing_id())
+    return scratch_table(numbered.withColumns(buckets))
 
 
-def draw(prepared: DataFrame, digest: Column, share: float) -> DataFrame:
-    """Add `stratum` and `drawn`, both as plain expressions of a row, so no row is shuffled.
+def plan_draw(prepared: DataFrame, digest: Column, bucket: str, share: float) -> Draw:
+    """Find where each stratum's first `share` ends, in the order of `digest` with its `bucket`.
 
     Rows with the same digest are taken by ascending time, undated ones last, and then by rating.
     """
     if not 0 < share < 1:
         raise ValueError(f"share must lie between 0 and 1, not {share}")
     cuts = _stratum_cuts(prepared)
-    stratum = " + ".join(["0", *(f"int(rating > {cut!r}D)" for cut in cuts)])
-    rows = prepared.withColumn("stratum", F.expr(stratum))
+    stratum = F.expr(" + ".join(["0", *(f"int(rating > {cut!r}D)" for cut in cuts)]))
+    rows = prepared.withColumn("stratum", stratum)
 
     sizes: dict[int, dict[int, int]] = defaultdict(dict)
-    for index, bucket, size in rows.groupBy("stratum", "_bucket").count().collect():
-        sizes[index][bucket] = size
+    for index, number, size in rows.groupBy("stratum", bucket).count().collect():
+        sizes[index][number] = size
     boundaries = [_find_boundary(sizes[index], share) for index in range(len(cuts) + 1)]
 
-    last_bucket = F.get(literal_array((each.bucket for each in boundaries), "INT"), "stratum")
-    on_boundary = F.col("_bucket") == last_bucket
+    last_bucket = F.get(literal_array((each.bucket for each in boundaries), "INT"), stratum)
+    on_boundary = F.col(bucket) == last_bucket
     key = F.struct(digest, F.isnull("ts"), "ts", "rating", "_serial").cast(_SORT_KEY)
     keys = rows.where(on_boundary).select("stratum", key.alias("key"))
-    last_key = F.get(literal_array(_last_drawn_keys(keys, boundaries), _SORT_KEY), "stratum")
-    drawn = F.when(on_boundary, key <= last_key).otherwise(F.col("_bucket") < last_bucket)
-    return rows.withColumn("drawn", drawn)
+    last_key = F.get(literal_array(_last_drawn_keys(keys, boundaries), _SORT_KEY), stratum)
+    drawn = F.when(on_boundary, key <= last_key).otherwise(F.col(bucket) < last_bucket)
+    return Draw(stratum.alias("stratum"), drawn.alias("drawn"), F.col(bucket) <= last_bucket)
 
 
 class _Boundary(NamedTuple):

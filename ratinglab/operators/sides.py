@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SIDES = ("user", "movie")
 
 
-def stack_sides(users: DataFrame, movies: DataFrame, *columns: str) -> DataFrame:
+def stack_sides(users: DataFrame, movies: DataFrame, *columns: Column | str) -> DataFrame:
     """A per-user and a per-movie table as one, keyed by `side` and `id`."""
     user_rows, movie_rows = (
         table.select(F.lit(side).alias("side"), F.col(f"{side}_id").alias("id"), *columns)

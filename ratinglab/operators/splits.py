@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ratinglab.functions.ratings import PAIR, pair_digest
 from ratinglab.operators.lookup import dimension, lookup
-from ratinglab.operators.sampling import DEFAULT_SHARE, digest_bucket, draw, prepare_draw
+from ratinglab.operators.sampling import DEFAULT_SHARE, Draw, plan_draw, prepare_draw
 from ratinglab.sources.storage import scratch_table
 
 
@@ -79,54 +79,51 @@ def warm_holdout(ratings: DataFrame, share: float = DEFAULT_SHARE, seed: int = 1
 
     A drawn row is returned to the training side if no kept row has its user, or none its movie.
     """
-    marked = _hold_out(prepare_draw(ratings, pair_digest(seed)), share, seed)
+    rows = prepare_draw(ratings, _bucket=pair_digest(seed))
+    draw = plan_draw(rows, pair_digest(seed), "_bucket", share)
     status = F.expr("CASE WHEN held THEN 'held' WHEN drawn THEN 'returned' ELSE 'kept' END")
-    return marked.select(*ratings.columns, "stratum", status.alias("status"))
+    near = _hold_out(rows.where(draw.is_near), rows, draw)
+    far = rows.where(~draw.is_near).select(*ratings.columns, draw.stratum, F.lit("kept"))
+    return near.select(*ratings.columns, draw.stratum, status.alias("status")).union(far)
 
 
 def nested_splits(ratings: DataFrame, until: str = "tune", share: float = DEFAULT_SHARE) -> Splits:
-    """Hold out validation, then test from the rest, then tune, stopping after `until`."""
+    """Hold out validation, then test from the rest, then tune, stopping after `until`.
+
+    The ratings are written once. A level writes only the rows near its draw, about `share` of
+    them, and the others stay where they are behind a cheap filter.
+    """
     names = [level.held for level in LEVELS]
     if until not in names:
         raise ValueError(f"until must be one of {names}, not {until!r}")
     levels = LEVELS[: names.index(until) + 1]
 
-    def remainder(table: DataFrame) -> DataFrame:
-        return table.where("NOT held").drop("drawn", "held")
-
-    # Starting from a table like the later ones lets all levels share their compiled code.
-    stored = prepare_draw(ratings, pair_digest(levels[0].seed), F.lit(False).alias("held"))
-    parts, returned = [], {}
-    for level, following in zip(levels, [*levels[1:], None], strict=True):
-        marked = _hold_out(remainder(stored), share, level.seed)
-        # The table that records this level also prepares the following draw.
-        extras = ["_serial", digest_bucket(pair_digest(following.seed))] if following else []
-        stored = scratch_table(marked.select(*ratings.columns, *extras, "drawn", "held"))
-        returned[level.held] = stored.where("drawn AND NOT held").select(*ratings.columns)
-        held = stored.where("held").select(*ratings.columns)
+    digests = {f"_bucket_{level.seed}": pair_digest(level.seed) for level in levels}
+    untouched = prepare_draw(ratings, **digests)
+    moved, parts, returned = untouched.limit(0), [], {}
+    for level, (bucket, digest) in zip(levels, digests.items(), strict=True):
+        rows = untouched.union(moved)
+        draw = plan_draw(rows, digest, bucket, share)
+        judged = scratch_table(_hold_out(untouched.where(draw.is_near).union(moved), rows, draw))
+        untouched = untouched.where(~draw.is_near)
+        moved = judged.where("NOT held").select(*rows.columns)
+        returned[level.held] = judged.where("drawn AND NOT held").select(*ratings.columns)
+        held = judged.where("held").select(*ratings.columns)
         parts.append(held.withColumn("split", F.lit(level.held)))
-    parts.append(remainder(stored).withColumn("split", F.lit(levels[-1].rest)))
+    parts.append(untouched.union(moved).select(*ratings.columns, F.lit(levels[-1].rest)))
     return Splits(reduce(DataFrame.union, parts), returned)
 
 
-def _hold_out(prepared: DataFrame, share: float, seed: int) -> DataFrame:
-    """Like `draw`, and add `held`: drawn, with a user and a movie that undrawn rows have too."""
-    marked = draw(prepared, pair_digest(seed), share)
+def _hold_out(candidates: DataFrame, rows: DataFrame, draw: Draw) -> DataFrame:
+    """Add `drawn`, and `held`: drawn, with a user and a movie that undrawn `rows` have too."""
     # The users and movies whose rows were all drawn are far fewer than those with a row left.
     either_id = F.expr("stack(2, user_id, NULL, NULL, movie_id)").alias(*PAIR)
-    per_side = marked.select(either_id, "drawn")
+    per_side = rows.select(*PAIR, draw.drawn).select(either_id, "drawn")
     all_drawn = per_side.groupBy(*PAIR).agg(F.bool_and("drawn").alias("all_drawn"))
     exhausted = dimension(all_drawn.where("all_drawn"))
     users, movies = (
         exhausted.keyed_by(key).select(F.col("all_drawn").alias(f"_lost_{key}")) for key in PAIR
     )
-
-    def with_held(part: DataFrame) -> DataFrame:
-        held = "drawn AND _lost_user_id IS NULL AND _lost_movie_id IS NULL AS held"
-        return lookup(part, users, movies).selectExpr(*marked.columns, held)
-
-    if exhausted.is_small:
-        return with_held(marked)
-    # Without a broadcast, only the drawn rows are worth shuffling.
-    undrawn = marked.where("NOT drawn").selectExpr("*", "false AS held")
-    return with_held(marked.where("drawn")).union(undrawn)
+    held = F.expr("drawn AND _lost_user_id IS NULL AND _lost_movie_id IS NULL")
+    marked = lookup(candidates.select("*", draw.drawn), users, movies)
+    return marked.select(*rows.columns, "drawn", held.alias("held"))

@@ -1,4 +1,4 @@
-"""The factor solvers, against alternating least squares written out row by row."""
+"""The factor solver, against alternating least squares written out row by row."""
 
 import random
 from collections import defaultdict
@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratinglab.kernels.least_squares import Model
+from ratinglab.operators import rating_blocks
 from ratinglab.operators.factor_updates import continue_training
 from ratinglab.operators.factorization import (
     FactorModel,
@@ -17,10 +18,11 @@ from ratinglab.operators.factorization import (
     tune_factors,
 )
 from ratinglab.operators.rating_blocks import RatingBlocks
+from ratinglab.operators.sampling import random_folds
 from ratinglab.plans import factors
 from ratinglab.runtime import literal_table
 from ratinglab.sources.outputs import Outputs
-from ratinglab.sources.tables import SCHEMAS, read_table
+from ratinglab.sources.tables import SCHEMAS, read_table, usable_ratings
 from tests.comparison import assert_same_rows, stated_rows
 from tests.samples import HARD_IDS, random_vector, ratings_frame, tasteful_ratings
 
@@ -99,22 +101,56 @@ def test_continued_training_is_exact_and_resumes(spark, ratings, start, tmp_path
         assert_same_rows(stored, [(key, vector.tolist()) for key, vector in vectors.items()])
 
 
-def test_no_block_holds_the_ratings_of_a_hot_key(spark):
+@pytest.fixture
+def tiny_blocks(monkeypatch):
+    """Blocks of 40 cells, in which a key with more than 20 is split."""
+    monkeypatch.setattr(rating_blocks, "BLOCK_NUMBERS", 40 * RANK)
+    monkeypatch.setattr(rating_blocks, "HOT_BLOCK_SHARE", 0.5)
+
+
+def test_many_tiny_blocks_solve_exactly(spark, ratings, start, tmp_path, tiny_blocks):
+    outputs = Outputs(spark, str(tmp_path))
+    history = continue_training(ratings, start, outputs, iterations=1, rank=RANK)
+    (state,) = alternate(ROWS, 1)
+    assert history.first().loss == pytest.approx(mean_cost(*state))
+    for side, vectors in zip(("user", "movie"), state, strict=True):
+        stored = outputs.read(f"{side}_factors").drop("n")
+        assert_same_rows(stored, [(key, vector.tolist()) for key, vector in vectors.items()])
+
+
+def test_no_block_grows_with_a_hot_key(spark, monkeypatch):
+    monkeypatch.setattr(rating_blocks, "BLOCK_NUMBERS", 100 * RANK)
     rows = [(user, 1, 4.0) for user in range(1000)]
     rows += [(user, 2 + (7 * user + extra) % 400, 3.0) for user in range(1000) for extra in (0, 1)]
     blocks = RatingBlocks(ratings_frame(spark, rows), [Model(RANK, 0.1)])
     cells = [size for _, size in blocks.blocks["movie"].agg(F.max(F.length("held"))).collect()]
-    assert sum(cells) == 2000
+    assert sum(cells) == 3000 and max(cells) <= 200
+    received = blocks.step("user", blocks.from_seed()).groupBy("task").agg(F.sum(F.length("ids")))
+    assert max(size for _, size in received.collect()) <= 200 * 8
+
+
+def test_many_copies_of_a_rating_leave_the_folds_even(spark, awkward_dir):
+    cells = RatingBlocks(usable_ratings(spark, awkward_dir), [Model(RANK, 0.1)], folds=5).cells
+    sizes = [size for _, size in cells.groupBy("own_fold").sum("n").collect()]
+    assert sizes == pytest.approx([np.mean(sizes)] * 5, rel=0.12)
+
+
+def test_one_seed_gives_one_model_however_the_work_is_divided(ratings, monkeypatch):
+    def predictions(slots):
+        monkeypatch.setattr(rating_blocks, "task_slots", lambda _: slots)
+        return fit_factors(ratings.repartition(slots)).predict(ratings).collect()
+
+    assert_same_rows(predictions(2), predictions(7), tolerance=2e-5)
 
 
-def test_every_model_and_fold_of_a_search_is_exact(ratings, start):
+def test_every_model_and_fold_of_a_search_is_exact(ratings, start, both_paths):
     models = [Model(RANK, 0.1), Model(2, 0.02)]
     blocks = RatingBlocks(ratings, models, folds=3, seed=4, exact=True)
     to_users = blocks.iterate(blocks.from_vectors("movie", start), 1)
     errors = blocks.held_errors("movie", blocks.step("user", to_users))
 
-    fold_of_pair = F.expr("pmod(xxhash64(4, user_id, movie_id), 3) + 1")
-    folded, expected = ratings.withColumn("fold", fold_of_pair).collect(), []
+    drawn = random_folds(ratings.drop("ts"), 3, seed=4)
+    folded, expected = drawn.withColumn("fold", F.col("fold") + 1).collect(), []
     for index, model in enumerate(models):
         for fold in (1, 2, 3):
             training = [row[:3] for row in folded if row.fold != fold]
