@@ -1,4 +1,4 @@
-"""Sums over the users that two movies share, for one tile of the movie-by-movie matrix."""
+"""Sums over the users that two movies share, for one stripe of the movie-by-movie matrix."""
 
 from __future__ import annotations
 
@@ -17,27 +17,25 @@ CHUNK_PRODUCTS = 1 << 18
 COUNTER_SLOTS = 1 << 20
 
 
-def tile_sums(tile: pa.Table) -> pa.Table:
-    """The sums of each pair of movies that has at least the tile's `min_common` users.
+def stripe_sums(stripe: pa.Table) -> pa.Table:
+    """The sums of each pair of movies that has at least the stripe's `min_common` users.
 
-    Pairs join a rating from a parcel with `is_left` to one of the same user with `is_right`. On the
-    diagonal every parcel is both, and each pair appears once. Products are formed for a few left
-    movies at a time and summed on the spot, so they neither pile up in memory nor leave the task.
+    A row lists some ratings of one user, of which the first `n_own` concern the stripe's own
+    movies. Each pair with an own movie appears once. Products are formed for a few own movies at a
+    time and summed on the spot, so they neither pile up in memory nor leave the task.
     """
-    min_common = tile["min_common"][0].as_py()
-    sizes = pc.list_value_length(tile["value"]).to_numpy()
-    is_left, is_right = (tile[side].to_numpy().repeat(sizes) for side in ("is_left", "is_right"))
-    value = pc.list_flatten(tile["value"]).to_numpy()
-    (_, user), (movie_ids, movie) = (_number(tile[key]) for key in ("user_id", "movie_id"))
-    order = np.argsort((user * 2 + is_right) * len(movie_ids) + movie)
-    user, movie, value = user[order], movie[order], value[order]
-    is_left, is_right = is_left[order], is_right[order]
+    min_common = stripe["min_common"][0].as_py()
+    sizes = pc.list_value_length(stripe["value"]).to_numpy()
+    is_other = concatenated_ranges(-stripe["n_own"].to_numpy(), sizes) >= 0
+    user = np.unique(stripe["user_id"].to_numpy(), return_inverse=True)[1].repeat(sizes)
+    movie_ids, movie = _number(stripe["movie_id"])
+    order = np.argsort((user * 2 + is_other) * len(movie_ids) + movie * ~is_other, kind="stable")
+    user, movie = user[order], movie[order]
+    value = pc.list_flatten(stripe["value"]).to_numpy()[order]
 
-    # A left row's partners are the right rows after it, up to the end of its user's rows.
-    lefts = np.flatnonzero(is_left)
-    user_end = np.searchsorted(user, user[lefts], side="right")
-    rights_so_far = np.cumsum(is_right)
-    n_partners = rights_so_far[user_end - 1] - rights_so_far[lefts]
+    # An own rating's partners are all after it, up to the end of its user's ratings.
+    lefts = np.flatnonzero(~is_other[order])
+    n_partners = np.searchsorted(user, user[lefts], side="right") - lefts - 1
     products = np.bincount(movie[lefts], n_partners, len(movie_ids))
     chunk = (np.cumsum(products) // CHUNK_PRODUCTS)[movie[lefts]]
     by_chunk = np.argsort(chunk, kind="stable")
@@ -46,7 +44,7 @@ def tile_sums(tile: pa.Table) -> pa.Table:
     for run in runs(chunk[by_chunk]) or [slice(0)]:
         chosen = by_chunk[run]
         left = np.repeat(lefts[chosen], n_partners[chosen])
-        right = concatenated_ranges(user_end[chosen] - n_partners[chosen], n_partners[chosen])
+        right = concatenated_ranges(lefts[chosen] + 1, n_partners[chosen])
         pair = movie[left] * len(movie_ids) + movie[right]
 
         # Shared counters can only overcount, so they rule out the many rare pairs without a sort.

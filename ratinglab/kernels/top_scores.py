@@ -1,108 +1,144 @@
-"""The highest dot products between one lane of query vectors and one shard of item vectors."""
+"""Inverted lists of item vectors, and the highest dot products within one tile of the search."""
 
 from __future__ import annotations
 
-import math
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Accumulator
 
-from ratinglab.kernels.arrays import runs, to_matrix
+from ratinglab.kernels.arrays import runs, to_lists, to_matrix
 
+LIST_SCHEMA = (
+    "list_id BIGINT, item_ids ARRAY<BIGINT>, vectors ARRAY<DOUBLE>,"
+    " centre ARRAY<DOUBLE>, spread ARRAY<DOUBLE>"
+)
+PROBE_SCHEMA = "query_id BIGINT, list_id BIGINT, promise FLOAT"
 MATCH_SCHEMA = "query_id BIGINT, item_id BIGINT, score DOUBLE"
-QUERY_CHUNK = 4096
-CLUSTERING_PASSES = 4
-FIRST_CELLS = 2
+QUERY_CHUNK = 2048
+CLUSTERING_PASSES = 6
+LONGEST_LIST = 4
+FIRST_LISTS = 4
 
 # Scores this close to a bound count as reaching it, so rounding in a product cannot lose a match.
 SLACK = 1e-10
-MIN_VARIANCE = 1e-18
 
-# The best of n normal values lies about sqrt(2 ln n) deviations out; this is the margin on top.
-EXTRA_DEVIATIONS = 0.5
 
+def build_lists(region: pa.Table, rank: int, list_items: int) -> pa.Table:
+    """Cluster a region's items into lists of about `list_items`, each named after its first item.
 
-class Regions(NamedTuple):
-    """Groups of vectors, each enclosed by an ellipsoid of `radius` deviations around its centre."""
-
-    size: np.ndarray
-    centre: np.ndarray
-    variance: np.ndarray
-    radius: np.ndarray
-
-    def best_scores(self, queries: np.ndarray, exact: bool) -> np.ndarray:
-        """Per query and region, a bound on the best score in it, or else a generous estimate."""
-        likely = np.sqrt(2 * np.log(self.size)) + EXTRA_DEVIATIONS
-        reach = self.radius if exact else np.minimum(self.radius, likely)
-        return queries @ self.centre.T + reach * np.sqrt(queries**2 @ self.variance.T) + SLACK
-
-
-class ShardSearch(NamedTuple):
-    """Finds each query's `k` best items that reach its `floor` and are not in its `excluded`."""
+    The best of n normal values lies about sqrt(2 ln n) deviations out, so a list's `spread` is its
+    variance along each axis times 2 ln n.
+    """
+    region = region.sort_by("item_id")
+    ids, vectors = region["item_id"].to_numpy(), to_matrix(region["vector"], rank)
+    centres, longest = vectors[::list_items], LONGEST_LIST * list_items
+    chunks = np.split(vectors, range(QUERY_CHUNK, len(vectors), QUERY_CHUNK))
+    for _ in range(CLUSTERING_PASSES):
+        offsets = np.vecdot(centres, centres) / 2
+        nearest = np.concatenate([(each @ centres.T - offsets).argmax(axis=1) for each in chunks])
+        order = np.argsort(nearest, kind="stable")
+        clusters = runs(nearest[order])
+        starts = np.concatenate([np.arange(run.start, run.stop, longest) for run in clusters])
+        sizes = np.diff(starts, append=len(order))
+        centres = np.add.reduceat(vectors[order], starts) / sizes[:, None]
+    squares = np.add.reduceat((vectors[order] - centres.repeat(sizes, axis=0)) ** 2, starts)
+    spread, widths = squares * (2 * np.log(sizes) / sizes)[:, None], np.full(len(sizes), rank)
+    columns = {
+        "list_id": ids[order][starts],
+        "item_ids": to_lists(ids[order], sizes),
+        "vectors": to_lists(vectors[order].ravel(), sizes * rank),
+        "centre": to_lists(centres.ravel(), widths),
+        "spread": to_lists(spread.ravel(), widths),
+    }
+    return pa.table(columns)
+
+
+class TileSearch(NamedTuple):
+    """What a task does with a lane of queries and a shard of lists.
+
+    `n_scored`, if given, counts the pairs of a query and an item that were multiplied.
+    """
 
     k: int
     rank: int
-    exact: bool
-
-    def __call__(self, queries: pa.Table, items: pa.Table) -> pa.Table:
+    n_probes: int
+    n_scored: Accumulator | None
+
+    def probes(self, queries: pa.Table, lists: pa.Table) -> pa.Table:
+        """Each query's `n_probes` lists with the highest likely best score, ties by list id."""
+        parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.float32))]
+        lists, wanted = lists.sort_by("list_id"), min(self.n_probes, lists.num_rows)
+        centres, spreads = (to_matrix(lists[name], self.rank) for name in ("centre", "spread"))
+        for start in range(0, queries.num_rows if wanted else 0, QUERY_CHUNK):
+            chunk = queries.slice(start, QUERY_CHUNK)
+            vectors = to_matrix(chunk["vector"], self.rank)
+            # Single precision hides the rounding that depends on the shape of the tile.
+            promise = (vectors @ centres.T + np.sqrt(vectors**2 @ spreads.T)).astype(np.float32)
+            last = np.partition(promise, -wanted, axis=1)[:, -wanted, None]
+            is_tied = promise == last
+            row, column = np.nonzero((promise > last) | is_tied & (is_tied.cumsum(1) <= wanted))
+            ids = chunk["query_id"].to_numpy()[row], lists["list_id"].to_numpy()[column]
+            parts.append((*ids, promise[row, column] + np.float32(0)))
+        return _as_table(parts, "query_id", "list_id", "promise")
+
+    def matches(self, queries: pa.Table, lists: pa.Table) -> pa.Table:
+        """Each query's `k` best items outside `excluded`, in its `lists` or, without those, all."""
         parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-        if queries.num_rows and items.num_rows:
-            items = items.sort_by("item_id")
-            ids, vectors = items["item_id"].to_numpy(), to_matrix(items["vector"], self.rank)
-            cells = _cluster(vectors)
-            regions = _enclose([vectors[cell] for cell in cells])
+        if queries.num_rows and lists.num_rows:
+            shard = _Shard(lists.sort_by("list_id"), self.rank)
             for start in range(0, queries.num_rows, QUERY_CHUNK):
-                chunk = queries.slice(start, QUERY_CHUNK)
-                parts.append(self._search(chunk, ids, vectors, cells, regions))
-        columns = [np.concatenate(column) for column in zip(*parts, strict=True)]
-        return pa.table(columns, names=["query_id", "item_id", "score"])
-
-    def _search(
-        self,
-        chunk: pa.Table,
-        ids: np.ndarray,
-        vectors: np.ndarray,
-        cells: list[np.ndarray],
-        regions: Regions,
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+                parts.append(self._search(queries.slice(start, QUERY_CHUNK), shard))
+        return _as_table(parts, "query_id", "item_id", "score")
+
+    def _search(self, chunk: pa.Table, shard: _Shard) -> tuple[np.ndarray, ...]:
         queries = to_matrix(chunk["vector"], self.rank)
-        barred = _barred_by_cell(chunk["excluded"].combine_chunks(), ids, cells)
-        bounds = regions.best_scores(queries, self.exact)
-        promise = regions.best_scores(queries, exact=False)
-        first = promise >= np.sort(promise, axis=1)[:, [-min(FIRST_CELLS, len(cells))]]
-
-        # Each query scans its most promising cells first, which lifts its floor above many others.
-        leaders = np.repeat(chunk["floor"].to_numpy()[:, None], self.k, axis=1)
-        found = [np.zeros((2, 0), np.int64)]
-        for wave in (first, ~first):
-            for index, cell in enumerate(cells):
+        central, bounds = shard.scores(queries)
+        if "lists" in chunk.column_names:
+            waves = [np.zeros(bounds.shape, bool)]
+            waves[0][_places(chunk["lists"], shard.list_ids)] = True
+        else:
+            # A query's best lists come first, and lift its floor above the bounds of many others.
+            place = -min(FIRST_LISTS, len(shard.list_ids))
+            first = central >= np.partition(central, place, axis=1)[:, place, None]
+            waves = [first, ~first]
+
+        barred = np.array(_places(chunk["excluded"], shard.item_ids))
+        barred = barred[:, np.argsort(barred[1])]
+        barred = np.split(barred, np.searchsorted(barred[1], shard.starts[1:]), axis=1)
+        leaders, found = np.full((len(queries), self.k), -np.inf), [np.zeros((2, 0), np.int64)]
+        for wave in waves:
+            for index in np.flatnonzero(wave.any(axis=0)):
                 active = wave[:, index] & (bounds[:, index] >= leaders[:, 0])
-                rows = np.flatnonzero(active)
-                scores = queries[rows] @ vectors[cell].T
-                query, slot = barred[index][:, active[barred[index][0]]]
-                scores[np.searchsorted(rows, query), slot] = -np.inf
+                rows, start = np.flatnonzero(active), shard.starts[index]
+                scores = queries[rows] @ shard.vectors[start : start + shard.sizes[index]].T
+                query, item = barred[index][:, active[barred[index][0]]]
+                scores[np.searchsorted(rows, query), item - start] = -np.inf
                 row, slot = self._admit(leaders, rows, scores)
-                found.append(np.array([row, cell[slot]]))
+                found.append(np.array([row, start + slot]))
+                if self.n_scored is not None:
+                    self.n_scored.add(scores.size)
 
         # Scoring the finalists one by one gives identical vectors identical scores in any shard.
         row, item = np.concatenate(found, axis=1)
-        score = (queries[row] * vectors[item]).sum(axis=1) + 0.0
+        score, ids = (queries[row] * shard.vectors[item]).sum(axis=1) + 0.0, shard.item_ids[item]
         finalists = np.flatnonzero(score >= leaders[row, 0] - SLACK)
-        order = finalists[np.lexsort((item[finalists], -score[finalists], row[finalists]))]
+        order = finalists[np.lexsort((ids[finalists], -score[finalists], row[finalists]))]
         best = order[np.arange(len(order)) - np.searchsorted(row[order], row[order]) < self.k]
-        return chunk["query_id"].to_numpy()[row[best]], ids[item[best]], score[best]
+        return chunk["query_id"].to_numpy()[row[best]], ids[best], score[best]
 
     def _admit(
         self, leaders: np.ndarray, rows: np.ndarray, scores: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Merge a cell's scores into `leaders` (column 0 is the floor) and return the entrants."""
+        """Merge a list's scores into `leaders` (column 0 is the floor) and return the entrants."""
         contending = scores.max(axis=1) >= leaders[rows, 0] - SLACK
         rows, scores = rows[contending], scores[contending]
         merged = np.partition(np.hstack([leaders[rows], scores]), -self.k, axis=1)
         leaders[rows] = merged[:, -self.k :]
         floor = leaders[rows, :1]
-        # A cell is in id order, so of many ties only the first k can ever be returned.
+        # A list is in id order, so of many ties only the first k can ever be returned.
         row, slot = np.nonzero((scores >= floor - SLACK) & np.isfinite(scores))
         tied = scores[row, slot] <= floor[row, 0] + SLACK
         ties_before = np.cumsum(tied) - tied
@@ -110,36 +146,37 @@ class ShardSearch(NamedTuple):
         return rows[row[kept]], slot[kept]
 
 
-def _cluster(vectors: np.ndarray) -> list[np.ndarray]:
-    """Positions of nearby vectors, in about half the square root of their number of cells."""
-    centres = vectors[:: 2 * math.isqrt(len(vectors))]
-    for _ in range(CLUSTERING_PASSES):
-        nearest = (vectors @ centres.T - np.vecdot(centres, centres) / 2).argmax(axis=1)
-        by_centre = np.argsort(nearest, kind="stable")
-        cells = [by_centre[run] for run in runs(nearest[by_centre])]
-        centres = np.array([vectors[cell].mean(axis=0) for cell in cells])
-    return cells
-
-
-def _enclose(groups: list[np.ndarray]) -> Regions:
-    described = []
-    for group in groups:
-        centre, variance = group.mean(axis=0), group.var(axis=0) + MIN_VARIANCE
-        radius = np.sqrt(((group - centre) ** 2 / variance).sum(axis=1).max())
-        described.append((len(group), centre, variance, radius))
-    return Regions(*map(np.array, zip(*described, strict=True)))
-
-
-def _barred_by_cell(
-    excluded: pa.Array, ids: np.ndarray, cells: list[np.ndarray]
-) -> list[np.ndarray]:
-    """For each cell, the queries and the slots in it of the excluded pairs, as two rows."""
-    lengths = excluded.value_lengths().fill_null(0).to_numpy()
-    query = np.repeat(np.arange(len(excluded)), lengths)
-    item = np.searchsorted(ids, np.asarray(excluded.flatten()))
-    cell_of, slot_of = np.zeros((2, len(ids)), np.int64)
-    for index, cell in enumerate(cells):
-        cell_of[cell], slot_of[cell] = index, np.arange(len(cell))
-    by_cell = np.argsort(cell_of[item], kind="stable")
-    cuts = np.searchsorted(cell_of[item][by_cell], range(1, len(cells)))
-    return np.split(np.array([query, slot_of[item]])[:, by_cell], cuts, axis=1)
+class _Shard:
+    """Lists laid end to end, each enclosed by a cylinder whose axis points at its centre."""
+
+    def __init__(self, lists: pa.Table, rank: int) -> None:
+        self.list_ids = lists["list_id"].to_numpy()
+        self.item_ids = pc.list_flatten(lists["item_ids"]).to_numpy()
+        self.sizes = pc.list_value_length(lists["item_ids"]).to_numpy()
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.vectors, centres = (to_matrix(lists[name], rank) for name in ("vectors", "centre"))
+        self.lengths = np.linalg.norm(centres, axis=1)
+        self.axes = centres / np.where(self.lengths > 0, self.lengths, 1)[:, None]
+        axes = self.axes.repeat(self.sizes, axis=0)
+        along = np.vecdot(self.vectors, axes)
+        across = np.linalg.norm(self.vectors - along[:, None] * axes, axis=1)
+        self.near = np.minimum.reduceat(along, self.starts)
+        self.far, self.radii = (np.maximum.reduceat(each, self.starts) for each in (along, across))
+
+    def scores(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per query and list, the score of the centre and a score that no item can exceed."""
+        along, squares = queries @ self.axes.T, np.vecdot(queries, queries)[:, None]
+        across = np.sqrt((1 + SLACK) * squares - along**2)
+        reach = np.maximum(along * self.near, along * self.far) + across * self.radii
+        return along * self.lengths, reach + SLACK
+
+
+def _places(id_lists: pa.ChunkedArray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every entry of the lists, the number of its list and its place in `ids`."""
+    lengths = pc.list_value_length(id_lists).fill_null(0).to_numpy()
+    places = pc.index_in(pc.list_flatten(id_lists), pa.array(ids)).to_numpy()
+    return np.arange(len(lengths)).repeat(lengths), places
+
+
+def _as_table(parts: list[tuple[np.ndarray, ...]], *names: str) -> pa.Table:
+    return pa.table([np.concatenate(column) for column in zip(*parts, strict=True)], names=names)

@@ -1,39 +1,41 @@
 """Exact similarity between movies, over the users who rated both.
 
 A self-join on the user would shuffle every pair of movies in every history. Instead, movies are
-hashed into blocks, and each pair of blocks is a tile of the sparse movie-by-movie product. A rating
-goes only to tiles in which its user has something to multiply it with, and a tile returns only
-the sums of pairs with enough common users. Every user counts, and no key overloads a task:
-
-* A very popular movie gets a block to itself, so its tiles are no larger than the other block.
-  The tile of two such movies is split by user.
-* A few bulk accounts, whose histories alone would make the product dense, stay out of the tiles.
-  The tiles ask for that many fewer common users, and the accounts are added to the pairs found.
+hashed into numbered stripes, and a pair belongs to the lower stripe of its two movies. Each stripe
+that a history touches gets, once, the part of it from that stripe on, and returns only the sums of
+pairs with enough common users. However many stripes there are, that moves at most one packed entry
+per pair of the self-join and one per rating, and far fewer for long histories. Every user counts,
+and no key overloads a task:
+
+* Movies whose audiences' histories would fill much of a stripe form the last one, so other stripes
+  own their pairs with ordinary movies. That last stripe is split by user, and its sums are added.
+* A long history is cut into segments, which travel separately.
+* A few bulk accounts, whose histories alone would make the product dense, stay out of the stripes.
+  The stripes ask for that many fewer common users, and the accounts are added to the pairs found.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratinglab.functions.metrics import for_ranking, residual
 from ratinglab.functions.ratings import PAIR
-from ratinglab.kernels.co_rating_sums import SUMS, SUMS_SCHEMA, tile_sums
+from ratinglab.kernels.co_rating_sums import SUMS, SUMS_SCHEMA, stripe_sums
 from ratinglab.operators.evaluation import SUPPORT_CUTOFF
 from ratinglab.operators.lookup import Dimension, dimension, lookup
 from ratinglab.operators.ordering import top_per_group
-from ratinglab.runtime import shuffle_partitions, task_slots
-from ratinglab.sources.storage import scratch_table
+from ratinglab.runtime import task_slots
+from ratinglab.sources.storage import checkpoint, scratch_table
 
 MIN_COMMON = SUPPORT_CUTOFF + 1
 MIN_CORRELATION = 1e-9
-BLOCK_RATINGS = 1_000_000
+STRIPE_ENTRIES = 4_000_000
 BULK_HISTORY = 5_000
-PARCELS_PER_PART = 4
+SEGMENT_RATINGS = 1024
 
 # A spread this small against the sum of squares is rounding: the values do not vary.
 FLAT_SHARE = 1e-13
@@ -45,32 +47,67 @@ def co_rating_sums(cells: DataFrame, min_common: int = MIN_COMMON) -> DataFrame:
     `cells` has one `value` per user and movie and is read several times. The result has `movie_id`,
     `neighbour_id`, `n_common` and the sums `x`, `y`, `xx`, `yy` and `xy` over those users.
     """
-    spark = cells.sparkSession
     audiences = cells.groupBy("movie_id").count().where(F.col("count") >= min_common)
-    movies = dimension(audiences, "movie_id", n_cells=F.sum("count"))
-    n_cells = movies.measures["n_cells"] or 0
-    n_blocks = max(math.ceil(n_cells / BLOCK_RATINGS), math.isqrt(4 * task_slots(spark)))
-    is_popular = f"count > {n_cells / n_blocks / 2}D"
-    block = (
-        f"if({is_popular}, {n_blocks} + pmod(xxhash64(movie_id), {1 << 40}),"
-        f" pmod(xxhash64(movie_id), {n_blocks})) AS block"
-    )
-    cells = lookup(cells, movies.select(F.expr(block)), how="inner")
-
-    histories = cells.groupBy("user_id").agg(
-        F.count("*").alias("length"), F.sort_array(F.collect_set("block")).alias("blocks")
-    )
+    cells = dimension(audiences, "movie_id").matching(cells)
+    histories = cells.groupBy("user_id").agg(F.count("*").alias("length"))
     users = dimension(histories.where("length > 1"), "user_id")
     bulk = _bulk_accounts(users, at_most=min_common // 2)
-    is_bulk = F.col("user_id").isin(bulk)
 
-    routed = lookup(cells, users.where(~is_bulk).select("blocks"), how="inner")
-    sums = _sum_in_tiles(routed, n_blocks, min_common - len(bulk))
+    regular = lookup(cells, users.where(~F.col("user_id").isin(bulk)), how="inner")
+    parcels, n_tasks = stripe_parcels(regular, min_common - len(bulk))
+    stripes = parcels.repartitionById(n_tasks, "task").groupBy("task")
+    sums = stripes.applyInArrow(stripe_sums, SUMS_SCHEMA).groupBy("movie_id", "neighbour_id")
+    sums = sums.agg(*(F.sum(name).alias(name) for name in ("n_common", *SUMS)))
     if bulk:
         sums = _add_bulk_accounts(sums, cells, bulk)
     return sums.where(F.col("n_common") >= min_common)
 
 
+def stripe_parcels(cells: DataFrame, min_common: int) -> tuple[DataFrame, int]:
+    """The rows that each `task` needs for `stripe_sums`, and the number of tasks.
+
+    `cells` also have the `length` of their user's history.
+    """
+    loads = cells.groupBy("movie_id").agg(F.sum("length").alias("load"))
+    movies = dimension(loads, "movie_id", total=F.coalesce(F.sum("load"), F.lit(1)))
+    task_load = min(STRIPE_ENTRIES, movies.measures["total"] / task_slots(cells.sparkSession))
+    is_popular = F.col("load") > task_load / 2
+    (popular_load,) = movies.frame.agg(F.sum(F.when(is_popular, F.col("load")))).fillna(0).first()
+    last = max(math.ceil((movies.measures["total"] - popular_load) / task_load), 1)
+    n_parts = max(math.ceil(popular_load / task_load), 1)
+    stripe = F.when(is_popular, last).otherwise(F.pmod(F.hash("movie_id"), F.lit(last)))
+
+    segment = F.pmod(F.xxhash64("movie_id"), F.ceil(F.col("length") / SEGMENT_RATINGS))
+    entries = F.sort_array(F.collect_list(F.struct("stripe", "movie_id", "value")))
+    segments = checkpoint(
+        lookup(cells, movies.select(stripe.alias("stripe")), how="inner")
+        .groupBy("user_id", "length", segment)
+        .agg(entries.alias("entries"))
+    )
+    own_stripes = F.array_distinct("entries.stripe")
+    of_long_histories = (
+        segments.where(F.col("length") > SEGMENT_RATINGS)
+        .select("user_id", F.explode(own_stripes).alias("stripe"))
+        .groupBy("user_id")
+        .agg(F.collect_set("stripe").alias("stripes"))
+    )
+    parcels = (
+        lookup(segments, dimension(of_long_histories, "user_id"))
+        .withColumn("target", F.explode(F.coalesce("stripes", own_stripes)))
+        .where("target <= element_at(entries, -1).stripe")
+        .withColumn("entries", F.expr("filter(entries, entry -> entry.stripe >= target)"))
+        .selectExpr(
+            f"target + if(target = {last}, pmod(hash(user_id), {n_parts}), 0) AS task",
+            f"if(target = {last}, 1, {min_common}) AS min_common",
+            "size(entries) - size(array_remove(entries.stripe, target)) AS n_own",
+            "user_id",
+            "entries.movie_id",
+            "entries.value",
+        )
+    )
+    return parcels, last + n_parts
+
+
 def correlated_movies(ratings: DataFrame, k: int = 20, min_common: int = MIN_COMMON) -> DataFrame:
     """Each movie's `k` neighbours by positive Pearson correlation, from one rating per pair."""
     cells = scratch_table(ratings.select(*PAIR, F.col("rating").alias("value")))
@@ -124,36 +161,12 @@ def _bulk_accounts(users: Dimension, at_most: int) -> list[int]:
     return [row.user_id for row in longest.select("user_id").take(at_most)]
 
 
-def _sum_in_tiles(cells: DataFrame, n_blocks: int, min_common: int) -> DataFrame:
-    """`cells` have their movie's `block` and all `blocks` in which their user has ratings."""
-    # Ratings bound for the same tiles travel as one parcel of arrays, cut by user to stay small.
-    user_part = F.pmod(F.xxhash64("user_id"), F.lit(n_blocks * PARCELS_PER_PART)).alias("user_part")
-    entries = F.collect_list(F.struct(*PAIR, "value")).alias("entries")
-    parcels = cells.groupBy("block", "blocks", user_part).agg(entries)
-    is_split = f"least(block, other) >= {n_blocks}"
-    tiles = parcels.withColumn("other", F.explode("blocks")).selectExpr(
-        "least(block, other) AS left_block",
-        "greatest(block, other) AS right_block",
-        f"if({is_split}, user_part % {n_blocks}, 0) AS part",
-        f"if({is_split}, 1, {min_common}) AS min_common",
-        "block <= other AS is_left",
-        "block >= other AS is_right",
-        *(f"entries.{name}" for name in (*PAIR, "value")),
-    )
-    tile = ("left_block", "right_block", "part")
-    n_tasks = max(shuffle_partitions(cells.sparkSession), 3 * task_slots(cells.sparkSession))
-    sums = tiles.repartition(n_tasks, *tile).groupBy(*tile).applyInArrow(tile_sums, SUMS_SCHEMA)
-    return sums.groupBy("movie_id", "neighbour_id").agg(
-        *(F.sum(name).alias(name) for name in ("n_common", *SUMS))
-    )
-
-
 def _add_bulk_accounts(sums: DataFrame, cells: DataFrame, accounts: Sequence[int]) -> DataFrame:
     """Give each movie one slot per account, and add the slots that both movies of a pair fill."""
     slots = F.array(*(F.max(F.when(F.col("user_id") == each, F.col("value"))) for each in accounts))
     theirs = cells.where(F.col("user_id").isin(accounts)).groupBy("movie_id")
     first = dimension(theirs.agg(slots.alias("x_of")), "movie_id")
-    second = replace(first, frame=first.frame.toDF("neighbour_id", "y_of"), keys=("neighbour_id",))
+    second = first.renamed(movie_id="neighbour_id", x_of="y_of")
 
     def increased(name: str, factors: str) -> str:
         terms = []

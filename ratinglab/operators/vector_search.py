@@ -1,37 +1,47 @@
-"""For each query vector, the item vectors with the highest dot product, without joining all pairs.
+"""For each query vector, the item vectors with the highest dot product, without scoring all pairs.
 
-Items are cut into shards of bounded size and queries into lanes of bounded size. One task searches
-a shard for a lane and returns at most `k` rows per query. Items that fit one shard are copied to
-every lane. More are clustered into regions first: a query visits its most promising region, and
-then only those others whose bound can beat its `k`-th best so far.
+Every item is indexed, in the same way at every size. The items are halved into regions until each
+fits a task, and every region is clustered into short lists. An approximate search rates the lists
+by their centre and spread, and sends each query to its best few. An exact search offers a query to
+all lists, and skips those whose bound cannot beat its `k`-th best so far.
+
+A task meets one bounded lane of queries with one bounded shard of lists. Lanes and shards only
+divide the work, and never change the result.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ratinglab.functions.vectors import DEFAULT_RANK
-from ratinglab.kernels.arrays import to_lists, to_matrix
-from ratinglab.kernels.top_scores import MATCH_SCHEMA, MIN_VARIANCE, Regions, ShardSearch
-from ratinglab.operators.lookup import Dimension, dimension, lookup
+from ratinglab.kernels.top_scores import (
+    LIST_SCHEMA,
+    MATCH_SCHEMA,
+    PROBE_SCHEMA,
+    TileSearch,
+    build_lists,
+)
+from ratinglab.operators.lookup import dimension, lookup
 from ratinglab.operators.ordering import top_per_group
 from ratinglab.runtime import literal_array, task_slots
-from ratinglab.sources.storage import checkpoint
+from ratinglab.sources.storage import checkpoint, measured_checkpoint
+
+# The shape of the index. Lists and probes grow with square roots, so the share scanned falls.
+REGION_ITEMS = 32_768
+LISTS_PER_ROOT = 5
+LIST_ITEMS = range(8, 1025)
+PROBES_PER_ROOT = 1.25
 
-SHARD_ITEMS = 100_000
+# The division of the work.
+SHARD_ITEMS = 50_000
 LANE_QUERIES = 50_000
-MAX_REGIONS = 1024
-TRAINING_ITEMS_PER_REGION = 256
-NO_FLOOR = float("-inf")
 
 
 def best_matches(
@@ -41,139 +51,129 @@ def best_matches(
     k: int,
     rank: int = DEFAULT_RANK,
     exact: bool = True,
+    n_scored: Accumulator | None = None,
 ) -> DataFrame:
     """Rows of `query_id`, `position`, `item_id` and `score`, best first, ties by item id.
 
     `queries` has `query_id` and `vector`, `items` has `item_id` and `vector`, and `excluded` lists
-    the pairs of ids never to return. Without `exact`, places that are unlikely to hold a better
-    item are skipped too. Scores are always the true dot products.
+    the pairs of ids never to return. Scores are always the true dot products. Without `exact`, a
+    query whose probes hold fewer than `k` allowed items is searched exactly after all. `n_scored`
+    receives the number of pairs that were multiplied.
     """
-    stock = dimension(items, "item_id")
-    search = ShardSearch(k, rank, exact)
-    queries = queries.withColumn("floor", F.lit(NO_FLOOR))
-    if stock.n_rows <= SHARD_ITEMS:
-        shards = _Shards.of(stock.select("vector", F.lit(0).alias("region")), [stock.n_rows])
-        probes = queries.withColumn("region", F.lit(0))
-        matches = shards.search(probes, shards.exclusions(excluded), search)
-    else:
-        matches = _search_regions(queries, stock, excluded, search)
-    return _best(matches, k).select("query_id", "position", "item_id", "score")
-
+    items, found = measured_checkpoint(items, n=F.count("*"))
+    list_items = min(max(math.isqrt(found["n"]) // LISTS_PER_ROOT, LIST_ITEMS[0]), LIST_ITEMS[-1])
+    regions = _into_regions(items, found["n"]).groupBy("region")
+    lists, index = measured_checkpoint(
+        regions.applyInArrow(lambda region: build_lists(region, rank, list_items), LIST_SCHEMA),
+        n=F.count("*"),
+    )
+    n_probes = k + math.ceil(PROBES_PER_ROOT * math.sqrt(index["n"]))
+    search, n_shards = TileSearch(k, rank, n_probes, n_scored), _n_shards(found["n"])
+
+    homes = lists.select(F.explode("item_ids").alias("item_id"), _shard_of_list(n_shards))
+    exclusions = (
+        lookup(excluded, dimension(homes, "item_id"), how="inner")
+        .groupBy("query_id", "shard")
+        .agg(F.collect_set("item_id").alias("excluded"))
+    )
 
-def _best(matches: DataFrame, k: int) -> DataFrame:
-    return top_per_group(matches, ["query_id"], [F.desc("score"), "item_id"], k)
+    def scan(visits: DataFrame) -> DataFrame:
+        asking = visits.join(exclusions, ["query_id", "shard"], "left")
+        matches = _in_tiles(asking, lists.drop("spread"), n_shards, search.matches, MATCH_SCHEMA)
+        best = top_per_group(matches, ["query_id"], [F.desc("score"), "item_id"], k)
+        return best.select("query_id", "position", "item_id", "score")
+
+    if exact:
+        return scan(_to_every_shard(queries, n_shards))
+    probed = checkpoint(scan(_to_best_lists(queries, lists, index["n"], n_shards, search)))
+    unserved = queries.join(probed.where(F.col("position") == k), "query_id", "left_anti")
+    unserved = dimension(unserved, "query_id")
+    if not unserved.n_rows:
+        return probed
+    return unserved.not_matching(probed).union(scan(_to_every_shard(unserved.frame, n_shards)))
+
+
+def _into_regions(items: DataFrame, n_items: int) -> DataFrame:
+    """Add `region`, by halving every crowded one at the mean of its most varied axis."""
+    placed = items.withColumn("region", F.lit(0).cast("long"))
+    while n_items > REGION_ITEMS:
+        # Rounding keeps the order of summation from deciding a cut.
+        shape = F.struct(
+            F.var_pop("x").cast("float").alias("variance"),
+            F.col("axis"),
+            F.avg("x").cast("float").alias("mean"),
+            F.min("x").alias("least"),
+            F.max("x").alias("greatest"),
+        )
+        crowded = (
+            placed.select("region", F.posexplode("vector").alias("axis", "x"))
+            .groupBy("region", "axis")
+            .agg(F.count("*").alias("n"), shape.alias("shape"))
+            .where(F.col("n") > REGION_ITEMS)
+            .groupBy("region")
+            .agg(F.max("shape").alias("shape"))
+        )
+        cuts = dimension(crowded.select("region", "shape.*"), "region")
+        if not cuts.n_rows:
+            break
+        half = F.expr(
+            "if(least <= mean AND mean < greatest, vector[axis] > mean,"
+            " xxhash64(region, item_id) > 0)"
+        )
+        region = F.when(F.isnull("axis"), F.col("region")).otherwise(F.xxhash64("region", half))
+        placed = checkpoint(lookup(placed, cuts).select(*items.columns, region.alias("region")))
+    return placed
 
 
-def _search_regions(
-    queries: DataFrame, stock: Dimension, excluded: DataFrame, search: ShardSearch
-) -> DataFrame:
-    placed, regions = _into_regions(stock, search.rank)
-    shards = _Shards.of(placed, regions.size.tolist())
-    exclusions = checkpoint(shards.exclusions(excluded))
-
-    @F.arrow_udf("int")
-    def most_promising(vectors: pa.Array) -> pa.Array:
-        promise = regions.best_scores(to_matrix(vectors, search.rank), exact=False)
-        return pa.array(promise.argmax(axis=1).astype(np.int32))
-
-    @F.arrow_udf("array<int>")
-    def worth_visiting(vectors: pa.Array, floors: pa.Array) -> pa.Array:
-        bounds = regions.best_scores(to_matrix(vectors, search.rank), search.exact)
-        worth = bounds >= np.asarray(floors)[:, None]
-        return to_lists(np.nonzero(worth)[1].astype(np.int32), worth.sum(axis=1))
-
-    homes = checkpoint(queries.withColumn("region", most_promising("vector")))
-    first = checkpoint(_best(shards.search(homes, exclusions, search), search.k))
-    floors = first.where(F.col("position") == search.k).selectExpr("query_id", "score AS floor")
-    probes = (
-        homes.selectExpr("query_id", "vector", "region AS home")
-        .join(floors, "query_id", "left")
-        .fillna({"floor": NO_FLOOR})
-        .withColumn("region", F.explode(worth_visiting("vector", "floor")))
-        .where("region != home")
-    )
-    return first.drop("position").unionByName(shards.search(probes, exclusions, search))
+def _n_shards(n_rows: int) -> int:
+    return max(math.ceil(n_rows / SHARD_ITEMS), 1)
 
 
-def _into_regions(stock: Dimension, rank: int) -> tuple[Dimension, Regions]:
-    """Cluster the items, number the clusters from 0 in `region`, and enclose each."""
-    wanted = min(math.ceil(2 * stock.n_rows / SHARD_ITEMS), MAX_REGIONS)
-    points = stock.frame.withColumn("features", array_to_vector("vector"))
-    share = min(wanted * TRAINING_ITEMS_PER_REGION / stock.n_rows, 1.0)
-    clustering = KMeans(k=wanted, initMode="random", maxIter=5, seed=0, predictionCol="cluster")
-    clustered = clustering.fit(points.sample(share, seed=0)).transform(points).drop("features")
-    items = dimension(clustered, "item_id")
+def _shard_of_list(n_shards: int) -> Column:
+    return F.pmod(F.hash("list_id"), F.lit(n_shards)).alias("shard")
 
-    def per_factor(template: str) -> str:
-        return ", ".join(template.format(i=i) for i in range(rank))
 
-    shapes = items.frame.groupBy("cluster").agg(
-        F.expr(f"array({per_factor('avg(vector[{i}])')}) AS centre"),
-        F.expr(f"array({per_factor(f'var_pop(vector[{{i}}]) + {MIN_VARIANCE}')}) AS variance"),
-    )
-    deviations = per_factor("pow(vector[{i}] - centre[{i}], 2) / variance[{i}]")
-    radius = F.expr(f"sqrt(max(aggregate(array({deviations}), 0D, (total, x) -> total + x)))")
-    described = (
-        lookup(items.frame, dimension(shapes, "cluster"))
-        .groupBy("cluster")
-        .agg(F.count("*"), F.first("centre"), F.first("variance"), radius)
-    )
-    clusters, *columns = zip(*sorted(described.collect()), strict=True)
-    number = literal_array(np.searchsorted(clusters, range(wanted)).tolist(), "INT")
-    placed = items.select("vector", number[F.col("cluster")].alias("region"))
-    return placed, Regions(*map(np.array, columns))
-
-
-@dataclass(frozen=True)
-class _Shards:
-    """Items by `region` and `shard`. A crowded region, such as one of copies, has many shards."""
-
-    items: Dimension
-    per_region: np.ndarray
-
-    @classmethod
-    def of(cls, items: Dimension, region_sizes: Sequence[int]) -> _Shards:
-        per_region = np.array([max(math.ceil(size / SHARD_ITEMS), 1) for size in region_sizes])
-        shard = F.pmod(F.xxhash64("item_id"), _by_region(per_region)).alias("shard")
-        return cls(items.select("vector", "region", shard), per_region)
-
-    def exclusions(self, excluded: DataFrame) -> DataFrame:
-        """Each query's excluded items, as one list per shard and so no longer than a shard."""
-        placed = lookup(excluded, self.items.select("region", "shard"), how="inner")
-        lists = F.collect_set("item_id").alias("excluded")
-        return placed.groupBy("query_id", "region", "shard").agg(lists)
-
-    def search(self, probes: DataFrame, exclusions: DataFrame, search: ShardSearch) -> DataFrame:
-        """Search each probe's `region`. A region in demand gets more lanes, not a longer one."""
-        demand = np.zeros(len(self.per_region))
-        for region, count in probes.groupBy("region").count().collect():
-            demand[region] = count
-        fair_share = math.ceil(demand @ self.per_region / task_slots(probes.sparkSession))
-        lanes = np.ceil(demand / max(min(fair_share, LANE_QUERIES), 1)).astype(int)
-        tasks = lanes * self.per_region
-        first_task = _by_region(np.cumsum(tasks) - tasks)
-        task = (first_task + F.col("shard") * _by_region(lanes) + F.col("lane")).cast("int")
-
-        def by_task(rows: DataFrame, *columns: str) -> GroupedData:
-            placed = rows.select(task, *columns).toDF("task", *columns)
-            return placed.repartitionById(max(int(tasks.sum()), 1), "task").groupBy("task")
-
-        asking = (
-            probes.withColumn("shard", _each_below(self.per_region))
-            .join(exclusions, ["query_id", "region", "shard"], "left")
-            .withColumn("lane", F.pmod(F.xxhash64("query_id"), _by_region(lanes)))
-        )
-        in_demand = self.items.frame.where(_by_region(lanes) > 0)
-        offered = in_demand.withColumn("lane", _each_below(lanes))
-        tiles = by_task(asking, "query_id", "vector", "floor", "excluded").cogroup(
-            by_task(offered, "item_id", "vector")
-        )
-        return tiles.applyInArrow(lambda lane, shard: search(lane, shard), MATCH_SCHEMA)
+def _to_every_shard(queries: DataFrame, n_shards: int) -> DataFrame:
+    return queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
 
 
-def _by_region(values: np.ndarray) -> Column:
-    return literal_array(values.tolist(), "BIGINT")[F.col("region")]
+def _to_best_lists(
+    queries: DataFrame, lists: DataFrame, n_lists: int, n_shards: int, search: TileSearch
+) -> DataFrame:
+    """Each query once for every `shard` that holds some of its most promising `lists`."""
+    outlines, n_parts = lists.select("list_id", "centre", "spread"), _n_shards(n_lists)
+    asking = _to_every_shard(queries, n_parts)
+    rated = _in_tiles(asking, outlines, n_parts, search.probes, PROBE_SCHEMA)
+    probes = top_per_group(rated, ["query_id"], [F.desc("promise"), "list_id"], search.n_probes)
+    by_shard = probes.groupBy("query_id", _shard_of_list(n_shards))
+    visits = by_shard.agg(F.collect_list("list_id").alias("lists"))
+    return checkpoint(queries.join(visits, "query_id"))
+
+
+def _in_tiles(
+    visits: DataFrame,
+    lists: DataFrame,
+    n_shards: int,
+    kernel: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Meet each visit with its `shard` of `lists`. A shard in demand gets more lanes."""
+    demand = np.zeros(n_shards)
+    for shard, count in visits.groupBy("shard").count().collect():
+        demand[shard] = count
+    fair_share = math.ceil(demand.sum() / task_slots(visits.sparkSession))
+    lanes = np.ceil(demand / max(min(fair_share, LANE_QUERIES), 1)).astype(int)
+    n_lanes, first_task = (
+        literal_array(each.tolist(), "INT")[F.col("shard")]
+        for each in (lanes, np.cumsum(lanes) - lanes)
+    )
 
+    def by_task(rows: DataFrame, task: Column) -> GroupedData:
+        placed = rows.withColumn("task", task)
+        return placed.repartitionById(max(int(lanes.sum()), 1), "task").groupBy("task")
 
-def _each_below(counts: np.ndarray) -> Column:
-    return F.explode(F.sequence(F.lit(0), _by_region(counts) - 1))
+    offered = lists.select("*", _shard_of_list(n_shards)).where(n_lanes > 0)
+    tiles = by_task(visits, first_task + F.pmod(F.hash("query_id"), n_lanes)).cogroup(
+        by_task(offered, F.explode(F.sequence(first_task, first_task + n_lanes - 1)))
+    )
+    return tiles.applyInArrow(lambda lane, shard: kernel(lane, shard), schema)

@@ -9,8 +9,8 @@ import pytest
 
 from ratinglab.operators import (
     co_ratings,
-    factorization,
     lookup,
+    rating_blocks,
     sampling,
     splits,
     time_effects,
@@ -81,8 +81,10 @@ def data_dir(request, awkward_dir) -> str:
 def large_data_paths(spark, monkeypatch):
     """Lower every size limit, so that small tables take the routes meant for huge ones."""
     monkeypatch.setattr(sampling, "MAX_LOCAL_KEYS", 0)
-    monkeypatch.setattr(factorization, "MLLIB_MAX_KEYS", 0)
+    monkeypatch.setattr(rating_blocks, "HOT_BLOCK_SHARE", 5e-6)
     monkeypatch.setattr(co_ratings, "BULK_HISTORY", 15)
+    monkeypatch.setattr(co_ratings, "SEGMENT_RATINGS", 8)
+    monkeypatch.setattr(vector_search, "REGION_ITEMS", 20)
     monkeypatch.setattr(vector_search, "SHARD_ITEMS", 12)
     monkeypatch.setattr(time_effects, "MAX_WINDOW_ROWS", 50)
     monkeypatch.setattr(lookup, "HOT_KEY_SAMPLE", 0.5)

@@ -7,6 +7,7 @@ from itertools import permutations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ratinglab.operators import co_ratings, vector_search
 from ratinglab.operators.additive import fit_effects
@@ -21,9 +22,12 @@ from tests.samples import HARD_IDS, ratings_frame, tasteful_ratings
 RANK = 4
 
 
-@pytest.mark.parametrize("bulk_history", [10_000, 12])
-def test_co_rating_sums_count_every_user(spark, monkeypatch, bulk_history):
-    monkeypatch.setattr(co_ratings, "BULK_HISTORY", bulk_history)
+@pytest.mark.parametrize(
+    "limits", [{}, {"BULK_HISTORY": 12}, {"STRIPE_ENTRIES": 600, "SEGMENT_RATINGS": 5}]
+)
+def test_co_rating_sums_count_every_user(spark, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(co_ratings, name, value)
     movies = [*HARD_IDS, *range(100, 130)]
     cells = {row[:2]: row[2] for row in tasteful_ratings(range(60), movies, 0.2)}
     cells |= {(user, movie): 1.0 + user % 4 for user in range(400) for movie in (100, 101)}
@@ -44,9 +48,22 @@ def test_co_rating_sums_count_every_user(spark, monkeypatch, bulk_history):
     assert all(list(row[2:]) == frequent[row[:2]] for row in found)
 
 
+@pytest.mark.parametrize("stripe_entries", [4000, 400, 40])
+def test_no_number_of_stripes_moves_more_than_the_pairs(spark, monkeypatch, stripe_entries):
+    monkeypatch.setattr(co_ratings, "STRIPE_ENTRIES", stripe_entries)
+    chance, n_users, length = random.Random(0), 300, 12
+    rows = [(u, m, 1.0, length) for u in range(n_users) for m in chance.sample(range(3000), length)]
+    cells = literal_table(spark, rows, "user_id BIGINT, movie_id BIGINT, value DOUBLE, length INT")
+    parcels, _ = co_ratings.stripe_parcels(cells, min_common=2)
+    entries = [n for _, n in parcels.groupBy("task").agg(F.sum(F.size("value"))).collect()]
+    assert sum(entries) <= n_users * length * (length + 1) / 2
+    assert max(entries) <= 3 * stripe_entries
+
+
 @pytest.mark.parametrize("shard_items", [10_000, 60])
 def test_exact_search_finds_the_best_despite_ties_and_exclusions(spark, monkeypatch, shard_items):
     monkeypatch.setattr(vector_search, "SHARD_ITEMS", shard_items)
+    monkeypatch.setattr(vector_search, "REGION_ITEMS", shard_items)
     chance = random.Random(0)
 
     def near(centre):
@@ -106,17 +123,34 @@ def stored_vectors(data_dir, side):
     return np.array(ids), np.array(vectors)
 
 
-def test_approximate_recommendations_are_nearly_the_best(spark, medium_dir):
+def test_approximate_recommendations_are_nearly_the_best(spark, medium_dir, monkeypatch):
     (users, p), (movies, q) = (stored_vectors(medium_dir, side) for side in ("user", "movie"))
     rated = set(stated_rows(medium_dir, "usable_ratings", "SELECT user_id, movie_id FROM ratings"))
     barred = [[(user, movie) in rated for movie in movies.tolist()] for user in users.tolist()]
     rows = recommendations.approx_recommendations(spark, medium_dir).collect()
     assert_nearly_best(rows, users.tolist(), movies.tolist(), np.where(barred, -np.inf, p @ q.T))
+    monkeypatch.setattr(vector_search, "SHARD_ITEMS", 40)
+    assert_same_rows(recommendations.approx_recommendations(spark, medium_dir), rows, tolerance=0)
+
+
+def test_the_share_of_scored_pairs_falls_as_the_catalogue_grows(spark):
+    chance, shares = np.random.default_rng(0), []
+    queries = chance.normal(size=(100, 8))
+    asking = spark.createDataFrame(enumerate(queries.tolist()), ["query_id", "vector"])
+    nothing = literal_table(spark, [], "query_id BIGINT, item_id BIGINT")
+    for n_items in (500, 5000, 50_000):
+        vectors, n_scored = chance.normal(size=(n_items, 8)), spark.sparkContext.accumulator(0)
+        items = spark.createDataFrame(enumerate(vectors.tolist()), ["item_id", "vector"])
+        rows = vector_search.best_matches(asking, items, nothing, 10, 8, False, n_scored).collect()
+        assert_nearly_best(rows, range(100), range(n_items), queries @ vectors.T)
+        shares.append(n_scored.value / (100 * n_items))
+    assert shares[0] > 2 * shares[1] > 4 * shares[2]
 
 
 @pytest.mark.parametrize("shard_items", [10_000, 150])
 def test_approximate_neighbours_are_nearly_the_nearest(spark, medium_dir, monkeypatch, shard_items):
     monkeypatch.setattr(vector_search, "SHARD_ITEMS", shard_items)
+    monkeypatch.setattr(vector_search, "REGION_ITEMS", shard_items)
     ids, vectors = stored_vectors(medium_dir, "movie")
     lengths = np.linalg.norm(vectors, axis=1)
     ids, units = ids[lengths > 0].tolist(), vectors[lengths > 0] / lengths[lengths > 0, None]
