@@ -1,16 +1,26 @@
-"""First steps that many jobs share."""
+"""First steps that many jobs share, and the options through which one job builds on another.
+
+`splits_dir` names the `splits` that `nested_splits` stored, which are then read instead of drawn.
+`model_dir` names a stored `model`, which replaces the imported factor tables. `tuning_dir` names
+the output folder of `mf_tune`, whose winner then replaces the size and penalties of `settings`.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ratinglab.operators.additive import AdditiveModel, fit_effects
-from ratinglab.operators.factorization import FactorModel
+from ratinglab.operators.factorization import DEFAULT_SETTINGS, FactorModel, FactorSettings
 from ratinglab.operators.splits import Splits, nested_splits
-from ratinglab.sources.tables import read_table, usable_ratings
+from ratinglab.sources.outputs import SUCCESS_MARKER, Outputs
+from ratinglab.sources.storage import child, exists
+from ratinglab.sources.tables import SCHEMAS, read_table, usable_ratings
+
+BEST_SETTINGS = "best_settings"
 
 
 @dataclass(frozen=True)
@@ -32,23 +42,64 @@ class Trial:
         return self.score(self.splits.test)
 
 
-def split_ratings(spark: SparkSession, data_dir: str, until: str = "test") -> Splits:
-    """The usable stored ratings, split as far as a job needs."""
-    return nested_splits(usable_ratings(spark, data_dir, spread=True), until)
+class FactorTables(NamedTuple):
+    """User and movie vectors, unchecked, and the settings that tell how long they should be."""
+
+    users: DataFrame
+    movies: DataFrame
+    settings: FactorSettings
+
+
+def split_ratings(
+    spark: SparkSession, data_dir: str, splits_dir: str | None, until: str = "test"
+) -> Splits:
+    """The splits in `splits_dir`, or else the usable ratings, split as far as a job needs."""
+    if splits_dir is None:
+        return nested_splits(usable_ratings(spark, data_dir, spread=True), until)
+    if not exists(spark, child(splits_dir, SUCCESS_MARKER)):
+        raise FileNotFoundError(f"{splits_dir} holds no finished splits")
+    undivided = {"validation": [], "test": ["dev"], "tune": ["dev", "train"]}[until]
+    if any(exists(spark, child(splits_dir, f"split={name}")) for name in undivided):
+        raise ValueError(f"The splits in {splits_dir} stop short of {until}")
+    schema = f"{SCHEMAS['ratings']}, split STRING"
+    return Splits(spark.read.schema(schema).parquet(str(splits_dir)))
 
 
-def additive_trial(spark: SparkSession, data_dir: str) -> Trial:
+def additive_trial(spark: SparkSession, data_dir: str, splits_dir: str | None) -> Trial:
     """Split the stored ratings and fit the additive model on train."""
-    splits, movies = split_ratings(spark, data_dir), read_table(spark, data_dir, "movies")
+    splits = split_ratings(spark, data_dir, splits_dir)
+    movies = read_table(spark, data_dir, "movies")
     model = fit_effects(splits.train, movies)
     return Trial(splits, model, model.scorer(movies))
 
 
-def factor_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The stored user and movie vectors, unchecked."""
-    return read_table(spark, data_dir, "user_factors"), read_table(spark, data_dir, "movie_factors")
+def movie_vectors(
+    spark: SparkSession, data_dir: str, model_dir: str | None
+) -> tuple[DataFrame, FactorSettings]:
+    """The movie vectors and settings of the model in `model_dir`, or else the imported ones."""
+    if model_dir is None:
+        return read_table(spark, data_dir, "movie_factors"), DEFAULT_SETTINGS
+    stored = Outputs(spark, model_dir)
+    return stored.read("movie_factors"), FactorSettings.load(stored)
+
+
+def factor_tables(spark: SparkSession, data_dir: str, model_dir: str | None) -> FactorTables:
+    """Like `movie_vectors`, for both sides."""
+    if model_dir is None:
+        users = read_table(spark, data_dir, "user_factors")
+    else:
+        users = Outputs(spark, model_dir).read("user_factors")
+    return FactorTables(users, *movie_vectors(spark, data_dir, model_dir))
+
+
+def stored_factor_model(spark: SparkSession, data_dir: str, model_dir: str | None) -> FactorModel:
+    """The model of `factor_tables`, without its unusable vectors."""
+    return FactorModel.from_tables(*factor_tables(spark, data_dir, model_dir))
 
 
-def stored_factor_model(spark: SparkSession, data_dir: str) -> FactorModel:
-    """The imported factor model, without its unusable vectors."""
-    return FactorModel.from_tables(*factor_tables(spark, data_dir))
+def tuned(spark: SparkSession, settings: FactorSettings, tuning_dir: str | None) -> FactorSettings:
+    """`settings` with the size and penalties that won the search in `tuning_dir`, if any."""
+    if tuning_dir is None:
+        return settings
+    best = FactorSettings.load(Outputs(spark, tuning_dir), BEST_SETTINGS)
+    return replace(best, iterations=settings.iterations, seed=settings.seed)

@@ -32,13 +32,15 @@ def movie_effect(
     )
 
 
-def movie_effect_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def movie_effect_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, splits_dir: str | None = None
+) -> DataFrame:
     """Score test with each movie's mean train rating: the baseline that other models must beat.
 
     Stores the `model`, the `predictions` with their errors, and their `score`.
     """
     outputs = Outputs.of_job(spark, "movie_effect_model", out_dir)
-    splits = split_ratings(spark, data_dir)
+    splits = split_ratings(spark, data_dir, splits_dir)
     model = fit_movie_means(splits.train)
     scored = with_error(model.predict(splits.test).select(*RATING_COLUMNS, "prediction"))
     (predictions, _), _ = run_together(
@@ -86,10 +88,14 @@ def joint_bias_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_effect_model(
-    spark: SparkSession, data_dir: str, *, penalty: float = MONTH_PENALTY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    penalty: float = MONTH_PENALTY,
+    splits_dir: str | None = None,
 ) -> DataFrame:
     """Add an effect for the month of rating, and show the test error before and after, by month."""
-    trial = additive_trial(spark, data_dir)
+    trial = additive_trial(spark, data_dir, splits_dir)
     return month_effect(trial.scored_train, trial.scored_test, penalty)
 
 

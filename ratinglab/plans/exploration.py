@@ -26,9 +26,11 @@ def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise_ratings(usable_ratings(spark, data_dir))
 
 
-def genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def genre_profile(
+    spark: SparkSession, data_dir: str, *, splits_dir: str | None = None
+) -> DataFrame:
     """Summarise how many genres stand behind a dev rating, and how many genre lists there are."""
-    dev = split_ratings(spark, data_dir, "validation").dev
+    dev = split_ratings(spark, data_dir, splits_dir, "validation").dev
     return summarise_genres(dev, read_table(spark, data_dir, "movies"))
 
 
@@ -39,32 +41,40 @@ def genre_group_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def genre_reduction_study(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, splits_dir: str | None = None
 ) -> DataFrame:
     """Weigh shorter genre lists on dev: how many groups go, against how much signal goes with them.
 
     Stores the `study`, and in `losses` the two percentages for the depth that the models use.
     """
     outputs = Outputs.of_job(spark, "genre_reduction_study", out_dir)
-    dev = split_ratings(spark, data_dir, "validation").dev
+    dev = split_ratings(spark, data_dir, splits_dir, "validation").dev
     study = outputs.write("study", genre_depth_study(dev, read_table(spark, data_dir, "movies")))
     outputs.write("losses", genre_losses(study))
     return study
 
 
 def age_profile(
-    spark: SparkSession, data_dir: str, *, min_ratings: int = MIN_RATINGS_PER_AGE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_ratings: int = MIN_RATINGS_PER_AGE,
+    splits_dir: str | None = None,
 ) -> DataFrame:
     """Show the mean train rating by movie age, and how far the well-supported ages differ."""
-    train = split_ratings(spark, data_dir).train
+    train = split_ratings(spark, data_dir, splits_dir).train
     return ratings_by_age(train, read_table(spark, data_dir, "movies"), min_ratings)
 
 
 def age_trend(
-    spark: SparkSession, data_dir: str, *, min_ratings: int = MIN_RATINGS_PER_AGE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_ratings: int = MIN_RATINGS_PER_AGE,
+    splits_dir: str | None = None,
 ) -> DataFrame:
     """Fit a smooth curve through the mean ratings of the well-supported movie ages."""
-    ages = age_profile(spark, data_dir, min_ratings=min_ratings)
+    ages = age_profile(spark, data_dir, min_ratings=min_ratings, splits_dir=splits_dir)
     return local_trend(ages.where("kept"), "age", "mean_rating")
 
 

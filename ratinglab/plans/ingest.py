@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratinglab.functions.ratings import RATING_COLUMNS
 from ratinglab.operators.audits import judge_rating_lines
+from ratinglab.operators.versions import latest_movies
 from ratinglab.sources.lines import (
     ParsedLines,
     parse_movie_lines,
@@ -46,6 +49,28 @@ def read_triplets(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return _through_files(lines, parse_triplet_lines, outputs)
 
 
+def import_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn delivered rating and movie lines into the stored tables that the other jobs start from.
+
+    Stores `tables`, a folder that can serve as their `data_dir`, and the rejected lines of both
+    inputs. Of several lines for a movie, the last counts. Returns each output's row count.
+    """
+    outputs = Outputs.of_job(spark, "import_tables", out_dir)
+    ratings = parse_rating_lines(read_table(spark, data_dir, "rating_lines"))
+    movies = parse_movie_lines(read_table(spark, data_dir, "movie_lines"))
+    tables = {
+        "tables/ratings.parquet": ratings.accepted.select(*RATING_COLUMNS),
+        "tables/movies.parquet": latest_movies(movies.accepted),
+        "rejected_rating_lines": ratings.rejected,
+        "rejected_movie_lines": movies.rejected,
+    }
+    counts = (
+        written.agg(F.lit(name).alias("output"), F.count("*").alias("n_rows"))
+        for name, written in zip(tables, outputs.write_all(**tables), strict=True)
+    )
+    return reduce(DataFrame.union, counts)
+
+
 def validate_deliveries(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -42,12 +42,12 @@ def warm_holdout(
 def nested_splits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Label each rating `validation`, `test`, `tune` or `fit`. Stores `splits`, a folder each."""
     outputs = Outputs.of_job(spark, "nested_splits", out_dir)
-    return outputs.write("splits", split_ratings(spark, data_dir, "tune").rows, ["split"])
+    return outputs.write("splits", split_ratings(spark, data_dir, None, "tune").rows, ["split"])
 
 
 def split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each holdout for size, balance, unseen users or movies, and pairs on both sides."""
-    return audit_splits(split_ratings(spark, data_dir, "tune"))
+    return audit_splits(split_ratings(spark, data_dir, None, "tune"))
 
 
 def trial_sample(

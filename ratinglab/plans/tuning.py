@@ -5,35 +5,52 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratinglab.operators.experiments import ablate, backtest_by_year, cross_validate
-from ratinglab.operators.penalties import narrow_movie_penalty, tune_effects
+from ratinglab.operators.penalties import (
+    NAMED_GRIDS,
+    Grids,
+    narrow_movie_penalty,
+    stage_grids,
+    tune_effects,
+)
 from ratinglab.plans.common import split_ratings
 from ratinglab.sources.outputs import Outputs
 from ratinglab.sources.tables import read_table, usable_ratings
 
 
-def penalty_curves(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def penalty_curves(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    grids: Grids = NAMED_GRIDS,
+    splits_dir: str | None = None,
+) -> DataFrame:
     """Tune the four penalties in turn and give each one's whole error curve.
 
     A finished stage is refitted on all of train. Stores the winners in `penalties`.
     """
     outputs = Outputs.of_job(spark, "penalty_curves", out_dir)
-    splits = split_ratings(spark, data_dir, "tune")
-    curves = tune_effects(splits.fit, splits.tune, read_table(spark, data_dir, "movies")).curves
+    splits = split_ratings(spark, data_dir, splits_dir, "tune")
+    movies = read_table(spark, data_dir, "movies")
+    curves = tune_effects(splits.fit, splits.tune, movies, stage_grids(grids)).curves
     outputs.write("penalties", curves.where("best").drop("best"))
     return curves
 
 
-def penalty_curves_leak_free(spark: SparkSession, data_dir: str) -> DataFrame:
+def penalty_curves_leak_free(
+    spark: SparkSession, data_dir: str, *, grids: Grids = NAMED_GRIDS, splits_dir: str | None = None
+) -> DataFrame:
     """Tune the four penalties with no tuning row in any fit, so that the curves are honest."""
-    splits, movies = split_ratings(spark, data_dir, "tune"), read_table(spark, data_dir, "movies")
-    return tune_effects(splits.fit, splits.tune, movies, refit=False).curves
+    splits = split_ratings(spark, data_dir, splits_dir, "tune")
+    movies = read_table(spark, data_dir, "movies")
+    return tune_effects(splits.fit, splits.tune, movies, stage_grids(grids), refit=False).curves
 
 
 def coarse_to_fine_tuning(
-    spark: SparkSession, data_dir: str, *, resolution: float = 0.25
+    spark: SparkSession, data_dir: str, *, resolution: float = 0.25, splits_dir: str | None = None
 ) -> DataFrame:
     """Find the movie penalty for unfamiliar data by narrowing a wide grid around its best point."""
-    splits = split_ratings(spark, data_dir, "tune")
+    splits = split_ratings(spark, data_dir, splits_dir, "tune")
     return narrow_movie_penalty(splits.fit, splits.tune, resolution=resolution)
 
 
@@ -43,9 +60,11 @@ def bias_cross_validation(spark: SparkSession, data_dir: str, *, folds: int = 5)
     return cross_validate(usable_ratings(spark, data_dir, spread=True), movies, folds=folds)
 
 
-def effect_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+def effect_ablation(
+    spark: SparkSession, data_dir: str, *, splits_dir: str | None = None
+) -> DataFrame:
     """Give the test error of every subset of the four effects, to see which are worth keeping."""
-    splits = split_ratings(spark, data_dir)
+    splits = split_ratings(spark, data_dir, splits_dir)
     return ablate(splits.train, splits.test, read_table(spark, data_dir, "movies"))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratinglab.functions.metrics import shrunk_bias
 from ratinglab.functions.ratings import RATING_COLUMNS
+from ratinglab.operators.lookup import dimension
 from ratinglab.operators.totals import MOVIE_PENALTY, add_up, rating_totals
 from ratinglab.operators.versions import (
     latest_movies,
@@ -18,7 +19,7 @@ from ratinglab.runtime import run_together
 from ratinglab.sources.change_log import MergedTable
 from ratinglab.sources.lines import parse_movie_lines, parse_rating_lines
 from ratinglab.sources.outputs import Outputs
-from ratinglab.sources.storage import checkpoint, scratch_table
+from ratinglab.sources.storage import scratch_table
 from ratinglab.sources.tables import SCHEMAS, read_table, usable_ratings
 
 START = "start"
@@ -90,16 +91,17 @@ def refresh_movie_effects(
     history = rating_totals(usable_ratings(spark, data_dir), "movie_id")
     delivered, _ = run_together(
         spark,
-        lambda: checkpoint(rating_totals(accepted, "delivery", "movie_id")),
+        lambda: dimension(rating_totals(accepted, "delivery", "movie_id"), "movie_id"),
         lambda: state.apply(START, history),
     )
 
     applied = state.labels()
     overall_n, overall_total = add_up(state.read()).fillna(0).first()
-    for delivery, n, total in sorted(add_up(delivered, "delivery").collect()):
+    for delivery, n, total in sorted(add_up(delivered.frame, "delivery").collect()):
         if _label(delivery) not in applied:
             overall_n, overall_total = overall_n + n, overall_total + total
-            after = _totals_after(state.read(), delivered.where(F.col("delivery") == delivery))
+            new = delivered.where(F.col("delivery") == delivery)
+            after = _totals_after(state.read(only=new.matching), new.frame)
             mu = F.lit(overall_total / overall_n)
             bias = shrunk_bias(F.col("total"), F.col("n"), mu, penalty)
             state.apply(_label(delivery), after.withColumns({"mu": mu, "bias": bias}))

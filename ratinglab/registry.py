@@ -22,11 +22,13 @@ from ratinglab.plans import (
     study,
     tuning,
     upkeep,
+    workflows,
 )
 from ratinglab.streaming import jobs as streams
 
 JOB_MODULES = (
     study,
+    workflows,
     ingest,
     quality,
     upkeep,

@@ -2,7 +2,8 @@
 
 A change set is one folder, and counts only once its write has finished. Offering a label again
 does nothing, so a job that is retried or resumed neither loses nor doubles rows. A table expects
-one writer at a time.
+one writer at a time. It lists its folders once, when it is opened, so applying a change set costs
+the same however many came before; open it anew to see what another writer has added.
 """
 
 from __future__ import annotations
@@ -28,21 +29,25 @@ class ChangeLog:
         self.spark = home.spark
         self.schema = schema
         self._changes = home.within("changes")
+        self._names = self._changes.finished()
+        self._labels = dict.fromkeys(name.partition("-")[2] for name in self._names)
 
     def labels(self) -> list[str]:
         """The labels of the change sets applied so far, oldest first."""
-        return [name.partition("-")[2] for name in self._changes.finished()]
+        return list(self._labels)
 
     def apply(self, label: str, rows: DataFrame) -> bool:
         """Store `rows` as the change set `label`. Returns false if that was done before.
 
         Columns outside the schema are dropped, and those that `rows` lack read as null.
         """
-        applied = self.labels()
-        if label in applied:
+        if label in self._labels:
             return False
         columns = [name for name in StructType.fromDDL(self.schema).names if name in rows.columns]
-        self._changes.write(f"{_serial(len(applied) + 1)}-{label}", rows.select(*columns))
+        name = f"{_serial(len(self._names) + 1)}-{label}"
+        self._changes.write(name, rows.select(*columns))
+        self._names.append(name)
+        self._labels[label] = None
         return True
 
     def read(self) -> DataFrame:
@@ -53,8 +58,8 @@ class ChangeLog:
         """The rows of all change sets."""
         return self._read(self._change_folders())
 
-    def _change_folders(self) -> list[str]:
-        return [self._changes.path(name) for name in self._changes.finished()]
+    def _change_folders(self, after: int = 0) -> list[str]:
+        return [self._changes.path(name) for name in self._names[after:]]
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -77,6 +82,7 @@ class MergedTable(ChangeLog):
         self.merge = merge
         self.compact_every = compact_every
         self._snapshots = home.within("snapshots")
+        self._n_covered = max(map(int, self._snapshots.finished()), default=0)
 
     def apply(self, label: str, rows: DataFrame) -> bool:
         """Upsert `rows` as the change set `label`. Returns false if that was done before."""
@@ -94,13 +100,12 @@ class MergedTable(ChangeLog):
     def compact(self) -> None:
         """Write the current rows as a snapshot, which readers scan without merging."""
         if len(self._live_folders()) > 1:
-            self._snapshots.write(_serial(len(self.labels())), self.read())
+            self._snapshots.write(_serial(len(self._names)), self.read())
+            self._n_covered = len(self._names)
 
     def _live_folders(self) -> list[str]:
-        changes, snapshots = self._change_folders(), self._snapshots.finished()
-        if not snapshots:
-            return changes
-        return [self._snapshots.path(snapshots[-1]), *changes[int(snapshots[-1]) :]]
+        snapshot = [self._snapshots.path(_serial(self._n_covered))] if self._n_covered else []
+        return snapshot + self._change_folders(after=self._n_covered)
 
 
 def _serial(number: int) -> str:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglab.functions.ratings import HIGHEST_RATING, LOWEST_RATING
+from ratinglab.operators.ordering import number_rows
 
 # The forms of the fields. Eighteen digits always fit a 64-bit id.
 ID = "[0-9]{1,18}"
@@ -45,6 +46,17 @@ def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> D
     return spark.read.schema("raw_line STRING").text(path, lineSep=line_end)
 
 
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """Add `line_id` to the result of `read_lines`: 1, 2, 3 and so on, through the files by name."""
+    place = {
+        "file": F.col("_metadata.file_path"),
+        "block": F.col("_metadata.file_block_start"),
+        "serial": F.monotonically_increasing_id(),
+    }
+    numbered = number_rows(lines.withColumns(place), list(place), "line_id")
+    return numbered.select("line_id", "raw_line")
+
+
 def has_form(text: Column, form: str) -> Column:
     """Whether all of `text` matches. Unlike `$`, `\\z` does not forgive a final line separator."""
     return text.rlike(rf"\A{form}\z")

@@ -9,14 +9,19 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from ratinglab.runtime import run_together
 from ratinglab.sources.lines import read_lines
-from ratinglab.sources.storage import child, locate, new_folder
+from ratinglab.sources.storage import child, exists, locate, new_folder
 
 logger = logging.getLogger(__name__)
 
 SUCCESS_MARKER = "_SUCCESS"
+BYTE_ORDER_MARK = "\ufeff"
+
+# The ids that `monotonically_increasing_id` sets aside for each partition.
+_ROWS_PER_PARTITION = 1 << 33
 
 # Jobs resume by looking for the marker, so they ask for it even where a cluster turns it off.
 _WRITE_OPTIONS = {
@@ -61,8 +66,7 @@ class Outputs:
 
     def has(self, name: str) -> bool:
         """Whether this or an earlier run finished writing `name`."""
-        file_system, marker = locate(self.spark, child(self.folder, name, SUCCESS_MARKER))
-        return file_system.exists(marker)
+        return exists(self.spark, child(self.folder, name, SUCCESS_MARKER))
 
     def finished(self) -> list[str]:
         """The names of all outputs for which `has` holds, sorted."""
@@ -83,8 +87,16 @@ class Outputs:
         return self.spark.read.schema(frame.schema).parquet(self.path(name))
 
     def write_text(self, name: str, lines: DataFrame) -> DataFrame:
-        """Like `write`, for the column `raw_line` as headerless UTF-8 text files."""
-        _writer(lines.select("raw_line")).text(self.path(name))
+        """Like `write`, for the column `raw_line` as headerless UTF-8 text files.
+
+        Readers drop a byte order mark at the start of a file. So if a file's first line begins with
+        that character, the file gets a mark of its own, and the line comes back as it was.
+        """
+        line = F.col("raw_line")
+        opens_file = F.monotonically_increasing_id() % _ROWS_PER_PARTITION == 0
+        mark = F.when(opens_file & line.startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK).otherwise("")
+        marked = lines.select(F.concat(mark, line))
+        _writer(marked).option("maxRecordsPerFile", 0).text(self.path(name))
         return read_lines(self.spark, self.path(name), line_end="\n")
 
     def write_all(self, **frames: DataFrame) -> list[DataFrame]:
@@ -106,5 +118,13 @@ class Outputs:
         return self.write(name, build(), partition_by)
 
 
+def write_new(frame: DataFrame, location: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a Parquet table to a place that no job has claimed, unless it holds any file."""
+    file_system, path = locate(frame.sparkSession, str(location))
+    if file_system.exists(path) and len(file_system.listStatus(path)):
+        raise FileExistsError(f"{location} holds files, but no finished table")
+    _writer(frame).parquet(str(location), "append", list(partition_by))
+
+
 def _writer(frame: DataFrame) -> DataFrameWriter:
     return frame.write.options(**_WRITE_OPTIONS).mode("overwrite")

@@ -30,6 +30,12 @@ def locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or a folder at `location`."""
+    file_system, path = locate(spark, location)
+    return file_system.exists(path)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
 

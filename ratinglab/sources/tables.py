@@ -1,12 +1,17 @@
-"""The stored input tables. Each lies in a data folder as `<name>.parquet`, a file or a folder."""
+"""The stored input tables. Each lies in a data folder as `<name>.parquet`, a file or a folder.
+
+In place of a table of lines, the folder may hold the delivered text itself: see `TEXT_FILES`.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratinglab.functions.ratings import on_scale
 from ratinglab.runtime import task_slots
-from ratinglab.sources.storage import child
+from ratinglab.sources.lines import numbered_lines, read_lines
+from ratinglab.sources.storage import child, exists
 
 SCHEMAS = {
     "ratings": "user_id BIGINT, movie_id BIGINT, rating DOUBLE, ts BIGINT",
@@ -18,6 +23,11 @@ SCHEMAS = {
     "user_factors": "user_id BIGINT, factors ARRAY<FLOAT>",
     "movie_factors": "movie_id BIGINT, factors ARRAY<FLOAT>",
 }
+TEXT_FILES = {
+    "rating_lines": "ratings.dat",
+    "movie_lines": "movies.dat",
+    "triplet_lines": "triplets.txt",
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -31,6 +41,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     `spread` prepares for costly work per row, by giving every task slot a share of a table that has
     too few partitions. A large table has enough and is not shuffled.
     """
+    if name in TEXT_FILES and not exists(spark, table_path(data_dir, name)):
+        return _read_text_table(spark, child(data_dir, TEXT_FILES[name]), name)
     rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
     if spread and 2 * rows.rdd.getNumPartitions() <= task_slots(spark):
         return rows.repartition(task_slots(spark), "_metadata.row_index")
@@ -40,3 +52,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
 def usable_ratings(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """The stored ratings that lie on the star scale, repeats included."""
     return read_table(spark, data_dir, "ratings", spread).where(on_scale())
+
+
+def _read_text_table(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """Text files as one delivery. Only in a catalogue does order matter, so only that is sorted."""
+    lines = read_lines(spark, location)
+    if name == "movie_lines":
+        return numbered_lines(lines)
+    delivery = [F.lit(1).alias("delivery")] if name == "rating_lines" else []
+    return lines.select(F.monotonically_increasing_id().alias("line_id"), *delivery, "raw_line")

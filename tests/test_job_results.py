@@ -20,13 +20,28 @@ JOIN_HEAVY_JOBS = [
 ]
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_result_is_as_stated(spark, data_dir, name, capsys):
-    result = JOBS[name](spark, data_dir)
-    assert_matches_sql(result, data_dir, name)
+@pytest.fixture
+def explain_every_step(spark, monkeypatch):
+    """Print the plan of whatever is written, checkpointed or collected, before it runs."""
+    frame_type = type(spark.range(0))
+
+    def explained(action):
+        def run(frame, *arguments):
+            frame.explain()
+            return action(frame, *arguments)
+
+        return run
+
+    monkeypatch.setattr(frame_type, "write", property(explained(frame_type.write.fget)))
+    for name in ("checkpoint", "collect"):
+        monkeypatch.setattr(frame_type, name, explained(getattr(frame_type, name)))
 
-    result.explain()
+
+@pytest.mark.parametrize("name", STATED_JOBS)
+def test_result_is_as_stated(spark, data_dir, name, explain_every_step, capsys):
+    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, name)
     plan = capsys.readouterr().out
+    assert "Physical Plan" in plan
     for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert slow_step not in plan
 

@@ -15,7 +15,7 @@ from ratinglab.sources.storage import scratch_table, shared_folder
 from ratinglab.sources.tables import read_table
 from ratinglab.sources.triplets import import_pairs, import_triplets, pair_lines, triplet_lines
 from tests.comparison import assert_same_rows
-from tests.samples import HARD_IDS, ratings_frame
+from tests.samples import HARD_IDS, ratings_frame, write_tables
 
 
 def lines_frame(spark, lines):
@@ -60,6 +60,22 @@ def test_every_line_is_accepted_or_quarantined_unchanged(spark, awkward_dir, tmp
     assert rejected.exceptAll(delivered).isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "line"),
+    [
+        (ingest.read_ratings, "rating_lines", (1, "\ufeff1::2::4::5")),
+        (ingest.read_movies, "movie_lines", ("\ufeff1::Film::A",)),
+        (ingest.read_triplets, "triplet_lines", ("\ufeff1 2 3",)),
+    ],
+)
+def test_a_byte_order_mark_is_no_digit_even_on_the_first_line(spark, tmp_path, job, table, line):
+    # Lines made up for this test, damaged on purpose.
+    data_dir = write_tables(tmp_path / "data", {table: [(1, *line), (2, *line)]})
+    assert job(spark, data_dir, str(tmp_path / "out")).isEmpty()
+    rejected = spark.read.parquet(str(tmp_path / "out" / "rejected"))
+    assert [row.raw_line for row in rejected.collect()] == [line[-1]] * 2
+
+
 def test_triplets_survive_export_and_import(spark, tmp_path):
     rows = [(each, each, stars) for each in HARD_IDS for stars in (4.0, 0.5, 10 / 3)]
     outputs = Outputs(spark, str(tmp_path))
@@ -122,3 +138,15 @@ def test_compaction_does_not_change_a_merged_table(spark, tmp_path):
         singles = [(movie, 1, 1.0) for movie in range(1, number + 1)]
         assert_same_rows(table.read(), [(0, number, 2.0 * number), *singles])
     assert len(home.within("snapshots").finished()) == 1
+
+
+def test_an_open_table_never_lists_its_history_again(spark, tmp_path, monkeypatch):
+    home = Outputs(spark, str(tmp_path))
+    table = MergedTable(home, "id BIGINT", lambda rows: rows.distinct(), compact_every=2)
+    with monkeypatch.context() as patch:
+        patch.setattr(Outputs, "finished", lambda _: pytest.fail("The history was listed"))
+        for number in range(4):
+            table.apply(f"change-{number}", spark.range(number + 1))
+    reopened = MergedTable(home, "id BIGINT", table.merge)
+    assert reopened.labels() == table.labels()
+    assert_same_rows(reopened.read(), spark.range(4))
