@@ -1,7 +1,7 @@
 """Judges URLs by explicit rules first and by a logistic regression on their spelling otherwise.
 
 Features, gradients and scores are all DataFrame expressions. Judging is one narrow projection;
-the only data that reach the driver are the gradients, one number per hash bucket.
+the only data that reach the driver are the derivatives, two numbers per hash bucket.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from ratinglab.sources.storage import measured_checkpoint
 ALLOW, BLOCK = "allow", "block"
 NGRAM_LENGTHS = (3, 4, 5)
 EXAMPLES_PER_TASK = 100_000
+FIRST_STEP = 0.01
 RESULT_COLUMNS = ("host", "path", "rule", "verdict", "block_score")
 
 
@@ -48,15 +49,20 @@ class UrlModel:
 
 
 def fit_url_model(
-    labelled: DataFrame, n_buckets: int = 1 << 15, penalty: float = 5e-4, n_steps: int = 15
+    labelled: DataFrame, n_buckets: int = 1 << 15, penalty: float = 2e-5, n_steps: int = 10
 ) -> UrlModel:
     """Minimise the L2-penalised log loss over all rows of `url` and the Boolean `blocked`.
 
     The intercept is fixed at the smoothed base rate, which is then the score of a URL unlike any
-    seen. Each step is one aggregation, and its length follows Barzilai and Borwein (1988). Rows
-    without a label are left out, and repeated rows count as often as they occur. Without any
+    seen. Each step is one aggregation. It divides the gradient by each bucket's curvature, so that
+    rare n-grams settle as fast as common ones, and takes its length from the step before (Barzilai
+    and Borwein, 1988).
+
+    Rows without a label are left out, and repeated rows count as often as they occur. Without any
     labelled row the model scores every URL 0.5.
     """
+    if penalty <= 0:
+        raise ValueError("The penalty must be positive")
     url = text_of("url")
     examples, found = measured_checkpoint(
         labelled.where(F.col("blocked").isNotNull()).select(
@@ -71,10 +77,11 @@ def fit_url_model(
     weights, move, last_gradient = np.zeros((3, n_buckets))
     for _ in range(n_steps if found["n"] else 0):
         model = UrlModel(tuple(weights.round(6).tolist()), intercept)
-        gradient = _loss_gradient(examples, model) / found["n"] + penalty * weights
+        slopes, curvature = _loss_derivatives(examples, model) / found["n"]
+        gradient, curvature = slopes + penalty * weights, curvature + penalty
         change = gradient - last_gradient
-        length = (move @ change) / (change @ change) if move @ change > 0 else 1.0
-        move, last_gradient = -length * gradient, gradient
+        length = move @ change / (change**2 / curvature).sum() if move @ change > 0 else FIRST_STEP
+        move, last_gradient = -length * gradient / curvature, gradient
         weights += move
     return UrlModel(tuple(weights.round(6).tolist()), intercept)
 
@@ -131,17 +138,17 @@ def _feature_value(buckets: Column) -> Column:
     return 1 / F.sqrt(F.greatest(F.size(buckets), F.lit(1)))
 
 
-def _loss_gradient(examples: DataFrame, model: UrlModel) -> np.ndarray:
-    """The gradient for each bucket, summed over the examples."""
-    buckets = F.col("buckets")
-    slope = (model.probability(buckets) - F.col("label")) * _feature_value(buckets)
+def _loss_derivatives(examples: DataFrame, model: UrlModel) -> np.ndarray:
+    """For each bucket, summed over the examples: the gradient, and the greatest curvature."""
+    buckets, value = F.col("buckets"), F.col("value")
+    error = model.probability(buckets) - F.col("label")
     sums = (
-        examples.withColumn("slope", slope)
-        .select(F.explode(buckets).alias("bucket"), "slope")
+        examples.withColumns({"error": error, "value": _feature_value(buckets)})
+        .select(F.explode(buckets).alias("bucket"), "error", "value")
         .groupBy("bucket")
-        .sum("slope")
+        .agg(F.sum(F.col("error") * value), F.sum(value * value / 4))
     )
-    gradient = np.zeros(len(model.weights))
-    for bucket, total in sums.collect():
-        gradient[bucket] = total
-    return gradient
+    derivatives = np.zeros((2, len(model.weights)))
+    for bucket, *totals in sums.collect():
+        derivatives[:, bucket] = totals
+    return derivatives
