@@ -8,7 +8,7 @@ from collections.abc import Iterable
 
 import pyarrow as pa
 
-from ratinglab.llm.kernels.subtrees import Block, Element, parse
+from ratinglab.llm.kernels.subtrees import Block, Element, parse, place_hash
 
 # Tags, and words of class, id and role attributes, that mark what surrounds an article.
 FURNITURE_TAGS = frozenset(
@@ -16,11 +16,13 @@ FURNITURE_TAGS = frozenset(
 )
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies dialog disqus footer gdpr header masthead"
-    " menu modal nav navbar navigation newsletter notice pagination popup promo related replies"
-    " reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    " complementary consent contentinfo cookie cookies dialog footer gdpr header masthead menu"
+    " modal nav navbar navigation newsletter notice pagination popup promo related replies reply"
+    " share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
-HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
+# Words of the same attributes that mark an article or a part of it.
+ARTICLE_WORDS = frozenset("article entry post story".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -30,14 +32,14 @@ _TEXTS = pa.struct([("text", pa.string()), ("n_template_blocks", pa.int64())])
 
 
 def subtree_hashes(pages: pa.Array, use_cues: bool) -> pa.StructArray:
-    """For each page, a hash of its article and the hashes of all its subtrees."""
+    """For each page, a hash of its article, and those of all subtrees and the article's place."""
     rows = []
     for html in pages:
         elements, blocks = parse(html.as_py())
         furniture = _furniture(elements) if use_cues else set()
         main = _main_element(elements, [each for each in blocks if each.owner not in furniture])
         hashes = {each.content for each in elements[1:]} | {each.shape for each in elements[1:]}
-        rows.append((main.content, list(hashes)))
+        rows.append((main.content, [*hashes, place_hash(main)]))
     return pa.array(rows, _HASHES)
 
 
@@ -54,10 +56,13 @@ def _main_text(html: str, common: set[int], fixed: set[int], use_cues: bool) ->
     elements, blocks = parse(html)
     furniture = _furniture(elements) if use_cues else set()
     unmarked = [block for block in blocks if block.owner not in furniture]
+    own = [block for block in unmarked if block.owner.content not in common]
+    headline = _headline(own)
     tagged = [each for each in elements if use_cues and each.tag == "article"]
     tagged = [each for each in tagged if each not in furniture]
-    articles = tagged or [_untagged_article(elements, unmarked, common)]
-    inside, above = _subtrees(elements, articles), _ancestors(articles)
+    tagged = list(_ancestors([headline]).intersection(tagged)) or tagged
+    articles = tagged or [_untagged_article(elements, unmarked, own, common)]
+    inside, above = _subtrees(elements, [*articles, headline]), _ancestors([*articles, headline])
 
     beside = (each for each in elements if each not in inside and each not in above)
     recurring = [each for each in beside if each.content in common or each.shape in common]
@@ -68,7 +73,7 @@ def _main_text(html: str, common: set[int], fixed: set[int], use_cues: bool) ->
     template = _subtrees(elements, recurring)
     left = [block for block in blocks if block.owner not in template]
 
-    is_confined = bool(tagged or (not common and _headline(unmarked)))
+    is_confined = bool(tagged or (headline and (not common or place_hash(articles[0]) in fixed)))
     texts = (
         block.text
         for block in left
@@ -79,28 +84,30 @@ def _main_text(html: str, common: set[int], fixed: set[int], use_cues: bool) ->
     return "\n".join(texts), len(blocks) - len(left)
 
 
-def _untagged_article(elements: list[Element], blocks: list[Block], common: set[int]) -> Element:
-    """The main element by the page's own text, unless a longer, headed one is a recurring copy."""
-    own = [block for block in blocks if block.owner.content not in common]
-    main = _main_element(elements, own)
-    if _headline(own) is None and _headline(blocks) is not None:
-        copied = _main_element(elements, blocks)
-        if copied.n_chars > main.n_chars and copied not in _ancestors([main]):
+def _untagged_article(
+    elements: list[Element], blocks: list[Block], own: list[Block], common: set[int]
+) -> Element:
+    """The main element by the page's `own` blocks, or a longer, headed one that recurs."""
+    main = _main_element(elements, own, common)
+    if _headline(blocks) is not _headline(own):
+        copied = _main_element(elements, blocks, common)
+        n_seen = copied.n_chars - _n_chars(own, _subtrees(elements, [copied]))
+        if n_seen > main.n_chars and copied not in _ancestors([main]):
             return copied
     return main
 
 
-def _headline(blocks: list[Block]) -> Element | None:
-    headlines = (each.owner for each in blocks if each.owner.tag == "h1" and not each.is_links)
-    return next(headlines, None)
-
+def _main_element(
+    elements: list[Element], blocks: list[Block], common: set[int] = frozenset()
+) -> Element:
+    """The smallest element around the headline, or else the densest one, that holds the article.
 
-def _main_element(elements: list[Element], blocks: list[Block]) -> Element:
-    """The smallest element around the headline with a fair amount of text, or else the densest."""
+    It must have a fair amount of text, or lie where many pages of the site have their article.
+    """
     direct, total = Counter(), Counter()
     for block in blocks:
         if not block.is_links and block.owner.tag not in HEADINGS:
-            is_leaf = all(isinstance(child, str) for child in block.owner.children)
+            is_leaf = len(block.owner.children) == 1 or block.owner.tag == "p"
             direct[(is_leaf and block.owner.parent) or block.owner] += len(block.text)
             total[block.owner] += len(block.text)
     for element in reversed(elements[1:]):
@@ -108,41 +115,50 @@ def _main_element(elements: list[Element], blocks: list[Block]) -> Element:
     if not direct:
         return elements[0]
     densest, most = direct.most_common(1)[0]
-    main = _headline(blocks) or densest
-    while 4 * total[main] < most:
+    main = start = _headline(blocks) or densest
+    while 4 * total[main] < most and place_hash(main) not in common:
         main = main.parent
-    return main
+    # A section that only a lesser heading opens is one of several that make up the article.
+    return main.parent if main.tag == "section" and start.tag == "h2" else main
+
+
+def _headline(blocks: list[Block]) -> Element | None:
+    """The first top-level heading that is no link, or failing that, the first of the next level."""
+    owners = (each.owner for each in blocks if each.owner.tag in ("h1", "h2") and not each.is_links)
+    return min(owners, key=lambda owner: owner.tag, default=None)
 
 
 def _furniture(elements: list[Element]) -> set[Element]:
     """The subtrees whose markup says that they are no part of the article."""
-    landmarks = _ancestors(each for each in elements if each.tag in ("h1", "main"))
-    content = _subtrees(elements, (each for each in elements if each.tag in ("article", "main")))
-    mains = [each for each in elements if each.tag == "main"]
-    marked = list({*elements} - _subtrees(elements, mains) - _ancestors(mains)) if mains else []
+    mains, articles, headlines = (
+        [each for each in elements if each.tag == tag] for tag in ("main", "article", "h1")
+    )
+    in_main, in_article = _subtrees(elements, mains), _subtrees(elements, articles)
+    landmarks = _ancestors([*headlines, *mains] or articles[:1])
+    marked = list({*elements} - in_main - _ancestors(mains)) if mains else []
+    marked += [each for each in articles if each.parent in in_article and each not in landmarks]
     for element in elements:
         names = element.attributes and " ".join(_NAMES.findall(element.attributes))
-        if (
-            element.tag in FURNITURE_TAGS
-            or (names and FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names))))
-            or (element.attributes and _HIDDEN.search(element.attributes))
-        ):
+        words = {word.lower() for word in _NAME_WORD.findall(names)} if names else frozenset()
+        is_hidden = element.attributes and _HIDDEN.search(element.attributes)
+        if element.tag in FURNITURE_TAGS or words & FURNITURE_WORDS or is_hidden:
             # A wrapper of the whole layout, or the header with the headline, may bear such a name.
-            is_central = element in content or 2 * element.n_chars > elements[0].n_chars
-            if not (element in landmarks and is_central):
+            is_content = element in in_main or element in in_article or words & ARTICLE_WORDS
+            is_wrapper = 2 * element.n_chars > elements[0].n_chars and element.tag != "header"
+            if not (element in landmarks and (is_content or is_wrapper)):
                 marked.append(element)
     return _subtrees(elements, marked)
 
 
-def _subtrees(elements: list[Element], roots: Iterable[Element]) -> set[Element]:
-    found = set(roots)
+def _subtrees(elements: list[Element], roots: Iterable[Element | None]) -> set[Element]:
+    found = set(roots) - {None}
     for element in elements if found else ():
         if element.parent in found:
             found.add(element)
     return found
 
 
-def _ancestors(elements: Iterable[Element]) -> set[Element]:
+def _ancestors(elements: Iterable[Element | None]) -> set[Element]:
     """The elements themselves and all that hold them."""
     found = set()
     for element in elements:

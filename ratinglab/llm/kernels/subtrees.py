@@ -27,8 +27,8 @@ _MARKUP = re.compile(
     r"|<[!?][^>]*>?",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
-_CLASS = re.compile(r"""\bclass\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_NO_DIGITS = str.maketrans("", "", "0123456789")
+_NAMES = re.compile(r"""\b(?:class|id)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+_NUMBER = re.compile(r"[-_]\d+")
 
 
 class Element:
@@ -37,6 +37,7 @@ class Element:
     def __init__(self, tag: str, attributes: str, parent: Element | None):
         self.tag, self.attributes, self.parent = tag, attributes, parent
         self.children: list[Element | str] = []
+        self.depth = parent.depth + 1 if parent else 0
         self.content = self.shape = self.n_chars = 0
 
 
@@ -83,6 +84,17 @@ def parse(html: str) -> tuple[list[Element], list[Block]]:
     return [each for each in elements if each.n_chars or each.parent is None], blocks
 
 
+def place_hash(element: Element) -> int:
+    """A hash of where an element lies, whatever it holds."""
+    return xxh3_64_intdigest(f"{element.depth}{_start_tag(element)}".encode()) >> 1
+
+
+def _start_tag(element: Element) -> str:
+    """The tag with its class and id, less the numbers, as in `post-17`, that differ by page."""
+    names = element.attributes and "".join(_NAMES.findall(element.attributes))
+    return f"<{element.tag} {_NUMBER.sub('', names)}>"
+
+
 def _ends_before(open_tag: str, next_tag: str) -> bool:
     group = SIBLING_GROUPS.get(open_tag)
     ends_row = next_tag == "tr" and (group == "td" or open_tag == "tr")
@@ -101,7 +113,6 @@ def _hash_subtree(element: Element) -> None:
             contents.append(str(child.content))
             shapes.add(child.shape)
             element.n_chars += child.n_chars
-    classes = element.attributes and "".join(_CLASS.findall(element.attributes))
-    markup = f"<{element.tag} {classes.translate(_NO_DIGITS)}>{sorted(shapes)}"
+    markup = f"{_start_tag(element)}{sorted(shapes)}"
     element.content = xxh3_64_intdigest("\n".join(contents).encode()) >> 1
     element.shape = xxh3_64_intdigest(markup.encode()) >> 1

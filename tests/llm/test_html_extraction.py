@@ -22,6 +22,9 @@ SINGLE_PAGES = {
     "<h1>Title</h1></header><p>Body with <a href=/x>a link</a> in it.</p><div class='ad-slot'>buy"
     "</div><form><p>mail</p></form></article><section id=comments><article>me too</article>"
     "</section></main><aside>side</aside></div><p>loose</p>": "Title\nBody with a link in it.",
+    "<div class=with-sidebar><article><p>Body<article>A reply</article></article></div>": "Body",
+    "<div><div class=post-header><h1>Title</h1></div><p>Body</div><div>More": "Title\nBody",
+    "<div><section><h2>A</h2>one</section><section><h2>B</h2>two</section></div>": "A\none\nB\ntwo",
     "<div>" * 5000 + "deep": "deep",
     f"<p>{LONG}</p><p unfinished='": LONG,
 }
@@ -63,6 +66,12 @@ def test_recurring_subtrees_go_but_a_popular_quotation_stays(spark, both_paths,
     ]
 
 
+def test_a_short_article_is_found_where_the_site_keeps_its_articles(spark):
+    rows = [(f"http://a.test/{n}", page(n, article(n))) for n in range(6)]
+    rows.append(("http://a.test/brief", page(8, ["In brief", "It is true."])))
+    assert texts_of(spark, rows)[-1] == "In brief\nIt is true."
+
+
 def test_a_template_holds_only_for_its_own_host(spark):
     rows = [(f"http://A.test/{n}", page(n, article(n))) for n in range(5)]
     rows.append(("http://b.test/", page(9, article(9))))
