@@ -13,7 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratinglab.llm.columns import carried
 from ratinglab.llm.jobs import is_held_out, packing_layout
-from ratinglab.llm.language_id import fit_language_model, identify_languages, is_identified
+from ratinglab.llm.language_id import (
+    fit_language_model,
+    has_letter,
+    identify_languages,
+    is_identified,
+)
 from ratinglab.llm.mixing import emit_copies, plan_mix
 from ratinglab.llm.near_duplicates import drop_near_duplicates
 from ratinglab.llm.quality import apply_policy, rule_ledger
@@ -22,8 +27,13 @@ from ratinglab.sources.outputs import Outputs
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not clearly in one of the languages that the corpus labels."""
+    """Drop the documents that are not clearly in one of the languages that the corpus labels.
+
+    If there is no label to learn from, only the documents without a letter go.
+    """
     model = fit_language_model(docs.where(~is_held_out()))
+    if not model.languages:
+        return docs.where(has_letter())
     predicted = identify_languages(docs.select(carried(docs), "text"), model)
     return predicted.where(is_identified()).select("row.*")
 

@@ -126,10 +126,14 @@ def gradients(
 def train(
     texts: pa.Array, labels: np.ndarray, n_hidden: int, n_steps: int, batch_windows: int, seed: int
 ) -> Weights:
-    """Fit with Adam and a falling learning rate, drawing every language equally often."""
+    """Fit with Adam and a falling learning rate.
+
+    A language is drawn in proportion to the root of its size, so a rare one is learned but a stray
+    label cannot claim a common language's texts.
+    """
     random, windows = np.random.default_rng(seed), cut_windows(texts)
     labels = labels[windows.owners]
-    chances = 1 / np.bincount(labels)[labels]
+    chances = np.bincount(labels)[labels] ** -0.5
     weights = initial_weights(n_hidden, labels.max() + 1, random)
     means, squares = ([np.zeros_like(each) for each in weights] for _ in range(2))
     batches = random.choice(len(labels), (n_steps, batch_windows), p=chances / chances.sum())

@@ -92,9 +92,15 @@ def is_identified(min_score: float = 0.4) -> Column:
     return (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
 
 
+def has_letter() -> Column:
+    """Whether `text` could be in any language."""
+    return text_of().rlike(r"\p{L}")
+
+
 def _excerpts(docs: DataFrame, training: Training) -> DataFrame:
-    labelled = docs.select(F.col("lang").cast("string").alias("lang"), text_of().alias("text"))
-    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    labelled = docs.where(F.col("lang").isNotNull() & has_letter()).select(
+        F.col("lang").cast("string").alias("lang"), text_of().alias("text")
+    )
     draw = uniform_hash(F.col("text"), F.lit(training.seed))
     # Each language's least draw is sure to be taken, so even the rarest one is learned.
     counts = dimension(

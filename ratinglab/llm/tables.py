@@ -26,7 +26,7 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     file_system, path = locate(spark, location)
     status = file_system.getFileStatus(path)
     if status.isFile() and MIN_SPREAD_BYTES <= status.getLen() <= MAX_SPREAD_BYTES:
-        return rows.repartition(task_slots(spark), "_metadata.row_index")
+        return rows.repartition(task_slots(spark), rows.metadataColumn("_metadata")["row_index"])
     return rows
 
 

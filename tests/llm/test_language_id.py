@@ -77,6 +77,13 @@ def test_the_model_ignores_partitioning_ids_and_copies(labelled, model):
         assert np.array_equal(again, first)
 
 
+def test_a_stray_label_does_not_take_over_a_language(spark, labelled):
+    stray = spark.createDataFrame([(999, prose(999, 200), "zz", None)], DOCUMENTS)
+    model = fit_language_model(labelled.union(stray), Training(n_steps=40, batch_windows=32))
+    docs = documents(spark, [prose(5000 + n, 60) for n in range(20)])
+    assert identify_languages(docs, model).where("lang_pred = 'aa' AND score > 0.8").count() == 20
+
+
 def test_without_labels_nothing_is_determined(spark):
     docs = documents(spark, ["some words"])
     assert identify_languages(docs, fit_language_model(docs)).first()[-2:] == ("und", 0.0)
