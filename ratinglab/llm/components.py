@@ -11,7 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,8 +47,8 @@ def link_within_groups(members: DataFrame, are_linked: PairTest) -> DataFrame:
     even_share = sizes.measures["total"] / shuffle_partitions(members.sparkSession)
     block_weight = min(max(even_share, MIN_BLOCK_WEIGHT), MAX_BLOCK_WEIGHT)
 
-    n_blocks = F.ceil(F.col("load") / block_weight)
-    is_drawn = F.pmod(F.xxhash64("doc_id"), F.col("n")) < N_ANCHORS
+    n_blocks = _n_blocks(F.col("n"), F.col("load"), block_weight)
+    is_drawn = (n_blocks > 1) & (F.pmod(F.xxhash64("doc_id"), F.col("n")) < N_ANCHORS)
     is_anchor = is_drawn & (F.col("weight") * N_ANCHORS <= block_weight)
     blocks = F.when(is_anchor, _up_to(n_blocks)).otherwise(F.array(_dealt(n_blocks)))
     dealt = lookup(members, sizes).select(
@@ -90,6 +90,11 @@ def connected_components(links: DataFrame) -> DataFrame:
             return edges.select(both_ends, F.col("parent").alias("component_id")).distinct()
 
 
+def _n_blocks(n_members: Column, load: Column, block_weight: float) -> Column:
+    """Any two members must be able to meet, however heavy, so no block need hold fewer."""
+    return F.ceil(F.least(load / block_weight, n_members / 2))
+
+
 def _up_to(n: Column) -> Column:
     return F.sequence(F.lit(0).cast("long"), n - 1)
 
@@ -100,7 +105,8 @@ def _dealt(n_blocks: Column) -> Column:
 
 def _linked(rows: DataFrame, tile: Column, are_linked: PairTest) -> DataFrame:
     tiled = rows.withColumn("tile", tile)
-    schema = T.StructType([*tiled.drop("payload").schema, T.StructField("root", T.LongType())])
+    schema = T.StructType(list(tiled.drop("payload").schema))
+    schema = schema.add("root", T.LongType()).add("anchors", T.ArrayType(T.LongType()))
     return (
         tiled.repartition(shuffle_partitions(rows.sparkSession), "tile")
         .sortWithinPartitions("tile", "doc_id")
@@ -110,11 +116,8 @@ def _linked(rows: DataFrame, tile: Column, are_linked: PairTest) -> DataFrame:
 
 def _mark_settled(in_blocks: DataFrame) -> DataFrame:
     """Tell for each member whether it reaches the anchor that most of its group reach."""
-    anchors = F.collect_set(F.when(F.col("is_anchor"), F.col("doc_id")))
-    reach = anchors.over(Window.partitionBy("tile", "root")).alias("anchors")
-    reaching = scratch_table(in_blocks.select("group", "doc_id", reach))
     best = (
-        reaching.select("group", F.explode("anchors").alias("anchor"))
+        in_blocks.select("group", F.explode("anchors").alias("anchor"))
         .groupBy("group", "anchor")
         .count()
         .groupBy("group")
@@ -122,7 +125,7 @@ def _mark_settled(in_blocks: DataFrame) -> DataFrame:
     )
     is_settled = F.coalesce(F.array_contains("anchors", F.col("best")), F.lit(False))
     return (
-        lookup(reaching, dimension(best, "group"))
+        lookup(in_blocks, dimension(best, "group"))
         .groupBy("group", "doc_id")
         .agg(F.bool_or(is_settled).alias("is_settled"))
     )
@@ -133,7 +136,7 @@ def _link_across_blocks(members: DataFrame, block_weight: float, are_linked: Pai
     is_settled, n_open, n_settled = F.col("is_settled"), F.col("n_open"), F.col("n_settled")
 
     def n_blocks(which: Column) -> Column:
-        return F.ceil(F.sum(F.when(which, F.col("weight")).otherwise(0)) / block_weight)
+        return _n_blocks(F.count_if(which), F.sum(F.when(which, F.col("weight"))), block_weight)
 
     layout = members.groupBy("group").agg(
         n_blocks(~is_settled).alias("n_open"), n_blocks(is_settled).alias("n_settled")
@@ -142,6 +145,7 @@ def _link_across_blocks(members: DataFrame, block_weight: float, are_linked: Pai
         "group",
         "doc_id",
         "payload",
+        F.lit(False).alias("is_anchor"),
         F.when(is_settled, n_open + _dealt(n_settled)).otherwise(_dealt(n_open)).alias("own"),
         F.explode(_up_to(F.when(is_settled, n_open).otherwise(n_open + n_settled))).alias("other"),
     )

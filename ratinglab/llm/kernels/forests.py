@@ -8,6 +8,7 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 
+from ratinglab.kernels.arrays import to_lists
 from ratinglab.llm.kernels.words import groups
 
 TILES_PER_BATCH = 64
@@ -16,11 +17,19 @@ TILES_PER_BATCH = 64
 def link_tiles(
     batches: Iterator[pa.RecordBatch], are_linked: Callable[[pa.Array], np.ndarray]
 ) -> Iterator[pa.RecordBatch]:
-    """Replace `payload` by `root`: the first `doc_id` that a row is connected to in its `tile`."""
+    """Replace `payload` by what each row is connected to in its `tile`.
+
+    That is the first `doc_id`, as `root`, and the ids of all rows with `is_anchor`, as `anchors`.
+    """
 
     def linked(tile: pa.RecordBatch) -> pa.RecordBatch:
-        roots = tile["doc_id"].take(first_connected(are_linked(tile["payload"])))
-        return tile.drop_columns(["payload"]).append_column("root", roots)
+        ids = tile["doc_id"].to_numpy()
+        firsts = first_connected(are_linked(tile["payload"])) if len(ids) > 1 else np.zeros(1, int)
+        anchors = np.flatnonzero(tile["is_anchor"].to_numpy(zero_copy_only=False))
+        reaches = firsts[:, None] == firsts[anchors]
+        reached = to_lists(ids[anchors[reaches.nonzero()[1]]], reaches.sum(axis=1))
+        rooted = tile.drop_columns(["payload"]).append_column("root", pa.array(ids[firsts]))
+        return rooted.append_column("anchors", reached)
 
     tiles = map(linked, groups(batches, "tile"))
     while finished := list(islice(tiles, TILES_PER_BATCH)):
