@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from tokenizers import AddedToken, Tokenizer
 
-from ratinglab.kernels.arrays import concatenated_ranges, to_lists
+from ratinglab.kernels.arrays import concatenated_ranges, to_bytes, to_lists
 from ratinglab.llm.kernels.words import MEBIBYTE, WordCache, portions, split_words, strings
 
 WORDS_PER_CALL = 256
@@ -73,14 +73,12 @@ def cut_pieces(
             owners = np.repeat(np.arange(len(counts)), n_pieces)
             pieces = concatenated_ranges(np.zeros_like(n_pieces), n_pieces)
             lengths = np.minimum(counts[owners] + 1 - pieces * max_tokens, max_tokens)
-            offsets = (ids.itemsize * np.append(0, np.cumsum(lengths))).astype(np.int32)
-            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"][rows].take(owners),
                     "piece": pieces.astype(np.int32),
                     "start": pieces * max_tokens,
                     "length": lengths,
-                    "ids": pa.Array.from_buffers(pa.binary(), len(pieces), buffers),
+                    "ids": to_bytes(ids, lengths),
                 }
             )
