@@ -44,6 +44,9 @@ from ratinglab.sources.storage import checkpoint, measured_checkpoint
 # A block holds about this many numbers: its cells times the summed ranks of the models.
 BLOCK_NUMBERS = 30_000_000
 
+# Blocks shrink to occupy idle task slots, but below this share a task costs more than it solves.
+MIN_BLOCK_SHARE = 0.1
+
 # Models share their stages while those take at most this many waves of tasks. Beyond that, starting
 # a stage no longer matters, and sharing would only multiply the shuffle data that is live at once.
 SHARED_PASS_WAVES = 2
@@ -92,7 +95,8 @@ class RatingBlocks:
         affordable = int(SHARED_PASS_WAVES * slots / (folds * blocks_per_model))
         self.models_per_pass = min(max(affordable, 1), len(models))
         needed = math.ceil(self.models_per_pass * blocks_per_model)
-        self.blocks_per_side = _filling_whole_waves(needed, folds, slots)
+        worthwhile = math.ceil(self.models_per_pass * blocks_per_model / MIN_BLOCK_SHARE)
+        self.blocks_per_side = min(_filling_whole_waves(needed, folds, slots), worthwhile)
         self.solver = BlockSolver(tuple(models), np.float64 if exact else np.float32)
 
         part_cells = max(int(HOT_BLOCK_SHARE * BLOCK_NUMBERS / rank), 1)

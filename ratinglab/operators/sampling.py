@@ -30,6 +30,7 @@ MAX_LOCAL_KEYS = 50_000
 # One task writes out at most this many copies of a row at a stretch.
 COPIES_PER_RUN = 10_000
 
+_BUCKET_RANGE = 128 * 128
 _SORT_KEY = "STRUCT<digest: STRING, undated: BOOLEAN, ts: BIGINT, rating: DOUBLE, serial: BIGINT>"
 
 
@@ -41,8 +42,8 @@ def stratified_sample(ratings: DataFrame, share: float = DEFAULT_SHARE, seed: in
     # A hash skips nulls, so without the flag a missing time could pass for the copy number.
     draw_order = F.xxhash64(F.lit(seed), *ratings.columns, F.isnull("ts"), "_copy")
     digest = F.lpad(F.hex(draw_order), 16, "0")
-    prepared = prepare_draw(_number_copies(ratings), _bucket=digest)
-    chosen = plan_draw(prepared, digest, "_bucket", share)
+    prepared = prepare_draw(_number_copies(ratings), digest)
+    chosen = plan_draw(prepared, digest, share)
     return prepared.select(*ratings.columns, chosen.stratum, chosen.drawn)
 
 
@@ -61,7 +62,7 @@ def user_is_sampled(share: float, seed: int) -> Column:
 
 
 class Draw(NamedTuple):
-    """A draw as plain expressions of a row, so that applying it shuffles nothing.
+    """A draw from `n_rows` as plain expressions of a row, so that applying it shuffles nothing.
 
     `is_near` holds for the drawn rows and few others, and is much cheaper to tell than `drawn`.
     """
@@ -69,23 +70,27 @@ class Draw(NamedTuple):
     stratum: Column
     drawn: Column
     is_near: Column
+    n_rows: int
 
 
-def prepare_draw(ratings: DataFrame, **digests: Column) -> DataFrame:
-    """Store each row with the bucket of every named digest, and a `_serial` that breaks all ties.
+def prepare_draw(ratings: DataFrame, *digests: Column) -> DataFrame:
+    """Store each row with a `_serial` that breaks ties, and its `_buckets` for up to four draws.
 
     A bucket is one of 256 numbers that sort as the costly hex digests do.
     """
-    buckets = {
-        name: F.ascii(digest) * 128 + F.ascii(F.substring(digest, 2, 1))
-        for name, digest in digests.items()
-    }
-    numbered = ratings.withColumn("_serial", F.monotonically_increasing_id())
-    return scratch_table(numbered.withColumns(buckets))
+    each = (F.ascii(digest) * 128 + F.ascii(F.substring(digest, 2, 1)) for digest in digests)
+    buckets = sum(bucket.cast("long") * _BUCKET_RANGE**turn for turn, bucket in enumerate(each))
+    columns = {"_serial": F.monotonically_increasing_id(), "_buckets": buckets}
+    return scratch_table(ratings.withColumns(columns))
 
 
-def plan_draw(prepared: DataFrame, digest: Column, bucket: str, share: float) -> Draw:
-    """Find where each stratum's first `share` ends, in the order of `digest` with its `bucket`.
+def for_next_draw(prepared: DataFrame) -> DataFrame:
+    """The same rows, ready for the next of the digests that they were prepared for."""
+    return prepared.withColumn("_buckets", F.expr(f"_buckets DIV {_BUCKET_RANGE}"))
+
+
+def plan_draw(prepared: DataFrame, digest: Column, share: float) -> Draw:
+    """Find where each stratum's first `share` ends, in the order of `digest`.
 
     Rows with the same digest are taken by ascending time, undated ones last, and then by rating.
     """
@@ -93,7 +98,7 @@ def plan_draw(prepared: DataFrame, digest: Column, bucket: str, share: float) ->
         raise ValueError(f"share must lie between 0 and 1, not {share}")
     cuts = _stratum_cuts(prepared)
     stratum = F.expr(" + ".join(["0", *(f"int(rating > {cut!r}D)" for cut in cuts)]))
-    rows = prepared.withColumn("stratum", stratum)
+    rows, bucket = prepared.withColumn("stratum", stratum), F.col("_buckets") % _BUCKET_RANGE
 
     sizes: dict[int, dict[int, int]] = defaultdict(dict)
     for index, number, size in rows.groupBy("stratum", bucket).count().collect():
@@ -101,12 +106,13 @@ def plan_draw(prepared: DataFrame, digest: Column, bucket: str, share: float) ->
     boundaries = [_find_boundary(sizes[index], share) for index in range(len(cuts) + 1)]
 
     last_bucket = F.get(literal_array((each.bucket for each in boundaries), "INT"), stratum)
-    on_boundary = F.col(bucket) == last_bucket
+    on_boundary = bucket == last_bucket
     key = F.struct(digest, F.isnull("ts"), "ts", "rating", "_serial").cast(_SORT_KEY)
     keys = rows.where(on_boundary).select("stratum", key.alias("key"))
     last_key = F.get(literal_array(_last_drawn_keys(keys, boundaries), _SORT_KEY), stratum)
-    drawn = F.when(on_boundary, key <= last_key).otherwise(F.col(bucket) < last_bucket)
-    return Draw(stratum.alias("stratum"), drawn.alias("drawn"), F.col(bucket) <= last_bucket)
+    drawn = F.when(on_boundary, key <= last_key).otherwise(bucket < last_bucket)
+    n_rows = sum(sum(each.values()) for each in sizes.values())
+    return Draw(stratum.alias("stratum"), drawn.alias("drawn"), bucket <= last_bucket, n_rows)
 
 
 class _Boundary(NamedTuple):

@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from ratinglab.functions.ratings import PAIR, pair_digest
 from ratinglab.operators.lookup import dimension, lookup
-from ratinglab.operators.sampling import DEFAULT_SHARE, Draw, plan_draw, prepare_draw
+from ratinglab.operators.sampling import DEFAULT_SHARE, Draw, for_next_draw, plan_draw, prepare_draw
 from ratinglab.sources.storage import scratch_table
 
+# Copying so few rows takes less time than compiling a filter that would leave them in place.
+FEW_ROWS = 4_000_000
+
 
 class Level(NamedTuple):
     """One step of the nested splits: its seed, what it holds out and what it leaves."""
@@ -79,8 +82,8 @@ def warm_holdout(ratings: DataFrame, share: float = DEFAULT_SHARE, seed: int = 1
 
     A drawn row is returned to the training side if no kept row has its user, or none its movie.
     """
-    rows = prepare_draw(ratings, _bucket=pair_digest(seed))
-    draw = plan_draw(rows, pair_digest(seed), "_bucket", share)
+    rows = prepare_draw(ratings, pair_digest(seed))
+    draw = plan_draw(rows, pair_digest(seed), share)
     status = F.expr("CASE WHEN held THEN 'held' WHEN drawn THEN 'returned' ELSE 'kept' END")
     near = _hold_out(rows.where(draw.is_near), rows, draw)
     far = rows.where(~draw.is_near).select(*ratings.columns, draw.stratum, F.lit("kept"))
@@ -98,14 +101,15 @@ def nested_splits(ratings: DataFrame, until: str = "tune", share: float = DEFAUL
         raise ValueError(f"until must be one of {names}, not {until!r}")
     levels = LEVELS[: names.index(until) + 1]
 
-    digests = {f"_bucket_{level.seed}": pair_digest(level.seed) for level in levels}
-    untouched = prepare_draw(ratings, **digests)
+    untouched = prepare_draw(ratings, *(pair_digest(level.seed) for level in levels))
     moved, parts, returned = untouched.limit(0), [], {}
-    for level, (bucket, digest) in zip(levels, digests.items(), strict=True):
+    for level in levels:
         rows = untouched.union(moved)
-        draw = plan_draw(rows, digest, bucket, share)
-        judged = scratch_table(_hold_out(untouched.where(draw.is_near).union(moved), rows, draw))
-        untouched = untouched.where(~draw.is_near)
+        draw = plan_draw(rows, pair_digest(level.seed), share)
+        moves = draw.is_near if draw.n_rows > FEW_ROWS else F.lit(True)
+        judged = _hold_out(untouched.where(moves).union(moved), rows, draw)
+        judged = scratch_table(for_next_draw(judged))
+        untouched = for_next_draw(untouched.where(~moves))
         moved = judged.where("NOT held").select(*rows.columns)
         returned[level.held] = judged.where("drawn AND NOT held").select(*ratings.columns)
         held = judged.where("held").select(*ratings.columns)

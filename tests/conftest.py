@@ -81,6 +81,8 @@ def data_dir(request, awkward_dir) -> str:
 def large_data_paths(spark, monkeypatch):
     """Lower every size limit, so that small tables take the routes meant for huge ones."""
     monkeypatch.setattr(sampling, "MAX_LOCAL_KEYS", 0)
+    monkeypatch.setattr(splits, "FEW_ROWS", 0)
+    monkeypatch.setattr(rating_blocks, "MIN_BLOCK_SHARE", 2e-5)
     monkeypatch.setattr(rating_blocks, "HOT_BLOCK_SHARE", 5e-6)
     monkeypatch.setattr(co_ratings, "BULK_HISTORY", 15)
     monkeypatch.setattr(co_ratings, "SEGMENT_RATINGS", 8)

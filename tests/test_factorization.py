@@ -136,6 +136,8 @@ def test_many_copies_of_a_rating_leave_the_folds_even(spark, awkward_dir):
 
 
 def test_one_seed_gives_one_model_however_the_work_is_divided(ratings, monkeypatch):
+    monkeypatch.setattr(rating_blocks, "MIN_BLOCK_SHARE", 1e-9)
+
     def predictions(slots):
         monkeypatch.setattr(rating_blocks, "task_slots", lambda _: slots)
         return fit_factors(ratings.repartition(slots)).predict(ratings).collect()

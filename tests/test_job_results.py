@@ -10,6 +10,7 @@ STATED_JOBS = [name for name in JOBS if name in sql_definitions()]
 # Between them, these use every lookup shape: null keys, composite keys, variants and semi-joins.
 JOIN_HEAVY_JOBS = [
     "validate_deliveries",
+    "split_audit",
     "partition_count",
     "classify_score_pairs",
     "predict_additive",

@@ -12,6 +12,7 @@ from ratinglab.operators.sampling import stratified_sample
 from ratinglab.operators.splits import Splits, nested_splits, warm_holdout
 from ratinglab.plans import sampling
 from ratinglab.runtime import literal_table
+from ratinglab.sources.storage import scratch_table
 from ratinglab.sources.tables import read_table, usable_ratings
 from tests.comparison import assert_matches_sql, assert_same_rows, stated_rows
 from tests.samples import ratings_frame, write_tables
@@ -26,6 +27,21 @@ def test_splits_ignore_the_layout_of_the_input(spark, small_dir):
     assert_matches_sql(nested_splits(shuffled).rows, small_dir, "nested_splits")
 
 
+def test_many_ratings_are_copied_only_once(spark, small_dir, large_data_paths, monkeypatch):
+    written = []
+
+    def recorded(frame):
+        written.append(scratch_table(frame))
+        return written[-1]
+
+    for module in ("sampling", "splits"):
+        monkeypatch.setattr(f"ratinglab.operators.{module}.scratch_table", recorded)
+    rows = nested_splits(usable_ratings(spark, small_dir)).rows
+    assert_matches_sql(rows, small_dir, "nested_splits")
+    whole, *later = (table.count() for table in written)
+    assert whole == rows.count() > sum(later)
+
+
 def test_the_draw_may_end_inside_a_run_of_copies(spark, tmp_path, both_paths):
     chance = random.Random(0)
     rows = [(chance.randrange(60), chance.randrange(60), 3.0, n % 7 or None) for n in range(400)]
