@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 3 << 20
+
+Batches = Iterator[pa.RecordBatch]
+
 
 def text_of(name: str = "text") -> Column:
     """A column as text: null is empty, and broken UTF-8 has replacement characters."""
@@ -63,4 +68,26 @@ def with_fields(
     def compute(*columns: pa.Array) -> pa.Array:
         return kernel(*columns)
 
+    _limit_batch_bytes(rows.sparkSession)
     return rows.select(*other_columns(rows, *fields), F.inline(F.array(compute(*inputs))))
+
+
+def map_texts(docs: DataFrame, kernel: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """The rows that `kernel` makes from batches of `doc_id` and `text`."""
+    _limit_batch_bytes(docs.sparkSession)
+    return ids_and_texts(docs).mapInArrow(kernel, schema)
+
+
+def ids_and_texts(docs: DataFrame) -> DataFrame:
+    """Just `doc_id`, as a long, and `text`, never null."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
+
+
+def _limit_batch_bytes(spark: SparkSession) -> None:
+    """Keep batches of whole documents small, unless the session has chosen a size itself.
+
+    Spark's default suits short rows. With documents, every task would hold several buffers of tens
+    of megabytes outside the heap, where no memory setting covers them.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)

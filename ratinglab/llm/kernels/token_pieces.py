@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -27,13 +28,13 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._cache = None
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._ids, self._cache = partial(_ids_of_text, tokenizer), None
         if self._ids(_PROBE) == list(chain.from_iterable(map(self._ids, _PROBE.split()))):
-            self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
-            self._cache = WordCache(self._ids_of_words)
+            tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
+            self._cache = WordCache(partial(_ids_of_words, tokenizer))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts` in a row, and how many belong to each."""
@@ -44,17 +45,20 @@ class Encoder:
         ids = self._cache(words.vocabulary)
         return ids.take(words.ids).flatten().to_numpy(), words.total(pc.list_value_length(ids))
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-    def _ids_of_words(self, words: list[str]) -> pa.ListArray:
-        calls = (
-            self._ids(_SEPARATOR.join([*words[start : start + WORDS_PER_CALL], ""]))
-            for start in range(0, len(words), WORDS_PER_CALL)
-        )
-        ids = np.fromiter(chain.from_iterable(calls), np.uint32)
-        is_end = ids == self._tokenizer.token_to_id(_SEPARATOR)
-        return to_lists(ids[~is_end], np.diff(np.flatnonzero(is_end), prepend=-1) - 1)
+
+def _ids_of_text(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _ids_of_words(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
+    """Encode many words per call, with a token between them that no word can contain."""
+    calls = (
+        _ids_of_text(tokenizer, _SEPARATOR.join([*words[start : start + WORDS_PER_CALL], ""]))
+        for start in range(0, len(words), WORDS_PER_CALL)
+    )
+    ids = np.fromiter(chain.from_iterable(calls), np.uint32)
+    is_end = ids == tokenizer.token_to_id(_SEPARATOR)
+    return to_lists(ids[~is_end], np.diff(np.flatnonzero(is_end), prepend=-1) - 1)
 
 
 def cut_pieces(

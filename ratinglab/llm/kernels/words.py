@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from ratinglab.kernels.arrays import runs
 
 MEBIBYTE = 1 << 20
-MAX_CACHED_BYTES = 96 * MEBIBYTE
+MAX_CACHED_BYTES = 64 * MEBIBYTE
 
 
 class Words(NamedTuple):
@@ -39,10 +39,15 @@ def split_words(texts: pa.Array) -> Words:
     return Words(words.dictionary, words.indices.to_numpy(), owners, counts)
 
 
-def portions(texts: pa.Array, max_bytes: int) -> list[slice]:
-    """Consecutive stretches of whole texts, each at most one text longer than `max_bytes`."""
+def portions(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
+    """Consecutive stretches of whole texts, each at most one text longer than `max_bytes`.
+
+    After each, Arrow hands back the memory that it has freed, which a worker would otherwise keep.
+    """
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
-    return runs((np.cumsum(sizes) - sizes) // max_bytes)
+    for rows in runs((np.cumsum(sizes) - sizes) // max_bytes):
+        yield rows
+        pa.default_memory_pool().release_unused()
 
 
 def in_portions(
@@ -83,19 +88,21 @@ class WordCache:
 
     def __init__(self, compute: Callable[[list[str]], pa.Array]):
         self._compute = compute
-        self._words, self._values = pa.array([], pa.string()), compute([])
+        self._known = pa.table({"word": pa.array([], pa.string()), "value": compute([])})
 
     def __call__(self, vocabulary: pa.Array) -> pa.Array:
         """The value of each of the distinct words in `vocabulary`."""
         vocabulary = vocabulary.cast(pa.string())
-        places = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
+        places = pc.index_in(self._known["word"], vocabulary)
+        remembered = self._known["value"].filter(places.is_valid())
         rows = np.full(len(vocabulary), -1)
-        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        rows[places.drop_null().to_numpy()] = np.arange(len(remembered))
         unknown = vocabulary.filter(rows < 0)
-        rows[rows < 0] = len(self._words) + np.arange(len(unknown))
-        self._words = pa.concat_arrays([self._words, unknown])
-        self._values = pa.concat_arrays([self._values, self._compute(strings(unknown))])
-        values = self._values.take(rows)
-        if self._words.nbytes + self._values.nbytes > MAX_CACHED_BYTES:
-            self._words, self._values = vocabulary, values
-        return values
+        rows[rows < 0] = len(remembered) + np.arange(len(unknown))
+        computed = self._compute(strings(unknown))
+
+        # New words are one more chunk, so what is known already is never copied.
+        added = pa.table({"word": unknown, "value": computed})
+        is_full = self._known.nbytes > MAX_CACHED_BYTES
+        self._known = added if is_full else pa.concat_tables([self._known, added])
+        return pa.concat_arrays([*remembered.chunks, computed]).take(rows)

@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratinglab.llm.columns import carried, text_of
+from ratinglab.llm.columns import carried, ids_and_texts, map_texts
 from ratinglab.llm.components import connected_components, link_within_groups
 from ratinglab.llm.kernels import sketches
 from ratinglab.llm.kernels.sketches import N_SAMPLES, SKETCH_BITS
@@ -80,10 +80,9 @@ def near_duplicate_components(docs: DataFrame, similarity: Similarity = Similari
     Rows with the same id are one document, which has the links of all its texts. A row without an
     id is linked with nothing, has a null component and is kept. No rows give no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
     width, (n_bands, band_rows) = similarity.shingle_words, similarity.banding
     sign = partial(sketches.signatures, width=width, n_bands=n_bands, band_rows=band_rows)
-    signed = scratch_table(texts.mapInArrow(sign, _SIGNATURES))
+    signed = scratch_table(map_texts(docs, sign, _SIGNATURES))
 
     linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     copied = linkable.groupBy("fingerprint").agg(
@@ -94,7 +93,7 @@ def near_duplicate_components(docs: DataFrame, similarity: Similarity = Similari
     copy_links = rooted.where("root != doc_id").select("doc_id", "root")
 
     families = connected_components(_plausible_links(originals, similarity))
-    links = _confirmed_links(texts, families, similarity).union(copy_links)
+    links = _confirmed_links(ids_and_texts(docs), families, similarity).union(copy_links)
     labelled = lookup(
         signed.select("doc_id", "n_shingles"), dimension(connected_components(links), "doc_id")
     )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ratinglab.llm.columns import carried, text_of
+from ratinglab.llm.columns import carried, map_texts
 from ratinglab.llm.kernels.best_fit import pack_shard
 from ratinglab.llm.kernels.token_pieces import cut_pieces
 from ratinglab.sources.storage import scratch_table
@@ -58,8 +58,7 @@ def token_pieces(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     tokenizer = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     cut = partial(cut_pieces, tokenizer=tokenizer, max_tokens=max_tokens, end_id=end_id)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
-    return texts.mapInArrow(cut, PIECE_SCHEMA)
+    return map_texts(docs, cut, PIECE_SCHEMA)
 
 
 def pack_pieces(
