@@ -39,24 +39,30 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the current quality policy rejects."""
+    """Drop the documents that the current quality policy rejects, null and empty ones included."""
     ledger = rule_ledger(docs.select(carried(docs), "text"))
     return apply_policy(ledger).where("kept").select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop all but the first document of each group of near duplicates."""
+    """Drop all but the first document of each group of near duplicates.
+
+    Of repeated rows one stays. A text that is null or has no word is nobody's duplicate.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin the documents so that every source has its share of the words."""
+    """Repeat and thin the documents so that every source has its share of the words.
+
+    A null source is a source of its own, and one without any word contributes nothing.
+    """
     plan = plan_mix(docs.select(carried(docs), "doc_id", "source", "text"))
     return emit_copies(plan).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every copy its place in a sequence."""
+    """Give every piece of every copy its place in a sequence. A null text is one end token."""
     return packing_layout(docs)
 
 

@@ -67,9 +67,9 @@ def link_within_groups(members: DataFrame, are_linked: PairTest) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """For every end of a link (`doc_id`, `root`), the smallest id that it reaches: `component_id`.
 
-    Links point to the smaller end. In each round a node keeps its smallest parent, skips on to
+    Links point to the smaller end. In each step a node keeps its smallest parent, skips on to
     that one's parent and hands its other parents over, until only stars are left (Liu and Tarjan,
-    2019). The links never grow in number, and a chain halves in every round.
+    2019). The links never grow in number, and a chain halves in every step.
     """
     ordered = (F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
     ends = links.select("doc_id", "root").toDF("a", "b")

@@ -97,10 +97,10 @@ def similar_texts(texts: pa.Array, width: int, min_percent: int) -> np.ndarray:
     shingles = dense_ids(hashes)
     is_shared = np.bincount(shingles)[shingles] > 1
     owners = np.repeat(np.arange(len(sizes)), sizes)[is_shared]
-    rounds, columns = np.divmod(dense_ids(shingles[is_shared]), SHINGLES_PER_PRODUCT)
-    order = np.argsort(rounds, kind="stable")
+    products, columns = np.divmod(dense_ids(shingles[is_shared]), SHINGLES_PER_PRODUCT)
+    order = np.argsort(products, kind="stable")
     common = np.zeros((len(sizes), len(sizes)), np.int64)
-    for entries in np.split(order, np.cumsum(np.bincount(rounds)))[:-1]:
+    for entries in np.split(order, np.cumsum(np.bincount(products)))[:-1]:
         holders, rows = np.unique(owners[entries], return_inverse=True)
         holds = np.zeros((len(holders), columns[entries].max() + 1), np.float32)
         holds[rows, columns[entries]] = 1

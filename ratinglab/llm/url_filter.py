@@ -1,7 +1,7 @@
 """Judges URLs by explicit rules first and by a logistic regression on their spelling otherwise.
 
 Features, gradients and scores are all DataFrame expressions. Judging is one narrow projection;
-the only data that reach the driver are the derivatives, two numbers per hash bucket.
+the only data that leave the executors are the derivatives, two numbers per hash bucket.
 """
 
 from __future__ import annotations
