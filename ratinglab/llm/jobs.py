@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglab.llm import quality
+from ratinglab.llm.columns import text_of, word_count
 from ratinglab.llm.html_extraction import extract_main_text
 from ratinglab.llm.language_id import fit_language_model, identify_languages, is_identified
 from ratinglab.llm.licenses import scan_licenses
@@ -19,6 +20,7 @@ from ratinglab.llm.tables import read_corpus, tokenizer_file
 from ratinglab.llm.token_counts import Vocabulary, count_tokens
 from ratinglab.llm.url_filter import ALLOW, BLOCK, UrlRule, fit_url_model, judge_urls
 from ratinglab.sources.outputs import Outputs
+from ratinglab.sources.storage import scratch_table
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
@@ -57,7 +59,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many words a mix with the weights 5, 2, 1, in turn, takes from each document."""
-    plan = plan_mix(read_corpus(spark, data_dir, "documents"))
+    docs = read_corpus(spark, data_dir, "documents")
+    sized = scratch_table(docs.select("doc_id", "source", word_count(text_of()).alias("size")))
+    plan = plan_mix(sized, size=F.col("size"))
     taken = (F.col("size") * F.col("n_copies")).alias("taken")
     return plan.select("doc_id", "size", "source_size", "target", taken, "rate", "n_copies")
 
