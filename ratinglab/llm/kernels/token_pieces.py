@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain
@@ -12,27 +13,32 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from tokenizers import AddedToken, Tokenizer
 
-from ratinglab.kernels.arrays import concatenated_ranges, to_bytes, to_lists
+from ratinglab.kernels.arrays import concatenated_ranges, from_bytes, to_bytes, to_lists
 from ratinglab.llm.kernels.words import MEBIBYTE, WordCache, portions, split_words, strings
 
 WORDS_PER_CALL = 256
 _SEPARATOR = "\n"
-_PROBE = " It's  two\twords,\r\n\nor\x0b3\x0c4 é ! ? the end "
+_PROBE = " It's  Two\twords,\r\n\nor\x0b3\x0c4 é ! ? THE end?! "
 
 
 class Encoder:
     """Gives the ids of a tokenizer for whole texts.
 
-    If the tokenizer drops white space, a text's ids are those of its words one after another, and
-    each distinct word needs encoding only once.
+    If the tokenizer drops white space, ignores case and parts letters from the punctuation after
+    them, a text's ids are those of its stems and endings one after another. Each distinct one then
+    needs encoding only once. Any other tokenizer is given the whole texts.
     """
 
     def __init__(self, definition: str):
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self._endings = "".join(set(string.punctuation).difference(*added))
         self._ids, self._cache = partial(_ids_of_text, tokenizer), None
-        if self._ids(_PROBE) == list(chain.from_iterable(map(self._ids, _PROBE.split()))):
+        parts = self._stems_and_endings(pa.array(_PROBE.split()))
+        by_parts = list(chain.from_iterable(map(self._ids, strings(parts))))
+        if by_parts == self._ids(_PROBE) and not any(map(str.isalpha, added)):
             tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
             self._cache = WordCache(partial(_ids_of_words, tokenizer))
 
@@ -42,9 +48,25 @@ class Encoder:
             ids = [np.array(self._ids(text), np.uint32) for text in strings(texts)]
             return np.concatenate(ids), np.array([len(each) for each in ids])
         words = split_words(texts)
-        ids = self._cache(words.vocabulary)
+        parts = self._stems_and_endings(words.vocabulary).dictionary_encode()
+        of_parts = self._cache(parts.dictionary).take(parts.indices)
+        ids = pa.ListArray.from_arrays(of_parts.offsets[::2], of_parts.values)
         return ids.take(words.ids).flatten().to_numpy(), words.total(pc.list_value_length(ids))
 
+    def _stems_and_endings(self, words: pa.Array) -> pa.Array:
+        """Two parts per word: its letters with A-Z lower-cased, and the punctuation after them.
+
+        A word of any other form stays as it is, followed by an empty part.
+        """
+        stems = pc.ascii_rtrim(words, self._endings)
+        ends_plainly = pc.ascii_is_alpha(pc.utf8_slice_codeunits(stems, -1))
+        is_plain = pc.and_(pc.utf8_is_alpha(stems), ends_plainly)
+        whole = pc.binary_length(words).to_numpy()
+        first = pc.binary_length(pc.if_else(is_plain, stems, words)).to_numpy()
+        folded = pa.chunked_array([pc.if_else(is_plain, pc.ascii_lower(words), words)])
+        lengths = np.stack([first, whole - first], axis=1).ravel()
+        return to_bytes(from_bytes(folded, np.uint8), lengths).cast(pa.string())
+
 
 def _ids_of_text(tokenizer: Tokenizer, text: str) -> list[int]:
     return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids

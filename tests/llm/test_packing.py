@@ -14,6 +14,8 @@ from ratinglab.llm.packing import SequenceLimits, assemble_sequences, pack_piece
 from ratinglab.llm.tables import tokenizer_file
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
+TRICKY = "It's <|endoftext|>. <|ENDOFTEXT|> 'll Ends. ÉTÉ, Éte!?' 4. a.b. x<|endoftext|> J\u030c."
+
 
 def sequences_of(packed):
     sequences = defaultdict(list)
@@ -31,7 +33,7 @@ def random_pieces(spark, n):
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_the_sequences_give_back_the_tokenizers_own_ids(spark, name):
-    texts = [*ODD_TEXTS, "it's <|endoftext|>x 'll", "a " * 63, "a " * 64, prose(1, 30_000, "bb")]
+    texts = [*ODD_TEXTS, TRICKY, "a " * 63, "a " * 64, prose(1, 30_000, "bb")]
     packed = pack_pieces(
         token_pieces(documents(spark, texts), tokenizer_file(name), 64), SequenceLimits(64)
     )
