@@ -88,7 +88,8 @@ def near_duplicate_components(docs: DataFrame, similarity: Similarity = Similari
     copied = linkable.groupBy("fingerprint").agg(
         F.min("doc_id").alias("root"), F.count("*").alias("n")
     )
-    rooted = lookup(linkable, dimension(copied.where("n > 1").drop("n"), "fingerprint"))
+    roots = dimension(copied.where("n > 1").drop("n"), "fingerprint")
+    rooted = lookup(linkable, roots) if roots.is_small else scratch_table(lookup(linkable, roots))
     originals = rooted.where("root IS NULL OR root = doc_id")
     copy_links = rooted.where("root != doc_id").select("doc_id", "root")
 
@@ -131,13 +132,10 @@ def _plausible_links(originals: DataFrame, similarity: Similarity) -> DataFrame:
         F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("group")
     )
     shared = dimension(buckets.where("n > 1").drop("n"), "band")
-    members = lookup(
-        originals.select("doc_id", "sketch", F.explode("bands").alias("band")), shared, how="inner"
-    )
-    return link_within_groups(
-        members.selectExpr("group", "doc_id", "sketch AS payload", "1 AS weight").distinct(),
-        partial(sketches.close_sketches, max_distance=similarity.max_sketch_distance),
-    )
+    members = lookup(keys, shared, how="inner").select("group", "doc_id").distinct()
+    payloads = originals.selectExpr("doc_id", "sketch AS payload", "1 AS weight").distinct()
+    are_close = partial(sketches.close_sketches, max_distance=similarity.max_sketch_distance)
+    return link_within_groups(members.join(payloads, "doc_id"), are_close)
 
 
 def _confirmed_links(texts: DataFrame, families: DataFrame, similarity: Similarity) -> DataFrame:
@@ -151,5 +149,5 @@ def _confirmed_links(texts: DataFrame, families: DataFrame, similarity: Similari
     )
     width, percent = similarity.shingle_words, similarity.min_percent
     return link_within_groups(
-        members, partial(sketches.similar_texts, width=width, min_percent=percent)
+        members.distinct(), partial(sketches.similar_texts, width=width, min_percent=percent)
     )
