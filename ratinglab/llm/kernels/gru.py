@@ -61,32 +61,37 @@ def initial_weights(n_hidden: int, n_languages: int, random: np.random.Generator
     return Weights(*drawn, np.zeros((n_languages, 1), np.float32))
 
 
-def forward(
-    weights: Weights, windows: np.ndarray, trace: list | None = None
-) -> tuple[np.ndarray, np.ndarray]:
-    """The probabilities by position, language and window, and all states, from the initial one.
+def forward(weights: Weights, windows: np.ndarray, trace: list | None = None) -> np.ndarray:
+    """The probabilities by position, language and window.
 
-    `trace` receives what each step must remember for backpropagation.
+    `trace` receives what each step must remember for backpropagation. Without it, no state outlives
+    its step, and the work stays within the processor's cache.
     """
-    n_hidden = weights.recurrent.shape[2]
+    n_hidden, n_steps = weights.recurrent.shape[2], windows.shape[1]
     table = weights.inputs.reshape(-1, 3 * n_hidden)
-    states = np.empty((windows.shape[1] + 1, 2, n_hidden, len(windows)), table.dtype)
-    states[0] = 0
+    state = np.zeros((2, n_hidden, len(windows)), table.dtype)
+    logits = np.tile(weights.bias, (n_steps, 1, len(windows)))
     for step, rows in enumerate(_input_rows(windows)):
         inputs = np.ascontiguousarray(table.take(rows, axis=0).transpose(0, 2, 1))
-        recalled = weights.recurrent @ states[step]
-        gates, candidate = inputs[:, : 2 * n_hidden], inputs[:, 2 * n_hidden :]
-        gates += recalled[:, : 2 * n_hidden]
-        gates = 0.5 + 0.5 * np.tanh(gates, out=gates)
-        candidate += gates[:, n_hidden:] * recalled[:, 2 * n_hidden :]
-        np.tanh(candidate, out=candidate)
-        np.add(states[step], gates[:, :n_hidden] * (candidate - states[step]), out=states[step + 1])
+        before, recalled = state, weights.recurrent @ state
+        gates = _squash(inputs[:, : 2 * n_hidden] + recalled[:, : 2 * n_hidden])
+        gates += 1
+        gates *= 0.5
+        update, reset = gates[:, :n_hidden], gates[:, n_hidden:]
+        candidate = reset * recalled[:, 2 * n_hidden :]
+        candidate += inputs[:, 2 * n_hidden :]
+        state = _squash(candidate) - before
+        state *= update
+        state += before
+        ahead, back = weights.outputs @ state
+        logits[step] += ahead
+        logits[-1 - step] += back
         if trace is not None:
-            trace.append((gates, candidate, recalled[:, 2 * n_hidden :]))
-    evidence = weights.outputs @ states[1:]
-    logits = evidence[:, 0] + evidence[::-1, 1] + weights.bias
-    odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-    return odds / odds.sum(axis=1, keepdims=True), states
+            trace.append((before, gates, candidate, recalled[:, 2 * n_hidden :], state))
+    logits -= logits.max(axis=1, keepdims=True)
+    odds = np.exp(logits, out=logits)
+    odds /= odds.sum(axis=1, keepdims=True)
+    return odds
 
 
 def gradients(
@@ -94,33 +99,30 @@ def gradients(
 ) -> Weights:
     """The gradient of the mean cross entropy per byte, by backpropagation through time."""
     n_hidden, trace = weights.recurrent.shape[2], []
-    d_logits, states = forward(weights, windows, trace)
+    d_logits = forward(weights, windows, trace)
     d_logits[:, labels, np.arange(len(windows))] -= 1
     d_logits *= is_text.T[:, None] / is_text.sum()
     d_evidence = np.stack([d_logits, d_logits[::-1]], axis=1)
     d_states = weights.outputs.mT @ d_evidence
 
-    d_inputs = np.empty((len(trace), 2, 3 * n_hidden, len(windows)), states.dtype)
-    d_recurrent, d_state = np.zeros_like(weights.recurrent), 0
-    for step, (gates, candidate, recalled) in reversed(list(enumerate(trace))):
+    d_inputs = np.empty((len(trace), 2, 3 * n_hidden, len(windows)), d_logits.dtype)
+    d_recurrent, d_outputs, d_state = 0, 0, 0
+    for step, (before, gates, candidate, recalled, state) in reversed(list(enumerate(trace))):
         update, reset = gates[:, :n_hidden], gates[:, n_hidden:]
-        d_state = d_state + d_states[step]
-        d_candidate = d_state * update * (1 - candidate**2)
-        d_gates = np.concatenate([d_state * (candidate - states[step]), d_candidate * recalled], 1)
-        d_gates *= 2 * gates * (1 - gates)
+        d_outputs += d_evidence[step] @ state.mT
+        d_state += d_states[step]
+        d_candidate = d_state * update * _slope(candidate)
+        d_gates = np.concatenate([d_state * (candidate - before), d_candidate * recalled], axis=1)
+        d_gates *= _slope(2 * gates - 1) / 2
         d_inputs[step] = np.concatenate([d_gates, d_candidate], axis=1)
         d_recalled = np.concatenate([d_gates, d_candidate * reset], axis=1)
-        d_recurrent += d_recalled @ states[step].mT
+        d_recurrent += d_recalled @ before.mT
         d_state = d_state * (1 - update) + weights.recurrent.mT @ d_recalled
 
     rows = _input_rows(windows).ravel()
     by_byte = [np.bincount(rows, d_inputs[:, :, unit].ravel(), 512) for unit in range(3 * n_hidden)]
-    return Weights(
-        np.stack(by_byte, axis=1).reshape(weights.inputs.shape),
-        d_recurrent,
-        (d_evidence @ states[1:].mT).sum(axis=0),
-        d_logits.sum(axis=(0, 2))[:, None],
-    )
+    d_table = np.stack(by_byte, axis=1).reshape(weights.inputs.shape)
+    return Weights(d_table, d_recurrent, d_outputs, d_logits.sum(axis=(0, 2))[:, None])
 
 
 def train(
@@ -182,7 +184,20 @@ def _probabilities(weights: Weights, windows: Windows) -> Iterator[np.ndarray]:
     """Those of `forward`, a bounded number of windows at a time, with zeros for the filling."""
     for start in range(0, max(len(windows.data), 1), WINDOWS_PER_PASS):
         rows = slice(start, start + WINDOWS_PER_PASS)
-        yield forward(weights, windows.data[rows])[0] * windows.is_text[rows].T[:, None]
+        yield forward(weights, windows.data[rows]) * windows.is_text[rows].T[:, None]
+
+
+def _squash(values: np.ndarray) -> np.ndarray:
+    """Replace each x by x / sqrt(1 + x²), which is shaped like tanh at less than half the cost."""
+    scale = values * values
+    scale += 1
+    values /= np.sqrt(scale, out=scale)
+    return values
+
+
+def _slope(squashed: np.ndarray) -> np.ndarray:
+    rest = np.maximum(1 - squashed**2, 0)
+    return rest * np.sqrt(rest)
 
 
 def _input_rows(windows: np.ndarray) -> np.ndarray:

@@ -37,7 +37,7 @@ def test_backpropagation_matches_finite_differences():
     data, is_text, owners = gru.cut_windows(pa.array([prose(0, 15), prose(1, 3, "cc")]))
 
     def loss(changed):
-        chosen = gru.forward(changed, data)[0][:, owners, np.arange(len(owners))]
+        chosen = gru.forward(changed, data)[:, owners, np.arange(len(owners))]
         return -np.log(chosen.T[is_text]).mean()
 
     slopes = gru.gradients(weights, data, is_text, owners)
