@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from ratinglab.operators.additive import AdditiveModel, fit_effects, fit_movie_means
-from ratinglab.operators.cold_start import movie_examples
+from ratinglab.operators.cold_start import fit_cold_start, movie_examples
 from ratinglab.operators.evaluation import accuracy
 from ratinglab.operators.joint_effects import fit_joint_effects
 from ratinglab.operators.penalties import tune_effects
@@ -102,6 +102,14 @@ def test_an_unsettled_joint_fit_is_not_returned(spark):
         fit_joint_effects(ratings_frame(spark, TRAIN), max_steps=1)
 
 
+def test_no_genre_is_too_rare_for_the_cold_start_model(spark):
+    movies = [(number, "", f"genre {number}") for number in range(5000)]
+    ratings = ratings_frame(spark, [(1, number, 1.0 + 4 * (number % 2)) for number in range(5000)])
+    examples = movie_examples(ratings, literal_table(spark, movies, SCHEMAS["movies"])).checkpoint()
+    rows = fit_cold_start(examples).transform(examples).collect()
+    assert min((row.prediction - 3) * (row.mean_rating - 3) for row in rows) > 0.05
+
+
 def test_cold_movies_are_predicted_from_genres_and_age(spark, tmp_path):
     kinds = [("Old (1950)", "A", 4.5), ("New (2018)", "A", 3.5), ("New (2018)", "B|C", 1.5)]
     movies = [(number, *kinds[number % 3][:2]) for number in range(300)] + [(300, None, None)]
