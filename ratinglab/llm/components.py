@@ -64,6 +64,36 @@ def link_within_groups(members: DataFrame, are_linked: PairTest) -> DataFrame:
     return links.where("doc_id != root")
 
 
+def cheapest_groups(families: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Groups (`doc_id`, `group`) in which any two members of a family that share a bucket meet.
+
+    `families` has `doc_id` and `component_id`, and `buckets` has `doc_id` and `group`. A family is
+    usually one group, so that each member is sent once. But a long chain has far more pairs than
+    all its buckets together, and no anchor settles it. Where the buckets need fewer copies of the
+    members at worst, each of them is a group instead, and the work grows with the chain's length.
+    """
+    n = F.col("n")
+    copies = n * F.ceil(n / MAX_BLOCK_WEIGHT).cast("double")
+    whole = "doc_id", F.xxhash64("component_id").alias("group")
+    sizes = families.groupBy("component_id").agg(F.count("*").alias("n"))
+    large = dimension(sizes.where(n > MAX_BLOCK_WEIGHT), "component_id")
+    if not large.n_rows:
+        return families.select(*whole)
+
+    parts = lookup(buckets, dimension(large.matching(families), "doc_id"), how="inner")
+    in_parts = (
+        parts.groupBy("component_id", "group")
+        .agg(F.count("*").alias("n"))
+        .groupBy("component_id")
+        .agg(F.sum(copies).alias("copies"))
+    )
+    chains = dimension(lookup(in_parts, large).where(F.col("copies") < copies), "component_id")
+    if not chains.n_rows:
+        return families.select(*whole)
+    split = "doc_id", F.xxhash64("component_id", "group").alias("group")
+    return chains.not_matching(families).select(*whole).union(chains.matching(parts).select(*split))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """For every end of a link (`doc_id`, `root`), the smallest id that it reaches: `component_id`.
 

@@ -4,7 +4,7 @@
 2. Those that share a band key are candidates. The bit count of the XOR of their odd sketches,
    128 bytes each, estimates their similarity and rules out all that are clearly too far apart.
 3. What the sketches connect is a family. Only the texts of families move, and their links are
-   decided on the full shingle sets.
+   decided on the full shingle sets: within the whole family, or bucket by bucket along a chain.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratinglab.llm.columns import carried, ids_and_texts, map_texts
-from ratinglab.llm.components import connected_components, link_within_groups
+from ratinglab.llm.components import cheapest_groups, connected_components, link_within_groups
 from ratinglab.llm.kernels import sketches
 from ratinglab.llm.kernels.sketches import N_SAMPLES, SKETCH_BITS
 from ratinglab.operators.lookup import dimension, lookup
@@ -93,8 +93,10 @@ def near_duplicate_components(docs: DataFrame, similarity: Similarity = Similari
     originals = rooted.where("root IS NULL OR root = doc_id")
     copy_links = rooted.where("root != doc_id").select("doc_id", "root")
 
-    families = connected_components(_plausible_links(originals, similarity))
-    links = _confirmed_links(ids_and_texts(docs), families, similarity).union(copy_links)
+    buckets = scratch_table(_shared_buckets(originals))
+    families = connected_components(_plausible_links(originals, buckets, similarity))
+    groups = cheapest_groups(families, buckets)
+    links = _confirmed_links(ids_and_texts(docs), groups, similarity).union(copy_links)
     labelled = lookup(
         signed.select("doc_id", "n_shingles"), dimension(connected_components(links), "doc_id")
     )
@@ -124,28 +126,29 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept.select("row.*")
 
 
-def _plausible_links(originals: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between documents that share a band key and have close sketches."""
+def _shared_buckets(originals: DataFrame) -> DataFrame:
+    """The `group` and `doc_id` of the documents that share a band key with another."""
     keys = originals.select("doc_id", F.explode("bands").alias("band"))
     # A bucket is named after its members, so the many bands that hold the same ones count once.
     buckets = keys.groupBy("band").agg(
         F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("group")
     )
     shared = dimension(buckets.where("n > 1").drop("n"), "band")
-    members = lookup(keys, shared, how="inner").select("group", "doc_id").distinct()
+    return lookup(keys, shared, how="inner").select("group", "doc_id").distinct()
+
+
+def _plausible_links(originals: DataFrame, buckets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links between documents that share a bucket and have close sketches."""
     payloads = originals.selectExpr("doc_id", "sketch AS payload", "1 AS weight").distinct()
     are_close = partial(sketches.close_sketches, max_distance=similarity.max_sketch_distance)
-    return link_within_groups(members.join(payloads, "doc_id"), are_close)
+    return link_within_groups(buckets.join(payloads, "doc_id"), are_close)
 
 
-def _confirmed_links(texts: DataFrame, families: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between the documents of a family whose full sets are similar enough."""
+def _confirmed_links(texts: DataFrame, groups: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links between the documents of a group whose full sets are similar enough."""
     weight = F.greatest(F.octet_length("text") / TEXT_BYTES_PER_WEIGHT, F.lit(1.0))
-    members = lookup(texts, dimension(families, "doc_id"), how="inner").select(
-        F.col("component_id").alias("group"),
-        "doc_id",
-        F.col("text").alias("payload"),
-        weight.alias("weight"),
+    members = lookup(texts, dimension(groups, "doc_id"), how="inner").select(
+        "group", "doc_id", F.col("text").alias("payload"), weight.alias("weight")
     )
     width, percent = similarity.shingle_words, similarity.min_percent
     return link_within_groups(

@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from ratinglab.llm import components, jobs
 from ratinglab.llm.kernels import sketches
@@ -63,6 +64,31 @@ def test_groups_larger_than_a_block_lose_no_link(spark, monkeypatch, n_anchors):
     assert_same_rows(found, brute_force(dict(enumerate(texts))))
 
 
+def test_a_chain_is_split_into_its_buckets_and_near_copies_are_not(spark, monkeypatch):
+    monkeypatch.setattr(components, "MAX_BLOCK_WEIGHT", 16)
+    chain, near_copies, pair = range(200), range(1000, 1200), range(2000, 2002)
+    buckets = [*itertools.pairwise(chain), near_copies[:180], near_copies[20:], pair]
+    in_families = [(each, ids[0]) for ids in (chain, near_copies, pair) for each in ids]
+    in_buckets = [(each, number) for number, ids in enumerate(buckets) for each in ids]
+    groups = components.cheapest_groups(
+        spark.createDataFrame(in_families, "doc_id BIGINT, component_id BIGINT"),
+        spark.createDataFrame(in_buckets, "doc_id BIGINT, group BIGINT"),
+    )
+    found = groups.groupBy("group").agg(F.sort_array(F.collect_list("doc_id")).alias("ids"))
+    expected = [*itertools.pairwise(chain), near_copies, pair]
+    assert sorted(row.ids for row in found.collect()) == list(map(list, expected))
+
+
+def test_a_drifting_text_loses_no_link_and_gains_none(spark, monkeypatch, both_paths):
+    monkeypatch.setattr(components, "MAX_BLOCK_WEIGHT", 16)
+    # A shift of 13 words leaves 76% in common, and one of 14 just under 75%.
+    starts = itertools.accumulate(14 if number % 100 == 0 else 13 for number in range(400))
+    texts = [numbered_words(start, start + 100) for start in starts]
+    expected = brute_force(dict(enumerate(texts)))
+    assert sum(row[3] for row in expected) == 4
+    assert_same_rows(near_duplicate_components(documents(spark, texts)), expected)
+
+
 def test_a_long_shuffled_chain_becomes_one_component(spark):
     ids = random.Random(0).sample(range(-(10**12), 10**12), 300)
     links = spark.createDataFrame([*itertools.pairwise(ids), (1, 2)], "doc_id BIGINT, root BIGINT")
