@@ -9,12 +9,14 @@ the same however many came before; open it anew to see what another writer has a
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from ratinglab.runtime import literal_table
 from ratinglab.sources.outputs import Outputs
+from ratinglab.sources.storage import stored_bytes
 
 COMPACT_EVERY = 16
 SERIAL_DIGITS = 10
@@ -56,10 +58,7 @@ class ChangeLog:
 
     def history(self) -> DataFrame:
         """The rows of all change sets."""
-        return self._read(self._change_folders())
-
-    def _change_folders(self, after: int = 0) -> list[str]:
-        return [self._changes.path(name) for name in self._names[after:]]
+        return self._read([self._changes.path(name) for name in self._names])
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -67,12 +66,23 @@ class ChangeLog:
         return self.spark.read.schema(self.schema).parquet(*folders)
 
 
+class _Part(NamedTuple):
+    """A folder that holds the change sets `first` to `last`, merged to one row per key."""
+
+    first: int
+    last: int
+    folder: str
+
+
 class MergedTable(ChangeLog):
     """A keyed table that takes upserts at the cost of the change, not of the table.
 
-    `merge` reduces the rows of each key to one and must give the same result when applied to its
-    own output plus more rows. Change sets hold one row per key. Reading merges the latest snapshot
-    with the change sets after it, and every `compact_every` of those become a new snapshot.
+    `merge` reduces the rows of each key to one, and must give the same result if some of them have
+    been merged before. Change sets hold one row per key.
+
+    Reading merges at most `compact_every` parts. Beyond that, the newest parts become one snapshot,
+    which takes in an older part only once the newer ones together are as large. So a row is
+    rewritten about once each time its part doubles, and small changes leave a large table alone.
     """
 
     def __init__(
@@ -82,30 +92,57 @@ class MergedTable(ChangeLog):
         self.merge = merge
         self.compact_every = compact_every
         self._snapshots = home.within("snapshots")
-        self._n_covered = max(map(int, self._snapshots.finished()), default=0)
+        self._parts = self._stored_parts()
 
     def apply(self, label: str, rows: DataFrame) -> bool:
         """Upsert `rows` as the change set `label`. Returns false if that was done before."""
         is_new = super().apply(label, rows)
-        if len(self._live_folders()) > self.compact_every:
-            self.compact()
+        if is_new:
+            self._parts.append(self._change_set(len(self._names)))
+        if len(self._parts) > self.compact_every:
+            sizes = [stored_bytes(self.spark, part.folder) for part in self._parts]
+            self._merge_parts(_first_outgrown(sizes))
         return is_new
 
     def read(self, only: Transform | None = None) -> DataFrame:
         """The current row of every key, or of the keys that `only` keeps before the merge."""
-        folders = self._live_folders()
-        rows = self._read(folders) if only is None else only(self._read(folders))
-        return self.merge(rows) if len(folders) > 1 else rows
+        rows = self._read([part.folder for part in self._parts])
+        rows = rows if only is None else only(rows)
+        return self.merge(rows) if len(self._parts) > 1 else rows
 
     def compact(self) -> None:
-        """Write the current rows as a snapshot, which readers scan without merging."""
-        if len(self._live_folders()) > 1:
-            self._snapshots.write(_serial(len(self._names)), self.read())
-            self._n_covered = len(self._names)
-
-    def _live_folders(self) -> list[str]:
-        snapshot = [self._snapshots.path(_serial(self._n_covered))] if self._n_covered else []
-        return snapshot + self._change_folders(after=self._n_covered)
+        """Write all current rows as one snapshot, which readers scan without merging."""
+        if len(self._parts) > 1:
+            self._merge_parts(0)
+
+    def _merge_parts(self, start: int) -> None:
+        parts = self._parts[start:]
+        first, last = parts[0].first, parts[-1].last
+        name = f"{_serial(first)}-{_serial(last)}"
+        self._snapshots.write(name, self.merge(self._read([part.folder for part in parts])))
+        self._parts[start:] = [_Part(first, last, self._snapshots.path(name))]
+
+    def _stored_parts(self) -> list[_Part]:
+        """Cover all change sets once, oldest first, with the longest snapshots that exist."""
+        longest = {}
+        for name in self._snapshots.finished():
+            first, _, last = name.rpartition("-")
+            snapshot = _Part(int(first or 1), int(last), self._snapshots.path(name))
+            longest[snapshot.first] = max(snapshot, longest.get(snapshot.first, snapshot))
+        parts, number = [], 1
+        while number <= len(self._names):
+            parts.append(longest.get(number) or self._change_set(number))
+            number = parts[-1].last + 1
+        return parts
+
+    def _change_set(self, number: int) -> _Part:
+        return _Part(number, number, self._changes.path(self._names[number - 1]))
+
+
+def _first_outgrown(sizes: Sequence[int]) -> int:
+    """The oldest part that is no larger than all after it together, or else the last but one."""
+    outgrown = (place for place, size in enumerate(sizes[:-1]) if size <= sum(sizes[place + 1 :]))
+    return next(outgrown, len(sizes) - 2)
 
 
 def _serial(number: int) -> str:

@@ -36,6 +36,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def stored_bytes(spark: SparkSession, location: str) -> int:
+    """The size of the file, or of all files below the folder, at `location`."""
+    file_system, path = locate(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
 

@@ -140,6 +140,29 @@ def test_compaction_does_not_change_a_merged_table(spark, tmp_path):
     assert len(home.within("snapshots").finished()) == 1
 
 
+def test_a_large_table_is_rewritten_only_when_its_changes_are_as_large(spark, tmp_path):
+    home = Outputs(spark, str(tmp_path))
+    snapshots = home.within("snapshots")
+
+    def opened():
+        return MergedTable(home, TOTALS_SCHEMA, lambda rows: add_up(rows, "movie_id"), 3)
+
+    def totals(n_movies):
+        movies = spark.range(n_movies, numPartitions=1)
+        return movies.selectExpr("xxhash64(id) AS movie_id", "1L AS n", "2D AS total")
+
+    opened().apply("stored", totals(20_000))
+    for number in range(7):
+        opened().apply(f"change-{number}", totals(2))
+    assert {snapshots.read(name).count() for name in snapshots.finished()} == {2}
+    assert_same_rows(opened().read().groupBy("n").count(), [(1, 19_998), (8, 2)])
+
+    for number in range(2):
+        opened().apply(f"reload-{number}", totals(30_000))
+    assert max(snapshots.read(name).count() for name in snapshots.finished()) == 30_000
+    assert_same_rows(opened().read().groupBy("n").count(), [(2, 10_000), (3, 19_998), (10, 2)])
+
+
 def test_an_open_table_never_lists_its_history_again(spark, tmp_path, monkeypatch):
     home = Outputs(spark, str(tmp_path))
     table = MergedTable(home, "id BIGINT", lambda rows: rows.distinct(), compact_every=2)
