@@ -141,7 +141,9 @@ def _furniture(elements: list[Element]) -> set[Element]:
         names = element.attributes and " ".join(_NAMES.findall(element.attributes))
         words = {word.lower() for word in _NAME_WORD.findall(names)} if names else frozenset()
         is_hidden = element.attributes and _HIDDEN.search(element.attributes)
-        if element.tag in FURNITURE_TAGS or words & FURNITURE_WORDS or is_hidden:
+        cues = (words & FURNITURE_WORDS) | ({element.tag} & FURNITURE_TAGS)
+        is_heading = cues == {"header"} and element in in_article and _is_only_headings(element)
+        if (cues and not is_heading) or is_hidden:
             # A wrapper of the whole layout, or the header with the headline, may bear such a name.
             is_content = element in in_main or element in in_article or words & ARTICLE_WORDS
             is_wrapper = 2 * element.n_chars > elements[0].n_chars and element.tag != "header"
@@ -172,5 +174,11 @@ def _n_chars(blocks: list[Block], owners: set[Element]) -> int:
     return sum(len(block.text) for block in blocks if block.owner in owners)
 
 
+def _is_only_headings(element: Element) -> bool:
+    nested = (each for each in element.children if isinstance(each, Element))
+    n_chars = sum(each.n_chars for each in nested if each.tag in HEADINGS)
+    return element.tag in HEADINGS or n_chars == element.n_chars
+
+
 def _is_prose(element: Element) -> bool:
     return element.tag == "p" or element.tag in HEADINGS

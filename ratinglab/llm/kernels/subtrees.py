@@ -12,23 +12,24 @@ from xxhash import xxh3_64_intdigest
 # Groups of HTML tags: those within a line of text, those without content, and those whose end
 # tag may be left out before another of their group.
 INLINE_TAGS = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q"
-    " s samp small source span strike strong sub sup time tt u var wbr".split()
-)
-EMPTY_TAGS = frozenset(
-    "area base body br col embed head hr html input link meta param track".split()
+    "a abbr acronym area b bdi bdo big cite code data del dfn em embed font i img input ins kbd"
+    " label link mark meta nobr output param picture q rp rt ruby s samp small source span strike"
+    " strong sub sup time track tt u var wbr".split()
 )
+EMPTY_TAGS = frozenset("base body br col head hr html".split())
 SIBLING_GROUPS = {"li": "li", "dt": "dd", "dd": "dd", "td": "td", "th": "td", "option": "option"}
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|title|textarea|noscript)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    r"|<svg(?=[\s>])[^>]*(?<!/)>[^<]*(?:<(?!/?svg)[^<]*)*</svg\s*>"
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?"""
     r"|<[!?][^>]*>?",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _NAMES = re.compile(r"""\b(?:class|id)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NUMBER = re.compile(r"[-_]\d+")
+_LONG_REFERENCE = re.compile(r"(?<=&#)[0-9]{9,}")
 
 
 class Element:
@@ -57,7 +58,7 @@ def parse(html: str) -> tuple[list[Element], list[Block]]:
     parts = iter([*_MARKUP.split(html), None, "/", "html", ""])
     for text, _, closing, tag, attributes in zip(*[parts] * 5, strict=True):
         if text:
-            pieces.append(unescape(text))
+            pieces.append(_decoded(text))
             n_linked += in_link * len(pieces[-1].strip())
         tag = tag and tag.lower()
         if tag == "a":
@@ -89,6 +90,13 @@ def place_hash(element: Element) -> int:
     return xxh3_64_intdigest(f"{element.depth}{_start_tag(element)}".encode()) >> 1
 
 
+def _decoded(text: str) -> str:
+    """Decode character references. Python refuses huge numbers; eight digits are past Unicode."""
+    if "&#" in text:
+        text = _LONG_REFERENCE.sub(lambda digits: digits[0].lstrip("0")[:8] or "0", text)
+    return unescape(text)
+
+
 def _start_tag(element: Element) -> str:
     """The tag with its class and id, less the numbers, as in `post-17`, that differ by page."""
     names = element.attributes and "".join(_NAMES.findall(element.attributes))

@@ -25,6 +25,11 @@ SINGLE_PAGES = {
     "<div class=with-sidebar><article><p>Body<article>A reply</article></article></div>": "Body",
     "<div><div class=post-header><h1>Title</h1></div><p>Body</div><div>More": "Title\nBody",
     "<div><section><h2>A</h2>one</section><section><h2>B</h2>two</section></div>": "A\none\nB\ntwo",
+    "<p>a <svg><text>icon</text></svg> b <label>c</label><meta itemprop=x> d<input> e": "a b c d e",
+    "<svg/><p>kept</p><svg><svg></svg><text>drawn</text></svg>" + "<svg>" * 5000: "kept",
+    "<header><h2>Site</h2></header><article><header><h2>Title</h2></header><p>Body</p>"
+    "<h3 class=part-header>Part</h3><p>End<footer><h4>Tags</h4></footer>": "Title\nBody\nPart\nEnd",
+    f"<p>&#{'9' * 5000}; &#{'0' * 5000}65;": "\ufffd A",
     "<div>" * 5000 + "deep": "deep",
     f"<p>{LONG}</p><p unfinished='": LONG,
 }
