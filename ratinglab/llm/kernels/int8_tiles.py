@@ -37,12 +37,14 @@ def quantise(vectors: np.ndarray) -> Quantised:
     """Round non-zero vectors to 8-bit codes with a scale each.
 
     The codes are held as floats wide enough for every sum of their products to be exact, because
-    only floats have fast matrix routines.
+    only floats have fast matrix routines. Lengths are measured in units of the scale, so that the
+    squares of a very short or very long vector neither vanish nor overflow.
     """
     scales = np.abs(vectors).max(axis=1) / MAX_CODE
-    codes = np.rint(vectors / scales[:, None]).astype(np.int8)
-    norms = np.linalg.norm(vectors, axis=1)
-    errors = np.linalg.norm(vectors - scales[:, None] * codes, axis=1) + ROUNDING_SLACK * norms
+    scaled = vectors / scales[:, None]
+    codes = np.rint(scaled).astype(np.int8)
+    norms = scales * np.linalg.norm(scaled, axis=1)
+    errors = scales * np.linalg.norm(scaled - codes, axis=1) + ROUNDING_SLACK * norms
     exact_type = np.float32 if vectors.shape[1] * MAX_CODE**2 < 1 << 24 else np.float64
     return Quantised(codes.astype(exact_type), scales, norms, errors)
 

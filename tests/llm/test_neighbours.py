@@ -59,3 +59,11 @@ def test_a_lone_vector_and_empty_tables(spark):
 def test_the_job_has_full_recall(spark, small_dir):
     expected = stated(small_dir, "embeddings", statement("nearest_embeddings"))
     assert_same_rows(jobs.nearest_embeddings(spark, small_dir), expected)
+
+
+@pytest.mark.parametrize("scale", [1e-200, 1e200])
+def test_the_bounds_hold_where_squares_vanish_or_overflow(scale):
+    queries, items = np.random.default_rng(0).normal(size=(2, 50, 8))
+    lower, upper = score_bounds(quantise(queries), quantise(items * scale))
+    exact = queries @ (items * scale).T
+    assert np.isfinite([lower, upper]).all() and ((lower <= exact) & (exact <= upper)).all()
