@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from ratinglab.llm.kernels.forests import link_tiles
 from ratinglab.operators.lookup import dimension, lookup
 from ratinglab.runtime import shuffle_partitions
-from ratinglab.sources.storage import measured_checkpoint, scratch_table
+from ratinglab.sources.storage import scratch_table
 
 N_ANCHORS = 12
 MIN_BLOCK_WEIGHT = 96
@@ -113,9 +113,10 @@ def connected_components(links: DataFrame) -> DataFrame:
             F.coalesce("above", "parent").alias("b"),
             (~is_least | F.col("above").isNotNull()).alias("moved"),
         )
-        stored, found = measured_checkpoint(moved, n_moved=F.count_if("moved"))
+        # A checkpoint would keep Spark's size estimate, whose digits these joins triple each step.
+        stored = scratch_table(moved)
         edges = stored.where("a != b").select(*ordered)
-        if not found["n_moved"]:
+        if stored.where("moved").isEmpty():
             both_ends = F.explode(F.array("node", "parent")).alias("doc_id")
             return edges.select(both_ends, F.col("parent").alias("component_id")).distinct()
 

@@ -96,6 +96,12 @@ def test_a_long_shuffled_chain_becomes_one_component(spark):
     assert_same_rows(components.connected_components(links), expected)
 
 
+def test_a_chain_that_needs_many_steps_becomes_one_component(spark):
+    links = spark.range(70_000).selectExpr("id + 1 AS doc_id", "id AS root")
+    sizes = components.connected_components(links).groupBy("component_id").count()
+    assert_same_rows(sizes, [(0, 70_001)])
+
+
 @pytest.mark.parametrize("n_common", [100, 150, 180, 196])
 def test_odd_sketches_estimate_high_similarities(n_common):
     starts = range(0, 200_000, 1000)
