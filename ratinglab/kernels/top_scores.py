@@ -85,7 +85,10 @@ class TileSearch(NamedTuple):
         return _as_table(parts, "query_id", "list_id", "promise")
 
     def matches(self, queries: pa.Table, lists: pa.Table) -> pa.Table:
-        """Each query's `k` best items outside `excluded`, in its `lists` or, without those, all."""
+        """Each query's `k` best items outside `excluded`, in its `lists` or, without those, all.
+
+        A query that has `seen` some lists skips them, and wants no item below its `floor`.
+        """
         parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if queries.num_rows and lists.num_rows:
             shard = _Shard(lists.sort_by("list_id"), self.rank)
@@ -109,6 +112,11 @@ class TileSearch(NamedTuple):
         barred = barred[:, np.argsort(barred[1])]
         barred = np.split(barred, np.searchsorted(barred[1], shard.starts[1:]), axis=1)
         leaders, found = np.full((len(queries), self.k), -np.inf), [np.zeros((2, 0), np.int64)]
+        if "seen" in chunk.column_names:
+            leaders[:] = chunk["floor"].fill_null(-np.inf).to_numpy()[:, None]
+            unseen = np.ones(bounds.shape, bool)
+            unseen[_places(chunk["seen"], shard.list_ids)] = False
+            waves = [wave & unseen for wave in waves]
         for wave in waves:
             for index in np.flatnonzero(wave.any(axis=0)):
                 active = wave[:, index] & (bounds[:, index] >= leaders[:, 0])

@@ -1,9 +1,9 @@
 """For each query vector, the item vectors with the highest dot product, without scoring all pairs.
 
 Every item is indexed, in the same way at every size. The items are halved into regions until each
-fits a task, and every region is clustered into short lists. An approximate search rates the lists
-by their centre and spread, and sends each query to its best few. An exact search offers a query to
-all lists, and skips those whose bound cannot beat its `k`-th best so far.
+fits a task, and every region is clustered into short lists. A query is offered to all lists, and
+skips only those whose bound cannot beat its `k`-th best so far. It may first probe the few lists
+whose centre and spread promise most, so that every shard starts with a high score to beat.
 
 A task meets one bounded lane of queries with one bounded shard of lists. Lanes and shards only
 divide the work, and never change the result.
@@ -33,7 +33,7 @@ from ratinglab.operators.ordering import top_per_group
 from ratinglab.runtime import literal_array, task_slots
 from ratinglab.sources.storage import checkpoint, measured_checkpoint
 
-# The shape of the index. Lists and probes grow with square roots, so the share scanned falls.
+# The shape of the index. It decides how much can be skipped, but not the result.
 REGION_ITEMS = 32_768
 LISTS_PER_ROOT = 5
 LIST_ITEMS = range(8, 1025)
@@ -57,8 +57,9 @@ def best_matches(
 
     `queries` has `query_id` and `vector`, `items` has `item_id` and `vector`, and `excluded` lists
     the pairs of ids never to return. Scores are always the true dot products. Without `exact`, a
-    query whose probes hold fewer than `k` allowed items is searched exactly after all. `n_scored`
-    receives the number of pairs that were multiplied.
+    query probes its most promising lists first, and then every other list whose bound reaches the
+    `k`-th score found there, so no better item is lost either way. `n_scored` receives the number
+    of pairs that were multiplied.
     """
     items, found = measured_checkpoint(items, n=F.count("*"))
     list_items = min(max(math.isqrt(found["n"]) // LISTS_PER_ROOT, LIST_ITEMS[0]), LIST_ITEMS[-1])
@@ -79,18 +80,21 @@ def best_matches(
 
     def scan(visits: DataFrame) -> DataFrame:
         asking = visits.join(exclusions, ["query_id", "shard"], "left")
-        matches = _in_tiles(asking, lists.drop("spread"), n_shards, search.matches, MATCH_SCHEMA)
+        return _in_tiles(asking, lists.drop("spread"), n_shards, search.matches, MATCH_SCHEMA)
+
+    def ranked(matches: DataFrame) -> DataFrame:
         best = top_per_group(matches, ["query_id"], [F.desc("score"), "item_id"], k)
         return best.select("query_id", "position", "item_id", "score")
 
     if exact:
-        return scan(_to_every_shard(queries, n_shards))
-    probed = checkpoint(scan(_to_best_lists(queries, lists, index["n"], n_shards, search)))
-    unserved = queries.join(probed.where(F.col("position") == k), "query_id", "left_anti")
-    unserved = dimension(unserved, "query_id")
-    if not unserved.n_rows:
-        return probed
-    return unserved.not_matching(probed).union(scan(_to_every_shard(unserved.frame, n_shards)))
+        return ranked(scan(_to_every_shard(queries, n_shards)))
+    probes = _to_best_lists(queries, lists, index["n"], n_shards, search)
+    probed = checkpoint(ranked(scan(probes)))
+    floors = probed.where(F.col("position") == k).selectExpr("query_id", "score AS floor")
+    seen = probes.selectExpr("query_id", "shard", "lists AS seen")
+    others = _to_every_shard(queries.join(floors, "query_id", "left"), n_shards)
+    missed = scan(others.join(seen, ["query_id", "shard"], "left"))
+    return ranked(probed.drop("position").unionByName(missed))
 
 
 def _into_regions(items: DataFrame, n_items: int) -> DataFrame:

@@ -133,6 +133,31 @@ def test_approximate_recommendations_are_nearly_the_best(spark, medium_dir, monk
     assert_same_rows(recommendations.approx_recommendations(spark, medium_dir), rows, tolerance=0)
 
 
+@pytest.mark.parametrize("shard_items", [10_000, 1500])
+def test_better_items_outside_the_probed_lists_are_found(spark, monkeypatch, shard_items):
+    monkeypatch.setattr(vector_search, "SHARD_ITEMS", shard_items)
+    # Without clusters, a list's centre says little about its best item in 20 dimensions.
+    chance = np.random.default_rng(0)
+    queries, vectors = chance.normal(size=(40, 20)), chance.normal(size=(6000, 20))
+    order = np.argsort(-queries @ vectors.T).tolist()
+    n_barred = [5997, *range(39)]
+    excluded = [(query, item) for query, n in enumerate(n_barred) for item in order[query][:n]]
+    found = vector_search.best_matches(
+        spark.createDataFrame(enumerate(queries.tolist()), ["query_id", "vector"]),
+        spark.createDataFrame(enumerate(vectors.tolist()), ["item_id", "vector"]),
+        spark.createDataFrame(excluded, ["query_id", "item_id"]),
+        k=10,
+        rank=20,
+        exact=False,
+    )
+    expected = [
+        (query, place, item)
+        for query, n in enumerate(n_barred)
+        for place, item in enumerate(order[query][n : n + 10], 1)
+    ]
+    assert_same_rows(found.drop("score"), expected)
+
+
 def test_the_share_of_scored_pairs_falls_as_the_catalogue_grows(spark):
     chance, shares = np.random.default_rng(0), []
     queries = chance.normal(size=(100, 8))
