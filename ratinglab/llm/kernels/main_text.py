@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable
+from itertools import dropwhile
 
 import pyarrow as pa
 
@@ -23,6 +24,7 @@ FURNITURE_WORDS = frozenset(
 # Words of the same attributes that mark an article or a part of it.
 ARTICLE_WORDS = frozenset("article entry post story".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+TEXT_TAGS = frozenset("blockquote dd dt figcaption li p pre td th".split())
 
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -32,14 +34,15 @@ _TEXTS = pa.struct([("text", pa.string()), ("n_template_blocks", pa.int64())])
 
 
 def subtree_hashes(pages: pa.Array, use_cues: bool) -> pa.StructArray:
-    """For each page, a hash of its article, and those of all subtrees and the article's place."""
+    """For each page, a hash of its article, and those of all subtrees and the article's places."""
     rows = []
     for html in pages:
         elements, blocks = parse(html.as_py())
         furniture = _furniture(elements) if use_cues else set()
-        main = _main_element(elements, [each for each in blocks if each.owner not in furniture])
+        unmarked = [block for block in blocks if block.owner not in furniture]
+        main = _main_element(elements, unmarked)
         hashes = {each.content for each in elements[1:]} | {each.shape for each in elements[1:]}
-        rows.append((main.content, [*hashes, place_hash(main)]))
+        rows.append((main.content, [*hashes, place_hash(main), *_body_places(unmarked)]))
     return pa.array(rows, _HASHES)
 
 
@@ -61,8 +64,13 @@ def _main_text(html: str, common: set[int], fixed: set[int], use_cues: bool) ->
     tagged = [each for each in elements if use_cues and each.tag == "article"]
     tagged = [each for each in tagged if each not in furniture]
     tagged = list(_ancestors([headline]).intersection(tagged)) or tagged
-    articles = tagged or [_untagged_article(elements, unmarked, own, common)]
-    inside, above = _subtrees(elements, [*articles, headline]), _ancestors([*articles, headline])
+    articles, margins = tagged, []
+    if not tagged:
+        head, candidates = _untagged_article(elements, unmarked, own, common, fixed)
+        article, margins = _with_body(elements, head, candidates, common)
+        articles = [article]
+    inside = _subtrees(elements, [*articles, headline]) - _subtrees(elements, margins)
+    above = _ancestors([*articles, headline])
 
     beside = (each for each in elements if each not in inside and each not in above)
     recurring = [each for each in beside if each.content in common or each.shape in common]
@@ -85,31 +93,96 @@ def _main_text(html: str, common: set[int], fixed: set[int], use_cues: bool) ->
 
 
 def _untagged_article(
-    elements: list[Element], blocks: list[Block], own: list[Block], common: set[int]
-) -> Element:
-    """The main element by the page's `own` blocks, or a longer, headed one that recurs."""
+    elements: list[Element],
+    blocks: list[Block],
+    own: list[Block],
+    common: set[int],
+    fixed: set[int],
+) -> tuple[Element, list[Block]]:
+    """The main element by the page's `own` blocks, or a longer, headed one that recurs.
+
+    With it come the blocks among which the rest of that article is to be sought.
+    """
     main = _main_element(elements, own, common)
     if _headline(blocks) is not _headline(own):
         copied = _main_element(elements, blocks, common)
         n_seen = copied.n_chars - _n_chars(own, _subtrees(elements, [copied]))
         if n_seen > main.n_chars and copied not in _ancestors([main]):
-            return copied
-    return main
+            headed = _from_headline(blocks)
+            if headed[0].owner.content not in fixed:
+                headed = [block for block in headed if block.owner.content not in fixed]
+            return copied, headed
+    return main, own
+
+
+def _with_body(
+    elements: list[Element], head: Element, blocks: list[Block], common: set[int]
+) -> tuple[Element, list[Element]]:
+    """The element that holds `head` and the body, and its recurring children around the text."""
+    body = _body_beside(elements, head, blocks, common)
+    if not body:
+        return head, []
+    holders = {_holder(block) for block in body}
+    around = _ancestors([head]).intersection(*(_ancestors([each]) for each in holders))
+    article = max(around, key=lambda each: each.depth)
+
+    shapes = {block.owner.shape for block in body}
+    owners = (block.owner for block in _prose(_from_headline(blocks)))
+    running = (each for each in owners if each.tag in TEXT_TAGS or each.shape in shapes)
+    parts = _ancestors([head, *running, *(block.owner for block in body)])
+    children = [each for each in article.children if isinstance(each, str) or each.n_chars]
+    span = [at for at, each in enumerate(children) if isinstance(each, str) or each in parts]
+    margins = children[: span[0]] + children[span[-1] + 1 :]
+    return article, [each for each in margins if each.content in common or each.shape in common]
+
+
+def _body_beside(
+    elements: list[Element], head: Element, blocks: list[Block], common: set[int]
+) -> list[Block]:
+    """What `head` lacks of the densest prose, and of the paragraphs that follow a mere lead."""
+    in_head, headline = _subtrees(elements, [head]), _headline(blocks)
+    prose = _prose(_from_headline(blocks))
+    if place_hash(head) in common:
+        prose = [block for block in prose if block.owner in in_head or _may_be_body(block, common)]
+    body = _densest(prose)
+    if headline and sum(block.owner in in_head for block in prose) <= 1:
+        beside = (block for block in prose if block.owner not in in_head)
+        body += _densest([block for block in beside if block.owner.tag == "p"])
+    # Without a template, what precedes a top-level headline cannot be told from a site's notices.
+    if common or (headline and headline.tag == "h2"):
+        body += [block for block in _densest(blocks) if block.owner.tag == "p"]
+    return [block for block in body if block.owner not in in_head]
+
+
+def _may_be_body(block: Block, common: set[int]) -> bool:
+    """Replies may outweigh a brief article, but they are bare boxes where the site has no body."""
+    is_running_text = block.owner.tag in TEXT_TAGS or _holder(block) is block.owner
+    return is_running_text or block.owner.shape not in common or _body_place(block) in common
+
+
+def _body_places(blocks: list[Block]) -> set[int]:
+    """Where the page has prose that is at least as dense as that right after its headline."""
+    prose = _prose(_from_headline(blocks))
+    direct = _densities(prose)
+    dense = (each for each in prose if direct[_holder(each)] >= direct[_holder(prose[0])])
+    return set(map(_body_place, dense))
+
+
+def _body_place(block: Block) -> int:
+    """The flipped bit tells the place of body text from the same place as a main element."""
+    return place_hash(block.owner) ^ 1
 
 
 def _main_element(
     elements: list[Element], blocks: list[Block], common: set[int] = frozenset()
 ) -> Element:
-    """The smallest element around the headline, or else the densest one, that holds the article.
+    """The smallest element around the headline, or else the densest one, that opens the article.
 
     It must have a fair amount of text, or lie where many pages of the site have their article.
     """
-    direct, total = Counter(), Counter()
-    for block in blocks:
-        if not block.is_links and block.owner.tag not in HEADINGS:
-            is_leaf = len(block.owner.children) == 1 or block.owner.tag == "p"
-            direct[(is_leaf and block.owner.parent) or block.owner] += len(block.text)
-            total[block.owner] += len(block.text)
+    direct, total = _densities(blocks), Counter()
+    for block in _prose(blocks):
+        total[block.owner] += len(block.text)
     for element in reversed(elements[1:]):
         total[element.parent] += total[element]
     if not direct:
@@ -122,6 +195,36 @@ def _main_element(
     return main.parent if main.tag == "section" and start.tag == "h2" else main
 
 
+def _prose(blocks: list[Block]) -> list[Block]:
+    return [block for block in blocks if not block.is_links and block.owner.tag not in HEADINGS]
+
+
+def _holder(block: Block) -> Element:
+    """The element of which the block is a paragraph."""
+    is_leaf = len(block.owner.children) == 1 or block.owner.tag == "p"
+    return (is_leaf and block.owner.parent) or block.owner
+
+
+def _densities(blocks: list[Block]) -> Counter[Element]:
+    """The characters of prose that each element has in paragraphs of its own."""
+    direct = Counter()
+    for block in _prose(blocks):
+        direct[_holder(block)] += len(block.text)
+    return direct
+
+
+def _densest(blocks: list[Block]) -> list[Block]:
+    direct = _densities(blocks)
+    densest = max(direct, key=direct.get, default=None)
+    return [block for block in _prose(blocks) if _holder(block) is densest]
+
+
+def _from_headline(blocks: list[Block]) -> list[Block]:
+    """The headline and what follows it, or all blocks if there is none."""
+    headline = _headline(blocks)
+    return list(dropwhile(lambda block: headline and block.owner is not headline, blocks))
+
+
 def _headline(blocks: list[Block]) -> Element | None:
     """The first top-level heading that is no link, or failing that, the first of the next level."""
     owners = (each.owner for each in blocks if each.owner.tag in ("h1", "h2") and not each.is_links)

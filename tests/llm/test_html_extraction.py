@@ -77,6 +77,39 @@ def test_a_short_article_is_found_where_the_site_keeps_its_articles(spark):
     assert texts_of(spark, rows)[-1] == "In brief\nIt is true."
 
 
+def split_page(paragraphs, markup="<p>{}</p>"):
+    """A page with the headline and lead in one wrapper, and the body in the next."""
+    headline, lead, *body = paragraphs
+    body = "".join(map(markup.format, body))
+    return f"<div class=top><h1>{headline}</h1><p>{lead}</p></div><div class=text>{body}</div>"
+
+
+@pytest.mark.parametrize("use_cues", [True, False])
+def test_a_body_beside_the_headline_and_lead_stays(spark, use_cues):
+    rows, articles = [], []
+    for site, markup in enumerate(["<p>{}</p>", "<div>{}</div>", "{}<br>", "<div><p>{}</p></div>"]):
+        for n in range(9):
+            body = [prose(100 * n + at, 70) for at in range(2 if n < 7 else 30)]
+            articles.append([f"Title {n}", prose(5000 + n, 45), *body])
+            advert = f"<div class=kx>{prose(6000 + n, 9)}</div>" if n else ""
+            url = f"http://s{site}.test/{n}" if n else None
+            rows.append((url, advert + split_page(articles[-1], markup) + advert))
+    assert texts_of(spark, rows, TemplateSettings(use_cues=use_cues)) == [
+        "\n".join(each) for each in articles
+    ]
+
+
+def test_a_body_stays_if_it_is_shorter_than_its_lead_or_comes_in_parts(spark):
+    short = [[f"Title {n}", prose(n, 60), prose(50 + n, 10)] for n in range(6)]
+    long = [[*article(n), prose(70 + n, 80), prose(90 + n, 10)] for n in range(6)]
+    rows = [(f"http://a.test/{n}", split_page(each)) for n, each in enumerate(short)]
+    rows += [
+        (f"http://b.test/{n}", f"{split_page(each[:-1])}<div class=rest><p>{each[-1]}</p></div>")
+        for n, each in enumerate(long)
+    ]
+    assert texts_of(spark, rows) == ["\n".join(each) for each in short + long]
+
+
 def test_a_template_holds_only_for_its_own_host(spark):
     rows = [(f"http://A.test/{n}", page(n, article(n))) for n in range(5)]
     rows.append(("http://b.test/", page(9, article(9))))
