@@ -130,7 +130,8 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
     """The `group` and `doc_id` of the documents that share a band key with another."""
     keys = originals.select("doc_id", F.explode("bands").alias("band"))
     # A bucket is named after its members, so the many bands that hold the same ones count once.
-    buckets = keys.groupBy("band").agg(
+    # An id that came twice would cancel out of the name, and so merge unrelated buckets.
+    buckets = keys.distinct().groupBy("band").agg(
         F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("group")
     )
     shared = dimension(buckets.where("n > 1").drop("n"), "band")

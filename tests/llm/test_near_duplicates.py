@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ratinglab.llm import components, jobs
+from ratinglab.llm import components, jobs, near_duplicates
 from ratinglab.llm.kernels import sketches
 from ratinglab.llm.near_duplicates import (
     Similarity,
@@ -89,6 +89,23 @@ def test_a_drifting_text_loses_no_link_and_gains_none(spark, monkeypatch, both_p
     assert_same_rows(near_duplicate_components(documents(spark, texts)), expected)
 
 
+def test_repeated_ids_do_not_bring_unrelated_documents_together(spark, monkeypatch):
+    compared = set()
+
+    def recorded(members, are_linked):
+        groups = members.groupBy("group").agg(F.collect_set("doc_id")).collect()
+        compared.update(frozenset(ids) for _, ids in groups)
+        return components.link_within_groups(members, are_linked)
+
+    monkeypatch.setattr(near_duplicates, "link_within_groups", recorded)
+    rows = [(n, numbered_words(1000 * n, 1000 * n + 100)) for n in range(20)]
+    rows.append((20, numbered_words(0, 99)))
+    rows += [(n, f"{text} revised" if n % 2 else text) for n, text in rows]
+    found = near_duplicate_components(spark.createDataFrame(rows, "doc_id BIGINT, text STRING"))
+    assert_same_rows(found.select("doc_id", "component_id"), [(n, n % 20) for n, _ in rows])
+    assert compared == {frozenset([0, 20])}
+
+
 def test_a_long_shuffled_chain_becomes_one_component(spark):
     ids = random.Random(0).sample(range(-(10**12), 10**12), 300)
     links = spark.createDataFrame([*itertools.pairwise(ids), (1, 2)], "doc_id BIGINT, root BIGINT")
