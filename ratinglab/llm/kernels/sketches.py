@@ -7,33 +7,29 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_128_digest
 
 from ratinglab.kernels.arrays import concatenated_ranges, to_lists
-from ratinglab.llm.kernels.words import MEBIBYTE, dense_ids, portions, split_words
+from ratinglab.llm.kernels.words import MEBIBYTE, ODD_CONSTANT, dense_ids, mix, portions, split_words
 
 N_SAMPLES = 256
 SKETCH_BITS = 1024
 SHINGLES_PER_PRODUCT = 2048
 
-_ODD_CONSTANT = np.uint64(0x9E3779B97F4A7C15)
-
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted 64-bit hashes of each text's distinct shingles in a row, and how many each has."""
     words = split_words(pc.ascii_lower(texts))
-    entries = words.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    entry_hashes = np.fromiter(map(xxh3_64_intdigest, entries), np.uint64, len(entries))
 
     # Zeros after each text fill the one shingle of a text with too few words.
     starts = np.cumsum(words.counts + width) - words.counts - width
     padded = np.zeros(len(words.ids) + width * len(texts), np.uint64)
-    padded[np.arange(len(words.ids)) + width * words.owners] = entry_hashes[words.ids]
+    padded[np.arange(len(words.ids)) + width * words.owners] = words.hashes()
     windows = padded
     for offset in range(1, width):
-        windows = _mix(windows[:-1]) + padded[offset:]
+        windows = mix(windows[:-1]) + padded[offset:]
     counts = np.maximum(words.counts - width + 1, words.counts > 0)
-    hashes = _mix(windows[concatenated_ranges(starts, counts)])
+    hashes = mix(windows[concatenated_ranges(starts, counts)])
 
     for of_text in np.split(hashes, np.cumsum(counts)[:-1]):
         of_text.sort()
@@ -45,12 +41,12 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 def min_hashes(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """`N_SAMPLES` MinHash samples of each set, each hashed together with its position."""
-    seeds = _mix(np.arange(1, N_SAMPLES + 1, dtype=np.uint64) * _ODD_CONSTANT)
+    seeds = mix(np.arange(1, N_SAMPLES + 1, dtype=np.uint64) * ODD_CONSTANT)
     values, starts = hashes.astype(np.uint32) | 1, (np.cumsum(sizes) - sizes)[sizes > 0]
     least = [np.minimum.reduceat(values * odd, starts) for odd in seeds.astype(np.uint32) | 1]
     samples = np.zeros((len(sizes), N_SAMPLES), np.uint64)
     samples[sizes > 0] = np.stack(least, axis=1)
-    return _mix(samples + seeds)
+    return mix(samples + seeds)
 
 
 def odd_sketches(samples: np.ndarray) -> np.ndarray:
@@ -106,9 +102,3 @@ def similar_texts(texts: pa.Array, width: int, min_percent: int) -> np.ndarray:
         holds[rows, columns[entries]] = 1
         common[np.ix_(holders, holders)] += (holds @ holds.T).astype(np.int32)
     return (common > 0) & ((100 + min_percent) * common >= min_percent * (sizes[:, None] + sizes))
-
-
-def _mix(values: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit numbers one to one."""
-    values = (values ^ (values >> np.uint64(32))) * _ODD_CONSTANT
-    return values ^ (values >> np.uint64(29))

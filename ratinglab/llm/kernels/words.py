@@ -8,11 +8,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
 from ratinglab.kernels.arrays import runs
 
 MEBIBYTE = 1 << 20
 MAX_CACHED_BYTES = 64 * MEBIBYTE
+ODD_CONSTANT = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Words(NamedTuple):
@@ -28,6 +30,17 @@ class Words(NamedTuple):
         values = per_entry.to_numpy(zero_copy_only=False)[self.ids]
         return np.bincount(self.owners, values, len(self.counts)).astype(np.int64)
 
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of every word."""
+        entries = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxh3_64_intdigest, entries), np.uint64, len(entries))[self.ids]
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble 64-bit numbers one to one."""
+    values = (values ^ (values >> np.uint64(32))) * ODD_CONSTANT
+    return values ^ (values >> np.uint64(29))
+
 
 def split_words(texts: pa.Array) -> Words:
     """Split at ASCII white space; `ids` index the `vocabulary` and `owners` the texts."""
