@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglab.llm import quality
-from ratinglab.llm.columns import text_of, word_count
+from ratinglab.llm.columns import WORD, text_of, word_count
 from ratinglab.llm.html_extraction import extract_main_text
 from ratinglab.llm.language_id import fit_language_model, identify_languages, is_identified
 from ratinglab.llm.licenses import scan_licenses
@@ -16,9 +16,12 @@ from ratinglab.llm.mixing import plan_mix
 from ratinglab.llm.near_duplicates import near_duplicate_components
 from ratinglab.llm.neighbours import nearest_neighbours
 from ratinglab.llm.packing import pack_pieces, token_pieces
+from ratinglab.llm.prefix_trie import PrefixTrie, build_prefix_trie
+from ratinglab.llm.substrings import remove_repeats
 from ratinglab.llm.tables import read_corpus, tokenizer_file
 from ratinglab.llm.token_counts import Vocabulary, count_tokens
 from ratinglab.llm.url_filter import ALLOW, BLOCK, UrlRule, fit_url_model, judge_urls
+from ratinglab.llm.whitening import fit_whitening, whiten
 from ratinglab.sources.outputs import Outputs
 from ratinglab.sources.storage import scratch_table
 
@@ -121,6 +124,41 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out, "lang_pred", "score", kept)
 
 
+def shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every distinct opening of the conversations, and what sharing it would save."""
+    return trie_report(build_prefix_trie(read_corpus(spark, data_dir, "conversations")))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from every document the passages of 50 words or more that an earlier one holds."""
+    cut = remove_repeats(read_corpus(spark, data_dir, "documents").select("doc_id", "text"))
+    kept_words = F.array_join(F.regexp_extract_all("text", F.lit(WORD), 0), " ")
+    digest = F.sha2(kept_words, 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
+
+
+def whitened_embeddings(
+    spark: SparkSession, data_dir: str, *, n_components: int | None = None
+) -> DataFrame:
+    """Give every embedding uncorrelated coordinates of unit variance."""
+    vectors = read_corpus(spark, data_dir, "embeddings")
+    return whiten(vectors, fit_whitening(vectors, n_components)).select("vec_id", "whitened")
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """The nodes by smallest member and depth, with a digest of the conversations that end there.
+
+    A token is a UTF-8 byte.
+    """
+    no_ends = F.sha2(F.lit(""), 256)
+    nodes = trie.with_parents().join(trie.end_digests(), "node_id", "left")
+    return nodes.select(
+        *("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves"),
+        F.col("saved_bytes").alias("saved_tokens"),
+        F.coalesce("ends_sha256", no_ends).alias("ends_sha256"),
+    )
+
+
 def is_held_out() -> Column:
     """Whether a document belongs to the fixed third that no language model learns from."""
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
