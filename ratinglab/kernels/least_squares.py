@@ -1,7 +1,7 @@
 """One block's share of an alternating-least-squares step.
 
 A block owns some users or some movies. It receives the vectors of their partners on the other
-side, solves a small ridge regression per owner, and sends the results on for the next step.
+side, solves a small penalised regression per owner, and sends the results on for the next step.
 `operators.rating_blocks` explains which block holds what.
 """
 
@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from ratinglab.kernels.arrays import from_bytes, runs, to_bytes, to_lists, to_matrix
+from ratinglab.kernels.elastic_net import solve_elastic_net
 
 BATCH_CELLS = 16_384
 
@@ -41,7 +42,7 @@ BLOCK_ARRAYS = {
 BLOCK_SCHEMA = ", ".join(["task INT", *(f"{name} BINARY" for name in BLOCK_ARRAYS)])
 MESSAGE_SCHEMA = "task INT, model INT, ids BINARY, vectors BINARY"
 MOMENT_SCHEMA = "task INT, model INT, id BIGINT, spread INT, moments ARRAY<DOUBLE>"
-FACTOR_SCHEMA = "id BIGINT, n BIGINT, factors ARRAY<DOUBLE>, squares DOUBLE, cost DOUBLE"
+FACTOR_SCHEMA = "model INT, id BIGINT, n BIGINT, factors ARRAY<DOUBLE>, squares DOUBLE, cost DOUBLE"
 ERROR_SCHEMA = "task BIGINT, model BIGINT, n DOUBLE, squares DOUBLE"
 
 _ADDRESS = {"task": pa.int32(), "model": pa.int32()}
@@ -49,16 +50,29 @@ _MESSAGES = pa.schema(_ADDRESS | {"ids": pa.binary(), "vectors": pa.binary()})
 _MOMENTS = pa.schema(
     _ADDRESS | {"id": pa.int64(), "spread": pa.int32(), "moments": pa.list_(pa.float64())}
 )
+_FACTORS = pa.schema(
+    {"model": pa.int32(), "id": pa.int64(), "n": pa.int64(), "factors": pa.list_(pa.float64())}
+    | {"squares": pa.float64(), "cost": pa.float64()}
+)
 
 # A moment matrix sums z z' over rows, where z is the partner's vector followed by these entries.
 _RATING, _ONE = -2, -1
 
 
 class Model(NamedTuple):
-    """The size of the vectors, and the penalty that each row puts on their squared lengths."""
+    """The size of the vectors, and the penalties that each row puts on its two.
+
+    `penalty` is on both squared lengths, and the L1 penalties are on the sums of absolute values.
+    """
 
     rank: int
     penalty: float
+    l1_user: float = 0.0
+    l1_movie: float = 0.0
+
+    def l1_from(self, side: str) -> tuple[float, float]:
+        """The L1 penalties of `side` and of its partners."""
+        return (self.l1_user, self.l1_movie) if side == "user" else (self.l1_movie, self.l1_user)
 
 
 def pack_block(rows: pa.Table) -> pa.Table:
@@ -121,46 +135,59 @@ class _Block:
             moments[place[owners]] = z.mT @ z
         return moments
 
-    def solve(self, partners: np.ndarray, moments: np.ndarray, model: Model) -> np.ndarray:
+    def solve(
+        self, partners: np.ndarray, moments: np.ndarray, model: Model, l1: float
+    ) -> np.ndarray:
         """Each owner's best vector, NaN without training rows. Split ones have `moments`."""
         vectors = np.full((len(self.ids), model.rank, 1), np.nan)
         for owners, cells, weight in self.whole_batches:
             x = partners.take(self.partner[cells], axis=0)
             x *= weight.astype(x.dtype)
             y = (self.mean[cells][..., None] * weight).astype(x.dtype)
-            ridge = model.penalty * np.square(weight).sum(axis=(1, 2)) + self.prior[owners]
-            if cells.shape[1] < model.rank:
+            n = np.square(weight).sum(axis=(1, 2))
+            ridge = model.penalty * n + self.prior[owners]
+            if cells.shape[1] < model.rank and not l1:
                 # With fewer cells than factors, the dual system is the smaller one.
-                vectors[owners] = x.mT @ _solve_ridge(x @ x.mT, ridge, y)
+                vectors[owners] = x.mT @ _solve_penalised(x @ x.mT, y, ridge)
             else:
-                vectors[owners] = _solve_ridge(x.mT @ x, ridge, x.mT @ y)
+                vectors[owners] = _solve_penalised(x.mT @ x, x.mT @ y, ridge, l1 * n)
         has_rows = moments[:, _ONE, _ONE] > 0
         owners, sums = np.flatnonzero(self.is_split)[has_rows], moments[has_rows]
         ridge = model.penalty * sums[:, _ONE, _ONE] + self.prior[owners]
         gram, target = sums[:, :_RATING, :_RATING], sums[:, :_RATING, _RATING, None]
-        vectors[owners] = _solve_ridge(gram, ridge, target)
+        vectors[owners] = _solve_penalised(gram, target, ridge, l1 * sums[:, _ONE, _ONE])
         return vectors[..., 0]
 
     def errors(self, partners: np.ndarray, vectors: np.ndarray, held: bool) -> np.ndarray:
-        """Per owner, over its scorable rows: their count, squared error and partners' lengths."""
+        """Per owner, over its scorable rows: their count, squared error and partners' two norms."""
         cells = np.flatnonzero(self.held == held)
         owner, partners = self.owner[cells], partners[self.partner[cells]]
         miss = self.mean[cells] - np.vecdot(vectors[owner], partners)
-        per_cell = (1, miss**2 + self.deviation[cells] ** 2, np.vecdot(partners, partners))
+        per_cell = (1, miss**2 + self.deviation[cells] ** 2, *_norms(partners))
         weighted = (np.where(np.isfinite(miss), self.n[cells] * each, 0) for each in per_cell)
         return np.array([np.bincount(owner, each, len(self.ids)) for each in weighted], float)
 
 
-def _solve_ridge(gram: np.ndarray, ridge: np.ndarray, target: np.ndarray) -> np.ndarray:
+def _solve_penalised(
+    gram: np.ndarray, target: np.ndarray, ridge: np.ndarray, lasso: np.ndarray | float = 0.0
+) -> np.ndarray:
     np.einsum("bii->bi", gram)[...] += ridge[:, None]
+    if np.any(lasso):
+        return solve_elastic_net(gram, target[..., 0], lasso)[..., None]
     return np.linalg.solve(gram, target)
 
 
+def _norms(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The squared lengths and the sums of absolute values."""
+    return np.vecdot(vectors, vectors), np.abs(vectors).sum(axis=1)
+
+
 class BlockSolver(NamedTuple):
-    """What a task does with a packed block and the rows that Spark grouped with it."""
+    """What a task does with a packed block of `side` and the rows that Spark grouped with it."""
 
     models: tuple[Model, ...]
     vector_type: type
+    side: str | None = None
 
     def send(self, packed: pa.Table, given: pa.Table) -> pa.Table:
         """Messages for given vectors, cut to each model's rank. An owner without one has zeros."""
@@ -192,20 +219,23 @@ class BlockSolver(NamedTuple):
         return pa.Table.from_batches(parts, _MOMENTS)
 
     def factors(self, packed: pa.Table, received: pa.Table) -> pa.Table:
-        """Solve a single model: each owner's vector, with its rows' squared error and cost."""
-        (model,) = self.models
-        ids, vectors, totals = np.zeros(0, np.int64), np.zeros((0, model.rank)), np.zeros((3, 0))
-        for block, _, partners, vectors in self._solve(packed, received):
-            ids, totals = block.ids, block.errors(partners, vectors, held=False)
-        n, squares, partner_lengths = totals
-        columns = {
-            "id": ids,
-            "n": np.rint(n).astype(np.int64),
-            "factors": to_lists(vectors.ravel(), np.full(len(ids), model.rank)),
-            "squares": squares,
-            "cost": squares + model.penalty * (n * np.vecdot(vectors, vectors) + partner_lengths),
-        }
-        return pa.table(columns)
+        """Solve the block: per model and owner, the vector and its rows' squared error and cost."""
+        parts = []
+        for block, index, partners, vectors in self._solve(packed, received):
+            model = self.models[index]
+            n, squares, partner_lengths, partner_sums = block.errors(partners, vectors, held=False)
+            (lengths, sums), (l1, partner_l1) = _norms(vectors), model.l1_from(self.side)
+            ridge = model.penalty * (n * lengths + partner_lengths)
+            columns = [
+                np.full(len(n), index, np.int32),
+                block.ids,
+                np.rint(n).astype(np.int64),
+                to_lists(vectors.ravel(), np.full(len(n), model.rank)),
+                squares,
+                squares + ridge + l1 * n * sums + partner_l1 * partner_sums,
+            ]
+            parts.append(pa.record_batch(columns, schema=_FACTORS))
+        return pa.Table.from_batches(parts, _FACTORS)
 
     def held_errors(self, packed: pa.Table, received: pa.Table) -> pa.Table:
         """Solve the block and total each model's error on the held-out rows."""
@@ -237,7 +267,8 @@ class BlockSolver(NamedTuple):
             if block.is_split.any():
                 rows = pc.index_in(block.ids[block.is_split], own["id"].combine_chunks())
                 moments = to_matrix(own["moments"].take(rows), width).reshape(-1, width, width)
-            yield block, index, partners, block.solve(partners, moments, self.models[index])
+            l1, _ = self.models[index].l1_from(self.side)
+            yield block, index, partners, block.solve(partners, moments, self.models[index], l1)
 
     def _messages(self, block: _Block, model: int, vectors: np.ndarray) -> pa.RecordBatch:
         sent = vectors.astype(self.vector_type).take(block.route_owner, axis=0)

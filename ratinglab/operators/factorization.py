@@ -3,6 +3,9 @@
 Each training row costs its squared error, plus `reg_user` and `reg_movie` times the squared
 lengths of its two vectors. Fitting seeks the least total cost by alternating least squares with
 count-weighted penalties (Zhou, Wilkinson, Schreiber and Pan, 2008).
+
+A row may also cost `l1_user` and `l1_movie` times its vectors' sums of absolute values, which makes
+many of their numbers exactly zero. Such a side is solved by coordinate descent.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 from functools import partial
 from itertools import product
 
@@ -24,34 +27,53 @@ from ratinglab.operators.rating_blocks import RatingBlocks
 from ratinglab.operators.sides import SIDES, stack_sides
 from ratinglab.runtime import literal_table, run_together, verify
 from ratinglab.sources.outputs import Outputs
+from ratinglab.sources.storage import checkpoint
 
-SETTINGS_SCHEMA = "n_factors INT, reg_user DOUBLE, reg_movie DOUBLE, iterations INT, seed INT"
+SETTINGS_SCHEMA = (
+    "n_factors INT, reg_user DOUBLE, reg_movie DOUBLE, iterations INT, seed INT,"
+    " l1_user DOUBLE, l1_movie DOUBLE, learning_rate DOUBLE"
+)
 TUNING_ITERATIONS = 20
 TUNING_SEED = 4
 
 
 @dataclass(frozen=True)
 class FactorSettings:
-    """How a factor model is fitted."""
+    """How a factor model is fitted. Only one trained by gradient descent has a `learning_rate`."""
 
     n_factors: int = DEFAULT_RANK
     reg_user: float = 0.1
     reg_movie: float = 0.1
     iterations: int = 30
     seed: int = 5
+    l1_user: float = 0.0
+    l1_movie: float = 0.0
+    learning_rate: float | None = None
 
     def __post_init__(self) -> None:
         if min(self.n_factors, self.reg_user, self.reg_movie, self.iterations) <= 0:
             raise ValueError(f"Size, penalties and iterations must be positive: {self}")
+        if min(self.l1_user, self.l1_movie) < 0:
+            raise ValueError(f"L1 penalties must not be negative: {self}")
+
+    def at_rate(self, learning_rate: float | None) -> FactorSettings:
+        """The same settings, recording the rate that a model was trained at."""
+        return replace(self, learning_rate=learning_rate)
+
+    @property
+    def stretch(self) -> float:
+        """How much longer the user vectors are, and shorter the movies', than in `balanced`."""
+        return (self.reg_movie / self.reg_user) ** 0.25
 
     @property
     def balanced(self) -> Model:
-        """The same model with one penalty.
+        """The same model with one penalty on squared lengths.
 
         Stretching the user vectors and shrinking the movie vectors alike changes no prediction,
         so two penalties act as their geometric mean does on both sides.
         """
-        return Model(self.n_factors, math.sqrt(self.reg_user * self.reg_movie))
+        l1 = self.l1_user * self.stretch, self.l1_movie / self.stretch
+        return Model(self.n_factors, math.sqrt(self.reg_user * self.reg_movie), *l1)
 
     def save(self, outputs: Outputs, name: str = "settings") -> None:
         """Store the settings as a table of one row."""
@@ -59,8 +81,9 @@ class FactorSettings:
 
     @classmethod
     def load(cls, outputs: Outputs, name: str = "settings") -> FactorSettings:
-        """Read what `save` stored."""
-        return cls(*outputs.read(name, SETTINGS_SCHEMA).first())
+        """Read what `save` stored. A setting that the table lacks has its default."""
+        stored = outputs.read(name, SETTINGS_SCHEMA).first().asDict()
+        return cls(**{field: value for field, value in stored.items() if value is not None})
 
 
 DEFAULT_SETTINGS = FactorSettings()
@@ -161,18 +184,32 @@ def fit_factors(ratings: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS)
     Up to rounding, the model depends only on the rows and the settings, not on how the input or
     the work is divided.
     """
-    blocks = RatingBlocks(ratings, [settings.balanced], seed=settings.seed)
-    to_users = blocks.iterate(blocks.from_seed(), settings.iterations - 1)
-    users = blocks.factors("user", to_users)
-    movies = blocks.factors("movie", blocks.step("user", to_users))
+    return fit_factor_models(ratings, [settings])[settings]
 
-    def scaled(table: DataFrame, side: str, scale: float) -> DataFrame:
-        factors = f"transform(factors, x -> float(x * {scale!r}D)) AS factors"
-        return table.selectExpr(f"{side}_id", "n", factors)
 
-    stretch = (settings.reg_movie / settings.reg_user) ** 0.25
-    tables = scaled(users, "user", stretch), scaled(movies, "movie", 1 / stretch)
-    return FactorModel.from_tables(*tables, settings)
+def fit_factor_models(
+    ratings: DataFrame, search: Sequence[FactorSettings]
+) -> dict[FactorSettings, FactorModel]:
+    """`fit_factors` for several settings, which share the layout and, where that pays, the stages.
+
+    They must agree in their iterations and seed.
+    """
+    schedules = {(setting.iterations, setting.seed) for setting in search}
+    if len(schedules) != 1:
+        raise ValueError("Give one or more settings with the same iterations and seed")
+    ((iterations, seed),) = schedules
+    models, fitted = list(dict.fromkeys(setting.balanced for setting in search)), {}
+    for blocks in RatingBlocks(ratings, models, seed=seed).passes():
+        to_users = blocks.iterate(blocks.from_seed(), iterations - 1)
+        messages = to_users, blocks.step("user", to_users)
+        sides = list(map(blocks.factors_by_model, SIDES, messages))
+        numbers = {model: number for number, model in enumerate(blocks.solver.models)}
+        own = [setting for setting in search if setting.balanced in numbers]
+        if len(own) > 1:
+            sides = run_together(ratings.sparkSession, *(partial(checkpoint, s) for s in sides))
+        adopt = (partial(_unbalanced, sides, numbers[each.balanced], each) for each in own)
+        fitted |= zip(own, run_together(ratings.sparkSession, *adopt), strict=True)
+    return {setting: fitted[setting] for setting in search}
 
 
 def tune_factors(
@@ -186,6 +223,7 @@ def tune_factors(
 
     The ratings are laid out once. All folds advance in the same stages, and on data that would
     leave task slots idle so do all settings. Those that balance to the same model are fitted once.
+    The tables name the L1 penalties only if a setting has one.
     """
     if folds < 2:
         raise ValueError("Cross-validation needs two or more folds")
@@ -205,12 +243,14 @@ def tune_factors(
         means[setting] = math.fsum(row.rmse for row in own) / len(own)
     best = min(means, key=means.get)
     rows = [(*_searched(setting), error, setting == best) for setting, error in means.items()]
-    searched = "n_factors INT, reg_user DOUBLE, reg_movie DOUBLE"
-    return FactorSearch(
-        best,
+    searched = "n_factors INT, reg_user DOUBLE, reg_movie DOUBLE, l1_user DOUBLE, l1_movie DOUBLE"
+    tables = (
         literal_table(spark, fold_rows, f"{searched}, fold INT, n BIGINT, rmse DOUBLE"),
         literal_table(spark, rows, f"{searched}, cv_rmse DOUBLE, best BOOLEAN"),
     )
+    if any(setting.l1_user or setting.l1_movie for setting in search):
+        return FactorSearch(best, *tables)
+    return FactorSearch(best, *(table.drop("l1_user", "l1_movie") for table in tables))
 
 
 def fold_in_users(model: FactorModel, ratings: DataFrame) -> DataFrame:
@@ -225,5 +265,17 @@ def fold_in_users(model: FactorModel, ratings: DataFrame) -> DataFrame:
     return solved.selectExpr("user_id", "n", "factors", "sqrt(squares / n) AS fit_rmse")
 
 
-def _searched(setting: FactorSettings) -> tuple[int, float, float]:
-    return setting.n_factors, setting.reg_user, setting.reg_movie
+def _searched(setting: FactorSettings) -> tuple[float, ...]:
+    return setting.n_factors, setting.reg_user, setting.reg_movie, setting.l1_user, setting.l1_movie
+
+
+def _unbalanced(sides: Sequence[DataFrame], number: int, settings: FactorSettings) -> FactorModel:
+    """The model of `settings`, from the vectors of the balanced model with that `number`."""
+    scales = settings.stretch, 1 / settings.stretch
+    tables = (
+        table.where(f"model = {number}").selectExpr(
+            f"{side}_id", "n", f"transform(factors, x -> float(x * {scale!r}D)) AS factors"
+        )
+        for side, table, scale in zip(SIDES, sides, scales, strict=True)
+    )
+    return FactorModel.from_tables(*tables, settings.at_rate(None))

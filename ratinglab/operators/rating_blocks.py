@@ -56,7 +56,7 @@ HOT_BLOCK_SHARE = 0.125
 ITERATIONS_PER_CHECKPOINT = 5
 START_NOISE = 0.5
 
-Kernel = Callable[[pa.Table, pa.Table], pa.Table]
+Kernel = Callable[[BlockSolver, pa.Table, pa.Table], pa.Table]
 
 
 class RatingBlocks:
@@ -116,7 +116,7 @@ class RatingBlocks:
         spread = lookup(vectors.select(f"{side}_id", "factors"), self.split_keys[side])
         keyed = spread.toDF("id", "factors", "spread").fillna({"spread": 1})
         given = self._to_all_parts(self._per_fold(keyed)).select("task", "id", "factors")
-        return self._apply(side, given, self.solver.send, MESSAGE_SCHEMA)
+        return self._apply(side, given, BlockSolver.send, MESSAGE_SCHEMA)
 
     def from_seed(self) -> DataFrame:
         """The movies' first messages. A start depends only on the id and seed, not on the layout.
@@ -133,7 +133,7 @@ class RatingBlocks:
 
     def step(self, side: str, messages: DataFrame) -> DataFrame:
         """Solve `side` given the other side's messages, and return its own."""
-        return self._solve(side, messages, self.solver.relay, MESSAGE_SCHEMA)
+        return self._solve(side, messages, BlockSolver.relay, MESSAGE_SCHEMA)
 
     def iterate(self, movie_messages: DataFrame, iterations: int) -> DataFrame:
         """Solve users and then movies so many times. Returns the movies' messages, stored."""
@@ -145,10 +145,14 @@ class RatingBlocks:
 
     def factors(self, side: str, messages: DataFrame) -> DataFrame:
         """Solve `side`: `<side>_id`, `n`, `factors`, and its rows' error `squares` and `cost`."""
-        solved = self._solve(side, messages, self.solver.factors, FACTOR_SCHEMA)
+        return self.factors_by_model(side, messages).drop("model")
+
+    def factors_by_model(self, side: str, messages: DataFrame) -> DataFrame:
+        """Like `factors`, for each `model` (from 0) of several."""
+        solved = self._solve(side, messages, BlockSolver.factors, FACTOR_SCHEMA)
         if self.split_keys[side].n_rows:
             totals = F.sum("n"), F.first("factors"), F.sum("squares"), F.sum("cost")
-            solved = solved.groupBy("id").agg(*totals).toDF(*solved.columns)
+            solved = solved.groupBy("model", "id").agg(*totals).toDF(*solved.columns)
         return solved.withColumnRenamed("id", f"{side}_id")
 
     def held_errors(self, side: str, messages: DataFrame) -> DataFrame:
@@ -156,7 +160,7 @@ class RatingBlocks:
 
         Rows whose user or movie the other folds lack cannot be scored and do not count.
         """
-        errors = self._solve(side, messages, self.solver.held_errors, ERROR_SCHEMA).where("n > 0")
+        errors = self._solve(side, messages, BlockSolver.held_errors, ERROR_SCHEMA).where("n > 0")
         fold = F.expr(f"int(task DIV {self.blocks_per_side} + 1) AS fold")
         return errors.groupBy("model", fold).agg(
             F.expr("bigint(round(sum(n))) AS n"), F.expr("sqrt(sum(squares) / sum(n)) AS rmse")
@@ -218,7 +222,7 @@ class RatingBlocks:
         """The normal equations of each split key, summed entry by entry, for each of its blocks."""
         key = ("fold", "model", "id", "spread")
         totals = (
-            self._apply(side, messages, self.solver.moments, MOMENT_SCHEMA)
+            self._apply(side, messages, BlockSolver.moments, MOMENT_SCHEMA)
             .withColumn("fold", F.expr(f"task DIV {self.blocks_per_side}"))
             .select(*key, F.posexplode("moments").alias("entry", "value"))
             .groupBy(*key, "entry")
@@ -233,7 +237,8 @@ class RatingBlocks:
 
     def _apply(self, side: str, rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
         grouped = self.blocks[side].cogroup(self._by_task(rows))
-        return grouped.applyInArrow(lambda block, received: kernel(block, received), schema)
+        solver = self.solver._replace(side=side)
+        return grouped.applyInArrow(lambda block, received: kernel(solver, block, received), schema)
 
 
 def _filling_whole_waves(needed: int, folds: int, slots: int) -> int:
