@@ -42,7 +42,7 @@ def stratified_sample(ratings: DataFrame, share: float = DEFAULT_SHARE, seed: in
     # A hash skips nulls, so without the flag a missing time could pass for the copy number.
     draw_order = F.xxhash64(F.lit(seed), *ratings.columns, F.isnull("ts"), "_copy")
     digest = F.lpad(F.hex(draw_order), 16, "0")
-    prepared = prepare_draw(_number_copies(ratings), digest)
+    prepared = prepare_draw(number_copies(ratings), digest)
     chosen = plan_draw(prepared, digest, share)
     return prepared.select(*ratings.columns, chosen.stratum, chosen.drawn)
 
@@ -52,7 +52,7 @@ def random_folds(rows: DataFrame, folds: int, seed: int) -> DataFrame:
     if folds == 1:
         return rows.withColumn("fold", F.lit(0))
     fold = F.pmod(F.xxhash64(F.lit(seed), *rows.columns, "_copy"), F.lit(folds))
-    return _number_copies(rows).select(*rows.columns, fold.cast("int").alias("fold"))
+    return number_copies(rows).select(*rows.columns, fold.cast("int").alias("fold"))
 
 
 def user_is_sampled(share: float, seed: int) -> Column:
@@ -151,7 +151,7 @@ def _last_drawn_keys(keys: DataFrame, boundaries: Sequence[_Boundary]) -> list[d
     return [found[index].asDict() if index in found else None for index in range(len(boundaries))]
 
 
-def _number_copies(rows: DataFrame) -> DataFrame:
+def number_copies(rows: DataFrame) -> DataFrame:
     """Add `_copy`, which numbers identical rows from 1, by counting them and expanding again."""
     kinds = rows.groupBy(*rows.columns).agg(F.count("*").alias("_n"))
     runs = kinds.withColumn("_first", F.expr(f"explode(sequence(1, _n, {COPIES_PER_RUN}))"))
