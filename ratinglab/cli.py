@@ -66,7 +66,8 @@ def _options(job: str, assignments: Sequence[str]) -> dict[str, Any]:
         name, _, text = assignment.partition("=")
         if name not in defaults:
             raise ValueError(f"{job} has no option {name!r}; it has {sorted(defaults)}")
-        options[name] = text if defaults[name] is None else _like(defaults[name], json.loads(text))
+        is_text = defaults[name] is None or isinstance(defaults[name], str)
+        options[name] = text if is_text else _like(defaults[name], json.loads(text))
     return options
 
 

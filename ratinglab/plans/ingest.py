@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from ratinglab.functions.ratings import RATING_COLUMNS
 from ratinglab.operators.audits import judge_rating_lines
+from ratinglab.operators.lookup import dimension, lookup
 from ratinglab.operators.versions import latest_movies
+from ratinglab.sources.archives import in_delivery_order, read_member_lines
 from ratinglab.sources.lines import (
     ParsedLines,
     parse_movie_lines,
@@ -20,6 +22,9 @@ from ratinglab.sources.lines import (
 from ratinglab.sources.outputs import Outputs
 from ratinglab.sources.tables import read_table
 
+RATINGS_MEMBER = "data/ratings.dat"
+MOVIES_MEMBER = "data/movies.dat"
+
 
 def read_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read `user::movie::rating::ts` files into typed rows.
@@ -71,6 +76,32 @@ def import_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return reduce(DataFrame.union, counts)
 
 
+def import_archives(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    ratings_member: str = RATINGS_MEMBER,
+    movies_member: str = MOVIES_MEMBER,
+) -> DataFrame:
+    """Go from the zip archives in `data_dir` to a stored table of ratings joined to their movies.
+
+    The two members are streamed from every archive that has them, and nothing is unpacked. Of
+    several lines for a movie, the last counts. Stores `rated_movies`, in which each rating names its
+    `archive`, the catalogue as `movies`, and the `rejected` lines with their archive and member.
+    """
+    outputs = Outputs.of_job(spark, "import_archives", out_dir)
+    ratings = parse_rating_lines(read_member_lines(spark, data_dir, ratings_member))
+    entries = parse_movie_lines(read_member_lines(spark, data_dir, movies_member))
+    movies = dimension(latest_movies(in_delivery_order(entries.accepted)), "movie_id")
+    joined, *_ = outputs.write_all(
+        rated_movies=lookup(ratings.accepted.select("archive", *RATING_COLUMNS), movies),
+        movies=movies.frame,
+        rejected=ratings.rejected.union(entries.rejected),
+    )
+    return joined
+
+
 def validate_deliveries(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
