@@ -7,8 +7,12 @@ The names here are the usual path from ratings to a scored model. Whole jobs are
 from ratinglab.operators.additive import AdditiveModel, fit_effects
 from ratinglab.operators.evaluation import accuracy
 from ratinglab.operators.factorization import FactorModel, FactorSettings, fit_factors, tune_factors
+from ratinglab.operators.gradient_descent import choose_learning_rate, fit_by_descent
 from ratinglab.operators.hybrid import HybridModel, fit_hybrid
+from ratinglab.operators.own_tables import Effect, Roles, TableModel, fit_table_model, hold_out
 from ratinglab.operators.penalties import tune_effects
+from ratinglab.operators.releases import ModelStore
+from ratinglab.operators.sparse_factors import tune_sparsity
 from ratinglab.operators.splits import Splits, nested_splits
 from ratinglab.operators.staged_fit import Stage
 from ratinglab.session import build_session
@@ -18,18 +22,27 @@ __version__ = "0.1.0"
 
 __all__ = [
     "AdditiveModel",
+    "Effect",
     "FactorModel",
     "FactorSettings",
     "HybridModel",
+    "ModelStore",
     "Outputs",
+    "Roles",
     "Splits",
     "Stage",
+    "TableModel",
     "accuracy",
     "build_session",
+    "choose_learning_rate",
+    "fit_by_descent",
     "fit_effects",
     "fit_factors",
     "fit_hybrid",
+    "fit_table_model",
+    "hold_out",
     "nested_splits",
     "tune_effects",
     "tune_factors",
+    "tune_sparsity",
 ]

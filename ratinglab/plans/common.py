@@ -1,8 +1,9 @@
 """First steps that many jobs share, and the options through which one job builds on another.
 
 `splits_dir` names the `splits` that `nested_splits` stored, which are then read instead of drawn.
-`model_dir` names a stored `model`, which replaces the imported factor tables. `tuning_dir` names
-the output folder of `mf_tune`, whose winner then replaces the size and penalties of `settings`.
+`model_dir` names a stored `model`, or the `models` of `retrain_and_promote` for their live version,
+which replaces the imported factor tables. `tuning_dir` names the output folder of `mf_tune` or
+`mf_sparse_factors`, whose winner then replaces the size and penalties of `settings`.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratinglab.operators.additive import AdditiveModel, fit_effects
 from ratinglab.operators.factorization import DEFAULT_SETTINGS, FactorModel, FactorSettings
+from ratinglab.operators.releases import ModelStore
 from ratinglab.operators.splits import Splits, nested_splits
 from ratinglab.sources.outputs import SUCCESS_MARKER, Outputs
 from ratinglab.sources.storage import child, exists
@@ -79,7 +81,7 @@ def movie_vectors(
     """The movie vectors and settings of the model in `model_dir`, or else the imported ones."""
     if model_dir is None:
         return read_table(spark, data_dir, "movie_factors"), DEFAULT_SETTINGS
-    stored = Outputs(spark, model_dir)
+    stored = _stored_model(spark, model_dir)
     return stored.read("movie_factors"), FactorSettings.load(stored)
 
 
@@ -87,9 +89,9 @@ def factor_tables(spark: SparkSession, data_dir: str, model_dir: str | None) ->
     """Like `movie_vectors`, for both sides."""
     if model_dir is None:
         users = read_table(spark, data_dir, "user_factors")
-    else:
-        users = Outputs(spark, model_dir).read("user_factors")
-    return FactorTables(users, *movie_vectors(spark, data_dir, model_dir))
+        return FactorTables(users, *movie_vectors(spark, data_dir, None))
+    stored = _stored_model(spark, model_dir)
+    return FactorTables(stored.read("user_factors"), *movie_vectors(spark, data_dir, stored.folder))
 
 
 def stored_factor_model(spark: SparkSession, data_dir: str, model_dir: str | None) -> FactorModel:
@@ -103,3 +105,9 @@ def tuned(spark: SparkSession, settings: FactorSettings, tuning_dir: str | None)
         return settings
     best = FactorSettings.load(Outputs(spark, tuning_dir), BEST_SETTINGS)
     return replace(best, iterations=settings.iterations, seed=settings.seed)
+
+
+def _stored_model(spark: SparkSession, model_dir: str) -> Outputs:
+    home = Outputs(spark, model_dir)
+    live = ModelStore(home).live()
+    return home if live is None else ModelStore(home).version(live)
