@@ -13,14 +13,14 @@ from ratinglab.kernels.arrays import runs, to_lists, to_matrix
 
 LIST_SCHEMA = (
     "list_id BIGINT, item_ids ARRAY<BIGINT>, vectors ARRAY<DOUBLE>,"
-    " centre ARRAY<DOUBLE>, spread ARRAY<DOUBLE>"
+    " centre ARRAY<DOUBLE>, spread ARRAY<DOUBLE>, near DOUBLE, far DOUBLE, radius DOUBLE"
 )
-PROBE_SCHEMA = "query_id BIGINT, list_id BIGINT, promise FLOAT"
-MATCH_SCHEMA = "query_id BIGINT, item_id BIGINT, score DOUBLE"
+MATCH_SCHEMA = "query_id BIGINT, item_id BIGINT, list_id BIGINT, score DOUBLE"
 QUERY_CHUNK = 2048
 CLUSTERING_PASSES = 6
 LONGEST_LIST = 4
 FIRST_LISTS = 4
+RIM_SHARE = 0.1
 
 # Scores this close to a bound count as reaching it, so rounding in a product cannot lose a match.
 SLACK = 1e-10
@@ -29,33 +29,72 @@ SLACK = 1e-10
 def build_lists(region: pa.Table, rank: int, list_items: int) -> pa.Table:
     """Cluster a region's items into lists of about `list_items`, each named after its first item.
 
+    The items that lie farthest from their centres get lists of their own, so that they do not widen
+    the bounds of the rest.
+
     The best of n normal values lies about sqrt(2 ln n) deviations out, so a list's `spread` is its
-    variance along each axis times 2 ln n.
+    variance along each axis times 2 ln n. The other columns describe its cylinder.
     """
     region = region.sort_by("item_id")
     ids, vectors = region["item_id"].to_numpy(), to_matrix(region["vector"], rank)
     centres, longest = vectors[::list_items], LONGEST_LIST * list_items
     chunks = np.split(vectors, range(QUERY_CHUNK, len(vectors), QUERY_CHUNK))
+
+    def lists_of(labels: np.ndarray) -> tuple[np.ndarray, ...]:
+        order = np.argsort(labels, kind="stable")
+        starts = np.concatenate([np.arange(r.start, r.stop, longest) for r in runs(labels[order])])
+        sizes = np.diff(starts, append=len(order))
+        return order, starts, sizes, np.add.reduceat(vectors[order], starts) / sizes[:, None]
+
     for _ in range(CLUSTERING_PASSES):
         offsets = np.vecdot(centres, centres) / 2
         nearest = np.concatenate([(each @ centres.T - offsets).argmax(axis=1) for each in chunks])
-        order = np.argsort(nearest, kind="stable")
-        clusters = runs(nearest[order])
-        starts = np.concatenate([np.arange(run.start, run.stop, longest) for run in clusters])
-        sizes = np.diff(starts, append=len(order))
-        centres = np.add.reduceat(vectors[order], starts) / sizes[:, None]
+        distances = np.linalg.norm(vectors - centres[nearest], axis=1)
+        *_, centres = lists_of(nearest)
+    is_rim = distances > np.quantile(distances, 1 - RIM_SHARE)
+    order, starts, sizes, centres = lists_of(2 * nearest + is_rim)
     squares = np.add.reduceat((vectors[order] - centres.repeat(sizes, axis=0)) ** 2, starts)
     spread, widths = squares * (2 * np.log(sizes) / sizes)[:, None], np.full(len(sizes), rank)
+    axes = _directions(centres).repeat(sizes, axis=0)
+    along = np.vecdot(vectors[order], axes)
+    across = np.linalg.norm(vectors[order] - along[:, None] * axes, axis=1)
     columns = {
         "list_id": ids[order][starts],
         "item_ids": to_lists(ids[order], sizes),
         "vectors": to_lists(vectors[order].ravel(), sizes * rank),
         "centre": to_lists(centres.ravel(), widths),
         "spread": to_lists(spread.ravel(), widths),
+        "near": np.minimum.reduceat(along, starts),
+        "far": np.maximum.reduceat(along, starts),
+        "radius": np.maximum.reduceat(across, starts),
     }
     return pa.table(columns)
 
 
+class Cylinders:
+    """The cylinders that enclose some lists. Each one's axis points at the centre of its list."""
+
+    def __init__(self, lists: pa.Table, rank: int) -> None:
+        self.list_ids, self.centres = lists["list_id"].to_numpy(), to_matrix(lists["centre"], rank)
+        self.near, self.far, self.radii = (lists[n].to_numpy() for n in ("near", "far", "radius"))
+        self.lengths, self.axes = np.linalg.norm(self.centres, axis=1), _directions(self.centres)
+
+    def scores(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per query and list, the score of the centre and a score that no item can exceed."""
+        along, squares = queries @ self.axes.T, np.vecdot(queries, queries)[:, None]
+        across = np.sqrt((1 + SLACK) * squares - along**2)
+        reach = np.maximum(along * self.near, along * self.far) + across * self.radii
+        return along * self.lengths, reach + SLACK
+
+
+def floors_of(queries: pa.Table) -> np.ndarray:
+    """As a column, just under the score that each query's best are known to reach, if any."""
+    if "floor" not in queries.column_names:
+        return np.full((queries.num_rows, 1), -np.inf)
+    floors = queries["floor"].fill_null(-np.inf).to_numpy()[:, None]
+    return floors - 4 * SLACK * np.maximum(np.abs(floors), 1)
+
+
 class TileSearch(NamedTuple):
     """What a task does with a lane of queries and a shard of lists.
 
@@ -64,37 +103,22 @@ class TileSearch(NamedTuple):
 
     k: int
     rank: int
-    n_probes: int
     n_scored: Accumulator | None
 
-    def probes(self, queries: pa.Table, lists: pa.Table) -> pa.Table:
-        """Each query's `n_probes` lists with the highest likely best score, ties by list id."""
-        parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.float32))]
-        lists, wanted = lists.sort_by("list_id"), min(self.n_probes, lists.num_rows)
-        centres, spreads = (to_matrix(lists[name], self.rank) for name in ("centre", "spread"))
-        for start in range(0, queries.num_rows if wanted else 0, QUERY_CHUNK):
-            chunk = queries.slice(start, QUERY_CHUNK)
-            vectors = to_matrix(chunk["vector"], self.rank)
-            # Single precision hides the rounding that depends on the shape of the tile.
-            promise = (vectors @ centres.T + np.sqrt(vectors**2 @ spreads.T)).astype(np.float32)
-            last = np.partition(promise, -wanted, axis=1)[:, -wanted, None]
-            is_tied = promise == last
-            row, column = np.nonzero((promise > last) | is_tied & (is_tied.cumsum(1) <= wanted))
-            ids = chunk["query_id"].to_numpy()[row], lists["list_id"].to_numpy()[column]
-            parts.append((*ids, promise[row, column] + np.float32(0)))
-        return _as_table(parts, "query_id", "list_id", "promise")
-
     def matches(self, queries: pa.Table, lists: pa.Table) -> pa.Table:
         """Each query's `k` best items outside `excluded`, in its `lists` or, without those, all.
 
-        A query that has `seen` some lists skips them, and wants no item below its `floor`.
+        A query wants no item below its `floor`.
         """
-        parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        parts = [(*np.zeros((3, 0), np.int64), np.zeros(0))]
         if queries.num_rows and lists.num_rows:
             shard = _Shard(lists.sort_by("list_id"), self.rank)
             for start in range(0, queries.num_rows, QUERY_CHUNK):
                 parts.append(self._search(queries.slice(start, QUERY_CHUNK), shard))
-        return _as_table(parts, "query_id", "item_id", "score")
+        return pa.table(
+            [np.concatenate(column) for column in zip(*parts, strict=True)],
+            names=["query_id", "item_id", "list_id", "score"],
+        )
 
     def _search(self, chunk: pa.Table, shard: _Shard) -> tuple[np.ndarray, ...]:
         queries = to_matrix(chunk["vector"], self.rank)
@@ -111,12 +135,7 @@ class TileSearch(NamedTuple):
         barred = np.array(_places(chunk["excluded"], shard.item_ids))
         barred = barred[:, np.argsort(barred[1])]
         barred = np.split(barred, np.searchsorted(barred[1], shard.starts[1:]), axis=1)
-        leaders, found = np.full((len(queries), self.k), -np.inf), [np.zeros((2, 0), np.int64)]
-        if "seen" in chunk.column_names:
-            leaders[:] = chunk["floor"].fill_null(-np.inf).to_numpy()[:, None]
-            unseen = np.ones(bounds.shape, bool)
-            unseen[_places(chunk["seen"], shard.list_ids)] = False
-            waves = [wave & unseen for wave in waves]
+        leaders, found = floors_of(chunk).repeat(self.k, axis=1), [np.zeros((2, 0), np.int64)]
         for wave in waves:
             for index in np.flatnonzero(wave.any(axis=0)):
                 active = wave[:, index] & (bounds[:, index] >= leaders[:, 0])
@@ -135,7 +154,8 @@ class TileSearch(NamedTuple):
         finalists = np.flatnonzero(score >= leaders[row, 0] - SLACK)
         order = finalists[np.lexsort((ids[finalists], -score[finalists], row[finalists]))]
         best = order[np.arange(len(order)) - np.searchsorted(row[order], row[order]) < self.k]
-        return chunk["query_id"].to_numpy()[row[best]], ids[best], score[best]
+        homes = shard.list_ids[np.searchsorted(shard.starts, item[best], side="right") - 1]
+        return chunk["query_id"].to_numpy()[row[best]], ids[best], homes, score[best]
 
     def _admit(
         self, leaders: np.ndarray, rows: np.ndarray, scores: np.ndarray
@@ -154,29 +174,20 @@ class TileSearch(NamedTuple):
         return rows[row[kept]], slot[kept]
 
 
-class _Shard:
-    """Lists laid end to end, each enclosed by a cylinder whose axis points at its centre."""
+class _Shard(Cylinders):
+    """Lists with their items, laid end to end."""
 
     def __init__(self, lists: pa.Table, rank: int) -> None:
-        self.list_ids = lists["list_id"].to_numpy()
+        super().__init__(lists, rank)
         self.item_ids = pc.list_flatten(lists["item_ids"]).to_numpy()
         self.sizes = pc.list_value_length(lists["item_ids"]).to_numpy()
         self.starts = np.cumsum(self.sizes) - self.sizes
-        self.vectors, centres = (to_matrix(lists[name], rank) for name in ("vectors", "centre"))
-        self.lengths = np.linalg.norm(centres, axis=1)
-        self.axes = centres / np.where(self.lengths > 0, self.lengths, 1)[:, None]
-        axes = self.axes.repeat(self.sizes, axis=0)
-        along = np.vecdot(self.vectors, axes)
-        across = np.linalg.norm(self.vectors - along[:, None] * axes, axis=1)
-        self.near = np.minimum.reduceat(along, self.starts)
-        self.far, self.radii = (np.maximum.reduceat(each, self.starts) for each in (along, across))
+        self.vectors = to_matrix(lists["vectors"], rank)
 
-    def scores(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per query and list, the score of the centre and a score that no item can exceed."""
-        along, squares = queries @ self.axes.T, np.vecdot(queries, queries)[:, None]
-        across = np.sqrt((1 + SLACK) * squares - along**2)
-        reach = np.maximum(along * self.near, along * self.far) + across * self.radii
-        return along * self.lengths, reach + SLACK
+
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+    return vectors / np.where(lengths > 0, lengths, 1)
 
 
 def _places(id_lists: pa.ChunkedArray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -184,7 +195,3 @@ def _places(id_lists: pa.ChunkedArray, ids: np.ndarray) -> tuple[np.ndarray, np.
     lengths = pc.list_value_length(id_lists).fill_null(0).to_numpy()
     places = pc.index_in(pc.list_flatten(id_lists), pa.array(ids)).to_numpy()
     return np.arange(len(lengths)).repeat(lengths), places
-
-
-def _as_table(parts: list[tuple[np.ndarray, ...]], *names: str) -> pa.Table:
-    return pa.table([np.concatenate(column) for column in zip(*parts, strict=True)], names=names)

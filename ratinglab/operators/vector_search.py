@@ -1,18 +1,25 @@
 """For each query vector, the item vectors with the highest dot product, without scoring all pairs.
 
 Every item is indexed, in the same way at every size. The items are halved into regions until each
-fits a task, and every region is clustered into short lists. A query is offered to all lists, and
-skips only those whose bound cannot beat its `k`-th best so far. It may first probe the few lists
-whose centre and spread promise most, so that every shard starts with a high score to beat.
+fits a task, every region is clustered into short lists, and near lists are gathered into shards.
+Queries are routed by the lists' outlines alone, and travel only to the shards that they need:
 
-A task meets one bounded lane of queries with one bounded shard of lists. Lanes and shards only
-divide the work, and never change the result.
+- An exact search first takes a floor from a query's best few lists. It then visits the shards in
+  which some list's bound reaches that floor, and there scores only such lists.
+- An approximate search visits just a query's most promising lists. How many that takes is measured
+  beforehand, against an exact search for a bounded sample of the queries.
+
+A task meets one bounded lane of queries with one bounded shard of lists or page of outlines. Lanes
+and shards only divide the work, and never change the result.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,27 +28,67 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ratinglab.functions.vectors import DEFAULT_RANK
-from ratinglab.kernels.top_scores import (
-    LIST_SCHEMA,
-    MATCH_SCHEMA,
-    PROBE_SCHEMA,
-    TileSearch,
-    build_lists,
+from ratinglab.kernels.routing import (
+    NEED_SCHEMA,
+    OUTLINE,
+    VISIT_SCHEMA,
+    gather_shards,
+    probes_needed,
+    to_promising_lists,
+    to_shards_in_reach,
 )
+from ratinglab.kernels.top_scores import LIST_SCHEMA, MATCH_SCHEMA, TileSearch, build_lists
 from ratinglab.operators.lookup import dimension, lookup
 from ratinglab.operators.ordering import top_per_group
 from ratinglab.runtime import literal_array, task_slots
 from ratinglab.sources.storage import checkpoint, measured_checkpoint
 
-# The shape of the index. It decides how much can be skipped, but not the result.
+logger = logging.getLogger(__name__)
+
+# The shape of the index. It decides how much can be skipped, but not an exact result.
 REGION_ITEMS = 32_768
 LISTS_PER_ROOT = 5
 LIST_ITEMS = range(8, 1025)
-PROBES_PER_ROOT = 1.25
+PAGE_LISTS = 50_000
+FLOOR_PROBES_PER_MATCH = 2
 
 # The division of the work.
-SHARD_ITEMS = 50_000
+SHARD_ITEMS = 20_000
 LANE_QUERIES = 50_000
+MIN_LANE_QUERIES = 500
+
+TileKernel = Callable[[pa.Table, pa.Table], pa.Table]
+
+
+@dataclass(frozen=True)
+class Recall:
+    """What share of the true best items an approximate search must find, over all queries.
+
+    It is measured on at most `sample_queries` of them, and must there exceed `target` by
+    `standard_errors` times its own uncertainty.
+    """
+
+    target: float = 0.93
+    sample_queries: int = 400
+    standard_errors: float = 3.0
+
+    def __post_init__(self) -> None:
+        if not 0 < self.target <= 1 or self.sample_queries < 1:
+            raise ValueError(f"Recall needs a target above 0 and up to 1, and a sample: {self}")
+
+    def fewest_probes(self, query_ids: np.ndarray, needs: np.ndarray) -> int:
+        """The least sufficient probes, given how many each true match of the sample `needs`."""
+        _, query, n_matches = np.unique(query_ids, return_inverse=True, return_counts=True)
+        for n_probes in np.unique(needs):
+            recalls = np.bincount(query, needs <= n_probes) / n_matches
+            margin = self.standard_errors * recalls.std() / math.sqrt(len(recalls))
+            if recalls.mean() - margin >= self.target:
+                logger.info("%d probes find %.3f of the sample's best", n_probes, recalls.mean())
+                return int(n_probes)
+        return 1
+
+
+DEFAULT_RECALL = Recall()
 
 
 def best_matches(
@@ -50,51 +97,103 @@ def best_matches(
     excluded: DataFrame,
     k: int,
     rank: int = DEFAULT_RANK,
-    exact: bool = True,
+    recall: Recall | None = None,
     n_scored: Accumulator | None = None,
 ) -> DataFrame:
     """Rows of `query_id`, `position`, `item_id` and `score`, best first, ties by item id.
 
     `queries` has `query_id` and `vector`, `items` has `item_id` and `vector`, and `excluded` lists
-    the pairs of ids never to return. Scores are always the true dot products. Without `exact`, a
-    query probes its most promising lists first, and then every other list whose bound reaches the
-    `k`-th score found there, so no better item is lost either way. `n_scored` receives the number
-    of pairs that were multiplied.
+    the pairs of ids never to return. Scores are always the true dot products, and a query gets `k`
+    rows unless fewer items are open to it. They are the very best unless a `recall` is given.
+    `n_scored` receives the number of pairs that were multiplied.
     """
-    items, found = measured_checkpoint(items, n=F.count("*"))
-    list_items = min(max(math.isqrt(found["n"]) // LISTS_PER_ROOT, LIST_ITEMS[0]), LIST_ITEMS[-1])
-    regions = _into_regions(items, found["n"]).groupBy("region")
-    lists, index = measured_checkpoint(
-        regions.applyInArrow(lambda region: build_lists(region, rank, list_items), LIST_SCHEMA),
-        n=F.count("*"),
-    )
-    n_probes = k + math.ceil(PROBES_PER_ROOT * math.sqrt(index["n"]))
-    search, n_shards = TileSearch(k, rank, n_probes, n_scored), _n_shards(found["n"])
-
-    homes = lists.select(F.explode("item_ids").alias("item_id"), _shard_of_list(n_shards))
-    exclusions = (
-        lookup(excluded, dimension(homes, "item_id"), how="inner")
-        .groupBy("query_id", "shard")
-        .agg(F.collect_set("item_id").alias("excluded"))
-    )
+    index = VectorIndex(items, excluded, TileSearch(k, rank, n_scored))
+    if recall is None:
+        return index.exact(queries)
+    return index.probed(queries, index.calibrate(queries, recall))
+
 
-    def scan(visits: DataFrame) -> DataFrame:
-        asking = visits.join(exclusions, ["query_id", "shard"], "left")
-        return _in_tiles(asking, lists.drop("spread"), n_shards, search.matches, MATCH_SCHEMA)
+class VectorIndex:
+    """Stored `lists` of all items, each with its `shard` and the `page` that holds its outline."""
 
-    def ranked(matches: DataFrame) -> DataFrame:
-        best = top_per_group(matches, ["query_id"], [F.desc("score"), "item_id"], k)
-        return best.select("query_id", "position", "item_id", "score")
+    def __init__(self, items: DataFrame, excluded: DataFrame, search: TileSearch) -> None:
+        items, found = measured_checkpoint(items, n=F.count("*"))
+        length = min(max(math.isqrt(found["n"]) // LISTS_PER_ROOT, LIST_ITEMS[0]), LIST_ITEMS[-1])
+        regions, rank = _into_regions(items, found["n"]).groupBy("region"), search.rank
+        lists, made = measured_checkpoint(
+            regions.applyInArrow(lambda region: build_lists(region, rank, length), LIST_SCHEMA),
+            n=F.count("*"),
+        )
+        self.search, self.n_pages = search, max(math.ceil(made["n"] / PAGE_LISTS), 1)
+        paged = lists.withColumn("page", F.pmod(F.hash("list_id"), F.lit(self.n_pages)))
+        self.lists, self.n_shards = _into_shards(paged, found["n"], rank)
+        homes = self.lists.select(F.explode("item_ids").alias("item_id"), "shard")
+        self.exclusions = checkpoint(
+            lookup(excluded, dimension(homes, "item_id"), how="inner")
+            .groupBy("query_id", "shard")
+            .agg(F.collect_set("item_id").alias("excluded"))
+        )
 
-    if exact:
-        return ranked(scan(_to_every_shard(queries, n_shards)))
-    probes = _to_best_lists(queries, lists, index["n"], n_shards, search)
-    probed = checkpoint(ranked(scan(probes)))
-    floors = probed.where(F.col("position") == k).selectExpr("query_id", "score AS floor")
-    seen = probes.selectExpr("query_id", "shard", "lists AS seen")
-    others = _to_every_shard(queries.join(floors, "query_id", "left"), n_shards)
-    missed = scan(others.join(seen, ["query_id", "shard"], "left"))
-    return ranked(probed.drop("position").unionByName(missed))
+    def exact(self, queries: DataFrame) -> DataFrame:
+        """Each query's best items."""
+        return self._best(self.exact_visits(queries)).drop("list_id")
+
+    def probed(self, queries: DataFrame, n_probes: int) -> DataFrame:
+        """The best items in each query's `n_probes` most promising lists of every page.
+
+        A query for which those hold too few open items is searched exactly.
+        """
+        is_last = F.col("position") == self.search.k
+        best = self._best(self.probe_visits(queries, n_probes)).drop("list_id")
+        found, counted = measured_checkpoint(best, filled=F.count_if(is_last))
+        if counted["filled"] == queries.count():
+            return found
+        short = dimension(queries.join(found.where(is_last), "query_id", "left_anti"), "query_id")
+        return short.not_matching(found).union(self.exact(short.frame))
+
+    def calibrate(self, queries: DataFrame, recall: Recall) -> int:
+        """How many probes it takes to reach `recall`.
+
+        A zero vector stays out of the sample, since any item is among its best.
+        """
+        directed = queries.where(F.exists("vector", lambda x: x != 0))
+        sample = checkpoint(directed.orderBy(F.xxhash64("query_id")).limit(recall.sample_queries))
+        per_query = self._best(self.exact_visits(sample)).groupBy("query_id")
+        wanted = sample.join(per_query.agg(F.collect_list("list_id").alias("lists")), "query_id")
+        needs = self._on_pages(checkpoint(wanted), probes_needed, NEED_SCHEMA).toArrow()
+        return recall.fewest_probes(needs["query_id"].to_numpy(), needs["need"].to_numpy())
+
+    def probe_visits(self, queries: DataFrame, n_probes: int) -> DataFrame:
+        """Each query once for every `shard` that holds some of its most promising `lists`."""
+        route = partial(to_promising_lists, n_probes=n_probes)
+        return checkpoint(self._on_pages(queries, route, VISIT_SCHEMA))
+
+    def exact_visits(self, queries: DataFrame) -> DataFrame:
+        """Each query once for every `shard` that may hold one of its best items."""
+        if self.n_shards == 1:
+            return queries.withColumn("shard", F.lit(0))
+        k = self.search.k
+        glimpse = self.probe_visits(queries, math.ceil(FLOOR_PROBES_PER_MATCH * k / self.n_pages))
+        last = self._best(glimpse).where(F.col("position") == k)
+        floors = last.selectExpr("query_id", "score AS floor")
+        asking = checkpoint(queries.join(floors, "query_id", "left"))
+        return checkpoint(self._on_pages(asking, to_shards_in_reach, VISIT_SCHEMA).drop("lists"))
+
+    def _best(self, visits: DataFrame) -> DataFrame:
+        asking = visits.join(self.exclusions, ["query_id", "shard"], "left")
+        lists, lanes, search = self.lists.drop("spread"), _lanes(visits, "shard"), self.search
+        matches = _in_tiles(asking, lists, "shard", lanes, search.matches, MATCH_SCHEMA)
+        best = top_per_group(matches, ["query_id"], [F.desc("score"), "item_id"], search.k)
+        return best.select("query_id", "position", "item_id", "score", "list_id")
+
+    def _on_pages(
+        self, queries: DataFrame, kernel: Callable[..., pa.Table], schema: str
+    ) -> DataFrame:
+        every_page = F.explode(F.sequence(F.lit(0), F.lit(self.n_pages - 1)))
+        asking = queries.withColumn("page", every_page)
+        outlines = self.lists.select("page", *OUTLINE)
+        with_rank = partial(kernel, rank=self.search.rank)
+        return _in_tiles(asking, outlines, "page", _lanes(asking, "page"), with_rank, schema)
 
 
 def _into_regions(items: DataFrame, n_items: int) -> DataFrame:
@@ -129,46 +228,42 @@ def _into_regions(items: DataFrame, n_items: int) -> DataFrame:
     return placed
 
 
-def _n_shards(n_rows: int) -> int:
-    return max(math.ceil(n_rows / SHARD_ITEMS), 1)
-
-
-def _shard_of_list(n_shards: int) -> Column:
-    return F.pmod(F.hash("list_id"), F.lit(n_shards)).alias("shard")
-
-
-def _to_every_shard(queries: DataFrame, n_shards: int) -> DataFrame:
-    return queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
+def _into_shards(lists: DataFrame, n_items: int, rank: int) -> tuple[DataFrame, int]:
+    """Add `shard`, which holds near lists of one page, and tell how many there are."""
+    if n_items <= SHARD_ITEMS:
+        return lists.withColumn("shard", F.lit(0)), 1
+    outlines = lists.select("page", "list_id", "centre", "radius", F.size("item_ids").alias("n"))
+    pages = outlines.groupBy("page")
+    gather = partial(gather_shards, rank=rank, shard_items=SHARD_ITEMS)
+    places = dimension(
+        pages.applyInArrow(lambda page: gather(page), "list_id BIGINT, page INT, place INT"),
+        "list_id",
+        n_pages=F.max("page") + 1,
+        n_places=F.max("place") + 1,
+    )
+    shard = (F.col("place") * places.measures["n_pages"] + F.col("page")).alias("shard")
+    return checkpoint(lookup(lists, places.select(shard))), math.prod(places.measures.values())
 
 
-def _to_best_lists(
-    queries: DataFrame, lists: DataFrame, n_lists: int, n_shards: int, search: TileSearch
-) -> DataFrame:
-    """Each query once for every `shard` that holds some of its most promising `lists`."""
-    outlines, n_parts = lists.select("list_id", "centre", "spread"), _n_shards(n_lists)
-    asking = _to_every_shard(queries, n_parts)
-    rated = _in_tiles(asking, outlines, n_parts, search.probes, PROBE_SCHEMA)
-    probes = top_per_group(rated, ["query_id"], [F.desc("promise"), "list_id"], search.n_probes)
-    by_shard = probes.groupBy("query_id", _shard_of_list(n_shards))
-    visits = by_shard.agg(F.collect_list("list_id").alias("lists"))
-    return checkpoint(queries.join(visits, "query_id"))
+def _lanes(visits: DataFrame, address: str) -> np.ndarray:
+    """Into how many lanes the visits to each address are dealt. One in demand gets more."""
+    counts = visits.groupBy(address).count().toArrow()
+    demand = np.bincount(counts[address].to_numpy(), counts["count"].to_numpy())
+    fair_share = math.ceil(demand.sum() / task_slots(visits.sparkSession))
+    return np.ceil(demand / min(max(fair_share, MIN_LANE_QUERIES), LANE_QUERIES)).astype(int)
 
 
 def _in_tiles(
     visits: DataFrame,
     lists: DataFrame,
-    n_shards: int,
-    kernel: Callable[[pa.Table, pa.Table], pa.Table],
+    address: str,
+    lanes: np.ndarray,
+    kernel: TileKernel,
     schema: str,
 ) -> DataFrame:
-    """Meet each visit with its `shard` of `lists`. A shard in demand gets more lanes."""
-    demand = np.zeros(n_shards)
-    for shard, count in visits.groupBy("shard").count().collect():
-        demand[shard] = count
-    fair_share = math.ceil(demand.sum() / task_slots(visits.sparkSession))
-    lanes = np.ceil(demand / max(min(fair_share, LANE_QUERIES), 1)).astype(int)
+    """Meet each lane of visits with the `lists` that have its `address`."""
     n_lanes, first_task = (
-        literal_array(each.tolist(), "INT")[F.col("shard")]
+        F.get(literal_array(each.tolist(), "INT"), F.col(address))
         for each in (lanes, np.cumsum(lanes) - lanes)
     )
 
@@ -176,7 +271,7 @@ def _in_tiles(
         placed = rows.withColumn("task", task)
         return placed.repartitionById(max(int(lanes.sum()), 1), "task").groupBy("task")
 
-    offered = lists.select("*", _shard_of_list(n_shards)).where(n_lanes > 0)
+    offered = lists.where(n_lanes > 0)
     tiles = by_task(visits, first_task + F.pmod(F.hash("query_id"), n_lanes)).cogroup(
         by_task(offered, F.explode(F.sequence(first_task, first_task + n_lanes - 1)))
     )
