@@ -1,67 +1,135 @@
-"""Sums over the users that two movies share, for one stripe of the movie-by-movie matrix."""
+"""Sums over the users that two movies share: of some histories, or for one stripe of the movies."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ratinglab.kernels.arrays import concatenated_ranges, runs
+from ratinglab.kernels.arrays import concatenated_ranges, from_bytes, runs, to_bytes
 
 # With x the first movie's values and y the second's: the sums of x, y, x², y² and xy.
 SUMS = ("x", "y", "xx", "yy", "xy")
-SUMS_SCHEMA = ", ".join(
-    ["movie_id BIGINT, neighbour_id BIGINT, n_common BIGINT", *(f"{name} DOUBLE" for name in SUMS)]
-)
+_COUNTED = ("movie_id", "neighbour_id", "n_common")
+SUMS_SCHEMA = ", ".join([*(f"{name} BIGINT" for name in _COUNTED), *(f"{n} DOUBLE" for n in SUMS)])
+PACKET_SCHEMA = ", ".join(["task INT", *(f"{name} BINARY" for name in (*_COUNTED, *SUMS))])
 CHUNK_PRODUCTS = 1 << 18
 COUNTER_SLOTS = 1 << 20
 
+# Short histories are summed together until they have this many pairs.
+COMBINED_PAIRS = 2_000_000
+
+
+def history_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum the pairs of whole histories, and pack the sums for the task that owns each pair.
+
+    A row has a user's movies in the order of their stripes, with each one's `value` and `task`.
+    """
+    held, n_pairs = [], 0
+    for batch in batches:
+        sizes = pc.list_value_length(batch["value"]).to_numpy().astype(np.int64)
+        held, n_pairs = [*held, batch], n_pairs + (sizes * (sizes - 1) // 2).sum()
+        if n_pairs >= COMBINED_PAIRS:
+            yield _packets(pa.Table.from_batches(held))
+            held, n_pairs = [], 0
+    if n_pairs:
+        yield _packets(pa.Table.from_batches(held))
+
 
-def stripe_sums(stripe: pa.Table) -> pa.Table:
-    """The sums of each pair of movies that has at least the stripe's `min_common` users.
+def stripe_sums(stripe: pa.Table, packets: pa.Table, min_common: int) -> pa.Table:
+    """The sums of each pair that has `min_common` users in the stripe and its `packets` together.
 
     A row lists some ratings of one user, of which the first `n_own` concern the stripe's own
-    movies. Each pair with an own movie appears once. Products are formed for a few own movies at a
-    time and summed on the spot, so they neither pile up in memory nor leave the task.
+    movies. Each pair with an own movie appears once.
     """
-    min_common = stripe["min_common"][0].as_py()
+    known = _unpacked(packets)
     sizes = pc.list_value_length(stripe["value"]).to_numpy()
     is_other = concatenated_ranges(-stripe["n_own"].to_numpy(), sizes) >= 0
     user = np.unique(stripe["user_id"].to_numpy(), return_inverse=True)[1].repeat(sizes)
-    movie_ids, movie = _number(stripe["movie_id"])
+    movie_ids, (movie, *known[:2]) = _number(_flat(stripe["movie_id"]), *known[:2])
     order = np.argsort((user * 2 + is_other) * len(movie_ids) + movie * ~is_other, kind="stable")
-    user, movie = user[order], movie[order]
-    value = pc.list_flatten(stripe["value"]).to_numpy()[order]
+    ratings = user[order], movie[order], _flat(stripe["value"])[order]
+    first, second, *sums = _pair_sums(ratings, ~is_other[order], len(movie_ids), known, min_common)
+    return pa.table([movie_ids[first], movie_ids[second], *sums], names=[*_COUNTED, *SUMS])
+
+
+def _pair_sums(
+    ratings: tuple[np.ndarray, ...],
+    is_own: np.ndarray,
+    n_movies: int,
+    known: list[np.ndarray],
+    min_common: int,
+) -> list[np.ndarray]:
+    """Pair each own rating with its user's later ones, add the `known` sums, keep the frequent.
 
-    # An own rating's partners are all after it, up to the end of its user's ratings.
-    lefts = np.flatnonzero(~is_other[order])
+    Products are formed for a few own movies at a time and summed on the spot, so they neither pile
+    up in memory nor leave the task.
+    """
+    (user, movie, value), lefts = ratings, np.flatnonzero(is_own)
     n_partners = np.searchsorted(user, user[lefts], side="right") - lefts - 1
-    products = np.bincount(movie[lefts], n_partners, len(movie_ids))
-    chunk = (np.cumsum(products) // CHUNK_PRODUCTS)[movie[lefts]]
+    owners = np.concatenate([movie[lefts], known[0]])
+    products = np.bincount(owners, np.append(n_partners, np.ones(len(known[0]))), n_movies)
+    chunk = (np.cumsum(products) // CHUNK_PRODUCTS)[owners]
     by_chunk = np.argsort(chunk, kind="stable")
 
     parts = []
     for run in runs(chunk[by_chunk]) or [slice(0)]:
-        chosen = by_chunk[run]
+        chosen, given = np.split(by_chunk[run], [by_chunk[run].searchsorted(len(lefts))])
+        firsts, seconds, *earlier = (column[given - len(lefts)] for column in known)
         left = np.repeat(lefts[chosen], n_partners[chosen])
         right = concatenated_ranges(lefts[chosen] + 1, n_partners[chosen])
-        pair = movie[left] * len(movie_ids) + movie[right]
+        pair, known_pair = movie[left] * n_movies + movie[right], firsts * n_movies + seconds
 
         # Shared counters can only overcount, so they rule out the many rare pairs without a sort.
         slot = pair & (COUNTER_SLOTS - 1)
-        possible = np.flatnonzero(np.bincount(slot)[slot] >= min_common)
-        pairs, index, n_common = np.unique(pair[possible], return_inverse=True, return_counts=True)
+        counters = np.bincount(slot, minlength=COUNTER_SLOTS)
+        np.add.at(counters, known_pair & (COUNTER_SLOTS - 1), earlier[0])
+        possible = np.flatnonzero(counters[slot] >= min_common)
+        pairs, index = np.unique(np.append(pair[possible], known_pair), return_inverse=True)
         x, y = value[left[possible]], value[right[possible]]
-        sums = [np.bincount(index, terms).astype(float) for terms in (x, y, x * x, y * y, x * y)]
-        first, second = np.divmod(pairs, len(movie_ids))
-        columns = [movie_ids[first], movie_ids[second], n_common, *sums]
+        terms = map(np.append, (np.ones(len(x)), x, y, x * x, y * y, x * y), earlier)
+        n_common, *sums = (np.bincount(index, each).astype(float) for each in terms)
+        columns = [*np.divmod(pairs, n_movies), n_common.astype(np.int64), *sums]
         parts.append([column[n_common >= min_common] for column in columns])
-    merged = [np.concatenate(column) for column in zip(*parts, strict=True)]
-    return pa.table(merged, names=["movie_id", "neighbour_id", "n_common", *SUMS])
+    return [np.concatenate(column) for column in zip(*parts, strict=True)]
+
+
+def _packets(histories: pa.Table) -> pa.RecordBatch:
+    """A pair with a single user travels without the products, which follow from x and y."""
+    sizes = pc.list_value_length(histories["value"]).to_numpy()
+    movie_ids, (movie,) = _number(_flat(histories["movie_id"]))
+    task_of = np.zeros(len(movie_ids), np.int32)
+    task_of[movie] = _flat(histories["task"])
+    ratings = np.arange(len(sizes)).repeat(sizes), movie, _flat(histories["value"])
+    nothing = [np.zeros(0, np.int64)] * (len(_COUNTED) + len(SUMS))
+    sums = _pair_sums(ratings, np.ones(len(movie), bool), len(movie_ids), nothing, 1)
+
+    order = np.argsort(task_of[sums[0]], kind="stable")
+    first, second, n_common, x, y, *products = (column[order] for column in sums)
+    tasks, starts, counts = np.unique(task_of[first], return_index=True, return_counts=True)
+    n_repeated = np.add.reduceat(n_common > 1, starts)
+    ids = movie_ids[first], movie_ids[second]
+    packed = [to_bytes(each, counts) for each in (*ids, n_common, x, y)]
+    packed += [to_bytes(each[n_common > 1], n_repeated) for each in products]
+    return pa.record_batch([tasks, *packed], names=["task", *_COUNTED, *SUMS])
+
+
+def _unpacked(packets: pa.Table) -> list[np.ndarray]:
+    counted = [from_bytes(packets[name], np.int64) for name in _COUNTED]
+    x, y, *of_repeated = (from_bytes(packets[name], np.float64) for name in SUMS)
+    products = np.array([x * x, y * y, x * y])
+    products[:, counted[-1] > 1] = of_repeated
+    return [*counted, x, y, *products]
+
+
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy()
 
 
-def _number(id_lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct ids, and the place among them of every id in the lists."""
-    ids = pc.list_flatten(id_lists)
-    distinct = pc.unique(ids).sort()
-    return distinct.to_numpy(), pc.index_in(ids, distinct).to_numpy().astype(np.int64)
+def _number(*id_arrays: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The sorted distinct ids, and for each array the places of its ids among them."""
+    distinct = pc.unique(pa.chunked_array(id_arrays, pa.int64())).sort()
+    places = [pc.index_in(ids, distinct).to_numpy().astype(np.int64) for ids in id_arrays]
+    return distinct.to_numpy(), places

@@ -1,11 +1,15 @@
 """Exact similarity between movies, over the users who rated both.
 
 A self-join on the user would shuffle every pair of movies in every history. Instead, movies are
-hashed into numbered stripes, and a pair belongs to the lower stripe of its two movies. Each stripe
-that a history touches gets, once, the part of it from that stripe on, and returns only the sums of
-pairs with enough common users. However many stripes there are, that moves at most one packed entry
-per pair of the self-join and one per rating, and far fewer for long histories. Every user counts,
-and no key overloads a task:
+hashed into numbered stripes, a pair belongs to the lower stripe of its two movies, and a stripe
+returns only the sums of pairs with enough common users. A history reaches it in the cheaper way:
+
+* Short ones would send each pair to another stripe. So their pairs are summed where they lie, and
+  only one packed sum leaves for all users of a task who share a pair.
+* A longer one sends each stripe that it touches, once, the part of it from that stripe on. That is
+  at most one packed entry per pair and one per rating, and far fewer the longer it is.
+
+Every user counts, and no key overloads a task:
 
 * Movies whose audiences' histories would fill much of a stripe form the last one, so other stripes
   own their pairs with ordinary movies. That last stripe is split by user, and its sums are added.
@@ -18,13 +22,21 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratinglab.functions.metrics import for_ranking, residual
 from ratinglab.functions.ratings import PAIR
-from ratinglab.kernels.co_rating_sums import SUMS, SUMS_SCHEMA, stripe_sums
+from ratinglab.kernels.co_rating_sums import (
+    PACKET_SCHEMA,
+    SUMS,
+    SUMS_SCHEMA,
+    history_sums,
+    stripe_sums,
+)
 from ratinglab.operators.evaluation import SUPPORT_CUTOFF
 from ratinglab.operators.lookup import Dimension, dimension, lookup
 from ratinglab.operators.ordering import top_per_group
@@ -36,6 +48,7 @@ MIN_CORRELATION = 1e-9
 STRIPE_ENTRIES = 4_000_000
 BULK_HISTORY = 5_000
 SEGMENT_RATINGS = 1024
+SHORT_HISTORY = 32
 
 # A spread this small against the sum of squares is rounding: the values do not vary.
 FLAT_SHARE = 1e-13
@@ -54,20 +67,35 @@ def co_rating_sums(cells: DataFrame, min_common: int = MIN_COMMON) -> DataFrame:
     bulk = _bulk_accounts(users, at_most=min_common // 2)
 
     regular = lookup(cells, users.where(~F.col("user_id").isin(bulk)), how="inner")
-    parcels, n_tasks = stripe_parcels(regular, min_common - len(bulk))
-    stripes = parcels.repartitionById(n_tasks, "task").groupBy("task")
-    sums = stripes.applyInArrow(stripe_sums, SUMS_SCHEMA).groupBy("movie_id", "neighbour_id")
+    *traffic, n_stripes, n_tasks = stripe_traffic(regular)
+    parcels, packets = (rows.repartitionById(n_tasks, "task").groupBy("task") for rows in traffic)
+
+    def frequent(task: tuple[pa.Scalar], stripe: pa.Table, summed: pa.Table) -> pa.Table:
+        sees_all_users = task[0].as_py() < n_stripes
+        return stripe_sums(stripe, summed, min_common - len(bulk) if sees_all_users else 1)
+
+    found = parcels.cogroup(packets).applyInArrow(frequent, SUMS_SCHEMA)
+    sums = found.groupBy("movie_id", "neighbour_id")
     sums = sums.agg(*(F.sum(name).alias(name) for name in ("n_common", *SUMS)))
     if bulk:
         sums = _add_bulk_accounts(sums, cells, bulk)
     return sums.where(F.col("n_common") >= min_common)
 
 
-def stripe_parcels(cells: DataFrame, min_common: int) -> tuple[DataFrame, int]:
-    """The rows that each `task` needs for `stripe_sums`, and the number of tasks.
+class StripeTraffic(NamedTuple):
+    """What each `task` needs for `stripe_sums`: `parcels` of histories, and `packets` of sums.
 
-    `cells` also have the `length` of their user's history.
+    The tasks from number `n_stripes` on share the stripe of the popular movies.
     """
+
+    parcels: DataFrame
+    packets: DataFrame
+    n_stripes: int
+    n_tasks: int
+
+
+def stripe_traffic(cells: DataFrame) -> StripeTraffic:
+    """Address `cells`, which also have the `length` of their user's history, to the stripes."""
     loads = cells.groupBy("movie_id").agg(F.sum("length").alias("load"))
     movies = dimension(loads, "movie_id", total=F.coalesce(F.sum("load"), F.lit(1)))
     task_load = min(STRIPE_ENTRIES, movies.measures["total"] / task_slots(cells.sparkSession))
@@ -84,6 +112,13 @@ def stripe_parcels(cells: DataFrame, min_common: int) -> tuple[DataFrame, int]:
         .groupBy("user_id", "length", segment)
         .agg(entries.alias("entries"))
     )
+    is_short = F.col("length") <= min(last, SHORT_HISTORY, SEGMENT_RATINGS)
+    owner = f"e -> e.stripe + if(e.stripe = {last}, pmod(hash(e.movie_id), {n_parts}), 0)"
+    packets = (
+        segments.where(is_short)
+        .selectExpr("entries.movie_id", "entries.value", f"transform(entries, {owner}) AS task")
+        .mapInArrow(history_sums, PACKET_SCHEMA)
+    )
     own_stripes = F.array_distinct("entries.stripe")
     of_long_histories = (
         segments.where(F.col("length") > SEGMENT_RATINGS)
@@ -92,20 +127,19 @@ def stripe_parcels(cells: DataFrame, min_common: int) -> tuple[DataFrame, int]:
         .agg(F.collect_set("stripe").alias("stripes"))
     )
     parcels = (
-        lookup(segments, dimension(of_long_histories, "user_id"))
+        lookup(segments.where(~is_short), dimension(of_long_histories, "user_id"))
         .withColumn("target", F.explode(F.coalesce("stripes", own_stripes)))
         .where("target <= element_at(entries, -1).stripe")
         .withColumn("entries", F.expr("filter(entries, entry -> entry.stripe >= target)"))
         .selectExpr(
             f"target + if(target = {last}, pmod(hash(user_id), {n_parts}), 0) AS task",
-            f"if(target = {last}, 1, {min_common}) AS min_common",
             "size(entries) - size(array_remove(entries.stripe, target)) AS n_own",
             "user_id",
             "entries.movie_id",
             "entries.value",
         )
     )
-    return parcels, last + n_parts
+    return StripeTraffic(parcels, packets, last, last + n_parts)
 
 
 def correlated_movies(ratings: DataFrame, k: int = 20, min_common: int = MIN_COMMON) -> DataFrame:

@@ -6,9 +6,11 @@ from dataclasses import replace
 from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from ratinglab.kernels.top_scores import TileSearch
 from ratinglab.operators import co_ratings, vector_search
 from ratinglab.operators.additive import fit_effects
 from ratinglab.operators.recommend import recommend_from_effects
@@ -48,18 +50,35 @@ def test_co_rating_sums_count_every_user(spark, monkeypatch, limits):
     assert all(list(row[2:]) == frequent[row[:2]] for row in found)
 
 
+def entries_by_task(spark, histories):
+    rows = [(user, movie, 1.0, len(own)) for user, own in enumerate(histories) for movie in own]
+    cells = literal_table(spark, rows, "user_id BIGINT, movie_id BIGINT, value DOUBLE, length INT")
+    parcels, packets, *_ = co_ratings.stripe_traffic(cells)
+    moved = parcels.selectExpr("task", "size(value) AS n").union(
+        packets.selectExpr("task", "length(n_common) DIV 8")
+    )
+    return [n for _, n in moved.groupBy("task").agg(F.sum("n")).collect()]
+
+
 @pytest.mark.parametrize("stripe_entries", [4000, 400, 40])
 def test_no_number_of_stripes_moves_more_than_the_pairs(spark, monkeypatch, stripe_entries):
     monkeypatch.setattr(co_ratings, "STRIPE_ENTRIES", stripe_entries)
     chance, n_users, length = random.Random(0), 300, 12
-    rows = [(u, m, 1.0, length) for u in range(n_users) for m in chance.sample(range(3000), length)]
-    cells = literal_table(spark, rows, "user_id BIGINT, movie_id BIGINT, value DOUBLE, length INT")
-    parcels, _ = co_ratings.stripe_parcels(cells, min_common=2)
-    entries = [n for _, n in parcels.groupBy("task").agg(F.sum(F.size("value"))).collect()]
-    assert sum(entries) <= n_users * length * (length + 1) / 2
+    entries = entries_by_task(spark, [chance.sample(range(3000), length) for _ in range(n_users)])
+    assert sum(entries) < n_users * length * (length - 1) / 2
     assert max(entries) <= 3 * stripe_entries
 
 
+def test_the_entries_per_pair_fall_as_more_users_share_the_pairs(spark, monkeypatch):
+    chance, shares, popularity = random.Random(0), [], [1 / place for place in range(1, 301)]
+    for n_users in (500, 4000):
+        monkeypatch.setattr(co_ratings, "STRIPE_ENTRIES", n_users)
+        histories = [set(chance.choices(range(300), popularity, k=12)) for _ in range(n_users)]
+        n_pairs = sum(len(own) * (len(own) - 1) / 2 for own in histories)
+        shares.append(sum(entries_by_task(spark, histories)) / n_pairs)
+    assert 0.6 > shares[0] > 1.5 * shares[1]
+
+
 @pytest.mark.parametrize("shard_items", [10_000, 60])
 def test_exact_search_finds_the_best_despite_ties_and_exclusions(spark, monkeypatch, shard_items):
     monkeypatch.setattr(vector_search, "SHARD_ITEMS", shard_items)
@@ -133,9 +152,14 @@ def test_approximate_recommendations_are_nearly_the_best(spark, medium_dir, monk
     assert_same_rows(recommendations.approx_recommendations(spark, medium_dir), rows, tolerance=0)
 
 
-@pytest.mark.parametrize("shard_items", [10_000, 1500])
-def test_better_items_outside_the_probed_lists_are_found(spark, monkeypatch, shard_items):
-    monkeypatch.setattr(vector_search, "SHARD_ITEMS", shard_items)
+def vector_table(spark, key, vectors):
+    return spark.createDataFrame(pa.table({key: range(len(vectors)), "vector": list(vectors)}))
+
+
+@pytest.mark.parametrize("target", [0.93, 1.0])
+def test_the_probes_widen_until_the_measured_recall_is_met(spark, monkeypatch, target):
+    monkeypatch.setattr(vector_search, "SHARD_ITEMS", 1500)
+    monkeypatch.setattr(vector_search, "PAGE_LISTS", 400)
     # Without clusters, a list's centre says little about its best item in 20 dimensions.
     chance = np.random.default_rng(0)
     queries, vectors = chance.normal(size=(40, 20)), chance.normal(size=(6000, 20))
@@ -143,30 +167,59 @@ def test_better_items_outside_the_probed_lists_are_found(spark, monkeypatch, sha
     n_barred = [5997, *range(39)]
     excluded = [(query, item) for query, n in enumerate(n_barred) for item in order[query][:n]]
     found = vector_search.best_matches(
-        spark.createDataFrame(enumerate(queries.tolist()), ["query_id", "vector"]),
-        spark.createDataFrame(enumerate(vectors.tolist()), ["item_id", "vector"]),
-        spark.createDataFrame(excluded, ["query_id", "item_id"]),
+        vector_table(spark, "query_id", queries),
+        vector_table(spark, "item_id", vectors),
+        literal_table(spark, excluded, "query_id BIGINT, item_id BIGINT"),
         k=10,
-        rank=20,
-        exact=False,
+        recall=vector_search.Recall(target),
+    )
+    pairs = [(row.query_id, row.item_id) for row in found.collect()]
+    best = {(query, item) for query, n in enumerate(n_barred) for item in order[query][n : n + 10]}
+    assert len(set(pairs)) == len(pairs) == len(best) and not set(pairs) & set(excluded)
+    assert len(best.intersection(pairs)) >= target * len(best)
+
+
+def test_queries_travel_only_to_shards_that_can_matter(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "SHARD_ITEMS", 300)
+    chance = np.random.default_rng(0)
+    centres, queries = chance.normal(size=(30, 20)), chance.normal(size=(600, 20))
+    vectors = centres[chance.integers(30, size=6000)] + chance.normal(0, 0.2, (6000, 20))
+    nothing = literal_table(spark, [], "query_id BIGINT, item_id BIGINT")
+    items = vector_table(spark, "item_id", vectors)
+    asking = vector_table(spark, "query_id", queries)
+    index = vector_search.VectorIndex(items, nothing, TileSearch(10, 20, None))
+    everywhere = len(queries) * index.n_shards
+    assert index.n_shards >= 20 and index.exact_visits(asking).count() < 0.3 * everywhere
+    best = np.argsort(-queries @ vectors.T)[:, :10].tolist()
+    expected = [(q, place, item) for q, own in enumerate(best) for place, item in enumerate(own, 1)]
+    assert_same_rows(index.exact(asking).drop("score"), expected)
+
+    n_probes = index.calibrate(asking, vector_search.Recall(sample_queries=100))
+    assert index.probe_visits(asking, n_probes).count() < 0.15 * everywhere
+    rows = index.probed(asking, n_probes).collect()
+    assert_nearly_best(rows, range(600), range(6000), queries @ vectors.T)
+
+
+@pytest.mark.parametrize(("n_queries", "n_items"), [(0, 5), (5, 0)])
+def test_a_search_without_queries_or_items_finds_nothing(spark, n_queries, n_items):
+    asking, items = (
+        spark.range(n).selectExpr(f"id AS {key}", "array(1D, double(id)) AS vector")
+        for key, n in (("query_id", n_queries), ("item_id", n_items))
     )
-    expected = [
-        (query, place, item)
-        for query, n in enumerate(n_barred)
-        for place, item in enumerate(order[query][n : n + 10], 1)
-    ]
-    assert_same_rows(found.drop("score"), expected)
+    nothing = literal_table(spark, [], "query_id BIGINT, item_id BIGINT")
+    found = vector_search.best_matches(asking, items, nothing, 3, 2, vector_search.Recall())
+    assert found.isEmpty()
 
 
 def test_the_share_of_scored_pairs_falls_as_the_catalogue_grows(spark):
     chance, shares = np.random.default_rng(0), []
     queries = chance.normal(size=(100, 8))
-    asking = spark.createDataFrame(enumerate(queries.tolist()), ["query_id", "vector"])
+    asking = vector_table(spark, "query_id", queries)
     nothing = literal_table(spark, [], "query_id BIGINT, item_id BIGINT")
     for n_items in (500, 5000, 50_000):
         vectors, n_scored = chance.normal(size=(n_items, 8)), spark.sparkContext.accumulator(0)
-        items = spark.createDataFrame(enumerate(vectors.tolist()), ["item_id", "vector"])
-        rows = vector_search.best_matches(asking, items, nothing, 10, 8, False, n_scored).collect()
+        items, recall = vector_table(spark, "item_id", vectors), vector_search.Recall()
+        rows = vector_search.best_matches(asking, items, nothing, 10, 8, recall, n_scored).collect()
         assert_nearly_best(rows, range(100), range(n_items), queries @ vectors.T)
         shares.append(n_scored.value / (100 * n_items))
     assert shares[0] > 2 * shares[1] > 4 * shares[2]
