@@ -8,15 +8,15 @@ the same however many came before; open it anew to see what another writer has a
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from ratinglab.runtime import literal_table
 from ratinglab.sources.outputs import Outputs
-from ratinglab.sources.storage import stored_bytes
+from ratinglab.sources.storage import child, entry_names, stored_bytes
 
 COMPACT_EVERY = 16
 SERIAL_DIGITS = 10
@@ -63,7 +63,7 @@ class ChangeLog:
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return literal_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
 
 class _Part(NamedTuple):
@@ -119,9 +119,12 @@ class MergedTable(ChangeLog):
         parts = self._parts[start:]
         first, last = parts[0].first, parts[-1].last
         name = f"{_serial(first)}-{_serial(last)}"
-        self._snapshots.write(name, self.merge(self._read([part.folder for part in parts])))
+        self._write_snapshot(name, self.merge(self._read([part.folder for part in parts])))
         self._parts[start:] = [_Part(first, last, self._snapshots.path(name))]
 
+    def _write_snapshot(self, name: str, rows: DataFrame) -> None:
+        self._snapshots.write(name, rows)
+
     def _stored_parts(self) -> list[_Part]:
         """Cover all change sets once, oldest first, with the longest snapshots that exist."""
         longest = {}
@@ -139,6 +142,37 @@ class MergedTable(ChangeLog):
         return _Part(number, number, self._changes.path(self._names[number - 1]))
 
 
+class IndexedLog(MergedTable):
+    """An appended table in which the rows of a few sections, such as months, are cheap to find.
+
+    A change set is written whole, however many sections it touches. Change sets are compacted in
+    the tiers of a `MergedTable`, into snapshots with a folder per `section`, sorted by `order`. So
+    a search opens a bounded number of recent change sets, and its own sections of a few snapshots.
+    """
+
+    def __init__(
+        self, home: Outputs, schema: str, section: Column, order: str, compact_every: int
+    ) -> None:
+        super().__init__(home, schema, lambda rows: rows, compact_every)
+        self._section, self._order = section, order
+
+    def near(self, sections: Iterable[str]) -> DataFrame:
+        """All rows of `sections`, and of the others only recent ones."""
+        wanted, folders = {f"section={section}" for section in sections}, []
+        for part in self._parts:
+            if part.first == part.last:
+                folders.append(part.folder)
+            else:
+                present = wanted.intersection(entry_names(self.spark, part.folder))
+                folders += [child(part.folder, name) for name in present]
+        return self._read(folders)
+
+    def _write_snapshot(self, name: str, rows: DataFrame) -> None:
+        by_section = rows.withColumn("section", self._section).hint("rebalance", "section")
+        in_order = by_section.sortWithinPartitions("section", self._order)
+        self._snapshots.write(name, in_order, ["section"])
+
+
 def _first_outgrown(sizes: Sequence[int]) -> int:
     """The oldest part that is no larger than all after it together, or else the last but one."""
     outgrown = (place for place, size in enumerate(sizes[:-1]) if size <= sum(sizes[place + 1 :]))

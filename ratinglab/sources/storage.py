@@ -36,6 +36,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def entry_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders in `folder`."""
+    file_system, path = locate(spark, folder)
+    return [entry.getPath().getName() for entry in file_system.listStatus(path)]
+
+
 def stored_bytes(spark: SparkSession, location: str) -> int:
     """The size of the file, or of all files below the folder, at `location`."""
     file_system, path = locate(spark, location)
