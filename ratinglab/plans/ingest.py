@@ -87,7 +87,7 @@ def import_archives(
     """Go from the zip archives in `data_dir` to a stored table of ratings joined to their movies.
 
     The two members are streamed from every archive that has them, and nothing is unpacked. Of
-    several lines for a movie, the last counts. Stores `rated_movies`, in which each rating names its
+    several lines for a movie, the last counts. Stores `rated_movies`, where each rating names its
     `archive`, the catalogue as `movies`, and the `rejected` lines with their archive and member.
     """
     outputs = Outputs.of_job(spark, "import_archives", out_dir)

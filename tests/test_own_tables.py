@@ -23,7 +23,8 @@ def plain_predictions(dev, validation):
         for row in dev:
             residuals[row[column]].append(row[2] - predictions[row])
         for row in predictions:
-            predictions[row] += sum(residuals[row[column]]) / (len(residuals[row[column]]) + penalty)
+            own = residuals[row[column]]
+            predictions[row] += sum(own) / (len(own) + penalty)
     return [(*row, predictions[row], abs(row[2] - predictions[row])) for row in validation]
 
 
@@ -69,8 +70,8 @@ def test_a_reloaded_model_scores_requests_and_shows_unknown_keys(spark, tmp_path
     # x: 4 / 4 = 1 and y: -4 / 3. That leaves 3 for tv, and -1 and -8/3 for the null device.
     requests = [("tv", "x"), (None, "x"), ("phone", "x"), ("tv", "z")]
     answers = model.predict(literal_table(spark, requests, "on STRING, what STRING"))
-    expected = [10.0, 7 - 11 / 6, None, None]
-    assert_same_rows(answers, [(*pair, each) for pair, each in zip(requests, expected, strict=True)])
+    expected = zip(requests, [10.0, 7 - 11 / 6, None, None], strict=True)
+    assert_same_rows(answers, [(*request, prediction) for request, prediction in expected])
 
     dev, validation = hold_out(table, roles)
     assert_same_rows(dev.union(validation), rows)
