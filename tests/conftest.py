@@ -23,6 +23,9 @@ from tests.samples import awkward_tables, write_tables
 # Far from UTC, so that any dependence on the session's zone shows.
 SESSION_ZONE = "Pacific/Apia"
 
+# The tests run thousands of tiny stages, which never repay thorough compiling or checksum files.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -46,6 +49,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": SESSION_ZONE,
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": QUICK_START_JVM,
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
