@@ -30,9 +30,11 @@ class TemplateSettings:
 
     It must occur on `min_pages` pages. Beside the article, it is removed if its text or its markup
     is on `common_share` of the host's pages; this catches adverts and comments, whose text changes.
-    Within the article it takes the same text on `fixed_share` of them, so that a popular quotation
-    stays. `use_cues` also removes what tags and class names mark as menus, adverts and the like,
-    which is all there is to go by on a host with too few pages.
+    Within the article that holds only for boxes without running text. Anything else takes the same
+    text on `fixed_share` of the pages, so that a popular quotation stays.
+
+    A host with too few pages has no template, and a rare banner is in none. For those, `use_cues`
+    removes what tags and class names plainly mark as furniture, but never a page's own main prose.
     """
 
     min_pages: int = 3
@@ -89,7 +91,8 @@ def extract_main_text(
 
     A null or empty page gives an empty text, and broken markup is read as far as it goes. A page
     whose `url` is null or has no host is extracted without a template. Each row, repeated or not,
-    gives one row.
+    gives one row with its other columns, unless they have the name of a result, and no rows give no
+    rows.
     """
     templates = site_templates(pages, settings) if templates is None else templates
     rows = pages.select(

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterable
-from itertools import dropwhile
+from collections import defaultdict
+from collections.abc import Iterable, Set
+from typing import NamedTuple
 
 import pyarrow as pa
 
 from ratinglab.llm.kernels.subtrees import Block, Element, parse, place_hash
 
-# Tags, and words of class, id and role attributes, that mark what surrounds an article.
+# Tags, and words of class, id and role names, that mark what surrounds an article. A name counts
+# only if its other words are neutral, so `ad-slot` does and `has-sidebar` does not.
 FURNITURE_TAGS = frozenset(
     "aside button dialog footer form header iframe menu nav select svg template".split()
 )
@@ -21,10 +22,18 @@ FURNITURE_WORDS = frozenset(
     " modal nav navbar navigation newsletter notice pagination popup promo related replies reply"
     " share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
-# Words of the same attributes that mark an article or a part of it.
-ARTICLE_WORDS = frozenset("article entry post story".split())
+NEUTRAL_WORDS = frozenset(
+    "area articles bar block bottom box buttons container form item left links list main posts"
+    " reader right section site slot stories top unit user wrap wrapper".split()
+)
+# Tags that hold an article, a heading, running text, and nothing in particular.
+LANDMARK_TAGS = frozenset(["article", "main"])
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-TEXT_TAGS = frozenset("blockquote dd dt figcaption li p pre td th".split())
+TEXT_TAGS = frozenset("blockquote dd dl dt figcaption figure li ol p pre table td th ul".split())
+BOX_TAGS = frozenset(["div", "section"])
+
+# Two or more paragraphs of so many characters together are a body, and no longer a mere lead.
+BODY_CHARS = 300
 
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -33,16 +42,32 @@ _HASHES = pa.struct([("article", pa.int64()), ("subtrees", pa.list_(pa.int64()))
 _TEXTS = pa.struct([("text", pa.string()), ("n_template_blocks", pa.int64())])
 
 
+class _Run(NamedTuple):
+    """The paragraphs of one `holder` that have the same markup."""
+
+    holder: Element
+    shape: int
+    blocks: list[Block]
+
+    @property
+    def is_body(self) -> bool:
+        return len(self.blocks) > 1 and _n_chars(self.blocks) >= BODY_CHARS
+
+    @property
+    def place(self) -> int:
+        return place_hash(self.holder) ^ self.shape
+
+
 def subtree_hashes(pages: pa.Array, use_cues: bool) -> pa.StructArray:
-    """For each page, a hash of its article, and those of all subtrees and the article's places."""
+    """For each page, a hash that near copies share, and those of its subtrees and body place."""
     rows = []
     for html in pages:
         elements, blocks = parse(html.as_py())
-        furniture = _furniture(elements) if use_cues else set()
-        unmarked = [block for block in blocks if block.owner not in furniture]
-        main = _main_element(elements, unmarked)
+        _, _, body = _article(elements, _unmarked(elements, blocks) if use_cues else blocks)
         hashes = {each.content for each in elements[1:]} | {each.shape for each in elements[1:]}
-        rows.append((main.content, [*hashes, place_hash(main), *_body_places(unmarked)]))
+        longest = max(body.blocks, key=lambda block: len(block.text), default=None)
+        identity = longest.owner.content if longest else elements[0].content
+        rows.append((identity, [*hashes, body.place] if body.is_body else [*hashes]))
     return pa.array(rows, _HASHES)
 
 
@@ -55,208 +80,143 @@ def main_texts(pages: pa.Array, common: pa.Array, fixed: pa.Array, use_cues: boo
     return pa.array(list(rows), _TEXTS)
 
 
-def _main_text(html: str, common: set[int], fixed: set[int], use_cues: bool) -> tuple[str, int]:
+def _main_text(html: str, common: Set[int], fixed: Set[int], use_cues: bool) -> tuple[str, int]:
     elements, blocks = parse(html)
-    furniture = _furniture(elements) if use_cues else set()
-    unmarked = [block for block in blocks if block.owner not in furniture]
-    own = [block for block in unmarked if block.owner.content not in common]
-    headline = _headline(own)
-    tagged = [each for each in elements if use_cues and each.tag == "article"]
-    tagged = [each for each in tagged if each not in furniture]
-    tagged = list(_ancestors([headline]).intersection(tagged)) or tagged
-    articles, margins = tagged, []
-    if not tagged:
-        head, candidates = _untagged_article(elements, unmarked, own, common, fixed)
-        article, margins = _with_body(elements, head, candidates, common)
-        articles = [article]
-    inside = _subtrees(elements, [*articles, headline]) - _subtrees(elements, margins)
-    above = _ancestors([*articles, headline])
-
-    beside = (each for each in elements if each not in inside and each not in above)
-    recurring = [each for each in beside if each.content in common or each.shape in common]
-    inserts = _subtrees(elements, (each for each in inside if each.content in fixed))
+    unmarked = _unmarked(elements, blocks, fixed) if use_cues else blocks
+    own = [block for block in unmarked if block.owner.content not in fixed]
+    article, headline, body = _article(elements, own, common)
+    inside = _subtrees(elements, [article])
+    spine = _ancestors([article, headline, *(block.owner for block in body.blocks)])
+
     # An article that mostly recurs is a near copy of other pages, not a template.
-    if 2 * _n_chars(unmarked, inserts) <= _n_chars(unmarked, inside):
-        recurring += inserts
-    template = _subtrees(elements, recurring)
-    left = [block for block in blocks if block.owner not in template]
-
-    is_confined = bool(tagged or (headline and (not common or place_hash(articles[0]) in fixed)))
-    texts = (
-        block.text
-        for block in left
-        if block.owner not in furniture
-        and (block.owner in inside or not is_confined)
-        and not (block.is_links and not (block.owner in inside and _is_prose(block.owner)))
-    )
-    return "\n".join(texts), len(blocks) - len(left)
+    held = _subtrees(elements, [body.holder])
+    n_own, n_all = (_n_chars(b for b in each if b.owner in held) for each in (own, unmarked))
+    copied = held if 2 * n_own < n_all and body.holder.parent else ()
 
+    def is_template(element: Element) -> bool:
+        if element not in inside:
+            return element.content in common or element.shape in common
+        if element.content in fixed:
+            return element not in copied
+        return element.parent in spine and _is_insert(element, body, common, fixed)
 
-def _untagged_article(
-    elements: list[Element],
-    blocks: list[Block],
-    own: list[Block],
-    common: set[int],
-    fixed: set[int],
-) -> tuple[Element, list[Block]]:
-    """The main element by the page's `own` blocks, or a longer, headed one that recurs.
+    template = _subtrees(elements, (e for e in elements if e not in spine and is_template(e)))
 
-    With it come the blocks among which the rest of that article is to be sought.
-    """
-    main = _main_element(elements, own, common)
-    if _headline(blocks) is not _headline(own):
-        copied = _main_element(elements, blocks, common)
-        n_seen = copied.n_chars - _n_chars(own, _subtrees(elements, [copied]))
-        if n_seen > main.n_chars and copied not in _ancestors([main]):
-            headed = _from_headline(blocks)
-            if headed[0].owner.content not in fixed:
-                headed = [block for block in headed if block.owner.content not in fixed]
-            return copied, headed
-    return main, own
-
-
-def _with_body(
-    elements: list[Element], head: Element, blocks: list[Block], common: set[int]
-) -> tuple[Element, list[Element]]:
-    """The element that holds `head` and the body, and its recurring children around the text."""
-    body = _body_beside(elements, head, blocks, common)
-    if not body:
-        return head, []
-    holders = {_holder(block) for block in body}
-    around = _ancestors([head]).intersection(*(_ancestors([each]) for each in holders))
-    article = max(around, key=lambda each: each.depth)
-
-    shapes = {block.owner.shape for block in body}
-    owners = (block.owner for block in _prose(_from_headline(blocks)))
-    running = (each for each in owners if each.tag in TEXT_TAGS or each.shape in shapes)
-    parts = _ancestors([head, *running, *(block.owner for block in body)])
-    children = [each for each in article.children if isinstance(each, str) or each.n_chars]
-    span = [at for at, each in enumerate(children) if isinstance(each, str) or each in parts]
-    margins = children[: span[0]] + children[span[-1] + 1 :]
-    return article, [each for each in margins if each.content in common or each.shape in common]
-
-
-def _body_beside(
-    elements: list[Element], head: Element, blocks: list[Block], common: set[int]
-) -> list[Block]:
-    """What `head` lacks of the densest prose, and of the paragraphs that follow a mere lead."""
-    in_head, headline = _subtrees(elements, [head]), _headline(blocks)
-    prose = _prose(_from_headline(blocks))
-    if place_hash(head) in common:
-        prose = [block for block in prose if block.owner in in_head or _may_be_body(block, common)]
-    body = _densest(prose)
-    if headline and sum(block.owner in in_head for block in prose) <= 1:
-        beside = (block for block in prose if block.owner not in in_head)
-        body += _densest([block for block in beside if block.owner.tag == "p"])
-    # Without a template, what precedes a top-level headline cannot be told from a site's notices.
-    if common or (headline and headline.tag == "h2"):
-        body += [block for block in _densest(blocks) if block.owner.tag == "p"]
-    return [block for block in body if block.owner not in in_head]
-
-
-def _may_be_body(block: Block, common: set[int]) -> bool:
-    """Replies may outweigh a brief article, but they are bare boxes where the site has no body."""
-    is_running_text = block.owner.tag in TEXT_TAGS or _holder(block) is block.owner
-    return is_running_text or block.owner.shape not in common or _body_place(block) in common
-
-
-def _body_places(blocks: list[Block]) -> set[int]:
-    """Where the page has prose that is at least as dense as that right after its headline."""
-    prose = _prose(_from_headline(blocks))
-    direct = _densities(prose)
-    dense = (each for each in prose if direct[_holder(each)] >= direct[_holder(prose[0])])
-    return set(map(_body_place, dense))
-
-
-def _body_place(block: Block) -> int:
-    """The flipped bit tells the place of body text from the same place as a main element."""
-    return place_hash(block.owner) ^ 1
-
-
-def _main_element(
-    elements: list[Element], blocks: list[Block], common: set[int] = frozenset()
-) -> Element:
-    """The smallest element around the headline, or else the densest one, that opens the article.
-
-    It must have a fair amount of text, or lie where many pages of the site have their article.
-    """
-    direct, total = _densities(blocks), Counter()
-    for block in _prose(blocks):
-        total[block.owner] += len(block.text)
-    for element in reversed(elements[1:]):
-        total[element.parent] += total[element]
-    if not direct:
-        return elements[0]
-    densest, most = direct.most_common(1)[0]
-    main = start = _headline(blocks) or densest
-    while 4 * total[main] < most and place_hash(main) not in common:
-        main = main.parent
-    # A section that only a lesser heading opens is one of several that make up the article.
-    return main.parent if main.tag == "section" and start.tag == "h2" else main
+    def stays(block: Block) -> bool:
+        if block.owner in inside:
+            return not block.is_links or block.owner.tag == "p" or block.owner.tag in HEADINGS
+        is_running = block.owner.tag in TEXT_TAGS and not block.is_links
+        return is_running and article.tag not in LANDMARK_TAGS
 
+    texts = (block.text for block in unmarked if block.owner not in template and stays(block))
+    return "\n".join(texts), sum(block.owner in template for block in blocks)
 
-def _prose(blocks: list[Block]) -> list[Block]:
-    return [block for block in blocks if not block.is_links and block.owner.tag not in HEADINGS]
 
+def _is_insert(box: Element, body: _Run, common: Set[int], fixed: Set[int]) -> bool:
+    """Whether a named box in the article recurs with changing text, as adverts and replies do.
 
-def _holder(block: Block) -> Element:
-    """The element of which the block is a paragraph."""
-    is_leaf = len(block.owner.children) == 1 or block.owner.tag == "p"
-    return (is_leaf and block.owner.parent) or block.owner
+    A part of the article has a heading, a list or the like of its own. If it has just paragraphs,
+    it is a section or lies beside the body's holder.
+    """
+    if box.tag not in BOX_TAGS or box.shape not in common or not _NAMES.search(box.attributes):
+        return False
+    parts = [child for child in box.children if isinstance(child, Element) and child.n_chars]
+    tags = {part.tag for part in parts if part.content not in fixed}
+    if box.tag == "section":
+        return bool(tags) and tags <= {"article", "div"}
+    if tags == {"p"}:
+        return box.parent is body.holder and box.shape in fixed
+    return not tags & (TEXT_TAGS | HEADINGS)
+
+
+def _article(
+    elements: list[Element], blocks: list[Block], common: Set[int] = frozenset()
+) -> tuple[Element, Element | None, _Run]:
+    """The smallest element around the headline and the body, and those two.
+
+    The body is the first run after the headline that is long enough, or lies where the site has its
+    bodies. So replies cannot displace an article by outgrowing it.
+    """
+    headline, later = _headline(blocks)
+    scope = _subtrees(elements, [_landmark(headline) or elements[0]])
+    later = {block for block in _prose(later) if block.owner in scope} or {*_prose(later)}
+    runs = [run for run in _runs(blocks) if not later or later.intersection(run.blocks)]
+    if not runs:
+        return _landmark(headline) or elements[0], headline, _Run(elements[0], 0, [])
+    body = next((run for run in runs if run.is_body or run.place in common), None)
+    if body is None:
+        body = max(runs, key=lambda run: _n_chars(run.blocks))
+        rest = (run for run in runs[runs.index(body) + 1 :] if run.blocks[0].owner.tag == "p")
+        body = next(rest, body) if headline and len(body.blocks) == 1 else body
+    around = _ancestors([headline or elements[0]]) & _ancestors([body.blocks[0].owner])
+    article = max(around & _ancestors([body.blocks[-1].owner]), key=lambda each: each.depth)
+    # A section that only a lesser heading opens is one of several that make up the article.
+    if article.tag == "section" and headline.tag == "h2":
+        article = article.parent
+    tagged = _landmark(article if headline else body.blocks[0].owner, ["article"])
+    return tagged or article, headline, body
 
 
-def _densities(blocks: list[Block]) -> Counter[Element]:
-    """The characters of prose that each element has in paragraphs of its own."""
-    direct = Counter()
+def _runs(blocks: list[Block]) -> list[_Run]:
+    """The prose by holder and markup, in page order. Wrappers of one paragraph count as markup."""
+    runs = defaultdict(list)
     for block in _prose(blocks):
-        direct[_holder(block)] += len(block.text)
-    return direct
-
-
-def _densest(blocks: list[Block]) -> list[Block]:
-    direct = _densities(blocks)
-    densest = max(direct, key=direct.get, default=None)
-    return [block for block in _prose(blocks) if _holder(block) is densest]
-
-
-def _from_headline(blocks: list[Block]) -> list[Block]:
-    """The headline and what follows it, or all blocks if there is none."""
-    headline = _headline(blocks)
-    return list(dropwhile(lambda block: headline and block.owner is not headline, blocks))
-
-
-def _headline(blocks: list[Block]) -> Element | None:
-    """The first top-level heading that is no link, or failing that, the first of the next level."""
-    owners = (each.owner for each in blocks if each.owner.tag in ("h1", "h2") and not each.is_links)
-    return min(owners, key=lambda owner: owner.tag, default=None)
-
-
-def _furniture(elements: list[Element]) -> set[Element]:
-    """The subtrees whose markup says that they are no part of the article."""
-    mains, articles, headlines = (
-        [each for each in elements if each.tag == tag] for tag in ("main", "article", "h1")
-    )
-    in_main, in_article = _subtrees(elements, mains), _subtrees(elements, articles)
-    landmarks = _ancestors([*headlines, *mains] or articles[:1])
-    marked = list({*elements} - in_main - _ancestors(mains)) if mains else []
-    marked += [each for each in articles if each.parent in in_article and each not in landmarks]
-    for element in elements:
-        names = element.attributes and " ".join(_NAMES.findall(element.attributes))
-        words = {word.lower() for word in _NAME_WORD.findall(names)} if names else frozenset()
-        is_hidden = element.attributes and _HIDDEN.search(element.attributes)
-        cues = (words & FURNITURE_WORDS) | ({element.tag} & FURNITURE_TAGS)
-        is_heading = cues == {"header"} and element in in_article and _is_only_headings(element)
-        if (cues and not is_heading) or is_hidden:
-            # A wrapper of the whole layout, or the header with the headline, may bear such a name.
-            is_content = element in in_main or element in in_article or words & ARTICLE_WORDS
-            is_wrapper = 2 * element.n_chars > elements[0].n_chars and element.tag != "header"
-            if not (element in landmarks and (is_content or is_wrapper)):
-                marked.append(element)
-    return _subtrees(elements, marked)
-
-
-def _subtrees(elements: list[Element], roots: Iterable[Element | None]) -> set[Element]:
-    found = set(roots) - {None}
+        holder, shape = block.owner, 0
+        while holder.parent and (holder.n_chars == len(block.text) or holder.tag == "p"):
+            holder, shape = holder.parent, holder.shape
+        runs[holder, shape].append(block)
+    return [_Run(*key, paragraphs) for key, paragraphs in runs.items()]
+
+
+def _headline(blocks: list[Block]) -> tuple[Element | None, list[Block]]:
+    """The first of the highest headings that has a body's worth of text, and what follows it."""
+    tags = [None if block.is_links else block.owner.tag for block in blocks]
+    for level in ("h1", "h2"):
+        starts = [at for at, tag in enumerate(tags) if tag == level]
+        if starts:
+            spans = zip(starts, [*starts[1:], None], strict=True)
+            amounts = {at: min(_n_chars(_prose(blocks[at:end])), BODY_CHARS) for at, end in spans}
+            start = max(amounts, key=amounts.get)
+            return blocks[start].owner, blocks[start:]
+    return None, blocks
+
+
+def _unmarked(
+    elements: list[Element], blocks: list[Block], fixed: Set[int] = frozenset()
+) -> list[Block]:
+    """The blocks outside furniture. A mark that would cost the page its own prose is ignored."""
+    marked = [each for each in elements if _is_furniture(each)]
+    furniture = _subtrees(elements, marked)
+    own = [block for block in blocks if block.owner.content not in fixed]
+    headline, rest = _headline([block for block in own if block.owner not in furniture])
+    if not (headline and _prose(rest)):
+        densest = max((run.blocks for run in _runs(own)), key=_n_chars, default=[])
+        if _n_chars(densest) > 4 * _n_chars(_prose(rest)):
+            furniture = _subtrees(elements, set(marked) - _ancestors(b.owner for b in densest))
+    return [block for block in blocks if block.owner not in furniture]
+
+
+def _is_furniture(element: Element) -> bool:
+    cues = {element.tag} & FURNITURE_TAGS
+    if element.attributes:
+        if _HIDDEN.search(element.attributes):
+            return True
+        for name in " ".join(_NAMES.findall(element.attributes)).split():
+            words = {word.lower() for word in _NAME_WORD.findall(name)} - NEUTRAL_WORDS
+            cues |= words if words <= FURNITURE_WORDS else set()
+    if cues == {"header"}:
+        return not _landmark(element)
+    return bool(cues or (element.tag == "article" and _landmark(element.parent, ["article"])))
+
+
+def _landmark(element: Element | None, tags: Iterable[str] = LANDMARK_TAGS) -> Element | None:
+    while element and element.tag not in tags:
+        element = element.parent
+    return element
+
+
+def _subtrees(elements: list[Element], roots: Iterable[Element]) -> set[Element]:
+    found = set(roots)
     for element in elements if found else ():
         if element.parent in found:
             found.add(element)
@@ -273,15 +233,9 @@ def _ancestors(elements: Iterable[Element | None]) -> set[Element]:
     return found
 
 
-def _n_chars(blocks: list[Block], owners: set[Element]) -> int:
-    return sum(len(block.text) for block in blocks if block.owner in owners)
-
-
-def _is_only_headings(element: Element) -> bool:
-    nested = (each for each in element.children if isinstance(each, Element))
-    n_chars = sum(each.n_chars for each in nested if each.tag in HEADINGS)
-    return element.tag in HEADINGS or n_chars == element.n_chars
+def _prose(blocks: Iterable[Block]) -> list[Block]:
+    return [block for block in blocks if not block.is_links and block.owner.tag not in HEADINGS]
 
 
-def _is_prose(element: Element) -> bool:
-    return element.tag == "p" or element.tag in HEADINGS
+def _n_chars(blocks: Iterable[Block]) -> int:
+    return sum(len(block.text) for block in blocks)

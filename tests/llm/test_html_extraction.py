@@ -2,11 +2,14 @@
 
 import html
 import re
+from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
 from ratinglab.llm import jobs
 from ratinglab.llm.html_extraction import TemplateSettings, extract_main_text, site_templates
+from ratinglab.llm.kernels.main_text import main_texts, subtree_hashes
 from tests.llm.corpora import by_id, prose
 
 PAGES = "page_id BIGINT, url STRING, html STRING"
@@ -30,6 +33,7 @@ SINGLE_PAGES = {
     "<header><h2>Site</h2></header><article><header><h2>Title</h2></header><p>Body</p>"
     "<h3 class=part-header>Part</h3><p>End<footer><h4>Tags</h4></footer>": "Title\nBody\nPart\nEnd",
     f"<p>&#{'9' * 5000}; &#{'0' * 5000}65;": "\ufffd A",
+    "<form><div class=menu>m</div><div class=sidebar><h2>T</h2><p>All of it": "T\nAll of it",
     "<div>" * 5000 + "deep": "deep",
     f"<p>{LONG}</p><p unfinished='": LONG,
 }
@@ -58,6 +62,84 @@ def texts_of(spark, rows, settings=TemplateSettings()):
     return [row.text for row in extracted]
 
 
+def plain_template(pages):
+    """The common and the fixed subtrees of one host, counted page by page."""
+    articles = defaultdict(set)
+    for row in subtree_hashes(pa.array(pages), use_cues=True).to_pylist():
+        for subtree in row["subtrees"]:
+            articles[subtree].add(row["article"])
+    n_pages = len(set().union(*articles.values()))
+    return [
+        sorted(subtree for subtree, own in articles.items() if len(own) >= max(3, share * n_pages))
+        for share in (0.2, 0.8)
+    ]
+
+
+# Each layout holds the article as {0} to {3}. {ad} and {reply} change from page to page.
+BODY = "<p>{1}</p><p>{2}</p><p>{3}</p>"
+LAYOUTS = {
+    "tagged post": "<header><h1>Site</h1></header>"
+    f'<main><article class="post tag-social"><h2>{{0}}</h2>{BODY}</article></main>',
+    "wrapper named after the sidebar": "<div id=top><h1>Site</h1></div>"
+    f'<div class="content has-sidebar"><h2>{{0}}</h2>{BODY}</div><div class=k><p>{{ad}}</p></div>',
+    "teaser": "<article><h2>Next: {0}</h2><p>{ad}</p></article>" f"<div><h1>{{0}}</h1>{BODY}</div>",
+    "teaser of the same rank": "<article><h2>Next: {0}</h2><p>{ad}</p></article>"
+    f"<div><h2>{{0}}</h2>{BODY}</div>",
+    "related work": "<article><h1>{0}</h1><p>{1}</p>"
+    "<section id=related-work><h2>{2}</h2><p>{3}</p></section></article>",
+    "table and quotation": "<article><h1>{0}</h1><p>{1}</p><div class=wide><table><tr><td>{2}"
+    "</table></div><div class=pull><blockquote>{3}</blockquote></div></article>",
+    "bare boxes within": "<article><h1>{0}</h1><p>{1}</p><div class=kx>{ad}</div><p>{2}</p>"
+    "<p>{3}</p><div class=kz><div>{reply}</div><div>{ad}</div></div></article>",
+    "boxes of paragraphs within": "<article><h1>{0}</h1><p>{1}</p><div class=kx><p>{ad}</p></div>"
+    "<p>{2}</p><p>{3}</p><div class=kz><h3>Your say</h3><p>{reply}</p><p>{ad}</p></div></article>",
+    "long replies beside": f"<div class=ky><h1>{{0}}</h1>{BODY}</div>"
+    "<div class=kz><p>{reply}</p><p>{ad}</p></div>",
+    "byline in the head": "<div class=top><h1>{0}</h1><div class=by>By {ad}</div></div>"
+    f"<div class=text>{BODY}</div>",
+}
+
+
+def site_of(layout):
+    """Twelve pages in a layout, and their articles."""
+    articles = [[f"Title {n}", *(prose(10 * n + at, 40) for at in range(3))] for n in range(12)]
+    pages = [
+        layout.format(*parts, ad=prose(900 + n, 15), reply=prose(800 + n, 900))
+        for n, parts in enumerate(articles)
+    ]
+    return pages, ["\n".join(parts) for parts in articles]
+
+
+@pytest.mark.parametrize("use_cues", [True, False])
+@pytest.mark.parametrize("name", LAYOUTS)
+def test_recurrence_alone_finds_the_article_in_any_layout(name, use_cues):
+    pages, articles = site_of(LAYOUTS[name])
+    common, fixed = (pa.array([hashes] * len(pages)) for hashes in plain_template(pages))
+    found = main_texts(pa.array(pages), common, fixed, use_cues).field("text")
+    assert found.to_pylist() == articles
+
+
+@pytest.mark.parametrize("name", LAYOUTS)
+def test_without_a_template_no_part_of_an_article_is_lost(name):
+    pages, articles = site_of(LAYOUTS[name])
+    found = main_texts(pa.array(pages), pa.nulls(12), pa.nulls(12), use_cues=True).field("text")
+    for text, wanted in zip(found.to_pylist(), articles, strict=True):
+        assert set(wanted.split("\n")) <= set(text.split("\n"))
+
+
+def test_the_job_counts_subtrees_per_host_and_needs_those_counts(spark, tmp_path):
+    sites = {f"s{number}.test": site_of(layout) for number, layout in enumerate(LAYOUTS.values())}
+    rows = [(f"http://{host}/", each) for host, (pages, _) in sites.items() for each in pages]
+    pages = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], PAGES)
+    counted = {row.host: list(map(sorted, row[1:])) for row in site_templates(pages).collect()}
+    assert counted == {host: plain_template(own) for host, (own, _) in sites.items()}
+
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    articles = [each for _, own in sites.values() for each in own]
+    assert [row.text for row in by_id(jobs.page_texts(spark, tmp_path), "page_id")] == articles
+    assert texts_of(spark, rows, TemplateSettings(min_pages=13)) != articles
+
+
 def test_pages_without_a_site_are_read_by_their_markup(spark):
     assert texts_of(spark, [(None, each) for each in SINGLE_PAGES]) == list(SINGLE_PAGES.values())
 
