@@ -1,53 +1,121 @@
 """The customary notices of widely used public licences, by their SPDX identifier."""
 
-NOTICES = (
-    ("AGPL-3.0", "licensed under the GNU Affero General Public License, version 3"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
-    (
+from __future__ import annotations
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
+
+class Notice(NamedTuple):
+    """A `text` that declares a `license`. Where several match, a higher `precedence` wins.
+
+    It is low for a text that other licences contain as well, and high for a clause that they add.
+    """
+
+    license: str
+    text: str
+    precedence: int = 0
+
+
+# The GNU licences: short name, full name, version, and the date in the title of the text.
+_GNU_LICENSES = (
+    ("GPL", "GNU General Public License", "1", "February 1989"),
+    ("GPL", "GNU General Public License", "2", "June 1991"),
+    ("GPL", "GNU General Public License", "3", "29 June 2007"),
+    ("LGPL", "GNU Library General Public License", "2", "June 1991"),
+    ("LGPL", "GNU Lesser General Public License", "2.1", "February 1999"),
+    ("LGPL", "GNU Lesser General Public License", "3", "29 June 2007"),
+    ("AGPL", "GNU Affero General Public License", "3", "19 November 2007"),
+    ("GFDL", "GNU Free Documentation License", "1.2", "November 2002"),
+    ("GFDL", "GNU Free Documentation License", "1.3", "3 November 2008"),
+)
+
+# The terms of the Creative Commons licences, their combinations and their versions.
+_COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike"}
+_COMMONS_KINDS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+_COMMONS_VERSIONS = {"3.0": "NoDerivs", "4.0": "NoDerivatives"}
+
+_OTHER_NOTICES = (
+    Notice("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    Notice("Apache-2.0", "Apache License, Version 2.0, January 2004"),
+    Notice(
         "BSD-2-Clause",
         "Redistribution and use in source and binary forms, with or without modification, are"
         " permitted provided that the following conditions are met",
+        precedence=-1,
     ),
-    (
+    Notice(
         "BSD-3-Clause",
-        "Neither the name of the copyright holder nor the names of its contributors may be used to"
-        " endorse or promote products derived from this software without specific prior written"
-        " permission",
+        "be used to endorse or promote products derived from this software without specific prior"
+        " written permission",
     ),
-    ("CC-BY-4.0", "licensed under CC BY 4.0"),
-    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-NC-4.0", "licensed under CC BY-NC 4.0"),
-    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
-    ("CC-BY-ND-4.0", "licensed under CC BY-ND 4.0"),
-    ("CC-BY-SA-4.0", "licensed under CC BY-SA 4.0"),
-    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
-    ("CC0-1.0", "CC0 1.0 Universal Public Domain Dedication"),
-    ("GPL-2.0", "licensed under the GNU General Public License, version 2"),
-    (
-        "GPL-2.0",
-        "under the terms of the GNU General Public License as published by the Free Software"
-        " Foundation; either version 2 of the License",
+    Notice(
+        "BSD-4-Clause",
+        "All advertising materials mentioning features or use of this software must display the"
+        " following acknowledgement",
+        precedence=1,
     ),
-    ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
-    (
-        "GPL-3.0",
-        "under the terms of the GNU General Public License as published by the Free Software"
-        " Foundation, either version 3 of the License",
+    Notice(
+        "Artistic-1.0",
+        "The intent of this document is to state the conditions under which a Package may be"
+        " copied",
+        precedence=1,
     ),
-    ("LGPL-3.0", "licensed under the GNU Lesser General Public License, version 3"),
-    ("LicenseRef-All-Rights-Reserved", "All rights reserved"),
-    ("MIT", "under the MIT License"),
-    ("MIT", "SPDX-License-Identifier: MIT"),
-    (
+    Notice("BSL-1.0", "Boost Software License, Version 1.0"),
+    Notice("CC0-1.0", "CC0 1.0 Universal"),
+    Notice("EPL-2.0", "under the terms of the Eclipse Public License 2.0"),
+    Notice(
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or"
+        " without fee is hereby granted, provided that the above copyright notice and this"
+        " permission notice appear in all copies",
+    ),
+    Notice("MIT", "under the MIT License"),
+    Notice(
         "MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
         ' software and associated documentation files (the "Software"), to deal in the Software'
         " without restriction",
     ),
-    (
+    Notice("MPL-1.1", "Mozilla Public License Version 1.1"),
+    Notice("MPL-2.0", "Mozilla Public License Version 2.0"),
+    Notice(
         "MPL-2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     ),
-    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    Notice("Unlicense", "This is free and unencumbered software released into the public domain"),
+)
+
+
+def _gnu_notices() -> Iterator[Notice]:
+    for short, name, version, date in _GNU_LICENSES:
+        identifier = f"{short}-{float(version)}"
+        yield Notice(identifier, f"{name} Version {version}, {date}")
+        yield Notice(identifier, f"under the {name}, version {version}")
+        yield Notice(identifier, f"under the terms of the {name} version {version}")
+        yield Notice(
+            identifier,
+            f"under the terms of the {name} as published by the Free Software Foundation, either"
+            f" version {version} of the License",
+        )
+        for ending in ("only", "or-later"):
+            yield _spdx_line(f"{identifier}-{ending}")
+
+
+def _commons_notices() -> Iterator[Notice]:
+    for version, no_derivatives in _COMMONS_VERSIONS.items():
+        for kind in _COMMONS_KINDS:
+            name = "-".join(_COMMONS_TERMS.get(term, no_derivatives) for term in kind.split("-"))
+            for text in (f"CC {kind}", f"Creative Commons {name}", f"org/licenses/{kind}/"):
+                yield Notice(f"CC-{kind}-{version}", f"{text} {version}")
+
+
+def _spdx_line(identifier: str) -> Notice:
+    return Notice(identifier, f"SPDX-License-Identifier: {identifier}")
+
+
+_WORDED = (*_gnu_notices(), *_commons_notices(), *_OTHER_NOTICES)
+NOTICES = (
+    *dict.fromkeys([*_WORDED, *(_spdx_line(notice.license) for notice in _WORDED)]),
+    Notice("LicenseRef-All-Rights-Reserved", "All rights reserved", precedence=-2),
 )

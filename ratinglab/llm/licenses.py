@@ -10,14 +10,14 @@ from __future__ import annotations
 
 import math
 import random
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratinglab.llm.columns import carried, text_of
-from ratinglab.llm.license_templates import NOTICES
+from ratinglab.llm.license_templates import NOTICES, Notice
 from ratinglab.operators.lookup import dimension, lookup
 from ratinglab.runtime import literal_array, literal_table
 
@@ -26,11 +26,18 @@ WINDOW_SHINGLES = 4
 WINDOW_STRIDE = 2
 MAX_TWO_ROW_BANDS = 24
 MAX_INDEX_ROWS = 4_000_000
+
+# Notices are related if they share this much of the shorter one's shingles.
+RELATED_SHARE = 0.5
 RESULT_COLUMNS = ("license", "containment", "matches")
 
 _HASH_BITS = 31
 _HASH_MASK = (1 << _HASH_BITS) - 1
 _MATCH = "STRUCT<license: STRING, template: INT, n_shared: INT, containment: DOUBLE>"
+_NOTICE = (
+    "STRUCT<license: STRING, precedence: INT, phrase: STRING, shingles: ARRAY<STRING>,"
+    " relatives: ARRAY<INT>>"
+)
 
 
 @dataclass(frozen=True)
@@ -70,7 +77,7 @@ def choose_banding(similarity: float, max_miss: float) -> Banding:
 
 def scan_licenses(
     docs: DataFrame,
-    templates: Sequence[tuple[str, str]] = NOTICES,
+    templates: Sequence[Notice | tuple[str, str]] = NOTICES,
     min_containment: float = 0.8,
     max_miss: float = 1e-4,
 ) -> DataFrame:
@@ -81,16 +88,21 @@ def scan_licenses(
     holds at least `min_containment` of the template's distinct three-word shingles. Such a notice,
     whether verbatim or edited, is overlooked with a chance of at most `max_miss`.
 
-    Matches are ordered by containment, then by shared shingles, then by their place in `templates`.
-    Without any, as for a null or empty text, the list is empty and the other two are null. Each
-    row, repeated or not, gives one row.
+    Related licences differ in a word or two, and a long text may hold the shingles of several. So
+    matches are ordered by precedence, then verbatim ones first, then by containment, by shared
+    shingles and by their place in `templates`. One that is not verbatim is dropped if a related
+    notice comes before it, since that explains the shingles better.
+
+    Without any match, as for a null or empty text, the list is empty and the other two are null.
+    Each row, repeated or not, gives one row with its other columns, unless they have the name of a
+    result, and no rows give no rows.
     """
     if not (0 < min_containment <= 1 and 0 < max_miss < 1):
         raise ValueError("min_containment and max_miss must lie between 0 and 1")
-    rows = [(number, *template) for number, template in enumerate(templates)]
-    notices = literal_table(docs.sparkSession, rows, "template INT, license STRING, text STRING")
-    shingled = notices.select("license", F.array_distinct(_shingles(text_of())).alias("shingles"))
-    known = [notice.asDict() for notice in shingled.collect()]
+    rows = [(number, *Notice(*template)) for number, template in enumerate(templates)]
+    schema = "template INT, license STRING, text STRING, precedence INT"
+    notices = literal_table(docs.sparkSession, rows, schema)
+    known = _described(notices)
     sizes = [len(notice["shingles"]) for notice in known]
     if min(sizes, default=0) == 0:
         raise ValueError(f"There must be templates, each of {SHINGLE_WORDS} words or more")
@@ -112,15 +124,35 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def _shingles(text: Column) -> Column:
-    def of_words(words: Column) -> Column:
-        firsts = F.slice(words, 1, F.greatest(F.size(words) - (SHINGLE_WORDS - 1), F.lit(0)))
-        return F.transform(
-            firsts, lambda _, at: F.concat_ws(" ", *(words[at + i] for i in range(SHINGLE_WORDS)))
-        )
+def _shingles(words: Column) -> Column:
+    firsts = F.slice(words, 1, F.greatest(F.size(words) - (SHINGLE_WORDS - 1), F.lit(0)))
+    return F.transform(
+        firsts, lambda _, at: F.concat_ws(" ", *(words[at + i] for i in range(SHINGLE_WORDS)))
+    )
+
+
+def _phrase(words: Column) -> Column:
+    return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+
+
+def _using(value: Column, compute: Callable[[Column], Column]) -> Column:
+    """`compute(value)`. As the argument of a lambda, the value is worked out only once."""
+    return F.transform(F.array(value), lambda each: compute(each))[0]
+
+
+def _described(notices: DataFrame) -> list[dict]:
+    """The fields of `_NOTICE` for each template."""
+    words = _words(text_of())
+    shingles = F.array_distinct(_using(words, _shingles)).alias("shingles")
+    phrase = _phrase(words).alias("phrase")
+    rows = notices.select("license", "precedence", phrase, shingles).collect()
+    sets = [set(row.shingles) for row in rows]
+
+    def relatives(own: set[str]) -> list[int]:
+        overlaps = (len(own & each) / max(min(len(own), len(each)), 1) for each in sets)
+        return [number for number, overlap in enumerate(overlaps) if overlap >= RELATED_SHARE]
 
-    # As the argument of a lambda, the words are computed once and not for every shingle.
-    return F.transform(F.array(_words(text)), of_words)[0]
+    return [{**row.asDict(), "relatives": relatives(set(row.shingles))} for row in rows]
 
 
 def _candidates(docs: DataFrame, notices: DataFrame, bandings: Sequence[Banding]) -> DataFrame:
@@ -184,18 +216,33 @@ def _verified(
     text: Column, candidates: Column, known: list[dict], min_containment: float
 ) -> Column:
     """The candidates that the text contains enough of, best first."""
-    notices = literal_array(known, "STRUCT<license: STRING, shingles: ARRAY<STRING>>")
-
-    def match(number: Column, found: Column) -> Column:
-        wanted = notices[number]["shingles"]
-        n_shared = F.size(F.array_intersect(wanted, found))
-        containment = n_shared / F.size(wanted)
-        result = F.struct(notices[number]["license"], number, n_shared, containment).cast(_MATCH)
-        return F.struct(containment, n_shared, -number, result.alias("result"))
-
-    relevant = F.array_intersect(_shingles(text), F.array_distinct(F.flatten(notices["shingles"])))
-    ranked = F.transform(
-        F.array(relevant), lambda found: F.transform(candidates, lambda each: match(each, found))
-    )[0]
-    best_first = F.sort_array(ranked, asc=False)["result"]
-    return F.filter(best_first, lambda each: each["containment"] >= min_containment)
+    notices = literal_array(known, _NOTICE)
+
+    def entry(number: Column, seen: Column) -> Column:
+        notice = notices[number]
+        n_shared = F.size(F.array_intersect(notice["shingles"], seen["shingles"]))
+        containment = n_shared / F.size(notice["shingles"])
+        is_verbatim = (containment == 1) & seen["phrase"].contains(notice["phrase"])
+        match = F.struct(notice["license"], number, n_shared, containment).cast(_MATCH)
+        order = notice["precedence"], is_verbatim.alias("exact"), containment, n_shared, -number
+        return F.struct(*order, match.alias("match"))
+
+    def ranked(seen: Column) -> Column:
+        entries = F.transform(candidates, lambda number: entry(number, seen))
+        enough = F.filter(entries, lambda each: each["match"]["containment"] >= min_containment)
+        return F.sort_array(enough, asc=False)
+
+    def unexplained(entries: Column) -> Column:
+        def stands(each: Column, place: Column) -> Column:
+            better = F.slice(entries, 1, place)["match"]["template"]
+            relatives = notices[each["match"]["template"]]["relatives"]
+            return each["exact"] | ~F.arrays_overlap(better, relatives)
+
+        return F.filter(entries, stands)["match"]
+
+    def read(words: Column) -> Column:
+        wanted = F.flatten(F.transform(candidates, lambda number: notices[number]["shingles"]))
+        shingles = F.array_intersect(_shingles(words), wanted)
+        return F.struct(shingles.alias("shingles"), _phrase(words).alias("phrase"))
+
+    return _using(_using(_using(_words(text), read), ranked), unexplained)

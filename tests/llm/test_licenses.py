@@ -9,18 +9,61 @@ from ratinglab.llm import jobs, licenses
 from ratinglab.llm.license_templates import NOTICES
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose
 
-
-def shingles(text):
-    words = re.findall(r"[^\W_]+", (text or "").lower())
+GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the
+terms of the GNU {0}General Public License as published by the Free Software Foundation, either
+version {1} of the License, or (at your option) any later version."""
+BSD_CLAUSES = """All rights reserved. Redistribution and use in source and binary forms, with or
+without modification, are permitted provided that the following conditions are met:"""
+DECLARED = {
+    GNU_HEADER.format("", "2"): "GPL-2.0",
+    GNU_HEADER.format("Affero ", "3"): "AGPL-3.0",
+    GNU_HEADER.format("Affero ", "3").replace("published", "issued"): "AGPL-3.0",
+    GNU_HEADER.format("Lesser ", "3"): "LGPL-3.0",
+    GNU_HEADER.format("Lesser ", "2.1") + " Or version 2 of the GNU General Public": "LGPL-2.1",
+    GNU_HEADER.format("", "3") + " It may meet terms of the GNU Affero General Public": "GPL-3.0",
+    "GNU LESSER GENERAL PUBLIC LICENSE\n Version 2.1, February 1999": "LGPL-2.1",
+    BSD_CLAUSES: "BSD-2-Clause",
+    f"""{BSD_CLAUSES} 3. Neither the name of the University nor the names of its contributors may be
+    used to endorse or promote products derived from this software without specific prior written
+    permission.""": "BSD-3-Clause",
+    "MOZILLA PUBLIC LICENSE\n Version 1.1\n Copyright (C) ______. All Rights Reserved.": "MPL-1.1",
+    "Creative Commons Legal Code\n\nCC0 1.0 Universal\n\nStatement of Purpose": "CC0-1.0",
+    "// SPDX-License-Identifier: GPL-3.0-only": "GPL-3.0-only",
+    "# SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL-2.1-or-later",
+    "SPDX-License-Identifier: GPL-2.0": "GPL-2.0",
+    "CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0",
+    "Photo: CC BY-SA 3.0": "CC-BY-SA-3.0",
+    "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0": "CC-BY-NC-ND-4.0",
+    "(c) 2020. All rights reserved.": "LicenseRef-All-Rights-Reserved",
+    "The GNU General Public License is popular, and so is MIT.": None,
+}
+
+
+def words_of(text):
+    return re.findall(r"[^\W_]+", (text or "").lower())
+
+
+def shingles(words):
     return set(zip(words, words[1:], words[2:], strict=False))
 
 
+SETS = [shingles(words_of(notice.text)) for notice in NOTICES]
+
+
 def brute_force(text):
-    found, matches = shingles(text), []
-    for number, (name, notice) in enumerate(NOTICES):
-        shared = len(shingles(notice) & found)
-        matches.append((name, number, shared, shared / len(shingles(notice))))
-    return sorted((m for m in matches if m[3] >= 0.8), key=lambda m: (-m[3], -m[2], m[1]))
+    words, ranked, matches = words_of(text), [], []
+    found = shingles(words)
+    for number, (notice, own) in enumerate(zip(NOTICES, SETS, strict=True)):
+        n_shared = len(own & found)
+        if n_shared / len(own) >= 0.8:
+            is_verbatim = f" {' '.join(words_of(notice.text))} " in f" {' '.join(words)} "
+            ranked.append((notice.precedence, is_verbatim, n_shared / len(own), n_shared, -number))
+    ranked.sort(reverse=True)
+    for place, (_, is_verbatim, containment, n_shared, negated) in enumerate(ranked):
+        own, better = SETS[-negated], [SETS[-entry[-1]] for entry in ranked[:place]]
+        if is_verbatim or all(2 * len(own & each) < min(len(own), len(each)) for each in better):
+            matches.append((NOTICES[-negated].license, -negated, n_shared, containment))
+    return matches
 
 
 def assert_equals_brute_force(rows, texts):
@@ -30,12 +73,20 @@ def assert_equals_brute_force(rows, texts):
         assert (row.license, row.containment) == (expected[0][::3] if expected else (None, None))
 
 
+def test_related_licences_are_told_apart(spark):
+    declared = DECLARED | {notice.text: notice.license for notice in NOTICES}
+    rows = licenses.scan_licenses(documents(spark, declared)).collect()
+    assert {row.text: row.license for row in rows} == declared
+    (affero,) = (row.matches for row in rows if row.text == GNU_HEADER.format("Affero ", "3"))
+    assert {match.license for match in affero} == {"AGPL-3.0"}
+
+
 def test_notices_are_found_at_every_offset_and_after_edits(spark, both_paths):
     texts = [*ODD_TEXTS, f"{prose(0, 100_000)} All rights reserved", "rights reserved all"]
-    for number, (_, notice) in enumerate(NOTICES):
+    for number, (_, notice, _) in enumerate(NOTICES):
         forms = notice, "# " + notice.upper().replace(" ", "\n# "), edited(notice, 1, number)
         texts += [f"{prose(number, n)} {form} {prose(n, n)}" for form in forms for n in range(4)]
-    texts.append(" ".join(notice for _, notice in NOTICES))
+    texts.append(" ".join(notice.text for notice in NOTICES))
     assert_equals_brute_force(by_id(licenses.scan_licenses(documents(spark, texts))), texts)
 
 
