@@ -9,17 +9,20 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratinglab.llm.columns import carried, other_columns, text_of, uniform_hash, word_count
-from ratinglab.operators.lookup import dimension, lookup
+from ratinglab.operators.lookup import Dimension, dimension, lookup
 from ratinglab.operators.ordering import number_rows
 from ratinglab.runtime import literal_array, literal_table
 from ratinglab.sources.storage import checkpoint, scratch_table
 
 PLAN_COLUMNS = ("size", "source_size", "target", "rate", "n_copies")
 
+# A document is weighty if it holds more than one part in this many of its source.
+WEIGHTY_PARTS = 10_000
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -27,21 +30,18 @@ class Mixture:
 
     `weights` maps sources to weights, where an unnamed source weighs 0, or lists weights that are
     dealt out in turn to the sources in code point order, null last. The sources share
-    `budget` times the size of the corpus, and none is taken more than `max_rate` times. Each source
-    draws with the one of `n_seeds` seeds, from `seed` on, that brings it nearest its target; this
-    matters where a few long documents make up much of a source.
+    `budget` times the size of the corpus, and none is taken more than `max_rate` times.
     """
 
     weights: Mapping[str | None, float] | Sequence[float] = (5.0, 2.0, 1.0)
     budget: float = 1.0
     max_rate: float = 3.0
     seed: int = 0
-    n_seeds: int = 16
 
     def __post_init__(self) -> None:
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
-        if not weights or min(*weights, self.budget, self.max_rate) < 0 or self.n_seeds < 1:
-            raise ValueError("A mixture needs weights, a seed to draw with and no negative number")
+        if not weights or min(*weights, self.budget, self.max_rate) < 0:
+            raise ValueError("A mixture needs weights and no negative number")
 
 
 def plan_mix(
@@ -52,8 +52,13 @@ def plan_mix(
     `n_copies` is the whole part of the rate, plus one with a chance equal to its fraction. That
     draw hashes `doc_id`, so reruns agree and rows with the same id, or none, share their luck.
 
+    A few weighty documents could throw a source far off its target. So their draws are not
+    independent: they lie one fraction apart, in order of size, from a start that hashes the source.
+    Each keeps exactly the same chance, but long and short ones are lucky in due proportion.
+
     `size` counts the words of `text` unless an expression is given; null counts as 0. A null source
-    is a source of its own, and one without any size gets the rate 0. No rows give no rows.
+    is a source of its own, and one without any size gets the rate 0. Other columns are kept,
+    unless they have the name of a result, and no rows give no rows.
     """
     size = word_count(text_of()) if size is None else F.coalesce(size.cast("long"), F.lit(0))
     rows = docs.select(
@@ -64,9 +69,13 @@ def plan_mix(
     )
     sizes = scratch_table(rows.drop("row"))
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    rates = _with_best_seed(sizes, _with_rates(_with_weights(totals, mixture), mixture), mixture)
-    planned = lookup(rows, dimension(rates, "source", null_is_key=True))
-    return planned.withColumn("n_copies", _n_copies(F.col("seed"))).select("row.*", *PLAN_COLUMNS)
+    sources = _with_rates(_with_weights(totals, mixture), mixture)
+    rates = dimension(sources, "source", null_is_key=True)
+    seed = F.lit(mixture.seed).cast("long")
+    planned = lookup(rows, rates, _weighty_draws(lookup(sizes, rates), seed))
+    draw = F.coalesce("draw", uniform_hash(F.col("draw_id"), seed))
+    n_copies = (F.floor("rate") + (draw < F.col("rate") % 1).cast("int")).cast("int")
+    return planned.withColumn("n_copies", n_copies).select("row.*", *PLAN_COLUMNS)
 
 
 def emit_copies(plan: DataFrame) -> DataFrame:
@@ -75,10 +84,14 @@ def emit_copies(plan: DataFrame) -> DataFrame:
     return plan.where("n_copies > 0").select(*other_columns(plan, "copy"), copies)
 
 
-def _n_copies(seed: Column) -> Column:
-    whole = F.floor("rate")
-    is_lucky = uniform_hash(F.col("draw_id"), seed) < F.col("rate") - whole
-    return (whole + is_lucky.cast("int")).cast("int")
+def _weighty_draws(rated: DataFrame, seed: Column) -> Dimension:
+    """The `draw` of each weighty document. No source has as many as `WEIGHTY_PARTS` of them."""
+    weighty = rated.where(F.col("size") * WEIGHTY_PARTS > F.col("source_size"))
+    documents = weighty.groupBy("source", "draw_id", "rate").agg(F.sum("size").alias("size"))
+    turn = F.row_number().over(Window.partitionBy("source").orderBy("size", "draw_id"))
+    draw = ((uniform_hash(F.col("source"), seed) + turn * F.col("rate")) % 1).alias("draw")
+    keys = ("source", "draw_id")
+    return dimension(documents.select(*keys, draw), *keys, null_is_key=True)
 
 
 def _with_weights(totals: DataFrame, mixture: Mixture) -> DataFrame:
@@ -111,14 +124,3 @@ def _with_rates(sources: DataFrame, mixture: Mixture) -> DataFrame:
     target = F.least(limit, level * F.col("weight"))
     rate = F.coalesce(F.try_divide(target, F.col("source_size")), F.lit(0.0))
     return sources.select("source", "source_size", target.alias("target"), rate.alias("rate"))
-
-
-def _with_best_seed(sizes: DataFrame, rates: DataFrame, mixture: Mixture) -> DataFrame:
-    def trial(seed: int) -> Column:
-        taken = F.sum(F.col("size") * _n_copies(F.lit(seed).cast("long")))
-        miss = F.abs(taken - F.col("target"))
-        return F.struct(miss.alias("miss"), F.lit(seed).cast("long").alias("seed"))
-
-    trials = F.array(*(trial(mixture.seed + step) for step in range(mixture.n_seeds)))
-    rated = lookup(sizes, dimension(rates, "source", null_is_key=True))
-    return rated.groupBy(*rates.columns).agg(F.array_min(trials)["seed"].alias("seed"))

@@ -57,13 +57,21 @@ def test_the_draw_ignores_partitioning_but_not_the_seed(docs):
     assert by_id(plan_mix(docs, Mixture(seed=100))) != plan
 
 
-def test_the_extra_copy_comes_with_the_chance_of_the_fraction(spark):
-    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("only").alias("source"))
-    plan = plan_mix(docs, Mixture(budget=1.3, n_seeds=1), size=F.lit(1))
+@pytest.mark.parametrize("n_sources", [1, 4000, 20_000])
+def test_the_extra_copy_comes_with_the_chance_of_the_fraction(spark, n_sources):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", f"id % {n_sources} AS source")
+    plan = plan_mix(docs, Mixture([1.0], budget=1.3), size=F.lit(1))
     copies = dict(emit_copies(plan).groupBy("copy").count().collect())
     assert copies == {0: 20_000, 1: pytest.approx(6000, abs=260)}
 
 
+def test_a_long_document_has_the_same_chance_as_a_short_one(spark):
+    docs = spark.range(12_000).selectExpr("id AS doc_id", "id DIV 3 AS source")
+    plan = plan_mix(docs, Mixture([1.0], budget=0.4), size=F.expr("pow(10, doc_id % 3)"))
+    chances = dict(plan.groupBy("size").avg("n_copies").collect())
+    assert chances == pytest.approx({1: 0.4, 10: 0.4, 100: 0.4}, abs=0.03)
+
+
 def test_named_weights_leave_other_sources_out(docs):
     mixed = emit_copies(plan_mix(docs, Mixture({"a": 1, None: 1})))
     assert dict(mixed.groupBy("source").count().collect()) == {"a": 3 * 201, None: 3 * 120}
