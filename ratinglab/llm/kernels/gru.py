@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from ratinglab.kernels.arrays import to_lists
+from ratinglab.llm.kernels.spellings import familiar_shares
 from ratinglab.llm.kernels.words import MEBIBYTE, in_portions
 
 WINDOW_BYTES = 64
@@ -40,8 +41,13 @@ class Windows(NamedTuple):
 
 
 def cut_windows(texts: pa.Array) -> Windows:
-    """All bytes of all `texts`."""
-    encoded = pc.utf8_lower(texts).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    """All bytes of all `texts`, in lower case."""
+    return cut_bytes(pc.utf8_lower(texts))
+
+
+def cut_bytes(values: pa.Array) -> Windows:
+    """All bytes of all `values`, as they are."""
+    encoded = values.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
     counts = -(-lengths // WINDOW_BYTES)
     padded = b"".join(map(bytes.ljust, encoded, (counts * WINDOW_BYTES).tolist()))
@@ -50,7 +56,7 @@ def cut_windows(texts: pa.Array) -> Windows:
     return Windows(
         np.frombuffer(padded, np.uint8).reshape(-1, WINDOW_BYTES),
         np.arange(WINDOW_BYTES) < filled[:, None],
-        np.repeat(np.arange(len(texts)), counts),
+        np.repeat(np.arange(len(values)), counts),
     )
 
 
@@ -126,15 +132,14 @@ def gradients(
 
 
 def train(
-    texts: pa.Array, labels: np.ndarray, n_hidden: int, n_steps: int, batch_windows: int, seed: int
+    windows: Windows, labels: np.ndarray, n_hidden: int, n_steps: int, batch_windows: int, seed: int
 ) -> Weights:
     """Fit with Adam and a falling learning rate.
 
     A language is drawn in proportion to the root of its size, so a rare one is learned but a stray
     label cannot claim a common language's texts.
     """
-    random, windows = np.random.default_rng(seed), cut_windows(texts)
-    labels = labels[windows.owners]
+    random = np.random.default_rng(seed)
     chances = np.bincount(labels)[labels] ** -0.5
     weights = initial_weights(n_hidden, labels.max() + 1, random)
     means, squares = ([np.zeros_like(each) for each in weights] for _ in range(2))
@@ -149,21 +154,23 @@ def train(
     return weights
 
 
-def classify(texts: pa.Array, weights: Weights | None, languages: Sequence[str]) -> pa.Array:
-    """Each text's language with the highest mean probability over its bytes, and that mean."""
+def classify(
+    texts: pa.Array, weights: Weights | None, languages: Sequence[str], spellings: np.ndarray
+) -> pa.Array:
+    """Each text's language of the highest mean probability, that mean, and its familiarity."""
     names = np.array([*languages, UNDETERMINED], dtype=object)
 
     def of_part(part: pa.Array) -> dict:
-        sums = np.zeros((len(part), len(names)))
+        sums, windows = np.zeros((len(part), len(names))), cut_windows(part)
         if languages:
-            windows = cut_windows(part)
             pooled = [each.sum(axis=0).T for each in _probabilities(weights, windows)]
             np.add.at(sums[:, :-1], windows.owners, np.concatenate(pooled))
         has_letter = pc.match_substring_regex(part, r"\pL").to_numpy(zero_copy_only=False)
         is_known = has_letter & bool(languages)
         scores = sums.max(axis=1) / np.where(is_known, sums.sum(axis=1), np.inf)
         best = names[np.where(is_known, sums.argmax(axis=1), -1)]
-        return {"lang_pred": pa.array(best, pa.string()), "score": scores}
+        shares = familiar_shares(windows.data, windows.owners, len(part), spellings) * is_known
+        return {"lang_pred": pa.array(best, pa.string()), "score": scores, "familiarity": shares}
 
     return in_portions(texts, MEBIBYTE, of_part)
 

@@ -1,7 +1,8 @@
 """Identifies languages with a small bidirectional recurrent network over bytes.
 
-Spark draws a bounded, balanced sample of labelled excerpts, on which the network is trained. The
-weights, a few thousand numbers, then go to every task, and prediction shuffles nothing.
+Spark takes a bounded, balanced sample of the labelled rows, and draws the windows for all training
+steps from their whole texts. The weights, a few thousand numbers, then go to every task, and
+prediction shuffles nothing.
 """
 
 from __future__ import annotations
@@ -10,39 +11,40 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratinglab.llm.columns import text_of, uniform_hash, with_fields
 from ratinglab.llm.kernels import gru
-from ratinglab.llm.kernels.gru import UNDETERMINED
+from ratinglab.llm.kernels.gru import UNDETERMINED, WINDOW_BYTES
+from ratinglab.llm.kernels.spellings import usual_spellings
 from ratinglab.operators.lookup import dimension, lookup
+from ratinglab.sources.storage import checkpoint
 
 
 @dataclass(frozen=True)
 class Training:
     """How the network is trained.
 
-    The sample holds at most `max_excerpts` excerpts of at most `excerpt_chars` characters, each
-    from a random place in its document, and about equally many for each language. `n_hidden` is
-    the size of the state in each direction; raise it and `n_steps` for dozens of languages.
+    The sample holds at most `max_texts` whole texts, and about equally many for each language. Each
+    of the `n_steps` steps takes `batch_windows` windows, which may lie anywhere in them. `n_hidden`
+    is the size of the state in each direction; raise it and `n_steps` for dozens of languages.
     """
 
-    max_excerpts: int = 4000
-    excerpt_chars: int = 1024
+    max_texts: int = 4000
     n_hidden: int = 10
     n_steps: int = 200
     batch_windows: int = 96
     seed: int = 0
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class LanguageModel:
-    """The learned `languages`, sorted, and the weights of the network if there are any."""
+    """The learned `languages`, sorted, the network's weights if any, and the usual `spellings`."""
 
     languages: tuple[str, ...]
     weights: gru.Weights | None
+    spellings: np.ndarray
 
 
 def fit_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
@@ -51,14 +53,14 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
     Copies of a text count once. The model depends on the set of rows and not on their order or
     partitioning. Without any usable row it knows no language.
     """
-    sample = _excerpts(docs, training).collect()
-    languages = sorted({row.lang for row in sample})
-    if not languages:
-        return LanguageModel((), None)
-    texts = pa.array([row.excerpt for row in sample])
-    labels = np.array([languages.index(row.lang) for row in sample])
+    drawn = draw_windows(sample_texts(docs, training), training).toArrow()
+    if not drawn.num_rows:
+        return LanguageModel((), None, np.zeros(0, np.uint32))
+    languages, labels = np.unique(drawn["lang"].to_numpy(), return_inverse=True)
+    windows = gru.cut_bytes(drawn["window"].combine_chunks())
     sizes = training.n_hidden, training.n_steps, training.batch_windows
-    return LanguageModel(tuple(languages), gru.train(texts, labels, *sizes, training.seed))
+    weights = gru.train(windows, labels, *sizes, training.seed)
+    return LanguageModel(tuple(languages), weights, usual_spellings(windows.data, labels))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -66,10 +68,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     The network reads the lower-cased text in consecutive windows of 64 bytes. A tie goes to the
     first language. A text that is null or has no letter is `und` with the score 0, and so is every
-    text if the model knows no language. Every row is judged on its own.
+    text if the model knows no language.
+
+    The network must choose among the languages that it knows. So `familiarity` is added too: the
+    share of the text's letters that stand between the same neighbours as is usual in one of them.
+
+    Every row is judged on its own and keeps its other columns, unless they have the name of a
+    result, and no rows give no rows.
     """
-    kernel = partial(gru.classify, weights=model.weights, languages=model.languages)
-    return with_fields(docs, kernel, {"lang_pred": "STRING", "score": "DOUBLE"}, text_of())
+    fields = {"lang_pred": "STRING", "score": "DOUBLE", "familiarity": "DOUBLE"}
+    return with_fields(docs, partial(gru.classify, **vars(model)), fields, text_of())
 
 
 def label_positions(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -84,12 +92,14 @@ def label_positions(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_fields(docs, kernel, {"byte_labels": "ARRAY<SMALLINT>"}, text_of())
 
 
-def is_identified(min_score: float = 0.4) -> Column:
+def is_identified(min_score: float = 0.4, min_familiarity: float = 0.5) -> Column:
     """Whether a prediction names a language and is sure enough to keep the document.
 
-    The default keeps a text that is half in one language and half in another.
+    The defaults keep a text that is half in one learned language and half in another, and reject
+    other scripts and random letters. A close relative of a learned language may pass for it.
     """
-    return (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
+    is_sure = (F.col("score") >= min_score) & (F.col("familiarity") >= min_familiarity)
+    return (F.col("lang_pred") != UNDETERMINED) & is_sure
 
 
 def has_letter() -> Column:
@@ -97,7 +107,8 @@ def has_letter() -> Column:
     return text_of().rlike(r"\p{L}")
 
 
-def _excerpts(docs: DataFrame, training: Training) -> DataFrame:
+def sample_texts(docs: DataFrame, training: Training) -> DataFrame:
+    """The `lang` and whole `text` of the sampled rows, each with its `place` in the draw."""
     labelled = docs.where(F.col("lang").isNotNull() & has_letter()).select(
         F.col("lang").cast("string").alias("lang"), text_of().alias("text")
     )
@@ -110,17 +121,28 @@ def _excerpts(docs: DataFrame, training: Training) -> DataFrame:
         "lang",
     )
     place = (draw - F.col("least_draw")) * F.col("n_texts")
-    slack = F.greatest(F.length("text") - training.excerpt_chars, F.lit(0))
-    start = 1 + F.pmod(F.hash("text"), slack + 1)
+    share = training.max_texts / max(counts.n_rows, 1)
+    candidates = lookup(labelled, counts).select("lang", "text", place.alias("place"))
+    candidates = checkpoint(candidates.where(F.col("place") <= share).distinct())
+    first = candidates.select("place", "lang").orderBy("place", "lang").limit(training.max_texts)
+    return dimension(first, "lang", "place").matching(candidates)
+
+
+def draw_windows(texts: DataFrame, training: Training) -> DataFrame:
+    """As many windows of the sampled `texts` as the training steps take: `lang` and `window`.
+
+    Every text shuffles all its windows, and the texts then take turns, each as often as the root of
+    its length. So a long one counts more than a short one, but cannot crowd out the rest.
+    """
+    starts = f"sequence(1, length(bytes), {WINDOW_BYTES})"
+    draw = f"xxhash64({training.seed}, place, start) AS draw"
+    window = f"substring(bytes, start, {WINDOW_BYTES}) AS window"
+    shuffled = f"sort_array(transform({starts}, start -> struct({draw}, {window}))).window"
     return (
-        lookup(labelled, counts)
-        .where(place <= training.max_excerpts / max(counts.n_rows, 1))
-        .select(
-            "lang",
-            F.substring("text", start, training.excerpt_chars).alias("excerpt"),
-            place.alias("place"),
-        )
-        .distinct()
-        .orderBy("place", "lang", "excerpt")
-        .limit(training.max_excerpts)
+        texts.selectExpr("lang", "place", "explode(array(binary(lower(text)))) AS bytes")
+        .selectExpr("lang", "place", "length(bytes) AS n_bytes", f"{shuffled} AS windows")
+        .selectExpr("lang", "place", "n_bytes", "posexplode(windows) AS (turn, window)")
+        .orderBy(F.col("turn") / F.sqrt("n_bytes"), "place", "lang")
+        .limit(training.n_steps * training.batch_windows)
+        .select("lang", "window")
     )

@@ -1,5 +1,9 @@
 """The network's gradients are right, and it tells held-out texts apart."""
 
+import random
+import string
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -9,13 +13,16 @@ from ratinglab.llm import jobs
 from ratinglab.llm.kernels import gru
 from ratinglab.llm.language_id import (
     Training,
+    draw_windows,
     fit_language_model,
     identify_languages,
+    is_identified,
     label_positions,
+    sample_texts,
 )
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, SYLLABLES, by_id, documents, prose
 
-QUICK = Training(max_excerpts=60, n_steps=40, batch_windows=32)
+QUICK = Training(max_texts=60, n_steps=40, batch_windows=32)
 
 
 @pytest.fixture(scope="module")
@@ -32,8 +39,8 @@ def model(labelled):
 
 
 def test_backpropagation_matches_finite_differences():
-    random = np.random.default_rng(0)
-    weights = gru.Weights(*(each.astype(float) for each in gru.initial_weights(3, 2, random)))
+    chance = np.random.default_rng(0)
+    weights = gru.Weights(*(each.astype(float) for each in gru.initial_weights(3, 2, chance)))
     data, is_text, owners = gru.cut_windows(pa.array([prose(0, 15), prose(1, 3, "cc")]))
 
     def loss(changed):
@@ -42,11 +49,76 @@ def test_backpropagation_matches_finite_differences():
 
     slopes = gru.gradients(weights, data, is_text, owners)
     for name, weight in weights._asdict().items():
-        step = 1e-6 * random.normal(size=weight.shape)
+        step = 1e-6 * chance.normal(size=weight.shape)
         up, down = (loss(weights._replace(**{name: weight + sign * step})) for sign in (1, -1))
         assert (up - down) / 2 == pytest.approx((getattr(slopes, name) * step).sum(), rel=1e-5)
 
 
+def plain_probabilities(weights, text):
+    """The mean probabilities of a network that reads one byte at a time."""
+
+    def squash(x):
+        return x / np.sqrt(1 + x * x)
+
+    def evidence(window, direction):
+        state = np.zeros(weights.recurrent.shape[2])
+        for byte in window:
+            given = np.split(weights.inputs[direction, byte], 3)
+            recalled = np.split(weights.recurrent[direction] @ state, 3)
+            update, reset = ((1 + squash(given[gate] + recalled[gate])) / 2 for gate in (0, 1))
+            state = (1 - update) * state + update * squash(given[2] + reset * recalled[2])
+            yield weights.outputs[direction] @ state
+
+    data, logits = text.lower().encode(), []
+    for start in range(0, len(data), gru.WINDOW_BYTES):
+        window = data[start : start + gru.WINDOW_BYTES].ljust(gru.WINDOW_BYTES)
+        ahead, back = np.array([*evidence(window, 0)]), np.array([*evidence(window[::-1], 1)])
+        logits += [*ahead + back[::-1] + weights.bias.T]
+    odds = np.exp(logits[: len(data)])
+    return (odds / odds.sum(axis=1, keepdims=True)).mean(axis=0)
+
+
+def test_predictions_equal_those_of_a_plain_network(spark, model):
+    texts = ["Ka", "x" * 64, f"{prose(1, 30)} {prose(2, 25, 'bb')}", prose(3, 40, "cc") + " 12 ka"]
+    for row in identify_languages(documents(spark, texts), model).collect():
+        expected = plain_probabilities(model.weights, row.text)
+        assert row.lang_pred == model.languages[expected.argmax()]
+        assert row.score == pytest.approx(expected.max(), abs=1e-5)
+
+
+def test_a_tie_goes_to_the_first_language(spark, model):
+    blank = replace(model, weights=gru.Weights(*map(np.zeros_like, model.weights)))
+    row = identify_languages(documents(spark, [prose(0, 9, "cc")]), blank).first()
+    assert (row.lang_pred, row.score) == ("aa", pytest.approx(1 / 3))
+
+
+def test_training_bounds_the_rows_and_draws_from_all_over_their_texts(spark):
+    long = " ".join(f"{letter * 7}" for letter in string.ascii_lowercase for _ in range(800))
+    rows = [(0, long, "aa", None), *((n, prose(n, 20, "bb"), "bb", None) for n in range(1, 90))]
+    training = Training(max_texts=20, n_steps=10, batch_windows=50)
+    sample = sample_texts(spark.createDataFrame(rows, DOCUMENTS), training)
+    assert long in {row.text for row in sample.collect()} and sample.count() <= 20
+    windows = draw_windows(sample, training).collect()
+    assert len(windows) == 500 and len({row.window for row in windows if row.lang == "aa"}) == 26
+
+
+def test_languages_that_were_never_learned_are_rejected(spark, medium_dir):
+    docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
+    model = fit_language_model(docs.where(~jobs.is_held_out()), Training(n_steps=60))
+    # Sentences about the weather, and noise, all made up for the test.
+    foreign = [
+        "الطقس اليوم جميل جدا والسماء صافية فوق المدينة",
+        "今天天气很好，我们一起去公园散步吧。",
+        "Сегодня хорошая погода, и мы пойдём гулять в парк.",
+        "Ο καιρός σήμερα είναι πολύ καλός.",
+        "".join(random.Random(0).choices(string.ascii_lowercase + "     ", k=600)),
+    ]
+    assert identify_languages(documents(spark, foreign), model).where(is_identified()).isEmpty()
+    labels = spark.read.parquet(f"{medium_dir}/labels.parquet").where("quality = 1")
+    clean = docs.join(labels, "doc_id").where(jobs.is_held_out() & (F.col("n_chars") > 100))
+    assert identify_languages(clean, model).agg(F.bool_and(is_identified())).first()[0]
+
+
 def test_new_texts_get_their_language_even_a_rare_one(spark, model):
     assert model.languages == ("aa", "bb", "cc")
     langs = [*SYLLABLES] * 10
@@ -86,7 +158,7 @@ def test_a_stray_label_does_not_take_over_a_language(spark, labelled):
 
 def test_without_labels_nothing_is_determined(spark):
     docs = documents(spark, ["some words"])
-    assert identify_languages(docs, fit_language_model(docs)).first()[-2:] == ("und", 0.0)
+    assert identify_languages(docs, fit_language_model(docs)).first()[-3:] == ("und", 0.0, 0.0)
 
 
 def test_the_job_is_right_on_held_out_documents(spark, medium_dir):
