@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes all that the one before it kept. The first four return rows of `documents`
-unchanged, with any further columns; the mix repeats a row, id included, once for each copy. A
-document whose text is null or has no letter goes in the first stage, and no rows give no rows.
+unchanged, with any further columns, whatever their names; the mix repeats a row, id included, once
+for each copy. A document whose text is null or has no letter goes in the first stage. Texts of any
+length are read whole, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ratinglab.llm.columns import carried
-from ratinglab.llm.jobs import is_held_out, packing_layout
+from ratinglab.llm.jobs import PACKING_TOKENIZER, is_held_out
 from ratinglab.llm.language_id import (
     fit_language_model,
     has_letter,
@@ -21,14 +22,16 @@ from ratinglab.llm.language_id import (
 )
 from ratinglab.llm.mixing import emit_copies, plan_mix
 from ratinglab.llm.near_duplicates import drop_near_duplicates
+from ratinglab.llm.packing import training_sequences
 from ratinglab.llm.quality import apply_policy, rule_ledger
-from ratinglab.llm.tables import read_corpus
+from ratinglab.llm.tables import read_corpus, tokenizer_file
 from ratinglab.sources.outputs import Outputs
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are not clearly in one of the languages that the corpus labels.
 
+    That includes those in another script, and random letters. Repeated rows go or stay together.
     If there is no label to learn from, only the documents without a letter go.
     """
     model = fit_language_model(docs.where(~is_held_out()))
@@ -62,8 +65,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every copy its place in a sequence. A null text is one end token."""
-    return packing_layout(docs)
+    """Pack every copy into sequences of token `ids`, with their pieces' `doc_ids` and `lengths`.
+
+    A null text is one end token, and columns other than `doc_id` and `text` are ignored.
+    """
+    return training_sequences(docs, tokenizer_file(PACKING_TOKENIZER))
 
 
 STAGES = [
@@ -76,7 +82,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the table `documents` in `sf_dir` and return the packing.
+    """Apply the stages to the table `documents` in `sf_dir` and return the sequences.
 
     Each stage is stored as Parquet below `out_dir`, or in the shared folder, and read back for the
     next. A run on a folder that was begun before skips the finished stages.

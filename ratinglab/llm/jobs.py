@@ -86,8 +86,13 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(
     spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Place all documents in as few sequences of 2048 tokens as best fit can."""
-    return packing_layout(read_corpus(spark, data_dir, "documents"), tokenizer_dir)
+    """Place all documents in as few sequences of 2048 tokens as best fit can.
+
+    Tells where each piece goes, with a checksum in place of its ids.
+    """
+    docs = read_corpus(spark, data_dir, "documents")
+    pieces = token_pieces(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +126,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus(spark, data_dir, "documents")
     predicted = identify_languages(docs, fit_language_model(docs.where(~is_held_out())))
     held_out, kept = is_held_out().alias("held_out"), is_identified().alias("kept")
-    return predicted.select("doc_id", held_out, "lang_pred", "score", kept)
+    return predicted.select("doc_id", held_out, "lang_pred", "score", "familiarity", kept)
 
 
 def shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,9 +167,3 @@ def trie_report(trie: PrefixTrie) -> DataFrame:
 def is_held_out() -> Column:
     """Whether a document belongs to the fixed third that no language model learns from."""
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
-
-
-def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of `docs` goes, with a checksum in place of its ids."""
-    pieces = token_pieces(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))

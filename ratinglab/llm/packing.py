@@ -1,8 +1,8 @@
 """Packs tokenized documents into training sequences without cutting any that fits whole.
 
-A sequence has three capacities: tokens, documents and attention cost. Pieces are dealt at random
-into shards of bounded size, whatever their source or id, so every shard has the same mix of
-lengths and wastes about one sequence more than a single packing of everything would.
+A sequence has three capacities: tokens, documents and attention cost. Pieces are ranked by length
+and dealt in turn into shards of bounded size, so every shard has the same mix of lengths and wastes
+about one sequence more than a single packing of everything would.
 """
 
 from __future__ import annotations
@@ -19,9 +19,12 @@ from pyspark.sql import types as T
 from ratinglab.llm.columns import carried, map_texts
 from ratinglab.llm.kernels.best_fit import pack_shard
 from ratinglab.llm.kernels.token_pieces import cut_pieces
+from ratinglab.operators.lookup import dimension, lookup
+from ratinglab.operators.ordering import number_rows
 from ratinglab.sources.storage import scratch_table
 
 PIECE_SCHEMA = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
+PIECE_ORDER = ("doc_id", "copy", "piece", "ids_crc32")
 
 
 @dataclass(frozen=True)
@@ -52,8 +55,8 @@ def token_pieces(
 
     Returns `doc_id`, `piece` from 0, `start` within the document, `length` and `ids`, the latter
     as little-endian unsigned 32-bit numbers. A null or empty text is the one token `end_id`, and
-    repeated rows each give their own pieces. The file, in the JSON format of `tokenizers`, needs
-    to exist only where the job is started.
+    repeated rows each give their own pieces. Other columns are ignored, and no rows give no rows.
+    The file, in the JSON format of `tokenizers`, needs to exist only where the job is started.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     tokenizer = docs.sparkSession.sparkContext.broadcast({"definition": definition})
@@ -66,14 +69,18 @@ def pack_pieces(
 ) -> DataFrame:
     """Add to every row its `sequence_id` and its `offset` there, which runs from 0 without gaps.
 
-    Only `length` is read, which must lie between 1 and `limits.max_tokens`. Pieces of equal length
-    are placed in input order, and repeated rows are separate pieces. No rows give no rows.
+    `length` must lie between 1 and `limits.max_tokens`. Pieces of equal length are placed by those
+    columns of `PIECE_ORDER` that they have, so the packing does not depend on the order or the
+    partitioning of the rows. Repeated rows are separate pieces. Other columns are kept, unless they
+    have the name of a result, and no rows give no rows.
     """
+    identity = F.xxhash64("length", *(name for name in PIECE_ORDER if name in pieces.columns))
     rows = scratch_table(
         pieces.select(
             carried(pieces, "sequence_id", "offset"),
             F.col("length").cast("long").alias("length"),
-            F.monotonically_increasing_id().alias("serial"),
+            identity.alias("identity"),
+            F.monotonically_increasing_id().alias("twin"),
         )
     )
     fits = F.col("length").between(1, limits.max_tokens)
@@ -84,7 +91,8 @@ def pack_pieces(
     capacity, weights = limits.capacity, limits.weights
     placed = T.StructType([rows.schema["row"]]).add("sequence_id", "long").add("offset", "long")
     return (
-        rows.withColumn("shard", F.pmod(F.xxhash64("serial"), F.lit(n_shards)))
+        number_rows(rows, ["length", "identity", "twin"], "serial")
+        .select("row", "length", "serial", (F.col("serial") % n_shards).cast("long").alias("shard"))
         .repartition(n_shards, "shard")
         .groupBy("shard")
         .applyInArrow(lambda shard: pack_shard(shard, capacity, weights), placed)
@@ -92,12 +100,28 @@ def pack_pieces(
     )
 
 
+def training_sequences(
+    docs: DataFrame, tokenizer_file: str, limits: SequenceLimits = SequenceLimits()
+) -> DataFrame:
+    """Tokenize and pack `docs`, and give the sequences as `assemble_sequences` does.
+
+    The ids are stored once and stay out of the packing, which moves only the pieces' lengths.
+    """
+    pieces = token_pieces(docs, tokenizer_file, limits.max_tokens)
+    marks = {"ids_crc32": F.crc32("ids"), "piece_id": F.monotonically_increasing_id()}
+    pieces = scratch_table(pieces.withColumns(marks))
+    places = pack_pieces(pieces.drop("ids"), limits).select("piece_id", "sequence_id", "offset")
+    placed = lookup(pieces, dimension(places, "piece_id"))
+    return assemble_sequences(placed)
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per `sequence_id`: its `ids`, and its pieces' `doc_ids` and `lengths` in order."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     joined_ids = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
-        packed.groupBy("sequence_id")
+        packed.repartition("sequence_id")
+        .groupBy("sequence_id")
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",

@@ -71,6 +71,13 @@ def test_shards_waste_little(spark):
     assert len(sequences) <= 1.005 * sum(map(sum, sequences)) / 2048
 
 
+def test_the_packing_does_not_depend_on_the_partitioning(spark):
+    pieces = spark.range(900).selectExpr("id % 800 AS doc_id", "300 * (doc_id % 5) + 1 AS length")
+    shuffled = pieces.orderBy(F.hash("doc_id")).repartition(3)
+    first, second = (pack_pieces(rows, shard_pieces=200).collect() for rows in (pieces, shuffled))
+    assert sorted(first) == sorted(second) and len(first) == 900
+
+
 def test_every_capacity_binds(spark):
     limits = SequenceLimits(max_documents=5, attention_share=0.3)
     sequences = sequences_of(pack_pieces(random_pieces(spark, 1000), limits))
