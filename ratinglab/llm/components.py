@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratinglab.llm.kernels.forests import link_tiles
-from ratinglab.operators.lookup import dimension, lookup
+from ratinglab.operators.lookup import Dimension, dimension, lookup
 from ratinglab.runtime import shuffle_partitions
 from ratinglab.sources.storage import scratch_table
 
@@ -24,10 +24,17 @@ N_ANCHORS = 12
 MIN_BLOCK_WEIGHT = 96
 MAX_BLOCK_WEIGHT = 1024
 
+# A group is a crowd if its unsettled members fill more than this many full blocks.
+CROWD_BLOCKS = 2
+
 PairTest = Callable[[pa.Array], np.ndarray]
 
 
-def link_within_groups(members: DataFrame, are_linked: PairTest) -> DataFrame:
+def link_within_groups(
+    members: DataFrame,
+    are_linked: PairTest,
+    link_crowds: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Links (`doc_id`, `root`) that connect exactly what testing all pairs of each group would.
 
     `members` has `group`, `doc_id`, `payload` and `weight`, the relative size of the payload from
@@ -36,6 +43,9 @@ def link_within_groups(members: DataFrame, are_linked: PairTest) -> DataFrame:
     A heavy group is dealt into blocks, all of which also get the same few anchors. Members that
     reach the best anchor within their block are connected already, which settles a group of near
     copies in one pass. Only the others have to meet every other block of their group.
+
+    Where those are many, that would cost their square. Such crowds are left to `link_crowds`, which
+    gets their members, each with a `clique` that it shares only with members connected to it.
     """
     members = scratch_table(members)
     sizes = dimension(
@@ -60,10 +70,25 @@ def link_within_groups(members: DataFrame, are_linked: PairTest) -> DataFrame:
         split = sizes.where(n_blocks > 1).matching(in_blocks)
         marks = dimension(_mark_settled(split), "group", "doc_id")
         marked = lookup(members, marks, how="inner")
-        links = links.union(_link_across_blocks(marked, block_weight, are_linked))
+        layout = _open_groups(marked, block_weight)
+        if link_crowds and layout.measures["n_crowds"]:
+            links = links.union(link_crowds(layout.where("is_crowd").matching(marked)))
+            layout = layout.where("NOT is_crowd")
+        links = links.union(_link_across_blocks(lookup(marked, layout, how="inner"), are_linked))
     return links.where("doc_id != root")
 
 
+def link_whole_groups(members: DataFrame) -> DataFrame:
+    """A link (`doc_id`, `root`) from every member to the first of its `group`."""
+    firsts = dimension(members.groupBy("group").agg(F.min("doc_id").alias("root")), "group")
+    return lookup(members.select("group", "doc_id"), firsts).select("doc_id", "root")
+
+
+def worst_copies(n_members: Column) -> Column:
+    """How many copies of its members a group takes if all its blocks have to meet."""
+    return n_members * F.ceil(n_members / MAX_BLOCK_WEIGHT).cast("double")
+
+
 def cheapest_groups(families: DataFrame, buckets: DataFrame) -> DataFrame:
     """Groups (`doc_id`, `group`) in which any two members of a family that share a bucket meet.
 
@@ -72,8 +97,7 @@ def cheapest_groups(families: DataFrame, buckets: DataFrame) -> DataFrame:
     all its buckets together, and no anchor settles it. Where the buckets need fewer copies of the
     members at worst, each of them is a group instead, and the work grows with the chain's length.
     """
-    n = F.col("n")
-    copies = n * F.ceil(n / MAX_BLOCK_WEIGHT).cast("double")
+    n, copies = F.col("n"), worst_copies(F.col("n"))
     whole = "doc_id", F.xxhash64("component_id").alias("group")
     sizes = families.groupBy("component_id").agg(F.count("*").alias("n"))
     large = dimension(sizes.where(n > MAX_BLOCK_WEIGHT), "component_id")
@@ -155,16 +179,17 @@ def _mark_settled(in_blocks: DataFrame) -> DataFrame:
         .agg(F.max_by("anchor", "count").alias("best"))
     )
     is_settled = F.coalesce(F.array_contains("anchors", F.col("best")), F.lit(False))
+    clique = F.coalesce(F.when(is_settled, F.col("best")), F.array_min("anchors"), "root")
     return (
         lookup(in_blocks, dimension(best, "group"))
         .groupBy("group", "doc_id")
-        .agg(F.bool_or(is_settled).alias("is_settled"))
+        .agg(F.bool_or(is_settled).alias("is_settled"), F.min(clique).alias("clique"))
     )
 
 
-def _link_across_blocks(members: DataFrame, block_weight: float, are_linked: PairTest) -> DataFrame:
-    """Let each block of unsettled members meet itself and every other block of its group."""
-    is_settled, n_open, n_settled = F.col("is_settled"), F.col("n_open"), F.col("n_settled")
+def _open_groups(members: DataFrame, block_weight: float) -> Dimension:
+    """The groups that have unsettled members, with the blocks that either kind of member fills."""
+    is_settled = F.col("is_settled")
 
     def n_blocks(which: Column) -> Column:
         return _n_blocks(F.count_if(which), F.sum(F.when(which, F.col("weight"))), block_weight)
@@ -172,7 +197,15 @@ def _link_across_blocks(members: DataFrame, block_weight: float, are_linked: Pai
     layout = members.groupBy("group").agg(
         n_blocks(~is_settled).alias("n_open"), n_blocks(is_settled).alias("n_settled")
     )
-    paired = lookup(members, dimension(layout.where(n_open > 0), "group"), how="inner").select(
+    is_crowd = F.col("n_open") * block_weight > CROWD_BLOCKS * MAX_BLOCK_WEIGHT
+    open_groups = layout.where("n_open > 0").withColumn("is_crowd", is_crowd)
+    return dimension(open_groups, "group", n_crowds=F.count_if("is_crowd"))
+
+
+def _link_across_blocks(members: DataFrame, are_linked: PairTest) -> DataFrame:
+    """Let each block of unsettled members meet itself and every other block of its group."""
+    is_settled, n_open, n_settled = F.col("is_settled"), F.col("n_open"), F.col("n_settled")
+    paired = members.select(
         "group",
         "doc_id",
         "payload",

@@ -10,7 +10,15 @@ import pyarrow.compute as pc
 from xxhash import xxh3_128_digest
 
 from ratinglab.kernels.arrays import concatenated_ranges, to_lists
-from ratinglab.llm.kernels.words import MEBIBYTE, ODD_CONSTANT, dense_ids, mix, portions, split_words
+from ratinglab.llm.kernels.words import (
+    MEBIBYTE,
+    ODD_CONSTANT,
+    dense_ids,
+    in_portions,
+    mix,
+    portions,
+    split_words,
+)
 
 N_SAMPLES = 256
 SKETCH_BITS = 1024
@@ -39,6 +47,16 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[is_first], np.bincount(owners[is_first], minlength=len(texts))
 
 
+def shingle_lists(texts: pa.Array, width: int) -> pa.StructArray:
+    """Each text's set as a list, in the field `shingles`."""
+
+    def of_part(part: pa.Array) -> dict:
+        hashes, sizes = shingle_sets(part, width)
+        return {"shingles": to_lists(hashes.view(np.int64), sizes)}
+
+    return in_portions(texts, MEBIBYTE // 2, of_part)
+
+
 def min_hashes(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """`N_SAMPLES` MinHash samples of each set, each hashed together with its position."""
     seeds = mix(np.arange(1, N_SAMPLES + 1, dtype=np.uint64) * ODD_CONSTANT)

@@ -5,6 +5,7 @@
    128 bytes each, estimates their similarity and rules out all that are clearly too far apart.
 3. What the sketches connect is a family. Only the texts of families move, and their links are
    decided on the full shingle sets: within the whole family, or bucket by bucket along a chain.
+4. A crowd of texts that are alike but not linked is broken up by their rarest shingles first.
 """
 
 from __future__ import annotations
@@ -17,9 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratinglab.llm.columns import carried, ids_and_texts, map_texts
-from ratinglab.llm.components import cheapest_groups, connected_components, link_within_groups
+from ratinglab.llm.components import (
+    cheapest_groups,
+    connected_components,
+    link_whole_groups,
+    link_within_groups,
+)
 from ratinglab.llm.kernels import sketches
 from ratinglab.llm.kernels.sketches import N_SAMPLES, SKETCH_BITS
+from ratinglab.llm.rare_shingles import regroup_crowds
 from ratinglab.operators.lookup import dimension, lookup
 from ratinglab.sources.storage import scratch_table
 
@@ -139,10 +146,13 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
 
 
 def _plausible_links(originals: DataFrame, buckets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between documents that share a bucket and have close sketches."""
+    """Links between documents that share a bucket and have close sketches.
+
+    A crowded bucket is passed on whole, since only the texts can tell its members apart cheaply.
+    """
     payloads = originals.selectExpr("doc_id", "sketch AS payload", "1 AS weight").distinct()
     are_close = partial(sketches.close_sketches, max_distance=similarity.max_sketch_distance)
-    return link_within_groups(buckets.join(payloads, "doc_id"), are_close)
+    return link_within_groups(buckets.join(payloads, "doc_id"), are_close, link_whole_groups)
 
 
 def _confirmed_links(texts: DataFrame, groups: DataFrame, similarity: Similarity) -> DataFrame:
@@ -152,6 +162,9 @@ def _confirmed_links(texts: DataFrame, groups: DataFrame, similarity: Similarity
         "group", "doc_id", F.col("text").alias("payload"), weight.alias("weight")
     )
     width, percent = similarity.shingle_words, similarity.min_percent
-    return link_within_groups(
-        members.distinct(), partial(sketches.similar_texts, width=width, min_percent=percent)
-    )
+    are_similar = partial(sketches.similar_texts, width=width, min_percent=percent)
+
+    def link_crowds(crowds: DataFrame) -> DataFrame:
+        return link_within_groups(regroup_crowds(crowds, width, percent), are_similar)
+
+    return link_within_groups(members.distinct(), are_similar, link_crowds)

@@ -16,6 +16,7 @@ from ratinglab.llm.near_duplicates import (
     drop_near_duplicates,
     near_duplicate_components,
 )
+from ratinglab.llm.rare_shingles import regroup_crowds
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, WORD, documents, edited, prose
 
@@ -64,6 +65,30 @@ def test_groups_larger_than_a_block_lose_no_link(spark, monkeypatch, n_anchors):
     assert_same_rows(found, brute_force(dict(enumerate(texts))))
 
 
+def templated(number, n_own):
+    """A page of 100 common words and some of its own. Two are linked up to 32 own ones together."""
+    return f"{numbered_words(0, 100)} {numbered_words(1000 * number, 1000 * number + n_own)}"
+
+
+def test_a_crowd_of_one_template_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(components, "MAX_BLOCK_WEIGHT", 16)
+    texts = [templated(number, 22 + number % 40) for number in range(1, 200)]
+    texts += [edited(texts[number], 1, number) for number in range(0, 60, 5)]
+    texts += [templated(300, 10), templated(301, 16), texts[9] + " one more"]
+    expected = brute_force(dict(enumerate(texts)))
+    assert 15 < sum(not row[3] for row in expected) < 30
+    assert_same_rows(near_duplicate_components(documents(spark, texts)), expected)
+
+
+def test_only_the_texts_that_may_be_linked_leave_a_crowd(spark):
+    texts = [templated(number, 17 + number % 9) for number in range(1, 3000)]
+    texts += [texts[5] + " again", texts[6] + " again"]
+    cliques = {len(texts) - 1: 6}
+    rows = [(7, n, text, 1.0, cliques.get(n, n)) for n, text in enumerate(texts)]
+    crowd = spark.createDataFrame(rows, ["group", "doc_id", "payload", "weight", "clique"])
+    assert sorted(row.doc_id for row in regroup_crowds(crowd, 5, 75).collect()) == [5, 2999]
+
+
 def test_a_chain_is_split_into_its_buckets_and_near_copies_are_not(spark, monkeypatch):
     monkeypatch.setattr(components, "MAX_BLOCK_WEIGHT", 16)
     chain, near_copies, pair = range(200), range(1000, 1200), range(2000, 2002)
@@ -92,10 +117,10 @@ def test_a_drifting_text_loses_no_link_and_gains_none(spark, monkeypatch, both_p
 def test_repeated_ids_do_not_bring_unrelated_documents_together(spark, monkeypatch):
     compared = set()
 
-    def recorded(members, are_linked):
+    def recorded(members, *tests):
         groups = members.groupBy("group").agg(F.collect_set("doc_id")).collect()
         compared.update(frozenset(ids) for _, ids in groups)
-        return components.link_within_groups(members, are_linked)
+        return components.link_within_groups(members, *tests)
 
     monkeypatch.setattr(near_duplicates, "link_within_groups", recorded)
     rows = [(n, numbered_words(1000 * n, 1000 * n + 100)) for n in range(20)]
