@@ -157,7 +157,7 @@ def _merged(fragments: DataFrame) -> DataFrame:
 
 
 def _as_nodes(edges: DataFrame) -> DataFrame:
-    """The node at the end of each fragment of at most one step, with its own share of the totals."""
+    """The node at the end of each fragment of at most one step, with its share of the totals."""
     has_step = F.octet_length("steps") > 0
     size = F.conv(F.hex(F.substring("steps", NAME_BYTES + 1, SIZE_BYTES)), 16, 10).cast("long")
     n_bytes = F.when(has_step, size).otherwise(0)

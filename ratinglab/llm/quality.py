@@ -88,7 +88,8 @@ def rule_ledger(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     count only if they hold a word; `n_dup_lines` of them equal an earlier one.
 
     A null or empty text measures 0 throughout. Every row is judged on its own, repeated or not,
-    and nothing is shuffled.
+    and nothing is shuffled. It keeps its other columns, unless they have the name of a result, and
+    no rows give no rows.
     """
     bits = [rule.bit for rule in rules]
     if len(set(bits) & set(range(MAX_RULES))) < len(bits):

@@ -56,6 +56,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Words are runs of anything but ASCII white space, of any length. Each is cut greedily into the
     longest pieces of the vocabulary. A word that cannot be cut that way is unknown and counts as
     one token. A null or empty text counts 0. Every row is counted on its own, without a shuffle.
+    It keeps its other columns, unless they have the name of a result, and no rows give no rows.
     """
     tables = build_automaton(sorted(vocabulary.initial), sorted(vocabulary.continuing))
     automaton = docs.sparkSession.sparkContext.broadcast({"automaton": tables})

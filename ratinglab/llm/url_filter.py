@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratinglab.llm.columns import carried, text_of, url_host, url_path
+from ratinglab.llm.columns import carried, text_of, uniform_hash, url_host, url_path
 from ratinglab.runtime import literal_array
 from ratinglab.sources.storage import measured_checkpoint
 
@@ -93,7 +93,8 @@ def judge_urls(
 
     The longest fitting rule decides; of equally long ones, the first. Where none fits, `rule` is
     null and the URL is blocked if its score exceeds `threshold`. A URL that is null or lacks `://`
-    has an empty host and path and is scored as such. Every row is judged on its own.
+    has an empty host and path and is scored as such. Every row is judged on its own and keeps its
+    other columns, unless they have the name of a result, and no rows give no rows.
     """
     url = text_of("url")
     parts = pages.select(
@@ -121,6 +122,24 @@ def judge_urls(
     ).select("row.*", *RESULT_COLUMNS)
 
 
+def held_out_score(labelled: DataFrame, share: float = 0.25) -> DataFrame:
+    """Fit on most hosts of `labelled`, and judge the URLs of the other `share` of them.
+
+    Gives one row: their number `n`, the `accuracy`, and the `precision` and `recall` of blocking,
+    each null if there is nothing to measure it on.
+    """
+    known = labelled.where(F.col("blocked").isNotNull()).select("url", "blocked")
+    is_held_out = uniform_hash(url_host(text_of("url"))) < share
+    judged = judge_urls(known.where(is_held_out), fit_url_model(known.where(~is_held_out)))
+    blocks, should = F.col("verdict") == BLOCK, F.col("blocked")
+    return judged.agg(
+        F.count("*").alias("n"),
+        F.avg((blocks == should).cast("int")).alias("accuracy"),
+        F.try_divide(F.count_if(blocks & should), F.count_if(blocks)).alias("precision"),
+        F.try_divide(F.count_if(blocks & should), F.count_if(should)).alias("recall"),
+    )
+
+
 def ngram_buckets(host: Column, path: Column, n_buckets: int) -> Column:
     """The hash bucket of every character n-gram; those of host and path are hashed apart."""
 
