@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratinglab.operators.lookup import dimension, lookup
 from ratinglab.runtime import literal_array
 from ratinglab.sources.storage import checkpoint
 
@@ -32,6 +33,25 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return ranges.select(*rows.columns, number.alias(name))
 
 
+def number_within_groups(
+    rows: DataFrame, group: str, order: Sequence[Column | str], name: str, window_rows: int
+) -> DataFrame:
+    """Like `number_rows`, but from 1 in each `group`. `rows` is read twice.
+
+    Groups of up to `window_rows` are numbered by a window, and larger ones by a distributed sort.
+    """
+    sizes = rows.groupBy(group).agg(F.count("*").alias("_size"))
+    large = dimension(sizes.where(F.col("_size") > window_rows), group, null_is_key=True)
+    number = F.row_number().over(Window.partitionBy(group).orderBy(*order)).cast("bigint")
+    if not large.n_rows:
+        return rows.withColumn(name, number)
+    ranked = number_rows(large.matching(rows), [group, *order], name)
+    firsts = ranked.groupBy(group).agg(F.min(name).alias("_first"))
+    shifted = lookup(ranked, dimension(firsts, group, null_is_key=True))
+    of_large = shifted.select(*rows.columns, F.col(name) - F.col("_first") + 1)
+    return large.not_matching(rows).withColumn(name, number).union(of_large)
+
+
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int
 ) -> DataFrame:

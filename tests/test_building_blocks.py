@@ -8,7 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratinglab.operators.lookup import BROADCAST_SETTING, dimension, lookup
-from ratinglab.operators.ordering import number_rows, top_per_group, totals_before
+from ratinglab.operators.ordering import (
+    number_rows,
+    number_within_groups,
+    top_per_group,
+    totals_before,
+)
 from ratinglab.operators.quantiles import Summary, summarise
 from ratinglab.runtime import literal_table
 from tests.comparison import assert_same_rows
@@ -75,6 +80,14 @@ def test_top_per_group_limits_before_it_shuffles(spark, capsys):
     assert "row_number(), 2, Partial" in capsys.readouterr().out
 
 
+def test_large_groups_are_numbered_like_small_ones(spark):
+    sizes = {"hot": 300, None: 40, "a": 5, "b": 1}
+    rows = [(group, -value) for group, size in sizes.items() for value in range(size)]
+    table = literal_table(spark, rows, "group STRING, value INT").repartition(3)
+    numbered = number_within_groups(table, "group", ["value"], "place", window_rows=5)
+    assert_same_rows(numbered, [(group, value, sizes[group] + value) for group, value in rows])
+
+
 def test_running_totals_cross_slices_and_gaps(spark):
     chance, steps, expected = random.Random(0), [], []
     for group in range(3):
