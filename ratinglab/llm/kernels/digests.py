@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import sha256
-from itertools import groupby, islice
+from itertools import chain, groupby, islice, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -21,7 +21,29 @@ def joined_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             state.update(f",{part}".encode())
         return {"key": key, "digest": state.hexdigest()}
 
+    return _in_batches(digest(key, own) for key, own in _by_key(batches))
+
+
+def chained_names(batches: Iterator[pa.RecordBatch], name_bytes: int) -> Iterator[pa.RecordBatch]:
+    """From sorted rows of a key, a depth and a digest: the `top` above each, and if it `is_last`.
+
+    A key's first top is the digest of nothing, and each next one that of the row's top and digest.
+    """
+
+    def links(own: Iterator[tuple[int, int, bytes]]) -> Iterator[dict]:
+        top = sha256().digest()[:name_bytes]
+        for (key, depth, digest), following in pairwise(chain(own, [None])):
+            yield {"conv_id": key, "depth": depth, "top": top, "is_last": following is None}
+            top = sha256(top + digest).digest()[:name_bytes]
+
+    return _in_batches(row for _, own in _by_key(batches) for row in links(own))
+
+
+def _by_key(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-    digests = (digest(key, own) for key, own in groupby(rows, itemgetter(0)))
-    while finished := list(islice(digests, ROWS_PER_BATCH)):
+    return groupby(rows, itemgetter(0))
+
+
+def _in_batches(rows: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+    while finished := list(islice(rows, ROWS_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(finished)

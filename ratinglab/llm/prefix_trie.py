@@ -10,25 +10,31 @@ A turn becomes a step of fixed width, and a fragment is a run of steps below a n
 
 So D turns take log2(D) merges, where a walk would take D joins. Every merge and total combines
 before its shuffle, and a prefix that most conversations share costs one row per partition.
+
+No row grows with a conversation. A very long one is first cut at every `SEGMENT_TURNS` turns, and
+its segments enter the recursion side by side. Only one digest and two totals per segment pass along
+the conversation, to name those cuts and to graft across them.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratinglab.llm.columns import text_of
-from ratinglab.llm.kernels.digests import joined_digests
+from ratinglab.llm.kernels.digests import chained_names, joined_digests
 from ratinglab.operators.lookup import dimension, lookup
+from ratinglab.operators.ordering import number_within_groups
 from ratinglab.sources.storage import scratch_table
 
 NAME_BYTES = 16
 SIZE_BYTES = 4
 STEP_BYTES = NAME_BYTES + SIZE_BYTES
 ID_RUN_BITS = 16
+SEGMENT_TURNS = 1 << 10
 
 # What equal fragments share: the cut nodes above, nearest last, and the depth of that one; the
 # steps; and the stem of the node at their end, which is empty until a cut has named that node.
@@ -78,16 +84,17 @@ def build_prefix_trie(turns: DataFrame, conv_ids: DataFrame | None = None) -> Pr
     Turns are ordered by `turn`, null first, and then by role and by a digest of their whole text.
     A null role or text is empty, a repeated row is one more turn, and a row without a `conv_id`
     belongs to no conversation. Other columns are ignored. Turns and prefixes are compared by 128
-    bits of SHA-256, and a conversation is held as one row of 20 bytes per turn.
+    bits of SHA-256.
 
     `conv_ids` may name conversations that have no turn; they are members of the root alone.
     Without any conversation there is no node, not even the root.
     """
-    sequences = scratch_table(_sequences(turns, conv_ids))
-    longest = sequences.agg(F.max("n_turns")).first()[0] or 0
+    segments = scratch_table(_segments(turns, conv_ids))
+    longest, deepest = segments.agg(F.max("n_turns"), F.max("depth")).fillna(0).first()
     halves = [1 << level for level in reversed(range(longest.bit_length()))]
+    sequences = _as_fragments(segments, chained=deepest > 0)
 
-    root = sequences.withColumns(
+    root = sequences.where("depth = 0").withColumns(
         {
             "tops": F.array().cast("ARRAY<BINARY>"),
             "steps": F.lit(b""),
@@ -98,32 +105,56 @@ def build_prefix_trie(turns: DataFrame, conv_ids: DataFrame | None = None) -> Pr
     nodes = scratch_table(_as_nodes(edges.unionByName(_merged(root))))
 
     ends = reduce(lambda rest, half: _cut(rest, half).where("n_ends > 0"), halves, sequences)
+    beyond = _totals_beyond(sequences, nodes) if deepest else None
     return PrefixTrie(
-        scratch_table(_with_grafted_totals(nodes, halves)),
-        ends.select("conv_id", _digest(F.col("stem")).alias("node_id")),
+        scratch_table(_with_grafted_totals(nodes, halves, beyond)),
+        ends.select("conv_id", _name(F.col("stem")).alias("node_id")),
     )
 
 
-def _sequences(turns: DataFrame, conv_ids: DataFrame | None) -> DataFrame:
-    """Each conversation as one fragment below the root. Texts are digested before the shuffle."""
+def _segments(turns: DataFrame, conv_ids: DataFrame | None) -> DataFrame:
+    """Each conversation in runs of `steps` below a `depth`. No text is shuffled, just digests."""
     role, text = text_of("role"), text_of()
     size = F.unhex(F.lpad(F.hex(F.octet_length(text)), 2 * SIZE_BYTES, "0"))
     step = F.concat(_digest(F.concat_ws(":", F.octet_length(role), role, text)), size)
     conv_id = F.col("conv_id").cast("long").alias("conv_id")
-    entry = F.struct("turn", role.alias("role"), step.alias("step"))
-    entries = turns.select(conv_id, entry.alias("entry"))
+    entries = turns.select(conv_id, "turn", role.alias("role"), step.alias("step"))
+    entries = scratch_table(entries.where("conv_id IS NOT NULL"))
+    placed = number_within_groups(entries, "conv_id", entries.columns[1:], "place", SEGMENT_TURNS)
     if conv_ids is not None:
-        entries = entries.unionByName(conv_ids.select(conv_id), allowMissingColumns=True)
-
-    in_order = F.transform(F.sort_array(F.collect_list("entry")), lambda each: F.hex(each["step"]))
-    one = F.lit(1).cast("long")
-    below_root = {"tops": F.array(_digest(F.lit(b""))), "depth": one - 1, "stem": F.lit(b"")}
-    return (
-        entries.where("conv_id IS NOT NULL")
-        .groupBy("conv_id")
-        .agg(F.unhex(F.array_join(in_order, "")).alias("steps"), F.count("entry").alias("n_turns"))
-        .withColumns({**below_root, "n_convs": one, "n_ends": one})
+        placed = placed.unionByName(conv_ids.select(conv_id).distinct(), allowMissingColumns=True)
+
+    start = F.expr(f"(coalesce(place, 1) - 1) DIV {SEGMENT_TURNS} * {SEGMENT_TURNS} AS depth")
+    in_order = F.sort_array(F.collect_list(F.struct("place", F.hex("step").alias("step"))))
+    steps = F.unhex(F.array_join(in_order["step"], "")).alias("steps")
+    return placed.groupBy("conv_id", start).agg(steps, F.count("step").alias("n_turns"))
+
+
+def _as_fragments(segments: DataFrame, chained: bool) -> DataFrame:
+    """Hang each first segment below the root, and each later one below the one before."""
+    root, one = _digest(F.lit(b"")), F.lit(1).cast("long")
+    fresh = {"tops": F.array(root), "stem": F.lit(b""), "n_convs": one, "n_ends": one}
+    if not chained:
+        return segments.withColumns(fresh)
+    links = (
+        segments.where(_is_of_long())
+        .select("conv_id", "depth", _digest(F.col("steps")).alias("digest"))
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "depth")
+        .mapInArrow(
+            partial(chained_names, name_bytes=NAME_BYTES),
+            "conv_id BIGINT, depth BIGINT, top BINARY, is_last BOOLEAN",
+        )
     )
+    linked = {"tops": F.array("top"), "n_ends": F.col("is_last").cast("long")}
+    long = segments.join(links, ["conv_id", "depth"]).withColumns(fresh | linked)
+    short = segments.where(~_is_of_long()).withColumns(fresh)
+    return scratch_table(short.unionByName(long.drop("top", "is_last")))
+
+
+def _is_of_long() -> Column:
+    """Whether a segment's conversation may have others."""
+    return (F.col("depth") > 0) | (F.col("n_turns") == SEGMENT_TURNS)
 
 
 def _edges(sequences: DataFrame, fragments: DataFrame, halves: list[int]) -> DataFrame:
@@ -142,7 +173,7 @@ def _cut(fragments: DataFrame, half: int) -> DataFrame:
     stem, is_lower = F.concat(F.element_at("tops", -1), head), F.col("is_lower")
     both = F.when(size > width, F.lit([False, True])).otherwise(F.lit([False]))
     halved = {
-        "tops": F.when(is_lower, F.array_append("tops", _digest(stem))).otherwise(F.col("tops")),
+        "tops": F.when(is_lower, F.array_append("tops", _name(stem))).otherwise(F.col("tops")),
         "depth": F.col("depth") + F.when(is_lower, half).otherwise(0),
         "steps": F.when(is_lower, rest).otherwise(head),
         "stem": F.when(~is_lower & (size >= width), stem).otherwise(F.col("stem")),
@@ -162,7 +193,7 @@ def _as_nodes(edges: DataFrame) -> DataFrame:
     size = F.conv(F.hex(F.substring("steps", NAME_BYTES + 1, SIZE_BYTES)), 16, 10).cast("long")
     n_bytes = F.when(has_step, size).otherwise(0)
     own = {
-        "node_id": _digest(F.col("stem")),
+        "node_id": _name(F.col("stem")),
         "depth": F.col("depth") + has_step.cast("long"),
         "n_bytes": n_bytes,
         "n_leaves": (F.col("n_convs") == F.col("n_ends")).cast("long"),
@@ -171,18 +202,38 @@ def _as_nodes(edges: DataFrame) -> DataFrame:
     return edges.withColumns(own).drop("steps")
 
 
-def _with_grafted_totals(nodes: DataFrame, halves: list[int]) -> DataFrame:
+def _totals_beyond(sequences: DataFrame, nodes: DataFrame) -> DataFrame:
+    """For the node above each segment, totals of the nodes in the segments after that one.
+
+    A node counts with its smallest member, which passes through all its ancestors.
+    """
+    start = F.expr(f"(depth - 1) DIV {SEGMENT_TURNS} * {SEGMENT_TURNS} AS depth")
+    deep = nodes.where(F.col("depth") > SEGMENT_TURNS)
+    owned = deep.groupBy("conv_id", start).agg(*(F.sum(name).alias(name) for name in _TOTALS))
+    from_end = Window.partitionBy("conv_id").orderBy(F.desc("depth"))
+    later = from_end.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        sequences.where(_is_of_long())
+        .select("conv_id", "depth", F.col("tops")[0].alias("node_id"))
+        .join(owned, ["conv_id", "depth"], "left")
+        .select("node_id", *(F.sum(name).over(later).alias(name) for name in _TOTALS))
+    )
+
+
+def _with_grafted_totals(
+    nodes: DataFrame, halves: list[int], beyond: DataFrame | None
+) -> DataFrame:
     """Add each lower forest's totals to the nodes of its stem, for all levels in one shuffle.
 
     Exactly one cut parts a node from a descendant, so every descendant counts once.
     """
     parent = F.try_element_at("tops", F.lit(-1)).alias("parent_id")
     sums = [F.sum(name).alias(name) for name in _TOTALS]
-    forests = (
-        nodes.select(F.explode("tops").alias("node_id"), parent, *_TOTALS)
-        .groupBy("node_id")
-        .agg(F.count_if(F.col("node_id") == F.col("parent_id")).alias("n_children"), *sums)
-    )
+    hanging = nodes.select(F.explode("tops").alias("node_id"), parent, *_TOTALS)
+    if beyond is not None:
+        hanging = hanging.unionByName(beyond, allowMissingColumns=True)
+    n_children = F.count_if(F.col("node_id") == F.col("parent_id")).alias("n_children")
+    forests = hanging.groupBy("node_id").agg(n_children, *sums)
     as_fragment = {
         "tops": F.array(F.substring("stem", 1, NAME_BYTES)),
         "depth": F.lit(0),
@@ -192,7 +243,7 @@ def _with_grafted_totals(nodes: DataFrame, halves: list[int]) -> DataFrame:
     stems = nodes.select("node_id", "stem").join(forests, "node_id").withColumns(as_fragment)
     below = (
         reduce(_cut, halves[1:], stems)
-        .groupBy(_digest(F.col("stem")).alias("node_id"))
+        .groupBy(_name(F.col("stem")).alias("node_id"))
         .agg(F.expr("sum(n_children * n_ends) AS n_children"), F.struct(*sums).alias("below"))
     )
     return nodes.join(below, "node_id", "left").select(
@@ -204,5 +255,13 @@ def _with_grafted_totals(nodes: DataFrame, halves: list[int]) -> DataFrame:
     )
 
 
+def _name(stem: Column) -> Column:
+    """The name of the node at the end of a stem. A whole segment counts by its digest."""
+    width = SEGMENT_TURNS * STEP_BYTES
+    top, steps = F.substring(stem, 1, NAME_BYTES), F.substring(stem, NAME_BYTES + 1, width)
+    is_segment = F.octet_length(stem) == NAME_BYTES + width
+    return _digest(F.when(is_segment, F.concat(top, _digest(steps))).otherwise(stem))
+
+
 def _digest(value: Column) -> Column:
     return F.unhex(F.substring(F.sha2(value, 256), 1, 2 * NAME_BYTES))

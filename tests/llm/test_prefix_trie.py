@@ -55,6 +55,17 @@ def test_branches_at_every_depth_and_a_hot_conversation(spark, monkeypatch, both
     assert_same_rows(depths, [(key, len(turns)) for key, turns in conversations.items()])
 
 
+def test_long_conversations_are_never_held_whole(spark, monkeypatch):
+    monkeypatch.setattr(prefix_trie, "SEGMENT_TURNS", 4)
+    draw = random.Random(1)
+    conversations = {50: [("user", draw.choice(["a", "bb"])) for _ in range(600)]}
+    for conv_id in [*range(40), *range(60, 90)]:
+        shared = draw.choice(list(conversations.values()))[: draw.randrange(26)]
+        conversations[conv_id] = shared + [("bot", "ccc")] * draw.randrange(not shared, 10)
+    turns = turns_of(spark, conversations)
+    assert_same_rows(jobs.trie_report(build_prefix_trie(turns)), brute_force(conversations))
+
+
 def test_nulls_ties_repeats_long_texts_and_other_columns(spark):
     rows = [(1, None, None, None), (1, 5, "u", "x"), (1, 5, "u", "x"), (None, 0, "u", "lost")]
     rows += [(2, -7, "", ""), (2, 9, "v", "x"), (2, 9, "u", "x")]
