@@ -23,6 +23,8 @@ from ratinglab.functions.vectors import is_finite
 from ratinglab.llm.columns import with_fields
 from ratinglab.llm.kernels import cholesky_qr
 from ratinglab.llm.kernels.cholesky_qr import Centre
+from ratinglab.runtime import literal_table
+from ratinglab.sources.outputs import Outputs
 from ratinglab.sources.storage import scratch_table
 
 # A shifted pass takes about five digits off the condition number, and a double has sixteen.
@@ -32,6 +34,11 @@ NEAR_IDENTITY = 0.5
 # A direction whose spread is this small against the greatest holds only rounding.
 FLAT_SHARE = 1e-13
 
+_STORED = (
+    "n BIGINT, scale DOUBLE, identity_error DOUBLE, origin ARRAY<DOUBLE>, sums ARRAY<DOUBLE>,"
+    " components ARRAY<DOUBLE>, deviations ARRAY<DOUBLE>, explained ARRAY<DOUBLE>"
+)
+
 
 @dataclass(frozen=True, eq=False)
 class Whitening:
@@ -53,6 +60,21 @@ class Whitening:
         """The eigenvalues of the covariance."""
         return self.deviations**2
 
+    def save(self, outputs: Outputs, name: str = "whitening") -> None:
+        """Store the model as a table of one row, so that later vectors can be whitened alike."""
+        n, origin, sums, scale = self.centre
+        arrays = origin, sums, self.components.ravel(), self.deviations, self.explained
+        row = n, scale, self.identity_error, *(each.tolist() for each in arrays)
+        outputs.write(name, literal_table(outputs.spark, [row], _STORED))
+
+    @classmethod
+    def load(cls, outputs: Outputs, name: str = "whitening") -> Whitening:
+        """Read what `save` stored."""
+        n, scale, error, *lists = outputs.read(name, _STORED).first()
+        origin, sums, components, deviations, explained = map(np.array, lists)
+        components = components.reshape(len(deviations), len(origin))
+        return cls(Centre(n, origin, sums, scale), components, deviations, explained, error)
+
 
 def fit_whitening(
     rows: DataFrame, n_components: int | None = None, column: str = "embedding"

@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratinglab.llm import jobs
-from ratinglab.llm.whitening import fit_whitening, whiten
+from ratinglab.llm.whitening import Whitening, fit_whitening, whiten
+from ratinglab.sources.outputs import Outputs
 from tests.llm.corpora import CLASHING_NAMES, by_id
 
 
@@ -68,6 +69,14 @@ def test_directions_without_variance_give_no_component(spark):
         assert_equals_svd(model, rows, 1e-10)
 
 
+@pytest.mark.parametrize("n_rows", [0, 30])
+def test_a_stored_model_whitens_new_vectors_alike(spark, tmp_path, n_rows):
+    rows, outputs = tilted([5, 2, 1], 40).tolist(), Outputs(spark, str(tmp_path))
+    model, new = fit_whitening(embeddings(spark, rows[:n_rows]), 2), embeddings(spark, rows[30:])
+    model.save(outputs)
+    assert whiten(new, Whitening.load(outputs)).collect() == whiten(new, model).collect()
+
+
 def test_equal_variances_still_whiten(spark):
     model = fit_whitening(embeddings(spark, [[1.0, 0.0], [-1.0, 0.0], [0.0, 1.0], [0.0, -1.0]]))
     assert model.explained == pytest.approx([0.5, 0.5]) and model.identity_error < 1e-14
