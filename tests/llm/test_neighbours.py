@@ -48,6 +48,13 @@ def test_the_bounds_hold_and_rule_out_nearly_everything():
     assert (upper >= np.sort(lower)[:, -20, None]).mean() < 0.01
 
 
+def test_the_products_of_very_wide_codes_are_still_exact():
+    vectors = np.random.default_rng(0).integers(120, 128, (20, 5000)).astype(float)
+    lower, upper = score_bounds(quantise(vectors), quantise(vectors))
+    assert (lower <= vectors @ vectors.T).all() and (vectors @ vectors.T <= upper).all()
+    assert (upper - lower).max() < 1
+
+
 def test_a_lone_vector_and_empty_tables(spark):
     one = spark.createDataFrame([(0, [2.0], "x", "y")], f"{VECTORS}, score STRING, id STRING")
     assert nearest_neighbours(one, one).count() == 0

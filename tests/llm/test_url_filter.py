@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from ratinglab.llm import jobs
 from ratinglab.llm.columns import url_host, url_path
-from ratinglab.llm.url_filter import fit_url_model, judge_urls, ngram_buckets
+from ratinglab.llm.url_filter import fit_url_model, held_out_score, judge_urls, ngram_buckets
 from tests.llm.corpora import by_id, prose
 
 LABELLED = "url STRING, blocked BOOLEAN"
@@ -46,6 +46,14 @@ def test_the_model_judges_held_out_urls(spark):
     assert judged.where("blocked != (verdict = 'block')").count() == 0
 
 
+def test_the_held_out_score_tells_learnable_labels_from_arbitrary_ones(spark):
+    labelled = examples(spark, range(800))
+    score = held_out_score(labelled).first()
+    assert 120 < score.n < 280 and min(score.accuracy, score.precision, score.recall) > 0.98
+    by_host = labelled.withColumn("blocked", F.hash(url_host(F.col("url"))) > 0)
+    assert held_out_score(by_host).first().accuracy < 0.7
+
+
 def test_the_fit_reaches_the_optimum_that_newton_steps_find(spark):
     labelled, n_buckets, penalty = examples(spark, [*range(60), 0, 0]), 64, 0.01
     model = fit_url_model(labelled, n_buckets, penalty, n_steps=20)
