@@ -7,9 +7,10 @@ The same steps start from a seed or from given vectors, solve one side only, or
 one pass. A vector depends on its own ratings and not on the block that holds them, so the model is
 the same for any amount of data and any cluster.
 
-A user or movie with more than a fixed share of a block's cells is split over several blocks. Each
-of them works out its part of the normal equations, Spark adds the parts up, and all solve the same
-total. So no block grows with the hottest key or with the number of blocks.
+A user or movie with more than a fixed share of a block's cells is split over several further
+blocks, which hold only such keys. Just those work out their parts of the normal equations, Spark
+adds the parts up, and all solve the same total. So no block grows with the hottest key or with the
+number of blocks, and the ordinary blocks are opened once per step.
 """
 
 from __future__ import annotations
@@ -100,8 +101,18 @@ class RatingBlocks:
         self.solver = BlockSolver(tuple(models), np.float64 if exact else np.float32)
 
         part_cells = max(int(HOT_BLOCK_SHARE * BLOCK_NUMBERS / rank), 1)
-        self.split_keys = self._for_both_sides(partial(self._split_keys, part_cells))
+        hot = self._for_both_sides(partial(self._split_keys, part_cells))
+        hot_share = max(keys.measures["cells"] for keys in hot.values()) / max(totals["cells"], 1)
+        self.split_blocks = max(math.ceil(hot_share * self.blocks_per_side), 2) if hot_share else 0
+        self.tasks_per_fold = self.blocks_per_side + self.split_blocks
+        spread = F.least("parts", F.lit(self.split_blocks)).cast("int")
+        self.split_keys = {side: hot[side].select(spread.alias(f"{side}_spread")) for side in SIDES}
         self.blocks = self._for_both_sides(self._pack)
+        self.blocks_of_split_keys = {
+            side: checkpoint(self._of_split_keys(self.blocks[side]))
+            for side in SIDES
+            if hot[side].n_rows
+        }
 
     def passes(self) -> Iterator[RatingBlocks]:
         """The same blocks for each group of models that is best fitted together."""
@@ -161,7 +172,7 @@ class RatingBlocks:
         Rows whose user or movie the other folds lack cannot be scored and do not count.
         """
         errors = self._solve(side, messages, BlockSolver.held_errors, ERROR_SCHEMA).where("n > 0")
-        fold = F.expr(f"int(task DIV {self.blocks_per_side} + 1) AS fold")
+        fold = F.expr(f"int(task DIV {self.tasks_per_fold} + 1) AS fold")
         return errors.groupBy("model", fold).agg(
             F.expr("bigint(round(sum(n))) AS n"), F.expr("sqrt(sum(squares) / sum(n)) AS rmse")
         )
@@ -172,17 +183,18 @@ class RatingBlocks:
 
     def _split_keys(self, part_cells: int, side: str) -> Dimension:
         key = f"{side}_id"
-        spread = F.least(F.ceil(F.count("*") / part_cells), F.lit(self.blocks_per_side))
-        keys = self.cells.groupBy(key).agg(spread.cast("int").alias(f"{side}_spread"))
-        return dimension(keys.where(f"{side}_spread > 1"), key)
+        parts = F.least(F.ceil(F.count("*") / part_cells), F.lit(self.blocks_per_side))
+        keys = self.cells.groupBy(key).agg(parts.alias("parts"), F.count("*").alias("cells"))
+        return dimension(keys.where("parts > 1"), key, cells=F.expr("coalesce(sum(cells), 0)"))
 
-    def _pack(self, side: str) -> GroupedData:
+    def _pack(self, side: str) -> DataFrame:
         (other,) = set(SIDES) - {side}
         spreads = dict.fromkeys((f"{each}_spread" for each in SIDES), 1)
         cells = lookup(self.cells, *self.split_keys.values()).fillna(spreads)
 
         def task(owner: str, partner: str) -> Column:
-            return self._task(f"{owner}_id", f"pmod(hash(bigint({partner}_id)), {owner}_spread)")
+            part = f"pmod(hash(bigint({partner}_id)), {owner}_spread)"
+            return self._task(f"{owner}_id", f"{owner}_spread", part)
 
         placed = self._per_fold(cells).select(
             task(side, other).alias("task"),
@@ -196,21 +208,20 @@ class RatingBlocks:
             "mean",
             "deviation",
         )
-        packed = self._by_task(placed).applyInArrow(pack_block, BLOCK_SCHEMA)
-        return self._by_task(checkpoint(packed))
+        return checkpoint(self._by_task(placed).applyInArrow(pack_block, BLOCK_SCHEMA))
 
     def _per_fold(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("fold", F.expr(f"explode(sequence(0, {self.folds - 1}))"))
 
-    def _task(self, key: str, part: str) -> Column:
-        """The parts of a split key lie in consecutive blocks."""
-        blocks = self.blocks_per_side
-        home = f"pmod(xxhash64(bigint({key})), {blocks})"
-        return F.expr(f"int(fold * {blocks} + ({home} + {part}) % {blocks})")
+    def _task(self, key: str, spread: str, part: str) -> Column:
+        """The parts of a split key lie in consecutive blocks, after the ordinary ones."""
+        home = f"pmod(xxhash64(bigint({key})), {self.blocks_per_side})"
+        apart = f"{self.blocks_per_side} + ({home} + {part}) % {max(self.split_blocks, 1)}"
+        return F.expr(f"int(fold * {self.tasks_per_fold} + if({spread} > 1, {apart}, {home}))")
 
     def _to_all_parts(self, rows: DataFrame) -> DataFrame:
         parts = rows.withColumn("part", F.expr("explode(sequence(0, spread - 1))"))
-        return parts.withColumn("task", self._task("id", "part"))
+        return parts.withColumn("task", self._task("id", "spread", "part"))
 
     def _solve(self, side: str, messages: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
         if self.split_keys[side].n_rows:
@@ -221,9 +232,10 @@ class RatingBlocks:
     def _total_moments(self, side: str, messages: DataFrame) -> DataFrame:
         """The normal equations of each split key, summed entry by entry, for each of its blocks."""
         key = ("fold", "model", "id", "spread")
+        blocks, received = self.blocks_of_split_keys[side], self._of_split_keys(messages)
         totals = (
-            self._apply(side, messages, BlockSolver.moments, MOMENT_SCHEMA)
-            .withColumn("fold", F.expr(f"task DIV {self.blocks_per_side}"))
+            self._apply(side, received, BlockSolver.moments, MOMENT_SCHEMA, blocks)
+            .withColumn("fold", F.expr(f"task DIV {self.tasks_per_fold}"))
             .select(*key, F.posexplode("moments").alias("entry", "value"))
             .groupBy(*key, "entry")
             .agg(F.sum("value").alias("value"))
@@ -232,11 +244,22 @@ class RatingBlocks:
         )
         return self._to_all_parts(totals).select("task", "model", "id", "moments")
 
+    def _of_split_keys(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("task") % self.tasks_per_fold >= self.blocks_per_side)
+
     def _by_task(self, rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(self.folds * self.blocks_per_side, "task").groupBy("task")
+        return rows.repartitionById(self.folds * self.tasks_per_fold, "task").groupBy("task")
 
-    def _apply(self, side: str, rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
-        grouped = self.blocks[side].cogroup(self._by_task(rows))
+    def _apply(
+        self,
+        side: str,
+        rows: DataFrame,
+        kernel: Kernel,
+        schema: str,
+        blocks: DataFrame | None = None,
+    ) -> DataFrame:
+        blocks = self.blocks[side] if blocks is None else blocks
+        grouped = self._by_task(blocks).cogroup(self._by_task(rows))
         solver = self.solver._replace(side=side)
         return grouped.applyInArrow(lambda block, received: kernel(solver, block, received), schema)
 

@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit the library's jobs.
 
-The jobs run in any session and never change its settings; this is only a convenient start.
+The jobs run in any session; this is only a convenient start. The rating jobs never change its
+settings, and the corpus operators only bound its Arrow batches if it has not done so itself.
 """
 
 from __future__ import annotations

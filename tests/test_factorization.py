@@ -123,7 +123,7 @@ def test_no_block_grows_with_a_hot_key(spark, monkeypatch):
     rows = [(user, 1, 4.0) for user in range(1000)]
     rows += [(user, 2 + (7 * user + extra) % 400, 3.0) for user in range(1000) for extra in (0, 1)]
     blocks = RatingBlocks(ratings_frame(spark, rows), [Model(RANK, 0.1)])
-    cells = [size for _, size in blocks.blocks["movie"].agg(F.max(F.length("held"))).collect()]
+    cells = [size for (size,) in blocks.blocks["movie"].select(F.length("held")).collect()]
     assert sum(cells) == 3000 and max(cells) <= 200
     received = blocks.step("user", blocks.from_seed()).groupBy("task").agg(F.sum(F.length("ids")))
     assert max(size for _, size in received.collect()) <= 200 * 8
