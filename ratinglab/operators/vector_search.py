@@ -107,16 +107,21 @@ def best_matches(
     rows unless fewer items are open to it. They are the very best unless a `recall` is given.
     `n_scored` receives the number of pairs that were multiplied.
     """
-    index = VectorIndex(items, excluded, TileSearch(k, rank, n_scored))
+    index = VectorIndex(items, excluded, TileSearch(k, rank, n_scored), reused=recall is not None)
     if recall is None:
         return index.exact(queries)
     return index.probed(queries, index.calibrate(queries, recall))
 
 
 class VectorIndex:
-    """Stored `lists` of all items, each with its `shard` and the `page` that holds its outline."""
+    """Stored `lists` of all items, each with its `shard` and the `page` that holds its outline.
 
-    def __init__(self, items: DataFrame, excluded: DataFrame, search: TileSearch) -> None:
+    Unless it is `reused` for several searches, it stores only what one of them reads twice.
+    """
+
+    def __init__(
+        self, items: DataFrame, excluded: DataFrame, search: TileSearch, reused: bool = True
+    ) -> None:
         items, found = measured_checkpoint(items, n=F.count("*"))
         length = min(max(math.isqrt(found["n"]) // LISTS_PER_ROOT, LIST_ITEMS[0]), LIST_ITEMS[-1])
         regions, rank = _into_regions(items, found["n"]).groupBy("region"), search.rank
@@ -128,11 +133,13 @@ class VectorIndex:
         paged = lists.withColumn("page", F.pmod(F.hash("list_id"), F.lit(self.n_pages)))
         self.lists, self.n_shards = _into_shards(paged, found["n"], rank)
         homes = self.lists.select(F.explode("item_ids").alias("item_id"), "shard")
-        self.exclusions = checkpoint(
+        self.exclusions = (
             lookup(excluded, dimension(homes, "item_id"), how="inner")
             .groupBy("query_id", "shard")
             .agg(F.collect_set("item_id").alias("excluded"))
         )
+        if reused or self.n_shards > 1:
+            self.exclusions = checkpoint(self.exclusions)
 
     def exact(self, queries: DataFrame) -> DataFrame:
         """Each query's best items."""
@@ -160,13 +167,13 @@ class VectorIndex:
         sample = checkpoint(directed.orderBy(F.xxhash64("query_id")).limit(recall.sample_queries))
         per_query = self._best(self.exact_visits(sample)).groupBy("query_id")
         wanted = sample.join(per_query.agg(F.collect_list("list_id").alias("lists")), "query_id")
-        needs = self._on_pages(checkpoint(wanted), probes_needed, NEED_SCHEMA).toArrow()
+        needs = self._on_pages(wanted, recall.sample_queries, probes_needed, NEED_SCHEMA).toArrow()
         return recall.fewest_probes(needs["query_id"].to_numpy(), needs["need"].to_numpy())
 
     def probe_visits(self, queries: DataFrame, n_probes: int) -> DataFrame:
         """Each query once for every `shard` that holds some of its most promising `lists`."""
         route = partial(to_promising_lists, n_probes=n_probes)
-        return checkpoint(self._on_pages(queries, route, VISIT_SCHEMA))
+        return checkpoint(self._on_pages(queries, queries.count(), route, VISIT_SCHEMA))
 
     def exact_visits(self, queries: DataFrame) -> DataFrame:
         """Each query once for every `shard` that may hold one of its best items."""
@@ -176,24 +183,27 @@ class VectorIndex:
         glimpse = self.probe_visits(queries, math.ceil(FLOOR_PROBES_PER_MATCH * k / self.n_pages))
         last = self._best(glimpse).where(F.col("position") == k)
         floors = last.selectExpr("query_id", "score AS floor")
-        asking = checkpoint(queries.join(floors, "query_id", "left"))
-        return checkpoint(self._on_pages(asking, to_shards_in_reach, VISIT_SCHEMA).drop("lists"))
+        asking = queries.join(floors, "query_id", "left")
+        visits = self._on_pages(asking, queries.count(), to_shards_in_reach, VISIT_SCHEMA)
+        return checkpoint(visits.drop("lists"))
 
     def _best(self, visits: DataFrame) -> DataFrame:
         asking = visits.join(self.exclusions, ["query_id", "shard"], "left")
-        lists, lanes, search = self.lists.drop("spread"), _lanes(visits, "shard"), self.search
-        matches = _in_tiles(asking, lists, "shard", lanes, search.matches, MATCH_SCHEMA)
+        counts = visits.groupBy("shard").count().toArrow()
+        demand = np.bincount(counts["shard"].to_numpy(), counts["count"].to_numpy())
+        lists, search = self.lists.drop("spread"), self.search
+        matches = _in_tiles(asking, lists, "shard", demand, search.matches, MATCH_SCHEMA)
         best = top_per_group(matches, ["query_id"], [F.desc("score"), "item_id"], search.k)
         return best.select("query_id", "position", "item_id", "score", "list_id")
 
     def _on_pages(
-        self, queries: DataFrame, kernel: Callable[..., pa.Table], schema: str
+        self, queries: DataFrame, n_queries: int, kernel: Callable[..., pa.Table], schema: str
     ) -> DataFrame:
         every_page = F.explode(F.sequence(F.lit(0), F.lit(self.n_pages - 1)))
         asking = queries.withColumn("page", every_page)
         outlines = self.lists.select("page", *OUTLINE)
-        with_rank = partial(kernel, rank=self.search.rank)
-        return _in_tiles(asking, outlines, "page", _lanes(asking, "page"), with_rank, schema)
+        demand, with_rank = np.full(self.n_pages, n_queries), partial(kernel, rank=self.search.rank)
+        return _in_tiles(asking, outlines, "page", demand, with_rank, schema)
 
 
 def _into_regions(items: DataFrame, n_items: int) -> DataFrame:
@@ -245,23 +255,17 @@ def _into_shards(lists: DataFrame, n_items: int, rank: int) -> tuple[DataFrame,
     return checkpoint(lookup(lists, places.select(shard))), math.prod(places.measures.values())
 
 
-def _lanes(visits: DataFrame, address: str) -> np.ndarray:
-    """Into how many lanes the visits to each address are dealt. One in demand gets more."""
-    counts = visits.groupBy(address).count().toArrow()
-    demand = np.bincount(counts[address].to_numpy(), counts["count"].to_numpy())
-    fair_share = math.ceil(demand.sum() / task_slots(visits.sparkSession))
-    return np.ceil(demand / min(max(fair_share, MIN_LANE_QUERIES), LANE_QUERIES)).astype(int)
-
-
 def _in_tiles(
     visits: DataFrame,
     lists: DataFrame,
     address: str,
-    lanes: np.ndarray,
+    demand: np.ndarray,
     kernel: TileKernel,
     schema: str,
 ) -> DataFrame:
-    """Meet each lane of visits with the `lists` that have its `address`."""
+    """Meet each visit with the `lists` at its `address`. One in more `demand` gets more lanes."""
+    fair_share = math.ceil(demand.sum() / task_slots(visits.sparkSession))
+    lanes = np.ceil(demand / min(max(fair_share, MIN_LANE_QUERIES), LANE_QUERIES)).astype(int)
     n_lanes, first_task = (
         F.get(literal_array(each.tolist(), "INT"), F.col(address))
         for each in (lanes, np.cumsum(lanes) - lanes)
