@@ -19,26 +19,39 @@ from ratinglab.kernels.elastic_net import solve_elastic_net
 
 BATCH_CELLS = 16_384
 
-# A block is one row of these arrays.
-BLOCK_ARRAYS = {
-    # Per owner, by ascending id: over how many blocks it is spread, and its own flat penalty.
+# A block is one row of these arrays. Those without a type have that of the vectors.
+SOLVING_ARRAYS = {
+    # Per owner, by ascending id: over how many blocks it is spread, its own flat penalty, and its
+    # training rows here.
     "ids": np.int64,
     "spread": np.int32,
     "prior": np.float64,
+    "n_rows": np.float64,
     # Per partner, by ascending id.
     "partner_ids": np.int64,
-    # Per cell, by owner: its places in the arrays above, and the ratings that it stands for.
+    # The training cells in stacks, which are solved at once: the two sides of each stack, and then
+    # the fields of `_Stack`, one stack after another.
+    "stack_shape": np.int32,
+    "stack_owners": np.int32,
+    "stack_partners": np.int32,
+    "stack_weights": None,
+    "stack_targets": None,
+    # Per task that needs vectors from here: how many, and, one task after another, whose.
+    "route_task": np.int32,
+    "route_length": np.int64,
+    "route_owner": np.int32,
+}
+# Per cell, by owner: its places in the arrays above, and the ratings that it stands for. These are
+# most of a block, and only a step that measures errors needs them.
+SCORING_ARRAYS = {
     "owner": np.int32,
     "partner": np.int32,
     "held": np.bool_,
     "n": np.float64,
     "mean": np.float64,
     "deviation": np.float64,
-    # Per task that needs vectors from here: how many, and, one task after another, whose.
-    "route_task": np.int32,
-    "route_length": np.int64,
-    "route_owner": np.int32,
 }
+BLOCK_ARRAYS = SOLVING_ARRAYS | SCORING_ARRAYS
 BLOCK_SCHEMA = ", ".join(["task INT", *(f"{name} BINARY" for name in BLOCK_ARRAYS)])
 MESSAGE_SCHEMA = "task INT, model INT, ids BINARY, vectors BINARY"
 MOMENT_SCHEMA = "task INT, model INT, id BIGINT, spread INT, moments ARRAY<DOUBLE>"
@@ -75,63 +88,101 @@ class Model(NamedTuple):
         return (self.l1_user, self.l1_movie) if side == "user" else (self.l1_movie, self.l1_user)
 
 
-def pack_block(rows: pa.Table) -> pa.Table:
-    """Index a block's cells once, so that no step sorts them."""
+class _Stack(NamedTuple):
+    """Owners of similar size, each with a row of training cells, which weights of 0 pad.
+
+    A weight is the root of a cell's number of ratings, and a target is their weighted mean.
+    """
+
+    owners: np.ndarray
+    partners: np.ndarray
+    weights: np.ndarray
+    targets: np.ndarray
+
+
+def pack_block(rows: pa.Table, vector_type: type) -> pa.Table:
+    """Index and stack a block's cells once, so that a step only gathers vectors and solves."""
     cells = rows.sort_by([(name, "ascending") for name in ("owner", "partner", "mean", "n")])
     arrays = {name: cells[name].to_numpy() for name in cells.column_names}
     ids, first_cell, owner = np.unique(arrays["owner"], return_index=True, return_inverse=True)
     partner_ids, partner = np.unique(arrays["partner"], return_inverse=True)
     routes = np.unique(arrays["partner_task"].astype(np.int64) * len(ids) + owner)
     route_task, route_length = np.unique(routes // len(ids), return_counts=True)
+    trains, is_split = ~arrays["held"], arrays["spread"] > 1
+    stacks = []
+    for chosen in (trains & ~is_split, trains & is_split):
+        for owners, stacked, filled in _by_size(owner, np.flatnonzero(chosen)):
+            weights = np.sqrt(arrays["n"][stacked]) * filled
+            targets = weights * arrays["mean"][stacked]
+            stacks.append(_Stack(owners, partner[stacked], weights, targets))
     arrays |= {
         "ids": ids,
         "spread": arrays["spread"][first_cell],
         "prior": arrays["prior"][first_cell],
+        "n_rows": np.bincount(owner, arrays["n"] * trains),
         "partner_ids": partner_ids,
+        "stack_shape": np.array([stack.partners.shape for stack in stacks]),
         "owner": owner,
         "partner": partner,
         "route_task": route_task,
         "route_length": route_length,
         "route_owner": routes % len(ids),
     }
-    packed = {name: [arrays[name].astype(kind).tobytes()] for name, kind in BLOCK_ARRAYS.items()}
+    for name in _Stack._fields:
+        arrays[f"stack_{name}"] = np.concatenate([[], *(getattr(s, name).ravel() for s in stacks)])
+    packed = {
+        name: [arrays[name].astype(kind or vector_type).tobytes()]
+        for name, kind in BLOCK_ARRAYS.items()
+    }
     return pa.table({"task": rows["task"][:1], **packed})
 
 
+def _by_size(owner: np.ndarray, cells: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Batches of owners with similarly many `cells`: the owners, their cells, and which are real."""
+    sizes = np.bincount(owner[cells])
+    starts = np.cumsum(sizes) - sizes
+    present = np.flatnonzero(sizes)
+    size_class = np.ceil(3 * np.log2(sizes[present])).astype(np.int16)
+    by_class = np.argsort(size_class, kind="stable")
+    for run in runs(size_class[by_class]):
+        alike = present[by_class[run]]
+        slots = np.arange(sizes[alike].max())
+        step = max(BATCH_CELLS // len(slots), 1)
+        for owners in np.split(alike, range(step, len(alike), step)):
+            filled = slots < sizes[owners, None]
+            yield owners, cells[starts[owners, None] + slots * filled], filled
+
+
 class _Block:
-    """A packed block, opened: the arrays of `BLOCK_ARRAYS` as attributes."""
+    """A packed block, opened: those of `BLOCK_ARRAYS` that came along, as attributes."""
 
-    def __init__(self, packed: pa.Table) -> None:
+    def __init__(self, packed: pa.Table, vector_type: type) -> None:
         self.task = packed["task"][0].as_py()
-        for name, kind in BLOCK_ARRAYS.items():
+        for name in BLOCK_ARRAYS.keys() & packed.column_names:
+            kind = BLOCK_ARRAYS[name] or vector_type
             setattr(self, name, np.frombuffer(packed[name][0].as_buffer(), kind))
         self.is_split = self.spread > 1
-        self.whole_batches = list(self.batches(~self.is_split))
-
-    def batches(self, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Stack chosen owners of similar size: owners, training cells, root weights (0 pads)."""
-        cells = np.flatnonzero(chosen[self.owner] & ~self.held)
-        sizes = np.bincount(self.owner[cells])
-        starts = np.cumsum(sizes) - sizes
-        present = np.flatnonzero(sizes)
-        size_class = np.ceil(3 * np.log2(sizes[present])).astype(np.int16)
-        by_class = np.argsort(size_class, kind="stable")
-        for run in runs(size_class[by_class]):
-            alike = present[by_class[run]]
-            slots = np.arange(sizes[alike].max())
-            step = max(BATCH_CELLS // len(slots), 1)
-            for owners in np.split(alike, range(step, len(alike), step)):
-                filled = slots < sizes[owners, None]
-                stack = cells[starts[owners, None] + slots * filled]
-                yield owners, stack, (np.sqrt(self.n[stack]) * filled)[..., None]
+
+    def stacks(self, split: bool) -> Iterator[_Stack]:
+        """The stacks of the owners that are shared with other blocks, or of those that are not."""
+        owners = cells = slice(0)
+        for height, width in self.stack_shape.reshape(-1, 2).tolist():
+            owners = slice(owners.stop, owners.stop + height)
+            cells = slice(cells.stop, cells.stop + height * width)
+            if self.is_split[self.stack_owners[owners.start]] == split:
+                yield _Stack(
+                    self.stack_owners[owners],
+                    self.stack_partners[cells].reshape(height, width),
+                    self.stack_weights[cells].reshape(height, width, 1),
+                    self.stack_targets[cells].reshape(height, width, 1),
+                )
 
     def split_moments(self, partners: np.ndarray) -> np.ndarray:
         """This block's part of the moments of each owner that it shares with other blocks."""
         width, place = partners.shape[1] + 2, np.cumsum(self.is_split) - 1
         moments = np.zeros((self.is_split.sum(), width, width))
-        for owners, cells, weight in self.batches(self.is_split):
-            z = np.dstack([partners[self.partner[cells]], self.mean[cells], np.ones(cells.shape)])
-            z *= weight
+        for owners, chosen, weights, targets in self.stacks(split=True):
+            z = np.dstack([partners[chosen] * weights.astype(np.float64), targets, weights])
             moments[place[owners]] = z.mT @ z
         return moments
 
@@ -140,13 +191,12 @@ class _Block:
     ) -> np.ndarray:
         """Each owner's best vector, NaN without training rows. Split ones have `moments`."""
         vectors = np.full((len(self.ids), model.rank, 1), np.nan)
-        for owners, cells, weight in self.whole_batches:
-            x = partners.take(self.partner[cells], axis=0)
-            x *= weight.astype(x.dtype)
-            y = (self.mean[cells][..., None] * weight).astype(x.dtype)
-            n = np.square(weight).sum(axis=(1, 2))
+        for owners, chosen, weights, y in self.stacks(split=False):
+            x = partners.take(chosen, axis=0)
+            x *= weights
+            n = self.n_rows[owners]
             ridge = model.penalty * n + self.prior[owners]
-            if cells.shape[1] < model.rank and not l1:
+            if chosen.shape[1] < model.rank and not l1:
                 # With fewer cells than factors, the dual system is the smaller one.
                 vectors[owners] = x.mT @ _solve_penalised(x @ x.mT, y, ridge)
             else:
@@ -193,7 +243,7 @@ class BlockSolver(NamedTuple):
         """Messages for given vectors, cut to each model's rank. An owner without one has zeros."""
         messages = []
         if packed.num_rows:
-            block, ids = _Block(packed), given["id"].to_numpy()
+            block, ids = _Block(packed, self.vector_type), given["id"].to_numpy()
             vectors = np.zeros((len(block.ids), max(model.rank for model in self.models)))
             _, here, there = np.intersect1d(block.ids, ids, return_indices=True)
             vectors[here] = to_matrix(given["factors"], vectors.shape[1])[there]
@@ -250,7 +300,7 @@ class BlockSolver(NamedTuple):
     ) -> Iterator[tuple[_Block, int, pa.Table, np.ndarray]]:
         """For each model: the block, the model's number, its rows, and the partners' vectors."""
         if packed.num_rows:
-            block = _Block(packed)
+            block = _Block(packed, self.vector_type)
             for index, model in enumerate(self.models):
                 own = received.filter(pc.equal(received["model"], index))
                 sent = from_bytes(own["vectors"], self.vector_type).reshape(-1, model.rank)

@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ratinglab.functions.ratings import PAIR
 from ratinglab.kernels.least_squares import (
@@ -32,6 +33,7 @@ from ratinglab.kernels.least_squares import (
     FACTOR_SCHEMA,
     MESSAGE_SCHEMA,
     MOMENT_SCHEMA,
+    SCORING_ARRAYS,
     BlockSolver,
     Model,
     pack_block,
@@ -39,7 +41,7 @@ from ratinglab.kernels.least_squares import (
 from ratinglab.operators.lookup import Dimension, dimension, lookup
 from ratinglab.operators.sampling import random_folds
 from ratinglab.operators.sides import SIDES
-from ratinglab.runtime import run_together, task_slots
+from ratinglab.runtime import run_together, serialised_once, task_slots
 from ratinglab.sources.storage import checkpoint, measured_checkpoint
 
 # A block holds about this many numbers: its cells times the summed ranks of the models.
@@ -59,6 +61,8 @@ START_NOISE = 0.5
 
 Kernel = Callable[[BlockSolver, pa.Table, pa.Table], pa.Table]
 
+_SCORING_KERNELS = (BlockSolver.factors, BlockSolver.held_errors)
+
 
 class RatingBlocks:
     """Ratings packed for fitting `models`.
@@ -113,6 +117,7 @@ class RatingBlocks:
             for side in SIDES
             if hot[side].n_rows
         }
+        self._stages: dict[tuple[BlockSolver, Kernel], tuple] = {}
 
     def passes(self) -> Iterator[RatingBlocks]:
         """The same blocks for each group of models that is best fitted together."""
@@ -208,7 +213,8 @@ class RatingBlocks:
             "mean",
             "deviation",
         )
-        return checkpoint(self._by_task(placed).applyInArrow(pack_block, BLOCK_SCHEMA))
+        grouped, kind = self._by_task(placed), self.solver.vector_type
+        return checkpoint(grouped.applyInArrow(lambda rows: pack_block(rows, kind), BLOCK_SCHEMA))
 
     def _per_fold(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("fold", F.expr(f"explode(sequence(0, {self.folds - 1}))"))
@@ -232,9 +238,8 @@ class RatingBlocks:
     def _total_moments(self, side: str, messages: DataFrame) -> DataFrame:
         """The normal equations of each split key, summed entry by entry, for each of its blocks."""
         key = ("fold", "model", "id", "spread")
-        blocks, received = self.blocks_of_split_keys[side], self._of_split_keys(messages)
         totals = (
-            self._apply(side, received, BlockSolver.moments, MOMENT_SCHEMA, blocks)
+            self._apply(side, self._of_split_keys(messages), BlockSolver.moments, MOMENT_SCHEMA)
             .withColumn("fold", F.expr(f"task DIV {self.tasks_per_fold}"))
             .select(*key, F.posexplode("moments").alias("entry", "value"))
             .groupBy(*key, "entry")
@@ -250,18 +255,19 @@ class RatingBlocks:
     def _by_task(self, rows: DataFrame) -> GroupedData:
         return rows.repartitionById(self.folds * self.tasks_per_fold, "task").groupBy("task")
 
-    def _apply(
-        self,
-        side: str,
-        rows: DataFrame,
-        kernel: Kernel,
-        schema: str,
-        blocks: DataFrame | None = None,
-    ) -> DataFrame:
-        blocks = self.blocks[side] if blocks is None else blocks
-        grouped = self._by_task(blocks).cogroup(self._by_task(rows))
+    def _apply(self, side: str, rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
+        """Run `kernel` on each block with its `rows`. What iterations share is prepared once."""
         solver = self.solver._replace(side=side)
-        return grouped.applyInArrow(lambda block, received: kernel(solver, block, received), schema)
+        if (solver, kernel) not in self._stages:
+            stored = self.blocks_of_split_keys if kernel is BlockSolver.moments else self.blocks
+            unread = () if kernel in _SCORING_KERNELS else SCORING_ARRAYS
+            self._stages[solver, kernel] = (
+                self._by_task(stored[side].drop(*unread)),
+                serialised_once(partial(kernel, solver)),
+                StructType.fromDDL(schema),
+            )
+        blocks, work, result = self._stages[solver, kernel]
+        return blocks.cogroup(self._by_task(rows)).applyInArrow(work, result)
 
 
 def _filling_whole_waves(needed: int, folds: int, slots: int) -> int:

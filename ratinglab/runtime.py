@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import json
+import pickle
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -40,6 +41,12 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [action.result() for action in running]
 
 
+def serialised_once(kernel: Callable[[Any, Any], Any]) -> Callable[[Any, Any], Any]:
+    """`kernel` for the cogroups of many stages, each of which would else serialise all its code."""
+    code = cloudpickle.dumps(kernel)
+    return lambda left, right: pickle.loads(code)(left, right)
+
+
 def literal_array(values: Iterable[Any], element_type: str) -> Column:
     """A constant array, passed as one value instead of one expression per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"ARRAY<{element_type}>")

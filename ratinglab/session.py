@@ -13,6 +13,8 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Spark describes the whole plan for its listeners after every stage, by default at length.
+    "spark.sql.ui.explainMode": "simple",
     # Iterative fits cut their lineage often, so Spark should soon drop what they leave behind.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.cleaner.periodicGC.interval": "5min",
