@@ -17,6 +17,7 @@ from ratinglab.operators.splits import Splits, nested_splits
 from ratinglab.operators.staged_fit import Stage
 from ratinglab.session import build_session
 from ratinglab.sources.outputs import Outputs
+from ratinglab.sources.storage import scratch_scope
 
 __version__ = "0.1.0"
 
@@ -42,6 +43,7 @@ __all__ = [
     "fit_table_model",
     "hold_out",
     "nested_splits",
+    "scratch_scope",
     "tune_effects",
     "tune_factors",
     "tune_sparsity",

@@ -267,7 +267,8 @@ class RatingBlocks:
                 StructType.fromDDL(schema),
             )
         blocks, work, result = self._stages[solver, kernel]
-        return blocks.cogroup(self._by_task(rows)).applyInArrow(work, result)
+        grouped = blocks.cogroup(self._by_task(rows))
+        return grouped.applyInArrow(lambda block, received: work(block, received), result)
 
 
 def _filling_whole_waves(needed: int, folds: int, slots: int) -> int:

@@ -6,6 +6,7 @@ import json
 import pickle
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -37,14 +38,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = (inheritable_thread_target(spark)(action) for action in actions)
+        running = [pool.submit(copy_context().run, action) for action in inheriting]
         return [action.result() for action in running]
 
 
-def serialised_once(kernel: Callable[[Any, Any], Any]) -> Callable[[Any, Any], Any]:
-    """`kernel` for the cogroups of many stages, each of which would else serialise all its code."""
+def serialised_once(kernel: Callable[..., Any]) -> Callable[..., Any]:
+    """`kernel` for the many stages of a loop, each of which would else serialise all its code."""
     code = cloudpickle.dumps(kernel)
-    return lambda left, right: pickle.loads(code)(left, right)
+    return lambda *arguments: pickle.loads(code)(*arguments)
 
 
 def literal_array(values: Iterable[Any], element_type: str) -> Column:

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,6 +20,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Scratch tables are mostly ids, for which delta encoding is smaller and faster than a dictionary.
 _SCRATCH_OPTIONS = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
 
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
+
 
 def child(folder: str, *names: str) -> str:
     """A path below `folder`."""
@@ -83,13 +87,54 @@ def measured_checkpoint(frame: DataFrame, **measures: Column) -> tuple[DataFrame
 
 
 def scratch_table(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute `frame` once into a new Parquet table, which is removed when the application ends.
+    """Compute `frame` once into a new Parquet table.
 
-    Suits tables as large as the ratings, where later steps gain from reading single columns.
+    Suits tables as large as the ratings, where later steps gain from reading single columns. The
+    table is removed when the enclosing `scratch_scope` ends, or else the application.
     """
+    stored, _ = _write_scratch(frame, partition_by)
+    return stored
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables that are made within the block when it ends, even by an error.
+
+    The operators' results are lazy and may read such tables, so write them out within the block.
+    """
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield
+
+
+class ScratchSeries:
+    """The scratch tables of a loop, of which only the latest is kept."""
+
+    def __init__(self) -> None:
+        self._remove_latest: Callable[[], object] = lambda: None
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        """Like `scratch_table`. The table before, which `frame` may read, is removed afterwards."""
+        stored, remove = _write_scratch(frame)
+        self._remove_latest()
+        self._remove_latest = remove
+        return stored
+
+
+def _write_scratch(
+    frame: DataFrame, partition_by: Sequence[str] = ()
+) -> tuple[DataFrame, Callable[[], object]]:
+    """The table as read back, and a function that removes the folder which was made for it."""
     spark = frame.sparkSession
     folder = new_folder(spark, "scratch")
     frame.write.options(**_SCRATCH_OPTIONS).parquet(folder, partitionBy=list(partition_by))
     file_system, made_here = locate(spark, folder)
     file_system.deleteOnExit(made_here)
-    return spark.read.schema(frame.schema).parquet(folder)
+
+    def remove() -> None:
+        if file_system.delete(made_here, True):
+            file_system.cancelDeleteOnExit(made_here)
+
+    if (scope := _removals.get()) is not None:
+        scope.callback(remove)
+    return spark.read.schema(frame.schema).parquet(folder), remove

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ratinglab.kernels.least_squares import Model
+from ratinglab.kernels.least_squares import SOLVING_ARRAYS, Model
 from ratinglab.operators import rating_blocks
 from ratinglab.operators.factor_updates import continue_training
 from ratinglab.operators.factorization import (
@@ -129,6 +129,13 @@ def test_no_block_grows_with_a_hot_key(spark, monkeypatch):
     assert max(size for _, size in received.collect()) <= 200 * 8
 
 
+def test_a_step_reads_less_than_half_of_a_block(spark):
+    rows = [(user, movie, 3.0) for user in range(40) for movie in range(50)]
+    blocks = RatingBlocks(ratings_frame(spark, rows), [Model(RANK, 0.1)])
+    (block,) = blocks.blocks["user"].drop("task").collect()
+    assert 2 * sum(len(block[name]) for name in SOLVING_ARRAYS) < sum(map(len, block))
+
+
 def test_many_copies_of_a_rating_leave_the_folds_even(spark, awkward_dir):
     cells = RatingBlocks(usable_ratings(spark, awkward_dir), [Model(RANK, 0.1)], folds=5).cells
     sizes = [size for _, size in cells.groupBy("own_fold").sum("n").collect()]

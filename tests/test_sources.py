@@ -2,16 +2,17 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from ratinglab.operators.totals import TOTALS_SCHEMA, add_up
 from ratinglab.plans import ingest
-from ratinglab.runtime import literal_table
+from ratinglab.runtime import literal_table, run_together
 from ratinglab.sources.change_log import ChangeLog, MergedTable
 from ratinglab.sources.lines import parse_movie_lines, parse_rating_lines
 from ratinglab.sources.outputs import Outputs
-from ratinglab.sources.storage import scratch_table, shared_folder
+from ratinglab.sources.storage import ScratchSeries, scratch_scope, scratch_table, shared_folder
 from ratinglab.sources.tables import read_table
 from ratinglab.sources.triplets import import_pairs, import_triplets, pair_lines, triplet_lines
 from tests.comparison import assert_same_rows
@@ -22,6 +23,10 @@ def lines_frame(spark, lines):
     return literal_table(spark, [[line] for line in lines], "raw_line STRING")
 
 
+def is_stored(table):
+    return Path(urlparse(table.inputFiles()[0]).path).parent.exists()
+
+
 def test_a_rating_line_gets_its_first_fault(spark):
     # Damaged lines made up for this test.
     faults = {
@@ -117,6 +122,28 @@ def test_once_rebuilds_only_what_is_unfinished(spark, tmp_path):
     assert outputs.once("numbers", lambda: spark.range(5)).count() == 3
 
 
+def test_a_scope_removes_the_scratch_tables_made_in_it_and_no_others(spark, tmp_path):
+    before = scratch_table(spark.range(3))
+    with scratch_scope():
+        (outer,) = run_together(spark, lambda: scratch_table(before))
+        with pytest.raises(TimeoutError), scratch_scope():
+            inner = scratch_table(outer)
+            raise TimeoutError
+        assert is_stored(outer) and not is_stored(inner)
+        result = Outputs(spark, str(tmp_path)).write("result", outer)
+    after = scratch_table(result)
+    assert not is_stored(outer)
+    assert before.count() == result.count() == after.count() == 3
+
+
+def test_a_series_keeps_only_its_latest_table(spark):
+    series = ScratchSeries()
+    first = series.store(spark.range(3))
+    second = series.store(first.selectExpr("id + 1 AS id"))
+    assert not is_stored(first)
+    assert_same_rows(second, [[1], [2], [3]])
+
+
 def test_a_change_set_counts_once_and_only_when_finished(spark, tmp_path):
     log = ChangeLog(Outputs(spark, str(tmp_path)), "id BIGINT")
     assert log.read().isEmpty()
