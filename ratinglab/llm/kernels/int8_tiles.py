@@ -3,100 +3,212 @@
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
-from itertools import chain, groupby, islice
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, compress, groupby, islice
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from ratinglab.kernels.arrays import to_lists, to_matrix
+from ratinglab.kernels.arrays import concatenated_ranges, from_bytes, to_bytes, to_lists, to_matrix
 
 MAX_CODE = 127
-CELLS_PER_STEP = 1 << 19
-QUERIES_PER_BATCH = 1024
+CELLS_PER_STEP = 1 << 20
+ROWS_PER_BATCH = 1024
+# The best items of this many stretches per neighbour give a first floor, without any sorting.
+STRETCHES_PER_NEIGHBOUR = 8
+# A tile names up to this many survivors per neighbour. More are a crowd, which is found again
+# beside the originals, so that no group of near copies has its pairs shuffled.
+NAMED_PER_NEIGHBOUR = 4
 # Covers the rounding of double-precision sums, which is many orders of magnitude smaller.
 ROUNDING_SLACK = 1e-9
 
-_LISTS = pa.schema(
-    {"query_id": pa.int64(), "vec_ids": pa.list_(pa.int64()), "scores": pa.list_(pa.float64())}
-)
+CODE_FIELDS = {"codes": "BINARY", "scale": "DOUBLE", "norm": "DOUBLE", "error": "DOUBLE"}
+VISIT_SCHEMA = "id BIGINT, item_block INT, serials ARRAY<BIGINT>"
+SCREEN_SCHEMA = f"{VISIT_SCHEMA}, uppers ARRAY<DOUBLE>, lowers ARRAY<DOUBLE>, promise DOUBLE"
+LIST_SCHEMA = "id BIGINT, vec_ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>"
+
+_IDS, _NUMBERS = pa.list_(pa.int64()), pa.list_(pa.float64())
+_VISIT = {"id": pa.int64(), "item_block": pa.int32(), "serials": _IDS}
+_VISITS = pa.schema(_VISIT)
+_SCREENS = pa.schema(_VISIT | {"uppers": _NUMBERS, "lowers": _NUMBERS, "promise": pa.float64()})
+_LISTS = pa.schema({"id": pa.int64(), "vec_ids": _IDS, "scores": _NUMBERS})
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def quantise(vectors: pa.Array) -> pa.StructArray:
+    """Non-zero vectors as `scale * codes`, with their `norm` and the length of the `error`.
+
+    Lengths are measured in units of the scale, so that the squares of a very short or very long
+    vector neither vanish nor overflow.
+    """
+    widths = pc.list_value_length(vectors).to_numpy()
+    values, starts = np.asarray(vectors.flatten(), np.float64), np.cumsum(widths) - widths
+    scales = np.maximum.reduceat(np.abs(values), starts) / MAX_CODE
+    scaled = values / scales.repeat(widths)
+    codes = np.rint(scaled).astype(np.int8)
+    norms = scales * np.sqrt(np.add.reduceat(scaled**2, starts))
+    errors = scales * np.sqrt(np.add.reduceat((scaled - codes) ** 2, starts))
+    fields = [to_bytes(codes, widths), scales, norms, errors + ROUNDING_SLACK * norms]
+    return pa.StructArray.from_arrays(fields, list(CODE_FIELDS))
 
 
 class Quantised(NamedTuple):
-    """Vectors as `scales * codes`, with their lengths and the lengths of what that leaves out."""
+    """The `CODE_FIELDS` of equally long vectors."""
 
     codes: np.ndarray
     scales: np.ndarray
     norms: np.ndarray
     errors: np.ndarray
 
+    @classmethod
+    def of(cls, rows: pa.Table) -> Quantised:
+        """Only floats have fast matrix routines, so the codes get a kind that sums them exactly."""
+        codes = from_bytes(rows["codes"], np.int8).reshape(len(rows), -1)
+        exact_type = np.float32 if codes.shape[1] * MAX_CODE**2 < 1 << 24 else np.float64
+        lengths = (rows[name].to_numpy() for name in ("scale", "norm", "error"))
+        return cls(codes.astype(exact_type), *lengths)
 
-def quantise(vectors: np.ndarray) -> Quantised:
-    """Round non-zero vectors to 8-bit codes with a scale each.
+    def margins(self, rows: np.ndarray, norms: np.ndarray, errors: np.ndarray) -> np.ndarray:
+        """By Cauchy-Schwarz, how far off the products of `rows` with such partners can be."""
+        return self.errors[rows] * norms + (self.norms[rows] + self.errors[rows]) * errors
 
-    The codes are held as floats wide enough for every sum of their products to be exact, because
-    only floats have fast matrix routines. Lengths are measured in units of the scale, so that the
-    squares of a very short or very long vector neither vanish nor overflow.
-    """
-    scales = np.abs(vectors).max(axis=1) / MAX_CODE
-    scaled = vectors / scales[:, None]
-    codes = np.rint(scaled).astype(np.int8)
-    norms = scales * np.linalg.norm(scaled, axis=1)
-    errors = scales * np.linalg.norm(scaled - codes, axis=1) + ROUNDING_SLACK * norms
-    exact_type = np.float32 if vectors.shape[1] * MAX_CODE**2 < 1 << 24 else np.float64
-    return Quantised(codes.astype(exact_type), scales, norms, errors)
 
+class Survivors(NamedTuple):
+    """Pairs of a row of `queries` and an item, with their bounds, by row and falling `lower`."""
+
+    queries: pa.Table
+    rows: np.ndarray
+    columns: np.ndarray
+    lower: np.ndarray
+    upper: np.ndarray
 
-def score_bounds(queries: Quantised, items: Quantised) -> tuple[np.ndarray, np.ndarray]:
-    """The least and the greatest value that each inner product can have, by Cauchy-Schwarz."""
-    estimates = (queries.codes @ items.codes.T) * items.scales * queries.scales[:, None]
-    reach = np.stack([queries.errors, queries.norms + queries.errors], axis=1)
-    margins = reach @ np.stack([items.norms, items.errors])
-    return estimates - margins, estimates + margins
 
+def survivors(queries: pa.Table, items: pa.Table, k: int, skip_own: bool) -> Iterator[Survivors]:
+    """For a few queries at a time, the pairs that their codes cannot rule out. Items are by `id`.
 
-def search_tile(queries: pa.Table, items: pa.Table, k: int, skip_own: bool) -> pa.Table:
-    """Each query's `k` best items in the tile, best first. Both tables have `id` and `vector`."""
+    An item whose best case is below the worst case of k others cannot be among the best.
+    """
+    coded, item_ids = Quantised.of(items), items["id"].to_numpy()
+    stretches = np.arange(0, len(items), max(len(items) // (STRETCHES_PER_NEIGHBOUR * k), 1))
+    step = max(CELLS_PER_STEP // len(items), 1)
+    for start in range(0, len(queries), step):
+        some = queries.slice(start, step)
+        asked, each = Quantised.of(some), np.arange(len(some))
+        products = (asked.codes @ coded.codes.T) * coded.scales
+        if skip_own:
+            first, end = (item_ids.searchsorted(some["id"], side) for side in ("left", "right"))
+            products[each.repeat(end - first), concatenated_ranges(first, end - first)] = -np.inf
+
+        floors = np.full(len(some), np.finfo(np.float64).min)
+        if len(stretches) >= k:
+            reached = np.partition(np.maximum.reduceat(products, stretches, axis=1), -k)[:, -k]
+            widest = asked.margins(each, coded.norms.max(), coded.errors.max()) / asked.scales
+            floors = np.maximum(floors, reached - 2 * widest)
+        rows, columns = np.divmod(np.flatnonzero(products >= floors[:, None]), len(items))
+
+        estimates = products[rows, columns] * asked.scales[rows]
+        margins = asked.margins(rows, coded.norms[columns], coded.errors[columns])
+        lower, upper = estimates - margins, estimates + margins
+        order, cutoffs = np.lexsort((-lower, rows)), np.full(len(some), -np.inf)
+        last = order[_places(rows) == k - 1]
+        cutoffs[rows[last]] = lower[last]
+        kept = order[upper[order] >= cutoffs[rows]]
+        yield Survivors(some, rows[kept], columns[kept], lower[kept], upper[kept])
+
+
+def screen_tile(queries: pa.Table, items: pa.Table, k: int, skip_own: bool) -> pa.Table:
+    """Per query: its survivors' `serials` and `uppers`, the `k` best `lowers` and the top upper.
+
+    For a crowd the first two are empty.
+    """
     if not len(queries) or not len(items):
+        return _SCREENS.empty_table()
+    items, found = items.sort_by("id"), []
+    serials, block = items["serial"].to_numpy(), items["item_block"][0]
+    for some, rows, columns, lower, upper in survivors(queries, items, k, skip_own):
+        counts, promise = np.bincount(rows, minlength=len(some)), np.full(len(some), -np.inf)
+        np.maximum.at(promise, rows, upper)
+        n_named = np.where(counts <= NAMED_PER_NEIGHBOUR * k, counts, 0)
+        named = (to_lists(each[n_named[rows] > 0], n_named) for each in (serials[columns], upper))
+        lowers = to_lists(lower[_places(rows) < k], counts.clip(max=k))
+        fields = [some["id"].to_numpy(), pa.repeat(block, len(some)), *named, lowers, promise]
+        found.append(pa.record_batch(fields, schema=_SCREENS).filter(counts > 0))
+    return pa.Table.from_batches(found).combine_chunks()
+
+
+def plan_visits(screens: Batches, k: int) -> Batches:
+    """Keep the survivors that reach the `k` best lower bounds of all their query's tiles.
+
+    The screens are sorted by `id` and falling `promise`.
+    """
+
+    def visits(own: Iterator[dict]) -> Iterator[dict]:
+        heap, reaching = [-np.inf] * k, []
+        for screen in own:
+            if screen["promise"] < heap[0]:
+                break
+            reaching.append(screen)
+            for lower in screen.pop("lowers"):
+                heapq.heappushpop(heap, lower)
+        for screen in reaching:
+            if screen["promise"] >= heap[0]:
+                stays = (upper >= heap[0] for upper in screen["uppers"])
+                yield screen | {"serials": list(compress(screen["serials"], stays))}
+
+    return _per_query(screens, visits, _VISITS)
+
+
+def rescore_block(visits: pa.Table, items: pa.Table, k: int, skip_own: bool) -> pa.Table:
+    """Each visitor's `k` best survivors in the block, best first, by the original `vector`."""
+    if not len(visits):
         return _LISTS.empty_table()
-    items = items.sort_by("id")
-    width = len(items["vector"][0])
+    items, width = items.sort_by("id"), len(items["vector"][0])
     item_ids, item_vectors = items["id"].to_numpy(), to_matrix(items["vector"], width)
-    query_ids, query_vectors = queries["id"].to_numpy(), to_matrix(queries["vector"], width)
-    coded_items, last_place = quantise(item_vectors), min(k, len(items))
-    step, found = max(CELLS_PER_STEP // len(items), 1), []
-    for start in range(0, len(queries), step):
-        ids, vectors = query_ids[start : start + step], query_vectors[start : start + step]
-        lower, upper = score_bounds(quantise(vectors), coded_items)
-        is_own = skip_own & (ids[:, None] == item_ids)
-        lower[is_own] = -np.inf
-        # An item whose best case is below the worst case of k others cannot be among the best.
-        cutoffs = np.partition(lower, -last_place, axis=1)[:, -last_place, None]
-        rows, columns = np.nonzero((upper >= cutoffs) & ~is_own)
-        scores = _inner_products(vectors, rows, item_vectors, columns)
-        order = np.lexsort((-scores, rows))
-        best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-        counts = np.bincount(rows[best], minlength=len(ids))
-        lists = [ids, to_lists(item_ids[columns[best]], counts), to_lists(scores[best], counts)]
-        found.append(pa.record_batch(lists, schema=_LISTS))
+
+    def best_of(some: pa.Table, rows: np.ndarray, columns: np.ndarray) -> pa.RecordBatch:
+        scores = _inner_products(to_matrix(some["vector"], width), rows, item_vectors, columns)
+        best = np.lexsort((columns, -scores, rows))[_places(rows) < k]
+        counts = np.bincount(rows[best], minlength=len(some))
+        lists = to_lists(item_ids[columns[best]], counts), to_lists(scores[best], counts)
+        return pa.record_batch([some["id"].to_numpy(), *lists], schema=_LISTS)
+
+    serials = visits["serials"].combine_chunks()
+    columns = pc.index_in(serials.flatten(), items["serial"].combine_chunks()).to_numpy()
+    found = [best_of(visits, pc.list_parent_indices(serials).to_numpy(), columns)]
+    crowded = visits.filter(pc.equal(pc.list_value_length(serials), 0))
+    for pairs in survivors(crowded, items, k, skip_own):
+        found.append(best_of(pairs.queries, pairs.rows, pairs.columns))
     return pa.Table.from_batches(found).combine_chunks()
 
 
-def merge_lists(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """Merge the tiles' lists, sorted by `query_id`, through one heap of `k` entries per query."""
+def merge_lists(lists: Batches, k: int) -> Batches:
+    """Merge the blocks' lists, sorted by `id`, through one heap of `k` entries per query."""
 
-    def merged(query_id: int, lists: Iterator[dict]) -> dict:
-        pairs = (zip(each["scores"], each["vec_ids"], strict=True) for each in lists)
+    def merged(own: Iterator[dict]) -> Iterator[dict]:
+        first = next(own)
+        pairs = (zip(each["scores"], each["vec_ids"], strict=True) for each in chain([first], own))
         best = heapq.nsmallest(k, chain.from_iterable(pairs), key=lambda pair: (-pair[0], pair[1]))
-        scores, vec_ids = [pair[0] for pair in best], [pair[1] for pair in best]
-        return {"query_id": query_id, "vec_ids": vec_ids, "scores": scores}
+        yield first | {"scores": [pair[0] for pair in best], "vec_ids": [pair[1] for pair in best]}
+
+    return _per_query(lists, merged, _LISTS)
 
+
+def _per_query(
+    batches: Batches, work: Callable[[Iterator[dict]], Iterable[dict]], schema: pa.Schema
+) -> Batches:
     rows = chain.from_iterable(batch.to_pylist() for batch in batches)
-    results = (merged(*group) for group in groupby(rows, itemgetter("query_id")))
-    while finished := list(islice(results, QUERIES_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(finished, _LISTS)
+    results = chain.from_iterable(work(own) for _, own in groupby(rows, itemgetter("id")))
+    while finished := list(islice(results, ROWS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(finished, schema)
+
+
+def _places(rows: np.ndarray) -> np.ndarray:
+    """Number the equal entries of sorted `rows`, from 0."""
+    return np.arange(len(rows)) - np.searchsorted(rows, rows)
 
 
 def _inner_products(

@@ -1,8 +1,13 @@
 """Nearest neighbours by inner product, as a block matrix join on 8-bit codes.
 
-Queries and vectors are dealt into blocks of bounded size, and each pair of blocks is one tile. A
-tile multiplies the codes, bounds the quantisation error of every product, and recomputes in double
-precision only the pairs that the bounds cannot rule out. No true neighbour is lost that way.
+1. Every vector is quantised once. Queries and vectors are dealt into blocks of bounded size, and
+   each pair of blocks is one tile, to which only the codes travel.
+2. A tile multiplies the codes and bounds the quantisation error of every product. The lower bounds
+   of all a query's tiles give it a floor, which few pairs can reach.
+3. A query visits only the blocks that hold such survivors, where they are recomputed in double
+   precision from the originals. Heaps merge the blocks' lists.
+
+No true neighbour is lost that way. A block that many queries visit is copied into bounded lanes.
 """
 
 from __future__ import annotations
@@ -13,13 +18,24 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from ratinglab.llm.kernels.int8_tiles import merge_lists, search_tile
-from ratinglab.runtime import shuffle_partitions
+from ratinglab.llm.columns import with_fields
+from ratinglab.llm.kernels.int8_tiles import (
+    CODE_FIELDS,
+    LIST_SCHEMA,
+    SCREEN_SCHEMA,
+    VISIT_SCHEMA,
+    merge_lists,
+    plan_visits,
+    quantise,
+    rescore_block,
+    screen_tile,
+)
+from ratinglab.operators.lookup import dimension, lookup
+from ratinglab.runtime import run_together, shuffle_partitions
 from ratinglab.sources.storage import scratch_table
 
 MIN_BLOCK_ROWS = 256
-_LISTS = "query_id BIGINT, vec_ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>"
-_TILE = ("width", "query_block", "item_block")
+_TILE = ("width", "item_block", "lane")
 
 
 def nearest_neighbours(
@@ -43,33 +59,46 @@ def nearest_neighbours(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    items, n_items, width = _stored(_usable(vectors))
+    spark = vectors.sparkSession
     distinct_queries = _usable(queries).groupBy("id").agg(F.min("vector").alias("vector"))
-    asked, n_queries, _ = _stored(distinct_queries)
+    (items, n_items, width), (asked, n_queries, _) = run_together(
+        spark, partial(_stored, _usable(vectors)), partial(_stored, distinct_queries)
+    )
 
     # Square tiles move the fewest rows. They shrink only to give every task of the session one.
-    n_tasks = shuffle_partitions(vectors.sparkSession)
+    n_tasks = shuffle_partitions(spark)
     even_side = max(math.sqrt(n_items * n_queries / n_tasks), n_items / n_tasks, MIN_BLOCK_ROWS)
     block_rows = min(even_side, max(block_values // width, 1))
     n_item_blocks = max(math.ceil(n_items / block_rows), 1)
     n_query_blocks = max(math.ceil(n_queries / block_rows), 1)
+    items = items.withColumn("item_block", _one_of(F.lit(n_item_blocks)))
 
-    def tiled(rows: DataFrame, query_block: Column, item_block: Column) -> GroupedData:
-        keys = zip((F.size("vector"), query_block, item_block), _TILE, strict=True)
-        placed = rows.select("id", "vector", *(key.alias(name) for key, name in keys))
+    def in_lanes(rows: DataFrame, lane: Column) -> GroupedData:
+        placed = rows.withColumn("lane", lane).drop("n_lanes")
         return placed.repartition(n_tasks, *_TILE).groupBy(*_TILE)
 
-    lists = (
-        tiled(asked, _one_of(n_query_blocks), _each_of(n_item_blocks))
-        .cogroup(tiled(items, _each_of(n_query_blocks), _one_of(n_item_blocks)))
-        .applyInArrow(lambda left, right: search_tile(left, right, k, skip_own), _LISTS)
+    everywhere = asked.drop("vector").withColumn("item_block", _each_of(F.lit(n_item_blocks)))
+    visits = scratch_table(
+        in_lanes(everywhere, _one_of(F.lit(n_query_blocks)))
+        .cogroup(in_lanes(items.drop("vector"), _each_of(F.lit(n_query_blocks))))
+        .applyInArrow(lambda left, right: screen_tile(left, right, k, skip_own), SCREEN_SCHEMA)
+        .repartition("id")
+        .sortWithinPartitions("id", F.desc("promise"))
+        .mapInArrow(partial(plan_visits, k=k), VISIT_SCHEMA)
     )
+
+    demand = F.ceil(F.count("*") / block_rows).cast("int").alias("n_lanes")
+    lanes = dimension(visits.groupBy("item_block").agg(demand), "item_block")
+    visitors = lookup(visits, lanes).join(asked.hint("merge"), "id")
     return (
-        lists.repartition("query_id")
-        .sortWithinPartitions("query_id")
-        .mapInArrow(partial(merge_lists, k=k), _LISTS)
-        .select("query_id", "scores", F.posexplode("vec_ids").alias("place", "vec_id"))
-        .selectExpr("query_id", "place + 1 AS rank", "vec_id", "scores[place] AS score")
+        in_lanes(visitors, _one_of(F.col("n_lanes")))
+        .cogroup(in_lanes(lookup(items, lanes, how="inner"), _each_of(F.col("n_lanes"))))
+        .applyInArrow(lambda left, right: rescore_block(left, right, k, skip_own), LIST_SCHEMA)
+        .repartition("id")
+        .sortWithinPartitions("id")
+        .mapInArrow(partial(merge_lists, k=k), LIST_SCHEMA)
+        .select("id", "scores", F.posexplode("vec_ids").alias("place", "vec_id"))
+        .selectExpr("id AS query_id", "place + 1 AS rank", "vec_id", "scores[place] AS score")
     )
 
 
@@ -84,15 +113,17 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def _stored(rows: DataFrame) -> tuple[DataFrame, int, int]:
-    """The rows with a `serial` that tells repeats apart, their number and their greatest length."""
-    stored = scratch_table(rows.withColumn("serial", F.monotonically_increasing_id()))
-    n_rows, width = stored.agg(F.count("*"), F.max(F.size("vector"))).first()
+    """The coded rows, whose `serial` tells repeats apart, their number and their greatest width."""
+    coded = with_fields(rows, quantise, CODE_FIELDS, F.col("vector"))
+    added = {"serial": F.monotonically_increasing_id(), "width": F.size("vector")}
+    stored = scratch_table(coded.withColumns(added))
+    n_rows, width = stored.agg(F.count("*"), F.max("width")).first()
     return stored, n_rows, width or 1
 
 
-def _one_of(n_blocks: int) -> Column:
-    return F.pmod(F.hash("serial"), F.lit(n_blocks))
+def _one_of(n: Column) -> Column:
+    return F.pmod(F.hash("serial"), n)
 
 
-def _each_of(n_blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
+def _each_of(n: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), n - 1))

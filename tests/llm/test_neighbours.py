@@ -3,10 +3,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ratinglab.llm import jobs
-from ratinglab.llm.kernels.int8_tiles import quantise, score_bounds
+from ratinglab.llm.kernels.int8_tiles import plan_visits, quantise, screen_tile, survivors
 from ratinglab.llm.neighbours import nearest_neighbours
 from ratinglab.llm.sql import statement
 from tests.comparison import assert_same_rows
@@ -27,6 +28,21 @@ def brute_force(queries, rows, k):
             yield query_id, rank, vec_id, -negated
 
 
+def coded(vectors, block=0):
+    ids = np.arange(len(vectors)) + block * len(vectors)
+    codes = pa.Table.from_struct_array(quantise(pa.array(list(vectors))))
+    address = {"id": ids, "serial": ids, "item_block": np.full(len(ids), block, np.int32)}
+    return pa.table(address | {name: codes[name] for name in codes.column_names})
+
+
+def score_bounds(queries, items):
+    """The bounds of all pairs, which all survive if as many neighbours are wanted."""
+    bounds = np.full((2, len(queries), len(items)), np.nan)
+    (pairs,) = survivors(coded(queries), coded(items), len(items), skip_own=False)
+    bounds[:, pairs.rows, pairs.columns] = pairs.lower, pairs.upper
+    return bounds
+
+
 @pytest.mark.parametrize("block_values", [8 * 16, 1 << 21])
 def test_every_block_size_gives_the_exact_neighbours(spark, block_values):
     random = np.random.default_rng(0)
@@ -43,14 +59,40 @@ def test_every_block_size_gives_the_exact_neighbours(spark, block_values):
 
 def test_the_bounds_hold_and_rule_out_nearly_everything():
     queries, items = np.split(np.random.default_rng(0).normal(size=(5050, 64)), [50])
-    lower, upper = score_bounds(quantise(queries), quantise(items))
+    lower, upper = score_bounds(queries, items)
     assert (lower <= queries @ items.T).all() and (queries @ items.T <= upper).all()
     assert (upper >= np.sort(lower)[:, -20, None]).mean() < 0.01
 
 
+def test_many_tiles_leave_the_same_few_survivors_as_one():
+    queries, items = np.split(np.random.default_rng(0).normal(size=(20_030, 64)), [30])
+    blocks = (coded(vectors, number) for number, vectors in enumerate(np.split(items, 100)))
+    screens = pa.concat_tables(screen_tile(coded(queries), block, 5, False) for block in blocks)
+    in_order = screens.sort_by([("id", "ascending"), ("promise", "descending")])
+    visits = pa.Table.from_batches(plan_visits(in_order.to_batches(), 5)).to_pylist()
+    pairs = {(visit["id"], serial) for visit in visits for serial in visit["serials"]}
+    nearest = np.argsort(-queries @ items.T)[:, :5]
+    assert pairs >= {(query, item) for query, own in enumerate(nearest) for item in own}
+    lower, upper = score_bounds(queries, items)
+    assert pairs == set(map(tuple, np.argwhere(upper >= np.sort(lower)[:, -5, None])))
+    assert len(visits) <= len(pairs) < upper.size / 1000
+
+
+def test_a_crowd_of_near_copies_is_searched_exactly_and_its_pairs_are_not_listed(spark):
+    random = np.random.default_rng(1)
+    drawn = random.normal(size=(900, 8))
+    drawn[::3] = 3 + random.normal(size=(300, 8)) / 10_000
+    screens = screen_tile(coded(drawn[:30:3]), coded(drawn), 3, False)
+    assert screens["serials"].to_pylist() == [[]] * 10
+    rows = list(enumerate(drawn.astype(np.float32).tolist()))
+    vectors = spark.createDataFrame(rows, VECTORS)
+    found = nearest_neighbours(vectors.where("vec_id % 4 = 0"), vectors, 3, True, 8 * 40)
+    assert sorted(map(tuple, found.collect())) == sorted(brute_force(rows[::4], rows, 3))
+
+
 def test_the_products_of_very_wide_codes_are_still_exact():
     vectors = np.random.default_rng(0).integers(120, 128, (20, 5000)).astype(float)
-    lower, upper = score_bounds(quantise(vectors), quantise(vectors))
+    lower, upper = score_bounds(vectors, vectors)
     assert (lower <= vectors @ vectors.T).all() and (vectors @ vectors.T <= upper).all()
     assert (upper - lower).max() < 1
 
@@ -71,6 +113,6 @@ def test_the_job_has_full_recall(spark, small_dir):
 @pytest.mark.parametrize("scale", [1e-200, 1e200])
 def test_the_bounds_hold_where_squares_vanish_or_overflow(scale):
     queries, items = np.random.default_rng(0).normal(size=(2, 50, 8))
-    lower, upper = score_bounds(quantise(queries), quantise(items * scale))
+    lower, upper = score_bounds(queries, items * scale)
     exact = queries @ (items * scale).T
     assert np.isfinite([lower, upper]).all() and ((lower <= exact) & (exact <= upper)).all()
