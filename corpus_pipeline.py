@@ -26,6 +26,7 @@ from ratinglab.llm.packing import training_sequences
 from ratinglab.llm.quality import apply_policy, rule_ledger
 from ratinglab.llm.tables import read_corpus, tokenizer_file
 from ratinglab.sources.outputs import Outputs
+from ratinglab.sources.storage import scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -85,10 +86,12 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     """Apply the stages to the table `documents` in `sf_dir` and return the sequences.
 
     Each stage is stored as Parquet below `out_dir`, or in the shared folder, and read back for the
-    next. A run on a folder that was begun before skips the finished stages.
+    next, and its scratch tables are removed before that begins. A run on a folder that was begun
+    before skips the finished stages.
     """
     outputs = Outputs.of_job(spark, "corpus_pipeline", out_dir, sf_dir)
     docs = read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = outputs.once(name, partial(stage, spark, docs, sf_dir))
+        with scratch_scope():
+            docs = outputs.once(name, partial(stage, spark, docs, sf_dir))
     return docs
