@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from ratinglab.llm.kernels.forests import link_tiles
 from ratinglab.operators.lookup import Dimension, dimension, lookup
 from ratinglab.runtime import shuffle_partitions
-from ratinglab.sources.storage import scratch_table
+from ratinglab.sources.storage import ScratchSeries, scratch_table
 
 N_ANCHORS = 12
 MIN_BLOCK_WEIGHT = 96
@@ -123,11 +123,12 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Links point to the smaller end. In each step a node keeps its smallest parent, skips on to
     that one's parent and hands its other parents over, until only stars are left (Liu and Tarjan,
-    2019). The links never grow in number, and a chain halves in every step.
+    2019). The links never grow in number, a chain halves in every step, and only the latest
+    step's table is kept.
     """
     ordered = (F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
-    ends = links.select("doc_id", "root").toDF("a", "b")
-    edges = scratch_table(ends.where("a != b").select(*ordered).distinct())
+    ends, steps = links.select("doc_id", "root").toDF("a", "b"), ScratchSeries()
+    edges = steps.store(ends.where("a != b").select(*ordered).distinct())
     while True:
         least = dimension(edges.groupBy("node").agg(F.min("parent").alias("least")), "node")
         above = least.renamed(node="parent", least="above")
@@ -138,7 +139,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             (~is_least | F.col("above").isNotNull()).alias("moved"),
         )
         # A checkpoint would keep Spark's size estimate, whose digits these joins triple each step.
-        stored = scratch_table(moved)
+        stored = steps.store(moved)
         edges = stored.where("a != b").select(*ordered)
         if stored.where("moved").isEmpty():
             both_ends = F.explode(F.array("node", "parent")).alias("doc_id")
