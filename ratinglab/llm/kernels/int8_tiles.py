@@ -26,15 +26,19 @@ NAMED_PER_NEIGHBOUR = 4
 ROUNDING_SLACK = 1e-9
 
 CODE_FIELDS = {"codes": "BINARY", "scale": "DOUBLE", "norm": "DOUBLE", "error": "DOUBLE"}
-VISIT_SCHEMA = "id BIGINT, item_block INT, serials ARRAY<BIGINT>"
-SCREEN_SCHEMA = f"{VISIT_SCHEMA}, uppers ARRAY<DOUBLE>, lowers ARRAY<DOUBLE>, promise DOUBLE"
+VISIT_SCHEMA = "id BIGINT, item_block INT, columns ARRAY<INT>"
+SCREEN_SCHEMA = f"{VISIT_SCHEMA}, uppers ARRAY<FLOAT>, lowers ARRAY<FLOAT>, promise DOUBLE"
 LIST_SCHEMA = "id BIGINT, vec_ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>"
 
-_IDS, _NUMBERS = pa.list_(pa.int64()), pa.list_(pa.float64())
-_VISIT = {"id": pa.int64(), "item_block": pa.int32(), "serials": _IDS}
+# An item's column is its place in this order of its block, the same in every task.
+_ITEM_ORDER = [("id", "ascending"), ("serial", "ascending")]
+_BOUNDS = pa.list_(pa.float32())
+_VISIT = {"id": pa.int64(), "item_block": pa.int32(), "columns": pa.list_(pa.int32())}
 _VISITS = pa.schema(_VISIT)
-_SCREENS = pa.schema(_VISIT | {"uppers": _NUMBERS, "lowers": _NUMBERS, "promise": pa.float64()})
-_LISTS = pa.schema({"id": pa.int64(), "vec_ids": _IDS, "scores": _NUMBERS})
+_SCREENS = pa.schema(_VISIT | {"uppers": _BOUNDS, "lowers": _BOUNDS, "promise": pa.float64()})
+_LISTS = pa.schema(
+    {"id": pa.int64(), "vec_ids": pa.list_(pa.int64()), "scores": pa.list_(pa.float64())}
+)
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -56,6 +60,12 @@ def quantise(vectors: pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(fields, list(CODE_FIELDS))
 
 
+def with_codes(rows: pa.Table) -> pa.Table:
+    """Add the `CODE_FIELDS` of each row's `vector`."""
+    fields = quantise(rows["vector"].combine_chunks()).flatten()
+    return pa.table([*rows.columns, *fields], names=[*rows.column_names, *CODE_FIELDS])
+
+
 class Quantised(NamedTuple):
     """The `CODE_FIELDS` of equally long vectors."""
 
@@ -121,20 +131,20 @@ def survivors(queries: pa.Table, items: pa.Table, k: int, skip_own: bool) -> Ite
 
 
 def screen_tile(queries: pa.Table, items: pa.Table, k: int, skip_own: bool) -> pa.Table:
-    """Per query: its survivors' `serials` and `uppers`, the `k` best `lowers` and the top upper.
+    """Per query: its survivors' `columns` and `uppers`, the `k` best `lowers` and the top upper.
 
     For a crowd the first two are empty.
     """
     if not len(queries) or not len(items):
         return _SCREENS.empty_table()
-    items, found = items.sort_by("id"), []
-    serials, block = items["serial"].to_numpy(), items["item_block"][0]
+    items, block, found = items.sort_by(_ITEM_ORDER), items["item_block"][0], []
     for some, rows, columns, lower, upper in survivors(queries, items, k, skip_own):
         counts, promise = np.bincount(rows, minlength=len(some)), np.full(len(some), -np.inf)
         np.maximum.at(promise, rows, upper)
         n_named = np.where(counts <= NAMED_PER_NEIGHBOUR * k, counts, 0)
-        named = (to_lists(each[n_named[rows] > 0], n_named) for each in (serials[columns], upper))
-        lowers = to_lists(lower[_places(rows) < k], counts.clip(max=k))
+        entries = columns.astype(np.int32), _rounded(upper, np.inf)
+        named = (to_lists(each[n_named[rows] > 0], n_named) for each in entries)
+        lowers = to_lists(_rounded(lower[_places(rows) < k], -np.inf), counts.clip(max=k))
         fields = [some["id"].to_numpy(), pa.repeat(block, len(some)), *named, lowers, promise]
         found.append(pa.record_batch(fields, schema=_SCREENS).filter(counts > 0))
     return pa.Table.from_batches(found).combine_chunks()
@@ -157,16 +167,19 @@ def plan_visits(screens: Batches, k: int) -> Batches:
         for screen in reaching:
             if screen["promise"] >= heap[0]:
                 stays = (upper >= heap[0] for upper in screen["uppers"])
-                yield screen | {"serials": list(compress(screen["serials"], stays))}
+                yield screen | {"columns": list(compress(screen["columns"], stays))}
 
     return _per_query(screens, visits, _VISITS)
 
 
 def rescore_block(visits: pa.Table, items: pa.Table, k: int, skip_own: bool) -> pa.Table:
-    """Each visitor's `k` best survivors in the block, best first, by the original `vector`."""
+    """Each visitor's `k` best survivors in the block, best first, by the original `vector`.
+
+    No codes come along, so a block that holds a visitor's crowd is quantised anew.
+    """
     if not len(visits):
         return _LISTS.empty_table()
-    items, width = items.sort_by("id"), len(items["vector"][0])
+    items, width = items.sort_by(_ITEM_ORDER), len(items["vector"][0])
     item_ids, item_vectors = items["id"].to_numpy(), to_matrix(items["vector"], width)
 
     def best_of(some: pa.Table, rows: np.ndarray, columns: np.ndarray) -> pa.RecordBatch:
@@ -176,12 +189,12 @@ def rescore_block(visits: pa.Table, items: pa.Table, k: int, skip_own: bool) ->
         lists = to_lists(item_ids[columns[best]], counts), to_lists(scores[best], counts)
         return pa.record_batch([some["id"].to_numpy(), *lists], schema=_LISTS)
 
-    serials = visits["serials"].combine_chunks()
-    columns = pc.index_in(serials.flatten(), items["serial"].combine_chunks()).to_numpy()
-    found = [best_of(visits, pc.list_parent_indices(serials).to_numpy(), columns)]
-    crowded = visits.filter(pc.equal(pc.list_value_length(serials), 0))
-    for pairs in survivors(crowded, items, k, skip_own):
-        found.append(best_of(pairs.queries, pairs.rows, pairs.columns))
+    named = visits["columns"].combine_chunks()
+    found = [best_of(visits, pc.list_parent_indices(named).to_numpy(), named.flatten().to_numpy())]
+    crowded = visits.filter(pc.equal(pc.list_value_length(named), 0))
+    if len(crowded):
+        for pairs in survivors(with_codes(crowded), with_codes(items), k, skip_own):
+            found.append(best_of(pairs.queries, pairs.rows, pairs.columns))
     return pa.Table.from_batches(found).combine_chunks()
 
 
@@ -206,6 +219,12 @@ def _per_query(
         yield pa.RecordBatch.from_pylist(finished, schema)
 
 
+def _rounded(bounds: np.ndarray, towards: float) -> np.ndarray:
+    """Bounds in single precision, moved outwards so that they still hold."""
+    with np.errstate(over="ignore"):
+        return np.nextafter(bounds.astype(np.float32), towards)
+
+
 def _places(rows: np.ndarray) -> np.ndarray:
     """Number the equal entries of sorted `rows`, from 0."""
     return np.arange(len(rows)) - np.searchsorted(rows, rows)

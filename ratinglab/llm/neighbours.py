@@ -89,10 +89,11 @@ def nearest_neighbours(
 
     demand = F.ceil(F.count("*") / block_rows).cast("int").alias("n_lanes")
     lanes = dimension(visits.groupBy("item_block").agg(demand), "item_block")
-    visitors = lookup(visits, lanes).join(asked.hint("merge"), "id")
+    visitors = lookup(visits, lanes).join(asked.drop(*CODE_FIELDS).hint("merge"), "id")
+    visited = lookup(items.drop(*CODE_FIELDS), lanes, how="inner")
     return (
         in_lanes(visitors, _one_of(F.col("n_lanes")))
-        .cogroup(in_lanes(lookup(items, lanes, how="inner"), _each_of(F.col("n_lanes"))))
+        .cogroup(in_lanes(visited, _each_of(F.col("n_lanes"))))
         .applyInArrow(lambda left, right: rescore_block(left, right, k, skip_own), LIST_SCHEMA)
         .repartition("id")
         .sortWithinPartitions("id")

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from ratinglab.llm import jobs
-from ratinglab.llm.kernels.int8_tiles import plan_visits, quantise, screen_tile, survivors
+from ratinglab.llm.kernels.int8_tiles import plan_visits, screen_tile, survivors, with_codes
 from ratinglab.llm.neighbours import nearest_neighbours
 from ratinglab.llm.sql import statement
 from tests.comparison import assert_same_rows
@@ -30,9 +30,8 @@ def brute_force(queries, rows, k):
 
 def coded(vectors, block=0):
     ids = np.arange(len(vectors)) + block * len(vectors)
-    codes = pa.Table.from_struct_array(quantise(pa.array(list(vectors))))
     address = {"id": ids, "serial": ids, "item_block": np.full(len(ids), block, np.int32)}
-    return pa.table(address | {name: codes[name] for name in codes.column_names})
+    return with_codes(pa.table(address | {"vector": list(vectors)}))
 
 
 def score_bounds(queries, items):
@@ -70,7 +69,7 @@ def test_many_tiles_leave_the_same_few_survivors_as_one():
     screens = pa.concat_tables(screen_tile(coded(queries), block, 5, False) for block in blocks)
     in_order = screens.sort_by([("id", "ascending"), ("promise", "descending")])
     visits = pa.Table.from_batches(plan_visits(in_order.to_batches(), 5)).to_pylist()
-    pairs = {(visit["id"], serial) for visit in visits for serial in visit["serials"]}
+    pairs = {(v["id"], 200 * v["item_block"] + column) for v in visits for column in v["columns"]}
     nearest = np.argsort(-queries @ items.T)[:, :5]
     assert pairs >= {(query, item) for query, own in enumerate(nearest) for item in own}
     lower, upper = score_bounds(queries, items)
@@ -83,7 +82,7 @@ def test_a_crowd_of_near_copies_is_searched_exactly_and_its_pairs_are_not_listed
     drawn = random.normal(size=(900, 8))
     drawn[::3] = 3 + random.normal(size=(300, 8)) / 10_000
     screens = screen_tile(coded(drawn[:30:3]), coded(drawn), 3, False)
-    assert screens["serials"].to_pylist() == [[]] * 10
+    assert screens["columns"].to_pylist() == [[]] * 10
     rows = list(enumerate(drawn.astype(np.float32).tolist()))
     vectors = spark.createDataFrame(rows, VECTORS)
     found = nearest_neighbours(vectors.where("vec_id % 4 = 0"), vectors, 3, True, 8 * 40)
@@ -116,3 +115,7 @@ def test_the_bounds_hold_where_squares_vanish_or_overflow(scale):
     lower, upper = score_bounds(queries, items * scale)
     exact = queries @ (items * scale).T
     assert np.isfinite([lower, upper]).all() and ((lower <= exact) & (exact <= upper)).all()
+    screens = screen_tile(coded(queries), coded(items * scale), 3, False)
+    visits = pa.Table.from_batches(plan_visits(screens.to_batches(), 3))
+    for nearest, columns in zip(np.argsort(-exact), visits["columns"].to_pylist(), strict=True):
+        assert set(nearest[:3]) <= set(columns)
