@@ -138,7 +138,7 @@ def pack_block(rows: pa.Table, vector_type: type) -> pa.Table:
 
 
 def _by_size(owner: np.ndarray, cells: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Batches of owners with similarly many `cells`: the owners, their cells, and which are real."""
+    """Batches of owners with similarly many `cells`: owners, their cells, and which are real."""
     sizes = np.bincount(owner[cells])
     starts = np.cumsum(sizes) - sizes
     present = np.flatnonzero(sizes)
