@@ -9,6 +9,9 @@ returns only the sums of pairs with enough common users. A history reaches it in
 * A longer one sends each stripe that it touches, once, the part of it from that stripe on. That is
   at most one packed entry per pair and one per rating, and far fewer the longer it is.
 
+That traffic is many times the size of the ratings. So the stripes take turns: a turn shuffles only
+what its stripes need, stores their sums and releases the shuffle before the next begins.
+
 Every user counts, and no key overloads a task:
 
 * Movies whose audiences' histories would fill much of a stripe form the last one, so other stripes
@@ -22,6 +25,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -41,18 +45,26 @@ from ratinglab.operators.evaluation import SUPPORT_CUTOFF
 from ratinglab.operators.lookup import Dimension, dimension, lookup
 from ratinglab.operators.ordering import top_per_group
 from ratinglab.runtime import task_slots
-from ratinglab.sources.storage import checkpoint, scratch_table
+from ratinglab.sources.storage import Checkpoints, checkpoint, scratch_table
 
 MIN_COMMON = SUPPORT_CUTOFF + 1
 MIN_CORRELATION = 1e-9
 STRIPE_ENTRIES = 4_000_000
+TASK_RATINGS = 500_000
 BULK_HISTORY = 5_000
 SEGMENT_RATINGS = 1024
 SHORT_HISTORY = 32
 
+# A turn's stripes receive at most about this many entries for each rating of the whole table, but a
+# turn has enough stripes to keep the task slots busy for this many waves.
+TURN_ENTRIES_PER_RATING = 16
+MIN_TURN_WAVES = 4
+
 # A spread this small against the sum of squares is rounding: the values do not vary.
 FLAT_SHARE = 1e-13
 
+_SEGMENT = ("user_id", "segment")
+
 
 def co_rating_sums(cells: DataFrame, min_common: int = MIN_COMMON) -> DataFrame:
     """One row per unordered pair of movies with `min_common` or more common users.
@@ -67,14 +79,24 @@ def co_rating_sums(cells: DataFrame, min_common: int = MIN_COMMON) -> DataFrame:
     bulk = _bulk_accounts(users, at_most=min_common // 2)
 
     regular = lookup(cells, users.where(~F.col("user_id").isin(bulk)), how="inner")
-    *traffic, n_stripes, n_tasks = stripe_traffic(regular)
-    parcels, packets = (rows.repartitionById(n_tasks, "task").groupBy("task") for rows in traffic)
-
-    def frequent(task: tuple[pa.Scalar], stripe: pa.Table, summed: pa.Table) -> pa.Table:
-        sees_all_users = task[0].as_py() < n_stripes
-        return stripe_sums(stripe, summed, min_common - len(bulk) if sees_all_users else 1)
+    parcels, packets, n_stripes, n_tasks, n_turns, histories_kept = stripe_traffic(regular)
+
+    def sums_of(turn: int) -> DataFrame:
+        def frequent(place: tuple[pa.Scalar], stripe: pa.Table, summed: pa.Table) -> pa.Table:
+            sees_all_users = place[0].as_py() * n_turns + turn < n_stripes
+            return stripe_sums(stripe, summed, min_common - len(bulk) if sees_all_users else 1)
+
+        own_parcels, own_packets = (
+            rows.where(f"task % {n_turns} = {turn}")
+            .withColumn("task", F.expr(f"int(task DIV {n_turns})"))
+            .repartitionById(math.ceil(n_tasks / n_turns), "task")
+            .groupBy("task")
+            for rows in (parcels, packets)
+        )
+        return checkpoint(own_parcels.cogroup(own_packets).applyInArrow(frequent, SUMS_SCHEMA))
 
-    found = parcels.cogroup(packets).applyInArrow(frequent, SUMS_SCHEMA)
+    found = reduce(DataFrame.union, map(sums_of, range(n_turns)))
+    histories_kept.clear()
     sums = found.groupBy("movie_id", "neighbour_id")
     sums = sums.agg(*(F.sum(name).alias(name) for name in ("n_common", *SUMS)))
     if bulk:
@@ -85,61 +107,76 @@ def co_rating_sums(cells: DataFrame, min_common: int = MIN_COMMON) -> DataFrame:
 class StripeTraffic(NamedTuple):
     """What each `task` needs for `stripe_sums`: `parcels` of histories, and `packets` of sums.
 
-    The tasks from number `n_stripes` on share the stripe of the popular movies.
+    The tasks from number `n_stripes` on share the stripe of the popular movies. The tasks are best
+    run in `n_turns`, and `stored` holds what the two tables read.
     """
 
     parcels: DataFrame
     packets: DataFrame
     n_stripes: int
     n_tasks: int
+    n_turns: int
+    stored: Checkpoints
 
 
 def stripe_traffic(cells: DataFrame) -> StripeTraffic:
     """Address `cells`, which also have the `length` of their user's history, to the stripes."""
-    loads = cells.groupBy("movie_id").agg(F.sum("length").alias("load"))
-    movies = dimension(loads, "movie_id", total=F.coalesce(F.sum("load"), F.lit(1)))
-    task_load = min(STRIPE_ENTRIES, movies.measures["total"] / task_slots(cells.sparkSession))
+    loads = cells.groupBy("movie_id").agg(F.sum("length").alias("load"), F.count("*").alias("n"))
+    totals = {"total": F.expr("coalesce(sum(load), 1)"), "n": F.expr("coalesce(sum(n), 1)")}
+    movies, slots = dimension(loads, "movie_id", **totals), task_slots(cells.sparkSession)
+    task_load = min(STRIPE_ENTRIES, movies.measures["total"] / slots)
     is_popular = F.col("load") > task_load / 2
     (popular_load,) = movies.frame.agg(F.sum(F.when(is_popular, F.col("load")))).fillna(0).first()
     last = max(math.ceil((movies.measures["total"] - popular_load) / task_load), 1)
     n_parts = max(math.ceil(popular_load / task_load), 1)
     stripe = F.when(is_popular, last).otherwise(F.pmod(F.hash("movie_id"), F.lit(last)))
+    needed = movies.measures["total"] / movies.measures["n"] / TURN_ENTRIES_PER_RATING
+    n_turns = max(min(math.ceil(needed), (last + n_parts) // (MIN_TURN_WAVES * slots)), 1)
 
     segment = F.pmod(F.xxhash64("movie_id"), F.ceil(F.col("length") / SEGMENT_RATINGS))
     entries = F.sort_array(F.collect_list(F.struct("stripe", "movie_id", "value")))
-    segments = checkpoint(
+    stored = Checkpoints()
+    segments = stored.add(
         lookup(cells, movies.select(stripe.alias("stripe")), how="inner")
-        .groupBy("user_id", "length", segment)
+        .withColumn("segment", segment)
+        .repartition(max(math.ceil(movies.measures["n"] / TASK_RATINGS), slots), *_SEGMENT)
+        .groupBy(*_SEGMENT, "length")
         .agg(entries.alias("entries"))
+        .select("user_id", "length", "entries.stripe", "entries.movie_id", "entries.value")
     )
     is_short = F.col("length") <= min(last, SHORT_HISTORY, SEGMENT_RATINGS)
-    owner = f"e -> e.stripe + if(e.stripe = {last}, pmod(hash(e.movie_id), {n_parts}), 0)"
+    owner = f"(s, movie) -> s + if(s = {last}, pmod(hash(movie), {n_parts}), 0)"
     packets = (
         segments.where(is_short)
-        .selectExpr("entries.movie_id", "entries.value", f"transform(entries, {owner}) AS task")
+        .selectExpr("movie_id", "value", f"zip_with(stripe, movie_id, {owner}) AS task")
         .mapInArrow(history_sums, PACKET_SCHEMA)
     )
-    own_stripes = F.array_distinct("entries.stripe")
+    if n_turns > 1:
+        packets = stored.add(packets)
+    own_stripes = F.array_distinct("stripe")
     of_long_histories = (
         segments.where(F.col("length") > SEGMENT_RATINGS)
         .select("user_id", F.explode(own_stripes).alias("stripe"))
         .groupBy("user_id")
         .agg(F.collect_set("stripe").alias("stripes"))
     )
+    # A segment may lack a stripe that the rest of its history touches.
+    first = """if(array_contains(stripe, target), array_position(stripe, target),
+                  array_position(sort_array(concat(stripe, array(target))), target))"""
+    task = f"target + if(target = {last}, pmod(hash(user_id), {n_parts}), 0)"
     parcels = (
         lookup(segments.where(~is_short), dimension(of_long_histories, "user_id"))
         .withColumn("target", F.explode(F.coalesce("stripes", own_stripes)))
-        .where("target <= element_at(entries, -1).stripe")
-        .withColumn("entries", F.expr("filter(entries, entry -> entry.stripe >= target)"))
+        .where("target <= element_at(stripe, -1)")
+        .withColumn("first", F.expr(f"int({first})"))
         .selectExpr(
-            f"target + if(target = {last}, pmod(hash(user_id), {n_parts}), 0) AS task",
-            "size(entries) - size(array_remove(entries.stripe, target)) AS n_own",
+            f"{task} AS task",
+            "size(stripe) - size(array_remove(stripe, target)) AS n_own",
             "user_id",
-            "entries.movie_id",
-            "entries.value",
+            *(f"slice({name}, first, size(stripe)) AS {name}" for name in ("movie_id", "value")),
         )
     )
-    return StripeTraffic(parcels, packets, last, last + n_parts)
+    return StripeTraffic(parcels, packets, last, last + n_parts, n_turns, stored)
 
 
 def correlated_movies(ratings: DataFrame, k: int = 20, min_common: int = MIN_COMMON) -> DataFrame:

@@ -74,9 +74,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once and cut its lineage. Suits summaries that later steps read whole."""
+    """Compute `frame` once and cut its lineage. Suits summaries that later steps read whole.
+
+    The shuffle files behind it are released at once. Left to Spark, they would stay until the
+    driver happens to collect its garbage, and a loop could fill the disks before that.
+    """
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    own_plan = frame.select("*")
+    stored = own_plan.checkpoint()
+    _release_shuffles(own_plan)
+    return stored
 
 
 def measured_checkpoint(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -86,6 +93,40 @@ def measured_checkpoint(frame: DataFrame, **measures: Column) -> tuple[DataFrame
     return checkpoint(frame.observe(observation, *named)), observation.get
 
 
+class Checkpoints:
+    """Makes checkpoints, and removes those that it made once their reader is done with them."""
+
+    def __init__(self) -> None:
+        self._made: list[DataFrame] = []
+
+    def add(self, frame: DataFrame) -> DataFrame:
+        """Like `checkpoint`."""
+        stored = checkpoint(frame)
+        self._made.append(stored)
+        return stored
+
+    def add_measured(self, frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+        """Like `measured_checkpoint`."""
+        stored, found = measured_checkpoint(frame, **measures)
+        self._made.append(stored)
+        return stored, found
+
+    def replace(self, frame: DataFrame) -> DataFrame:
+        """Like `add`. The earlier checkpoints, which `frame` may read, are removed afterwards."""
+        stored = checkpoint(frame)
+        self.clear()
+        self._made.append(stored)
+        return stored
+
+    def clear(self) -> None:
+        """Remove all checkpoints made so far. They cannot be read again."""
+        while self._made:
+            stored = self._made.pop()
+            folder = stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
+            file_system, made_here = locate(stored.sparkSession, folder)
+            file_system.delete(made_here, True)
+
+
 def scratch_table(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `frame` once into a new Parquet table.
 
@@ -121,6 +162,15 @@ class ScratchSeries:
         return stored
 
 
+def _release_shuffles(computed: DataFrame) -> None:
+    """Spare a plan that reads a live RDD, such as a stream's batch: others may use its shuffles."""
+    execution = computed._jdf.queryExecution()
+    leaves = execution.optimizedPlan().collectLeaves()
+    sources = map(leaves.apply, range(leaves.size()))
+    if all(each.rdd().isCheckpointed() for each in sources if each.nodeName().endswith("RDD")):
+        execution.toRdd().cleanShuffleDependencies(False)
+
+
 def _write_scratch(
     frame: DataFrame, partition_by: Sequence[str] = ()
 ) -> tuple[DataFrame, Callable[[], object]]:

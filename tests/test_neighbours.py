@@ -17,6 +17,7 @@ from ratinglab.operators.recommend import recommend_from_effects
 from ratinglab.operators.staged_fit import MOVIE, USER
 from ratinglab.plans import recommendations
 from ratinglab.runtime import literal_table
+from ratinglab.sources.storage import checkpoint
 from ratinglab.sources.tables import SCHEMAS
 from tests.comparison import assert_same_rows, stated_rows
 from tests.samples import HARD_IDS, ratings_frame, tasteful_ratings
@@ -50,6 +51,27 @@ def test_co_rating_sums_count_every_user(spark, monkeypatch, limits):
     assert all(list(row[2:]) == frequent[row[:2]] for row in found)
 
 
+def test_stripes_that_take_turns_find_each_pair_once(spark, monkeypatch):
+    rows = [row[:3] for row in tasteful_ratings(range(30), range(100, 160), 0.6)]
+    rows += [(user, movie, 1.0 + user % 4) for user in range(50, 900) for movie in (100, 101)]
+    cells = literal_table(spark, rows, "user_id BIGINT, movie_id BIGINT, value DOUBLE")
+
+    def sums():
+        found = co_ratings.co_rating_sums(cells, min_common=7).collect()
+        return sorted((*sorted(row[:2]), row.n_common, row.x + row.y, row.xy) for row in found)
+
+    def recorded(frame):
+        turns.append(checkpoint(frame))
+        return turns[-1]
+
+    at_once, turns = sums(), []
+    monkeypatch.setattr(co_ratings, "STRIPE_ENTRIES", 3000)
+    monkeypatch.setattr(co_ratings, "task_slots", lambda _: 1)
+    monkeypatch.setattr(co_ratings, "checkpoint", recorded)
+    assert sums() == at_once
+    assert len(turns) > 1 and all(0 < turn.count() < len(at_once) for turn in turns)
+
+
 def entries_by_task(spark, histories):
     rows = [(user, movie, 1.0, len(own)) for user, own in enumerate(histories) for movie in own]
     cells = literal_table(spark, rows, "user_id BIGINT, movie_id BIGINT, value DOUBLE, length INT")
