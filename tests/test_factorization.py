@@ -24,6 +24,7 @@ from ratinglab.runtime import literal_table
 from ratinglab.sources.outputs import Outputs
 from ratinglab.sources.tables import SCHEMAS, read_table, usable_ratings
 from tests.comparison import assert_same_rows, stated_rows
+from tests.footprint import checkpoint_folders
 from tests.samples import HARD_IDS, random_vector, ratings_frame, tasteful_ratings
 
 RANK = 3
@@ -201,6 +202,37 @@ def test_the_search_marks_one_winner(ratings, monkeypatch, shared_pass_waves):
     assert search.fold_scores.count() == 6
 
 
+@pytest.mark.parametrize("chained_bytes", [0, 1 << 30], ids=["stored steps", "chained steps"])
+def test_more_iterations_keep_no_more_on_disk(spark, ratings, start, monkeypatch, chained_bytes):
+    monkeypatch.setattr(rating_blocks, "CHAINED_BYTES", chained_bytes)
+    monkeypatch.setattr(rating_blocks, "ITERATIONS_PER_CHECKPOINT", 1)
+    blocks = RatingBlocks(ratings, [Model(RANK, 0.1)], exact=True)
+    to_users = blocks.from_vectors("movie", start)
+    before = checkpoint_folders(spark)
+    solved = blocks.factors("user", blocks.iterate(to_users, 3))
+    assert len(checkpoint_folders(spark) - before) == (1 if chained_bytes else 2)
+    *_, (users, _) = alternate(ROWS, 4)
+    expected = [(key, vector.tolist()) for key, vector in users.items()]
+    assert_same_rows(solved.select("user_id", "factors"), expected)
+
+
+def test_folds_that_take_turns_score_alike_and_leave_no_blocks(spark, ratings, monkeypatch):
+    def errors():
+        blocks, rows, kept = RatingBlocks(ratings, [Model(RANK, 0.1)], folds=2, seed=4), [], []
+        before = checkpoint_folders(spark)
+        for group in blocks.passes():
+            rows += group.held_errors("movie", group.step("user", group.from_seed())).collect()
+            kept.append(len(checkpoint_folders(spark) - before))
+        assert not checkpoint_folders(spark) - before
+        return rows, kept
+
+    together, kept = errors()
+    monkeypatch.setattr(rating_blocks, "SHARED_PASS_WAVES", 0)
+    in_turn, kept_in_turn = errors()
+    assert_same_rows(in_turn, together, tolerance=1e-5)
+    assert kept_in_turn == 2 * kept
+
+
 def test_settings_must_be_positive():
     with pytest.raises(ValueError, match="positive"):
         FactorSettings(reg_user=0)
