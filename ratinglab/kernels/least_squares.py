@@ -214,12 +214,15 @@ class _Block:
 
     def errors(self, partners: np.ndarray, vectors: np.ndarray, held: bool) -> np.ndarray:
         """Per owner, over its scorable rows: their count, squared error and partners' two norms."""
-        cells = np.flatnonzero(self.held == held)
-        owner, partners = self.owner[cells], partners[self.partner[cells]]
-        miss = self.mean[cells] - np.vecdot(vectors[owner], partners)
-        per_cell = (1, miss**2 + self.deviation[cells] ** 2, *_norms(partners))
-        weighted = (np.where(np.isfinite(miss), self.n[cells] * each, 0) for each in per_cell)
-        return np.array([np.bincount(owner, each, len(self.ids)) for each in weighted], float)
+        chosen, totals = np.flatnonzero(self.held == held), np.zeros((4, len(self.ids)))
+        for start in range(0, len(chosen), BATCH_CELLS):
+            cells = chosen[start : start + BATCH_CELLS]
+            owner, others = self.owner[cells], partners[self.partner[cells]]
+            miss = self.mean[cells] - np.vecdot(vectors[owner], others)
+            per_cell = (1, miss**2 + self.deviation[cells] ** 2, *_norms(others))
+            for total, each in zip(totals, per_cell, strict=True):
+                np.add.at(total, owner, np.where(np.isfinite(miss), self.n[cells] * each, 0))
+        return totals
 
 
 def _solve_penalised(

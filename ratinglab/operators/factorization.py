@@ -36,6 +36,9 @@ SETTINGS_SCHEMA = (
 TUNING_ITERATIONS = 20
 TUNING_SEED = 4
 
+# Newcomers have few ratings, so their blocks hold nearly a vector of doubles for every cell.
+FOLD_IN_BLOCK_SHARE = 0.125
+
 
 @dataclass(frozen=True)
 class FactorSettings:
@@ -260,7 +263,7 @@ def fold_in_users(model: FactorModel, ratings: DataFrame) -> DataFrame:
     """
     rows = model.users.not_matching(model.movies.matching(ratings))
     one_side = Model(model.settings.n_factors, model.settings.reg_user)
-    blocks = RatingBlocks(rows, [one_side], exact=True)
+    blocks = RatingBlocks(rows, [one_side], exact=True, block_share=FOLD_IN_BLOCK_SHARE)
     solved = blocks.factors("user", blocks.from_vectors("movie", model.movies.frame))
     return solved.selectExpr("user_id", "n", "factors", "sqrt(squares / n) AS fit_rmse")
 

@@ -86,7 +86,8 @@ class RatingBlocks:
 
     With `folds`, every model is fitted once per random fold of the rows, on the other folds.
     Vectors are sent and multiplied in single precision unless `exact` is set. Ratings may bring a
-    `user_prior` and a `movie_prior`: a penalty that the key's squared length bears once.
+    `user_prior` and a `movie_prior`: a penalty that the key's squared length bears once. A
+    `block_share` below 1 makes smaller blocks, which take less memory and send more messages.
 
     A side's messages, and whatever is computed from them, can be read until that side sends again
     or `release` is called.
@@ -99,6 +100,7 @@ class RatingBlocks:
         folds: int = 1,
         seed: int = 0,
         exact: bool = False,
+        block_share: float = 1.0,
     ) -> None:
         spark = ratings.sparkSession
         self.folds, self.seed = folds, seed
@@ -119,7 +121,8 @@ class RatingBlocks:
         self.typical_rating = totals["mean"] or 0.0
 
         rank, slots = max(model.rank for model in models), task_slots(spark)
-        blocks_per_model = max(totals["cells"], 1) * rank / BLOCK_NUMBERS
+        block_numbers = block_share * BLOCK_NUMBERS
+        blocks_per_model = max(totals["cells"], 1) * rank / block_numbers
         affordable = int(SHARED_PASS_WAVES * slots / (folds * blocks_per_model))
         self.models_per_pass = min(max(affordable, 1), len(models))
         self.folds_per_pass = folds if affordable else 1
@@ -129,7 +132,7 @@ class RatingBlocks:
         self.blocks_per_side = min(filling, worthwhile)
         self.solver = BlockSolver(tuple(models), np.float64 if exact else np.float32)
 
-        part_cells = max(int(HOT_BLOCK_SHARE * BLOCK_NUMBERS / rank), 1)
+        part_cells = max(int(HOT_BLOCK_SHARE * block_numbers / rank), 1)
         hot = self._for_both_sides(partial(self._split_keys, part_cells))
         hot_share = max(keys.measures["cells"] for keys in hot.values()) / max(totals["cells"], 1)
         self.split_blocks = max(math.ceil(hot_share * self.blocks_per_side), 2) if hot_share else 0

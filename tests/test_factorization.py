@@ -1,14 +1,16 @@
 """The factor solver, against alternating least squares written out row by row."""
 
 import random
+import tracemalloc
 from collections import defaultdict
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ratinglab.kernels.least_squares import SOLVING_ARRAYS, Model
+from ratinglab.kernels.least_squares import SOLVING_ARRAYS, BlockSolver, Model, pack_block
 from ratinglab.operators import rating_blocks
 from ratinglab.operators.factor_updates import continue_training
 from ratinglab.operators.factorization import (
@@ -137,6 +139,25 @@ def test_a_step_reads_less_than_half_of_a_block(spark):
     assert 2 * sum(len(block[name]) for name in SOLVING_ARRAYS) < sum(map(len, block))
 
 
+def test_scoring_a_block_never_holds_a_vector_per_cell():
+    rank, (owner, partner) = 20, np.indices((2000, 200)).reshape(2, -1)
+    constants = {"task": 0, "partner_task": 0, "spread": 1, "prior": 0.0, "held": False, "n": 1}
+    constants |= {"mean": 3.0, "deviation": 0.0}
+    columns = {name: np.full(len(owner), value) for name, value in constants.items()}
+    packed = pack_block(pa.table({"owner": owner, "partner": partner, **columns}), np.float64)
+    sent = {"ids": np.arange(200), "vectors": np.random.default_rng(0).random((200, rank))}
+    received = pa.table({"model": [0], **{name: [each.tobytes()] for name, each in sent.items()}})
+    tracemalloc.start()
+    try:
+        solved = BlockSolver((Model(rank, 0.1),), np.float64, "user").factors(packed, received)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    misses = 3.0 - sent["vectors"] @ solved["factors"][0].as_py()
+    assert solved["squares"].to_pylist() == pytest.approx([misses @ misses] * 2000)
+    assert peak < len(owner) * rank * 8 / 2
+
+
 def test_many_copies_of_a_rating_leave_the_folds_even(spark, awkward_dir):
     cells = RatingBlocks(usable_ratings(spark, awkward_dir), [Model(RANK, 0.1)], folds=5).cells
     sizes = [size for _, size in cells.groupBy("own_fold").sum("n").collect()]
