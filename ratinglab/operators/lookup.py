@@ -3,19 +3,24 @@
 A `Dimension` is computed once and measured. If it is small, it is broadcast and the rows never
 move. If not, both sides are shuffled, and the rows of the most frequent keys are spread over many
 tasks, each of which gets its own copy of those keys' entries.
+
+Large tables on two different keys would move the rows twice, the second time with all that the
+first added to them. Where it moves less, each key is hashed into bands instead, a row goes once to
+the tile of its two bands, and an entry goes to all tiles of its band (Afrati and Ullman, 2010).
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ratinglab.runtime import shuffle_partitions
+from ratinglab.runtime import shuffle_partitions, task_slots
 from ratinglab.sources.storage import measured_checkpoint
 
 BROADCAST_SETTING = "spark.ratinglab.broadcastBytes"
@@ -24,6 +29,7 @@ MAX_HASHED_BYTES = 64 * 1024 * 1024
 HOT_KEY_SAMPLE = 0.01
 MAX_HOT_KEYS = 4096
 MIN_SALTS = 64
+TILES_PER_SLOT = 2
 WORD_BYTES = 8
 
 
@@ -98,7 +104,11 @@ def lookup(rows: DataFrame, *dimensions: Dimension, how: str = "left") -> DataFr
 
     `how` is `left`, `inner`, `left_semi` or `left_anti`.
     """
-    joined, hot = rows, iter(_hot_keys(rows, [each for each in dimensions if not each.is_small]))
+    large = [each for each in dimensions if not each.is_small]
+    n_rows, hot_keys = _sample_keys(rows, large)
+    if how in ("left", "inner") and (bands := _bands_that_pay(rows, n_rows, large)):
+        return _tiled_join(rows, dimensions, _axes(bands, large, hot_keys), how)
+    joined, hot = rows, iter(hot_keys)
     for table in dimensions:
         if table.is_small:
             joined = _join(joined, F.broadcast(table.frame), table.keys, table.null_is_key, how)
@@ -119,44 +129,115 @@ def _bytes_sql(column: T.StructField) -> str:
     return str(WORD_BYTES)
 
 
-def _hot_keys(rows: DataFrame, tables: Sequence[Dimension]) -> list[Column]:
-    """For each table, whether a key is among the most frequent in one sample of `rows`.
+def _fingerprint(table: Dimension) -> str:
+    # Both sides must hash a key alike, even if one of them holds it in a narrower type.
+    types = dict(table.frame.dtypes)
+    keys = ", ".join(f"try_cast(`{key}` AS {types[key]})" for key in table.keys)
+    return f"xxhash64({keys})"
+
+
+def _sample_keys(rows: DataFrame, tables: Sequence[Dimension]) -> tuple[float, list[Column]]:
+    """From one sample: about how many `rows` there are, and per table whether a key is frequent.
 
     The sample steers only where rows go.
     """
     if not tables:
-        return []
-
-    def fingerprint(table: Dimension) -> str:
-        # Both sides must hash a key alike, even if one of them holds it in a narrower type.
-        types = dict(table.frame.dtypes)
-        keys = ", ".join(f"try_cast(`{key}` AS {types[key]})" for key in table.keys)
-        return f"xxhash64({keys})"
+        return 0, []
 
-    fingerprints = [fingerprint(table) for table in tables]
+    # The constant at the end counts all sampled rows.
+    fingerprints = [_fingerprint(table) for table in tables]
     most_frequent = (
         rows.sample(HOT_KEY_SAMPLE, seed=0)
-        .selectExpr(f"posexplode(array({', '.join(fingerprints)})) AS (number, fingerprint)")
+        .selectExpr(f"posexplode(array({', '.join(fingerprints)}, 0L)) AS (number, fingerprint)")
         .groupBy("number", "fingerprint")
         .count()
         .where("count > 1")
         .orderBy(F.desc("count"), "fingerprint")
-        .take(len(tables) * min(4 * shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS))
+        .take(len(tables) * min(4 * shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS) + 1)
     )
     tests = []
     for number, hashed in enumerate(fingerprints):
         hot = ", ".join(f"{row.fingerprint}L" for row in most_frequent if row.number == number)
         tests.append(F.expr(f"{hashed} IN ({hot})") if hot else F.lit(False))
-    return tests
+    n_sampled = sum(row["count"] for row in most_frequent if row.number == len(tables))
+    return n_sampled / HOT_KEY_SAMPLE, tests
+
+
+class _Axis(NamedTuple):
+    """One key's side of the tiles: how it is hashed, and how far apart its bands' tiles lie."""
+
+    fingerprint: Column
+    is_hot: Column
+    n_bands: int
+    stride: int
+
+
+def _bands_that_pay(rows: DataFrame, n_rows: float, tables: Sequence[Dimension]) -> dict:
+    """The number of bands by key, if `tables` have two and tiles save more than they copy."""
+    keys = list(dict.fromkeys(table.keys for table in tables))
+    if len(keys) != 2:
+        return {}
+    sizes = [max(sum(each.n_bytes for each in tables if each.keys == key), 1) for key in keys]
+    tiles = TILES_PER_SLOT * task_slots(rows.sparkSession)
+    balanced = min(round(math.sqrt(tiles * sizes[0] / sizes[1])), tiles)
+    down = max(balanced, math.ceil(sizes[0] / MAX_HASHED_BYTES))
+    across = max(math.ceil(tiles / down), math.ceil(sizes[1] / MAX_HASHED_BYTES))
+    copied = sizes[0] * (across - 1) + sizes[1] * (down - 1)
+    added = sum(table.n_bytes / max(table.n_rows, 1) for table in tables[:-1])
+    saved = n_rows * (added + (len(tables) - 1) * WORD_BYTES * len(rows.columns))
+    return dict(zip(keys, (down, across), strict=True)) if copied < saved else {}
+
+
+def _axes(bands: dict, tables: Sequence[Dimension], hot_keys: Sequence[Column]) -> dict:
+    keys, axes, stride = [table.keys for table in tables], {}, 1
+    for key, n_bands in bands.items():
+        first = keys.index(key)
+        axes[key] = _Axis(F.expr(_fingerprint(tables[first])), hot_keys[first], n_bands, stride)
+        stride *= n_bands
+    return axes
+
+
+def _tiled_join(rows: DataFrame, tables: Sequence[Dimension], axes: dict, how: str) -> DataFrame:
+    """Shuffle `rows` once for all `tables`. A hot key's rows are spread over all its bands."""
+    n_tiles = math.prod(axis.n_bands for axis in axes.values())
+    salt, tile = _salt(rows, n_tiles), F.lit(0)
+    for axis in axes.values():
+        place = F.when(axis.is_hot, F.floor(salt / axis.stride)).otherwise(axis.fingerprint)
+        tile += F.pmod(place, F.lit(axis.n_bands)) * axis.stride
+    joined = rows.withColumn("_tile", tile.cast("int")).repartitionById(n_tiles, "_tile")
+    for table in tables:
+        if table.is_small:
+            joined = _join(joined, F.broadcast(table.frame), table.keys, table.null_is_key, how)
+        else:
+            copies = _per_tile(table, axes).repartitionById(n_tiles, "_tile").hint("shuffle_hash")
+            joined = _join(joined, copies, (*table.keys, "_tile"), table.null_is_key, how)
+    return joined.drop("_tile")
 
 
-def _salted_join(rows: DataFrame, table: Dimension, is_hot: Column, how: str) -> DataFrame:
+def _per_tile(table: Dimension, axes: dict) -> DataFrame:
+    """Each entry once for every `_tile` in which rows may look for it."""
+    copies = table.frame.withColumn("_tile", F.lit(0))
+    for key, axis in axes.items():
+        bands = F.sequence(F.lit(0), F.lit(axis.n_bands - 1))
+        if key == table.keys:
+            home = F.pmod(axis.fingerprint, F.lit(axis.n_bands)).cast("int")
+            bands = F.when(axis.is_hot, bands).otherwise(F.array(home))
+        tile = F.col("_tile") + F.col("_band") * axis.stride
+        copies = copies.withColumn("_band", F.explode(bands)).withColumn("_tile", tile)
+    return copies.drop("_band")
+
+
+def _salt(rows: DataFrame, salts: int) -> Column:
     # The salt hashes a row's ids and the partition that it comes from. The latter separates exact
     # copies, and unlike a random number both are the same when a task has to run again.
+    ids = [name for name in rows.columns if name.endswith("_id")]
+    return F.pmod(F.hash(F.spark_partition_id(), *ids), F.lit(salts))
+
+
+def _salted_join(rows: DataFrame, table: Dimension, is_hot: Column, how: str) -> DataFrame:
     partitions = shuffle_partitions(rows.sparkSession)
     salts = max(partitions, MIN_SALTS)
-    ids = [name for name in rows.columns if name.endswith("_id")]
-    salt = F.pmod(F.hash(F.spark_partition_id(), *ids), F.lit(salts))
+    salt = _salt(rows, salts)
     salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     copies = table.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
@@ -170,6 +251,7 @@ def _join(
     rows: DataFrame, entries: DataFrame, keys: tuple[str, ...], null_is_key: bool, how: str
 ) -> DataFrame:
     names = {key: f"_key_{key}" for key in keys}
-    equals = "<=>" if null_is_key else "="
-    match = " AND ".join(f"`{key}` {equals} `{name}`" for key, name in names.items())
+    # Spark would shuffle the rows again if their tiles were compared null-safely.
+    equals = dict.fromkeys(keys, "<=>" if null_is_key else "=") | {"_tile": "="}
+    match = " AND ".join(f"`{key}` {equals[key]} `{name}`" for key, name in names.items())
     return rows.join(entries.withColumnsRenamed(names), F.expr(match), how).drop(*names.values())

@@ -1,6 +1,7 @@
 """Lookups, ranks, running totals and quantiles, against plain Python and NumPy."""
 
 import random
+from collections import Counter
 from itertools import accumulate
 
 import numpy as np
@@ -66,6 +67,24 @@ def test_lookup_spreads_the_copies_of_a_hot_key(spark, fixed_shuffles):
     assert max(size for _, size in sizes) < 30_000
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_two_large_tables_move_the_rows_once(spark, large_data_paths, capsys, how):
+    rows = spark.range(30_000, numPartitions=3).selectExpr(
+        "int(if(id % 3 = 0, 7, nullif(id % 400, 5))) AS user_id", "nullif(id % 301, 9) AS movie_id"
+    )
+    users = spark.range(350).selectExpr("id AS user_id", "2 * id AS of_user")
+    movies = spark.range(280).selectExpr("nullif(id, 9) AS movie_id", "3 * id AS of_movie")
+    tables = dimension(users, "user_id"), dimension(movies, "movie_id", null_is_key=True)
+    joined = lookup(rows, *tables, how=how)
+    joined.explain()
+    assert capsys.readouterr().out.count("Exchange") == 3
+
+    of_user, of_movie = dict(users.collect()), dict(movies.collect())
+    expected = [(*row, of_user.get(row[0]), of_movie.get(row[1])) for row in rows.collect()]
+    expected = [row for row in expected if how == "left" or None not in row[2:]]
+    assert Counter(map(tuple, joined.collect())) == Counter(expected)
+
+
 def test_rows_are_numbered_without_gaps_across_ranges_and_ties(spark, fixed_shuffles):
     rows = spark.range(3000, numPartitions=6).selectExpr("if(id % 3 = 0, 500, id * 7 % 1000) AS v")
     numbered = number_rows(rows, [F.desc("v")], "number").orderBy("number").collect()
