@@ -4,6 +4,8 @@ import time
 
 from pyspark.sql import functions as F
 
+from ratinglab.operators import lookup
+from ratinglab.plans import diagnostics
 from ratinglab.sources.storage import Checkpoints, checkpoint
 from tests.footprint import checkpoint_folders, shuffle_files
 
@@ -35,3 +37,14 @@ def test_checkpoints_remove_only_their_own_files(spark):
     assert sorted(rows.collect()) == [(3,), (4,), (5,)]
     series.clear()
     assert not checkpoint_folders(spark) - before and other.count() == 3
+
+
+def test_error_quantiles_shuffle_the_ratings_once(spark, awkward_dir, monkeypatch, request, capsys):
+    expected = diagnostics.approx_error_quantiles(spark, awkward_dir).collect()
+    request.getfixturevalue("large_data_paths")
+    monkeypatch.setattr(lookup, "task_slots", lambda _: 1)
+    found = diagnostics.approx_error_quantiles(spark, awkward_dir)
+    found.explain()
+    # One each for the ratings, the genres, both sides' vectors and the summary.
+    assert capsys.readouterr().out.count("Exchange") == 5
+    assert sorted(row[:2] for row in found.collect()) == sorted(row[:2] for row in expected)
