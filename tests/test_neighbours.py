@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ratinglab.kernels.top_scores import TileSearch
 from ratinglab.operators import co_ratings, vector_search
 from ratinglab.operators.additive import fit_effects
+from ratinglab.operators.lookup import dimension
 from ratinglab.operators.recommend import recommend_from_effects
 from ratinglab.operators.staged_fit import MOVIE, USER
 from ratinglab.plans import recommendations
@@ -258,3 +259,13 @@ def test_approximate_neighbours_are_nearly_the_nearest(spark, medium_dir, monkey
     np.fill_diagonal(cosines, -np.inf)
     rows = recommendations.approx_similar_movies(spark, medium_dir).collect()
     assert_nearly_best(rows, ids, ids, cosines)
+
+
+def test_lists_for_some_users_are_theirs_among_all(spark):
+    rated = ratings_frame(spark, tasteful_ratings(range(20), range(100, 130), 0.4))
+    catalogue, model = rated.select("movie_id").distinct(), fit_effects(rated, stages=[MOVIE, USER])
+    some = dimension(literal_table(spark, [[3], [8], [999]], "user_id BIGINT"), "user_id")
+    everybody = recommend_from_effects(model, catalogue, rated, 4).collect()
+    expected = [row for row in everybody if row.user_id in (3, 8)]
+    assert len(expected) == 8
+    assert_same_rows(recommend_from_effects(model, catalogue, rated, 4, only=some), expected)
