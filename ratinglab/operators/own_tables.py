@@ -80,9 +80,8 @@ class TableModel:
         A table with ratings also gets their absolute `error`. If the table has a column of either
         name, the new one gets underscores appended.
         """
-        rows = _by_position(table).withColumn("prediction", F.lit(self.mu).cast("double"))
-        for effect, biases in self.effects:
-            rows = _plus_bias(rows, _position(table, effect.column), biases)
+        keyed = [(_position(table, effect.column), biases) for effect, biases in self.effects]
+        rows = _predicted(_by_position(table), self.mu, keyed)
         names = [*table.columns, _unused("prediction", table.columns)]
         if self.roles.rating in table.columns:
             rating = F.col(_position(table, self.roles.rating)).try_cast("double")
@@ -125,14 +124,13 @@ def fit_table_model(table: DataFrame, roles: Roles, effects: Sequence[Effect]) -
     keys = [_position(table, effect.column) for effect in effects]
     rows = _with_roles(table, roles).select(*PAIR, "rating", *dict.fromkeys(keys))
     n, mu = rows.agg(F.count("*"), F.avg("rating")).first()
-    rows, fitted = rows.withColumn("prediction", F.lit(mu).cast("double")), []
-    for number, (effect, key) in enumerate(zip(effects, keys, strict=True), 1):
+    keyed, fitted = [], []
+    for effect, key in zip(effects, keys, strict=True):
         bias = F.expr("sum(rating - prediction)") / (F.count("*") + effect.penalty)
-        per_key = rows.groupBy(F.col(key).alias("key"))
+        per_key = _predicted(rows, mu, keyed).groupBy(F.col(key).alias("key"))
         biases = _biases(per_key.agg(F.count("*").alias("n"), bias.alias("bias")))
+        keyed.append((key, biases))
         fitted.append((effect, biases))
-        if number < len(effects):
-            rows = _plus_bias(rows, key, biases)
     return TableModel(roles, mu, n, fitted)
 
 
@@ -180,9 +178,16 @@ def _biases(table: DataFrame) -> Dimension:
     return dimension(table, "key", null_is_key=True)
 
 
-def _plus_bias(rows: DataFrame, key: str, biases: Dimension) -> DataFrame:
-    found = lookup(rows, biases.select("bias").renamed(key=key))
-    return found.withColumn("prediction", F.expr("prediction + bias")).drop("bias")
+def _predicted(
+    rows: DataFrame, mu: float | None, effects: Sequence[tuple[str, Dimension]]
+) -> DataFrame:
+    """Add `prediction`. All biases are looked up at once, so no join runs again to be sampled."""
+    tables = {
+        f"bias_{number}": biases.select("bias").renamed(key=key, bias=f"bias_{number}")
+        for number, (key, biases) in enumerate(effects)
+    }
+    prediction = sum(map(F.col, tables), F.lit(mu).cast("double"))
+    return lookup(rows, *tables.values()).withColumn("prediction", prediction).drop(*tables)
 
 
 def _unused(name: str, taken: Sequence[str]) -> str:

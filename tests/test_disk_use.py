@@ -5,8 +5,10 @@ import time
 from pyspark.sql import functions as F
 
 from ratinglab.operators import lookup
+from ratinglab.operators.own_tables import Effect, Roles, fit_table_model
 from ratinglab.plans import diagnostics
 from ratinglab.sources.storage import Checkpoints, checkpoint
+from tests.comparison import assert_same_rows
 from tests.footprint import checkpoint_folders, shuffle_files
 
 
@@ -48,3 +50,15 @@ def test_error_quantiles_shuffle_the_ratings_once(spark, awkward_dir, monkeypatc
     # One each for the ratings, the genres, both sides' vectors and the summary.
     assert capsys.readouterr().out.count("Exchange") == 5
     assert sorted(row[:2] for row in found.collect()) == sorted(row[:2] for row in expected)
+
+
+def test_a_table_model_shuffles_the_rows_once_for_two_large_effects(spark, request, capsys):
+    table = spark.range(5000).selectExpr("id % 20 AS who", "id % 13 AS what", "id % 5 AS stars")
+    effects = [Effect("what", 2.0), Effect("who", 3.0)]
+    model = fit_table_model(table, Roles("who", "what", "stars", None), effects)
+    expected = model.predict(table).collect()
+    request.getfixturevalue("large_data_paths")
+    scored = model.predict(table)
+    scored.explain()
+    assert capsys.readouterr().out.count("Exchange") == 3
+    assert_same_rows(scored, expected)
