@@ -50,7 +50,6 @@ from ratinglab.sources.storage import Checkpoints, checkpoint, scratch_table
 MIN_COMMON = SUPPORT_CUTOFF + 1
 MIN_CORRELATION = 1e-9
 STRIPE_ENTRIES = 4_000_000
-TASK_RATINGS = 500_000
 BULK_HISTORY = 5_000
 SEGMENT_RATINGS = 1024
 SHORT_HISTORY = 32
@@ -60,6 +59,11 @@ SHORT_HISTORY = 32
 TURN_ENTRIES_PER_RATING = 16
 MIN_TURN_WAVES = 4
 
+# A task sends out the histories of this many ratings. It takes fewer to occupy idle task slots, but
+# not so few that it has no pairs to sum.
+MAX_TASK_RATINGS = 500_000
+MIN_TASK_RATINGS = 50_000
+
 # A spread this small against the sum of squares is rounding: the values do not vary.
 FLAT_SHARE = 1e-13
 
@@ -135,11 +139,12 @@ def stripe_traffic(cells: DataFrame) -> StripeTraffic:
 
     segment = F.pmod(F.xxhash64("movie_id"), F.ceil(F.col("length") / SEGMENT_RATINGS))
     entries = F.sort_array(F.collect_list(F.struct("stripe", "movie_id", "value")))
-    stored = Checkpoints()
+    stored, n_ratings = Checkpoints(), movies.measures["n"]
+    task_ratings = min(max(n_ratings / slots, MIN_TASK_RATINGS), MAX_TASK_RATINGS)
     segments = stored.add(
         lookup(cells, movies.select(stripe.alias("stripe")), how="inner")
         .withColumn("segment", segment)
-        .repartition(max(math.ceil(movies.measures["n"] / TASK_RATINGS), slots), *_SEGMENT)
+        .repartition(math.ceil(n_ratings / task_ratings), *_SEGMENT)
         .groupBy(*_SEGMENT, "length")
         .agg(entries.alias("entries"))
         .select("user_id", "length", "entries.stripe", "entries.movie_id", "entries.value")
