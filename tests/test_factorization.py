@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratinglab.kernels.least_squares import SOLVING_ARRAYS, BlockSolver, Model, pack_block
-from ratinglab.operators import rating_blocks
+from ratinglab.operators import factor_updates, rating_blocks
 from ratinglab.operators.factor_updates import continue_training
 from ratinglab.operators.factorization import (
     FactorModel,
@@ -254,6 +254,19 @@ def test_folds_that_take_turns_score_alike_and_leave_no_blocks(spark, ratings, m
     assert kept_in_turn == 2 * kept
 
 
+def test_a_large_batch_takes_the_same_steps_without_broadcasting_vectors(ratings, monkeypatch):
+    def recorded(frame):
+        broadcast_columns.update(frame.columns)
+        return frame.hint("broadcast")
+
+    model, broadcast_columns = fit_factors(ratings, FactorSettings(RANK, iterations=1)), set()
+    expected = factor_updates.factor_steps(model, ratings).collect()
+    monkeypatch.setattr(factor_updates, "BATCH_BROADCAST_BYTES", 100)
+    monkeypatch.setattr(F, "broadcast", recorded)
+    assert_same_rows(factor_updates.factor_steps(model, ratings), expected)
+    assert not [name for name in broadcast_columns if name.endswith(("_vector", "_prior"))]
+
+
 def test_settings_must_be_positive():
     with pytest.raises(ValueError, match="positive"):
         FactorSettings(reg_user=0)
