@@ -58,7 +58,10 @@ MESSAGE_SCHEMA = "task INT, model INT, ids BINARY, vectors BINARY"
 _ROUTING = ("ids", "route_task", "route_length", "route_owner")
 OUTBOX_SCHEMA = ", ".join(["model INT", *(f"{name} BINARY" for name in ("vectors", *_ROUTING))])
 MOMENT_SCHEMA = "task INT, model INT, id BIGINT, spread INT, moments ARRAY<DOUBLE>"
-FACTOR_SCHEMA = "model INT, id BIGINT, n BIGINT, factors ARRAY<DOUBLE>, squares DOUBLE, cost DOUBLE"
+FACTOR_SCHEMA = (
+    "model INT, id BIGINT, n BIGINT, factors ARRAY<DOUBLE>, squares DOUBLE, cost DOUBLE,"
+    " is_split BOOLEAN"
+)
 ERROR_SCHEMA = "task BIGINT, model BIGINT, n DOUBLE, squares DOUBLE"
 
 _ADDRESS = {"task": pa.int32(), "model": pa.int32()}
@@ -69,7 +72,7 @@ _MOMENTS = pa.schema(
 )
 _FACTORS = pa.schema(
     {"model": pa.int32(), "id": pa.int64(), "n": pa.int64(), "factors": pa.list_(pa.float64())}
-    | {"squares": pa.float64(), "cost": pa.float64()}
+    | {"squares": pa.float64(), "cost": pa.float64(), "is_split": pa.bool_()}
 )
 
 # A moment matrix sums z z' over rows, where z is the partner's vector followed by these entries.
@@ -311,6 +314,7 @@ class BlockSolver(NamedTuple):
                 to_lists(vectors.ravel(), np.full(len(n), model.rank)),
                 squares,
                 squares + ridge + l1 * n * sums + partner_l1 * partner_sums,
+                block.is_split,
             ]
             parts.append(pa.record_batch(columns, schema=_FACTORS))
         return pa.Table.from_batches(parts, _FACTORS)

@@ -15,6 +15,7 @@ number of blocks, and the ordinary blocks are opened once per step.
 A step's messages can be several times the size of the ratings, so they must not pile up. Small ones
 are chained for a few iterations. Otherwise each step stores its vectors once, the next writes its
 messages from those, and both the shuffle and the side's earlier vectors are removed straight away.
+The blocks of a large fit also take turns, so that only one turn's messages are on disk at a time.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from copy import copy
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -68,15 +70,20 @@ START_NOISE = 0.5
 ITERATIONS_PER_CHECKPOINT = 5
 CHAINED_BYTES = 512 * 1024 * 1024
 
+# Every turn reads the other side's stored vectors again, so a step has at most this many. A turn
+# has enough blocks to keep the task slots busy for this many waves.
+MAX_TURNS = 4
+MIN_TURN_WAVES = 2
+
 Kernel = Callable[[BlockSolver, pa.Table, pa.Table], pa.Table]
 
 _SCORING_KERNELS = (BlockSolver.factors, BlockSolver.held_errors)
 
 
 class _Packed(NamedTuple):
-    """A side's blocks, those of them with split keys, and how many vectors they send per model."""
+    """A side's blocks by turn, those with split keys, and how many vectors they send per model."""
 
-    blocks: DataFrame
+    blocks: dict[range, DataFrame]
     of_split_keys: DataFrame | None
     n_sent: int
 
@@ -90,7 +97,7 @@ class RatingBlocks:
     `block_share` below 1 makes smaller blocks, which take less memory and send more messages.
 
     A side's messages, and whatever is computed from them, can be read until that side sends again
-    or `release` is called.
+    or `release` is called. Its `factors` and `held_errors` last until either is asked for again.
     """
 
     def __init__(
@@ -106,6 +113,7 @@ class RatingBlocks:
         self.folds, self.seed = folds, seed
         self._stored_cells, self._stored_blocks = Checkpoints(), Checkpoints()
         self._latest = {side: Checkpoints() for side in SIDES}
+        self._results = {side: Checkpoints() for side in SIDES}
         priors = [f"{side}_prior" for side in SIDES]
         given = [name for name in priors if name in ratings.columns]
         rows = random_folds(ratings.select(*PAIR, "rating", *given), folds, seed)
@@ -119,6 +127,7 @@ class RatingBlocks:
         measures = {"cells": F.count("*"), "mean": F.avg("mean")}
         self.cells, totals = self._stored_cells.add_measured(cells, **measures)
         self.typical_rating = totals["mean"] or 0.0
+        self._movie_ids = self.cells.select("movie_id").distinct()
 
         rank, slots = max(model.rank for model in models), task_slots(spark)
         block_numbers = block_share * BLOCK_NUMBERS
@@ -132,6 +141,11 @@ class RatingBlocks:
         self.blocks_per_side = min(filling, worthwhile)
         self.solver = BlockSolver(tuple(models), np.float64 if exact else np.float32)
 
+        vector_bytes = rank * np.dtype(self.solver.vector_type).itemsize
+        self._is_large = totals["cells"] * vector_bytes > CHAINED_BYTES
+        waves = max(math.ceil(self.blocks_per_side / slots / MAX_TURNS), MIN_TURN_WAVES)
+        self._blocks_per_turn = waves * slots if self._is_large else self.blocks_per_side
+
         part_cells = max(int(HOT_BLOCK_SHARE * block_numbers / rank), 1)
         hot = self._for_both_sides(partial(self._split_keys, part_cells))
         hot_share = max(keys.measures["cells"] for keys in hot.values()) / max(totals["cells"], 1)
@@ -140,12 +154,12 @@ class RatingBlocks:
         spread = F.least("parts", F.lit(self.split_blocks)).cast("int")
         self.split_keys = {side: hot[side].select(spread.alias(f"{side}_spread")) for side in SIDES}
         self._own_folds = range(folds)
-        self._stages: dict[tuple[BlockSolver, Kernel], tuple] = {}
+        self._stages: dict[tuple[BlockSolver, Kernel, range], tuple] = {}
 
     @property
     def blocks(self) -> dict[str, DataFrame]:
         """Each side's packed blocks."""
-        return {side: packed.blocks for side, packed in self._packed.items()}
+        return {side: reduce(DataFrame.union, self._packed[side].blocks.values()) for side in SIDES}
 
     def passes(self) -> Iterator[RatingBlocks]:
         """The blocks for each group of folds and of models that is best fitted together.
@@ -156,7 +170,10 @@ class RatingBlocks:
         for fold in range(0, self.folds, self.folds_per_pass):
             layout = copy(self)
             layout._own_folds, layout._stages = range(fold, fold + self.folds_per_pass), {}
-            layout._packed = layout._for_both_sides(layout._pack)
+            layout._packed = layout._pack_sides()
+            if self._is_large and layout._own_folds.stop == self.folds:
+                # Once the last fold is packed, only the movies' ids are still needed of the cells.
+                layout._movie_ids = self._stored_cells.replace(self._movie_ids)
             for first in range(0, len(self.solver.models), self.models_per_pass):
                 group = copy(layout)
                 models = self.solver.models[first : first + self.models_per_pass]
@@ -166,8 +183,9 @@ class RatingBlocks:
         self.release()
 
     def release(self) -> None:
-        """Remove the stored cells, blocks and messages."""
-        for stored in (self._stored_cells, self._stored_blocks, *self._latest.values()):
+        """Remove the stored cells, blocks, messages and results."""
+        of_sides = *self._latest.values(), *self._results.values()
+        for stored in (self._stored_cells, self._stored_blocks, *of_sides):
             stored.clear()
 
     def from_vectors(self, side: str, vectors: DataFrame) -> DataFrame:
@@ -176,9 +194,12 @@ class RatingBlocks:
         keyed = spread.toDF("id", "factors", "spread").fillna({"spread": 1})
         given = self._to_all_parts(self._per_fold(keyed)).select("task", "id", "factors")
         if not self._chained_iterations:
-            outboxes = self._apply(side, given, BlockSolver.given_outbox, OUTBOX_SCHEMA)
+            outboxes = [
+                self._apply(side, turn, rows, BlockSolver.given_outbox, OUTBOX_SCHEMA)
+                for turn, rows in self._by_turn(given, "task").items()
+            ]
             return self._delivered(side, outboxes)
-        return self._apply(side, given, BlockSolver.send, MESSAGE_SCHEMA)
+        return self._apply(side, self._turns[0], given, BlockSolver.send, MESSAGE_SCHEMA)
 
     def from_seed(self) -> DataFrame:
         """The movies' first messages. A start depends only on the id and seed, not on the layout.
@@ -190,15 +211,16 @@ class RatingBlocks:
         noise = f"(pmod(xxhash64({self.seed}, movie_id, i), 65536) / 65535 - 0.5) * {START_NOISE}"
         level = f"if(i = 1, {math.sqrt(abs(self.typical_rating)):.3f}D, 0)"
         start = F.expr(f"transform(sequence(1, {rank}), i -> {level} + {noise})")
-        movies = self.cells.select("movie_id").distinct()
-        return self.from_vectors("movie", movies.withColumn("factors", start))
+        return self.from_vectors("movie", self._movie_ids.withColumn("factors", start))
 
     def step(self, side: str, messages: DataFrame) -> DataFrame:
         """Solve `side` given the other side's messages, and return its own."""
         if not self._chained_iterations:
+            self._latest[side].clear()
             outboxes = self._solve(side, messages, BlockSolver.solved_outbox, OUTBOX_SCHEMA)
             return self._delivered(side, outboxes)
-        return self._solve(side, messages, BlockSolver.relay, MESSAGE_SCHEMA)
+        (relayed,) = self._solve(side, messages, BlockSolver.relay, MESSAGE_SCHEMA)
+        return relayed
 
     def iterate(self, movie_messages: DataFrame, iterations: int) -> DataFrame:
         """Solve users and then movies so many times. Returns the movies' messages, stored."""
@@ -215,18 +237,19 @@ class RatingBlocks:
 
     def factors_by_model(self, side: str, messages: DataFrame) -> DataFrame:
         """Like `factors`, for each `model` (from 0) of several."""
-        solved = self._solve(side, messages, BlockSolver.factors, FACTOR_SCHEMA)
+        solved = self._result(side, messages, BlockSolver.factors, FACTOR_SCHEMA)
         if self.split_keys[side].n_rows:
             totals = F.sum("n"), F.first("factors"), F.sum("squares"), F.sum("cost")
-            solved = solved.groupBy("model", "id").agg(*totals).toDF(*solved.columns)
-        return solved.withColumnRenamed("id", f"{side}_id")
+            merged = solved.where("is_split").groupBy("model", "id").agg(*totals, F.lit(True))
+            solved = solved.where("NOT is_split").union(merged)
+        return solved.drop("is_split").withColumnRenamed("id", f"{side}_id")
 
     def held_errors(self, side: str, messages: DataFrame) -> DataFrame:
         """Solve `side` and give `n` and `rmse` per `model` (from 0) and `fold` (from 1).
 
         Rows whose user or movie the other folds lack cannot be scored and do not count.
         """
-        errors = self._solve(side, messages, BlockSolver.held_errors, ERROR_SCHEMA).where("n > 0")
+        errors = self._result(side, messages, BlockSolver.held_errors, ERROR_SCHEMA).where("n > 0")
         fold = F.expr(f"int(task DIV {self.tasks_per_fold} + {self._own_folds[0] + 1}) AS fold")
         return errors.groupBy("model", fold).agg(
             F.expr("bigint(round(sum(n))) AS n"), F.expr("sqrt(sum(squares) / sum(n)) AS rmse")
@@ -234,15 +257,15 @@ class RatingBlocks:
 
     @cached_property
     def _packed(self) -> dict[str, _Packed]:
-        return self._for_both_sides(self._pack)
+        return self._pack_sides()
 
     @property
     def _chained_iterations(self) -> int:
         """How many iterations run as one plan, or 0 if every step is stored.
 
-        Split keys need the latter, because their messages are read twice.
+        Split keys and turns need the latter, because they read a side's vectors more than once.
         """
-        if self.split_blocks:
+        if self.split_blocks or len(self._turns) > 1:
             return 0
         number, key = np.dtype(self.solver.vector_type).itemsize, np.dtype(np.int64).itemsize
         per_key = sum(key + number * model.rank for model in self.solver.models)
@@ -253,23 +276,38 @@ class RatingBlocks:
     def _n_tasks(self) -> int:
         return len(self._own_folds) * self.tasks_per_fold
 
-    def _delivered(self, side: str, outboxes: DataFrame) -> DataFrame:
+    @property
+    def _turns(self) -> list[range]:
+        """The tasks that run together. The blocks of split keys are all in the last turn."""
+        starts = range(0, self.blocks_per_side, self._blocks_per_turn)
+        return [range(*ends) for ends in pairwise([*starts, self._n_tasks])]
+
+    def _by_turn(self, rows: DataFrame, task: str) -> dict[range, DataFrame]:
+        """For each turn, the rows whose column `task` names one of its tasks."""
+        if len(self._turns) == 1:
+            return {self._turns[0]: rows}
+        return {turn: rows.where(F.col(task).between(turn[0], turn[-1])) for turn in self._turns}
+
+    def _delivered(self, side: str, outboxes: Sequence[DataFrame]) -> DataFrame:
         """Store `outboxes` in place of the side's earlier ones, and return their messages.
 
-        Those that are `for_split_keys` are written apart, so that they can be had without the rest.
+        Those of each `turn`, which is named by its first task, and those that are `for_split_keys`
+        are written apart, so that they can be had without the rest.
         """
-        stored, deliver = self._latest[side].replace(outboxes), serialised_once(self.solver.deliver)
+        stored = self._latest[side].replace(*outboxes)
+        deliver = serialised_once(self.solver.deliver)
+        is_split = np.arange(self._n_tasks) % self.tasks_per_fold >= self.blocks_per_side
 
-        def messages(split: bool) -> DataFrame:
-            is_split = np.arange(self._n_tasks) % self.tasks_per_fold >= self.blocks_per_side
-            tasks = set(np.flatnonzero(is_split == split).tolist())
+        def messages(turn: range, split: bool) -> DataFrame:
+            tasks = {task for task in turn if is_split[task] == split}
             sent = stored.mapInArrow(lambda batches: deliver(tasks, batches), MESSAGE_SCHEMA)
-            return sent.withColumn("for_split_keys", F.lit(split))
+            return sent.withColumns({"turn": F.lit(turn[0]), "for_split_keys": F.lit(split)})
 
         (other,) = set(SIDES) - {side}
+        parts = [messages(turn, False) for turn in self._turns]
         if self.split_keys[other].n_rows:
-            return messages(False).union(messages(True))
-        return messages(False)
+            parts.append(messages(self._turns[-1], True))
+        return reduce(DataFrame.union, parts)
 
     def _for_both_sides(self, build: Callable[[str], object]) -> dict:
         built = run_together(self.cells.sparkSession, *(partial(build, side) for side in SIDES))
@@ -281,6 +319,11 @@ class RatingBlocks:
         keys = self.cells.groupBy(key).agg(parts.alias("parts"), F.count("*").alias("cells"))
         return dimension(keys.where("parts > 1"), key, cells=F.expr("coalesce(sum(cells), 0)"))
 
+    def _pack_sides(self) -> dict[str, _Packed]:
+        if self._is_large:
+            return {side: self._pack(side) for side in SIDES}
+        return self._for_both_sides(self._pack)
+
     def _pack(self, side: str) -> _Packed:
         (other,) = set(SIDES) - {side}
         spreads = dict.fromkeys((f"{each}_spread" for each in SIDES), 1)
@@ -302,14 +345,16 @@ class RatingBlocks:
             "mean",
             "deviation",
         )
-        grouped, kind = self._by_task(placed), self.solver.vector_type
-        blocks, routes = self._stored_blocks.add_measured(
-            grouped.applyInArrow(lambda rows: pack_block(rows, kind), BLOCK_SCHEMA),
-            n=F.expr("coalesce(sum(length(route_owner) DIV 4), 0)"),
-        )
-        has_split_keys = self.split_keys[side].n_rows
-        split = self._stored_blocks.add(self._of_split_keys(blocks)) if has_split_keys else None
-        return _Packed(blocks, split, routes["n"])
+        kind, blocks, n_sent = self.solver.vector_type, {}, 0
+        for turn, own in self._by_turn(placed, "task").items():
+            blocks[turn], routes = self._stored_blocks.add_measured(
+                _by_task(own, turn).applyInArrow(lambda rows: pack_block(rows, kind), BLOCK_SCHEMA),
+                n=F.expr("coalesce(sum(length(route_owner) DIV 4), 0)"),
+            )
+            n_sent += routes["n"]
+        has_split_keys, last = self.split_keys[side].n_rows, blocks[self._turns[-1]]
+        split = self._stored_blocks.add(self._of_split_keys(last)) if has_split_keys else None
+        return _Packed(blocks, split, n_sent)
 
     def _per_fold(self, rows: DataFrame) -> DataFrame:
         """Repeat the rows for each `fold` of this pass, counted from its first."""
@@ -325,16 +370,27 @@ class RatingBlocks:
         parts = rows.withColumn("part", F.expr("explode(sequence(0, spread - 1))"))
         return parts.withColumn("task", self._task("id", "spread", "part"))
 
-    def _solve(self, side: str, messages: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
+    def _result(self, side: str, messages: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
+        """All turns of `_solve` as one table, stored if there are several or keys are split."""
+        parts = self._solve(side, messages, kernel, schema)
+        if len(parts) == 1 and not self.split_keys[side].n_rows:
+            return parts[0]
+        return self._results[side].replace(*parts)
+
+    def _solve(
+        self, side: str, messages: DataFrame, kernel: Kernel, schema: str
+    ) -> list[DataFrame]:
+        """What `kernel` gives in each turn, not yet computed."""
+        received, last = self._by_turn(messages, "turn"), self._turns[-1]
         if self.split_keys[side].n_rows:
-            messages = messages.unionByName(self._total_moments(side, messages), True)
-        return self._apply(side, messages, kernel, schema)
+            received[last] = received[last].unionByName(self._total_moments(side, messages), True)
+        return [self._apply(side, turn, rows, kernel, schema) for turn, rows in received.items()]
 
     def _total_moments(self, side: str, messages: DataFrame) -> DataFrame:
         """The normal equations of each split key, summed entry by entry, for each of its blocks."""
-        key = ("fold", "model", "id", "spread")
+        key, received = ("fold", "model", "id", "spread"), messages.where("for_split_keys")
         totals = (
-            self._apply(side, messages.where("for_split_keys"), BlockSolver.moments, MOMENT_SCHEMA)
+            self._apply(side, self._turns[-1], received, BlockSolver.moments, MOMENT_SCHEMA)
             .withColumn("fold", F.expr(f"task DIV {self.tasks_per_fold}"))
             .select(*key, F.posexplode("moments").alias("entry", "value"))
             .groupBy(*key, "entry")
@@ -347,26 +403,30 @@ class RatingBlocks:
     def _of_split_keys(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col("task") % self.tasks_per_fold >= self.blocks_per_side)
 
-    def _by_task(self, rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(self._n_tasks, "task").groupBy("task")
-
-    def _apply(self, side: str, rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
-        """Run `kernel` on each block with its `rows`. What iterations share is prepared once."""
+    def _apply(
+        self, side: str, turn: range, rows: DataFrame, kernel: Kernel, schema: str
+    ) -> DataFrame:
+        """Run `kernel` on each block of `turn` with its `rows`. Iterations share the set-up."""
         solver = self.solver._replace(side=side)
-        if (solver, kernel) not in self._stages:
+        if (solver, kernel, turn) not in self._stages:
             packed = self._packed[side]
-            stored = packed.of_split_keys if kernel is BlockSolver.moments else packed.blocks
+            stored = packed.of_split_keys if kernel is BlockSolver.moments else packed.blocks[turn]
             unread = () if kernel in _SCORING_KERNELS else SCORING_ARRAYS
-            self._stages[solver, kernel] = (
-                self._by_task(stored.drop(*unread)),
+            self._stages[solver, kernel, turn] = (
+                _by_task(stored.drop(*unread), turn),
                 serialised_once(partial(kernel, solver)),
                 StructType.fromDDL(schema),
             )
-        blocks, work, result = self._stages[solver, kernel]
-        grouped = blocks.cogroup(self._by_task(rows))
+        blocks, work, result = self._stages[solver, kernel, turn]
+        grouped = blocks.cogroup(_by_task(rows, turn))
         return grouped.applyInArrow(lambda block, received: work(block, received), result)
 
 
+def _by_task(rows: DataFrame, turn: range) -> GroupedData:
+    """Spark takes the ids modulo their number, so consecutive tasks get a partition each."""
+    return rows.repartitionById(len(turn), "task").groupBy("task")
+
+
 def _filling_whole_waves(needed: int, folds: int, slots: int) -> int:
     """At least `needed` blocks per fold, and as many as leave few task slots idle."""
     tasks = folds * max(needed, math.ceil(slots / folds))

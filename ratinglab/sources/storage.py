@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -111,12 +112,15 @@ class Checkpoints:
         self._made.append(stored)
         return stored, found
 
-    def replace(self, frame: DataFrame) -> DataFrame:
-        """Like `add`. The earlier checkpoints, which `frame` may read, are removed afterwards."""
-        stored = checkpoint(frame)
+    def replace(self, *parts: DataFrame) -> DataFrame:
+        """Like `add`, for `parts` that are computed one after another and returned as one table.
+
+        The earlier checkpoints, which they may read, are removed afterwards.
+        """
+        stored = [checkpoint(part) for part in parts]
         self.clear()
-        self._made.append(stored)
-        return stored
+        self._made += stored
+        return reduce(DataFrame.union, stored)
 
     def clear(self) -> None:
         """Remove all checkpoints made so far. They cannot be read again."""

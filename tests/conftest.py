@@ -18,6 +18,8 @@ from ratinglab.operators import (
 )
 from ratinglab.plans import common
 from ratinglab.session import build_session
+from ratinglab.sources import storage
+from tests.footprint import ShuffleMeter
 from tests.samples import awkward_tables, write_tables
 
 # Far from UTC, so that any dependence on the session's zone shows.
@@ -107,6 +109,24 @@ def both_paths(request):
         request.getfixturevalue("large_data_paths")
 
 
+@pytest.fixture
+def shuffled_by(spark, monkeypatch):
+    """Runs an action. Gives its result, and the bytes that it shuffled from release to release."""
+
+    def measure(action):
+        meter, release, sizes = ShuffleMeter(spark), storage._release_shuffles, []
+
+        def recorded(frame):
+            sizes.append(meter.new_bytes())
+            release(frame)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(storage, "_release_shuffles", recorded)
+            return action(), [*sizes, meter.new_bytes()]
+
+    return measure
+
+
 @pytest.fixture(scope="session", autouse=True)
 def split_each_table_once():
     """Let the jobs share their splits. Splitting is repeatable and has tests of its own."""

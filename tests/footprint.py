@@ -1,6 +1,7 @@
 """What a local session has on disk."""
 
 import os
+from contextlib import suppress
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -14,6 +15,24 @@ def shuffle_files(spark) -> set[str]:
     return {name for names in listed for name in names if name.startswith("shuffle_")}
 
 
+class ShuffleMeter:
+    """Counts the bytes of the shuffle files that appear after it was made."""
+
+    def __init__(self, spark) -> None:
+        blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        self._folders, self._seen = list(blocks.localDirsString()), shuffle_files(spark)
+
+    def new_bytes(self) -> int:
+        """The size of the files that no earlier call has counted."""
+        total = 0
+        for file in (file for top in self._folders for file in Path(top).glob("*/shuffle_*.data")):
+            if file.name not in self._seen:
+                self._seen.add(file.name)
+                with suppress(FileNotFoundError):
+                    total += file.stat().st_size
+        return total
+
+
 def checkpoint_folders(spark) -> set[Path]:
     """The folders of the checkpoints that exist now."""
     shared_folder(spark)

@@ -92,6 +92,16 @@ def ratings_frame(spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:
     return literal_table(spark, [(*row, None)[:4] for row in rows], SCHEMAS["ratings"])
 
 
+def many_ratings(spark: SparkSession, n_users: int, n_movies: int, per_user: int) -> DataFrame:
+    """Ratings that Spark generates. Every user rates movie 0, and others at random."""
+    return spark.range(n_users * per_user, numPartitions=2).selectExpr(
+        f"id % {n_users} AS user_id",
+        f"if(id < {n_users}, 0, pmod(xxhash64(id), {n_movies})) AS movie_id",
+        "(1 + pmod(hash(id), 10)) / 2 AS rating",
+        "pmod(xxhash64(id, 1), 120000000) AS ts",
+    )
+
+
 def tasteful_ratings(
     users: Sequence[int], movies: Sequence[int], density: float, seed: int = 0
 ) -> list[tuple]:

@@ -4,12 +4,16 @@ import time
 
 from pyspark.sql import functions as F
 
-from ratinglab.operators import lookup
+from ratinglab.operators import lookup, rating_blocks
+from ratinglab.operators.factorization import FactorSettings, fit_factors
 from ratinglab.operators.own_tables import Effect, Roles, fit_table_model
 from ratinglab.plans import diagnostics
 from ratinglab.sources.storage import Checkpoints, checkpoint
 from tests.comparison import assert_same_rows
 from tests.footprint import checkpoint_folders, shuffle_files
+from tests.samples import many_ratings
+
+VECTOR_BYTES = 20 * 4
 
 
 def test_a_checkpoint_releases_its_shuffles_and_its_source_stays_usable(spark):
@@ -62,3 +66,15 @@ def test_a_table_model_shuffles_the_rows_once_for_two_large_effects(spark, reque
     scored.explain()
     assert capsys.readouterr().out.count("Exchange") == 3
     assert_same_rows(scored, expected)
+
+
+def test_a_large_fit_keeps_only_a_part_of_a_step_on_disk(spark, monkeypatch, shuffled_by):
+    ratings, settings = many_ratings(spark, 3000, 600, 12), FactorSettings(iterations=2)
+    expected = fit_factors(ratings, settings)
+    monkeypatch.setattr(rating_blocks, "BLOCK_NUMBERS", 4800 * settings.n_factors)
+    monkeypatch.setattr(rating_blocks, "CHAINED_BYTES", 0)
+    monkeypatch.setattr(rating_blocks, "task_slots", lambda _: 1)
+    model, sizes = shuffled_by(lambda: fit_factors(ratings, settings))
+    assert max(sizes) < ratings.count() * VECTOR_BYTES / 2
+    assert_same_rows(model.users.frame, expected.users.frame, tolerance=1e-4)
+    assert_same_rows(model.movies.frame, expected.movies.frame, tolerance=1e-4)
