@@ -1,6 +1,7 @@
 """What a local session has on disk."""
 
 import os
+import time
 from contextlib import suppress
 from pathlib import Path
 from urllib.parse import urlparse
@@ -15,6 +16,14 @@ def shuffle_files(spark) -> set[str]:
     return {name for names in listed for name in names if name.startswith("shuffle_")}
 
 
+def shuffles_left_since(spark, before: set[str]) -> set[str]:
+    """The newer shuffle files that stay. Spark removes released ones a moment later."""
+    deadline = time.monotonic() + 10
+    while (left := shuffle_files(spark) - before) and time.monotonic() < deadline:
+        time.sleep(0.1)
+    return left
+
+
 class ShuffleMeter:
     """Counts the bytes of the shuffle files that appear after it was made."""
 

@@ -5,12 +5,14 @@ import time
 from pyspark.sql import functions as F
 
 from ratinglab.operators import lookup, rating_blocks
+from ratinglab.operators.factor_updates import continue_training
 from ratinglab.operators.factorization import FactorSettings, fit_factors
 from ratinglab.operators.own_tables import Effect, Roles, fit_table_model
 from ratinglab.plans import diagnostics
+from ratinglab.sources.outputs import Outputs
 from ratinglab.sources.storage import Checkpoints, checkpoint
 from tests.comparison import assert_same_rows
-from tests.footprint import checkpoint_folders, shuffle_files
+from tests.footprint import checkpoint_folders, shuffle_files, shuffles_left_since
 from tests.samples import many_ratings
 
 VECTOR_BYTES = 20 * 4
@@ -78,3 +80,11 @@ def test_a_large_fit_keeps_only_a_part_of_a_step_on_disk(spark, monkeypatch, shu
     assert max(sizes) < ratings.count() * VECTOR_BYTES / 2
     assert_same_rows(model.users.frame, expected.users.frame, tolerance=1e-4)
     assert_same_rows(model.movies.frame, expected.movies.frame, tolerance=1e-4)
+
+
+def test_continued_training_leaves_no_iteration_on_disk(spark, tmp_path):
+    start = spark.range(20).selectExpr("id AS movie_id", "array(1F, float(id)) AS factors")
+    outputs, before = Outputs(spark, str(tmp_path)), shuffle_files(spark)
+    history = continue_training(many_ratings(spark, 50, 20, 4), start, outputs, 2, rank=2)
+    assert not shuffles_left_since(spark, before)
+    assert history.count() == 2 and outputs.read("user_factors").count() == 50
