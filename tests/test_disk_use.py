@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from ratinglab.operators import lookup, rating_blocks
 from ratinglab.operators.factor_updates import continue_training
-from ratinglab.operators.factorization import FactorSettings, fit_factors
+from ratinglab.operators.factorization import FactorSettings, fit_factors, tune_factors
 from ratinglab.operators.own_tables import Effect, Roles, fit_table_model
 from ratinglab.plans import diagnostics
 from ratinglab.sources.outputs import Outputs
@@ -88,3 +88,11 @@ def test_continued_training_leaves_no_iteration_on_disk(spark, tmp_path):
     history = continue_training(many_ratings(spark, 50, 20, 4), start, outputs, 2, rank=2)
     assert not shuffles_left_since(spark, before)
     assert history.count() == 2 and outputs.read("user_factors").count() == 50
+
+
+def test_a_search_leaves_no_fold_on_disk(spark, monkeypatch):
+    monkeypatch.setattr(rating_blocks, "SHARED_PASS_WAVES", 0)
+    ratings, before = many_ratings(spark, 50, 20, 6), shuffle_files(spark)
+    search = tune_factors(ratings, [FactorSettings(2)], folds=2, iterations=1)
+    assert not shuffles_left_since(spark, before)
+    assert search.fold_scores.count() == 2
