@@ -5,8 +5,15 @@ import time
 from pyspark.sql import functions as F
 
 from ratinglab.operators import lookup, rating_blocks
+from ratinglab.operators.evaluation import accuracy
 from ratinglab.operators.factor_updates import continue_training
-from ratinglab.operators.factorization import FactorSettings, fit_factors, tune_factors
+from ratinglab.operators.factorization import (
+    FactorModel,
+    FactorSettings,
+    factor_accuracy,
+    fit_factors,
+    tune_factors,
+)
 from ratinglab.operators.own_tables import Effect, Roles, fit_table_model
 from ratinglab.plans import diagnostics
 from ratinglab.sources.outputs import Outputs
@@ -96,3 +103,20 @@ def test_a_search_leaves_no_fold_on_disk(spark, monkeypatch):
     search = tune_factors(ratings, [FactorSettings(2)], folds=2, iterations=1)
     assert not shuffles_left_since(spark, before)
     assert search.fold_scores.count() == 2
+
+
+def random_model(spark, n_users, n_movies):
+    vector = "transform(sequence(1, 20), i -> float(hash(id, i) / 2e9)) AS factors"
+    users = spark.range(n_users).selectExpr("id AS user_id", "1L AS n", vector)
+    movies = spark.range(n_movies).selectExpr("id AS movie_id", "1L AS n", vector)
+    return FactorModel.from_tables(users, movies)
+
+
+def test_a_large_model_is_scored_a_part_at_a_time(spark, request, shuffled_by):
+    ratings, model = many_ratings(spark, 10_000, 500, 9), random_model(spark, 10_000, 500)
+    request.getfixturevalue("large_data_paths")
+    expected, at_once = shuffled_by(lambda: accuracy(model.predict(ratings)).first())
+    before = checkpoint_folders(spark)
+    score, in_turns = shuffled_by(lambda: factor_accuracy(model, ratings))
+    assert_same_rows([score], [expected])
+    assert max(in_turns) < max(at_once) / 2 and not checkpoint_folders(spark) - before
