@@ -4,7 +4,7 @@ import time
 
 from pyspark.sql import functions as F
 
-from ratinglab.operators import lookup, rating_blocks
+from ratinglab.operators import lookup, rating_blocks, sparse_factors
 from ratinglab.operators.evaluation import accuracy
 from ratinglab.operators.factor_updates import continue_training
 from ratinglab.operators.factorization import (
@@ -120,3 +120,16 @@ def test_a_large_model_is_scored_a_part_at_a_time(spark, request, shuffled_by):
     score, in_turns = shuffled_by(lambda: factor_accuracy(model, ratings))
     assert_same_rows([score], [expected])
     assert max(in_turns) < max(at_once) / 2 and not checkpoint_folders(spark) - before
+
+
+def test_the_sparse_trials_are_not_on_disk_together(
+    spark, monkeypatch, large_data_paths, shuffled_by
+):
+    ratings, model = many_ratings(spark, 10_000, 500, 3), random_model(spark, 10_000, 500)
+    monkeypatch.setattr(sparse_factors, "fit_factor_models", lambda *_: {0: model, 1: model})
+    score, of_one_scoring = shuffled_by(lambda: accuracy(model.predict(ratings)).first())
+    found, sizes = shuffled_by(
+        lambda: sparse_factors.tune_sparsity(ratings, ratings.limit(0), model.settings)
+    )
+    assert max(sizes) < max(of_one_scoring)
+    assert_same_rows([[trial.fit_rmse] for trial in found.trials], [[score.rmse]] * 2)
