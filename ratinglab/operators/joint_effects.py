@@ -5,22 +5,34 @@ in the movie biases alone, which preconditioned conjugate gradients solve in a f
 alternating between the two sides can stall far from the minimum when one user and one movie share
 many rows. The recurrences are those of Chronopoulos and Gear (1989), which need only one global
 sum per step.
+
+The ratings stay in blocks of users, so a step moves one number to and from each block of a movie.
 """
 
 from __future__ import annotations
 
 import logging
+from contextlib import closing
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratinglab.functions.ratings import PAIR
-from ratinglab.operators.lookup import Dimension, dimension, lookup
+from ratinglab.kernels.joint_sums import (
+    ABSORBED_SUMS,
+    FIRST_SUMS,
+    USER_SUMS,
+    absorbed_sums,
+    first_sums,
+    user_sums,
+)
+from ratinglab.operators.lookup import Dimension, dimension
 from ratinglab.operators.sides import stack_sides
 from ratinglab.operators.staged_fit import MOVIE, USER
-from ratinglab.operators.totals import rating_totals
+from ratinglab.operators.user_blocks import UserBlocks
 from ratinglab.runtime import VerificationError
-from ratinglab.sources.storage import scratch_table
+from ratinglab.sources.storage import checkpoint
 
 logger = logging.getLogger(__name__)
 
@@ -45,18 +57,29 @@ def fit_joint_effects(
     """
     if min(movie_penalty, user_penalty) <= 0:
         raise ValueError("The minimum is unique only if both penalties are positive")
-    cells = scratch_table(rating_totals(ratings, *PAIR))
-    mu = F.lit(cells.agg(F.sum("total") / F.sum("n")).first()[0]).cast("double")
-    cells = cells.withColumn("total", F.col("total") - F.col("n") * mu)
-
-    movies = _first_state(cells, movie_penalty, user_penalty)
+    n_rows, mean = ratings.agg(F.count("*"), F.avg("rating")).first()
+    mu = F.lit(mean).cast("double")
+    value = F.coalesce(F.col("rating") - mu, F.lit(0.0)).alias("value")
+    with closing(UserBlocks(ratings.select("movie_id", "user_id", value), n_rows)) as blocks:
+        movies = _settled(blocks, movie_penalty, user_penalty, tolerance, max_steps).frame
+        shifts = movies.selectExpr("movie_id", "-bias AS shift")
+        bias = (F.col("total") / (F.col("n") + user_penalty)).alias("bias")
+        left_over = _user_totals(blocks, shifts, with_values=True)
+        users = checkpoint(left_over.select("user_id", "n", bias))
+    return stack_sides(users, movies, "n", "bias").withColumn("adjusted_mean", mu + F.col("bias"))
+
+
+def _settled(
+    blocks: UserBlocks, movie_penalty: float, user_penalty: float, tolerance: float, max_steps: int
+) -> Dimension:
+    movies = _first_state(blocks, movie_penalty, user_penalty)
     step_size = last_progress = None
     for step in range(max_steps):
         error_bound = _largest_residual(movies) / movie_penalty
         logger.info("After %d steps, the joint effects are within %.2g", step, error_bound)
         if error_bound <= tolerance:
             break
-        state = _with_trial(cells, movies, movie_penalty, user_penalty)
+        state = _with_trial(blocks, movies, movie_penalty, user_penalty)
         progress, curvature = state.measures["progress"], state.measures["curvature"]
         carry = 0.0
         if last_progress is not None:
@@ -66,26 +89,25 @@ def fit_joint_effects(
         movies = _advance(state, carry, step_size)
     else:
         raise VerificationError(f"The joint effects did not settle in {max_steps} steps")
+    return movies
 
-    left_over = lookup(cells, movies.select("bias")).withColumn("total", F.expr("total - n * bias"))
-    both = stack_sides(_user_biases(left_over, user_penalty), movies.frame, "n", "bias")
-    return both.withColumn("adjusted_mean", mu + F.col("bias"))
 
+def _user_totals(blocks: UserBlocks, *shifts: DataFrame, with_values: bool) -> DataFrame:
+    """Each user's `n` and `total` of the rows' values, of their movies' `shifts`, or of both."""
+    kernel = partial(user_sums, with_values=with_values)
+    return blocks.totals(kernel, ["user_id"], USER_SUMS, *shifts)
 
-def _user_biases(cells: DataFrame, penalty: float) -> DataFrame:
-    """Each user's best bias for the amounts in the cells' column `total`."""
-    bias = F.sum("total") / (F.sum("n") + penalty)
-    return cells.groupBy("user_id").agg(F.sum("n").alias("n"), bias.alias("bias"))
 
+def _spread_totals(blocks: UserBlocks, *shifts: DataFrame, with_values: bool) -> pa.Table:
+    """The same for the few users whom no block can sum alone. Without any, nothing is run."""
+    return _user_totals(blocks, *shifts, with_values=with_values).where(blocks.is_spread).toArrow()
 
-def _first_state(cells: DataFrame, movie_penalty: float, user_penalty: float) -> Dimension:
-    users = dimension(_user_biases(cells, user_penalty), "user_id")
-    rows = lookup(cells, users.select("bias", (F.col("n") + user_penalty).alias("user_weight")))
-    state = rows.groupBy("movie_id").agg(
-        F.sum("n").alias("n"),
-        (F.expr("sum(n * (1 - n / user_weight))") + movie_penalty).alias("diagonal"),
-        F.expr("sum(total - n * bias)").alias("residual"),
-    )
+
+def _first_state(blocks: UserBlocks, movie_penalty: float, user_penalty: float) -> Dimension:
+    spread = _spread_totals(blocks, with_values=True)
+    kernel = partial(first_sums, spread=spread, penalty=user_penalty)
+    sums = blocks.totals(kernel, ["movie_id"], FIRST_SUMS)
+    state = sums.withColumn("diagonal", F.col("diagonal") + movie_penalty)
     zeros = dict.fromkeys(("bias", "direction", "image"), F.lit(0.0))
     return dimension(state.withColumns(zeros), "movie_id")
 
@@ -96,13 +118,14 @@ def _largest_residual(movies: Dimension) -> float:
 
 
 def _with_trial(
-    cells: DataFrame, movies: Dimension, movie_penalty: float, user_penalty: float
+    blocks: UserBlocks, movies: Dimension, movie_penalty: float, user_penalty: float
 ) -> Dimension:
     """Add `trial`, the preconditioned residual, and `trial_image`, the system applied to it."""
     trial = F.expr("residual / diagonal").alias("trial")
-    moved = lookup(cells, movies.select(trial)).withColumn("total", F.expr("n * trial"))
-    users = dimension(_user_biases(moved, user_penalty).drop("n"), "user_id")
-    absorbed = lookup(cells, users).selectExpr("movie_id", "n * bias AS absorbed")
+    shifts = movies.frame.select("movie_id", trial.alias("shift"))
+    spread = _spread_totals(blocks, shifts, with_values=False)
+    kernel = partial(absorbed_sums, spread=spread, penalty=user_penalty)
+    absorbed = blocks.apply(kernel, ["movie_id"], ABSORBED_SUMS, shifts)
     # The state rides along in the aggregation. A join would square the optimizer's size estimate
     # at every step, until merely holding that number stalled the planning.
     state = (

@@ -14,6 +14,7 @@ from contextvars import ContextVar
 from functools import reduce
 from typing import Any
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -139,6 +140,21 @@ class Checkpoints:
             file_system.delete(made_here, True)
 
 
+@contextmanager
+def kept_in_place(frame: DataFrame) -> Iterator[DataFrame]:
+    """Cache `frame` on the executors' disks until the block ends.
+
+    Unlike a checkpoint, a cached table keeps its partitioning, so joins on that do not move it
+    again. It also keeps its lineage, from which Spark restores what a lost executor held.
+    """
+    frame.persist(StorageLevel.DISK_ONLY)
+    try:
+        frame.count()
+        yield frame
+    finally:
+        frame.unpersist()
+
+
 def scratch_table(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `frame` once into a new Parquet table.
 

@@ -46,3 +46,8 @@ def checkpoint_folders(spark) -> set[Path]:
     """The folders of the checkpoints that exist now."""
     shared_folder(spark)
     return set(Path(urlparse(spark.sparkContext.getCheckpointDir()).path).glob("rdd-*"))
+
+
+def cached_tables(spark) -> set[int]:
+    """The numbers of the tables that are cached now."""
+    return set(spark.sparkContext._jsc.getPersistentRDDs())
