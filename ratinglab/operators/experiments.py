@@ -13,7 +13,6 @@ from ratinglab.functions.utc import utc_year
 from ratinglab.operators.penalties import labelled_holdout
 from ratinglab.operators.staged_fit import MOVIE, STAGES, USER, Stage, StagedFit, feature_keys
 from ratinglab.runtime import literal_array
-from ratinglab.sources.storage import scratch_table
 
 FOLD_SEED = 4
 
@@ -26,11 +25,10 @@ def cross_validate(
     seed: int = FOLD_SEED,
 ) -> DataFrame:
     """Score each `fold` with the model fitted on the others: `n`, `n_cold` and `rmse`."""
-    fold = pair_fold(folds, seed).alias("fold")
-    rows = scratch_table(ratings.select(*PAIR, "rating", fold))
-    held = F.col("fold") == F.col("variant")
-    start = StagedFit.start(rows, held, catalogue, feature_keys(stages), range(1, folds + 1))
-    scores = reduce(StagedFit.plus_stage, stages, start).scores()
+    fold, features, numbers = pair_fold(folds, seed), feature_keys(stages), range(1, folds + 1)
+    held = "part = variant"
+    with StagedFit.start(ratings, fold, catalogue, features, numbers, held=held) as start:
+        scores = reduce(StagedFit.plus_stage, stages, start).scores()
     return scores.where("n > 0").selectExpr("variant AS fold", "n", "n_cold", "rmse").sort("fold")
 
 
@@ -43,10 +41,10 @@ def backtest_by_year(
     """
     rows = ratings.select(*PAIR, "rating", utc_year().alias("year")).where("year IS NOT NULL")
     years = sorted(row.year for row in rows.select("year").distinct().collect())
-    held = F.expr("CASE WHEN year <= variant THEN year = variant END")
-    start = StagedFit.start(rows, held, catalogue, feature_keys(stages), years[1:])
-    baseline = start.scores().select("variant", F.col("rmse").alias("baseline_rmse"))
-    scores = reduce(StagedFit.plus_stage, stages, start).scores()
+    held, features = "CASE WHEN part <= variant THEN part = variant END", feature_keys(stages)
+    with StagedFit.start(rows, F.col("year"), catalogue, features, years[1:], held=held) as start:
+        baseline = start.scores().select("variant", F.col("rmse").alias("baseline_rmse"))
+        scores = reduce(StagedFit.plus_stage, stages, start).scores()
     return scores.join(baseline, "variant").withColumnRenamed("variant", "year").sort("year")
 
 
@@ -61,10 +59,10 @@ def ablate(
     Each stage doubles the variants, so subsets that begin alike share that part of their fit.
     """
     rows = labelled_holdout(train, test)
-    fit = StagedFit.start(rows, F.col("is_held"), catalogue, feature_keys(stages))
     subsets: list[list[str]] = [[]]
-    for stage in stages:
-        fit = fit.beside(fit.plus_stage(stage), renumber_by=len(subsets))
-        subsets += [[*subset, stage.name] for subset in subsets]
+    with StagedFit.start(rows, F.col("is_held"), catalogue, feature_keys(stages)) as fit:
+        for stage in stages:
+            fit = fit.beside(fit.plus_stage(stage), renumber_by=len(subsets))
+            subsets += [[*subset, stage.name] for subset in subsets]
     names = literal_array(("+".join(subset) or "none" for subset in subsets), "STRING")
     return fit.scores().select(names[F.col("variant")].alias("stages"), "n", "rmse")
