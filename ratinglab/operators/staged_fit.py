@@ -230,8 +230,15 @@ class StagedFit:
         return replace(self, movies=replace(self.movies, frame=_move_into_level(movies, bias)))
 
     def _plus_user_effect(self, residuals: Dimension, bias: Column) -> StagedFit:
-        users = residuals.select("variant", bias.alias("bias"), F.expr("n = 0 AS new_user"))
-        fresh = self._from_ratings(self.pending, users.keyed_by(USER.key, "variant"))
+        if self.pending:
+            users = residuals.select("variant", bias.alias("bias"), F.expr("n = 0 AS new_user"))
+            fresh = self._from_ratings(self.pending, users.keyed_by(USER.key, "variant"))
+        else:
+            # Only the scores are still needed, and those follow from the users' own moments.
+            cold = F.expr("if(n = 0, held_n, held_cold)")
+            known = residuals.frame.where("user_id IS NOT NULL")
+            moments = known.withColumns({"level": F.lit(0.0), "held_cold": cold})
+            fresh = _added_up(_move_into_level(moments, bias), "variant")
         return replace(self, movies=dimension(fresh.withColumn("level", F.lit(0.0)), "movie_id"))
 
     def _from_ratings(self, keys: Sequence[str], users: Dimension | None = None) -> DataFrame:
