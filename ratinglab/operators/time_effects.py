@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratinglab.functions.metrics import residual
+from ratinglab.functions.ratings import PAIR
 from ratinglab.functions.utc import utc_month_text
 from ratinglab.operators.lookup import Dimension, dimension, lookup
 from ratinglab.operators.ordering import totals_before
@@ -54,14 +57,21 @@ def predict_from_the_past(ratings: DataFrame, penalty: float = MOVIE_PENALTY) ->
     return known.select(*ratings.columns, "n_before", "mu", prediction.alias("prediction"))
 
 
-def month_effect(train: DataFrame, test: DataFrame, penalty: float = MONTH_PENALTY) -> DataFrame:
+def month_effect(
+    train: DataFrame,
+    test: DataFrame,
+    penalty: float = MONTH_PENALTY,
+    score: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Fit a bias per UTC `month` to a model's train residuals, and show what it does on test.
 
-    Both tables have the model's `prediction`. Undated rows form a month of their own.
+    Both tables have the model's `prediction`, or get it from `score`. That sees them as one table,
+    so a large model is shuffled only once. Undated rows form a month of their own.
     """
-    columns = (utc_month_text().alias("month"), residual().alias("miss"))
+    columns = (*(PAIR if score else ["prediction"]), "rating", utc_month_text().alias("month"))
     train_rows = train.select(*columns, F.lit(False).alias("is_test"))
-    rows = train_rows.union(test.select(*columns, F.lit(True)))
+    both = train_rows.union(test.select(*columns, F.lit(True)))
+    rows = (score(both) if score else both).withColumn("miss", residual())
     bias = training_bias(penalty)
     return (
         moments_by(rows, ["month"], "miss", F.col("is_test"))

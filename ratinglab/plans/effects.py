@@ -96,7 +96,7 @@ def time_effect_model(
 ) -> DataFrame:
     """Add an effect for the month of rating, and show the test error before and after, by month."""
     trial = additive_trial(spark, data_dir, splits_dir)
-    return month_effect(trial.scored_train, trial.scored_test, penalty)
+    return month_effect(trial.splits.train, trial.splits.test, penalty, trial.score)
 
 
 def point_in_time_predictions(

@@ -16,9 +16,10 @@ from ratinglab.operators.factorization import (
 )
 from ratinglab.operators.own_tables import Effect, Roles, fit_table_model
 from ratinglab.plans import diagnostics
+from ratinglab.plans.effects import time_effect_model
 from ratinglab.sources.outputs import Outputs
 from ratinglab.sources.storage import Checkpoints, checkpoint
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.footprint import checkpoint_folders, shuffle_files, shuffles_left_since
 from tests.samples import many_ratings
 
@@ -133,3 +134,10 @@ def test_the_sparse_trials_are_not_on_disk_together(
     )
     assert max(sizes) < max(of_one_scoring)
     assert_same_rows([[trial.fit_rmse] for trial in found.trials], [[score.rmse]] * 2)
+
+
+def test_the_month_effect_joins_each_effect_once(spark, awkward_dir, capsys):
+    months = time_effect_model(spark, awkward_dir)
+    months.explain()
+    assert capsys.readouterr().out.count("Join") == 4
+    assert_matches_sql(months, awkward_dir, "time_effect_model")
