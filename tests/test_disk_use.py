@@ -2,9 +2,11 @@
 
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from ratinglab.operators import lookup, rating_blocks, sparse_factors
+from ratinglab.operators.additive import fit_effects
 from ratinglab.operators.evaluation import accuracy
 from ratinglab.operators.factor_updates import continue_training
 from ratinglab.operators.factorization import (
@@ -15,12 +17,15 @@ from ratinglab.operators.factorization import (
     tune_factors,
 )
 from ratinglab.operators.own_tables import Effect, Roles, fit_table_model
+from ratinglab.operators.staged_fit import MOVIE, USER
 from ratinglab.plans import diagnostics
 from ratinglab.plans.effects import time_effect_model
+from ratinglab.registry import JOBS
 from ratinglab.sources.outputs import Outputs
 from ratinglab.sources.storage import Checkpoints, checkpoint
+from ratinglab.streaming.consumers import ErrorMonitor
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.footprint import checkpoint_folders, shuffle_files, shuffles_left_since
+from tests.footprint import cached_tables, checkpoint_folders, shuffle_files, shuffles_left_since
 from tests.samples import many_ratings
 
 VECTOR_BYTES = 20 * 4
@@ -141,3 +146,24 @@ def test_the_month_effect_joins_each_effect_once(spark, awkward_dir, capsys):
     months.explain()
     assert capsys.readouterr().out.count("Join") == 4
     assert_matches_sql(months, awkward_dir, "time_effect_model")
+
+
+def test_a_batch_does_not_shuffle_the_model_again(spark, tmp_path, request, shuffled_by):
+    n_users, batch = 50_000, many_ratings(spark, 60, 30_000, 3)
+    model = fit_effects(many_ratings(spark, n_users, 20_000, 2), stages=[MOVIE, USER])
+    broadcasting = ErrorMonitor(Outputs(spark, str(tmp_path / "small")), model, None)
+    broadcasting.store(batch, "batch-0")
+    request.getfixturevalue("large_data_paths")
+    monitor = ErrorMonitor(Outputs(spark, str(tmp_path / "large")), model, None)
+    _, sizes = shuffled_by(lambda: monitor.store(batch, "batch-0"))
+    assert sum(sizes) < 3 * n_users
+    assert_same_rows(monitor.read(), broadcasting.read())
+
+
+@pytest.mark.parametrize("name", ["stream_error_monitor", "stream_score_pairs"])
+def test_streams_with_large_models_give_the_stated_result_and_leave_no_cache(
+    spark, awkward_dir, large_data_paths, name
+):
+    before = cached_tables(spark)
+    assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, name)
+    assert not cached_tables(spark) - before
