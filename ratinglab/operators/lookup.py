@@ -143,6 +143,12 @@ def lookup(rows: DataFrame, *dimensions: Dimension, how: str = "left") -> DataFr
     return joined
 
 
+def frequent_keys(rows: DataFrame, *keys: str) -> tuple[float, Column]:
+    """From a sample: about how many `rows` there are, and whether a row's `keys` are frequent."""
+    n_rows, (is_frequent,) = _sample_keys(rows, [Dimension(rows, keys, n_rows=0, n_bytes=0)])
+    return n_rows, is_frequent
+
+
 def _bytes_sql(column: T.StructField) -> str:
     """What a value takes in a stored row: one word, plus its content if that varies in length."""
     kind, value = column.dataType, f"`{column.name}`"

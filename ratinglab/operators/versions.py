@@ -6,12 +6,18 @@ and any number of copies costs one shuffled row per partition.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratinglab.functions.ratings import PAIR, recency
+from ratinglab.operators.lookup import frequent_keys
+from ratinglab.runtime import task_slots
+
+# A task of a merge sorts about this many rows.
+TASK_ROWS = 1_000_000
 
 
 def latest_ratings(ratings: DataFrame, **aggregates: Column) -> DataFrame:
@@ -26,8 +32,10 @@ def merge_rating_versions(rows: DataFrame) -> DataFrame:
 
     Starting rows enter with `status` `unchanged` and delivered ones with `inserted`. A starting row
     becomes `updated` only if a strictly later one arrives. The result may be merged again.
+    The rows are sampled at once, to divide the work.
     """
-    pairs = rows.groupBy(*PAIR).agg(
+    pairs = _in_bounded_tasks(
+        rows,
         F.max(recency(F.expr("status = 'unchanged' AS is_original"))).alias("latest"),
         F.expr("bool_and(status = 'inserted') AS is_new"),
     )
@@ -70,3 +78,19 @@ def merge_catalogues(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     )
     merged = old.join(new, "movie_id", "full").withColumns({"current": current, "status": status})
     return merged.select("movie_id", "current.*", "status")
+
+
+def _in_bounded_tasks(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """Aggregate by pair, in tasks of about `TASK_ROWS` however large the table and its files are.
+
+    To pick versions before a shuffle, Spark sorts a whole input split, though most pairs occur
+    once. So only the frequent pairs are reduced where they lie, and the others are shuffled first.
+    """
+    n_rows, is_frequent = frequent_keys(rows, *PAIR)
+    if n_rows <= TASK_ROWS:
+        return rows.groupBy(*PAIR).agg(*aggregates)
+    slots = task_slots(rows.sparkSession)
+    tasks = slots * math.ceil(n_rows / TASK_ROWS / slots)
+    parts = rows.where(~is_frequent).repartition(tasks, *PAIR), rows.where(is_frequent)
+    rare, frequent = (part.groupBy(*PAIR).agg(*aggregates) for part in parts)
+    return rare.union(frequent)

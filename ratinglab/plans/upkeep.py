@@ -40,16 +40,20 @@ def upsert_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     target = MergedTable(outputs.within("target"), TARGET_SCHEMA, merge_rating_versions)
     parsed = parse_rating_lines(read_table(spark, data_dir, "rating_lines"))
     stored = usable_ratings(spark, data_dir).withColumn("status", F.lit("unchanged"))
+
+    def merge(label: str, rows: DataFrame) -> None:
+        if label not in target.labels():
+            target.apply(label, merge_rating_versions(rows))
+
     delivered, *_ = run_together(
         spark,
         lambda: scratch_table(parsed.accepted.select(*RATING_COLUMNS, "delivery"), ["delivery"]),
-        lambda: target.apply(START, merge_rating_versions(stored)),
+        lambda: merge(START, stored),
         lambda: outputs.write("rejected", parsed.rejected),
     )
     for (delivery,) in sorted(delivered.select("delivery").distinct().collect()):
         rows = delivered.where(F.col("delivery") == delivery)
-        changes = merge_rating_versions(rows.withColumn("status", F.lit("inserted")))
-        target.apply(_label(delivery), changes)
+        merge(_label(delivery), rows.withColumn("status", F.lit("inserted")))
     target.compact()
     return target.read()
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ratinglab.operators import versions
 from ratinglab.operators.lookup import BROADCAST_SETTING, dimension, lookup
 from ratinglab.operators.ordering import (
     number_rows,
@@ -142,3 +143,18 @@ def test_weights_count_as_repeats_and_no_values_give_no_summary(spark):
     table = literal_table(spark, [(1, 1), (2, 2), (10, 3)], "v INT, w BIGINT")
     assert summarise(table, "v", weight="w") == Summary(6, 1, 2, 6, 35 / 6, 10, 10)
     assert summarise(table.where("v > 10"), "v") == Summary(0)
+
+
+def test_versions_from_one_large_split_are_merged_in_bounded_tasks(spark, monkeypatch):
+    rows = spark.range(30_000, numPartitions=1).selectExpr(
+        "if(id % 3 = 0, 1, id % 20000) AS user_id",
+        "if(id % 3 = 0, 1, nullif(id % 5, 0)) AS movie_id",
+        "double(1 + id % 4) AS rating",
+        "nullif(id % 7, 0) AS ts",
+        "if(id < 15000, 'unchanged', 'inserted') AS status",
+    )
+    expected = versions.merge_rating_versions(rows).collect()
+    monkeypatch.setattr(versions, "TASK_ROWS", 1500)
+    merged = versions.merge_rating_versions(rows).select("*", F.spark_partition_id()).collect()
+    assert Counter(row[:-1] for row in merged) == Counter(map(tuple, expected))
+    assert max(Counter(row[-1] for row in merged).values()) <= 1500
