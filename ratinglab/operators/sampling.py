@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ratinglab.operators.ordering import number_rows
 from ratinglab.operators.quantiles import summarise
 from ratinglab.runtime import literal_array, shuffle_partitions
-from ratinglab.sources.storage import scratch_table
+from ratinglab.sources.storage import Checkpoints, scratch_table
 
 DEFAULT_SHARE = 0.2
 
@@ -96,13 +96,17 @@ def plan_draw(prepared: DataFrame, digest: Column, share: float) -> Draw:
     """
     if not 0 < share < 1:
         raise ValueError(f"share must lie between 0 and 1, not {share}")
-    cuts = _stratum_cuts(prepared)
+    # One count by rating and bucket gives both the quartiles and each stratum's histogram.
+    bucket, stored = F.col("_buckets") % _BUCKET_RANGE, Checkpoints()
+    counts = stored.add(prepared.groupBy("rating", bucket.alias("bucket")).count())
+    cuts = _stratum_cuts(counts)
     stratum = F.expr(" + ".join(["0", *(f"int(rating > {cut!r}D)" for cut in cuts)]))
-    rows, bucket = prepared.withColumn("stratum", stratum), F.col("_buckets") % _BUCKET_RANGE
+    rows, counts = (table.withColumn("stratum", stratum) for table in (prepared, counts))
 
     sizes: dict[int, dict[int, int]] = defaultdict(dict)
-    for index, number, size in rows.groupBy("stratum", bucket).count().collect():
+    for index, number, size in counts.groupBy("stratum", "bucket").sum("count").collect():
         sizes[index][number] = size
+    stored.clear()
     boundaries = [_find_boundary(sizes[index], share) for index in range(len(cuts) + 1)]
 
     last_bucket = F.get(literal_array((each.bucket for each in boundaries), "INT"), stratum)
@@ -129,9 +133,9 @@ def _hex_digit(digest: Column, position: int) -> Column:
     return code.bitwiseAND(15) + 9 * F.shiftright(code, 6)
 
 
-def _stratum_cuts(rows: DataFrame) -> list[float]:
+def _stratum_cuts(counts: DataFrame) -> list[float]:
     """The distinct quartiles above the least rating. A stratum includes its upper cut."""
-    summary = summarise(rows, "rating")
+    summary = summarise(counts, "rating", weight="count")
     return sorted({summary.q1, summary.median, summary.q3} - {summary.min})
 
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ratinglab.functions.ratings import pair_digest
 from ratinglab.operators import versions
 from ratinglab.operators.lookup import BROADCAST_SETTING, dimension, lookup
 from ratinglab.operators.ordering import (
@@ -17,9 +18,10 @@ from ratinglab.operators.ordering import (
     totals_before,
 )
 from ratinglab.operators.quantiles import Summary, summarise
+from ratinglab.operators.sampling import plan_draw, prepare_draw
 from ratinglab.runtime import literal_table
 from tests.comparison import assert_same_rows
-from tests.samples import NAN
+from tests.samples import NAN, many_ratings
 
 
 @pytest.fixture
@@ -158,3 +160,18 @@ def test_versions_from_one_large_split_are_merged_in_bounded_tasks(spark, monkey
     merged = versions.merge_rating_versions(rows).select("*", F.spark_partition_id()).collect()
     assert Counter(row[:-1] for row in merged) == Counter(map(tuple, expected))
     assert max(Counter(row[-1] for row in merged).values()) <= 1500
+
+
+def test_a_draw_is_planned_in_two_passes_over_the_ratings(spark):
+    n_read, digest = spark.sparkContext.accumulator(0), pair_digest(1)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    prepared = prepare_draw(many_ratings(spark, 100, 50, 10), digest)
+    draw = plan_draw(prepared.mapInArrow(counted, prepared.schema), digest, 0.2)
+    assert n_read.value == 2 * draw.n_rows == 2000
+    strata = prepared.groupBy(draw.stratum).agg(F.count("*"), F.count_if(draw.drawn)).collect()
+    assert len(strata) == 4 and all(drawn == -(-size // 5) for _, size, drawn in strata)
