@@ -118,8 +118,9 @@ def random_model(spark, n_users, n_movies):
     return FactorModel.from_tables(users, movies)
 
 
-def test_a_large_model_is_scored_a_part_at_a_time(spark, request, shuffled_by):
-    ratings, model = many_ratings(spark, 10_000, 500, 9), random_model(spark, 10_000, 500)
+def test_a_large_model_is_scored_a_part_at_a_time(spark, request, monkeypatch, shuffled_by):
+    ratings, model = many_ratings(spark, 30_000, 30_000, 4), random_model(spark, 30_000, 30_000)
+    monkeypatch.setattr(lookup, "task_slots", lambda _: 8)
     request.getfixturevalue("large_data_paths")
     expected, at_once = shuffled_by(lambda: accuracy(model.predict(ratings)).first())
     before = checkpoint_folders(spark)
