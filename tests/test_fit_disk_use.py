@@ -1,15 +1,50 @@
 """Factor fits, and the jobs around them, keep little on disk at any one time."""
 
+import threading
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from ratinglab.kernels.arrays import compress, expand
 from ratinglab.kernels.least_squares import Model
+from ratinglab.operators import splits
+from ratinglab.operators.factorization import FactorSettings
 from ratinglab.operators.rating_blocks import RatingBlocks
+from ratinglab.plans import study
+from ratinglab.sources.storage import shared_folder
 from tests.footprint import checkpoint_folders
 from tests.samples import many_ratings
 
+QUICK = FactorSettings(2, iterations=1)
+
+
+class FitReached(Exception):
+    """Ends a job at its factor fit."""
+
+
+def scratch_folders(spark) -> set[Path]:
+    return set(Path(urlparse(shared_folder(spark)).path).glob("ratinglab/scratch-*"))
+
+
+def seen_at(monkeypatch, module, name, look, job):
+    """What `look` finds when `job` reaches the function `name` of `module`, with many rows."""
+
+    def stop(*_):
+        raise FitReached(look())
+
+    monkeypatch.setattr(splits, "FEW_ROWS", 0)
+    monkeypatch.setattr(module, name, stop)
+    with pytest.raises(FitReached) as reached:
+        job()
+    return reached.value.args[0]
+
+
+def runs_alone() -> bool:
+    return threading.current_thread() is threading.main_thread()
+
 
 def bytes_in(folders) -> int:
     return sum(file.stat().st_size for folder in folders for file in folder.glob("part-*"))
@@ -36,3 +71,14 @@ def test_stored_blocks_take_a_few_bytes_per_rating(spark):
     layout, before = RatingBlocks(ratings, [Model(20, 0.1)]), checkpoint_folders(spark)
     next(layout.passes())
     assert bytes_in(checkpoint_folders(spark) - before) < 10 * ratings.count()
+
+
+def test_a_large_study_searches_alone_and_without_earlier_scratch(spark, awkward_dir, monkeypatch):
+    before = scratch_folders(spark)
+    assert seen_at(
+        monkeypatch,
+        study,
+        "tune_factors",
+        lambda: runs_alone() and not scratch_folders(spark) - before,
+        lambda: study.full_study(spark, awkward_dir),
+    )
