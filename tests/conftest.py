@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from contextvars import Context
 from pathlib import Path
 
 import pytest
@@ -135,7 +136,8 @@ def split_each_table_once():
     def remembered(ratings, until):
         key = (*ratings.inputFiles(), until)
         if key not in done:
-            done[key] = splits.nested_splits(ratings, until)
+            # In a context of their own, they outlast the scratch scope of the job that asked first.
+            done[key] = Context().run(splits.nested_splits, ratings, until)
         return done[key]
 
     with pytest.MonkeyPatch.context() as patch:

@@ -13,7 +13,7 @@ from ratinglab.kernels.least_squares import Model
 from ratinglab.operators import splits
 from ratinglab.operators.factorization import FactorSettings
 from ratinglab.operators.rating_blocks import RatingBlocks
-from ratinglab.plans import study
+from ratinglab.plans import common, factors, study
 from ratinglab.sources.storage import shared_folder
 from tests.footprint import checkpoint_folders
 from tests.samples import many_ratings
@@ -25,6 +25,12 @@ class FitReached(Exception):
     """Ends a job at its factor fit."""
 
 
+@pytest.fixture(autouse=True)
+def own_splits(monkeypatch):
+    """Jobs draw their own splits here, as they do outside the tests."""
+    monkeypatch.setattr(common, "nested_splits", splits.nested_splits)
+
+
 def scratch_folders(spark) -> set[Path]:
     return set(Path(urlparse(shared_folder(spark)).path).glob("ratinglab/scratch-*"))
 
@@ -82,3 +88,9 @@ def test_a_large_study_searches_alone_and_without_earlier_scratch(spark, awkward
         lambda: runs_alone() and not scratch_folders(spark) - before,
         lambda: study.full_study(spark, awkward_dir),
     )
+
+
+def test_the_error_report_leaves_no_splits_behind(spark, awkward_dir):
+    before = scratch_folders(spark)
+    report = factors.mf_error_report(spark, awkward_dir, settings=QUICK)
+    assert not scratch_folders(spark) - before and report.count() > 0
