@@ -7,11 +7,12 @@ from urllib.parse import urlparse
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from ratinglab.kernels.arrays import compress, expand
 from ratinglab.kernels.least_squares import Model
 from ratinglab.operators import splits
-from ratinglab.operators.factorization import FactorSettings
+from ratinglab.operators.factorization import FactorSettings, fit_factors
 from ratinglab.operators.rating_blocks import RatingBlocks
 from ratinglab.plans import common, factors, study
 from ratinglab.sources.storage import shared_folder
@@ -94,3 +95,19 @@ def test_the_error_report_leaves_no_splits_behind(spark, awkward_dir):
     before = scratch_folders(spark)
     report = factors.mf_error_report(spark, awkward_dir, settings=QUICK)
     assert not scratch_folders(spark) - before and report.count() > 0
+
+
+def test_a_fit_stores_residuals_once_per_side_in_single_precision(spark, monkeypatch):
+    residuals = many_ratings(spark, 3000, 2000, 40).withColumn("rating", F.randn(1))
+    sizes, pack = [], RatingBlocks._pack_sides
+
+    def measured(layout):
+        before = checkpoint_folders(spark)
+        packed = pack(layout)
+        sizes.append(bytes_in(checkpoint_folders(spark) - before))
+        return packed
+
+    monkeypatch.setattr(RatingBlocks, "_pack_sides", measured)
+    model, n_rows = fit_factors(residuals, QUICK), residuals.count()
+    assert max(sizes) < 14 * n_rows
+    assert model.users.frame.agg(F.sum("n")).first()[0] == n_rows
