@@ -111,3 +111,14 @@ def test_a_fit_stores_residuals_once_per_side_in_single_precision(spark, monkeyp
     model, n_rows = fit_factors(residuals, QUICK), residuals.count()
     assert max(sizes) < 14 * n_rows
     assert model.users.frame.agg(F.sum("n")).first()[0] == n_rows
+
+
+def test_the_splits_are_gone_when_a_fit_from_files_begins(spark, awkward_dir, monkeypatch):
+    before = scratch_folders(spark)
+    assert not seen_at(
+        monkeypatch,
+        factors,
+        "fit_factors",
+        lambda: scratch_folders(spark) - before,
+        lambda: factors.mf_test_predictions(spark, awkward_dir),
+    )
