@@ -1,6 +1,7 @@
 """Factor fits, and the jobs around them, keep little on disk at any one time."""
 
 import threading
+from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -122,3 +123,8 @@ def test_the_splits_are_gone_when_a_fit_from_files_begins(spark, awkward_dir, mo
         lambda: scratch_folders(spark) - before,
         lambda: factors.mf_test_predictions(spark, awkward_dir),
     )
+
+
+def test_a_large_model_comparison_job_fits_its_factors_alone(spark, awkward_dir, monkeypatch):
+    job = partial(study.model_comparison, spark, awkward_dir)
+    assert seen_at(monkeypatch, study, "fit_factors", runs_alone, job)
