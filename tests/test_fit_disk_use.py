@@ -15,7 +15,7 @@ from ratinglab.kernels.least_squares import Model
 from ratinglab.operators import splits
 from ratinglab.operators.factorization import FactorSettings, fit_factors
 from ratinglab.operators.rating_blocks import RatingBlocks
-from ratinglab.plans import common, factors, study
+from ratinglab.plans import common, factors, recommendations, study
 from ratinglab.sources.storage import shared_folder
 from tests.footprint import checkpoint_folders
 from tests.samples import many_ratings
@@ -128,3 +128,8 @@ def test_the_splits_are_gone_when_a_fit_from_files_begins(spark, awkward_dir, mo
 def test_a_large_model_comparison_job_fits_its_factors_alone(spark, awkward_dir, monkeypatch):
     job = partial(study.model_comparison, spark, awkward_dir)
     assert seen_at(monkeypatch, study, "fit_factors", runs_alone, job)
+
+
+def test_a_large_ranking_quality_job_fits_its_factors_alone(spark, awkward_dir, monkeypatch):
+    job = partial(recommendations.ranking_quality, spark, awkward_dir)
+    assert seen_at(monkeypatch, recommendations, "fit_factors", runs_alone, job)
