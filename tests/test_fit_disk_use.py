@@ -15,7 +15,7 @@ from ratinglab.kernels.least_squares import Model
 from ratinglab.operators import splits
 from ratinglab.operators.factorization import FactorSettings, fit_factors
 from ratinglab.operators.rating_blocks import RatingBlocks
-from ratinglab.plans import common, factors, recommendations, study
+from ratinglab.plans import common, diagnostics, factors, recommendations, study
 from ratinglab.sources.storage import shared_folder
 from tests.footprint import checkpoint_folders
 from tests.samples import many_ratings
@@ -133,3 +133,8 @@ def test_a_large_model_comparison_job_fits_its_factors_alone(spark, awkward_dir,
 def test_a_large_ranking_quality_job_fits_its_factors_alone(spark, awkward_dir, monkeypatch):
     job = partial(recommendations.ranking_quality, spark, awkward_dir)
     assert seen_at(monkeypatch, recommendations, "fit_factors", runs_alone, job)
+
+
+def test_a_large_trend_bands_job_fits_its_factors_alone(spark, awkward_dir, monkeypatch):
+    job = partial(diagnostics.trend_bands, spark, awkward_dir)
+    assert seen_at(monkeypatch, diagnostics, "fit_factors", runs_alone, job)
