@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from ratinglab.kernels.arrays import compress, expand
 from ratinglab.kernels.least_squares import Model
-from ratinglab.operators import splits
+from ratinglab.operators import rating_blocks, splits
 from ratinglab.operators.factorization import FactorSettings, fit_factors
 from ratinglab.operators.rating_blocks import RatingBlocks
+from ratinglab.operators.versions import latest_ratings
 from ratinglab.plans import common, diagnostics, factors, recommendations, study
-from ratinglab.sources.storage import shared_folder
+from ratinglab.sources.storage import checkpoint, shared_folder
+from tests.comparison import assert_same_rows
 from tests.footprint import checkpoint_folders
 from tests.samples import many_ratings
 
@@ -138,3 +140,16 @@ def test_a_large_ranking_quality_job_fits_its_factors_alone(spark, awkward_dir,
 def test_a_large_trend_bands_job_fits_its_factors_alone(spark, awkward_dir, monkeypatch):
     job = partial(diagnostics.trend_bands, spark, awkward_dir)
     assert seen_at(monkeypatch, diagnostics, "fit_factors", runs_alone, job)
+
+
+def test_a_large_fit_shuffles_its_history_a_part_at_a_time(spark, monkeypatch, shuffled_by):
+    ratings = many_ratings(spark, 3000, 2000, 40)
+    history = latest_ratings(ratings.withColumn("ts", F.xxhash64("movie_id", "user_id")))
+    _, at_once = shuffled_by(lambda: checkpoint(history))
+    expected = fit_factors(history, QUICK)
+    monkeypatch.setattr(rating_blocks, "CHAINED_BYTES", 0)
+    monkeypatch.setattr(rating_blocks, "BLOCK_NUMBERS", 15_000 * QUICK.n_factors)
+    monkeypatch.setattr(rating_blocks, "task_slots", lambda _: 1)
+    model, in_turns = shuffled_by(lambda: fit_factors(history, QUICK))
+    assert max(in_turns) < max(at_once) / 2
+    assert_same_rows(model.users.frame, expected.users.frame, tolerance=1e-4)
