@@ -19,6 +19,9 @@ Every user counts, and no key overloads a task:
 * A long history is cut into segments, which travel separately.
 * A few bulk accounts, whose histories alone would make the product dense, stay out of the stripes.
   The stripes ask for that many fewer common users, and the accounts are added to the pairs found.
+
+A correction needs only the pairs that it asks for, and so no stripes. A filter of those pairs goes
+to the histories, which stay where they are, and only the sums of pairs that pass it are shuffled.
 """
 
 from __future__ import annotations
@@ -28,12 +31,14 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratinglab.functions.metrics import for_ranking, residual
 from ratinglab.functions.ratings import PAIR
+from ratinglab.kernels.asked_pairs import CO_RATING_SCHEMA, MARK_SCHEMA, PairFilter
 from ratinglab.kernels.co_rating_sums import (
     PACKET_SCHEMA,
     SUMS,
@@ -64,10 +69,16 @@ MIN_TURN_WAVES = 4
 MAX_TASK_RATINGS = 500_000
 MIN_TASK_RATINGS = 50_000
 
+# A filter has a 64-bit word for at most this many asked pairs. Beyond the most words that a filter
+# may have, the pairs take turns.
+PAIRS_PER_WORD = 4
+MAX_FILTER_WORDS = 1 << 22
+
 # A spread this small against the sum of squares is rounding: the values do not vary.
 FLAT_SHARE = 1e-13
 
 _SEGMENT = ("user_id", "segment")
+_PRODUCTS = ("xx", "yy", "xy")
 
 
 def co_rating_sums(cells: DataFrame, min_common: int = MIN_COMMON) -> DataFrame:
@@ -80,7 +91,7 @@ def co_rating_sums(cells: DataFrame, min_common: int = MIN_COMMON) -> DataFrame:
     cells = dimension(audiences, "movie_id").matching(cells)
     histories = cells.groupBy("user_id").agg(F.count("*").alias("length"))
     users = dimension(histories.where("length > 1"), "user_id")
-    bulk = _bulk_accounts(users, at_most=min_common // 2)
+    bulk = _bulk_accounts(users.frame, at_most=min_common // 2)
 
     regular = lookup(cells, users.where(~F.col("user_id").isin(bulk)), how="inner")
     parcels, packets, n_stripes, n_tasks, n_turns, histories_kept = stripe_traffic(regular)
@@ -137,7 +148,7 @@ def stripe_traffic(cells: DataFrame) -> StripeTraffic:
     needed = movies.measures["total"] / movies.measures["n"] / TURN_ENTRIES_PER_RATING
     n_turns = max(min(math.ceil(needed), (last + n_parts) // (MIN_TURN_WAVES * slots)), 1)
 
-    segment = F.pmod(F.xxhash64("movie_id"), F.ceil(F.col("length") / SEGMENT_RATINGS))
+    segment = F.pmod(F.xxhash64("movie_id"), _n_segments())
     entries = F.sort_array(F.collect_list(F.struct("stripe", "movie_id", "value")))
     stored, n_ratings = Checkpoints(), movies.measures["n"]
     task_ratings = min(max(n_ratings / slots, MIN_TASK_RATINGS), MAX_TASK_RATINGS)
@@ -203,6 +214,7 @@ def correct_by_neighbours(
     test: DataFrame,
     max_history: int = SUPPORT_CUTOFF,
     min_common: int = MIN_COMMON,
+    n_train: int | None = None,
 ) -> DataFrame:
     """Correct a model for users with few ratings by its misses on their similar movies.
 
@@ -210,34 +222,128 @@ def correct_by_neighbours(
     `max_history` train rows, with it as `base`, plus `n_neighbours` and the corrected `prediction`.
     Similarity is the cosine of two movies' residuals; the weights sum to less than one, so a few
     weak neighbours correct little.
+
+    An additive model that was fitted on `train` has counted its rows already. Given their number
+    `n_train`, the tables' `user_n` and `movie_n` are trusted, which saves counting again.
     """
-    cells = scratch_table(
-        train.groupBy(*PAIR).agg(F.count("*").alias("n"), F.avg(residual()).alias("value"))
-    )
-    activity = cells.groupBy("user_id").agg(F.sum("n").alias("n"))
-    regulars = dimension(activity.where(F.col("n") > max_history).drop("n"), "user_id")
-    rows = regulars.not_matching(test.withColumnRenamed("prediction", "base"))
-    as_neighbours = cells.selectExpr("user_id", "movie_id AS neighbour_id", "value")
-    history = dimension(regulars.not_matching(as_neighbours), "user_id")
+    columns = ["base" if name == "prediction" else name for name in test.columns]
+    train = train.withColumn("value", residual())
+    test = test.withColumnRenamed("prediction", "base")
+    if n_train is None:
+        train, test, n_train = _with_support(train, test)
+    else:
+        train, test = (
+            rows.withColumns({"_user_n": F.col("user_n"), "_movie_n": F.col("movie_n")})
+            for rows in (train, test)
+        )
+    may_be_similar = F.col("_movie_n") >= min_common
+    rows = scratch_table(test.where(F.coalesce("_user_n", F.lit(0)) <= max_history))
+    segments = _segments(train.where(may_be_similar), n_train)
+
+    history = _cells(segments.where(F.col("length") <= max_history))
+    asking = dimension(rows.where(may_be_similar).select(*PAIR).distinct(), "user_id")
+    candidates = lookup(history.withColumnRenamed("movie_id", "neighbour_id"), asking, how="inner")
+    candidates = scratch_table(candidates.where("movie_id != neighbour_id"))
 
-    sums = co_rating_sums(cells.drop("n"), min_common).where("xy > 0")
+    sums = _asked_sums(segments, candidates, min_common).where("xy > 0")
     alike = _both_ways(sums.withColumn("weight", F.expr("xy / sqrt(xx * yy)")), "weight")
-    candidates = lookup(rows.select(*PAIR).distinct(), history, how="inner")
     neighbours = lookup(candidates, dimension(alike, "movie_id", "neighbour_id"), how="inner")
     corrections = neighbours.groupBy(*PAIR).agg(
         F.expr("int(count(*)) AS n_neighbours"),
         F.expr("sum(weight * value) / (1 + sum(weight)) AS correction"),
     )
-    rows = lookup(rows, dimension(corrections, *PAIR)).fillna(0, ["n_neighbours", "correction"])
+    rows = lookup(rows.select(*columns), dimension(corrections, *PAIR))
+    rows = rows.fillna(0, ["n_neighbours", "correction"])
     return rows.withColumn("prediction", F.expr("base + correction")).drop("correction")
 
 
-def _bulk_accounts(users: Dimension, at_most: int) -> list[int]:
-    longest = users.frame.where(F.col("length") > BULK_HISTORY).orderBy(F.desc("length"), "user_id")
+def _with_support(train: DataFrame, test: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """Both tables with the train rows of their user and movie counted, and the number of all."""
+    train = scratch_table(train.select(*PAIR, "value"))
+    counts = [
+        dimension(train.groupBy(key).agg(F.count("*").alias(name)), key)
+        for key, name in (("user_id", "_user_n"), ("movie_id", "_movie_n"))
+    ]
+    return lookup(train, *counts), lookup(test, *counts), train.count()
+
+
+def _n_segments() -> Column:
+    return F.ceil(F.col("length") / SEGMENT_RATINGS)
+
+
+def _segments(train: DataFrame, n_rows: int) -> DataFrame:
+    """Store each history as segments: sorted `movie_id`s with the mean `value` of each."""
+    n_tasks = max(math.ceil(n_rows / MAX_TASK_RATINGS), task_slots(train.sparkSession))
+    return scratch_table(
+        train.select(*PAIR, "value", F.col("_user_n").alias("length"))
+        .withColumn("segment", F.pmod(F.xxhash64("movie_id"), _n_segments()))
+        .repartition(n_tasks, *_SEGMENT)
+        .groupBy(*_SEGMENT, "length", "movie_id")
+        .agg(F.avg("value").alias("value"))
+        .groupBy(*_SEGMENT, "length")
+        .agg(F.sort_array(F.collect_list(F.struct("movie_id", "value"))).alias("entries"))
+        .select(*_SEGMENT, "length", "entries.movie_id", "entries.value")
+    )
+
+
+def _cells(segments: DataFrame) -> DataFrame:
+    return segments.select("user_id", F.inline(F.arrays_zip("movie_id", "value")))
+
+
+def _asked_sums(segments: DataFrame, asked: DataFrame, min_common: int) -> DataFrame:
+    """Like `co_rating_sums` without `x` and `y`, for the `asked` pairs and a few stray ones."""
+    long = segments.where(F.col("length") > BULK_HISTORY).select("user_id", "length").distinct()
+    bulk = _bulk_accounts(long, at_most=min_common // 2)
+    tiles = _segment_pairs(segments.where(~F.col("user_id").isin(bulk)))
+    pairs = asked.select("movie_id", "neighbour_id")
+    all_words = max(math.ceil(pairs.count() / PAIRS_PER_WORD), 1)
+    n_turns = math.ceil(all_words / MAX_FILTER_WORDS)
+    n_words = 1 << (math.ceil(all_words / n_turns) - 1).bit_length()
+
+    def sums_of(turn: int) -> DataFrame:
+        shape, words = PairFilter(n_words, turn, n_turns), np.zeros(n_words, np.int64)
+        marks = pairs.mapInArrow(shape.marks, MARK_SCHEMA).groupBy("word")
+        marked = marks.agg(F.bit_or("bits").alias("bits")).toArrow()
+        words[marked["word"].to_numpy()] = marked["bits"].to_numpy()
+        shared = pairs.sparkSession.sparkContext.broadcast(words)
+        found = checkpoint(
+            tiles.mapInArrow(lambda rows: shape.co_ratings(rows, shared.value), CO_RATING_SCHEMA)
+            .groupBy("movie_id", "neighbour_id")
+            .agg(
+                F.count("*").alias("n_common"),
+                *(F.expr(f"sum({name[0]} * {name[1]}) AS {name}") for name in _PRODUCTS),
+            )
+            .where(F.col("n_common") >= min_common - len(bulk))
+        )
+        shared.destroy()
+        return found
+
+    sums = reduce(DataFrame.union, map(sums_of, range(n_turns)))
+    if bulk:
+        sums = _add_bulk_accounts(sums, _cells(segments), bulk, _PRODUCTS)
+    return sums.where(F.col("n_common") >= min_common)
+
+
+def _segment_pairs(segments: DataFrame) -> DataFrame:
+    """Each segment beside every one of its history, itself included, so that no row is long."""
+    first, second = ("movie_id", "value AS x"), ("movie_id AS neighbour_id", "value AS y")
+    whole = segments.where((F.col("length") > 1) & (_n_segments() == 1))
+    partners = F.explode(F.sequence(F.lit(0), _n_segments() - 1))
+    cut = segments.where(_n_segments() > 1).withColumn("partner", partners)
+    lefts = cut.selectExpr(*_SEGMENT, "partner", *first)
+    rights = cut.selectExpr("user_id", "partner AS segment", "segment AS partner", *second)
+    joined = lefts.join(rights.hint("merge"), [*_SEGMENT, "partner"]).drop(*_SEGMENT, "partner")
+    return whole.selectExpr(*first, *second).unionByName(joined)
+
+
+def _bulk_accounts(users: DataFrame, at_most: int) -> list[int]:
+    longest = users.where(F.col("length") > BULK_HISTORY).orderBy(F.desc("length"), "user_id")
     return [row.user_id for row in longest.select("user_id").take(at_most)]
 
 
-def _add_bulk_accounts(sums: DataFrame, cells: DataFrame, accounts: Sequence[int]) -> DataFrame:
+def _add_bulk_accounts(
+    sums: DataFrame, cells: DataFrame, accounts: Sequence[int], names: Sequence[str] = SUMS
+) -> DataFrame:
     """Give each movie one slot per account, and add the slots that both movies of a pair fill."""
     slots = F.array(*(F.max(F.when(F.col("user_id") == each, F.col("value"))) for each in accounts))
     theirs = cells.where(F.col("user_id").isin(accounts)).groupBy("movie_id")
@@ -251,7 +357,7 @@ def _add_bulk_accounts(sums: DataFrame, cells: DataFrame, accounts: Sequence[int
             terms.append(f"if(x_of[{slot}] + y_of[{slot}] IS NULL, 0, {product})")
         return f"{name} + {' + '.join(terms)} AS {name}"
 
-    columns = [increased("n_common", ""), *(increased(name, name) for name in SUMS)]
+    columns = [increased("n_common", ""), *(increased(name, name) for name in names)]
     with_slots = lookup(scratch_table(sums), first, second)
     # Stored, because the optimizer would copy these long sums into every later filter.
     return scratch_table(with_slots.selectExpr("movie_id", "neighbour_id", *columns))
