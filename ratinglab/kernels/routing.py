@@ -8,16 +8,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ratinglab.kernels.arrays import to_lists, to_matrix
-from ratinglab.kernels.top_scores import CLUSTERING_PASSES, Cylinders, floors_of
+from ratinglab.kernels.arrays import runs, to_lists, to_matrix
+from ratinglab.kernels.top_scores import CLUSTERING_PASSES, Cylinders, blocks, floors_of, polar
 
 OUTLINE = ("list_id", "shard", "centre", "spread", "near", "far", "radius")
 VISIT_SCHEMA = "query_id BIGINT, vector ARRAY<DOUBLE>, floor DOUBLE, shard INT, lists ARRAY<BIGINT>"
+REACH_SCHEMA = "query_id BIGINT, vector ARRAY<DOUBLE>, floor DOUBLE, shards ARRAY<INT>"
 NEED_SCHEMA = "query_id BIGINT, need BIGINT"
 
 # So many pairs of a query and a list are rated at once.
 CHUNK_PAIRS = 1 << 21
 
+# So many queries are routed at once where their ratings of the lists need not be kept.
+ROUTED_QUERIES = 2048
+
 # A wider list has a higher bound for every query, but a shifted one only for a few.
 RADIUS_WEIGHT = 4
 
@@ -43,31 +47,41 @@ def gather_shards(page: pa.Table, rank: int, shard_items: int) -> pa.Table:
     return page.select(["list_id", "page"]).append_column("place", pa.array(places))
 
 
-def to_promising_lists(queries: pa.Table, page: pa.Table, rank: int, n_probes: int) -> pa.Table:
-    """Visits to each query's `n_probes` lists with the highest promise, ties by list id."""
+def to_promising_lists(
+    queries: pa.Table, page: pa.Table, rank: int, n_probes: int, rough: bool = False
+) -> pa.Table:
+    """Visits to each query's `n_probes` lists with the highest promise, ties by list id.
+
+    A `rough` choice is quicker, but rounding may decide it between lists of like promise.
+    """
     outlines, visits = _Page(page, rank), []
-    wanted = min(n_probes, page.num_rows)
-    for chunk, vectors in outlines.chunks(queries):
-        promise = outlines.promise(vectors)
-        last = np.partition(promise, -wanted, axis=1)[:, -wanted, None]
-        is_better, is_tied = promise > last, promise == last
-        has_room = is_tied.cumsum(1, np.int32) <= wanted - is_better.sum(axis=1, keepdims=True)
-        visits.append(outlines.visits(chunk, is_better | is_tied & has_room))
+    wanted, promise_of = min(n_probes, page.num_rows), outlines.rough if rough else outlines.promise
+    for chunk, vectors in outlines.chunks(queries, ROUTED_QUERIES):
+        chosen = np.empty((len(vectors), wanted), np.int64)
+        for block in blocks(0, len(vectors), page.num_rows):
+            chosen[block] = _highest(promise_of(vectors[block]), wanted)
+        visits.append(outlines.visits(chunk, chosen))
     return pa.concat_tables([_VISITS.empty_table(), *visits])
 
 
 def to_shards_in_reach(queries: pa.Table, page: pa.Table, rank: int) -> pa.Table:
-    """Visits to the shards whose bound, the highest of their lists', reaches the query's floor."""
-    outlines, visits = _Page(page, rank), []
-    by_shard = np.argsort(outlines.shards)
-    starts = np.unique(outlines.shards[by_shard], return_index=True)[1]
-    for chunk, vectors in outlines.chunks(queries):
-        _, bounds = outlines.scores(vectors)
-        chosen = np.zeros(bounds.shape, bool)
-        of_shards = np.maximum.reduceat(bounds[:, by_shard], starts, axis=1)
-        chosen[:, by_shard[starts]] = of_shards >= floors_of(chunk)
-        visits.append(outlines.visits(chunk, chosen))
-    return pa.concat_tables([_VISITS.empty_table(), *visits])
+    """Each query with the `shards` whose bound, the highest of their lists', reaches its floor."""
+    page = page.sort_by("shard")
+    outlines, shards = Cylinders(page, rank), page["shard"].to_numpy()
+    units, lengths = polar(to_matrix(queries["vector"], rank))
+    needed, spans = outlines.needed(floors_of(queries)[:, 0], lengths), runs(shards)
+    in_reach = np.zeros((len(spans), len(units)), bool)
+    for reached, span in zip(in_reach, spans, strict=True):
+        for block in blocks(span.start, span.stop, ROUTED_QUERIES):
+            pending = np.flatnonzero(~reached)
+            for start in range(0, len(pending), ROUTED_QUERIES):
+                rows = pending[start : start + ROUTED_QUERIES]
+                bounds = outlines.bounds(units.take(rows, axis=0), block)
+                reached[rows] = bounds.max(axis=0) >= needed[rows]
+    visited = to_lists(np.unique(shards)[np.nonzero(in_reach.T)[1]], in_reach.sum(axis=0))
+    vectors = queries["vector"].cast(_VISITS.field("vector").type)
+    ids, floors = queries["query_id"].cast(pa.int64()), queries["floor"]
+    return pa.table({"query_id": ids, "vector": vectors, "floor": floors, "shards": visited})
 
 
 def probes_needed(queries: pa.Table, page: pa.Table, rank: int) -> pa.Table:
@@ -91,11 +105,12 @@ class _Page(Cylinders):
         super().__init__(outlines, rank)
         self.shards = outlines["shard"].to_numpy()
         self.spreads = to_matrix(outlines["spread"], rank)
+        self._singles = self.single(self.centres).T, self.single(self.spreads / self.scale).T
 
-    def chunks(self, queries: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    def chunks(self, queries: pa.Table, step: int = 0) -> Iterator[tuple[pa.Table, np.ndarray]]:
         """Some queries at a time, with their vectors; none if the page is empty."""
         n_lists, rank = self.centres.shape
-        step = max(CHUNK_PAIRS // max(n_lists, rank), 1)
+        step = step or max(CHUNK_PAIRS // max(n_lists, rank), 1)
         for start in range(0, queries.num_rows if n_lists else 0, step):
             chunk = queries.slice(start, step)
             yield chunk, to_matrix(chunk["vector"], rank)
@@ -105,9 +120,14 @@ class _Page(Cylinders):
         # Single precision hides the rounding that depends on the shape of the tile.
         return (queries @ self.centres.T + np.sqrt(queries**2 @ self.spreads.T)).astype(np.float32)
 
+    def rough(self, queries: np.ndarray) -> np.ndarray:
+        """Like `promise`, but all in single precision and in the units of the bounds."""
+        (units, _), (centres, spreads) = polar(queries), self._singles
+        return units @ centres + np.sqrt(units**2 @ spreads)
+
     def visits(self, queries: pa.Table, chosen: np.ndarray) -> pa.Table:
-        """One row for each query and shard with a `chosen` list."""
-        row, column = np.nonzero(chosen)
+        """One row for each query and shard with a list in the query's row of `chosen`."""
+        row, column = np.arange(len(chosen)).repeat(chosen.shape[1]), chosen.ravel()
         visit = row * (int(self.shards.max()) + 1) + self.shards[column]
         order = np.argsort(visit, kind="stable")
         _, firsts, counts = np.unique(visit, return_index=True, return_counts=True)
@@ -117,6 +137,17 @@ class _Page(Cylinders):
         return pa.table([askers["query_id"], askers["vector"], floors, *places], schema=_VISITS)
 
 
+def _highest(values: np.ndarray, n: int) -> np.ndarray:
+    """The columns of the `n` highest values in each row, in their order. The first of ties win."""
+    last = np.partition(values, -n, axis=1)[:, -n, None]
+    chosen = values >= last
+    if np.count_nonzero(chosen) > n * len(values):
+        is_better, is_tied = values > last, values == last
+        has_room = is_tied.cumsum(1, np.int32) <= n - is_better.sum(axis=1, keepdims=True)
+        chosen = is_better | is_tied & has_room
+    return np.flatnonzero(chosen).reshape(-1, n) % values.shape[1]
+
+
 def _two_means(points: np.ndarray) -> np.ndarray:
     """Which points fall into the second of two clusters, neither of which is ever empty."""
     points = points - points.mean(axis=0)

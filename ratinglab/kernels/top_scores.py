@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -9,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Accumulator
 
-from ratinglab.kernels.arrays import runs, to_lists, to_matrix
+from ratinglab.kernels.arrays import concatenated_ranges, runs, to_lists, to_matrix
 
 LIST_SCHEMA = (
     "list_id BIGINT, item_ids ARRAY<BIGINT>, vectors ARRAY<DOUBLE>,"
@@ -17,14 +18,23 @@ LIST_SCHEMA = (
 )
 MATCH_SCHEMA = "query_id BIGINT, item_id BIGINT, list_id BIGINT, score DOUBLE"
 QUERY_CHUNK = 2048
+SEARCH_CHUNK = 16_384
 CLUSTERING_PASSES = 6
 LONGEST_LIST = 4
 FIRST_LISTS = 4
+ENTRANTS_PER_PLACE = 8
 RIM_SHARE = 0.1
 
 # Scores this close to a bound count as reaching it, so rounding in a product cannot lose a match.
 SLACK = 1e-10
 
+# Single precision only rules pairs out. Per dimension, it errs by less than this share of the
+# product of the two lengths.
+SINGLE_SLACK = 4 * float(np.finfo(np.float32).eps)
+
+# So many numbers are worked on at once, which keeps them in the processor's cache.
+BLOCK_NUMBERS = 1 << 16
+
 
 def build_lists(region: pa.Table, rank: int, list_items: int) -> pa.Table:
     """Cluster a region's items into lists of about `list_items`, each named after its first item.
@@ -72,19 +82,52 @@ def build_lists(region: pa.Table, rank: int, list_items: int) -> pa.Table:
 
 
 class Cylinders:
-    """The cylinders that enclose some lists. Each one's axis points at the centre of its list."""
+    """The cylinders that enclose some lists. Each one's axis points at the centre of its list.
+
+    Bounds are in single precision. So that no vector is too long or too short for that, they are
+    for queries of unit length, and in multiples of the `scale` of the largest cylinder.
+    """
 
     def __init__(self, lists: pa.Table, rank: int) -> None:
         self.list_ids, self.centres = lists["list_id"].to_numpy(), to_matrix(lists["centre"], rank)
-        self.near, self.far, self.radii = (lists[n].to_numpy() for n in ("near", "far", "radius"))
-        self.lengths, self.axes = np.linalg.norm(self.centres, axis=1), _directions(self.centres)
+        near, far, radii = (lists[name].to_numpy() for name in ("near", "far", "radius"))
+        extents = np.maximum(np.abs(near), np.abs(far)) + radii
+        self.scale, self.slack = extents.max(initial=0) or 1.0, SINGLE_SLACK * (rank + 4)
+        self.axes = _directions(self.centres).astype(np.float32)
+        self.near, self.far, self.radii, self.margins = (
+            self.single(each)[:, None] for each in (near, far, radii, self.slack * extents)
+        )
+        self.margins += np.finfo(np.float32).tiny
+
+    def single(self, values: np.ndarray) -> np.ndarray:
+        """`values` in multiples of the scale."""
+        return (values / self.scale).astype(np.float32)
+
+    def bounds(self, units: np.ndarray, lists: slice) -> np.ndarray:
+        """Per list and query, a score that no item can exceed."""
+        along = self.axes[lists] @ units.T
+        reach = np.sqrt(1 + self.slack - along * along)
+        reach *= self.radii[lists]
+        reach += np.maximum(along * self.near[lists], along * self.far[lists])
+        reach += self.margins[lists]
+        return reach
 
-    def scores(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per query and list, the score of the centre and a score that no item can exceed."""
-        along, squares = queries @ self.axes.T, np.vecdot(queries, queries)[:, None]
-        across = np.sqrt((1 + SLACK) * squares - along**2)
-        reach = np.maximum(along * self.near, along * self.far) + across * self.radii
-        return along * self.lengths, reach + SLACK
+    def needed(self, floors: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The `floors` of queries of these `lengths`, as bounds must reach them."""
+        # No score lies beyond the scale, so clipping changes no comparison.
+        limits = 2 * self.scale * lengths
+        return self.single(np.clip(floors, -limits, limits) / np.where(lengths > 0, lengths, 1))
+
+
+def blocks(start: int, stop: int, width: int) -> Iterator[slice]:
+    """Cut a range of rows of `width` numbers into blocks that fit the cache."""
+    step = max(BLOCK_NUMBERS // max(width, 1), 8)
+    return (slice(first, min(first + step, stop)) for first in range(start, stop, step))
+
+
+def polar(queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The queries' directions in single precision, and their lengths."""
+    return _directions(queries).astype(np.float32), np.linalg.norm(queries, axis=1)
 
 
 def floors_of(queries: pa.Table) -> np.ndarray:
@@ -113,65 +156,108 @@ class TileSearch(NamedTuple):
         parts = [(*np.zeros((3, 0), np.int64), np.zeros(0))]
         if queries.num_rows and lists.num_rows:
             shard = _Shard(lists.sort_by("list_id"), self.rank)
-            for start in range(0, queries.num_rows, QUERY_CHUNK):
-                parts.append(self._search(queries.slice(start, QUERY_CHUNK), shard))
+            for start in range(0, queries.num_rows, SEARCH_CHUNK):
+                parts.append(self._search(queries.slice(start, SEARCH_CHUNK), shard))
         return pa.table(
             [np.concatenate(column) for column in zip(*parts, strict=True)],
             names=["query_id", "item_id", "list_id", "score"],
         )
 
     def _search(self, chunk: pa.Table, shard: _Shard) -> tuple[np.ndarray, ...]:
-        queries = to_matrix(chunk["vector"], self.rank)
-        central, bounds = shard.scores(queries)
-        if "lists" in chunk.column_names:
-            waves = [np.zeros(bounds.shape, bool)]
-            waves[0][_places(chunk["lists"], shard.list_ids)] = True
-        else:
-            # A query's best lists come first, and lift its floor above the bounds of many others.
-            place = -min(FIRST_LISTS, len(shard.list_ids))
-            first = central >= np.partition(central, place, axis=1)[:, place, None]
-            waves = [first, ~first]
+        contest, n_lists = _Contest(self, chunk, shard), len(shard.list_ids)
+        is_probed = "lists" in chunk.column_names
+        first = _places(chunk["lists"], shard.list_ids) if is_probed else contest.openers()
+        first = [np.sort(rows) for rows, _ in _by_list(np.array(first), np.arange(n_lists))]
+        for index, rows in enumerate(first):
+            if len(rows):
+                (bounds,) = shard.bounds(contest.units.take(rows, axis=0), slice(index, index + 1))
+                contest.scan(index, rows[bounds >= contest.needed[rows]])
+        if not is_probed:
+            contest.needed[contest.is_zero] = np.inf
+            for block in blocks(0, n_lists, chunk.num_rows):
+                for index, bounds in enumerate(shard.bounds(contest.units, block), block.start):
+                    bounds[first[index]] = -np.inf
+                    contest.scan(index, np.flatnonzero(bounds >= contest.needed))
+
+        row, item, score = contest.best()
+        homes = shard.list_ids[np.searchsorted(shard.starts, item, side="right") - 1]
+        return chunk["query_id"].to_numpy()[row], shard.item_ids[item], homes, score
+
+
+class _Contest:
+    """The best items of a shard so far, for some queries.
+
+    Column 0 of a query's `leaders` is its floor, and `needed` is that in the units of the bounds.
+    """
 
+    def __init__(self, search: TileSearch, chunk: pa.Table, shard: _Shard) -> None:
+        self.k, self.n_scored, self.shard = search.k, search.n_scored, shard
+        self.queries = to_matrix(chunk["vector"], search.rank)
+        (self.units, self.lengths), self.is_zero = polar(self.queries), ~self.queries.any(axis=1)
+        self.leaders = floors_of(chunk).repeat(self.k, axis=1)
+        self.needed = shard.needed(self.leaders[:, 0] - SLACK, self.lengths)
         barred = np.array(_places(chunk["excluded"], shard.item_ids))
-        barred = barred[:, np.argsort(barred[1])]
-        barred = np.split(barred, np.searchsorted(barred[1], shard.starts[1:]), axis=1)
-        leaders, found = floors_of(chunk).repeat(self.k, axis=1), [np.zeros((2, 0), np.int64)]
-        for wave in waves:
-            for index in np.flatnonzero(wave.any(axis=0)):
-                active = wave[:, index] & (bounds[:, index] >= leaders[:, 0])
-                rows, start = np.flatnonzero(active), shard.starts[index]
-                scores = queries[rows] @ shard.vectors[start : start + shard.sizes[index]].T
-                query, item = barred[index][:, active[barred[index][0]]]
-                scores[np.searchsorted(rows, query), item - start] = -np.inf
-                row, slot = self._admit(leaders, rows, scores)
-                found.append(np.array([row, start + slot]))
-                if self.n_scored is not None:
-                    self.n_scored.add(scores.size)
+        self.n_barred = np.bincount(barred[0], minlength=chunk.num_rows)
+        self.barred = _by_list(barred, shard.starts)
+        self.entrants, self.n_entrants = [(*np.zeros((2, 0), np.int64), np.zeros(0))], 0
+
+    def openers(self) -> np.ndarray:
+        """Pairs of a query and a list to begin with.
 
+        A query without a floor takes its best lists, which lift it above the bounds of many others.
+        All items tie for a zero query, so it needs only the first lists, which have the lowest ids.
+        """
+        tied = np.flatnonzero(self.is_zero)
+        n_first = np.minimum(self.k + self.n_barred[tied], len(self.shard.list_ids))
+        lowest = [tied.repeat(n_first), concatenated_ranges(np.zeros_like(tied), n_first)]
+        floorless = np.flatnonzero(np.isinf(self.leaders[:, 0]) & ~self.is_zero)
+        return np.hstack([lowest, self.shard.most_central(self.units, floorless)])
+
+    def scan(self, index: int, rows: np.ndarray) -> None:
+        """Screen a list for the sorted `rows`, and score it exactly for the few that pass."""
+        shard, (query, item) = self.shard, self.barred[index]
+        items = slice(shard.starts[index], shard.starts[index] + shard.sizes[index])
+        if self.n_scored is not None:
+            self.n_scored.add(len(rows) * int(shard.sizes[index]))
+        highest = shard.highest(self.units.take(rows, axis=0), items)
+        passed = rows[highest + shard.margins[index] >= self.needed[rows]]
+        for block in blocks(0, len(passed), shard.sizes[index]):
+            rows = passed[block]
+            scores = self.queries[rows] @ shard.vectors[items].T
+            place = rows.searchsorted(query).clip(max=len(rows) - 1)
+            is_scored = rows[place] == query
+            scores[place[is_scored], item[is_scored] - items.start] = -np.inf
+            self._admit(rows, scores, items.start)
+            self.needed[rows] = shard.needed(self.leaders[rows, 0] - SLACK, self.lengths[rows])
+        if self.n_entrants > ENTRANTS_PER_PLACE * self.leaders.size:
+            self.entrants, self.n_entrants = [self.best()], 0
+
+    def best(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The row, item and score of each query's `k` best entrants, in order."""
+        row, item, score = (np.concatenate(each) for each in zip(*self.entrants, strict=True))
+        finalists = score >= self.leaders[row, 0] - SLACK
+        row, item, score = row[finalists], item[finalists], score[finalists]
         # Scoring the finalists one by one gives identical vectors identical scores in any shard.
-        row, item = np.concatenate(found, axis=1)
-        score, ids = (queries[row] * shard.vectors[item]).sum(axis=1) + 0.0, shard.item_ids[item]
-        finalists = np.flatnonzero(score >= leaders[row, 0] - SLACK)
-        order = finalists[np.lexsort((ids[finalists], -score[finalists], row[finalists]))]
+        for block in blocks(0, len(row), self.queries.shape[1]):
+            products = self.queries[row[block]] * self.shard.vectors[item[block]]
+            score[block] = products.sum(axis=1) + 0.0
+        order = np.lexsort((self.shard.item_ids[item], -score, row))
         best = order[np.arange(len(order)) - np.searchsorted(row[order], row[order]) < self.k]
-        homes = shard.list_ids[np.searchsorted(shard.starts, item[best], side="right") - 1]
-        return chunk["query_id"].to_numpy()[row[best]], ids[best], homes, score[best]
-
-    def _admit(
-        self, leaders: np.ndarray, rows: np.ndarray, scores: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Merge a list's scores into `leaders` (column 0 is the floor) and return the entrants."""
-        contending = scores.max(axis=1) >= leaders[rows, 0] - SLACK
-        rows, scores = rows[contending], scores[contending]
-        merged = np.partition(np.hstack([leaders[rows], scores]), -self.k, axis=1)
-        leaders[rows] = merged[:, -self.k :]
-        floor = leaders[rows, :1]
+        return row[best], item[best], score[best]
+
+    def _admit(self, rows: np.ndarray, scores: np.ndarray, start: int) -> None:
+        """Merge the scores of the list at `start` into the leaders, and note the entrants."""
+        merged = np.partition(np.hstack([self.leaders[rows], scores]), -self.k, axis=1)
+        self.leaders[rows] = merged[:, -self.k :]
+        floor = np.maximum(self.leaders[rows, :1], np.finfo(float).min)
+        row, slot = np.divmod(np.flatnonzero(scores >= floor - SLACK), scores.shape[1])
         # A list is in id order, so of many ties only the first k can ever be returned.
-        row, slot = np.nonzero((scores >= floor - SLACK) & np.isfinite(scores))
-        tied = scores[row, slot] <= floor[row, 0] + SLACK
+        score = scores[row, slot]
+        tied = score <= floor[row, 0] + SLACK
         ties_before = np.cumsum(tied) - tied
         kept = ~tied | (ties_before - ties_before[np.searchsorted(row, row)] < self.k)
-        return rows[row[kept]], slot[kept]
+        self.entrants.append((rows[row[kept]], start + slot[kept], score[kept]))
+        self.n_entrants += np.count_nonzero(kept)
 
 
 class _Shard(Cylinders):
@@ -183,6 +269,28 @@ class _Shard(Cylinders):
         self.sizes = pc.list_value_length(lists["item_ids"]).to_numpy()
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.vectors = to_matrix(lists["vectors"], rank)
+        self.singles = self.single(self.vectors)
+
+    def highest(self, units: np.ndarray, items: slice) -> np.ndarray:
+        """Each query's highest score among `items`, in the units of the bounds."""
+        vectors, highest = self.singles[items], np.empty(len(units), np.float32)
+        for block in blocks(0, len(units), len(vectors)):
+            (vectors @ units[block].T).max(axis=0, out=highest[block])
+        return highest
+
+    def most_central(self, units: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Pairs of one of `rows` and a list, for the few lists whose centres it scores highest."""
+        centres, n_first = self.single(self.centres), min(FIRST_LISTS, len(self.centres))
+        best = np.empty((len(rows), n_first), np.int64)
+        for block in blocks(0, len(rows), len(centres)):
+            best[block] = (units[rows[block]] @ centres.T).argpartition(-n_first)[:, -n_first:]
+        return np.array([rows.repeat(n_first), best.ravel()])
+
+
+def _by_list(pairs: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+    """Divide pairs of a query and a place among the lists whose places begin at `starts`."""
+    pairs = pairs[:, np.argsort(pairs[1])]
+    return np.split(pairs, np.searchsorted(pairs[1], starts[1:]), axis=1)
 
 
 def _directions(vectors: np.ndarray) -> np.ndarray:

@@ -5,7 +5,8 @@ fits a task, every region is clustered into short lists, and near lists are gath
 Queries are routed by the lists' outlines alone, and travel only to the shards that they need:
 
 - An exact search first takes a floor from a query's best few lists. It then visits the shards in
-  which some list's bound reaches that floor, and there scores only such lists.
+  which some list's bound reaches that floor, and there scores only such lists: all in single
+  precision, and again in double precision those that may hold one of its best items.
 - An approximate search visits just a query's most promising lists. How many that takes is measured
   beforehand, against an exact search for a bounded sample of the queries.
 
@@ -31,6 +32,7 @@ from ratinglab.functions.vectors import DEFAULT_RANK
 from ratinglab.kernels.routing import (
     NEED_SCHEMA,
     OUTLINE,
+    REACH_SCHEMA,
     VISIT_SCHEMA,
     gather_shards,
     probes_needed,
@@ -170,9 +172,9 @@ class VectorIndex:
         needs = self._on_pages(wanted, recall.sample_queries, probes_needed, NEED_SCHEMA).toArrow()
         return recall.fewest_probes(needs["query_id"].to_numpy(), needs["need"].to_numpy())
 
-    def probe_visits(self, queries: DataFrame, n_probes: int) -> DataFrame:
+    def probe_visits(self, queries: DataFrame, n_probes: int, rough: bool = False) -> DataFrame:
         """Each query once for every `shard` that holds some of its most promising `lists`."""
-        route = partial(to_promising_lists, n_probes=n_probes)
+        route = partial(to_promising_lists, n_probes=n_probes, rough=rough)
         return checkpoint(self._on_pages(queries, queries.count(), route, VISIT_SCHEMA))
 
     def exact_visits(self, queries: DataFrame) -> DataFrame:
@@ -180,12 +182,14 @@ class VectorIndex:
         if self.n_shards == 1:
             return queries.withColumn("shard", F.lit(0))
         k = self.search.k
-        glimpse = self.probe_visits(queries, math.ceil(FLOOR_PROBES_PER_MATCH * k / self.n_pages))
+        n_probes = math.ceil(FLOOR_PROBES_PER_MATCH * k / self.n_pages)
+        glimpse = self.probe_visits(queries, n_probes, rough=True)
         last = self._best(glimpse).where(F.col("position") == k)
         floors = last.selectExpr("query_id", "score AS floor")
         asking = queries.join(floors, "query_id", "left")
-        visits = self._on_pages(asking, queries.count(), to_shards_in_reach, VISIT_SCHEMA)
-        return checkpoint(visits.drop("lists"))
+        # A query is stored once with all its shards, and only copied on the way to them.
+        reach = self._on_pages(asking, queries.count(), to_shards_in_reach, REACH_SCHEMA)
+        return checkpoint(reach).withColumn("shard", F.explode("shards")).drop("shards")
 
     def _best(self, visits: DataFrame) -> DataFrame:
         asking = visits.join(self.exclusions, ["query_id", "shard"], "left")
